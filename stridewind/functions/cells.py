@@ -1,7 +1,4 @@
-"""Lenient reading of weather export cells: a bad cell becomes null and never costs its row.
-
-The functions take cells that are already stripped of white space.
-"""
+"""Lenient reading of weather export cells: a bad cell becomes null and never costs its row."""
 
 from __future__ import annotations
 
@@ -9,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stridewind.functions.numbers import DIGITS, EXPONENT, WITH_POINT, matched_number
-from stridewind.functions.text import is_any_of
+from stridewind.functions.text import is_any_of, strip
 
 # What exports write in place of a value, in any letter case.
 NO_VALUE_MARKS = ("null", "none", "nan", "-", "varias")
@@ -18,36 +15,40 @@ NO_VALUE_MARKS = ("null", "none", "nan", "-", "varias")
 _WHOLE_NUMBER = rf"[-+]?(?:{WITH_POINT}{EXPONENT}?|{DIGITS})\z"
 _NUMERIC_PREFIX = r"[-+]?[0-9]*\.?[0-9]+"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# Nearly every cell looks like this, and can be cast at a third of the cost of the full rules.
+_TIDY_NUMBER = r"^-?[0-9]{1,9}+(?:,[0-9]++)?+\z"
 
 
-def _with_decimal_point(cell: Column) -> Column:
+def _with_decimal_point(cell: Column | str) -> Column:
     return F.replace(cell, F.lit(","), F.lit("."))
 
 
 def cell_value(cell: Column, kind: str) -> Column:
-    """The cell as a ``string``, ``date``, ``int`` or ``double``, or null if it holds none.
+    """The stripped cell as a ``string``, ``date``, ``int`` or ``double``, or null if it holds none.
 
     A number may have a decimal comma, and falls back to its numeric prefix (``12,5 mm`` is 12.5).
     Integers are truncated toward zero.
     """
+    text = strip(cell)
     if kind == "string":
-        return F.when(~is_any_of(cell, ["", *NO_VALUE_MARKS]), cell)
+        return F.when(~is_any_of(text, ["", *NO_VALUE_MARKS]), text)
     if kind == "date":
-        return F.when(cell.rlike(_ISO_DATE), cell.try_cast("date"))
-    number = matched_number(_with_decimal_point(cell), f"^(?:{_WHOLE_NUMBER}|{_NUMERIC_PREFIX})", "double")
-    if kind == "int":
-        return number.try_cast("int")
+        return F.regexp_substr(text, F.lit(_ISO_DATE)).try_cast("date")
+    number = matched_number(_with_decimal_point(text), f"^(?:{_WHOLE_NUMBER}|{_NUMERIC_PREFIX})", "double")
     # The remainder by infinity leaves a finite number as it is and turns an overflow into NaN.
-    return F.nanvl(number % float("inf"), F.lit(None))
+    finite = F.nanvl(number % float("inf"), F.lit(None))
+    return F.when(cell.rlike(_TIDY_NUMBER), _with_decimal_point(cell).try_cast("double")).otherwise(finite).try_cast(kind)
 
 
 def cell_outcome(cell: Column) -> Column:
     """How a numeric cell is read: missing, marked, whole, salvaged (by its prefix) or unreadable."""
-    pointed = _with_decimal_point(cell)
+    text = strip(cell)
+    pointed = _with_decimal_point(text)
     return (
-        F.when(cell.isNull() | (cell == ""), "missing")
+        F.when(cell.rlike(_TIDY_NUMBER), "whole")
+        .when(cell.isNull() | (text == ""), "missing")
         .when(pointed.rlike(f"^{_WHOLE_NUMBER}"), "whole")
-        .when(is_any_of(cell, NO_VALUE_MARKS), "marked")
+        .when(is_any_of(text, NO_VALUE_MARKS), "marked")
         .when(pointed.rlike(f"^{_NUMERIC_PREFIX}"), "salvaged")
         .otherwise("unreadable")
     )

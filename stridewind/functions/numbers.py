@@ -18,8 +18,11 @@ _DECIMAL = rf"^[-+]?(?:{WITH_POINT}|{DIGITS}){EXPONENT}?\z"
 
 
 def matched_number(token: Column, pattern: str, kind: str) -> Column:
-    """The part of the token that matches, as a number; null if nothing matches or it does not fit."""
-    return F.replace(F.regexp_extract(token, pattern, 0), F.lit("_")).try_cast(kind)
+    """The part of the token that matches, as a number; null if nothing matches or it does not fit.
+
+    A mismatch reaches the cast as null and not as empty text, because a failing cast is very slow.
+    """
+    return F.replace(F.regexp_substr(token, F.lit(pattern)), F.lit("_")).try_cast(kind)
 
 
 def strict_integer(token: Column, kind: str) -> Column:
@@ -32,8 +35,9 @@ def strict_decimal(token: Column) -> Column:
     return matched_number(token, _DECIMAL, "double")
 
 
-def is_finite(number: Column | str) -> Column:
-    return F.abs(number) < float("inf")
+def any_infinite(*columns: str) -> Column:
+    """Whether one of the named doubles has overflowed. Never null."""
+    return F.expr(" OR ".join(f"abs({name}) <=> double('inf')" for name in columns))
 
 
 def floor_divide(number: Column | str, divisor: int) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stridewind.functions.numbers import is_finite
+from stridewind.functions.numbers import any_infinite
 from stridewind.schemas import ddl
 
 _JSON_SPACE = r"[ \t\r\n]*+"
@@ -25,13 +25,10 @@ def parse(payload: Column | str, fields: Mapping[str, str]) -> Column:
     return F.from_json(payload, ddl({**fields, _UNREAD: "string"}), _STRICT)
 
 
-def fits(record: Column, fields: Mapping[str, str]) -> Column:
-    """Whether a parsed payload was a valid object whose numbers all fit their declared types."""
-    verdict = record.isNotNull() & record[_UNREAD].isNull()
-    for name, kind in fields.items():
-        if kind == "double":
-            verdict &= F.coalesce(is_finite(record[name]), F.lit(True))
-    return verdict
+def fits(record: str, fields: Mapping[str, str]) -> Column:
+    """Whether the named result of :func:`parse` was a valid object whose numbers all fit their types."""
+    doubles = (f"{record}.{name}" for name, kind in fields.items() if kind == "double")
+    return F.expr(f"{record} IS NOT NULL AND {record}.{_UNREAD} IS NULL") & ~any_infinite(*doubles)
 
 
 def document(payload: Column) -> Column:

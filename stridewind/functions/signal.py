@@ -18,7 +18,7 @@ def magnitude_area() -> Column:
 
 def pooled_mean(count: str, mean: str) -> Column:
     """Aggregate: the mean of a group, from the count and mean of each of its parts."""
-    return F.try_divide(F.sum(F.col(count) * F.col(mean)), F.sum(count))
+    return F.expr(f"try_divide(sum({count} * {mean}), sum({count}))")
 
 
 def pooled_deviation(count: str, mean: str, variance: str) -> Column:
@@ -27,9 +27,7 @@ def pooled_deviation(count: str, mean: str, variance: str) -> Column:
     The spread between the parts comes from Spark's centred covariances and not from raw squares,
     which would cancel for a sensor that barely moves around a large reading.
     """
-    size = F.col(count)
-    within = F.sum(size * F.col(variance))
-    between = F.count(mean) * (
-        F.covar_pop(size * F.col(mean), mean) - pooled_mean(count, mean) * F.covar_pop(count, mean)
-    )
-    return F.sqrt(F.try_divide(within + F.greatest(between, F.lit(0.0)), F.sum(count)))
+    overall = f"try_divide(sum({count} * {mean}), sum({count}))"
+    within = f"sum({count} * {variance})"
+    between = f"count({mean}) * (covar_pop({count} * {mean}, {mean}) - {overall} * covar_pop({count}, {mean}))"
+    return F.expr(f"sqrt(try_divide({within} + greatest({between}, 0), sum({count})))")

@@ -22,7 +22,7 @@ def stacked(tables: Iterable[DataFrame]) -> DataFrame:
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys, with null matching null. The key columns come from ``rows``."""
     aliases = {key: f"_group_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(groups.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 

@@ -71,11 +71,13 @@ def middle_values(
     """
     amount = F.col(weight) if weight else F.lit(1)
     values = rows.select(*keys, F.col(value).alias("_value"), amount.alias("_weight")).dropna(subset="_value")
-    crowded = F.col("_unsorted") > sortable_rows
-    ranges, found = measured_lookup(values.groupBy(*keys).agg(*_extent()).where(crowded), crowded=F.count_if(crowded))
-    while found["crowded"]:
-        ranges, found = measured_lookup(_narrowed(values, ranges, keys), crowded=F.count_if(crowded))
-    if found["count"]:
+    crowded = F.count_if(F.col("_unsorted") > sortable_rows)
+    # Once one group needs a pass, it costs nothing more to narrow the middling ones as well.
+    sizeable = values.groupBy(*keys).agg(*_extent()).where(F.col("_unsorted") > sortable_rows // 50)
+    ranges, found = measured_lookup(sizeable, crowded=crowded)
+    if found["crowded"]:
+        while found["crowded"]:
+            ranges, found = measured_lookup(_narrowed(values, ranges, keys), crowded=crowded)
         values = _clamped(values, ranges, keys, "left")
     counted = values.groupBy(*keys, "_value").agg(F.sum("_weight").alias("_weight"))
     return (

@@ -8,6 +8,8 @@ one of two ways:
 * if only rows within a known distance matter, they are copied into the adjacent block;
 * otherwise each block hands its first and last item to a wider scope, and that to the whole series.
   With the default width neither of these two windows can see more than 32,768 rows.
+
+All windows over blocks share one partitioning, so a chain of them costs a single shuffle.
 """
 
 from __future__ import annotations
@@ -19,42 +21,50 @@ from pyspark.sql import functions as F
 
 # Blocks of about 69 seconds, for positions in nanoseconds.
 BLOCK_BITS = 36
+# Wider scopes are numbered from here, clear of all block numbers.
+_WIDER = 2**62
 
 
-def _scopes(position: str, block_bits: int) -> list[Column]:
-    return [F.shiftright(position, block_bits), F.shiftright(position, (block_bits + 64) // 2), F.lit(0)]
-
-
-def with_margins(
-    rows: DataFrame, position: str, before: int = 0, after: int = 0, block_bits: int = BLOCK_BITS
-) -> DataFrame:
-    """Cut rows into blocks that also hold copies of the rows just ``before`` and ``after`` them.
+def in_blocks(rows: DataFrame, position: str, before: int = 0, after: int = 0, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Add each row's ``block``, and copy the rows just ``before`` and ``after`` a block into it.
 
-    Adds ``block``, the row's ``offset`` from the block's start, and ``own``, which is false on copies.
-    Apply :func:`block_window` and then keep the rows that are ``own``.
+    With such margins rows also get their ``offset`` from the block's start, and ``own``, which is
+    false on copies. Apply :func:`block_window` and then keep the rows that are ``own``.
     """
     width = 1 << block_bits
     if max(before, after) > width:
         raise ValueError(f"a margin cannot be wider than a block ({width})")
-    offset = F.col(position).bitwiseAND(width - 1)
-    moves = F.sequence(-(offset < after).cast("bigint"), (offset >= width - before).cast("bigint"))
-    move = F.col("_move")
-    placed = {"block": F.shiftright(position, block_bits) + move, "offset": offset - move * width, "own": move == 0}
-    return rows.withColumn("_move", F.explode(moves)).withColumns(placed).drop("_move")
+    if not before and not after:
+        return rows.withColumn("block", F.shiftright(position, block_bits))
+    offset = f"({position} & {width - 1}L)"
+    moves = F.expr(f"explode(sequence(if({offset} < {after}, -1, 0), if({offset} >= {width - before}, 1, 0)))")
+    return rows.withColumn("_move", moves).selectExpr(
+        *rows.columns,
+        f"shiftright({position}, {block_bits}) + _move AS block",
+        f"{offset} - _move * {width}L AS offset",
+        "_move = 0 AS own",
+    )
 
 
 def block_window(keys: Sequence[str]) -> WindowSpec:
-    """One block of a series from :func:`with_margins`, in order."""
-    return Window.partitionBy(*keys, "block").orderBy("offset")
+    """One block of a series with its margins, in order."""
+    return Window.partitionBy("block", *keys).orderBy("offset")
+
+
+def _wider_scopes(position: str, block_bits: int) -> list[Column]:
+    return [F.shiftright(position, (block_bits + 64) // 2) + _WIDER, F.lit(_WIDER)]
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], position: str, value: str, block_bits: int = BLOCK_BITS
+    blocks: DataFrame, keys: Sequence[str], position: str, value: str, block_bits: int = BLOCK_BITS
 ) -> DataFrame:
-    """Add the non-null ``value`` of the ``previous`` and the ``following`` row, however far away."""
+    """Add the non-null ``value`` of the ``previous`` and the ``following`` row, however far away.
 
-    def look_around(unresolved: DataFrame, scope: Column) -> DataFrame:
-        window = Window.partitionBy(*keys, scope).orderBy(position)
+    Takes rows from :func:`in_blocks` without margins.
+    """
+
+    def look_around(unresolved: DataFrame, scope: Column | str) -> DataFrame:
+        window = Window.partitionBy(scope, *keys).orderBy(position)
         return unresolved.withColumns(
             {
                 "previous": F.coalesce("previous", F.lag(value).over(window)),
@@ -62,18 +72,17 @@ def with_neighbours(
             }
         )
 
-    block, *wider = _scopes(position, block_bits)
-    unknown = F.lit(None).cast(rows.schema[value].dataType)
-    in_block = look_around(rows.withColumns({"previous": unknown, "following": unknown}), block)
-    at_edge = F.col("previous").isNull() | F.col("following").isNull()
+    unknown = F.lit(None).cast(blocks.schema[value].dataType)
+    in_block = look_around(blocks.withColumns({"previous": unknown, "following": unknown}), "block").drop("block")
+    at_edge = F.expr("previous IS NULL OR following IS NULL")
     edges = in_block.where(at_edge)
-    for scope in wider:
+    for scope in _wider_scopes(position, block_bits):
         edges = look_around(edges, scope)
     return in_block.where(~at_edge).unionByName(edges)
 
 
 def runs(
-    rows: DataFrame,
+    blocks: DataFrame,
     keys: Sequence[str],
     position: str,
     constant: Sequence[str],
@@ -84,47 +93,33 @@ def runs(
 ) -> DataFrame:
     """The maximal stretches of consecutive rows that agree in the ``constant`` columns.
 
-    A step of more than ``max_gap`` positions also ends a run. Returns the keys, the constant columns,
-    each run's ``start``, ``end`` and ``length``, and the sum of each column in ``totals``.
+    Takes rows from :func:`in_blocks` without margins. A step of more than ``max_gap`` positions also
+    ends a run. Returns the keys, the constant columns, each run's ``start``, ``end`` and ``length``,
+    and the sum of each column in ``totals``.
     """
-    pieces = rows.select(
-        *keys,
-        *constant,
-        *totals,
-        F.col(position).alias("start"),
-        F.col(position).alias("end"),
-        F.lit(1).alias("length"),
-        F.lit(True).alias("_first"),
-        F.lit(True).alias("_last"),
-    )
-    # Only the first and last piece of a scope can grow in a wider one. The others stay in their blocks.
-    may_grow = F.col("_first") | F.col("_last")
-    scopes = _scopes("start", block_bits)
-    window = Window.partitionBy(*keys, "_may_grow", "_scope").orderBy("start")
-    continues = F.col("_first") & F.lag("_last").over(window)
-    for name in constant:
-        continues &= F.col(name).eqNullSafe(F.lag(name).over(window))
+    window = Window.partitionBy("_scope", *keys).orderBy("start")
+    continues = ["_first", "_previous._last", *(f"{name} <=> _previous.{name}" for name in constant)]
     if max_gap is not None:
-        continues &= F.try_subtract("start", F.lag("end").over(window)) <= max_gap
-    marks = {
-        "_opens": F.when(continues, 0).otherwise(1),
-        "_leads": F.col("_may_grow") & F.lag("start").over(window).isNull(),
-        "_trails": F.col("_may_grow") & F.lead("start").over(window).isNull(),
-    }
-    joined = [
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        *(F.sum(name).alias(name) for name in ("length", *totals)),
-        F.bool_or("_leads").alias("_first"),
-        F.bool_or("_trails").alias("_last"),
+        continues.append(f"try_subtract(start, _previous.end) <= {max_gap}")
+    run_no = F.expr(f"sum(if({' AND '.join(continues)}, 0, 1))").over(window.rowsBetween(Window.unboundedPreceding, 0))
+    around = {"_previous": F.lag(F.struct("_last", "end", *constant)).over(window), "_next": F.lead("start").over(window)}
+    # Only the first and last piece of a scope can grow in a wider one. The others stay in their blocks.
+    may_grow = "(_first OR _last)"
+    measures = [
+        F.expr("min(start) AS start"),
+        F.expr("max(end) AS end"),
+        *(F.expr(f"sum({name}) AS {name}") for name in ("length", *totals)),
+        F.expr(f"bool_or({may_grow} AND _previous IS NULL) AS _first"),
+        F.expr(f"bool_or({may_grow} AND _next IS NULL) AS _last"),
     ]
-    for scope in scopes:
-        pieces = (
-            pieces.withColumns({"_may_grow": may_grow, "_scope": F.when(may_grow, scope).otherwise(scopes[0])})
-            .withColumns(marks)
-            .withColumn("_run", F.sum("_opens").over(window.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy(*keys, "_may_grow", "_scope", "_run", *constant)
-            .agg(*joined)
-            .where(may_grow | (F.col("length") >= min_length))
-        )
+
+    def joined(pieces: DataFrame, scope: Column) -> DataFrame:
+        numbered = pieces.withColumn("_scope", scope).withColumns(around).withColumn("_run", run_no)
+        longer = numbered.groupBy("_scope", *keys, "_run", *constant).agg(*measures)
+        return longer.where(f"{may_grow} OR length >= {min_length}")
+
+    single_rows = f"{position} AS start", f"{position} AS end", "1 AS length", "true AS _first", "true AS _last"
+    pieces = joined(blocks.selectExpr("block", *keys, *constant, *totals, *single_rows), F.col("block"))
+    for scope in _wider_scopes("start", block_bits):
+        pieces = joined(pieces, F.when(F.expr(may_grow), scope).otherwise(F.shiftright("start", block_bits)))
     return pieces.where(F.col("length") >= min_length).select(*keys, *constant, "start", "end", "length", *totals)

@@ -7,22 +7,22 @@ one key with the same rank must therefore be equal.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], rank: str, pick: Callable, extras: Sequence[Column]):
-    picked = [pick(name, rank).alias(name) for name in rows.columns if name not in keys]
+def _one_per_key(rows: DataFrame, keys: Sequence[str], rank: str, pick: str, extras: Sequence[Column]) -> DataFrame:
+    picked = [F.expr(f"{pick}(`{name}`, `{rank}`) AS `{name}`") for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*picked, *extras)
 
 
 def lowest_per_key(rows: DataFrame, keys: Sequence[str], rank: str, *extras: Column) -> DataFrame:
     """Each key's row with the lowest rank, whole, beside any ``extras`` aggregated over all its rows."""
-    return _one_per_key(rows, keys, rank, F.min_by, extras)
+    return _one_per_key(rows, keys, rank, "min_by", extras)
 
 
 def highest_per_key(rows: DataFrame, keys: Sequence[str], rank: str, *extras: Column) -> DataFrame:
     """Each key's row with the highest rank, whole, beside any ``extras`` aggregated over all its rows."""
-    return _one_per_key(rows, keys, rank, F.max_by, extras)
+    return _one_per_key(rows, keys, rank, "max_by", extras)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import time
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
+from stridewind import storage
 from stridewind.plans.core.connections import Connections
 from stridewind.plans.core.consumers import Consumers, Options
 from stridewind.plans.ingest.watching import motion_feed_job, weather_feed_job
@@ -48,14 +52,24 @@ class Deployment:
             self.consumers.quarantine(WEATHER_FEED, self.weather_topic),
         ]
         self.jobs = JobGroup([*self._feeds, *self._readers])
+        self._earlier_requests: set[str] = set()
 
     def start(self, interval: timedelta = timedelta(seconds=5)) -> None:
         """Run all jobs in the background."""
+        self._earlier_requests = self._stop_requests()
         self.jobs.start(interval)
 
     def wait(self, limit: timedelta | None = None) -> None:
-        """Block while the jobs run. If one fails, stop the others and raise ``JobFailed``."""
-        self.jobs.wait(limit)
+        """Block until a stop is requested. If a job fails, stop the others and raise ``JobFailed``."""
+        deadline = time.monotonic() + (math.inf if limit is None else limit.total_seconds())
+        while self.jobs.is_running() and time.monotonic() < deadline and self._stop_requests() <= self._earlier_requests:
+            self.jobs.wait(timedelta(seconds=1))
+        self.jobs.check()
+
+    @staticmethod
+    def request_stop(spark: SparkSession, folder: str) -> None:
+        """From any process, end the :meth:`wait` of the deployment that runs on this folder."""
+        storage.make_folder(spark, f"{folder}/stop_requests/{uuid.uuid4().hex}")
 
     def stop(self) -> None:
         """Stop all jobs between batches. Open windows stay in their checkpoints."""
@@ -72,3 +86,6 @@ class Deployment:
         self.stop()
         JobGroup(self._feeds).drain()
         JobGroup(self._readers).finish()
+
+    def _stop_requests(self) -> set[str]:
+        return set(storage.children(self.consumers.spark, f"{self.consumers.folder}/stop_requests"))

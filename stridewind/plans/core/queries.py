@@ -15,31 +15,45 @@ from stridewind.plans.core.connections import Connections
 from stridewind.plans.core.consumers import Consumers, Options
 from stridewind.plans.core.deployment import Deployment
 from stridewind.plans.ingest.queries import publish_recorded_exports, publish_recorded_logs
+from stridewind.session import side_by_side
 from stridewind.sinks.tables import AppendTable
 from stridewind.sources.feeds import MOTION_FEED, WEATHER_FEED, Feed
 from stridewind.sources.tables import read_for_parsing, read_table
+from stridewind.sources.topics import FolderTopic, Topic
 from stridewind.sources.unpack import file_waves, unpack_lines
 from stridewind.streaming.closing import WALL_CLOCK, has_closed_first_window
 from stridewind.streaming.jobs import JobGroup
 from stridewind.streaming.replay import Replay, play
 
 
+def _replay_messages(spark: SparkSession, data_dir: str, feed: Feed, folder: str, waves: int = 2) -> Replay:
+    return Replay(read_for_parsing(spark, data_dir, f"{feed.name}_messages"), f"{folder}/topics/{feed.name}", waves)
+
+
 def _consume_recording(spark: SparkSession, data_dir: str, feed: Feed, output: str, closing: bool = False) -> DataFrame:
     """Replay a feed's messages through one consumer and the quarantine, with a restart halfway."""
     folder = storage.run_folder(spark, output)
-    replay = Replay.of_table(spark, data_dir, f"{feed.name}_messages", folder)
+    replay = _replay_messages(spark, data_dir, feed, folder)
     consumers = Consumers(spark, folder, Options(replay.clock()) if closing else Options())
     play([replay], [getattr(consumers, output)(replay.topic), consumers.quarantine(feed, replay.topic)])
     return consumers.read(output)
 
 
 def _archive_recording(spark: SparkSession, data_dir: str, folder: str, waves: int) -> DataFrame:
-    replay = Replay.of_table(spark, data_dir, "motion_messages", folder, waves)
+    replay = _replay_messages(spark, data_dir, MOTION_FEED, folder, waves)
     consumers = Consumers(spark, folder)
     play([replay], [consumers.motion_archive(replay.topic)])
     return consumers.read("motion_archive")
 
 
+def _publish_recordings(spark: SparkSession, data_dir: str, motion: Topic, weather: Topic) -> None:
+    side_by_side(
+        spark,
+        lambda: motion.append(read_for_parsing(spark, data_dir, "motion_messages")),
+        lambda: weather.append(read_for_parsing(spark, data_dir, "weather_messages")),
+    )
+
+
 def motion_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the motion topic and append every sample to the raw table."""
     return _consume_recording(spark, data_dir, MOTION_FEED, "motion_raw")
@@ -88,7 +102,7 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = storage.run_folder(spark, "message_quarantine")
     consumers = Consumers(spark, folder)
     feeds = (MOTION_FEED, WEATHER_FEED)
-    replays = [Replay.of_table(spark, data_dir, f"{feed.name}_messages", folder) for feed in feeds]
+    replays = [_replay_messages(spark, data_dir, feed, folder) for feed in feeds]
     play(replays, [consumers.quarantine(feed, replay.topic) for feed, replay in zip(feeds, replays)])
     return consumers.read("motion_quarantine").unionByName(consumers.read("weather_quarantine"))
 
@@ -117,13 +131,15 @@ def launch_all(spark: SparkSession, data_dir: str) -> DataFrame:
     export_waves = file_waves(read_table(spark, data_dir, "weather_csv_lines"))
 
     def land(wave: int) -> None:
-        unpack_lines(log_waves[wave], logs)
-        unpack_lines(export_waves[wave], exports, headers=True)
+        side_by_side(
+            spark,
+            lambda: unpack_lines(log_waves[wave], logs),
+            lambda: unpack_lines(export_waves[wave], exports, headers=True),
+        )
 
     land(0)
     deployment = Deployment(spark, logs, exports, folder, connections=Connections({}))
-    deployment.motion_topic.append(read_for_parsing(spark, data_dir, "motion_messages"))
-    deployment.weather_topic.append(read_for_parsing(spark, data_dir, "weather_messages"))
+    _publish_recordings(spark, data_dir, deployment.motion_topic, deployment.weather_topic)
     deployment.start(interval=timedelta(hours=1))
     deployment.stop()
     land(1)
@@ -138,12 +154,10 @@ def live_clock_windows(spark: SparkSession, data_dir: str, window: timedelta = t
     minute that a deployment uses. Returns the final rows of the motion counts and the province summary.
     """
     folder = storage.run_folder(spark, "live_clock_windows")
-    motion = Replay.of_table(spark, data_dir, "motion_messages", folder, waves=1)
-    weather = Replay.of_table(spark, data_dir, "weather_messages", folder, waves=1)
-    motion.publish(0)
-    weather.publish(0)
+    motion, weather = FolderTopic(spark, f"{folder}/topics/motion"), FolderTopic(spark, f"{folder}/topics/weather")
+    _publish_recordings(spark, data_dir, motion, weather)
     consumers = Consumers(spark, folder, Options(WALL_CLOCK, window, final_only=True))
-    jobs = JobGroup([consumers.activity_count(motion.topic), consumers.province_stats(weather.topic)])
+    jobs = JobGroup([consumers.activity_count(motion), consumers.province_stats(weather)])
     jobs.start(interval=timedelta(milliseconds=500))
     try:
         jobs.wait(until=lambda query: has_closed_first_window(query, window))
@@ -168,8 +182,7 @@ def external_store_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = storage.run_folder(spark, "external_store_delivery")
     connections = Connections.from_session(spark)
     motion, weather = (connections.topic(spark, feed.name, folder) for feed in (MOTION_FEED, WEATHER_FEED))
-    motion.publish(read_for_parsing(spark, data_dir, "motion_messages"))
-    weather.publish(read_for_parsing(spark, data_dir, "weather_messages"))
+    _publish_recordings(spark, data_dir, motion, weather)
     sinks = connections.sinks(dry_run_folder=f"{folder}/documents")
     consumers = Consumers(spark, folder, elsewhere=sinks)
     JobGroup([*consumers.motion_jobs(motion), *consumers.weather_jobs(weather)]).finish()

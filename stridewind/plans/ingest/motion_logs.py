@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewind.functions import payloads
-from stridewind.functions.numbers import is_finite, strict_decimal, strict_integer
+from stridewind.functions.numbers import any_infinite, strict_decimal, strict_integer
 from stridewind.functions.text import strip
 from stridewind.operators.projection import computed_once
 from stridewind.plans.ingest.order import cap_each_file, cap_rows
@@ -19,38 +19,44 @@ from stridewind.sources.topics import Topic
 
 LINE_FIELDS = {name: kind for name, kind in MOTION_FIELDS.items() if name != "sensor"}
 
+# Nearly every line looks like this, and its fields can be cast without being stripped and checked one by one.
+_TIDY_LINE = r"^[0-9]++,\w*+,[0-9]++(?:,-?[0-9]++\.[0-9]++){3};\z"
+
 
 def _sensor_of_file() -> Column:
     """The sensor whose folder directly holds the file, or null."""
-    sensor = F.lit(None).cast("string")
-    for folder, name in SENSOR_FOLDERS.items():
-        inside = F.col("file_path").startswith(f"{folder}/") & (F.locate("/", "file_path", len(folder) + 2) == 0)
-        sensor = F.when(inside, name).otherwise(sensor)
-    return sensor
+    choices = (
+        f"WHEN startswith(file_path, '{folder}/') AND locate('/', file_path, {len(folder) + 2}) = 0 THEN '{sensor}'"
+        for folder, sensor in SENSOR_FOLDERS.items()
+    )
+    return F.expr(f"CASE {' '.join(choices)} END")
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add the seven motion fields to every line, and the ``reason`` for refusing it, null if there is none."""
+    is_tidy = F.col("tidy")
 
-    def field(name: str) -> Column:
-        token = strip(F.get("tokens", list(LINE_FIELDS).index(name)))
-        kind = LINE_FIELDS[name]
-        if kind == "string":
-            return token
-        return strict_decimal(token) if kind == "double" else strict_integer(token, kind)
+    def field(index: int, kind: str) -> Column:
+        token = F.get("tokens", index)
+        value = strip(token)
+        if kind != "string":
+            value = strict_decimal(value) if kind == "double" else strict_integer(value, kind)
+        return F.when(is_tidy, token.try_cast(kind)).otherwise(value)
 
-    unterminated = F.expr("if(endswith(text, ';'), substring(text, 1, length(text) - 1), text)")
-    finite = F.coalesce(is_finite(AXES[0]) & is_finite(AXES[1]) & is_finite(AXES[2]), F.lit(False))
+    text = F.when(is_tidy, F.substring_index("raw_line", ";", 1)).otherwise(F.regexp_replace(strip("raw_line"), r";\z", ""))
     reason = (
-        F.when(F.col("sensor").isNull(), "foreign_file")
-        .when(F.length("text") <= 1, "blank")
-        .when(F.size("tokens") != len(LINE_FIELDS), "field_count")
-        .when(F.col("usid").isNull(), "usid")
-        .when(F.col("ts").isNull(), "ts")
-        .when(~finite, "axis")
+        F.when(F.isnull("sensor"), "foreign_file")
+        .when(
+            F.size("tokens") != len(LINE_FIELDS),
+            F.when(F.length(strip("raw_line")) <= 1, "blank").otherwise("field_count"),
+        )
+        .when(F.isnull("usid"), "usid")
+        .when(F.isnull("ts"), "ts")
+        .when(F.expr(" OR ".join(f"{axis} IS NULL" for axis in AXES)) | any_infinite(*AXES), "axis")
     )
-    split = lines.withColumn("text", strip("raw_line")).withColumn("tokens", F.split(unterminated, ","))
-    typed = computed_once(split, sensor=_sensor_of_file(), **{name: field(name) for name in LINE_FIELDS})
+    split = lines.withColumn("tidy", F.col("raw_line").rlike(_TIDY_LINE)).withColumn("tokens", F.split(text, ","))
+    fields = {name: field(index, kind) for index, (name, kind) in enumerate(LINE_FIELDS.items())}
+    typed = computed_once(split, sensor=_sensor_of_file(), **fields)
     return typed.select(*lines.columns, *MOTION_FIELDS, reason.alias("reason"))
 
 

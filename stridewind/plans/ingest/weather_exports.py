@@ -27,8 +27,7 @@ OUTCOMES = ("missing", "marked", "whole", "salvaged", "unreadable")
 
 def clean_cells(cells: DataFrame, fields: Mapping[str, str] = WEATHER_FIELDS) -> DataFrame:
     """Replace the raw text of the given columns by typed values. No row is dropped."""
-    stripped = cells.withColumns({name: strip(name) for name in fields})
-    return stripped.withColumns({name: cell_value(F.col(name), kind) for name, kind in fields.items()})
+    return cells.withColumns({name: cell_value(F.col(name), kind) for name, kind in fields.items()})
 
 
 def cell_quality(cells: DataFrame) -> DataFrame:
@@ -36,7 +35,6 @@ def cell_quality(cells: DataFrame) -> DataFrame:
     return (
         clean_cells(cells, {"provincia": "string"})
         .unpivot("provincia", MEASURES, "measure", "cell")
-        .withColumn("cell", strip("cell"))
         .withColumn("outcome", cell_outcome(F.col("cell")))
         .groupBy("provincia", "measure")
         .agg(*(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES))
@@ -55,9 +53,9 @@ def file_headers(lines: DataFrame, *extras: Column) -> DataFrame:
     return lines.groupBy("file_path").agg(F.min("line_no").alias("header_line"), names.alias("names"), *extras)
 
 
-def _rightmost(name: Column) -> Column:
-    from_right = F.nullif(F.array_position(F.reverse("names"), name), F.lit(0))
-    return (F.size("names") + 1 - from_right).cast("int")
+def _rightmost(name: str) -> Column:
+    """Where the value of the SQL expression ``name`` last stands in ``names``, from 1, or null."""
+    return F.expr(f"int(size(names) + 1 - nullif(array_position(reverse(names), {name}), 0))")
 
 
 def header_map(lines: DataFrame) -> DataFrame:
@@ -70,14 +68,14 @@ def header_map(lines: DataFrame) -> DataFrame:
             "file_path",
             "column_name",
             F.size(F.filter("names", lambda name: name == wanted)).alias("matches"),
-            _rightmost(wanted).alias("header_position"),
+            _rightmost("column_name").alias("header_position"),
         )
     )
 
 
 def export_readings(lines: DataFrame) -> DataFrame:
     """One cleaned reading per non-empty line after a header that names at least one weather column."""
-    places = {f"{name}_at": _rightmost(F.lit(name)) for name in WEATHER_FIELDS}
+    places = {f"{name}_at": _rightmost(f"'{name}'") for name in WEATHER_FIELDS}
     layouts = lookup(file_headers(lines).withColumns(places).drop("names")).dropna(how="all", subset=list(places))
     records = (
         lines.join(layouts, "file_path")

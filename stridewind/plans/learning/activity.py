@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridewind import storage
+from stridewind.functions.numbers import floor_divide
 from stridewind.operators.joins import lookup
 from stridewind.operators.running import number_rows
-from stridewind.plans.motion.frames import FRAME, FRAME_SAMPLES, frame_measures, frame_number
+from stridewind.plans.motion.frames import FRAME, FRAME_LENGTH, FRAME_SAMPLES, frame_measures
 from stridewind.plans.motion.samples import ACTIVITY, SERIES
 from stridewind.schemas import AXES
 from stridewind.sinks.tables import KeyedTable
@@ -94,7 +95,8 @@ def label_job(samples: DataFrame, model: ActivityModel, folder: str) -> tuple[Jo
 
     ``samples`` needs the axes and a flag ``labelled``. A frame's state is its moments, not its samples.
     """
-    frames = samples.groupBy(*SERIES, frame_number()).agg(*frame_measures(), F.expr("count_if(NOT labelled) AS unlabelled"))
+    frame_no = floor_divide("ts", FRAME_LENGTH).alias("frame_no")
+    frames = samples.groupBy(*SERIES, frame_no).agg(*frame_measures(), F.expr("count_if(NOT labelled) AS unlabelled"))
     labels = model.predict(frames.where(F.col("samples") >= FRAME_SAMPLES))
     keys = [*SERIES, "frame_no"]
     return upserting_job("frame_labels", labels.select(*keys, "samples", "unlabelled", "predicted_action"), keys, folder)

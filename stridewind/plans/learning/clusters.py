@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -15,6 +15,7 @@ from stridewind.operators.joins import stacked
 from stridewind.plans.motion.frames import FRAME
 from stridewind.plans.motion.similarity import POSTURE_AND_SPREAD
 from stridewind.schemas import ACCELEROMETERS
+from stridewind.session import side_by_side
 
 Centres = list[list[float]]
 
@@ -88,9 +89,9 @@ def movement_patterns(frames: DataFrame, centres_path: str, count: int = 8) -> D
         distance = F.sqrt(F.get(_squared_distances(division.means), "cluster_id")).alias("distance")
         return _assigned(own, division.anchors).select(*FRAME, "cluster_id", distance), division.means
 
-    with ThreadPoolExecutor() as pool:
-        members, means = zip(*pool.map(cluster, ACCELEROMETERS))
+    spark = frames.sparkSession
+    members, means = zip(*side_by_side(spark, *(partial(cluster, sensor) for sensor in ACCELEROMETERS)))
     centres = [(sensor, index, *mean) for sensor, found in zip(ACCELEROMETERS, means) for index, mean in enumerate(found)]
     layout = "sensor string, cluster_id int, " + ", ".join(f"{name} double" for name in POSTURE_AND_SPREAD)
-    frames.sparkSession.createDataFrame(centres, layout).write.parquet(centres_path)
+    spark.createDataFrame(centres, layout).write.parquet(centres_path)
     return stacked(members)

@@ -48,8 +48,9 @@ def activity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a saved activity model to the motion stream, so that unlabelled recordings get a label too."""
     folder = storage.run_folder(spark, "activity_label_stream")
-    _train_on_other_wearers(_frames(read_table(spark, data_dir, "motion_samples")), f"{folder}/model")
-    replay = Replay.of_table(spark, data_dir, "motion_samples", folder)
+    recorded = read_table(spark, data_dir, "motion_samples").drop("arrival_ts")
+    _train_on_other_wearers(_frames(recorded), f"{folder}/model")
+    replay = Replay(recorded, f"{folder}/topic")
     samples = with_values(replay.stream(), *SAMPLE, *AXES).select(*SAMPLE, "msg_id", *AXES, is_labelled().alias("labelled"))
     dedup, firsts = dedup_job(samples, folder)
     job, table = activity.label_job(firsts.stream(), ActivityModel(spark, f"{folder}/model"), folder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stridewind import storage
 from stridewind.operators.joins import lookup
 from stridewind.operators.medians import middle_values
-from stridewind.operators.series import with_neighbours
+from stridewind.operators.series import in_blocks, with_neighbours
 from stridewind.plans.learning.activity import FEATURES, with_features
 from stridewind.plans.motion.frames import FRAME
 from stridewind.plans.motion.samples import ACTIVITY
@@ -44,7 +44,8 @@ def _impostors(templates: DataFrame) -> DataFrame:
     """Each enrolled wearer with the next higher one of the same sensor and activity, wrapping round."""
     wearers = templates.select(*_WEARER)
     lowest = wearers.groupBy(*ACTIVITY).agg(F.min("usid").alias("lowest"))
-    ring = with_neighbours(wearers, ACTIVITY, "usid", "usid", _WEARER_BLOCK_BITS).join(lowest, ACTIVITY)
+    blocks = in_blocks(wearers, "usid", block_bits=_WEARER_BLOCK_BITS)
+    ring = with_neighbours(blocks, ACTIVITY, "usid", "usid", _WEARER_BLOCK_BITS).join(lowest, ACTIVITY)
     return ring.selectExpr(*_WEARER, "coalesce(following, lowest) AS other_usid").where("other_usid <> usid")
 
 

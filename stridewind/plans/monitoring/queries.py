@@ -7,17 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from stridewind import storage
 from stridewind.plans.monitoring import resends, sliding, stations, topics, wearers
 from stridewind.plans.monitoring.lateness import GraceCounter
-from stridewind.plans.motion.samples import SAMPLE, accelerometers, complete, with_values
+from stridewind.plans.motion.samples import SAMPLE, SERIES, accelerometers, complete, with_values
+from stridewind.schemas import AXES
 from stridewind.sources.feeds import MOTION_FEED, WEATHER_FEED
-from stridewind.sources.tables import read_for_parsing
+from stridewind.sources.tables import read_for_parsing, read_table
 from stridewind.streaming.jobs import Job
 from stridewind.streaming.replay import Replay, play
 
+_ENVELOPE = ("msg_id", "arrival_ts")
+
 
 def motion_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each wearer's newest sample per sensor, with a later message replacing an earlier one."""
     folder = storage.run_folder(spark, "motion_latest_upsert")
-    replay = Replay.of_table(spark, data_dir, "motion_samples", folder, waves=3)
+    recorded = read_table(spark, data_dir, "motion_samples")
+    replay = Replay(recorded, f"{folder}/topic", waves=3)
     job, table = wearers.latest_sample_job(replay.stream(), folder)
     play([replay], [job])
     table.compact()
@@ -27,7 +31,8 @@ def motion_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def motion_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop re-sent samples from the motion stream, so that nothing downstream counts them twice."""
     folder = storage.run_folder(spark, "motion_dedup_stream")
-    replay = Replay.of_table(spark, data_dir, "motion_samples", folder)
+    recorded = read_table(spark, data_dir, "motion_samples")
+    replay = Replay(recorded, f"{folder}/topic")
     job, table = resends.dedup_job(replay.stream(), folder)
     play([replay], [job])
     return table.read()
@@ -36,7 +41,8 @@ def motion_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_stats_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep five-minute signal statistics that move forward every minute."""
     folder = storage.run_folder(spark, "signal_stats_sliding")
-    replay = Replay.of_table(spark, data_dir, "motion_samples", folder)
+    recorded = read_table(spark, data_dir, "motion_samples").select(*_ENVELOPE, *SERIES, "action", *AXES)
+    replay = Replay(recorded, f"{folder}/topic")
     job, table = sliding.sliding_stats_job(replay.stream(), folder)
     play([replay], [job])
     return table.read()
@@ -45,7 +51,8 @@ def signal_stats_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_count_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count activity per minute with two minutes' grace, and set aside the messages that come later."""
     folder = storage.run_folder(spark, "activity_count_late_rows")
-    replay = Replay.of_table(spark, data_dir, "motion_samples", folder)
+    recorded = read_table(spark, data_dir, "motion_samples")
+    replay = Replay(recorded, f"{folder}/topic")
     counter = GraceCounter(spark, folder)
     play([replay], [Job("grace_counts", replay.stream(), counter, folder)])
     return counter.counts.read()
@@ -54,7 +61,8 @@ def activity_count_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def wear_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each wearer's messages into sessions separated by silence."""
     folder = storage.run_folder(spark, "wear_sessions")
-    replay = Replay.of_table(spark, data_dir, "motion_samples", folder)
+    recorded = read_table(spark, data_dir, "motion_samples").select(*_ENVELOPE, *SERIES, "action")
+    replay = Replay(recorded, f"{folder}/topic")
     job, table = wearers.session_job(replay.stream(), folder, replay.clock())
     play([replay], [job])
     return table.read()
@@ -63,7 +71,8 @@ def wear_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def phone_watch_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each wearer's phone and watch minute by minute, to show missing devices and differing labels."""
     folder = storage.run_folder(spark, "phone_watch_agreement")
-    replay = Replay.of_table(spark, data_dir, "motion_samples", folder)
+    recorded = read_table(spark, data_dir, "motion_samples").select(*_ENVELOPE, *SERIES, "action")
+    replay = Replay(recorded, f"{folder}/topic")
     phone, watch = replay.stream().where("sensor = 'phone_accel'"), replay.stream().where("sensor = 'watch_accel'")
     job, table = wearers.agreement_job(phone, watch, folder, replay.clock())
     play([replay], [job])
@@ -73,7 +82,8 @@ def phone_watch_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def impact_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for every hard impact, and mark those followed by stillness as possible falls."""
     folder = storage.run_folder(spark, "impact_alerts")
-    replay = Replay.of_table(spark, data_dir, "motion_samples", folder)
+    recorded = read_table(spark, data_dir, "motion_samples").select("msg_id", *SAMPLE, *AXES)
+    replay = Replay(recorded, f"{folder}/topic")
     readings = with_values(complete(accelerometers(replay.stream())), *SAMPLE).select(*SAMPLE, "msg_id", "magnitude")
     dedup, firsts = resends.dedup_job(readings, folder)
     job, table = wearers.impact_job(firsts.stream(), folder)
@@ -84,7 +94,8 @@ def impact_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the last known value of each measure per station, and show which stations have gone silent."""
     folder = storage.run_folder(spark, "station_current_conditions")
-    replay = Replay.of_table(spark, data_dir, "weather_readings", folder)
+    recorded = read_table(spark, data_dir, "weather_readings").select(*_ENVELOPE, "indicativo", *stations.CONDITIONS)
+    replay = Replay(recorded, f"{folder}/topic")
     job, table = stations.conditions_job(replay.stream(), folder)
     play([replay], [job])
     return stations.with_silence(table.read())
@@ -93,7 +104,8 @@ def station_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def province_running_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a running total of the rain reported per province through each day."""
     folder = storage.run_folder(spark, "province_running_rain")
-    replay = Replay.of_table(spark, data_dir, "weather_readings", folder)
+    recorded = read_table(spark, data_dir, "weather_readings").select(*_ENVELOPE, "provincia", "prec")
+    replay = Replay(recorded, f"{folder}/topic")
     job, table = stations.running_rain_job(replay.stream(), folder)
     play([replay], [job])
     return table.read()
@@ -102,16 +114,20 @@ def province_running_rain(spark: SparkSession, data_dir: str) -> DataFrame:
 def gust_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open a wind alert when a station's gusts get strong, and close it only once they have calmed."""
     folder = storage.run_folder(spark, "gust_alerts")
-    replay = Replay.of_table(spark, data_dir, "weather_readings", folder)
+    recorded = read_table(spark, data_dir, "weather_readings").select(*_ENVELOPE, "indicativo", "racha")
+    replay = Replay(recorded, f"{folder}/topic")
     watch = stations.GustWatch(spark, folder)
-    play([replay], [Job("gust_alerts", replay.stream().select("msg_id", "indicativo", "racha", "arrival_ts"), watch, folder)])
+    play([replay], [Job("gust_alerts", replay.stream(), watch, folder)])
     return watch.alerts.read()
 
 
 def feed_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor both topics' volume per minute, with silent minutes shown, to spot outages and backlogs."""
     folder = storage.run_folder(spark, "feed_throughput")
-    replays = {name: Replay.of_table(spark, data_dir, f"{name}_messages", folder) for name in ("motion", "weather")}
+    replays = {
+        name: Replay(read_table(spark, data_dir, f"{name}_messages"), f"{folder}/topics/{name}")
+        for name in ("motion", "weather")
+    }
     job, table = topics.throughput_job({name: replay.stream() for name, replay in replays.items()}, folder)
     play(list(replays.values()), [job])
     return topics.with_silent_minutes(table.read())

@@ -21,6 +21,7 @@ from stridewind.streaming.jobs import Job
 from stridewind.streaming.patterns import upserting_job
 from stridewind.streaming.rollup import Rollup
 
+CONDITIONS = ("provincia", "tmed", "prec", "racha", "hrmedia")
 RAIN_MINUTES = "provincia string, window_start timestamp, prec double, last_id bigint"
 RUNNING_RAIN = "provincia string, window_start timestamp, prec_minute double, prec_today double"
 GUST_ALERTS = (
@@ -38,8 +39,7 @@ def _first_deliveries(readings: DataFrame, state: AppendTable) -> DataFrame:
 def last_known(readings: DataFrame) -> DataFrame:
     """Each station's last non-null value of every measure, by arrival time and then topic order."""
     order = F.struct("arrival_ts", "msg_id")
-    measures = ("provincia", "tmed", "prec", "racha", "hrmedia")
-    latest = (F.max_by(name, F.when(F.col(name).isNotNull(), order)).alias(name) for name in measures)
+    latest = (F.max_by(name, F.when(F.col(name).isNotNull(), order)).alias(name) for name in CONDITIONS)
     return readings.where("indicativo IS NOT NULL").groupBy("indicativo").agg(*latest, F.max("arrival_ts").alias("last_seen"))
 
 

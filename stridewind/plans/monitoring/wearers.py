@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewind.functions.clock import MINUTE, duration
-from stridewind.operators.series import with_margins
+from stridewind.operators.series import in_blocks
 from stridewind.plans.motion.samples import SAMPLE, SECOND, SERIES, with_values
 from stridewind.schemas import AXES
 from stridewind.sinks.tables import FileTable, KeyedTable, NewestRowTable
@@ -91,7 +91,7 @@ def impacts(readings: DataFrame, threshold: float = 30.0, still_range: float = 1
     """
     settle, watch = SECOND // 2, 2 * SECOND
     blocks = (
-        with_margins(readings, "ts", after=watch, block_bits=_IMPACT_BLOCK_BITS)
+        in_blocks(readings, "ts", after=watch, block_bits=_IMPACT_BLOCK_BITS)
         .groupBy(*SERIES, "block")
         .agg(
             F.collect_list(F.struct("ts", "magnitude")).alias("trace"),

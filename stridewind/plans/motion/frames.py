@@ -7,9 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridewind.functions.numbers import floor_divide
 from stridewind.functions.signal import magnitude, magnitude_area
-from stridewind.plans.motion.samples import SECOND, SERIES, complete, distinct_samples
+from stridewind.plans.motion.samples import SECOND, SERIES, complete, sample_frames
 from stridewind.schemas import AXES
 
 FRAME = [*SERIES, "action", "frame_no"]
@@ -20,10 +19,6 @@ FRAME_SAMPLES = 10
 FREQUENCIES = tuple(quarter / 4 for quarter in range(1, 20))
 
 
-def frame_number(length: int = FRAME_LENGTH) -> Column:
-    return floor_divide("ts", length).alias("frame_no")
-
-
 def frame_measures() -> list[Column]:
     """Aggregates: the count, each axis's mean, deviation and range, and the two magnitudes."""
     return [
@@ -36,18 +31,17 @@ def frame_measures() -> list[Column]:
     ]
 
 
-def frame_stats(samples: DataFrame, *extras: Column) -> DataFrame:
-    """:func:`frame_measures` and any ``extras`` for each well-filled two seconds of a series and activity."""
-    readings = distinct_samples(complete(samples), "action", *AXES)
-    frames = readings.groupBy(*SERIES, "action", frame_number()).agg(*frame_measures(), *extras)
-    return frames.where(F.col("samples") >= FRAME_SAMPLES)
+def frame_stats(samples: DataFrame) -> DataFrame:
+    """:func:`frame_measures` for each well-filled two seconds of a series and activity."""
+    readings = sample_frames(complete(samples), FRAME_LENGTH, "action", *AXES)
+    return readings.groupBy(*FRAME).agg(*frame_measures()).where(F.col("samples") >= FRAME_SAMPLES)
 
 
 def downsampled(samples: DataFrame) -> DataFrame:
     """The first, last, lowest and highest magnitude of every second: enough to plot without losing peaks."""
     return (
-        distinct_samples(complete(samples), "magnitude")
-        .groupBy(*SERIES, floor_divide("ts", SECOND).alias("second_no"))
+        sample_frames(complete(samples), SECOND, "magnitude")
+        .groupBy(*SERIES, F.col("frame_no").alias("second_no"))
         .agg(
             F.count("*").alias("samples"),
             F.min_by("magnitude", "ts").alias("first_magnitude"),
@@ -71,9 +65,9 @@ def dominant_frequencies(samples: DataFrame, length: int = 4 * SECOND, min_sampl
     frame = [*SERIES, "frame_no"]
     near_peak = F.transform("powers", lambda value: value >= F.col("peak_power") * (1 - 1e-9))
     return (
-        distinct_samples(complete(samples), "magnitude")
-        .select(*SERIES, frame_number(length), "magnitude", (F.pmod("ts", F.lit(length)) / SECOND).alias("seconds"))
-        .withColumn("swing", F.col("magnitude") - F.avg("magnitude").over(Window.partitionBy(*frame)))
+        sample_frames(complete(samples), length, "magnitude")
+        .withColumn("seconds", F.pmod("ts", F.lit(length)) / SECOND)
+        .withColumn("swing", F.col("magnitude") - F.avg("magnitude").over(Window.partitionBy("frame_no", *SERIES)))
         .groupBy(*frame)
         .agg(
             F.count("*").alias("samples"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stridewind.functions.signal import magnitude
 from stridewind.operators.joins import lookup
 from stridewind.operators.medians import middle_values
-from stridewind.operators.series import block_window, runs, with_margins, with_neighbours
-from stridewind.plans.motion.samples import SAMPLE, SECOND, SERIES, complete, distinct_samples, with_values
+from stridewind.operators.series import block_window, in_blocks, runs, with_neighbours
+from stridewind.plans.motion.samples import SAMPLE, SECOND, SERIES, complete, sample_blocks, with_values
 from stridewind.schemas import AXES
 from stridewind.storage import materialize
 
@@ -23,7 +23,7 @@ def sampling_report(samples: DataFrame, pause: int = PAUSE) -> DataFrame:
     times = with_values(samples, *SAMPLE).groupBy(*SAMPLE).agg((F.count("*") - 1).alias("repeats"))
     elapsed = F.coalesce(F.try_subtract("ts", "previous"), F.lit(_LONGEST_INTERVAL))
     intervals = materialize(
-        with_neighbours(times, SERIES, "ts", "ts")
+        with_neighbours(in_blocks(times, "ts"), SERIES, "ts", "ts")
         .groupBy(*SERIES, F.when(F.col("previous").isNotNull(), elapsed).alias("interval"))
         .agg(F.count("*").alias("samples"), F.sum("repeats").alias("repeats"))
     )
@@ -47,14 +47,14 @@ def sampling_report(samples: DataFrame, pause: int = PAUSE) -> DataFrame:
 
 def frozen_stretches(samples: DataFrame, min_samples: int = 5) -> DataFrame:
     """The runs of consecutive samples in which a sensor kept reporting the very same reading."""
-    readings = distinct_samples(complete(samples), *AXES)
+    readings = sample_blocks(complete(samples), *AXES)
     frozen = runs(readings, SERIES, "ts", constant=AXES, min_length=min_samples)
     return frozen.selectExpr(*SERIES, "start AS start_ts", "end AS end_ts", "length AS samples", *AXES)
 
 
 def bouts(samples: DataFrame, pause: int = PAUSE) -> DataFrame:
     """The uninterrupted stretches of one activity in each series, with their mean magnitude."""
-    kept = distinct_samples(samples.withColumn("magnitude", magnitude()), "action", "magnitude")
+    kept = sample_blocks(samples.withColumn("magnitude", magnitude()), "action", "magnitude")
     kept = kept.withColumn("measured", F.col("magnitude").isNotNull().cast("int"))
     return runs(kept, SERIES, "ts", constant=["action"], totals=["magnitude", "measured"], max_gap=pause).selectExpr(
         *SERIES,
@@ -68,11 +68,10 @@ def bouts(samples: DataFrame, pause: int = PAUSE) -> DataFrame:
 
 def transitions(samples: DataFrame, pause: int = PAUSE) -> DataFrame:
     """How often, and for how many wearers, one labelled activity directly follows another."""
-    labelled = distinct_samples(samples, "action").where(F.col("action") != "")
+    labelled = sample_blocks(samples, "action", before=pause).where(F.col("action") != "")
     in_order = block_window(SERIES)
     changes = (
-        with_margins(labelled, "ts", before=pause)
-        .withColumn("from_action", F.lag("action").over(in_order))
+        labelled.withColumn("from_action", F.lag("action").over(in_order))
         .withColumn("elapsed", F.col("offset") - F.lag("offset").over(in_order))
         .where(F.col("own") & (F.col("from_action") != F.col("action")) & (F.col("elapsed") <= pause))
     )

@@ -2,14 +2,19 @@
 
 A series is one sensor of one wearer, ordered by device time ``ts``, in nanoseconds. Transport can
 deliver a sample more than once, at times altered; the copy with the lowest ``msg_id`` is the true one.
+Copies are dropped in the same shuffle and sort that the analysis needs for its blocks or frames.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridewind.functions.numbers import floor_divide
 from stridewind.functions.signal import magnitude
+from stridewind.operators.series import in_blocks
 from stridewind.operators.winners import lowest_per_key
 from stridewind.schemas import ACCELEROMETERS, AXES
 
@@ -18,6 +23,10 @@ SERIES = ["sensor", "usid"]
 SAMPLE = [*SERIES, "ts"]
 ACTIVITY = ["sensor", "action"]
 
+# A block holds some 1,400 samples. One with this many rows is being flooded with copies.
+_FLOODED_ROWS = 30_000
+_PROBED_SHARE = 0.001
+
 
 def with_values(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows without a null in these columns. Unlike ``dropna`` this reaches the Parquet scan."""
@@ -33,7 +42,34 @@ def complete(samples: DataFrame) -> DataFrame:
     return with_values(samples, *AXES).withColumn("magnitude", magnitude())
 
 
-def distinct_samples(samples: DataFrame, *columns: str) -> DataFrame:
-    """The true copy of every identifiable sample, with ``sensor``, ``usid``, ``ts`` and the named columns."""
-    identified = with_values(samples, *SAMPLE).select(*SAMPLE, "msg_id", *columns)
-    return lowest_per_key(identified, SAMPLE, "msg_id").drop("msg_id")
+def identified(samples: DataFrame, *columns: str) -> DataFrame:
+    """The rows with a sensor, wearer and time, with their ``msg_id`` and the named columns.
+
+    A device with a stuck clock can put a large part of all rows into one block. If a quick estimate
+    finds such a block, copies are first collapsed map-side by an aggregation. That costs another
+    shuffle, and changes no result.
+    """
+    rows = with_values(samples, *SAMPLE).select(*SAMPLE, "msg_id", *columns)
+    sizes = in_blocks(rows.select(*SAMPLE).sample(_PROBED_SHARE, seed=1), "ts").groupBy(*SERIES, "block").count()
+    is_flooded = not sizes.where(F.col("count") > _FLOODED_ROWS * _PROBED_SHARE).isEmpty()
+    return lowest_per_key(rows, SAMPLE, "msg_id") if is_flooded else rows
+
+
+def true_copies(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Of the rows that agree in ``group`` and ``order``, the one with the lowest ``msg_id``."""
+    window = Window.partitionBy(*group).orderBy(*order, "msg_id")
+    earlier = {f"_earlier_{name}": F.lag(name).over(window) for name in order}
+    is_copy = " AND ".join(f"{name} <=> _earlier_{name}" for name in order)
+    return rows.withColumns(earlier).where(f"NOT ({is_copy})").drop("msg_id", *earlier)
+
+
+def sample_blocks(samples: DataFrame, *columns: str, before: int = 0, after: int = 0) -> DataFrame:
+    """Every identifiable sample once, in blocks of its series with the given margins."""
+    blocks = in_blocks(identified(samples, *columns), "ts", before, after)
+    return true_copies(blocks, ["block", *SERIES], ["offset" if before or after else "ts"])
+
+
+def sample_frames(samples: DataFrame, length: int, *columns: str) -> DataFrame:
+    """Every identifiable sample once, with the ``frame_no`` of its stretch of ``length`` nanoseconds."""
+    frames = identified(samples, *columns).withColumn("frame_no", floor_divide("ts", length))
+    return true_copies(frames, ["frame_no", *SERIES], ["ts"])

@@ -9,9 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewind.functions.signal import magnitude
-from stridewind.operators.series import block_window, with_margins, with_neighbours
+from stridewind.operators.series import block_window, in_blocks, with_neighbours
 from stridewind.operators.spacing import spaced_events
-from stridewind.plans.motion.samples import SAMPLE, SECOND, SERIES, accelerometers, complete, distinct_samples
+from stridewind.plans.motion.samples import (
+    SAMPLE,
+    SECOND,
+    SERIES,
+    accelerometers,
+    complete,
+    identified,
+    sample_blocks,
+    true_copies,
+)
 from stridewind.schemas import AXES, SENSORS
 from stridewind.storage import materialize
 
@@ -21,24 +30,29 @@ def six_axis_readings(samples: DataFrame, tolerance: int = SECOND // 10) -> Data
 
     Both sensors are sorted into one sequence, so the match is a look to either side and not a join.
     """
-    readings = distinct_samples(complete(samples).where(F.col("sensor").isin(*SENSORS)), "action", *AXES)
-    gyro = F.when(F.col("sensor").endswith("gyro"), F.struct("ts", *AXES))
-    in_order = block_window(["device", "usid"]).orderBy("offset", "sensor")
-    behind, ahead = F.col("ts") - F.col("earlier.ts"), F.col("later.ts") - F.col("ts")
-    partner = F.when(behind <= F.least(ahead, F.lit(tolerance)), F.col("earlier")).when(ahead <= tolerance, F.col("later"))
+    readings = identified(complete(samples).where(F.col("sensor").isin(*SENSORS)), "action", *AXES)
+    blocks = in_blocks(readings.withColumn("device", F.substring_index("sensor", "_", 1)), "ts", tolerance, tolerance)
+    device, order = ["device", "usid"], ["offset", "sensor"]
+    in_order = block_window(device).orderBy(*order)
+    partner = F.expr(
+        f"""CASE WHEN ts - earlier.ts <= least(later.ts - ts, {tolerance}) THEN earlier
+                 WHEN later.ts - ts <= {tolerance} THEN later END"""
+    )
+    partner_values = (f"partner.{name} AS gyro_{name}" for name in ("ts", *AXES))
     return (
-        with_margins(readings, "ts", tolerance, tolerance)
-        .withColumns({"device": F.substring_index("sensor", "_", 1), "gyro": gyro})
+        true_copies(blocks, ["block", *device], order)
+        .withColumn("gyro", F.when(F.col("sensor").endswith("gyro"), F.struct("ts", *AXES)))
         .withColumn("earlier", F.expr("lag(gyro) IGNORE NULLS").over(in_order))
         .withColumn("later", F.expr("lead(gyro) IGNORE NULLS").over(in_order))
         .where("own AND gyro IS NULL")
-        .select("device", "usid", "ts", "action", *AXES, *(partner[name].alias(f"gyro_{name}") for name in ("ts", *AXES)))
+        .withColumn("partner", partner)
+        .selectExpr(*device, "ts", "action", *AXES, *partner_values)
     )
 
 
 def resampled(samples: DataFrame, step: int = SECOND // 10, max_gap: int = SECOND // 2) -> DataFrame:
     """Each series at the multiples of ``step``, interpolated linearly across gaps of up to ``max_gap``."""
-    readings = with_margins(distinct_samples(complete(samples), "action", *AXES), "ts", after=max_gap)
+    readings = sample_blocks(complete(samples), "action", *AXES, after=max_gap)
     in_order = block_window(SERIES)
     gap, ahead = F.col("next_offset") - F.col("offset"), F.col("ahead")
     # A sample gives the grid points from itself up to the next sample, as distances from itself.
@@ -59,7 +73,7 @@ def resampled(samples: DataFrame, step: int = SECOND // 10, max_gap: int = SECON
 
 def body_acceleration(samples: DataFrame, reach: int = SECOND) -> DataFrame:
     """Acceleration without gravity, which is taken to be the mean reading within ``reach`` on either side."""
-    readings = with_margins(distinct_samples(complete(accelerometers(samples)), *AXES), "ts", reach, reach)
+    readings = sample_blocks(complete(accelerometers(samples)), *AXES, before=reach, after=reach)
     around = block_window(SERIES).rangeBetween(-reach, reach)
     body = {f"body_{axis}": F.col(axis) - F.avg(axis).over(around) for axis in AXES}
     return readings.withColumns(body).where("own").select(*SAMPLE, *body, magnitude(*body).alias("body_magnitude"))
@@ -71,7 +85,7 @@ def steps(samples: DataFrame, threshold: float = 11.0, min_interval: int = 3 * S
     A peak is a local maximum of magnitude above ``threshold``. It is a step unless it comes less than
     ``min_interval`` after the last step.
     """
-    readings = distinct_samples(complete(accelerometers(samples)), "action", "magnitude")
+    readings = sample_blocks(complete(accelerometers(samples)), "action", "magnitude")
     level = F.col("magnitude")
     is_peak = (level > threshold) & (level > F.col("previous")) & (level >= F.col("following"))
     # Each peak keeps a row of its own, with its time; all other samples are only counted.

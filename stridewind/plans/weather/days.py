@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewind import schemas
+from stridewind.functions.cells import cell_value
 from stridewind.operators.projection import computed_once
 from stridewind.operators.winners import highest_per_key
 from stridewind.plans.ingest.weather_exports import clean_cells
 from stridewind.schemas import WEATHER_FIELDS
+from stridewind.session import side_by_side
 from stridewind.sinks.tables import AppendTable, NewestRowTable
 
 STATION_DAY = ["indicativo", "fecha"]
@@ -27,9 +29,9 @@ RAIN_DAY = 1.0
 
 def _keyed(cells: DataFrame) -> DataFrame:
     """Add the cleaned ``station`` and ``day``, and the ``reason`` why a row has no key, if it has none."""
-    keys = clean_cells(cells.selectExpr("*", "indicativo AS station", "fecha AS day"), {"station": "string", "day": "date"})
-    reason = F.when(F.col("station").isNull(), "station").when(F.col("day").isNull(), "date")
-    return computed_once(keys, reason=reason)
+    station, day = cell_value(F.col("indicativo"), "string"), cell_value(F.col("fecha"), "date")
+    reason = F.when(F.isnull("station"), "station").when(F.isnull("day"), "date")
+    return computed_once(cells, station=station, day=day).withColumn("reason", reason)
 
 
 def dated_readings(cells: DataFrame, *more_measures: str) -> DataFrame:
@@ -55,5 +57,8 @@ class StationDayTable:
 
     def merge(self, cells: DataFrame, load_no: int | None = None) -> None:
         """Insert new days and replace corrected ones. A load with a number is skipped if it comes again."""
-        self.quarantine.write(_keyed(cells).where("reason IS NOT NULL"), load_no)
-        self.days.write(dated_readings(cells), load_no)
+        side_by_side(
+            cells.sparkSession,
+            lambda: self.quarantine.write(_keyed(cells).where("reason IS NOT NULL"), load_no),
+            lambda: self.days.write(dated_readings(cells), load_no),
+        )

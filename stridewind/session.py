@@ -1,9 +1,13 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and a way to keep it busy with several."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -20,3 +24,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, or return the running one. No result depends on these settings."""
     builder = SparkSession.builder.appName("stridewind").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], Future]]:
+    """Give a function that starts a Spark action in a thread, within the caller's job group and pool."""
+    with ThreadPoolExecutor() as threads:
+        yield lambda action: threads.submit(inheritable_thread_target(spark)(action))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
+    with background(spark) as start:
+        return [started.result() for started in [start(action) for action in actions]]

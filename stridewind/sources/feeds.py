@@ -32,7 +32,7 @@ class Feed:
         """Add the parsed ``record`` and whether it is ``decodable``."""
         sent = {name: "double" if self.truncates and kind == "int" else kind for name, kind in self.fields.items()}
         parsed = computed_once(messages, record=payloads.parse("payload", sent))
-        return parsed.withColumn("decodable", payloads.fits(F.col("record"), sent))
+        return parsed.withColumn("decodable", payloads.fits("record", sent))
 
     def decode(self, messages: DataFrame, strict: bool = False) -> DataFrame:
         """The decodable messages, with their fields added. If ``strict``, any other message fails the job."""

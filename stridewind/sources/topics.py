@@ -10,7 +10,7 @@ import threading
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,15 @@ class Topic(Protocol):
     def publish(self, payloads: DataFrame, label: str | None = None) -> int:
         """Send the ``payload`` column and return the number of messages. ``label`` names the delivery."""
 
+    def append(self, messages: DataFrame, label: str | None = None) -> int:
+        """Send recorded messages, keeping their ``msg_id`` and ``arrival_ts`` if the topic can."""
+
+
+class Parcel(NamedTuple):
+    folder: storage.NewFolder
+    messages: int
+    last_id: int
+
 
 class FolderTopic:
     """A topic kept as Parquet files, with one subfolder per delivery and one publishing process.
@@ -56,19 +65,24 @@ class FolderTopic:
             return self.append(stamped, label)
 
     def append(self, messages: DataFrame, label: str | None = None) -> int:
-        """Add messages that already carry their ``msg_id`` and ``arrival_ts``."""
-        label = label or uuid.uuid4().hex
         with self._lock:
-            deliveries = self._deliveries()
-            if label in deliveries:
-                return 0
-            messages, observation = storage.observed(messages, last_id=F.max("msg_id"))
-            delivery = storage.NewFolder(self.spark, self.path)
-            messages.write.parquet(delivery.path)
-            found = observation.get
-            delivery.commit(f"{max(0, (found['last_id'] or 0) + 1, *deliveries.values()):019d}-{label}")
-        log.info("published %d messages to %s", found["count"], self.path)
-        return found["count"]
+            return 0 if label in self._deliveries() else self.deliver(self.pack(messages), label)
+
+    def pack(self, messages: DataFrame) -> Parcel:
+        """Write messages where consumers do not see them yet."""
+        messages, observation = storage.observed(messages, last_id=F.max("msg_id"))
+        folder = storage.NewFolder(self.spark, self.path)
+        messages.write.parquet(folder.path)
+        found = observation.get
+        return Parcel(folder, found["count"], found["last_id"] or 0)
+
+    def deliver(self, parcel: Parcel, label: str | None = None) -> int:
+        """Show packed messages to the consumers."""
+        with self._lock:
+            next_id = max(0, parcel.last_id + 1, *self._deliveries().values())
+            parcel.folder.commit(f"{next_id:019d}-{label or uuid.uuid4().hex}")
+        log.info("published %d messages to %s", parcel.messages, self.path)
+        return parcel.messages
 
     def _deliveries(self) -> dict[str, int]:
         names = (name.partition("-") for name in storage.children(self.spark, self.path))
@@ -106,5 +120,9 @@ class KafkaTopic:
         log.info("published %d messages to %s", observation.get["count"], self.name)
         return observation.get["count"]
 
+    def append(self, messages: DataFrame, label: str | None = None) -> int:
+        """The broker assigns positions and times of its own."""
+        return self.publish(messages, label)
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

@@ -130,6 +130,9 @@ class JobGroup:
             self._raise_errors()
         self.check()
 
+    def is_running(self) -> bool:
+        return any(query.isActive for query in self.queries.values())
+
     def check(self) -> None:
         """Raise :class:`JobFailed` if a job has failed, or has met rows too late for their window."""
         self._raise_errors()
@@ -143,7 +146,7 @@ class JobGroup:
         """Stop every job, letting the batch it is working on complete if that takes no longer than ``patience``."""
         deadline = time.monotonic() + patience.total_seconds()
         completed = {name: self._last_batch(query) for name, query in self.queries.items()}
-        while time.monotonic() < deadline and any(query.isActive for query in self.queries.values()):
+        while time.monotonic() < deadline and self.is_running():
             for name, query in self.queries.items():
                 idle = not query.status["isTriggerActive"] and completed[name] is not None
                 if query.isActive and (idle or self._last_batch(query) != completed[name]):
@@ -165,7 +168,7 @@ class JobGroup:
             self._halt()
 
     def _start(self, **trigger) -> None:
-        if any(query.isActive for query in self.queries.values()):
+        if self.is_running():
             raise RuntimeError("the jobs are running already")
         self.queries = {}
         for job in self.jobs:

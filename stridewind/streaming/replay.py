@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridewind.sources.tables import read_for_parsing, read_table
+from stridewind.session import background
 from stridewind.sources.topics import FolderTopic
 from stridewind.streaming.closing import Clock
 from stridewind.streaming.jobs import Job, JobGroup
@@ -30,25 +31,20 @@ class Replay:
             shares = [wave / waves for wave in range(1, waves)]
             self._cuts = recorded.agg(F.percentile_approx("msg_id", shares, 100)).first()[0] or [0] * len(shares)
 
-    @classmethod
-    def of_table(cls, spark: SparkSession, data_dir: str, name: str, folder: str, waves: int = 2) -> Replay:
-        read = read_for_parsing if name.endswith("_messages") else read_table
-        return cls(read(spark, data_dir, name), f"{folder}/topics/{name}", waves)
-
     def stream(self) -> DataFrame:
         return self.topic.stream()
 
-    def publish(self, wave: int) -> int:
-        return self.topic.append(self.recorded.where(self._through(wave) & ~self._through(wave - 1)), f"wave{wave}")
+    def wave(self, number: int) -> DataFrame:
+        return self.recorded.where(self._through(number) & ~self._through(number - 1))
 
     def clock(self) -> Clock:
         """The recorded clock, with just enough lateness that no wave finds one of its windows closed."""
-        overlaps = [F.lit(0), F.lit(0)]
+        overlap = F.lit(0)
         arrival = F.unix_millis("arrival_ts")
         for wave in range(self.waves - 1):
             delivered = self._through(wave)
-            overlaps.append(F.max(F.when(delivered, arrival)) - F.min(F.when(~delivered, arrival)))
-        return Clock(lateness=timedelta(milliseconds=self.recorded.agg(F.greatest(*overlaps)).first()[0] + 1))
+            overlap = F.greatest(overlap, F.max(F.when(delivered, arrival)) - F.min(F.when(~delivered, arrival)))
+        return Clock(lateness=timedelta(milliseconds=self.recorded.agg(overlap).first()[0] + 1))
 
     def _through(self, wave: int) -> Column:
         if 0 <= wave < len(self._cuts):
@@ -57,14 +53,19 @@ class Replay:
 
 
 def play(replays: Sequence[Replay], *stages: Sequence[Job]) -> None:
-    """Run jobs over all waves, to the end of their input. A later stage may read an earlier one's output."""
+    """Run jobs over all waves, to the end of their input. A later stage may read an earlier one's output.
+
+    Later waves are written out of sight while the jobs work on the earlier ones.
+    """
     groups = [JobGroup(jobs) for jobs in stages]
-    waves = max(replay.waves for replay in replays)
-    for wave in range(waves):
-        for replay in replays:
-            replay.publish(wave)
-        for group in groups:
-            if wave < waves - 1:
-                group.drain()
-            else:
-                group.finish(in_one_batch=True)
+    waves = range(max(replay.waves for replay in replays))
+    with background(replays[0].recorded.sparkSession) as start:
+        parcels = [[start(partial(replay.topic.pack, replay.wave(wave))) for replay in replays] for wave in waves]
+        for wave in waves:
+            for replay, parcel in zip(replays, parcels[wave]):
+                replay.topic.deliver(parcel.result())
+            for group in groups:
+                if wave < waves[-1]:
+                    group.drain()
+                else:
+                    group.finish(in_one_batch=True)
