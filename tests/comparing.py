@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from stridewind.sources.tables import LAYOUTS
@@ -61,3 +65,23 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         expected = connection.sql(sql)
         assert result.columns == expected.columns
         assert_rows(result, expected.fetchall())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def least_squares_offsets(rows: list[tuple]) -> dict[tuple, float]:
+    """Solve ``value = level + offset`` densely for rows of group, unit, period and value."""
+    offsets = {}
+    for group, cells in pd.DataFrame(rows, columns=["group", "unit", "period", "value"]).groupby("group"):
+        units = pd.get_dummies(cells["unit"], dtype=float)
+        weights = np.sqrt(units.sum())
+        design = (units - units.groupby(cells["period"]).transform("mean")) / weights
+        target = cells["value"] - cells.groupby("period")["value"].transform("mean")
+        # The solution of least weighted norm is the one that sums to zero in every linked set.
+        solution = np.linalg.lstsq(design, target, rcond=1e-9)[0] / weights
+        offsets |= {(group, unit): offset for unit, offset in solution.items()}
+    return offsets
