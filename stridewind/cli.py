@@ -5,20 +5,20 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from stridewind import catalog
+from stridewind.plans.core import reconcile
 from stridewind.plans.core.connections import Connections
-from stridewind.plans.core.consumers import Options
+from stridewind.plans.core.consumers import Consumers, Options
 from stridewind.plans.core.deployment import Deployment
 from stridewind.plans.ingest.motion_logs import convert_to_json_lines, publish_logs
-from stridewind.plans.ingest.weather_exports import publish_exports
+from stridewind.plans.ingest.watching import FeedOptions
+from stridewind.plans.ingest.weather_exports import ExportFormat, publish_exports
 from stridewind.session import build_session
 from stridewind.streaming.closing import WALL_CLOCK, Clock
 
-_PUBLISHERS = {"motion": publish_logs, "weather": publish_exports}
-
 
 def _list(_: argparse.Namespace) -> None:
     for subject in catalog.SUBJECTS:
@@ -27,6 +27,10 @@ def _list(_: argparse.Namespace) -> None:
             print(f"  {name:28}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _describe(args: argparse.Namespace) -> None:
+    print(inspect.getdoc(catalog.all_queries()[args.query]))
+
+
 def _run(args: argparse.Namespace) -> None:
     result = catalog.all_queries()[args.query](build_session(), args.data_dir)
     if args.output:
@@ -35,10 +39,15 @@ def _run(args: argparse.Namespace) -> None:
         result.show()
 
 
+def _export_format(args: argparse.Namespace) -> ExportFormat:
+    return ExportFormat(delimiter=args.delimiter, multi_line=args.multi_line)
+
+
 def _launch(args: argparse.Namespace) -> None:
     clock = WALL_CLOCK if args.lateness is None else Clock(lateness=timedelta(seconds=args.lateness))
     options = Options(clock, timedelta(seconds=args.window), args.final_only, args.strict)
-    deployment = Deployment(build_session(), args.motion_logs, args.weather_exports, args.folder, options)
+    feed_options = FeedOptions(args.row_cap, args.batch_bytes, _export_format(args))
+    deployment = Deployment(build_session(), args.motion_logs, args.weather_exports, args.folder, options, feed_options)
     if args.until == "caught-up":
         deployment.catch_up()
     elif args.until == "finished":
@@ -53,27 +62,50 @@ def _stop(args: argparse.Namespace) -> None:
     Deployment.request_stop(build_session(), args.folder)
 
 
+def _status(args: argparse.Namespace) -> None:
+    reconcile.messages_per_job(Consumers(build_session(), args.folder)).show()
+
+
+def _sql(args: argparse.Namespace) -> None:
+    spark = build_session()
+    Consumers(spark, args.folder).create_views()
+    spark.sql(args.statement).show(args.rows, truncate=False)
+
+
 def _publish(args: argparse.Namespace) -> None:
     spark = build_session()
     topic = Connections.from_session(spark).topic(spark, args.feed, args.folder)
-    print(f"published {_PUBLISHERS[args.feed](spark, args.source, topic, args.row_cap)} messages")
+    if args.feed == "motion":
+        published = publish_logs(spark, args.source, topic, args.row_cap)
+    else:
+        published = publish_exports(spark, args.source, topic, args.row_cap, _export_format(args))
+    print(f"published {published} messages")
 
 
 def _convert(args: argparse.Namespace) -> None:
     convert_to_json_lines(build_session(), args.motion_logs, args.target, args.file_cap)
 
 
+def _add_feed_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--row-cap", type=int, help="end a feed after this many rows")
+    parser.add_argument("--delimiter", default=",", help="what separates the cells of a weather export")
+    parser.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted weather cells")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stridewind")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action, purpose: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable[[argparse.Namespace], None], purpose: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(action=action)
         return subparser
 
     command("list", _list, "list the ready-made queries")
 
+    describe = command("describe", _describe, "say what a ready-made query returns")
+    describe.add_argument("query", choices=catalog.all_queries(), metavar="query")
+
     run = command("run", _run, "run one query over a folder of recorded tables")
     run.add_argument("query", choices=catalog.all_queries(), metavar="query")
     run.add_argument("data_dir")
@@ -88,17 +120,27 @@ def _parser() -> argparse.ArgumentParser:
     launch.add_argument("--lateness", type=float, help="go by the topic's own times, waiting this many seconds")
     launch.add_argument("--window", type=float, default=60, help="seconds per window")
     launch.add_argument("--interval", type=float, default=5, help="seconds between batches")
+    launch.add_argument("--batch-bytes", type=int, help="work off a backlog in batches of about this size")
     launch.add_argument("--final-only", action="store_true", help="write motion windows only once they close")
     launch.add_argument("--strict", action="store_true", help="fail on an undecodable message")
+    _add_feed_arguments(launch)
 
     stop = command("stop", _stop, "ask a running deployment to stop after its current batches")
     stop.add_argument("folder")
 
+    status = command("status", _status, "count the messages that each of a deployment's tables accounts for")
+    status.add_argument("folder")
+
+    sql = command("sql", _sql, "query a deployment's tables, which are views under their own names")
+    sql.add_argument("folder")
+    sql.add_argument("statement")
+    sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
     publish = command("publish", _publish, "publish raw files to a deployment's topic, once")
-    publish.add_argument("feed", choices=_PUBLISHERS)
+    publish.add_argument("feed", choices=["motion", "weather"])
     publish.add_argument("source")
     publish.add_argument("folder")
-    publish.add_argument("--row-cap", type=int, help="stop after this many rows")
+    _add_feed_arguments(publish)
 
     convert = command("convert", _convert, "convert motion logs to a new folder of JSON lines")
     convert.add_argument("motion_logs")
@@ -108,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, with the library's progress reports on standard error."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stridewind").setLevel(logging.INFO)
     args = _parser().parse_args(arguments)

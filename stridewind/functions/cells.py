@@ -1,54 +1,60 @@
-"""Lenient reading of weather export cells: a bad cell becomes null and never costs its row."""
+"""Lenient reading of weather export cells: a bad cell becomes null and never costs its row.
+
+Stripping, spotting no-value marks and finding the value are one pattern match per cell. That keeps the
+generated code for a whole row small enough for the JVM to compile.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stridewind.functions.numbers import DIGITS, EXPONENT, WITH_POINT, matched_number
-from stridewind.functions.text import is_any_of, strip
+from stridewind.functions.numbers import DIGITS, EXPONENT
+from stridewind.functions.text import PADDING
 
 # What exports write in place of a value, in any letter case.
 NO_VALUE_MARKS = ("null", "none", "nan", "-", "varias")
 
-# An exponent counts only after a point, so "1e3" is read by its prefix, as 1.
-_WHOLE_NUMBER = rf"[-+]?(?:{WITH_POINT}{EXPONENT}?|{DIGITS})\z"
-_NUMERIC_PREFIX = r"[-+]?[0-9]*\.?[0-9]+"
-_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-# Nearly every cell looks like this, and can be cast at a third of the cost of the full rules.
-_TIDY_NUMBER = r"^-?[0-9]{1,9}+(?:,[0-9]++)?+\z"
+_CELL_END = rf"(?={PADDING}\z)"
+# An exponent counts only after a decimal comma or point, so "1e3" is read by its prefix, as 1.
+_WHOLE_NUMBER = f"[-+]?+(?:{DIGITS}(?:[.,](?:{DIGITS})?{EXPONENT}?)?|[.,]{DIGITS}{EXPONENT}?){_CELL_END}"
+_NUMERIC_PREFIX = "[-+]?[0-9]*[.,]?[0-9]+"
+_ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}" + _CELL_END
+_ANY_TEXT = r"(?s:.*)\P{IsWhite_Space}"
 
 
-def _with_decimal_point(cell: Column | str) -> Column:
-    return F.replace(cell, F.lit(","), F.lit("."))
+def _any_mark(marks: Sequence[str]) -> str:
+    return f"(?i:{'|'.join(map(re.escape, marks))}){_CELL_END}"
 
 
-def cell_value(cell: Column, kind: str) -> Column:
+def cell_value(cell: Column | str, kind: str, no_value_marks: Sequence[str] = NO_VALUE_MARKS) -> Column:
     """The stripped cell as a ``string``, ``date``, ``int`` or ``double``, or null if it holds none.
 
     A number may have a decimal comma, and falls back to its numeric prefix (``12,5 mm`` is 12.5).
-    Integers are truncated toward zero.
+    Integers are truncated toward zero, and a number too large for its type is null.
     """
-    text = strip(cell)
-    if kind == "string":
-        return F.when(~is_any_of(text, ["", *NO_VALUE_MARKS]), text)
-    if kind == "date":
-        return F.regexp_substr(text, F.lit(_ISO_DATE)).try_cast("date")
-    number = matched_number(_with_decimal_point(text), f"^(?:{_WHOLE_NUMBER}|{_NUMERIC_PREFIX})", "double")
+    value = {"string": _ANY_TEXT, "date": _ISO_DATE}.get(kind, f"{_WHOLE_NUMBER}|{_NUMERIC_PREFIX}")
+    text = F.nullif(F.regexp_extract(cell, f"^{PADDING}(?!{_any_mark(no_value_marks)})({value})", 1), F.lit(""))
+    if kind in ("string", "date"):
+        return text.try_cast(kind)
+    number = F.replace(F.replace(text, F.lit(","), F.lit(".")), F.lit("_")).try_cast("double")
     # The remainder by infinity leaves a finite number as it is and turns an overflow into NaN.
-    finite = F.nanvl(number % float("inf"), F.lit(None))
-    return F.when(cell.rlike(_TIDY_NUMBER), _with_decimal_point(cell).try_cast("double")).otherwise(finite).try_cast(kind)
+    return F.nanvl(number % float("inf"), F.lit(None)).try_cast(kind)
 
 
 def cell_outcome(cell: Column) -> Column:
     """How a numeric cell is read: missing, marked, whole, salvaged (by its prefix) or unreadable."""
-    text = strip(cell)
-    pointed = _with_decimal_point(text)
+
+    def starts_with(pattern: str) -> Column:
+        return cell.rlike(f"^{PADDING}{pattern}")
+
     return (
-        F.when(cell.rlike(_TIDY_NUMBER), "whole")
-        .when(cell.isNull() | (text == ""), "missing")
-        .when(pointed.rlike(f"^{_WHOLE_NUMBER}"), "whole")
-        .when(is_any_of(text, NO_VALUE_MARKS), "marked")
-        .when(pointed.rlike(f"^{_NUMERIC_PREFIX}"), "salvaged")
+        F.when(starts_with(_WHOLE_NUMBER), "whole")
+        .when(cell.isNull() | starts_with(_CELL_END), "missing")
+        .when(starts_with(_any_mark(NO_VALUE_MARKS)), "marked")
+        .when(starts_with(_NUMERIC_PREFIX), "salvaged")
         .otherwise("unreadable")
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,8 +14,8 @@ WHITE_SPACE = (
 )
 BYTE_ORDER_MARK = "\ufeff"
 
-# A comma and the cell after it. Possessive quantifiers keep long cells from backtracking.
-_CSV_CELL = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+# The pattern for any run of that white space.
+PADDING = r"\p{IsWhite_Space}*+"
 
 
 def strip(text: Column | str) -> Column:
@@ -24,16 +23,19 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def is_any_of(text: Column, words: Iterable[str]) -> Column:
-    """Whether the text equals one of some ASCII words, in any letter case."""
-    return text.rlike(rf"(?i)^(?:{'|'.join(map(re.escape, words))})\z")
+def csv_cells(line: Column | str, delimiter: str = ",") -> Column:
+    """Split a CSV record at the delimiters outside quotes, and drop the quotes that enclose a cell.
 
+    Inner quotes stay doubled, so that :func:`undouble_quotes` runs only on the cells that are used.
+    """
+    if len(delimiter) != 1 or delimiter == '"':
+        raise ValueError(f"not a CSV delimiter: {delimiter!r}")
+    # Possessive quantifiers keep long cells from backtracking.
+    quoted, bare = '(?<=")(?:[^"]++|"")*+', f"[^{re.escape(delimiter)}]*+"
+    cell = f'{re.escape(delimiter)}"?+({quoted}|{bare}){bare}'
+    return F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(cell), 1)
 
-def csv_cells(line: Column | str) -> Column:
-    """Split a CSV record at the commas outside quotes. Cells keep their quotes for :func:`unquote`."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_CELL), 1)
 
-
-def unquote(cell: Column) -> Column:
-    """The text of a CSV cell, without enclosing quotes and with inner quotes single again."""
-    return F.when(cell.startswith('"'), F.regexp_replace(cell, r'^"|"(")?', "$1")).otherwise(cell)
+def undouble_quotes(cell: Column) -> Column:
+    """The text of one of the :func:`csv_cells`."""
+    return F.replace(cell, F.lit('""'), F.lit('"'))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridewind.storage import materialize
+from stridewind.storage import materialize_step
 
 
 def _lowest_neighbour(edges: DataFrame, node: str) -> DataFrame:
@@ -40,7 +40,7 @@ def _only_stars(edges: DataFrame) -> bool:
 def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Give each ``node`` the lowest node of its component, its ``root``. Roots themselves get no row."""
     ordered = edges.select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
-    links = materialize(ordered.where("high <> low").distinct())
+    links = materialize_step(ordered.where("high <> low").distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize_step(_small_star(_large_star(links)))
     return links.toDF("node", "root")

@@ -1,6 +1,6 @@
 """Exact medians of groups of any size.
 
-Spark's ``median`` holds all values of a group in one aggregation buffer. Here a large group is first
+Spark's own ``median`` holds all values of a group in one aggregation buffer. Here a large group is first
 narrowed, by histograms, to a range that holds its middle and few other rows. Clamping all its values
 into that range leaves the middle where it is, and leaves few distinct values to count and sort.
 """
@@ -37,10 +37,11 @@ def _narrowed(values: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> Data
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     bin_no = F.when(value == low, -1).when(value == high, _BINS + 1)
     bin_no = bin_no.otherwise(F.floor(F.nanvl((value - low) / (high - low), F.lit(0.0)) * _BINS))
+    unsorted = F.when(F.min(value) < F.max(value), F.count("*")).otherwise(0)
     bins = (
         _clamped(values, ranges, keys, "inner")
         .groupBy(*keys, bin_no.alias("_bin"))
-        .agg(F.sum("_weight").alias("_weight"), *_extent())
+        .agg(F.sum("_weight").alias("_weight"), *_extent(), unsorted.alias("_unsorted"))
     )
     # If the two middle values lie in different bins, they are the facing ends of those bins.
     inner_ends = F.min("_high"), F.max("_low")
@@ -56,8 +57,7 @@ def _narrowed(values: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> Data
 
 
 def _extent() -> list[Column]:
-    low, high = F.min("_value"), F.max("_value")
-    return [low.alias("_low"), high.alias("_high"), F.when(low < high, F.count("*")).otherwise(0).alias("_unsorted")]
+    return [F.min("_value").alias("_low"), F.max("_value").alias("_high")]
 
 
 def middle_values(
@@ -73,15 +73,14 @@ def middle_values(
     values = rows.select(*keys, F.col(value).alias("_value"), amount.alias("_weight")).dropna(subset="_value")
     crowded = F.count_if(F.col("_unsorted") > sortable_rows)
     # Once one group needs a pass, it costs nothing more to narrow the middling ones as well.
-    sizeable = values.groupBy(*keys).agg(*_extent()).where(F.col("_unsorted") > sortable_rows // 50)
-    ranges, found = measured_lookup(sizeable, crowded=crowded)
+    extents = values.groupBy(*keys).agg(*_extent(), F.count("*").alias("_unsorted"))
+    ranges, found = measured_lookup(extents.where(F.col("_unsorted") > sortable_rows // 50), crowded=crowded)
     if found["crowded"]:
         while found["crowded"]:
             ranges, found = measured_lookup(_narrowed(values, ranges, keys), crowded=crowded)
-        values = _clamped(values, ranges, keys, "left")
-    counted = values.groupBy(*keys, "_value").agg(F.sum("_weight").alias("_weight"))
+        values = _clamped(values, ranges, keys, "left").groupBy(*keys, "_value").agg(F.sum("_weight").alias("_weight"))
     return (
-        _middle_rows(counted, keys, "_value")
+        _middle_rows(values, keys, "_value")
         .groupBy(*keys)
         .agg(
             F.min("_value").alias("lower"),

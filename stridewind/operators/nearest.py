@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridewind.operators.joins import measured_lookup
-from stridewind.storage import materialize
+from stridewind.storage import materialize, materialize_step
 
 CELL_POINTS = 128
 
@@ -85,7 +85,7 @@ def nearest_neighbours(
     residents = best(points, axes, [name], count + 1).drop("place")
     levels = []
     while True:
-        residents = materialize(residents)
+        residents = materialize_step(residents)
         cuts, found = measured_lookup(_cuts(residents, keys, axes, max(cell_points, count + 1)))
         if not found["count"]:
             break

@@ -1,46 +1,60 @@
-"""Row numbers and running sums over groups that are too large for one task.
+"""Row numbers, running sums and running maxima over groups that are too large for one task.
 
 The rows are range-partitioned into slices of even size, so a hot group spreads over many of them.
-Each slice works on its own rows, and then adds what its group gathered in the earlier slices.
+Each slice works on its own rows, and then takes in what its group gathered in the earlier slices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stridewind.operators.joins import join_groups, lookup
 from stridewind.storage import materialize
 
 
-def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Range bounds come from a sample, so the slices are written once for all readers to agree on."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *carried: Column) -> DataFrame:
+    """The rows with their ``_slice`` and ``_row``, and the ``carried`` aggregates of their slice and group.
 
+    Range bounds come from a sample, so the slices are checkpointed for both readers to agree on them.
+    """
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    sliced = materialize(ordered.withColumns(places))
+    return join_groups(sliced, lookup(sliced.groupBy("_slice", *keys).agg(*carried)), ["_slice", *keys])
 
-def _in_earlier_slices(amount: Column, keys: Sequence[str]) -> Column:
-    """The window sees one row per slice, so no more rows than there are shuffle partitions."""
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+
+def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
+    """This window sees one row per slice, so no more rows than there are shuffle partitions."""
+    return Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _slice_so_far(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy("_slice", *keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _carried_sum(amount: Column, keys: Sequence[str]) -> Column:
+    return F.coalesce(F.sum(F.sum(amount)).over(_earlier_slices(keys)), F.lit(0))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position in its group, from 1, as a ``bigint``. ``keys`` may be empty."""
-    sliced = _sliced(rows, [*keys, *order])
-    shift = _in_earlier_slices(F.count("*"), keys) + 1 - F.min("_row")
-    shifts = lookup(sliced.groupBy("_slice", *keys).agg(shift.alias("_shift")))
-    numbered = join_groups(sliced, shifts, ["_slice", *keys])
-    return numbered.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
+    shift = _carried_sum(F.lit(1), keys) + 1 - F.min("_row")
+    sliced = _sliced(rows, keys, order, shift.alias("_shift"))
+    return sliced.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
 
 
 def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: Column) -> DataFrame:
     """Add, for each non-null amount, its sum over the group's rows up to and including this one."""
-    sliced = _sliced(rows, [*keys, *order])
-    carries = [_in_earlier_slices(F.sum(amount), keys).alias(f"_carried_{name}") for name, amount in amounts.items()]
-    carried = join_groups(sliced, lookup(sliced.groupBy("_slice", *keys).agg(*carries)), ["_slice", *keys])
-    so_far = Window.partitionBy("_slice", *keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-    sums = [(F.col(f"_carried_{name}") + F.sum(amount).over(so_far)).alias(name) for name, amount in amounts.items()]
-    return carried.select(*rows.columns, *sums)
+    carried = (_carried_sum(amount, keys).alias(f"_carried_{name}") for name, amount in amounts.items())
+    so_far = _slice_so_far(keys)
+    sums = ((F.col(f"_carried_{name}") + F.sum(amount).over(so_far)).alias(name) for name, amount in amounts.items())
+    return _sliced(rows, keys, order, *carried).select(*rows.columns, *sums)
+
+
+def running_maximum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the highest ``value`` among the group's rows up to and including this one."""
+    sliced = _sliced(rows, keys, order, F.max(F.max(value)).over(_earlier_slices(keys)).alias("_carried"))
+    return sliced.select(*rows.columns, F.greatest("_carried", F.max(value).over(_slice_so_far(keys))).alias(name))

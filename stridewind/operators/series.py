@@ -25,7 +25,9 @@ BLOCK_BITS = 36
 _WIDER = 2**62
 
 
-def in_blocks(rows: DataFrame, position: str, before: int = 0, after: int = 0, block_bits: int = BLOCK_BITS) -> DataFrame:
+def in_blocks(
+    rows: DataFrame, position: str, before: int = 0, after: int = 0, block_bits: int = BLOCK_BITS
+) -> DataFrame:
     """Add each row's ``block``, and copy the rows just ``before`` and ``after`` a block into it.
 
     With such margins rows also get their ``offset`` from the block's start, and ``own``, which is
@@ -55,30 +57,50 @@ def _wider_scopes(position: str, block_bits: int) -> list[Column]:
     return [F.shiftright(position, (block_bits + 64) // 2) + _WIDER, F.lit(_WIDER)]
 
 
-def with_neighbours(
-    blocks: DataFrame, keys: Sequence[str], position: str, value: str, block_bits: int = BLOCK_BITS
-) -> DataFrame:
-    """Add the non-null ``value`` of the ``previous`` and the ``following`` row, however far away.
+def _look_around(rows: DataFrame, scope: Column | str, keys: Sequence[str], position: str, value: str) -> DataFrame:
+    """Fill in the neighbours that are still unknown and lie in the same scope."""
+    window = Window.partitionBy(scope, *keys).orderBy(position)
+    return rows.withColumns(
+        {
+            "previous": F.coalesce("previous", F.lag(value).over(window)),
+            "following": F.coalesce("following", F.lead(value).over(window)),
+        }
+    )
+
+
+def at_block_edge() -> Column:
+    """Whether :func:`neighbours_in_block` has left one of a row's neighbours unknown."""
+    return F.expr("previous IS NULL OR following IS NULL")
+
+
+def neighbours_in_block(blocks: DataFrame, keys: Sequence[str], position: str, value: str) -> DataFrame:
+    """Add the non-null ``value`` of the ``previous`` and the ``following`` row of the same block.
 
     Takes rows from :func:`in_blocks` without margins.
     """
+    unknown = F.lit(None).cast(blocks.schema[value].dataType)
+    return _look_around(blocks.withColumns({"previous": unknown, "following": unknown}), "block", keys, position, value)
 
-    def look_around(unresolved: DataFrame, scope: Column | str) -> DataFrame:
-        window = Window.partitionBy(scope, *keys).orderBy(position)
-        return unresolved.withColumns(
-            {
-                "previous": F.coalesce("previous", F.lag(value).over(window)),
-                "following": F.coalesce("following", F.lead(value).over(window)),
-            }
-        )
 
-    unknown = F.lit(None).cast(blocks.schema[value].dataType)
-    in_block = look_around(blocks.withColumns({"previous": unknown, "following": unknown}), "block").drop("block")
-    at_edge = F.expr("previous IS NULL OR following IS NULL")
-    edges = in_block.where(at_edge)
+def neighbours_across_blocks(
+    rows: DataFrame, keys: Sequence[str], position: str, value: str, block_bits: int = BLOCK_BITS
+) -> DataFrame:
+    """Complete :func:`neighbours_in_block` at the blocks' edges, however far away the next block is.
+
+    The rows are read twice. Any that are not :func:`at_block_edge` may be left out beforehand.
+    """
+    edges = rows.where(at_block_edge())
     for scope in _wider_scopes(position, block_bits):
-        edges = look_around(edges, scope)
-    return in_block.where(~at_edge).unionByName(edges)
+        edges = _look_around(edges, scope, keys, position, value)
+    return rows.where(~at_block_edge()).unionByName(edges)
+
+
+def with_neighbours(
+    blocks: DataFrame, keys: Sequence[str], position: str, value: str, block_bits: int = BLOCK_BITS
+) -> DataFrame:
+    """Add the non-null ``value`` of the ``previous`` and the ``following`` row of the whole series."""
+    nearby = neighbours_in_block(blocks, keys, position, value).drop("block")
+    return neighbours_across_blocks(nearby, keys, position, value, block_bits)
 
 
 def runs(
@@ -96,13 +118,19 @@ def runs(
     Takes rows from :func:`in_blocks` without margins. A step of more than ``max_gap`` positions also
     ends a run. Returns the keys, the constant columns, each run's ``start``, ``end`` and ``length``,
     and the sum of each column in ``totals``.
+
+    Every row starts as a piece of length one. The same step then joins adjacent pieces three times:
+    within blocks, within wider scopes, and within whole series.
     """
     window = Window.partitionBy("_scope", *keys).orderBy("start")
     continues = ["_first", "_previous._last", *(f"{name} <=> _previous.{name}" for name in constant)]
     if max_gap is not None:
         continues.append(f"try_subtract(start, _previous.end) <= {max_gap}")
     run_no = F.expr(f"sum(if({' AND '.join(continues)}, 0, 1))").over(window.rowsBetween(Window.unboundedPreceding, 0))
-    around = {"_previous": F.lag(F.struct("_last", "end", *constant)).over(window), "_next": F.lead("start").over(window)}
+    around = {
+        "_previous": F.lag(F.struct("_last", "end", *constant)).over(window),
+        "_next": F.lead("start").over(window),
+    }
     # Only the first and last piece of a scope can grow in a wider one. The others stay in their blocks.
     may_grow = "(_first OR _last)"
     measures = [

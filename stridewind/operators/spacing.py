@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewind.operators.series import BLOCK_BITS
-from stridewind.storage import materialize_measured
+from stridewind.storage import materialize_measured, materialize_measured_step
 
 
 def _may_follow(event: Column, last: Column, spacing: int) -> Column:
@@ -77,7 +77,7 @@ def spaced_events(
     routed, reach = blocks.drop("events"), 1
     while found["undecided"]:
         chained = _with_earlier(routed, routed, keys, reach).withColumn("routes", F.transform("earlier", continued))
-        routed, found = materialize_measured(chained.drop("earlier"), undecided=undecided)
+        routed, found = materialize_measured_step(chained.drop("earlier"), undecided=undecided)
         reach *= 2
     return (
         _with_earlier(blocks, routed, keys, 1)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewind.operators.joins import measured_lookup
-from stridewind.storage import materialize
+from stridewind.storage import materialize, materialize_step
 
 TASK_ROWS = 500_000
 _TOLERANCE = 1e-12
@@ -62,7 +62,7 @@ def _solve_across_tasks(cells: DataFrame) -> DataFrame:
     state = state.withColumns({"offset": F.lit(0.0), "direction": F.expr("residual / size")})
     for _ in range(_MAX_STEPS):
         spread = cells.drop("value").join(state.select(*_UNIT, F.col("direction").alias("value")), _UNIT)
-        state = materialize(
+        state = materialize_step(
             state.join(_excess(cells, spread, F.sum("level").alias("levels")), _UNIT)
             .withColumn("response", F.expr("size * direction - levels"))
             .drop("levels")
@@ -76,7 +76,8 @@ def _solve_across_tasks(cells: DataFrame) -> DataFrame:
         steps, found = measured_lookup(
             sums.where(F.col("error") > _TOLERANCE)
             .withColumn("stride", F.expr("error / curvature"))
-            .selectExpr("group", "stride", "greatest(1 + stride * (stride * strength - 2 * overlap) / error, 0) AS kept")
+            .withColumn("kept", F.expr("greatest(1 + stride * (stride * strength - 2 * overlap) / error, 0)"))
+            .select("group", "stride", "kept")
         )
         if not found["count"]:
             return state.select(*_UNIT, "size", "offset")

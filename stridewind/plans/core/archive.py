@@ -19,7 +19,8 @@ HOURLY_COUNTS = "sensor string, action string, window_start timestamp, cnt bigin
 
 def as_archived(messages: DataFrame) -> DataFrame:
     """Every message with its exact text and, if it is a JSON object, a ``document`` that can be queried."""
-    return messages.withColumns({"document": payloads.document(F.col("payload")), "arrival_date": utc_date("arrival_ts")})
+    document = payloads.document(F.col("payload"))
+    return messages.withColumns({"document": document, "arrival_date": utc_date("arrival_ts")})
 
 
 def inventory(archive: DataFrame) -> DataFrame:
@@ -52,6 +53,10 @@ def field_census(archive: DataFrame) -> DataFrame:
         computed_once(archive, fields=payloads.document_fields("document"))
         .select("arrival_ts", F.explode("fields").alias("field", "value"))
         .groupBy("field", payloads.json_type("value").alias("json_type"))
-        .agg(F.count("*").alias("messages"), F.min("arrival_ts").alias("first_seen"), F.max("arrival_ts").alias("last_seen"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("arrival_ts").alias("first_seen"),
+            F.max("arrival_ts").alias("last_seen"),
+        )
         .withColumn("declared", F.col("field").isin(*MOTION_FIELDS))
     )

@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 from stridewind.plans.core.consumers import OUTPUT_SCHEMAS
 from stridewind.plans.core.windows import WINDOW_KEYS
 from stridewind.sinks import connectors
-from stridewind.sinks.connectors import Connector, Reshaped
+from stridewind.sinks.base import Reshaped
+from stridewind.sinks.connectors import Connector
 from stridewind.sources.topics import FolderTopic, KafkaTopic, Topic
 
 PREFIX = "spark.stridewind."
@@ -49,12 +50,18 @@ class Connections:
     def from_session(cls, spark: SparkSession) -> Connections:
         return cls(_below(spark.conf.getAll, PREFIX))
 
-    def topic(self, spark: SparkSession, feed: str, folder: str) -> Topic:
-        """The feed's topic on the broker, or below ``folder`` if no broker is set."""
-        if servers := self.settings.get("kafka.servers"):
+    def has_broker(self) -> bool:
+        return bool(self.settings.get("kafka.servers"))
+
+    def topic(self, spark: SparkSession, feed: str, folder: str, batch_bytes: int | None = None) -> Topic:
+        """The feed's topic on the broker, or below ``folder`` if no broker is set.
+
+        ``batch_bytes`` paces a folder topic. For a broker, set ``kafka.option.maxOffsetsPerTrigger``.
+        """
+        if self.has_broker():
             name = self.settings.get(f"kafka.topic.{feed}", feed)
-            return KafkaTopic(spark, servers, name, _below(self.settings, "kafka.option."))
-        return FolderTopic(spark, f"{folder}/topics/{feed}")
+            return KafkaTopic(spark, self.settings["kafka.servers"], name, _below(self.settings, "kafka.option."))
+        return FolderTopic(spark, f"{folder}/topics/{feed}", batch_bytes=batch_bytes)
 
     def sinks(self, dry_run_folder: str | None = None) -> dict[str, Reshaped]:
         """A sink for each output whose store has an address.

@@ -41,6 +41,9 @@ MESSAGES_PER_ROW = {
     "province_stats": "num_lecturas",
 }
 
+# How long a query may take over a keyed table while its job keeps writing.
+_LONGEST_READ = timedelta(minutes=10)
+
 
 @dataclass(frozen=True)
 class Options:
@@ -76,10 +79,12 @@ class Consumers:
         self._sinks = {**self.tables, **(elsewhere or {})}
 
     def motion_jobs(self, topic: Topic) -> list[Job]:
+        """The four consumers of the motion topic."""
         builders = (self.motion_raw, self.activity_count, self.signal_stats, self.motion_archive)
         return [build(topic) for build in builders]
 
     def weather_jobs(self, topic: Topic) -> list[Job]:
+        """The two consumers of the weather topic."""
         return [self.weather_raw(topic), self.province_stats(topic)]
 
     def quarantine(self, feed: Feed, topic: Topic) -> Job:
@@ -87,12 +92,15 @@ class Consumers:
         return self._job(f"{feed.name}_quarantine", feed.rejects(topic.stream()))
 
     def motion_raw(self, topic: Topic) -> Job:
+        """Append every decoded sample."""
         return self._job("motion_raw", self._decoded(MOTION_FEED, topic))
 
     def motion_archive(self, topic: Topic) -> Job:
+        """Append every message, decodable or not, partitioned by its date of arrival."""
         return self._job("motion_archive", archive.as_archived(self.options.clock.stamp(topic.stream())))
 
     def activity_count(self, topic: Topic) -> Job:
+        """Keep the number of messages per sensor, activity and window."""
         samples = self._decoded(MOTION_FEED, topic).select("sensor", "action", "arrival_ts")
         if self.options.final_only:
             return self._closing_job("activity_count", windows.activity_counts, samples)
@@ -100,6 +108,7 @@ class Consumers:
         return self._job("activity_count", counts, mode="update")
 
     def signal_stats(self, topic: Topic) -> Job:
+        """Keep the signal's statistics per sensor, activity and window."""
         samples = self._decoded(MOTION_FEED, topic)
         if self.options.final_only:
             return self._closing_job("signal_stats", windows.signal_stats, samples)
@@ -112,18 +121,26 @@ class Consumers:
         return Job("signal_stats", samples, rollup, self.folder)
 
     def weather_raw(self, topic: Topic) -> Job:
+        """Append every decoded reading, with the clock's time as text."""
         return self._job("weather_raw", self._decoded(WEATHER_FEED, topic).withColumn("ts", iso_text("arrival_ts")))
 
     def province_stats(self, topic: Topic) -> Job:
+        """Append each province's summary of a window once it has closed."""
         return self._closing_job("province_stats", windows.province_stats, self._decoded(WEATHER_FEED, topic))
 
     def read(self, name: str) -> DataFrame:
+        """What one of the outputs holds now."""
         return self.tables[name].read()
 
+    def create_views(self) -> None:
+        """Make what every output holds now a temporary view of the same name, for Spark SQL."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def _table(self, name: str) -> FileTable | KeyedTable:
         path = f"{self.folder}/tables/{name}"
         if name in ("activity_count", "signal_stats"):
-            return KeyedTable(self.spark, path, OUTPUT_SCHEMAS[name], windows.WINDOW_KEYS)
+            return KeyedTable(self.spark, path, OUTPUT_SCHEMAS[name], windows.WINDOW_KEYS, retention=_LONGEST_READ)
         return FileTable(self.spark, path, OUTPUT_SCHEMAS[name], ["arrival_date"] if name == "motion_archive" else [])
 
     def _decoded(self, feed: Feed, topic: Topic) -> DataFrame:

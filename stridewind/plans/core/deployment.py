@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from stridewind import storage
 from stridewind.plans.core.connections import Connections
 from stridewind.plans.core.consumers import Consumers, Options
-from stridewind.plans.ingest.watching import motion_feed_job, weather_feed_job
+from stridewind.plans.ingest.watching import FeedOptions, motion_feed_job, weather_feed_job
 from stridewind.sources.feeds import MOTION_FEED, WEATHER_FEED
 from stridewind.sources.text_files import require_input
 from stridewind.streaming.closing import WALL_CLOCK
@@ -33,17 +33,18 @@ class Deployment:
         weather_exports: str,
         folder: str,
         options: Options = Options(WALL_CLOCK),
+        feed_options: FeedOptions = FeedOptions(),
         connections: Connections | None = None,
     ):
         require_input(spark, motion_logs)
         require_input(spark, weather_exports)
         connections = connections or Connections.from_session(spark)
-        self.motion_topic = connections.topic(spark, MOTION_FEED.name, folder)
-        self.weather_topic = connections.topic(spark, WEATHER_FEED.name, folder)
+        self.motion_topic = connections.topic(spark, MOTION_FEED.name, folder, feed_options.batch_bytes)
+        self.weather_topic = connections.topic(spark, WEATHER_FEED.name, folder, feed_options.batch_bytes)
         self.consumers = Consumers(spark, folder, options, connections.sinks())
         self._feeds = [
-            motion_feed_job(spark, motion_logs, self.motion_topic, folder),
-            weather_feed_job(spark, weather_exports, self.weather_topic, folder),
+            motion_feed_job(spark, motion_logs, self.motion_topic, folder, feed_options),
+            weather_feed_job(spark, weather_exports, self.weather_topic, folder, feed_options),
         ]
         self._readers = [
             *self.consumers.motion_jobs(self.motion_topic),
@@ -52,6 +53,7 @@ class Deployment:
             self.consumers.quarantine(WEATHER_FEED, self.weather_topic),
         ]
         self.jobs = JobGroup([*self._feeds, *self._readers])
+        self._is_paced = feed_options.batch_bytes is not None or connections.has_broker()
         self._earlier_requests: set[str] = set()
 
     def start(self, interval: timedelta = timedelta(seconds=5)) -> None:
@@ -62,7 +64,9 @@ class Deployment:
     def wait(self, limit: timedelta | None = None) -> None:
         """Block until a stop is requested. If a job fails, stop the others and raise ``JobFailed``."""
         deadline = time.monotonic() + (math.inf if limit is None else limit.total_seconds())
-        while self.jobs.is_running() and time.monotonic() < deadline and self._stop_requests() <= self._earlier_requests:
+        while self.jobs.is_running() and time.monotonic() < deadline:
+            if self._stop_requests() - self._earlier_requests:
+                break
             self.jobs.wait(timedelta(seconds=1))
         self.jobs.check()
 
@@ -85,7 +89,7 @@ class Deployment:
         """Process the last files and deliver the windows that are still open. Nothing can follow this."""
         self.stop()
         JobGroup(self._feeds).drain()
-        JobGroup(self._readers).finish()
+        JobGroup(self._readers).finish(in_one_batch=not self._is_paced)
 
     def _stop_requests(self) -> set[str]:
         return set(storage.children(self.consumers.spark, f"{self.consumers.folder}/stop_requests"))

@@ -1,7 +1,12 @@
-"""The always-on jobs, run over a folder of recorded tables."""
+"""The always-on jobs, run over a folder of recorded tables.
+
+A query named after a consumer replays the recorded messages through it, with a stop and a restart
+halfway, and returns the table that it wrote. Undecodable messages go to a quarantine table beside it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,26 +22,29 @@ from stridewind.plans.core.deployment import Deployment
 from stridewind.plans.ingest.queries import publish_recorded_exports, publish_recorded_logs
 from stridewind.session import side_by_side
 from stridewind.sinks.tables import AppendTable
-from stridewind.sources.feeds import MOTION_FEED, WEATHER_FEED, Feed
+from stridewind.sources.feeds import FEEDS, MOTION_FEED, WEATHER_FEED, Feed
 from stridewind.sources.tables import read_for_parsing, read_table
 from stridewind.sources.topics import FolderTopic, Topic
 from stridewind.sources.unpack import file_waves, unpack_lines
 from stridewind.streaming.closing import WALL_CLOCK, has_closed_first_window
-from stridewind.streaming.jobs import JobGroup
+from stridewind.streaming.jobs import Job, JobGroup
 from stridewind.streaming.replay import Replay, play
 
 
 def _replay_messages(spark: SparkSession, data_dir: str, feed: Feed, folder: str, waves: int = 2) -> Replay:
-    return Replay(read_for_parsing(spark, data_dir, f"{feed.name}_messages"), f"{folder}/topics/{feed.name}", waves)
+    return Replay(read_table(spark, data_dir, feed.table), f"{folder}/topics/{feed.name}", waves)
 
 
-def _consume_recording(spark: SparkSession, data_dir: str, feed: Feed, output: str, closing: bool = False) -> DataFrame:
-    """Replay a feed's messages through one consumer and the quarantine, with a restart halfway."""
-    folder = storage.run_folder(spark, output)
+def _consume_recording(
+    spark: SparkSession, data_dir: str, feed: Feed, build: Callable[[Consumers, Topic], Job], closing: bool = False
+) -> DataFrame:
+    """Replay a feed through one consumer and the quarantine. If ``closing``, windows close along the way."""
+    folder = storage.run_folder(spark, build.__name__)
     replay = _replay_messages(spark, data_dir, feed, folder)
     consumers = Consumers(spark, folder, Options(replay.clock()) if closing else Options())
-    play([replay], [getattr(consumers, output)(replay.topic), consumers.quarantine(feed, replay.topic)])
-    return consumers.read(output)
+    job = build(consumers, replay.topic)
+    play([replay], [job, consumers.quarantine(feed, replay.topic)])
+    return consumers.read(job.name)
 
 
 def _archive_recording(spark: SparkSession, data_dir: str, folder: str, waves: int) -> DataFrame:
@@ -49,43 +57,59 @@ def _archive_recording(spark: SparkSession, data_dir: str, folder: str, waves: i
 def _publish_recordings(spark: SparkSession, data_dir: str, motion: Topic, weather: Topic) -> None:
     side_by_side(
         spark,
-        lambda: motion.append(read_for_parsing(spark, data_dir, "motion_messages")),
-        lambda: weather.append(read_for_parsing(spark, data_dir, "weather_messages")),
+        lambda: motion.append(read_for_parsing(spark, data_dir, MOTION_FEED.table)),
+        lambda: weather.append(read_for_parsing(spark, data_dir, WEATHER_FEED.table)),
     )
 
 
 def motion_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the motion topic and append every sample to the raw table."""
-    return _consume_recording(spark, data_dir, MOTION_FEED, "motion_raw")
+    """The motion topic as a typed table: one row per decodable message, with its seven fields."""
+    return _consume_recording(spark, data_dir, MOTION_FEED, Consumers.motion_raw)
 
 
 def activity_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count motion messages per sensor, activity and minute, upserting into a keyed table."""
-    return _consume_recording(spark, data_dir, MOTION_FEED, "activity_count")
+    """How many messages each sensor sent for each activity, per minute of arrival.
+
+    Counts are upserted as they grow, so a late message still adds to its own minute.
+    """
+    return _consume_recording(spark, data_dir, MOTION_FEED, Consumers.activity_count)
 
 
 def signal_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep signal statistics per sensor, activity and minute, upserting into a keyed table."""
-    return _consume_recording(spark, data_dir, MOTION_FEED, "signal_stats")
+    """The character of the signal per sensor, activity and minute of arrival, upserted as messages come.
+
+    A row has the mean magnitude, the signal magnitude area, each axis's deviation and range, the exact
+    number of distinct wearers and the number of messages.
+    """
+    return _consume_recording(spark, data_dir, MOTION_FEED, Consumers.signal_stats)
 
 
 def weather_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the weather topic and append every reading, stamped with its time, to the raw table."""
-    return _consume_recording(spark, data_dir, WEATHER_FEED, "weather_raw")
+    """The weather topic as a typed table: one row per decodable message, with its arrival as ISO text in ``ts``."""
+    return _consume_recording(spark, data_dir, WEATHER_FEED, Consumers.weather_raw)
 
 
 def province_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the weather per province and minute, appending each window once it has closed."""
-    return _consume_recording(spark, data_dir, WEATHER_FEED, "province_stats", closing=True)
+    """Readings, mean temperature, rain and top gust per province and minute, labelled by the minute's end.
+
+    A row is written once, when its window closes, so readers never see a figure that will change.
+    """
+    return _consume_recording(spark, data_dir, WEATHER_FEED, Consumers.province_stats, closing=True)
 
 
 def motion_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every motion message as a schemaless document, so that nothing sent is lost."""
+    """A permanent copy of the motion topic that needs no schema, listed with one row per message.
+
+    A JSON object is stored as a document whose fields can be queried. Every payload also keeps its text.
+    """
     return archive.inventory(_archive_recording(spark, data_dir, storage.run_folder(spark, "motion_archive"), waves=2))
 
 
 def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild hourly activity counts from the archive alone, replacing any earlier rebuild."""
+    """Messages and distinct wearers per sensor, activity and hour, recovered from the archive alone.
+
+    This is how history is recomputed after the topic has expired. The result replaces any earlier one.
+    """
     folder = storage.run_folder(spark, "archive_replay")
     rebuilt = AppendTable(spark, f"{folder}/tables/hourly_counts", archive.HOURLY_COUNTS)
     rebuilt.replace(archive.hourly_counts(_archive_recording(spark, data_dir, folder, waves=1)))
@@ -93,22 +117,27 @@ def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields and types that the motion documents hold, to detect schema drift."""
-    return archive.field_census(archive.as_archived(read_for_parsing(spark, data_dir, "motion_messages")))
+    """What devices really send: every top-level field and JSON type, how often, and when first and last.
+
+    A row that is not ``declared``, or a declared field with a new type, means that a sender has changed.
+    """
+    return archive.field_census(archive.as_archived(read_for_parsing(spark, data_dir, MOTION_FEED.table)))
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divert the undecodable messages of both topics to quarantine, each with its reason."""
+    """Every message that a consumer had to pass over, unchanged, and why: empty, not_object or bad_field."""
     folder = storage.run_folder(spark, "message_quarantine")
     consumers = Consumers(spark, folder)
-    feeds = (MOTION_FEED, WEATHER_FEED)
-    replays = [_replay_messages(spark, data_dir, feed, folder) for feed in feeds]
-    play(replays, [consumers.quarantine(feed, replay.topic) for feed, replay in zip(feeds, replays)])
+    replays = [_replay_messages(spark, data_dir, feed, folder) for feed in FEEDS]
+    play(replays, [consumers.quarantine(feed, replay.topic) for feed, replay in zip(FEEDS, replays)])
     return consumers.read("motion_quarantine").unionByName(consumers.read("weather_quarantine"))
 
 
 def motion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the motion flow on the wall clock, from log files to all four outputs, and reconcile them."""
+    """A proof that nothing is lost between the log files and the four motion outputs, on the wall clock.
+
+    One row per sensor and activity, in which the four outputs' message counts should be equal.
+    """
     folder = storage.run_folder(spark, "motion_end_to_end")
     consumers = Consumers(spark, folder, Options(WALL_CLOCK))
     JobGroup(consumers.motion_jobs(publish_recorded_logs(spark, data_dir, folder))).finish(in_one_batch=True)
@@ -116,7 +145,10 @@ def motion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the weather flow on the wall clock, from CSV files to both outputs, and reconcile them."""
+    """A proof that nothing is lost between the CSV files and the two weather outputs, on the wall clock.
+
+    One row per province, with both outputs' counts and the rain and top gust over all windows.
+    """
     folder = storage.run_folder(spark, "weather_end_to_end")
     consumers = Consumers(spark, folder, Options(WALL_CLOCK))
     JobGroup(consumers.weather_jobs(publish_recorded_exports(spark, data_dir, folder))).finish(in_one_batch=True)
@@ -124,7 +156,10 @@ def weather_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def launch_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start both feeds and all consumers on a backlog, stop and restart them, and count what each wrote."""
+    """A whole deployment on a backlog, stopped when half the files have landed and restarted for the rest.
+
+    One row per consumer, with the number of messages that its output accounts for.
+    """
     folder = storage.run_folder(spark, "launch_all")
     logs, exports = f"{folder}/logs", f"{folder}/exports"
     log_waves = file_waves(read_table(spark, data_dir, "motion_log_lines"))
@@ -158,7 +193,7 @@ def live_clock_windows(spark: SparkSession, data_dir: str, window: timedelta = t
     _publish_recordings(spark, data_dir, motion, weather)
     consumers = Consumers(spark, folder, Options(WALL_CLOCK, window, final_only=True))
     jobs = JobGroup([consumers.activity_count(motion), consumers.province_stats(weather)])
-    jobs.start(interval=timedelta(milliseconds=500))
+    jobs.start(interval=window)
     try:
         jobs.wait(until=lambda query: has_closed_first_window(query, window))
     finally:
@@ -181,7 +216,7 @@ def external_store_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = storage.run_folder(spark, "external_store_delivery")
     connections = Connections.from_session(spark)
-    motion, weather = (connections.topic(spark, feed.name, folder) for feed in (MOTION_FEED, WEATHER_FEED))
+    motion, weather = (connections.topic(spark, feed.name, folder) for feed in FEEDS)
     _publish_recordings(spark, data_dir, motion, weather)
     sinks = connections.sinks(dry_run_folder=f"{folder}/documents")
     consumers = Consumers(spark, folder, elsewhere=sinks)

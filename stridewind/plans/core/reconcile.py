@@ -24,7 +24,8 @@ def motion_outputs(consumers: Consumers) -> DataFrame:
         consumers.read("signal_stats").selectExpr("sensor", "action", "sample_cnt AS sampled", "avg_magnitude", "sma"),
     ]
     means = (pooled_mean("sampled", name).alias(name) for name in ("avg_magnitude", "sma"))
-    return stacked(outputs).groupBy("sensor", "action").agg(*_totals("raw_rows", "archived", "counted", "sampled"), *means)
+    counts = _totals("raw_rows", "archived", "counted", "sampled")
+    return stacked(outputs).groupBy("sensor", "action").agg(*counts, *means)
 
 
 def weather_outputs(consumers: Consumers) -> DataFrame:

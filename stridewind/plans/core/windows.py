@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from stridewind.functions.clock import MINUTE, duration, iso_text
 from stridewind.functions.signal import magnitude, magnitude_area, pooled_deviation, pooled_mean
-from stridewind.operators.joins import join_groups
 from stridewind.schemas import AXES
 from stridewind.streaming.closing import message_count
 
@@ -76,14 +75,20 @@ def _pooled_measures(wearers: Column) -> list[Column]:
 
 def signal_stats(samples: DataFrame, length: timedelta = MINUTE) -> DataFrame:
     """Magnitude, spread per axis, distinct wearers and messages per sensor, activity and window."""
-    pooled = wearer_summaries(samples, length).groupBy("sensor", "action", "window").agg(*_pooled_measures(F.count("usid")))
-    return pooled.where("sample_cnt > 0").withColumn("window_start", F.col("window.start")).drop("window")
+    return (
+        wearer_summaries(samples, length)
+        .groupBy("sensor", "action", "window")
+        .agg(*_pooled_measures(F.count("usid")))
+        .where("sample_cnt > 0")
+        .withColumn("window_start", F.col("window.start"))
+        .drop("window")
+    )
 
 
-def refreshed_signal_stats(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """:func:`signal_stats` from stored wearer summaries, for the windows that the fresh ones touch."""
-    touched = join_groups(stored, fresh.select(*WINDOW_KEYS).distinct(), WINDOW_KEYS, "semi")
-    return touched.groupBy(*WINDOW_KEYS).agg(*_pooled_measures(F.count_distinct("usid")))
+def refreshed_signal_stats(stored: DataFrame) -> DataFrame:
+    """:func:`signal_stats` from stored wearer summaries, for the windows that have a ``fresh`` one."""
+    measures = _pooled_measures(F.count_distinct("usid"))
+    return stored.groupBy(*WINDOW_KEYS).agg(*measures, F.bool_or("fresh").alias("fresh")).where("fresh")
 
 
 def province_measures() -> list[Column]:

@@ -1,4 +1,4 @@
-"""Accounting for every input file: its lines, and how many of them ingestion publishes."""
+"""Accounting for every input file: its lines, how many ingestion publishes, and whether it is a copy."""
 
 from __future__ import annotations
 
@@ -8,15 +8,32 @@ from pyspark.sql import functions as F
 from stridewind.plans.ingest.motion_logs import judge_lines
 from stridewind.plans.ingest.weather_exports import file_headers
 from stridewind.schemas import WEATHER_FIELDS
+from stridewind.storage import materialize
 
 
 def file_counts(motion_lines: DataFrame, weather_lines: DataFrame) -> DataFrame:
     """One row per feed and file. Weather cells need no parsing here, as a bad cell never drops a row."""
     line_count = F.count("*").alias("line_count")
-    motion = judge_lines(motion_lines).groupBy("file_path").agg(line_count, F.expr("count_if(reason IS NULL) AS published"))
+    accepted = F.count_if(F.isnull("reason")).alias("published")
+    motion = judge_lines(motion_lines).groupBy("file_path").agg(line_count, accepted)
     is_export = F.arrays_overlap("names", F.lit(list(WEATHER_FIELDS)))
-    weather = file_headers(weather_lines, line_count, F.expr("count_if(raw_line <> '') AS filled")).select(
+    weather = file_headers(weather_lines, line_count, F.count_if(F.col("raw_line") != "").alias("filled")).select(
         "file_path", "line_count", F.when(is_export, F.col("filled") - 1).otherwise(0).alias("published")
     )
     both = motion.selectExpr("'motion' AS feed", "*").unionByName(weather.selectExpr("'weather' AS feed", "*"))
     return both.withColumn("skipped", F.col("line_count") - F.col("published"))
+
+
+def copied_files(lines: DataFrame) -> DataFrame:
+    """The files that equal another line for line, each with the first such path as its ``original_path``.
+
+    Files are compared by a 128-bit fingerprint that is folded map-side, so no line is shuffled.
+    """
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "raw_line")) for seed in (1, 2))
+    content = ["line_count", "fingerprint"]
+    files = materialize(
+        lines.groupBy("file_path").agg(F.count("*").alias("line_count"), F.array(*hashes).alias("fingerprint"))
+    )
+    originals = files.groupBy(*content).agg(F.min("file_path").alias("original_path"))
+    copies = files.join(originals, content).where("file_path <> original_path")
+    return copies.select("file_path", "original_path", "line_count")

@@ -14,13 +14,13 @@ from stridewind.functions.text import strip
 from stridewind.operators.projection import computed_once
 from stridewind.plans.ingest.order import cap_each_file, cap_rows
 from stridewind.schemas import AXES, MOTION_FIELDS, SENSOR_FOLDERS, ddl
-from stridewind.sources.text_files import read_lines, with_line_numbers
+from stridewind.sources.text_files import in_file_order, read_lines
 from stridewind.sources.topics import Topic
 
 LINE_FIELDS = {name: kind for name, kind in MOTION_FIELDS.items() if name != "sensor"}
 
 # Nearly every line looks like this, and its fields can be cast without being stripped and checked one by one.
-_TIDY_LINE = r"^[0-9]++,\w*+,[0-9]++(?:,-?[0-9]++\.[0-9]++){3};\z"
+_TIDY_LINE = r"^[0-9]++,\w*+,[0-9]++(?:,-?[0-9]++\.[0-9]++){3};?\z"
 
 
 def _sensor_of_file() -> Column:
@@ -32,31 +32,34 @@ def _sensor_of_file() -> Column:
     return F.expr(f"CASE {' '.join(choices)} END")
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add the seven motion fields to every line, and the ``reason`` for refusing it, null if there is none."""
-    is_tidy = F.col("tidy")
+def _with_tokens(lines: DataFrame) -> DataFrame:
+    """Add whether the line is ``tidy``, and its comma-separated ``tokens`` without the terminator."""
+    unterminated = F.regexp_replace(strip("raw_line"), r";\z", "")
+    text = F.when(F.col("tidy"), F.substring_index("raw_line", ";", 1)).otherwise(unterminated)
+    return lines.withColumn("tidy", F.col("raw_line").rlike(_TIDY_LINE)).withColumn("tokens", F.split(text, ","))
+
 
-    def field(index: int, kind: str) -> Column:
-        token = F.get("tokens", index)
-        value = strip(token)
-        if kind != "string":
-            value = strict_decimal(value) if kind == "double" else strict_integer(value, kind)
-        return F.when(is_tidy, token.try_cast(kind)).otherwise(value)
+def _field(index: int, kind: str) -> Column:
+    """One of the ``tokens`` as a value of this type, or null if it is none."""
+    token = F.get("tokens", index)
+    checked = strip(token)
+    if kind != "string":
+        checked = strict_decimal(checked) if kind == "double" else strict_integer(checked, kind)
+    return F.when(F.col("tidy"), token.try_cast(kind)).otherwise(checked)
 
-    text = F.when(is_tidy, F.substring_index("raw_line", ";", 1)).otherwise(F.regexp_replace(strip("raw_line"), r";\z", ""))
+
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Add the seven motion fields to every line, and the ``reason`` for refusing it, null if there is none."""
+    fields = {name: _field(index, kind) for index, (name, kind) in enumerate(LINE_FIELDS.items())}
+    typed = computed_once(_with_tokens(lines), sensor=_sensor_of_file(), **fields)
+    misshapen = F.when(F.length(strip("raw_line")) <= 1, "blank").otherwise("field_count")
     reason = (
         F.when(F.isnull("sensor"), "foreign_file")
-        .when(
-            F.size("tokens") != len(LINE_FIELDS),
-            F.when(F.length(strip("raw_line")) <= 1, "blank").otherwise("field_count"),
-        )
+        .when(F.size("tokens") != len(LINE_FIELDS), misshapen)
         .when(F.isnull("usid"), "usid")
         .when(F.isnull("ts"), "ts")
         .when(F.expr(" OR ".join(f"{axis} IS NULL" for axis in AXES)) | any_infinite(*AXES), "axis")
     )
-    split = lines.withColumn("tidy", F.col("raw_line").rlike(_TIDY_LINE)).withColumn("tokens", F.split(text, ","))
-    fields = {name: field(index, kind) for index, (name, kind) in enumerate(LINE_FIELDS.items())}
-    typed = computed_once(split, sensor=_sensor_of_file(), **fields)
     return typed.select(*lines.columns, *MOTION_FIELDS, reason.alias("reason"))
 
 
@@ -70,10 +73,9 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return judge_lines(lines).where(F.col("reason") != "foreign_file").select(*lines.columns, "reason")
 
 
-def read_samples(spark: SparkSession, root: str, row_cap: int | None = None, file_cap: int | None = None) -> DataFrame:
-    """The samples in the four sensor folders below ``root``. Only a cap makes the lines' order matter."""
-    lines = read_lines(spark, root, SENSOR_FOLDERS)
-    samples = accepted_samples(lines if row_cap is None and file_cap is None else with_line_numbers(lines))
+def scanned_samples(lines: DataFrame, row_cap: int | None = None, file_cap: int | None = None) -> DataFrame:
+    """The samples in freshly scanned files. Only a cap makes the lines' order matter."""
+    samples = accepted_samples(lines if row_cap is None and file_cap is None else in_file_order(lines))
     if file_cap is not None:
         samples = cap_each_file(samples, file_cap)
     if row_cap is not None:
@@ -81,7 +83,13 @@ def read_samples(spark: SparkSession, root: str, row_cap: int | None = None, fil
     return samples.select(*MOTION_FIELDS)
 
 
+def read_samples(spark: SparkSession, root: str, row_cap: int | None = None, file_cap: int | None = None) -> DataFrame:
+    """The samples in the four sensor folders below ``root``. A missing folder only draws a warning."""
+    return scanned_samples(read_lines(spark, root, SENSOR_FOLDERS), row_cap, file_cap)
+
+
 def sample_payloads(samples: DataFrame) -> DataFrame:
+    """Each sample as a JSON ``payload``."""
     return samples.select(payloads.encode(MOTION_FIELDS).alias("payload"))
 
 

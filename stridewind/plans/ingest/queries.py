@@ -1,4 +1,8 @@
-"""Ingestion, run over a folder of recorded tables."""
+"""Ingestion, run over a folder of recorded tables.
+
+The tables hold the raw files line by line. Queries that load files first unpack them to the shared
+folder, and the reports on them work on the lines directly.
+"""
 
 from __future__ import annotations
 
@@ -21,6 +25,7 @@ log = logging.getLogger(__name__)
 
 
 def publish_recorded_logs(spark: SparkSession, data_dir: str, folder: str) -> FolderTopic:
+    """Unpack the recorded motion logs below ``folder``, and publish them to a new topic there."""
     unpack_lines(read_table(spark, data_dir, "motion_log_lines"), f"{folder}/logs")
     topic = FolderTopic(spark, f"{folder}/topics/motion")
     motion_logs.publish_logs(spark, f"{folder}/logs", topic)
@@ -28,6 +33,7 @@ def publish_recorded_logs(spark: SparkSession, data_dir: str, folder: str) -> Fo
 
 
 def publish_recorded_exports(spark: SparkSession, data_dir: str, folder: str) -> FolderTopic:
+    """Unpack the recorded weather exports below ``folder``, and publish them to a new topic there."""
     unpack_lines(read_table(spark, data_dir, "weather_csv_lines"), f"{folder}/exports", headers=True)
     topic = FolderTopic(spark, f"{folder}/topics/weather")
     weather_exports.publish_exports(spark, f"{folder}/exports", topic)
@@ -35,26 +41,35 @@ def publish_recorded_exports(spark: SparkSession, data_dir: str, folder: str) ->
 
 
 def motion_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the valid lines of the four sensors' log files as JSON, and read the topic back."""
+    """The motion feed: every well-formed line of the four sensors' logs, published as JSON and read back.
+
+    A line needs six fields with readable numbers, and its sensor comes from its folder. Others are dropped.
+    """
     topic = publish_recorded_logs(spark, data_dir, storage.run_folder(spark, "motion_ingest"))
     return MOTION_FEED.decode(topic.read(), strict=True).select(*MOTION_FIELDS)
 
 
 def weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the cleaned rows of the CSV exports as JSON, and read the topic back."""
+    """The weather feed: every record of the CSV exports, cleaned, published as JSON and read back.
+
+    Each file is read by its own header. A bad or absent cell becomes null, and its row stays.
+    """
     topic = publish_recorded_exports(spark, data_dir, storage.run_folder(spark, "weather_ingest"))
     return WEATHER_FEED.decode(topic.read(), strict=True).select(*WEATHER_FIELDS)
 
 
 def motion_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the motion log files into a folder of JSON lines, and read it back."""
+    """The well-formed log lines as a folder of JSON lines, without their sensor, for tools that read files."""
     folder = storage.run_folder(spark, "motion_jsonl")
     unpack_lines(read_table(spark, data_dir, "motion_log_lines"), f"{folder}/logs")
     return motion_logs.convert_to_json_lines(spark, f"{folder}/logs", f"{folder}/json")
 
 
 def motion_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load log files that land in waves, stopping after each wave and resuming for the next."""
+    """A table of samples with their files, filled by a job that watches the log folders.
+
+    The files land in two waves with a restart in between, and none is read twice.
+    """
     folder = storage.run_folder(spark, "motion_ingest_resume")
     table = FileTable(spark, f"{folder}/samples", f"file_path string, {schemas.MOTION}")
     for lines in file_waves(read_table(spark, data_dir, "motion_log_lines")):
@@ -66,51 +81,63 @@ def motion_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def motion_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the log lines that ingestion drops, each with its place and reason."""
+    """The log lines that ingestion refuses, written to quarantine so that their source can be fixed.
+
+    Each has its file, its number and the first reason that applies: blank, field_count, usid, ts or axis.
+    """
     rejects = motion_logs.rejected_lines(read_for_parsing(spark, data_dir, "motion_log_lines"))
     return storage.save(rejects, f"{storage.run_folder(spark, 'motion_line_rejects')}/quarantine")
 
 
 def motion_source_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each sensor's samples by file and line, so that a replay can keep or resume that order."""
+    """Each accepted line's position ``seq`` within its sensor, by file and line: a cursor for replaying the logs."""
     samples = motion_logs.accepted_samples(read_for_parsing(spark, data_dir, "motion_log_lines"))
     placed = ["file_path", "line_no", "usid", "ts"]
     return order.number_per_sensor(samples.select("sensor", *placed)).select("sensor", "seq", *placed)
 
 
 def motion_row_cap(spark: SparkSession, data_dir: str, cap: int = 2_500) -> DataFrame:
-    """A motion load that stops after a set number of accepted rows."""
+    """A trial load of the motion logs: the first ``cap`` accepted lines by file and line, with their places."""
     return order.cap_rows(motion_logs.accepted_samples(read_for_parsing(spark, data_dir, "motion_log_lines")), cap)
 
 
 def motion_file_cap(spark: SparkSession, data_dir: str, cap: int = 50) -> DataFrame:
-    """The first accepted rows of every log file: an extract that covers all wearers and sensors."""
+    """A sample of every wearer and sensor: the first ``cap`` accepted lines of each log file."""
     return order.cap_each_file(motion_logs.accepted_samples(read_for_parsing(spark, data_dir, "motion_log_lines")), cap)
 
 
 def weather_row_cap(spark: SparkSession, data_dir: str, cap: int = 1_500) -> DataFrame:
-    """A weather load that stops after a set number of rows."""
+    """A trial load of the weather exports: the first ``cap`` readings by file and line, with their places."""
     return order.cap_rows(weather_exports.export_readings(read_for_parsing(spark, data_dir, "weather_csv_lines")), cap)
 
 
 def weather_clean_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean raw weather cells: no-value marks become null, and local numbers are read leniently."""
+    """The daily export row for row, with the feed's eleven columns stripped and typed.
+
+    Decimal commas and trailing units are understood. A cell that holds no value becomes null.
+    """
     cells = read_for_parsing(spark, data_dir, "weather_daily_cells")
     return weather_exports.clean_cells(cells.select("row_no", *WEATHER_FIELDS))
 
 
 def weather_cell_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per province and measure, how many cells cleaning reads whole, salvages or loses."""
+    """What cleaning costs each province: per measure, its cells counted by how they were read.
+
+    A cell is missing, marked as having no value, whole, salvaged by its numeric prefix, or unreadable.
+    """
     return weather_exports.cell_quality(read_for_parsing(spark, data_dir, "weather_daily_cells"))
 
 
 def weather_header_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve every export's header, to expose missing and colliding columns before a load."""
+    """A check to run before a load: for each file and weather column, the header names that match it.
+
+    With none the column will be null, and with several the rightmost is used.
+    """
     return weather_exports.header_map(read_table(spark, data_dir, "weather_csv_lines"))
 
 
 def weather_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish typed weather readings as JSON, and return each message beside its decoded fields."""
+    """Typed readings put on a topic as JSON, each message beside its decoded fields to show that none changed."""
     topic = FolderTopic(spark, f"{storage.run_folder(spark, 'weather_publish')}/topics/weather")
     readings = read_for_parsing(spark, data_dir, "weather_readings")
     topic.append(weather_exports.reading_payloads(readings, "msg_id", "arrival_ts"))
@@ -118,7 +145,7 @@ def weather_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every input file of both feeds: lines present, rows published and lines skipped."""
+    """A receipt for each input file of both feeds: its lines, and how many of them are published and skipped."""
     counts = accounting.file_counts(
         read_for_parsing(spark, data_dir, "motion_log_lines"), read_table(spark, data_dir, "weather_csv_lines")
     )
@@ -126,3 +153,8 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts, published = storage.materialize_measured(counts, **totals)
     log.info("rows published: %(motion)d motion, %(weather)d weather", published)
     return counts
+
+
+def copied_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log files that are copies of another one, and whose samples a load would therefore count twice."""
+    return accounting.copied_files(read_table(spark, data_dir, "motion_log_lines"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from stridewind.schemas import WEATHER_FIELDS
 
 _SPACE = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
@@ -29,18 +31,21 @@ def _cleaned(cell: str, kind: str) -> str:
         return f"CASE WHEN {cell} <> '' AND lower({cell}) NOT IN {_MARKS} THEN {cell} END"
     text = f"CASE WHEN {_is_whole(cell)} THEN replace({cell}, '_', '') ELSE {_prefix(cell)} END"
     number = f"TRY_CAST(replace({text}, ',', '.') AS DOUBLE)"
-    return f"TRY_CAST(trunc({number}) AS INTEGER)" if kind == "int" else f"CASE WHEN isfinite({number}) THEN {number} END"
+    if kind == "int":
+        return f"TRY_CAST(trunc({number}) AS INTEGER)"
+    return f"CASE WHEN isfinite({number}) THEN {number} END"
 
 
-def cleaned_cells(rows: str, kept: str) -> str:
-    """The ``kept`` columns of ``rows``, and its eleven weather columns cleaned."""
-    strips = ", ".join(f"{stripped(name)} AS raw_{name}" for name in WEATHER_FIELDS)
-    values = ", ".join(f"{_cleaned(f'raw_{name}', kind)} AS {name}" for name, kind in WEATHER_FIELDS.items())
+def cleaned_cells(rows: str, kept: str, fields: Mapping[str, str] = WEATHER_FIELDS) -> str:
+    """The ``kept`` columns of ``rows``, and its ``fields`` cleaned."""
+    strips = ", ".join(f"{stripped(name)} AS raw_{name}" for name in fields)
+    values = ", ".join(f"{_cleaned(f'raw_{name}', kind)} AS {name}" for name, kind in fields.items())
     return f"SELECT {kept}, {values} FROM (SELECT {kept}, {strips} FROM {rows})"
 
 
 def _integer(token: str, kind: str) -> str:
-    return f"CASE WHEN regexp_full_match({token}, '[-+]?{_DIGITS}') THEN TRY_CAST(replace({token}, '_', '') AS {kind}) END"
+    number = f"TRY_CAST(replace({token}, '_', '') AS {kind})"
+    return f"CASE WHEN regexp_full_match({token}, '[-+]?{_DIGITS}') THEN {number} END"
 
 
 def _decimal(token: str) -> str:
@@ -109,7 +114,8 @@ _POSITIONS = ", ".join(f"max(header_position) FILTER (column_name = '{name}') AS
 _EXPORT_CELLS = f"""(
     SELECT file_path, line_no, {", ".join(f"cells[{name}_at] AS {name}" for name in WEATHER_FIELDS)}
     FROM ({_CSV_LINES})
-    JOIN (SELECT file_path, {_POSITIONS} FROM ({WEATHER_HEADER_MAP}) GROUP BY 1 HAVING sum(matches) > 0) USING (file_path)
+    JOIN (SELECT file_path, {_POSITIONS} FROM ({WEATHER_HEADER_MAP}) GROUP BY 1 HAVING sum(matches) > 0)
+    USING (file_path)
     WHERE NOT is_header AND raw_line <> ''
 )"""
 EXPORT_READINGS = cleaned_cells(_EXPORT_CELLS, "file_path, line_no")
@@ -144,3 +150,10 @@ INGEST_COUNTS = f"""
         FROM weather_csv_lines LEFT JOIN (SELECT *, 1 AS kept FROM ({EXPORT_READINGS})) USING (file_path, line_no))
     GROUP BY 1, 2
 """
+
+COPIED_LOG_FILES = """
+    SELECT file_path, min(file_path) OVER (PARTITION BY content) AS original_path, len(content) AS line_count
+    FROM (SELECT file_path, list(line_no || ':' || raw_line ORDER BY line_no) AS content
+          FROM motion_log_lines GROUP BY file_path)
+    QUALIFY file_path <> original_path
+"""

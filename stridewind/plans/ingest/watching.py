@@ -12,37 +12,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stridewind.plans.ingest.motion_logs import accepted_samples, sample_payloads
-from stridewind.plans.ingest.weather_exports import export_readings, reading_payloads
+from stridewind.plans.ingest.motion_logs import accepted_samples, sample_payloads, scanned_samples
+from stridewind.plans.ingest.weather_exports import USUAL_FORMAT, ExportFormat, reading_payloads, scanned_readings
 from stridewind.schemas import SENSOR_FOLDERS
 from stridewind.sinks.base import BatchSink, Sink
-from stridewind.sources.text_files import watch_lines, with_line_numbers
+from stridewind.sinks.tables import AppendTable
+from stridewind.sources.text_files import watch_lines
 from stridewind.sources.topics import Topic
 from stridewind.streaming.jobs import Job
 
 
+@dataclass(frozen=True)
+class FeedOptions:
+    """``row_cap`` ends a feed after that many rows, over all its runs. ``batch_bytes`` paces a backlog."""
+
+    row_cap: int | None = None
+    batch_bytes: int | None = None
+    export_format: ExportFormat = USUAL_FORMAT
+
+
 @dataclass(frozen=True)
 class _Publisher(BatchSink):
-    to_payloads: Callable[[DataFrame], DataFrame]
+    """Publishes ``to_payloads(lines, cap)`` for each batch of lines, labelled so that none goes out twice."""
+
+    to_payloads: Callable[[DataFrame, int | None], DataFrame]
     topic: Topic
+    row_cap: int | None
+    ledger_path: str
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        self.topic.publish(self.to_payloads(rows), f"feed{batch_id}")
+        self.topic.publish(self.to_payloads(rows, self._allowance(rows, batch_id)), f"feed{batch_id}")
 
+    def _allowance(self, lines: DataFrame, batch_id: int) -> int | None:
+        """What earlier batches have left of the cap. A repeated batch finds the same number."""
+        if self.row_cap is None:
+            return None
+        ledger = AppendTable(lines.sparkSession, self.ledger_path, "offered bigint")
+        ledger.write(self.to_payloads(lines, None).agg(F.count("*").alias("offered")), batch_id)
+        used = ledger.read_marking(batch_id).where("NOT fresh").agg(F.sum("offered")).first()[0]
+        return max(self.row_cap - (used or 0), 0)
 
-def motion_feed_job(spark: SparkSession, root: str, topic: Topic, folder: str) -> Job:
+
+def motion_feed_job(
+    spark: SparkSession, root: str, topic: Topic, folder: str, options: FeedOptions = FeedOptions()
+) -> Job:
     """Publish the accepted lines of the sensor folders below ``root``."""
-    samples = accepted_samples(watch_lines(spark, root, SENSOR_FOLDERS))
-    return Job("motion_feed", samples, _Publisher(sample_payloads, topic), folder)
+
+    def to_payloads(lines: DataFrame, cap: int | None) -> DataFrame:
+        return sample_payloads(scanned_samples(lines, cap))
+
+    lines = watch_lines(spark, root, SENSOR_FOLDERS, batch_bytes=options.batch_bytes)
+    publisher = _Publisher(to_payloads, topic, options.row_cap, f"{folder}/state/motion_feed")
+    return Job("motion_feed", lines, publisher, folder)
 
 
-def weather_feed_job(spark: SparkSession, root: str, topic: Topic, folder: str) -> Job:
+def weather_feed_job(
+    spark: SparkSession, root: str, topic: Topic, folder: str, options: FeedOptions = FeedOptions()
+) -> Job:
     """Publish the readings of the exports below ``root``."""
 
-    def to_payloads(lines: DataFrame) -> DataFrame:
-        return reading_payloads(export_readings(with_line_numbers(lines)))
+    def to_payloads(lines: DataFrame, cap: int | None) -> DataFrame:
+        return reading_payloads(scanned_readings(lines, cap, options.export_format))
 
-    return Job("weather_feed", watch_lines(spark, root), _Publisher(to_payloads, topic), folder)
+    lines = watch_lines(spark, root, scan=options.export_format.scan, batch_bytes=options.batch_bytes)
+    publisher = _Publisher(to_payloads, topic, options.row_cap, f"{folder}/state/weather_feed")
+    return Job("weather_feed", lines, publisher, folder)
 
 
 def motion_load_job(spark: SparkSession, root: str, table: Sink, folder: str) -> Job:

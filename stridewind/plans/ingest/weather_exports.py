@@ -1,33 +1,60 @@
 """Cleaning the weather stations' CSV exports, each read by its own header.
 
 Spark's CSV reader applies one header to all files. Here the header of every file is resolved to cell
-positions, and these are joined to the file's lines, so a folder of differing exports is one scan.
+positions, and these are joined to the file's lines, so a folder of differing exports is read together
+and large files stay split.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewind.functions import payloads
-from stridewind.functions.cells import cell_outcome, cell_value
-from stridewind.functions.text import BYTE_ORDER_MARK, csv_cells, strip, unquote
+from stridewind.functions.cells import NO_VALUE_MARKS, cell_outcome, cell_value
+from stridewind.functions.text import BYTE_ORDER_MARK, csv_cells, strip, undouble_quotes
 from stridewind.operators.joins import lookup
+from stridewind.operators.projection import computed_once
 from stridewind.plans.ingest.order import cap_rows
 from stridewind.schemas import WEATHER_FIELDS
-from stridewind.sources.text_files import read_lines, with_line_numbers
+from stridewind.sources.text_files import Scan, in_file_order, read_lines, scan_csv_records, scan_lines
 from stridewind.sources.topics import Topic
+from stridewind.storage import materialize
 
 MEASURES = [name for name, kind in WEATHER_FIELDS.items() if kind != "string"]
 OUTCOMES = ("missing", "marked", "whole", "salvaged", "unreadable")
 
 
-def clean_cells(cells: DataFrame, fields: Mapping[str, str] = WEATHER_FIELDS) -> DataFrame:
+@dataclass(frozen=True)
+class ExportFormat:
+    """How an export is written.
+
+    With ``multi_line`` a quoted cell may hold line breaks. Files are then read whole, by Spark's CSV
+    reader, which needs to know that no header has more than ``max_cells`` names.
+    """
+
+    delimiter: str = ","
+    no_value_marks: Sequence[str] = NO_VALUE_MARKS
+    multi_line: bool = False
+    max_cells: int = 64
+
+    @property
+    def scan(self) -> Scan:
+        return scan_csv_records(self.delimiter, self.max_cells) if self.multi_line else scan_lines
+
+
+USUAL_FORMAT = ExportFormat()
+
+
+def clean_cells(
+    cells: DataFrame, fields: Mapping[str, str] = WEATHER_FIELDS, no_value_marks: Sequence[str] = NO_VALUE_MARKS
+) -> DataFrame:
     """Replace the raw text of the given columns by typed values. No row is dropped."""
-    return cells.withColumns({name: cell_value(F.col(name), kind) for name, kind in fields.items()})
+    return cells.withColumns({name: cell_value(name, kind, no_value_marks) for name, kind in fields.items()})
 
 
 def cell_quality(cells: DataFrame) -> DataFrame:
@@ -41,16 +68,15 @@ def cell_quality(cells: DataFrame) -> DataFrame:
     )
 
 
-def header_names(header: Column) -> Column:
-    """The names in a header line, stripped and in lower case."""
-    cells = csv_cells(F.regexp_replace(header, f"^{BYTE_ORDER_MARK}", ""))
-    return F.transform(cells, lambda cell: F.translate(strip(unquote(cell)), ascii_uppercase, ascii_lowercase))
-
+def file_headers(lines: DataFrame, *extras: Column, delimiter: str = ",") -> DataFrame:
+    """Each file's first line, beside any ``extras`` aggregated over all its lines.
 
-def file_headers(lines: DataFrame, *extras: Column) -> DataFrame:
-    """Each file's ``header_line`` and the ``names`` in it, beside any ``extras`` aggregated over its lines."""
-    names = header_names(F.min_by("raw_line", "line_no"))
-    return lines.groupBy("file_path").agg(F.min("line_no").alias("header_line"), names.alias("names"), *extras)
+    ``header_line`` is its number, ``header`` its text, and ``names`` its cells, stripped and in lower case.
+    """
+    first_line = F.min("line_no").alias("header_line"), F.min_by("raw_line", "line_no").alias("header")
+    cells = csv_cells(F.regexp_replace("header", f"^{BYTE_ORDER_MARK}", ""), delimiter)
+    names = F.transform(cells, lambda cell: F.translate(strip(cell), ascii_uppercase, ascii_lowercase))
+    return lines.groupBy("file_path").agg(*first_line, *extras).withColumn("names", names)
 
 
 def _rightmost(name: str) -> Column:
@@ -73,29 +99,56 @@ def header_map(lines: DataFrame) -> DataFrame:
     )
 
 
-def export_readings(lines: DataFrame) -> DataFrame:
-    """One cleaned reading per non-empty line after a header that names at least one weather column."""
-    places = {f"{name}_at": _rightmost(f"'{name}'") for name in WEATHER_FIELDS}
-    layouts = lookup(file_headers(lines).withColumns(places).drop("names")).dropna(how="all", subset=list(places))
-    records = (
-        lines.join(layouts, "file_path")
-        .where("line_no > header_line AND raw_line <> ''")
-        .withColumn("cells", csv_cells("raw_line"))
-        .select("file_path", "line_no", *(F.try_element_at("cells", f"{name}_at").alias(name) for name in WEATHER_FIELDS))
-    )
-    return clean_cells(records.withColumns({name: unquote(F.col(name)) for name in WEATHER_FIELDS}))
+def _layouts(lines: DataFrame, form: ExportFormat) -> DataFrame:
+    """The headers that name at least one weather column, with each column's position as ``<name>_at``."""
+    positions = {f"{name}_at": _rightmost(f"'{name}'") for name in WEATHER_FIELDS}
+    headers = file_headers(lines, delimiter=form.delimiter).withColumns(positions).drop("names")
+    return lookup(headers).dropna(how="all", subset=list(positions))
+
+
+def _readings(records: DataFrame, form: ExportFormat, *beside: str) -> DataFrame:
+    """Pick and clean the weather cells of lines that have been joined to their layouts."""
+    split = records.withColumn("cells", csv_cells("raw_line", form.delimiter))
+    picked = {name: undouble_quotes(F.try_element_at("cells", f"{name}_at")) for name in WEATHER_FIELDS}
+    cells = computed_once(split, **picked).select(*beside, *WEATHER_FIELDS)
+    return clean_cells(cells, WEATHER_FIELDS, form.no_value_marks)
+
+
+def export_readings(lines: DataFrame, form: ExportFormat = USUAL_FORMAT) -> DataFrame:
+    """One cleaned reading, with its place, per non-empty line after the header of a table of numbered lines."""
+    records = lines.join(_layouts(lines, form), "file_path").where("line_no > header_line AND raw_line <> ''")
+    return _readings(records, form, "file_path", "line_no")
+
+
+def scanned_readings(lines: DataFrame, row_cap: int | None = None, form: ExportFormat = USUAL_FORMAT) -> DataFrame:
+    """The cleaned readings in freshly scanned files, or the first ``row_cap`` of them.
+
+    Line numbers would differ from one scan to the next, so only a cap stores the lines to fix them.
+    Otherwise the header is known by its text: of the lines that equal it, each file loses one.
+    """
+    if row_cap is not None:
+        return cap_rows(export_readings(materialize(in_file_order(lines)), form), row_cap).select(*WEATHER_FIELDS)
+    first_splits = lines.where("split_start = 0").withColumn("line_no", F.monotonically_increasing_id())
+    layouts = _layouts(first_splits, form)
+    placed = lines.where("raw_line <> ''").join(layouts, "file_path").select(*layouts.columns, "raw_line")
+    repeated_headers = placed.where("raw_line = header").exceptAll(layouts.withColumn("raw_line", F.col("header")))
+    return _readings(placed.where("raw_line <> header").union(repeated_headers), form)
 
 
-def read_readings(spark: SparkSession, path: str, row_cap: int | None = None) -> DataFrame:
-    """The readings in a CSV file, or in all files below a folder."""
-    readings = export_readings(with_line_numbers(read_lines(spark, path)))
-    return (readings if row_cap is None else cap_rows(readings, row_cap)).select(*WEATHER_FIELDS)
+def read_readings(
+    spark: SparkSession, path: str, row_cap: int | None = None, form: ExportFormat = USUAL_FORMAT
+) -> DataFrame:
+    """The readings in a CSV file, or in all files below a folder. A missing path is an error."""
+    return scanned_readings(read_lines(spark, path, scan=form.scan), row_cap, form)
 
 
 def reading_payloads(readings: DataFrame, *beside: str) -> DataFrame:
+    """Each reading as a JSON ``payload``, after the columns that travel ``beside`` it."""
     return readings.select(*beside, payloads.encode(WEATHER_FIELDS).alias("payload"))
 
 
-def publish_exports(spark: SparkSession, path: str, topic: Topic, row_cap: int | None = None) -> int:
+def publish_exports(
+    spark: SparkSession, path: str, topic: Topic, row_cap: int | None = None, form: ExportFormat = USUAL_FORMAT
+) -> int:
     """Publish one JSON message per reading at ``path``, and return how many."""
-    return topic.publish(reading_payloads(read_readings(spark, path, row_cap)))
+    return topic.publish(reading_payloads(read_readings(spark, path, row_cap, form)))

@@ -1,49 +1,58 @@
 """Recognising the activity from two seconds of signal, with one Gaussian naive Bayes model per sensor.
 
-Fitting is a single aggregation however many frames there are. The model is a small table, and is
-applied by a join, to tables and streams alike.
+Fitting is a single aggregation however many frames there are. The model is a table with one row per
+sensor and activity, and is applied by a join.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewind import storage
 from stridewind.functions.numbers import floor_divide
 from stridewind.operators.joins import lookup
 from stridewind.operators.running import number_rows
-from stridewind.plans.motion.frames import FRAME, FRAME_LENGTH, FRAME_SAMPLES, frame_measures
+from stridewind.plans.motion.frames import FRAME, FRAME_LENGTH, FRAME_SAMPLES, POSTURE_AND_SPREAD, frame_measures
 from stridewind.plans.motion.samples import ACTIVITY, SERIES
 from stridewind.schemas import AXES
+from stridewind.sinks.base import Reshaped
 from stridewind.sinks.tables import KeyedTable
 from stridewind.streaming.jobs import Job
-from stridewind.streaming.patterns import upserting_job
 
 log = logging.getLogger(__name__)
 
-FEATURES = [f"{measure}_{axis}" for measure in ("mean", "vigour") for axis in AXES]
-MODEL = "sensor string, action string, frames bigint, " + ", ".join(f"at_{f} double, var_{f} double" for f in FEATURES)
+FEATURES = [f"{measure}_{axis}" for measure in ("mean", "log_std") for axis in AXES]
+MODEL = "sensor string, action string, frames bigint, " + ", ".join(
+    f"centre_{name} double, var_{name} double" for name in FEATURES
+)
+FRAME_LABELS = "sensor string, usid bigint, frame_no bigint, samples bigint, unlabelled bigint, predicted_action string"
+
+# The sum of a frame's squared z-scores against the centres and variances that it has been joined to.
+SQUARED_DISTANCE = " + ".join(f"pow({name} - centre_{name}, 2) / var_{name}" for name in FEATURES)
 
 # Roughly a resting sensor's noise. It keeps logarithms and variances away from zero.
 _NOISE = 0.01
-# A sensor's rarest labels beyond this many are taken for typing errors and not learned.
-_MAX_ACTIVITIES = 64
 
 
 def with_features(frames: DataFrame) -> DataFrame:
-    """Add each axis's vigour, the logarithm of its deviation, which spans rest and running on one scale."""
-    return frames.withColumns({f"vigour_{axis}": F.log(F.col(f"std_{axis}") + _NOISE) for axis in AXES})
+    """Add the logarithm of each axis's deviation, which spans rest and running on one scale."""
+    return frames.withColumns({f"log_std_{axis}": F.log(F.col(f"std_{axis}") + _NOISE) for axis in AXES})
 
 
 def is_labelled() -> Column:
+    """Whether ``action`` is neither null nor empty."""
     return F.coalesce(F.col("action") != "", F.lit(False))
 
 
 class ActivityModel:
-    """The mean and variance of every feature per sensor and activity, as saved at ``path``."""
+    """The centre and variance of every feature per sensor and activity, as saved at ``path``.
+
+    The methods take distinct frames with their ``sensor`` and each axis's mean and deviation.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.classes = spark.read.schema(MODEL).parquet(path)
@@ -51,33 +60,35 @@ class ActivityModel:
     @classmethod
     def fit(cls, frames: DataFrame, path: str) -> ActivityModel:
         """Learn from frame statistics and their ``action``, and save the model."""
-        moments = [F.expr(f"avg({name}) AS at_{name}") for name in FEATURES]
-        moments += [F.expr(f"var_pop({name}) + {_NOISE / 10}D AS var_{name}") for name in FEATURES]
-        classes = with_features(frames).groupBy(*ACTIVITY).agg(F.count("*").alias("frames"), *moments)
-        place = F.row_number().over(Window.partitionBy("sensor").orderBy(F.desc("frames"), "action"))
-        classes.withColumn("place", place).where(F.col("place") <= _MAX_ACTIVITIES).drop("place").write.parquet(path)
+        centres = (F.avg(name).alias(f"centre_{name}") for name in FEATURES)
+        variances = ((F.var_pop(name) + _NOISE / 10).alias(f"var_{name}") for name in FEATURES)
+        classes = with_features(frames).groupBy(*ACTIVITY).agg(F.count("*").alias("frames"), *centres, *variances)
+        classes.write.parquet(path)
         return cls(frames.sparkSession, path)
 
     def predict(self, frames: DataFrame) -> DataFrame:
         """Add the most likely ``predicted_action``, or the commonest one for a sensor that was never seen."""
-        commonest = self.classes.orderBy(F.desc("frames"), "action").first()
-        spread = " + ".join(f"ln(c.var_{name})" for name in FEATURES)
-        best = self._best_class(frames, f"{self._distance()} + {spread} - 2 * ln(c.frames)")
-        return best.select(*frames.columns, F.coalesce("best.action", F.lit(commonest and commonest.action)).alias("predicted_action"))
+        spread = " + ".join(f"ln(var_{name})" for name in FEATURES)
+        best = self._best_class(frames, f"{SQUARED_DISTANCE} + {spread} - 2 * ln(frames)")
+        return best.select(*frames.columns, F.coalesce("best.label", F.lit(self._commonest)).alias("predicted_action"))
 
     def novelty(self, frames: DataFrame) -> DataFrame:
         """Add the ``nearest_action``, and as ``novelty`` the root mean square of the z-scores against it."""
-        best = self._best_class(frames, f"sqrt(({self._distance()}) / {len(FEATURES)})")
-        return best.selectExpr(*frames.columns, "best.action AS nearest_action", "best.cost AS novelty")
+        best = self._best_class(frames, f"sqrt(({SQUARED_DISTANCE}) / {len(FEATURES)})")
+        return best.selectExpr(*frames.columns, "best.label AS nearest_action", "best.cost AS novelty")
+
+    @cached_property
+    def _commonest(self) -> str | None:
+        largest = self.classes.orderBy(F.desc("frames"), "action").first()
+        return largest.action if largest else None
 
-    @staticmethod
-    def _distance() -> str:
-        return " + ".join(f"pow({name} - c.at_{name}, 2) / c.var_{name}" for name in FEATURES)
+    @cached_property
+    def _lookup(self) -> DataFrame:
+        return lookup(self.classes.withColumnRenamed("action", "label"))
 
     def _best_class(self, frames: DataFrame, cost: str) -> DataFrame:
-        packed = lookup(self.classes.groupBy("sensor").agg(F.collect_list(F.struct("*")).alias("classes")))
-        best = F.expr(f"array_min(transform(classes, c -> struct({cost} AS cost, c.action AS action)))")
-        return with_features(frames).join(packed, "sensor", "left").withColumn("best", best)
+        candidates = with_features(frames).join(self._lookup, "sensor", "left")
+        return candidates.groupBy(*frames.columns).agg(F.expr(f"min(struct({cost} AS cost, label)) AS best"))
 
 
 def evaluate(predictions: DataFrame, path: str) -> float | None:
@@ -95,11 +106,15 @@ def label_job(samples: DataFrame, model: ActivityModel, folder: str) -> tuple[Jo
 
     ``samples`` needs the axes and a flag ``labelled``. A frame's state is its moments, not its samples.
     """
-    frame_no = floor_divide("ts", FRAME_LENGTH).alias("frame_no")
-    frames = samples.groupBy(*SERIES, frame_no).agg(*frame_measures(), F.expr("count_if(NOT labelled) AS unlabelled"))
-    labels = model.predict(frames.where(F.col("samples") >= FRAME_SAMPLES))
     keys = [*SERIES, "frame_no"]
-    return upserting_job("frame_labels", labels.select(*keys, "samples", "unlabelled", "predicted_action"), keys, folder)
+    frames = (
+        samples.groupBy(*SERIES, floor_divide("ts", FRAME_LENGTH).alias("frame_no"))
+        .agg(*frame_measures(), F.count_if(~F.col("labelled")).alias("unlabelled"))
+        .where(F.col("samples") >= FRAME_SAMPLES)
+        .select(*keys, "samples", "unlabelled", *POSTURE_AND_SPREAD)
+    )
+    table = KeyedTable(samples.sparkSession, f"{folder}/tables/frame_labels", FRAME_LABELS, keys)
+    return Job("frame_labels", frames, Reshaped(model.predict, table), folder, mode="update"), table
 
 
 def unusual_frames(frames: DataFrame, model_path: str) -> DataFrame:
@@ -109,7 +124,7 @@ def unusual_frames(frames: DataFrame, model_path: str) -> DataFrame:
     without any labels is compared with all of its own frames.
     """
     labelled = frames.where(is_labelled())
-    never_labelled = frames.join(labelled.select("sensor").distinct(), "sensor", "anti")
+    never_labelled = frames.join(lookup(labelled.select("sensor").distinct()), "sensor", "anti")
     model = ActivityModel.fit(labelled.unionByName(never_labelled), model_path)
-    scores = model.novelty(frames).select(*FRAME, "nearest_action", "novelty", (-F.col("novelty")).alias("normality"))
+    scores = model.novelty(frames).selectExpr(*FRAME, "nearest_action", "novelty", "-novelty AS normality")
     return number_rows(scores, [], ["normality", *FRAME], "novelty_rank").drop("normality")

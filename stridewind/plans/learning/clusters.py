@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from stridewind import storage
 from stridewind.operators.joins import stacked
-from stridewind.plans.motion.frames import FRAME
-from stridewind.plans.motion.similarity import POSTURE_AND_SPREAD
+from stridewind.plans.motion.frames import FRAME, POSTURE_AND_SPREAD
 from stridewind.schemas import ACCELEROMETERS
 from stridewind.session import side_by_side
 
@@ -33,8 +32,10 @@ class _Division(NamedTuple):
 
 
 def _squared_distances(centres: Centres) -> Column:
-    sums = (" + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(POSTURE_AND_SPREAD, centre)) for centre in centres)
-    return F.expr(f"array({', '.join(sums)})")
+    def to_centre(centre: list[float]) -> str:
+        return " + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(POSTURE_AND_SPREAD, centre))
+
+    return F.expr(f"array({', '.join(map(to_centre, centres))})")
 
 
 def _assigned(frames: DataFrame, anchors: Centres) -> DataFrame:
@@ -50,7 +51,10 @@ def _k_means(frames: DataFrame, size: int, count: int) -> Centres:
 
 
 def _settled(frames: DataFrame, anchors: Centres, count: int) -> _Division:
-    """Go on until no cluster is empty and the division is settled, which k-means itself does not ensure."""
+    """Go on until no cluster is empty and the division is settled, which k-means itself does not ensure.
+
+    Each pass is one aggregation, and only its ``count`` rows are collected.
+    """
     previous = None
     while True:
         clusters = (
@@ -72,7 +76,8 @@ def _settled(frames: DataFrame, anchors: Centres, count: int) -> _Division:
         if len(clusters) < count and farthest.cost > 0:
             previous, anchors = None, [*anchors, farthest.vector]
         else:
-            previous = _Division(anchors, [cluster.mean for cluster in clusters], sum(cluster.scatter for cluster in clusters))
+            scatter = sum(cluster.scatter for cluster in clusters)
+            previous = _Division(anchors, [cluster.mean for cluster in clusters], scatter)
             anchors = previous.means
 
 
@@ -91,7 +96,9 @@ def movement_patterns(frames: DataFrame, centres_path: str, count: int = 8) -> D
 
     spark = frames.sparkSession
     members, means = zip(*side_by_side(spark, *(partial(cluster, sensor) for sensor in ACCELEROMETERS)))
-    centres = [(sensor, index, *mean) for sensor, found in zip(ACCELEROMETERS, means) for index, mean in enumerate(found)]
+    centres = [
+        (sensor, index, *mean) for sensor, found in zip(ACCELEROMETERS, means) for index, mean in enumerate(found)
+    ]
     layout = "sensor string, cluster_id int, " + ", ".join(f"{name} double" for name in POSTURE_AND_SPREAD)
     spark.createDataFrame(centres, layout).write.parquet(centres_path)
     return stacked(members)

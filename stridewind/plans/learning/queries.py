@@ -1,4 +1,7 @@
-"""The models, fitted and tried on a folder of recorded tables."""
+"""The models, fitted and tried on a folder of recorded tables.
+
+Each query saves its model, and any report on its errors, in a folder of its own in the shared folder.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +14,8 @@ from stridewind import storage
 from stridewind.plans.learning import activity, clusters, verification, weather
 from stridewind.plans.learning.activity import ActivityModel, is_labelled
 from stridewind.plans.monitoring.resends import dedup_job
-from stridewind.plans.motion.frames import FRAME, frame_stats
+from stridewind.plans.motion.frames import FRAME, POSTURE_AND_SPREAD, frame_stats
 from stridewind.plans.motion.samples import SAMPLE, accelerometers, with_values
-from stridewind.plans.motion.similarity import POSTURE_AND_SPREAD
 from stridewind.plans.weather.queries import read_station_days
 from stridewind.schemas import AXES
 from stridewind.sources.tables import read_table
@@ -36,22 +38,29 @@ def _train_on_other_wearers(frames: DataFrame, path: str) -> ActivityModel:
 
 
 def activity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to recognise the activity from two seconds of signal, and test it on wearers never seen."""
+    """The true and the recognised activity of every labelled frame of the wearers kept out of training.
+
+    Splitting by wearer shows how the model does on new people. Accuracy and confusion counts are reported.
+    """
     folder = storage.run_folder(spark, "activity_classifier")
     frames = storage.materialize(_frames(read_table(spark, data_dir, "motion_samples")).where(is_labelled()))
     model = _train_on_other_wearers(frames, f"{folder}/model")
-    predictions = model.predict(frames.where(_is_held_out(F.col("usid")))).select(*FRAME, "predicted_action")
+    held_out = frames.where(_is_held_out(F.col("usid")))
+    predictions = storage.materialize(model.predict(held_out).select(*FRAME, "predicted_action"))
     activity.evaluate(predictions, f"{folder}/confusion")
     return predictions
 
 
 def activity_label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply a saved activity model to the motion stream, so that unlabelled recordings get a label too."""
+    """The recognised activity for every two seconds of the motion stream, whether or not it came labelled.
+
+    A model is trained and saved, and a streaming job loads it and keeps one row per frame current.
+    """
     folder = storage.run_folder(spark, "activity_label_stream")
     recorded = read_table(spark, data_dir, "motion_samples").drop("arrival_ts")
     _train_on_other_wearers(_frames(recorded), f"{folder}/model")
     replay = Replay(recorded, f"{folder}/topic")
-    samples = with_values(replay.stream(), *SAMPLE, *AXES).select(*SAMPLE, "msg_id", *AXES, is_labelled().alias("labelled"))
+    samples = with_values(replay.stream(), *SAMPLE, *AXES).withColumn("labelled", is_labelled()).drop("action")
     dedup, firsts = dedup_job(samples, folder)
     job, table = activity.label_job(firsts.stream(), ActivityModel(spark, f"{folder}/model"), folder)
     play([replay], [dedup], [job])
@@ -59,35 +68,45 @@ def activity_label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def motion_novelty_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what normal movement looks like, and rank frames by how unusual they are."""
+    """Frames to look at first when hunting for faults or new activities, ranked from the strangest down.
+
+    ``novelty`` is a frame's distance, in deviations, from the nearest activity known for its sensor.
+    """
     frames = storage.materialize(_frames(read_table(spark, data_dir, "motion_samples")))
     return activity.unusual_frames(frames, f"{storage.run_folder(spark, 'motion_novelty_scores')}/model")
 
 
 def motion_frame_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each accelerometer's two-second frames into eight movement patterns, ignoring their labels."""
+    """Eight kinds of movement per accelerometer, found by k-means: each frame's cluster and distance from it."""
     frames = _frames(accelerometers(read_table(spark, data_dir, "motion_samples")))
     return clusters.movement_patterns(frames, f"{storage.run_folder(spark, 'motion_frame_clusters')}/centres")
 
 
 def wearer_verification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each wearer's way of moving, and score later movement as theirs and as someone else's."""
+    """A trial of movement as a biometric: later frames scored as their own wearer's and as an impostor's.
+
+    Wearers are enrolled on the first half of their frames. The higher score is the better fit.
+    """
     frames = _frames(accelerometers(read_table(spark, data_dir, "motion_samples"))).where(is_labelled())
     return verification.verification_trial(frames, f"{storage.run_folder(spark, 'wearer_verification')}/templates")
 
 
 def rain_tomorrow(spark: SparkSession, data_dir: str, since: date = FORECASTS_FROM) -> DataFrame:
-    """Learn the chance of rain at each station from the days before."""
+    """The chance of a rain day at each station from ``since`` on, as of the day before, beside what happened."""
     return weather.forecast_rain(read_station_days(spark, data_dir), since, storage.run_folder(spark, "rain_tomorrow"))
 
 
 def temperature_forecast(spark: SparkSession, data_dir: str, since: date = FORECASTS_FROM) -> DataFrame:
-    """Forecast each station's mean temperature one day ahead."""
+    """Each station's mean temperature from ``since`` on, as forecast the day before, beside the measured one."""
     days = read_station_days(spark, data_dir, "tmin", "tmax")
     return weather.forecast_temperature(days, since, storage.run_folder(spark, "temperature_forecast"))
 
 
 def sunshine_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate sunshine hours where a station does not measure them, from its other readings."""
+    """Hours of sunshine for the station days that lack them, from humidity, rain and the range of temperature.
+
+    Every fifth day of the month is held out and returned too, to show the error.
+    """
     days = read_station_days(spark, data_dir, "tmin", "tmax")
-    return weather.estimate_sunshine(days, _is_held_out(F.dayofmonth("fecha")), storage.run_folder(spark, "sunshine_imputation"))
+    folder = storage.run_folder(spark, "sunshine_imputation")
+    return weather.estimate_sunshine(days, _is_held_out(F.dayofmonth("fecha")), folder)

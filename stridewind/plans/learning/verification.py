@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewind import storage
 from stridewind.operators.joins import lookup
 from stridewind.operators.medians import middle_values
 from stridewind.operators.series import in_blocks, with_neighbours
-from stridewind.plans.learning.activity import FEATURES, with_features
+from stridewind.plans.learning.activity import FEATURES, SQUARED_DISTANCE, with_features
 from stridewind.plans.motion.frames import FRAME
 from stridewind.plans.motion.samples import ACTIVITY
 
@@ -21,23 +21,26 @@ _WEARER_BLOCK_BITS = 20
 
 def enrol(training: DataFrame, path: str) -> DataFrame:
     """Save each wearer's mean features, and how much the features vary within wearers in that activity."""
+
+    def pooled_variance(name: str) -> Column:
+        return F.expr(f"(sum(scatter_{name}) + {_PRIOR_VARIANCE}D) / (sum(frames - 1) + 1) AS var_{name}")
+
     wearers = storage.materialize(
         training.groupBy(*_WEARER).agg(
             F.count("*").alias("frames"),
-            *(F.expr(f"avg({name}) AS at_{name}") for name in FEATURES),
+            *(F.expr(f"avg({name}) AS centre_{name}") for name in FEATURES),
             *(F.expr(f"var_pop({name}) * count(*) AS scatter_{name}") for name in FEATURES),
         )
     )
-    pooled = (F.expr(f"(sum(scatter_{name}) + {_PRIOR_VARIANCE}D) / (sum(frames - 1) + 1) AS var_{name}") for name in FEATURES)
-    templates = wearers.join(lookup(wearers.groupBy(*ACTIVITY).agg(*pooled)), ACTIVITY)
+    variances = wearers.groupBy(*ACTIVITY).agg(*map(pooled_variance, FEATURES))
+    templates = wearers.join(lookup(variances), ACTIVITY)
     return storage.save(templates.drop(*(f"scatter_{name}" for name in FEATURES)), path)
 
 
 def score_claims(probes: DataFrame, templates: DataFrame, claimed: str, name: str) -> DataFrame:
     """Add how well each frame fits the wearer in column ``claimed``: minus its Mahalanobis distance."""
-    distance = " + ".join(f"pow({feature} - at_{feature}, 2) / var_{feature}" for feature in FEATURES)
     joined = probes.join(templates.withColumnRenamed("usid", claimed), [*ACTIVITY, claimed])
-    return joined.selectExpr(*probes.columns, f"-sqrt({distance}) AS {name}")
+    return joined.selectExpr(*probes.columns, f"-sqrt({SQUARED_DISTANCE}) AS {name}")
 
 
 def _impostors(templates: DataFrame) -> DataFrame:

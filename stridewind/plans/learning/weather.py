@@ -19,12 +19,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridewind import storage
-from stridewind.plans.weather.days import PLAUSIBLE_TMED, RAIN_DAY, STATION_DAY
+from stridewind.operators.joins import lookup
+from stridewind.plans.weather.days import PLAUSIBLE_EXTREMES, PLAUSIBLE_TMED, RAIN_DAY, STATION_DAY
 
 log = logging.getLogger(__name__)
 
 # The values that each measure can really take. Any other counts as missing.
-_PLAUSIBLE = {"tmed": PLAUSIBLE_TMED, "tmin": (-60, 60), "tmax": (-60, 60), "prec": (0, 500), "hrmedia": (0, 100), "sol": (0, 24)}
+_PLAUSIBLE = {
+    "tmed": PLAUSIBLE_TMED,
+    "tmin": PLAUSIBLE_EXTREMES,
+    "tmax": PLAUSIBLE_EXTREMES,
+    "prec": (0, 500),
+    "hrmedia": (0, 100),
+    "sol": (0, 24),
+}
 _RIDGE = 1e-4
 
 
@@ -50,7 +58,8 @@ def _beside_province(days: DataFrame, value: Column, *kept: str) -> DataFrame:
     """The days with a value, as ``today``, beside its mean over the ``province`` on the same date."""
     rows = days.select(*STATION_DAY, "provincia", *kept, value.alias("today"), F.unix_date("fecha").alias("day_no"))
     rows = storage.materialize(rows.where("today IS NOT NULL"))
-    return rows.join(rows.groupBy("provincia", "fecha").agg(F.avg("today").alias("province")), ["provincia", "fecha"], "left")
+    provinces = rows.groupBy("provincia", "fecha").agg(F.avg("today").alias("province"))
+    return rows.join(lookup(provinces), ["provincia", "fecha"], "left")
 
 
 def _case_for_tomorrow(features: Column, label: Column) -> list[Column]:
@@ -82,7 +91,8 @@ def temperature_cases(days: DataFrame) -> DataFrame:
     )
     history = _beside_province(days, _plausible("tmed"), "tmin", "tmax")
     temperatures = _tomorrow("today").alias("tmed"), today.alias("previous_tmed")
-    return history.select(*_case_for_tomorrow(features, _tomorrow("today") - today), *temperatures).where("label IS NOT NULL")
+    change = _tomorrow("today") - today
+    return history.select(*_case_for_tomorrow(features, change), *temperatures).where("label IS NOT NULL")
 
 
 def sunshine_cases(days: DataFrame) -> DataFrame:
@@ -113,7 +123,8 @@ def fit_and_predict(cases: DataFrame, is_training: Column, estimator: Estimator,
     cases, labels = storage.materialize_measured(
         cases.withColumn("training", is_training), mean=F.avg(trained_on), vary=F.min(trained_on) < F.max(trained_on)
     )
-    cases = cases.withColumns({"features": array_to_vector(F.col("features")), "mean_label": F.lit(labels["mean"] or 0.0)})
+    mean_label = F.lit(labels["mean"] or 0.0)
+    cases = cases.withColumns({"features": array_to_vector(F.col("features")), "mean_label": mean_label})
     others = cases.where("NOT training")
     if not labels["vary"]:
         return others.withColumn("estimate", F.col("mean_label"))
@@ -157,7 +168,8 @@ def forecast_temperature(days: DataFrame, since: date, folder: str) -> DataFrame
 def estimate_sunshine(days: DataFrame, is_held_out: Column, folder: str) -> DataFrame:
     """Hours of sunshine for the days that lack them, and for the held-out days that show the error."""
     is_training = F.col("label").isNotNull() & ~is_held_out
-    cases = fit_and_predict(sunshine_cases(days), is_training, LinearRegression(regParam=0.01, solver="normal"), f"{folder}/model")
+    estimator = LinearRegression(regParam=0.01, solver="normal")
+    cases = fit_and_predict(sunshine_cases(days), is_training, estimator, f"{folder}/model")
     shortest, longest = (F.lit(float(hours)) for hours in _PLAUSIBLE["sol"])
     cases = cases.withColumn("estimate", F.least(F.greatest("estimate", shortest), longest))
     _report(cases, F.abs, F.col("mean_label"), f"{folder}/errors")

@@ -1,4 +1,8 @@
-"""The monitoring jobs, run over a folder of recorded tables with a stop and a restart on the way."""
+"""The monitoring jobs, run over a folder of recorded tables.
+
+Each streaming query replays its table with a stop and a restart on the way, and returns the table that
+the job leaves behind. No result depends on where the batches or the restart fall.
+"""
 
 from __future__ import annotations
 
@@ -9,19 +13,31 @@ from stridewind.plans.monitoring import resends, sliding, stations, topics, wear
 from stridewind.plans.monitoring.lateness import GraceCounter
 from stridewind.plans.motion.samples import SAMPLE, SERIES, accelerometers, complete, with_values
 from stridewind.schemas import AXES
-from stridewind.sources.feeds import MOTION_FEED, WEATHER_FEED
+from stridewind.sources.feeds import FEEDS
 from stridewind.sources.tables import read_for_parsing, read_table
 from stridewind.streaming.jobs import Job
 from stridewind.streaming.replay import Replay, play
 
-_ENVELOPE = ("msg_id", "arrival_ts")
+
+def _replay_samples(spark: SparkSession, data_dir: str, folder: str, *columns: str, waves: int = 2) -> Replay:
+    """The recorded motion samples, with only the named columns if there are any."""
+    samples = read_table(spark, data_dir, "motion_samples")
+    return Replay(samples.select("msg_id", *columns) if columns else samples, f"{folder}/topic", waves)
+
+
+def _replay_readings(spark: SparkSession, data_dir: str, folder: str, *columns: str) -> Replay:
+    readings = read_table(spark, data_dir, "weather_readings")
+    return Replay(readings.select("msg_id", "arrival_ts", *columns), f"{folder}/topic")
 
 
 def motion_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each wearer's newest sample per sensor, with a later message replacing an earlier one."""
+    """What every device last sent, for a live view of who is wearing what.
+
+    One row per sensor and wearer, null keys included: the message with the highest ``msg_id``, whole.
+    The table is compacted at the end, so replaced rows take no space.
+    """
     folder = storage.run_folder(spark, "motion_latest_upsert")
-    recorded = read_table(spark, data_dir, "motion_samples")
-    replay = Replay(recorded, f"{folder}/topic", waves=3)
+    replay = _replay_samples(spark, data_dir, folder, waves=3)
     job, table = wearers.latest_sample_job(replay.stream(), folder)
     play([replay], [job])
     table.compact()
@@ -29,50 +45,62 @@ def motion_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def motion_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop re-sent samples from the motion stream, so that nothing downstream counts them twice."""
+    """The motion stream with each sample only once, however often transport delivered it.
+
+    A sample is known by its sensor, wearer and device time, and its first message is kept unchanged.
+    Rows that lack one of the three are all kept.
+    """
     folder = storage.run_folder(spark, "motion_dedup_stream")
-    recorded = read_table(spark, data_dir, "motion_samples")
-    replay = Replay(recorded, f"{folder}/topic")
+    replay = _replay_samples(spark, data_dir, folder)
     job, table = resends.dedup_job(replay.stream(), folder)
     play([replay], [job])
     return table.read()
 
 
 def signal_stats_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep five-minute signal statistics that move forward every minute."""
+    """A smoother view of the signal than single minutes give: five-minute windows, one per minute.
+
+    One row per sensor, activity and window, with its messages, exact distinct wearers and magnitudes.
+    """
     folder = storage.run_folder(spark, "signal_stats_sliding")
-    recorded = read_table(spark, data_dir, "motion_samples").select(*_ENVELOPE, *SERIES, "action", *AXES)
-    replay = Replay(recorded, f"{folder}/topic")
+    replay = _replay_samples(spark, data_dir, folder, *SERIES, "action", *AXES, "arrival_ts")
     job, table = sliding.sliding_stats_job(replay.stream(), folder)
     play([replay], [job])
     return table.read()
 
 
 def activity_count_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count activity per minute with two minutes' grace, and set aside the messages that come later."""
+    """Per-minute activity counts that stop changing two minutes on, beside the count of what came too late.
+
+    One row per sensor, activity and minute. The late rows themselves go whole to a side table.
+    """
     folder = storage.run_folder(spark, "activity_count_late_rows")
-    recorded = read_table(spark, data_dir, "motion_samples")
-    replay = Replay(recorded, f"{folder}/topic")
+    replay = _replay_samples(spark, data_dir, folder)
     counter = GraceCounter(spark, folder)
     play([replay], [Job("grace_counts", replay.stream(), counter, folder)])
     return counter.counts.read()
 
 
 def wear_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each wearer's messages into sessions separated by silence."""
+    """When each wearer was online: their stretches of messages without a silence of over 30 seconds.
+
+    One row per session, with its first and last arrival, its messages, and its distinct sensors and labels.
+    """
     folder = storage.run_folder(spark, "wear_sessions")
-    recorded = read_table(spark, data_dir, "motion_samples").select(*_ENVELOPE, *SERIES, "action")
-    replay = Replay(recorded, f"{folder}/topic")
+    replay = _replay_samples(spark, data_dir, folder, *SERIES, "action", "arrival_ts")
     job, table = wearers.session_job(replay.stream(), folder, replay.clock())
     play([replay], [job])
     return table.read()
 
 
 def phone_watch_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each wearer's phone and watch minute by minute, to show missing devices and differing labels."""
+    """Whether a wearer's phone and watch both report, and report the same activity.
+
+    One row per wearer and minute, with each accelerometer's row count and commonest label. ``agree`` is
+    null where either device has no label.
+    """
     folder = storage.run_folder(spark, "phone_watch_agreement")
-    recorded = read_table(spark, data_dir, "motion_samples").select(*_ENVELOPE, *SERIES, "action")
-    replay = Replay(recorded, f"{folder}/topic")
+    replay = _replay_samples(spark, data_dir, folder, *SERIES, "action", "arrival_ts")
     phone, watch = replay.stream().where("sensor = 'phone_accel'"), replay.stream().where("sensor = 'watch_accel'")
     job, table = wearers.agreement_job(phone, watch, folder, replay.clock())
     play([replay], [job])
@@ -80,10 +108,13 @@ def phone_watch_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impact_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert for every hard impact, and mark those followed by stillness as possible falls."""
+    """Fall detection: every acceleration above 30 m/s², and whether the wearer then lay still.
+
+    One job drops re-sent samples, and a second one keeps an alert per impact current as the two seconds
+    after it come in.
+    """
     folder = storage.run_folder(spark, "impact_alerts")
-    recorded = read_table(spark, data_dir, "motion_samples").select("msg_id", *SAMPLE, *AXES)
-    replay = Replay(recorded, f"{folder}/topic")
+    replay = _replay_samples(spark, data_dir, folder, *SAMPLE, *AXES)
     readings = with_values(complete(accelerometers(replay.stream())), *SAMPLE).select(*SAMPLE, "msg_id", "magnitude")
     dedup, firsts = resends.dedup_job(readings, folder)
     job, table = wearers.impact_job(firsts.stream(), folder)
@@ -92,48 +123,66 @@ def impact_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the last known value of each measure per station, and show which stations have gone silent."""
+    """A station board: the newest value that each station has reported for every measure.
+
+    One row per station. It is ``silent`` if it lags more than ten minutes behind the newest station.
+    """
     folder = storage.run_folder(spark, "station_current_conditions")
-    recorded = read_table(spark, data_dir, "weather_readings").select(*_ENVELOPE, "indicativo", *stations.CONDITIONS)
-    replay = Replay(recorded, f"{folder}/topic")
+    replay = _replay_readings(spark, data_dir, folder, "indicativo", *stations.CONDITIONS)
     job, table = stations.conditions_job(replay.stream(), folder)
     play([replay], [job])
     return stations.with_silence(table.read())
 
 
 def province_running_rain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a running total of the rain reported per province through each day."""
+    """How much rain each province has reported since midnight UTC, minute by minute.
+
+    A redelivered message counts once, and a late one revises its minute and all later totals of its day.
+    """
     folder = storage.run_folder(spark, "province_running_rain")
-    recorded = read_table(spark, data_dir, "weather_readings").select(*_ENVELOPE, "provincia", "prec")
-    replay = Replay(recorded, f"{folder}/topic")
+    replay = _replay_readings(spark, data_dir, folder, "provincia", "prec")
     job, table = stations.running_rain_job(replay.stream(), folder)
     play([replay], [job])
     return table.read()
 
 
 def gust_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open a wind alert when a station's gusts get strong, and close it only once they have calmed."""
+    """Wind warnings that do not flicker: one opens at a gust of 15 m/s and closes only below 10.
+
+    One row per alert, with the readings that opened and closed it, its length and its peak.
+    """
     folder = storage.run_folder(spark, "gust_alerts")
-    recorded = read_table(spark, data_dir, "weather_readings").select(*_ENVELOPE, "indicativo", "racha")
-    replay = Replay(recorded, f"{folder}/topic")
+    replay = _replay_readings(spark, data_dir, folder, "indicativo", "racha")
     watch = stations.GustWatch(spark, folder)
     play([replay], [Job("gust_alerts", replay.stream(), watch, folder)])
     return watch.alerts.read()
 
 
 def feed_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor both topics' volume per minute, with silent minutes shown, to spot outages and backlogs."""
+    """Messages and bytes per topic and minute, in which an outage shows as zeros and a backlog as a peak.
+
+    Every minute from a topic's first to its last has a row, with the running total of messages.
+    """
     folder = storage.run_folder(spark, "feed_throughput")
     replays = {
-        name: Replay(read_table(spark, data_dir, f"{name}_messages"), f"{folder}/topics/{name}")
-        for name in ("motion", "weather")
+        feed.name: Replay(read_table(spark, data_dir, feed.table), f"{folder}/topics/{feed.name}") for feed in FEEDS
     }
     job, table = topics.throughput_job({name: replay.stream() for name, replay in replays.items()}, folder)
     play(list(replays.values()), [job])
     return topics.with_silent_minutes(table.read())
 
 
+def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each topic's messages come, from which to choose a deployment's ``--lateness``.
+
+    One row per topic and whole number of minutes, with the share of messages that waiting so long covers.
+    """
+    return topics.lateness_profile({feed.name: read_table(spark, data_dir, feed.table) for feed in FEEDS})
+
+
 def topic_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where a strict job, which fails on the first undecodable message, would stop on each topic."""
-    feeds = (MOTION_FEED, WEATHER_FEED)
-    return topics.strict_stops([(feed, read_for_parsing(spark, data_dir, f"{feed.name}_messages")) for feed in feeds])
+    """A dry run for ``--strict``: whether each topic decodes in full, and if not, how far a job would get.
+
+    One row per topic, with its bad messages, the first one's id and the number of messages before it.
+    """
+    return topics.strict_stops([(feed, read_for_parsing(spark, data_dir, feed.table)) for feed in FEEDS])

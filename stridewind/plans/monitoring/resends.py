@@ -16,16 +16,17 @@ def first_occurrences(samples: DataFrame) -> DataFrame:
 
     ``dropDuplicates`` would keep any one of a batch's copies, and shuffle them all. An aggregation does
     neither, but emits a key again whenever it recurs; so only keys seen in a single batch pass. A repeat
-    may come any time later, so state is kept for good. Rows that cannot be identified pass untouched.
+    may come any time later, so state is kept for good. A row that cannot be identified is its own key.
     """
-    identified = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in SAMPLE))
+    unidentified = F.expr(" OR ".join(f"{name} IS NULL" for name in SAMPLE))
+    marks = {"own_key": F.when(unidentified, F.col("msg_id")), "batch_time": F.current_timestamp()}
     is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    stamped = samples.where(identified).withColumn("batch_time", F.current_timestamp())
-    firsts = lowest_per_key(stamped, SAMPLE, "msg_id", is_new).where("is_new")
-    return firsts.select(*samples.columns).unionByName(samples.where(~identified))
+    firsts = lowest_per_key(samples.withColumns(marks), [*SAMPLE, "own_key"], "msg_id", is_new)
+    return firsts.where("is_new").select(*samples.columns)
 
 
 def dedup_job(samples: DataFrame, folder: str) -> tuple[Job, AppendTable]:
     """Append first occurrences to a table, which further jobs can read as a stream."""
-    table = AppendTable(samples.sparkSession, f"{folder}/tables/first_occurrences", samples.schema.toDDL(), max_layers=None)
+    path = f"{folder}/tables/first_occurrences"
+    table = AppendTable(samples.sparkSession, path, samples.schema.toDDL(), max_layers=None)
     return Job("first_occurrences", first_occurrences(samples), table, folder, mode="update"), table

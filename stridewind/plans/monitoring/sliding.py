@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from stridewind.functions.clock import MINUTE, arrival_minute
 from stridewind.functions.signal import magnitude, magnitude_area, pooled_mean
-from stridewind.operators.joins import join_groups
 from stridewind.plans.core.windows import WINDOW_KEYS
 from stridewind.sinks.tables import AppendTable, KeyedTable
 from stridewind.streaming.jobs import Job
@@ -25,6 +24,7 @@ SLIDING_STATS = f"{_KEYS}, sample_cnt bigint, unique_users bigint, {_MEASURES}"
 
 
 def wearer_minutes(samples: DataFrame) -> DataFrame:
+    """The count and magnitudes per sensor, activity, wearer and minute."""
     return samples.groupBy("sensor", "action", "usid", arrival_minute()).agg(
         F.count("*").alias("sample_cnt"),
         F.count(magnitude()).alias("complete_cnt"),
@@ -39,11 +39,10 @@ def _in_every_window(minutes: DataFrame) -> DataFrame:
     return minutes.withColumn("window_start", F.explode(F.array(*starts)))
 
 
-def refreshed_windows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The statistics of every window that holds one of the fresh :func:`wearer_minutes`."""
-    touched = _in_every_window(fresh.select(*WINDOW_KEYS)).distinct()
+def refreshed_windows(stored: DataFrame) -> DataFrame:
+    """The statistics of every window in which one of the stored :func:`wearer_minutes` is ``fresh``."""
     return (
-        join_groups(_in_every_window(stored), touched, WINDOW_KEYS, "semi")
+        _in_every_window(stored)
         .groupBy(*WINDOW_KEYS)
         .agg(
             F.sum("sample_cnt").alias("sample_cnt"),
@@ -51,11 +50,14 @@ def refreshed_windows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
             pooled_mean("complete_cnt", "avg_magnitude").alias("avg_magnitude"),
             F.max("max_magnitude").alias("max_magnitude"),
             pooled_mean("complete_cnt", "sma").alias("sma"),
+            F.bool_or("fresh").alias("fresh"),
         )
+        .where("fresh")
     )
 
 
 def sliding_stats_job(samples: DataFrame, folder: str) -> tuple[Job, KeyedTable]:
+    """Keep the sliding windows in a keyed table, revising those that a late sample falls in."""
     spark = samples.sparkSession
     table = KeyedTable(spark, f"{folder}/tables/sliding_stats", SLIDING_STATS, WINDOW_KEYS)
     minutes = AppendTable(spark, f"{folder}/state/wearer_minutes", WEARER_MINUTES)

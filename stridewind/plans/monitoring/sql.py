@@ -78,7 +78,8 @@ STATION_CURRENT_CONDITIONS = f"""
 
 PROVINCE_RUNNING_RAIN = f"""
     SELECT *, sum(prec_minute) OVER (PARTITION BY provincia, window_start::DATE ORDER BY window_start) AS prec_today
-    FROM (SELECT provincia, {MINUTE} AS window_start, coalesce(sum(prec), 0) AS prec_minute FROM {_READINGS} GROUP BY ALL)
+    FROM (SELECT provincia, {MINUTE} AS window_start, coalesce(sum(prec), 0) AS prec_minute
+          FROM {_READINGS} GROUP BY ALL)
 """
 
 GUST_ALERTS = f"""
@@ -109,9 +110,22 @@ FEED_THROUGHPUT = f"""
 
 TOPIC_STRICT_CHECK = f"""
     SELECT topic, count(msg_id) AS messages, count(reason) AS bad_messages, min(first_bad) AS first_bad_id,
-           count(msg_id) FILTER (first_bad IS NULL OR msg_id < first_bad) AS delivered_before, count(reason) = 0 AS passes
+           count(msg_id) FILTER (first_bad IS NULL OR msg_id < first_bad) AS delivered_before,
+           count(reason) = 0 AS passes
     FROM (VALUES ('motion'), ('weather')) topics(topic)
     LEFT JOIN (SELECT *, min(msg_id) FILTER (reason IS NOT NULL) OVER (PARTITION BY topic) AS first_bad
                FROM ({JUDGED_MESSAGES})) USING (topic)
     GROUP BY topic
 """
+
+FEED_LATENESS_PROFILE = """
+    SELECT topic, minutes_late, count(*) AS messages,
+           sum(count(*)) OVER (PARTITION BY topic ORDER BY minutes_late)
+           / sum(count(*)) OVER (PARTITION BY topic) AS covered_share
+    FROM (
+        SELECT topic, (max(arrival) OVER (PARTITION BY topic ORDER BY msg_id) - arrival + 59999999) // 60000000
+                      AS minutes_late
+        FROM (SELECT 'motion' AS topic, msg_id, epoch_us(arrival_ts) AS arrival FROM motion_messages
+              UNION ALL SELECT 'weather', msg_id, epoch_us(arrival_ts) FROM weather_messages))
+    GROUP BY topic, minutes_late
+"""

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridewind.functions.clock import DAY, arrival_minute, utc_date
-from stridewind.operators.joins import join_groups
 from stridewind.operators.running import running_sums
 from stridewind.sinks.base import BatchSink
 from stridewind.sinks.tables import AppendTable, KeyedTable, NewestRowTable
@@ -40,10 +39,12 @@ def last_known(readings: DataFrame) -> DataFrame:
     """Each station's last non-null value of every measure, by arrival time and then topic order."""
     order = F.struct("arrival_ts", "msg_id")
     latest = (F.max_by(name, F.when(F.col(name).isNotNull(), order)).alias(name) for name in CONDITIONS)
-    return readings.where("indicativo IS NOT NULL").groupBy("indicativo").agg(*latest, F.max("arrival_ts").alias("last_seen"))
+    last_seen = F.max("arrival_ts").alias("last_seen")
+    return readings.where("indicativo IS NOT NULL").groupBy("indicativo").agg(*latest, last_seen)
 
 
 def conditions_job(readings: DataFrame, folder: str) -> tuple[Job, KeyedTable]:
+    """Keep :func:`last_known` in a table keyed by station."""
     return upserting_job("current_conditions", last_known(readings), ["indicativo"], folder)
 
 
@@ -53,16 +54,14 @@ def with_silence(conditions: DataFrame, patience: timedelta = timedelta(minutes=
     return conditions.withColumn("silent", F.col("last_seen") + patience < newest)
 
 
-def _revised_totals(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The totals of each touched province and date from its first touched minute on; a date has 1,440."""
-    day = ["provincia", "date"]
-    date = utc_date("window_start").alias("date")
-    touched = fresh.groupBy("provincia", date).agg(F.min("window_start").alias("revised_from"))
-    minutes = stored.groupBy("provincia", date, "window_start").agg(F.sum("prec").alias("prec_minute"))
+def _revised_totals(stored: DataFrame) -> DataFrame:
+    """The totals of each province and date from its first ``fresh`` minute on. A date has 1,440 minutes."""
+    so_far = Window.partitionBy("provincia", utc_date("window_start")).orderBy("window_start")
     return (
-        join_groups(minutes, touched, day)
-        .withColumn("prec_today", F.sum("prec_minute").over(Window.partitionBy(*day).orderBy("window_start")))
-        .where("window_start >= revised_from")
+        stored.groupBy("provincia", "window_start")
+        .agg(F.sum("prec").alias("prec_minute"), F.bool_or("fresh").alias("fresh"))
+        .withColumns({"prec_today": F.sum("prec_minute").over(so_far), "revised": F.bool_or("fresh").over(so_far)})
+        .where("revised")
     )
 
 
@@ -125,7 +124,8 @@ class GustWatch(BatchSink):
         if not self._last_episodes.is_new():
             still_open = self._last_episodes.read().where("opened_id IS NOT NULL AND closed_id IS NULL")
             continued = still_open.join(usable.select("indicativo").distinct(), "indicativo", "semi")
-            readings = readings.union(continued.select("indicativo", "opened_id", "opened_at", "peak_racha", "readings"))
+            as_readings = continued.select("indicativo", "opened_id", "opened_at", "peak_racha", "readings")
+            readings = readings.union(as_readings)
         episodes = materialize(gust_episodes(readings, self.opens_at, self.closes_below))
         # The state goes last: a batch that is repeated after a failure must start from the old state.
         self.alerts.write(episodes.where("opened_id IS NOT NULL"), batch_id)

@@ -1,26 +1,31 @@
-"""The health of the topics: volume per minute, and where a strict consumer would stop."""
+"""The health of the topics: volume per minute, how late messages come, and where a strict consumer would stop."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridewind.functions.clock import DAY, MINUTE, arrival_minute, micros, period_start
+from stridewind.functions.numbers import floor_divide
 from stridewind.operators.joins import lookup, stacked
+from stridewind.operators.running import running_maximum
 from stridewind.sinks.tables import KeyedTable
 from stridewind.sources.feeds import Feed
 from stridewind.streaming.jobs import Job
 from stridewind.streaming.patterns import upserting_job
 
 
+def _named(topics: Mapping[str, DataFrame]) -> DataFrame:
+    return stacked(rows.withColumn("topic", F.lit(name)) for name, rows in topics.items())
+
+
 def throughput_job(topics: Mapping[str, DataFrame], folder: str) -> tuple[Job, KeyedTable]:
     """Keep the number of messages and of payload bytes per topic and minute."""
-    messages = stacked(rows.withColumn("topic", F.lit(name)) for name, rows in topics.items())
     volume = F.count("*").alias("messages"), F.sum(F.octet_length("payload")).alias("payload_bytes")
-    counts = messages.groupBy("topic", arrival_minute()).agg(*volume)
+    counts = _named(topics).groupBy("topic", arrival_minute()).agg(*volume)
     return upserting_job("throughput", counts, ["topic", "window_start"], folder)
 
 
@@ -36,7 +41,8 @@ def with_silent_minutes(counts: DataFrame) -> DataFrame:
     """
     day, first, last = F.col("day"), F.col("first"), F.col("last")
     spans = counts.groupBy("topic").agg(F.min("window_start").alias("first"), F.max("window_start").alias("last"))
-    daily = counts.groupBy("topic", period_start("window_start", DAY).alias("day")).agg(F.sum("messages").alias("that_day"))
+    days = counts.withColumn("day", period_start("window_start", DAY))
+    daily = days.groupBy("topic", "day").agg(F.sum("messages").alias("that_day"))
     earlier_days = Window.partitionBy("topic").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     today = F.sum("messages").over(Window.partitionBy("topic", "day").orderBy("window_start"))
     return (
@@ -47,11 +53,29 @@ def with_silent_minutes(counts: DataFrame) -> DataFrame:
         .withColumn("window_start", _every(MINUTE, F.greatest(first, day), F.least(last, day + (DAY - MINUTE))))
         .join(counts, ["topic", "window_start"], "left")
         .fillna(0, ["messages", "payload_bytes", "carried"])
-        .select("topic", "window_start", "messages", "payload_bytes", (F.col("carried") + today).alias("messages_so_far"))
+        .withColumn("messages_so_far", F.col("carried") + today)
+        .select("topic", "window_start", "messages", "payload_bytes", "messages_so_far")
+    )
+
+
+def lateness_profile(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """Per topic, how many messages came how many minutes late, and the share that such a wait would cover.
+
+    A message is as late as its ``arrival_ts`` lies behind the newest before it on the topic, rounded up.
+    """
+    envelopes = _named(topics).select("topic", "msg_id", "arrival_ts")
+    minutes_late = -floor_divide(F.unix_micros("arrival_ts") - F.unix_micros("newest"), micros(MINUTE))
+    shortest_first = Window.partitionBy("topic").orderBy("minutes_late")
+    total = F.sum("messages").over(shortest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (
+        running_maximum(envelopes, ["topic"], ["msg_id"], "arrival_ts", "newest")
+        .groupBy("topic", minutes_late.alias("minutes_late"))
+        .agg(F.count("*").alias("messages"))
+        .withColumn("covered_share", F.sum("messages").over(shortest_first) / total)
     )
 
 
-def strict_stops(topics: list[tuple[Feed, DataFrame]]) -> DataFrame:
+def strict_stops(topics: Sequence[tuple[Feed, DataFrame]]) -> DataFrame:
     """Per topic: its bad messages, the first of them, and how many a strict job delivers before it.
 
     Payloads are parsed once. The second pass reads only the ids.
@@ -67,7 +91,7 @@ def strict_stops(topics: list[tuple[Feed, DataFrame]]) -> DataFrame:
             for feed, messages in topics
         )
     )
-    ids = stacked(messages.selectExpr(f"'{feed.name}' AS topic", "msg_id") for feed, messages in topics)
+    ids = _named({feed.name: messages.select("msg_id") for feed, messages in topics})
     held_back = ids.join(faults, "topic").where("msg_id >= first_bad_id").groupBy("topic").count()
     return faults.join(held_back, "topic", "left").selectExpr(
         *faults.columns, "messages - coalesce(count, 0) AS delivered_before", "bad_messages = 0 AS passes"

@@ -76,34 +76,35 @@ def device_agreement(samples: DataFrame) -> DataFrame:
     )
 
 
-def agreement_job(phone: DataFrame, watch: DataFrame, folder: str, clock: Clock = RECORDED_CLOCK) -> tuple[Job, FileTable]:
+def agreement_job(
+    phone: DataFrame, watch: DataFrame, folder: str, clock: Clock = RECORDED_CLOCK
+) -> tuple[Job, FileTable]:
     """Append one final row per wearer and minute. Uniting the two streams spares a join's buffered rows."""
     columns = ("usid", "action", "arrival_ts")
     both = phone.selectExpr("'phone' AS device", *columns).unionByName(watch.selectExpr("'watch' AS device", *columns))
     return closing_job("device_agreement", device_agreement, with_values(both, "usid"), folder, clock)
 
 
-def impacts(readings: DataFrame, threshold: float = 30.0, still_range: float = 1.0, still_samples: int = 5) -> DataFrame:
+def impacts(
+    readings: DataFrame, threshold: float = 30.0, still_range: float = 1.0, still_samples: int = 5
+) -> DataFrame:
     """Each sample with a ``magnitude`` above ``threshold``, and whether stillness follows as after a fall.
 
     The aftermath runs from half a second to two seconds later. ``readings`` must hold no repeats. They
     are gathered per short block, so on a stream a late sample revises just the impacts near it.
     """
     settle, watch = SECOND // 2, 2 * SECOND
-    blocks = (
-        in_blocks(readings, "ts", after=watch, block_bits=_IMPACT_BLOCK_BITS)
-        .groupBy(*SERIES, "block")
-        .agg(
-            F.collect_list(F.struct("ts", "magnitude")).alias("trace"),
-            F.collect_list(F.when(F.col("own") & (F.col("magnitude") > threshold), F.struct("ts", "magnitude"))).alias("hits"),
-        )
-    )
+    sample, is_hit = F.struct("ts", "magnitude"), F.col("own") & (F.col("magnitude") > threshold)
     aftermath = F.filter("trace", lambda later: (later["ts"] - F.col("ts")).between(settle + 1, watch))["magnitude"]
-    is_still = (F.size("after") >= still_samples) & (F.array_max("after") - F.array_min("after") < still_range)
+    after_samples = F.size("after").cast("bigint")
+    is_still = (after_samples >= still_samples) & (F.array_max("after") - F.array_min("after") < still_range)
     return (
-        blocks.select(*SERIES, "trace", F.inline("hits"))
+        in_blocks(readings, "ts", after=watch, block_bits=_IMPACT_BLOCK_BITS)
+        .groupBy(*SERIES, "block")
+        .agg(F.collect_list(sample).alias("trace"), F.collect_list(F.when(is_hit, sample)).alias("hits"))
+        .select(*SERIES, "trace", F.inline("hits"))
         .withColumn("after", aftermath)
-        .select(*SAMPLE, "magnitude", F.size("after").cast("bigint").alias("after_samples"), is_still.alias("possible_fall"))
+        .select(*SAMPLE, "magnitude", after_samples.alias("after_samples"), is_still.alias("possible_fall"))
     )
 
 

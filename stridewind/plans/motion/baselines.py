@@ -1,8 +1,11 @@
-"""What magnitude is usual for a sensor and activity, judged so that extreme samples cannot sway it."""
+"""What magnitude is usual for a sensor and activity, judged so that extreme samples cannot sway it.
+
+Both methods take several passes. Each aggregates map-side, so a busy activity is spread over all tasks.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewind.operators.joins import join_groups, lookup, measured_lookup, stacked
@@ -12,19 +15,33 @@ from stridewind.storage import materialize
 
 # The median absolute deviation of a standard normal distribution.
 _NORMAL_MAD = 0.6745
+# Keeps rounding from clipping a value that lies exactly on the limit.
+_CLIP_TOLERANCE = 1e-9
 
 
 def outliers(samples: DataFrame, limit: float = 3.5) -> DataFrame:
     """The samples whose modified z-score, from their group's exact median and MAD, is beyond ``limit``."""
 
-    def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
-        medians = middle_values(rows, ACTIVITY, value).select(*ACTIVITY, F.col("median").alias(name))
-        return join_groups(rows, lookup(medians), ACTIVITY)
+    def with_median(rows: DataFrame, value: Column, name: str) -> DataFrame:
+        medians = middle_values(rows.withColumn("value", value), ACTIVITY, "value")
+        return join_groups(rows, lookup(medians.select(*ACTIVITY, F.col("median").alias(name))), ACTIVITY)
 
     excess = F.col("magnitude") - F.col("median_magnitude")
-    rows = with_median(complete(samples).select("msg_id", *ACTIVITY, "usid", "magnitude"), "magnitude", "median_magnitude")
-    rows = with_median(rows.withColumn("deviation", F.abs(excess)), "deviation", "mad").drop("deviation")
-    return rows.withColumn("score", F.try_divide(_NORMAL_MAD * excess, "mad")).where(F.abs("score") > limit)
+    return (
+        complete(samples)
+        .select("msg_id", *ACTIVITY, "usid", "magnitude")
+        .transform(with_median, F.col("magnitude"), "median_magnitude")
+        .transform(with_median, F.abs(excess), "mad")
+        .withColumn("score", F.try_divide(_NORMAL_MAD * excess, "mad"))
+        .where(F.abs("score") > limit)
+    )
+
+
+def _numbered_magnitudes(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A ``group_no`` for each sensor and activity, and a checkpoint of every ``magnitude`` under its number."""
+    rows = complete(samples)
+    groups = lookup(rows.select(*ACTIVITY).distinct().withColumn("group_no", F.monotonically_increasing_id()))
+    return groups, materialize(join_groups(rows, groups, ACTIVITY).select("group_no", "magnitude"))
 
 
 def clipped_baselines(samples: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
@@ -33,26 +50,28 @@ def clipped_baselines(samples: DataFrame, deviations: float = 3.0, max_passes: i
     What a group keeps is always an interval of magnitudes, so each pass carries only its two ends
     forward, and aggregates only the groups that still have something to discard.
     """
-    reach = deviations * F.col("baseline_std") + 1e-9
-    farthest = F.greatest(F.col("highest") - F.col("baseline_mean"), F.col("baseline_mean") - F.col("lowest"))
-    values = materialize(complete(samples).select(*ACTIVITY, "magnitude"))
-    remaining, settled = values, []
-    for passes in range(max_passes + 1):
-        summary = remaining.groupBy(*ACTIVITY).agg(
-            (F.max("samples") if passes else F.count("*")).alias("samples"),
-            F.count("*").alias("kept"),
-            F.lit(passes).alias("rounds"),
-            F.avg("magnitude").alias("baseline_mean"),
-            F.stddev_pop("magnitude").alias("baseline_std"),
-            F.min("magnitude").alias("lowest"),
-            F.max("magnitude").alias("highest"),
-        )
-        clips = (farthest > reach) & (F.col("rounds") < max_passes)
-        summary, found = measured_lookup(summary, clipping=F.count_if(clips))
-        settled.append(summary.where(~clips).drop("lowest", "highest"))
+    magnitude, mean = F.col("magnitude"), F.col("baseline_mean")
+    lowest, highest = F.col("lowest"), F.col("highest")
+    reach = deviations * F.col("baseline_std") + _CLIP_TOLERANCE
+    clips = (F.greatest(highest - mean, mean - lowest) > reach) & (F.col("rounds") < max_passes)
+    stays = magnitude.between(lowest, highest) & (F.abs(magnitude - mean) <= reach)
+    measures = [
+        F.count("*").alias("kept"),
+        (F.max("rounds") + 1).alias("rounds"),
+        F.avg(magnitude).alias("baseline_mean"),
+        F.stddev_pop(magnitude).alias("baseline_std"),
+        F.min(magnitude).alias("lowest"),
+        F.max(magnitude).alias("highest"),
+    ]
+
+    groups, magnitudes = _numbered_magnitudes(samples)
+    remaining, passes = magnitudes.withColumn("rounds", F.lit(-1)), []
+    while True:
+        summary, found = measured_lookup(remaining.groupBy("group_no").agg(*measures), clipping=F.count_if(clips))
+        passes.append(summary)
         if not found["clipping"]:
             break
-        inside = F.col("magnitude").between(F.col("lowest"), F.col("highest"))
-        near = F.abs(F.col("magnitude") - F.col("baseline_mean")) <= reach
-        remaining = join_groups(values, summary.where(clips), ACTIVITY).where(inside & near)
-    return stacked(settled)
+        remaining = magnitudes.join(summary.where(clips), "group_no").where(stays)
+    last_pass = (F.max_by(name, "rounds").alias(name) for name in ("kept", "rounds", "baseline_mean", "baseline_std"))
+    baselines = stacked(passes).groupBy("group_no").agg(F.max("kept").alias("samples"), *last_pass)
+    return groups.join(baselines, "group_no").drop("group_no")

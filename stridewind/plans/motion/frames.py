@@ -15,6 +15,9 @@ FRAME = [*SERIES, "action", "frame_no"]
 FRAME_LENGTH = 2 * SECOND
 FRAME_SAMPLES = 10
 
+# The measures that tell how a device is held, and how much it moves.
+POSTURE_AND_SPREAD = [f"{measure}_{axis}" for measure in ("mean", "std") for axis in AXES]
+
 # The rhythms to look for, in hertz: quarter steps up to what ten samples a second can show.
 FREQUENCIES = tuple(quarter / 4 for quarter in range(1, 20))
 

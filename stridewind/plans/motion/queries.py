@@ -1,11 +1,15 @@
-"""The motion analyses, run over a folder of recorded tables."""
+"""The motion analyses, run over the table ``motion_samples`` in a folder of recorded tables.
+
+Reports on the feed count every message and go by its time of arrival. Analyses of a recording, which is
+one sensor of one wearer, take each sample once and go by the device's own clock.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridewind import storage
-from stridewind.plans.motion import baselines, frames, recordings, signals, similarity, sketches, summaries
+from stridewind.plans.motion import baselines, exertion, frames, recordings, signals, similarity, sketches, summaries
 from stridewind.sources.tables import read_table
 
 
@@ -14,106 +18,149 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly signal statistics with subtotals per activity, per sensor and overall, for drill-down."""
+    """Messages, wearers and magnitudes at four levels of detail, so that a dashboard can zoom in.
+
+    ``level`` is total, sensor, action or hour. A wearer counts once in each row, subtotals included.
+    """
     return summaries.signal_rollup(_samples(spark, data_dir))
 
 
 def activity_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each activity's share and rank per sensor and minute, and its change from the minute before."""
+    """Which activities dominate each sensor's feed, minute by minute, and which are rising or falling.
+
+    One row per sensor, activity and minute, with its count, share, rank and change since the minute before.
+    """
     return summaries.activity_shares(_samples(spark, data_dir))
 
 
 def wearer_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coverage and intensity per wearer and activity, with the four sensors side by side."""
+    """Which sensors recorded each wearer doing each activity, for how many minutes and how vigorously."""
     return summaries.wearer_profiles(_samples(spark, data_dir))
 
 
 def magnitude_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of signal magnitude per sensor and activity."""
+    """Magnitudes in bins of 0.5 per sensor and activity, with cumulative shares, for choosing thresholds."""
     return summaries.magnitude_bins(_samples(spark, data_dir))
 
 
 def magnitude_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The samples whose magnitude is far from what is usual for their sensor and activity."""
+    """Shocks and glitches: the messages whose modified z-score for their sensor and activity exceeds 3.5.
+
+    The score rests on the exact median and median absolute deviation, which outliers cannot inflate.
+    """
     return baselines.outliers(_samples(spark, data_dir))
 
 
 def magnitude_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The normal magnitude per sensor and activity, found by repeatedly discarding extreme samples."""
+    """The mean and deviation of magnitude per sensor and activity once the extremes are out of the way.
+
+    Samples beyond three deviations are discarded until none is left, ten times at most.
+    """
     return baselines.clipped_baselines(_samples(spark, data_dir))
 
 
 def sampling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's sampling interval, and how many samples transport lost or repeated."""
+    """How well transport served each recording: its median interval, repeats, pauses and lost samples.
+
+    An interval of over five seconds is a pause. A shorter one of over 1.5 medians has lost samples.
+    """
     return recordings.sampling_report(_samples(spark, data_dir))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a sensor froze and kept reporting the same reading."""
+    """Frozen sensors: one row per run of five or more consecutive samples with identical axes."""
     return recordings.frozen_stretches(_samples(spark, data_dir))
 
 
 def activity_bouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each wearer's recording, cut into uninterrupted bouts of one activity."""
+    """A diary of each recording: one row per bout, which ends when the label changes or five seconds go by."""
     return recordings.bouts(_samples(spark, data_dir))
 
 
 def activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which activity follows which, per sensor."""
+    """Each sensor's transition matrix: how often, and how likely, one labelled activity gives way to another."""
     return recordings.transitions(_samples(spark, data_dir))
 
 
 def accel_gyro_align(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six-axis readings: every accelerometer sample with the same device's nearest gyroscope sample."""
+    """Six-axis readings for sensor fusion: each acceleration with its device's rotation nearest in time.
+
+    The gyroscope's columns are null if it has no sample within a tenth of a second.
+    """
     return signals.six_axis_readings(_samples(spark, data_dir))
 
 
 def motion_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jittered recordings of different rates, on one even grid of ten samples a second."""
+    """Every recording at exactly 10 Hz, as filters and comparisons between devices need.
+
+    Values are interpolated linearly. A gap of over half a second stays empty.
+    """
     return signals.resampled(_samples(spark, data_dir))
 
 
 def gravity_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Body movement in the accelerometer signals, separated from gravity."""
+    """The wearer's own acceleration: each accelerometer sample minus the mean of the two seconds around it."""
     return signals.body_acceleration(_samples(spark, data_dir))
 
 
 def step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Steps per wearer, device and activity, counted from peaks in acceleration."""
+    """A pedometer: samples, peaks and steps per accelerometer, wearer and activity.
+
+    A step is a peak above 11 m/s² that comes at least 0.3 seconds after the last step.
+    """
     return signals.steps(_samples(spark, data_dir))
 
 
+def activity_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each wearer was sedentary, or lightly, moderately or vigorously active, whatever the labels say."""
+    return exertion.time_by_intensity(_samples(spark, data_dir))
+
+
+def accelerometer_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which accelerometers need calibrating: each one's magnitude at rest, against standard gravity."""
+    return exertion.gain_errors(_samples(spark, data_dir))
+
+
 def signal_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traces reduced to four values a second, so that long recordings plot without losing peaks."""
+    """Recordings thinned for charts: the first, last, lowest and highest magnitude of every second."""
     return frames.downsampled(_samples(spark, data_dir))
 
 
 def motion_frame_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signal statistics per wearer over two-second frames of device time."""
+    """The features that the models build on: means, deviations and ranges per two seconds of a recording.
+
+    A frame holds one activity, and needs at least ten samples.
+    """
     return frames.frame_stats(_samples(spark, data_dir))
 
 
 def dominant_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main rhythm of movement in each four-second stretch of a recording."""
+    """Cadence: the strongest frequency from 0.25 to 4.75 Hz in every four seconds, and how much it stands out."""
     return frames.dominant_frequencies(_samples(spark, data_dir))
 
 
 def unique_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct wearers per minute, per hour and overall, estimated from small stored sketches."""
+    """Estimated distinct wearers per sensor and activity, by minute, by hour and overall.
+
+    A small sketch per minute is stored, and all three levels are read from those sketches alone.
+    """
     path = f"{storage.run_folder(spark, 'unique_users_approx')}/sketches"
     return sketches.wearer_estimates(storage.save(sketches.wearer_sketches(_samples(spark, data_dir)), path))
 
 
 def magnitude_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and upper percentiles of magnitude per sensor, activity and hour."""
+    """Estimated 50th, 95th and 99th percentiles of magnitude per sensor, activity and hour, in one pass."""
     return sketches.magnitude_quantiles(_samples(spark, data_dir))
 
 
 def heavy_wearers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wearers who flood a sensor's feed, found without keeping a count for everyone."""
+    """Shared accounts and runaway devices: the wearers who send about 3% or more of a sensor's messages."""
     return sketches.heavy_wearers(_samples(spark, data_dir))
 
 
 def similar_wearers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each wearer and activity, the five other wearers who move most alike."""
+    """Each wearer's five nearest peers per accelerometer and activity, by the means and deviations of the axes.
+
+    An estimate would do for this purpose, but the search is exact.
+    """
     return similarity.similar_wearers(_samples(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridewind.functions.signal import magnitude
-from stridewind.operators.joins import lookup
+from stridewind.operators.joins import lookup, stacked
 from stridewind.operators.medians import middle_values
 from stridewind.operators.series import block_window, in_blocks, runs, with_neighbours
 from stridewind.plans.motion.samples import SAMPLE, SECOND, SERIES, complete, sample_blocks, with_values
@@ -18,29 +18,41 @@ PAUSE = 5 * SECOND
 _LONGEST_INTERVAL = 2**63 - 1
 
 
+def _intervals(samples: DataFrame) -> DataFrame:
+    """One row per distinct sample, with the ``interval`` since the one before, null for a series' first.
+
+    The first sample of each block also tells how many rows, repeats included, were ``received`` for it.
+    """
+    by_time = Window.partitionBy("block", *SERIES).orderBy("ts")
+    within = sample_blocks(samples).withColumn("previous", F.lag("ts").over(by_time)).where("previous IS NOT NULL")
+    extents = (
+        in_blocks(with_values(samples, *SAMPLE), "ts")
+        .groupBy("block", *SERIES)
+        .agg(F.min("ts").alias("ts"), F.max("ts").alias("last_ts"), F.count("*").alias("received"))
+    )
+    between = with_neighbours(materialize(extents), SERIES, "ts", "last_ts")
+    elapsed = F.coalesce(F.try_subtract("ts", "previous"), F.lit(_LONGEST_INTERVAL))
+    interval = F.when(F.col("previous").isNotNull(), elapsed)
+    return stacked([within, between]).select(*SERIES, interval.alias("interval"), "received")
+
+
 def sampling_report(samples: DataFrame, pause: int = PAUSE) -> DataFrame:
     """Each series' usual sampling interval, and how many samples were repeated or lost on the way."""
-    times = with_values(samples, *SAMPLE).groupBy(*SAMPLE).agg((F.count("*") - 1).alias("repeats"))
-    elapsed = F.coalesce(F.try_subtract("ts", "previous"), F.lit(_LONGEST_INTERVAL))
-    intervals = materialize(
-        with_neighbours(in_blocks(times, "ts"), SERIES, "ts", "ts")
-        .groupBy(*SERIES, F.when(F.col("previous").isNotNull(), elapsed).alias("interval"))
-        .agg(F.count("*").alias("samples"), F.sum("repeats").alias("repeats"))
-    )
-    medians = middle_values(intervals, SERIES, "interval", weight="samples").selectExpr(*SERIES, "lower AS usual")
-    interval, usual, occurrences = F.col("interval"), F.col("usual"), F.col("samples")
+    intervals = materialize(_intervals(samples))
+    medians = middle_values(intervals, SERIES, "interval").selectExpr(*SERIES, "lower AS usual")
+    interval, usual = F.col("interval"), F.col("usual")
     is_gap = (interval <= pause) & (interval > 1.5 * usual)
     missed = F.call_function("div", 2 * interval + usual, 2 * usual) - 1
     return (
         intervals.join(lookup(medians), SERIES, "left")
         .groupBy(*SERIES)
         .agg(
-            F.sum(occurrences).alias("samples"),
-            F.sum("repeats").alias("repeats"),
+            F.count("*").alias("samples"),
+            (F.sum("received") - F.count("*")).alias("repeats"),
             F.max(usual).alias("median_interval"),
-            F.sum(F.when(interval > pause, occurrences).otherwise(0)).alias("pauses"),
-            F.sum(F.when(is_gap, occurrences).otherwise(0)).alias("gaps"),
-            F.sum(F.when(is_gap, occurrences * missed).otherwise(0)).alias("lost_samples"),
+            F.count_if(interval > pause).alias("pauses"),
+            F.count_if(is_gap).alias("gaps"),
+            F.sum(F.when(is_gap, missed).otherwise(0)).alias("lost_samples"),
         )
     )
 

@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewind.functions.signal import magnitude
-from stridewind.operators.series import block_window, in_blocks, with_neighbours
+from stridewind.operators.joins import stacked
+from stridewind.operators.series import (
+    at_block_edge,
+    block_window,
+    in_blocks,
+    neighbours_across_blocks,
+    neighbours_in_block,
+)
 from stridewind.operators.spacing import spaced_events
 from stridewind.plans.motion.samples import (
     SAMPLE,
@@ -88,15 +95,21 @@ def steps(samples: DataFrame, threshold: float = 11.0, min_interval: int = 3 * S
     readings = sample_blocks(complete(accelerometers(samples)), "action", "magnitude")
     level = F.col("magnitude")
     is_peak = (level > threshold) & (level > F.col("previous")) & (level >= F.col("following"))
-    # Each peak keeps a row of its own, with its time; all other samples are only counted.
+    # Peaks and the edges of blocks keep a row of their own. All other samples are only counted.
+    single = F.when(is_peak | at_block_edge(), F.struct("ts", "magnitude", "previous", "following"))
     tallies = materialize(
-        with_neighbours(readings, SERIES, "ts", "magnitude")
-        .groupBy(*SERIES, "action", F.when(is_peak, F.col("ts")).alias("peak_ts"))
+        neighbours_in_block(readings, SERIES, "ts", "magnitude")
+        .groupBy("block", *SERIES, "action", single.alias("single"))
         .agg(F.count("*").alias("samples"))
     )
-    peaks = spaced_events(tallies.where("peak_ts IS NOT NULL"), SERIES, "peak_ts", min_interval)
+    singles = tallies.where("single IS NOT NULL").select(*SERIES, "action", "single.*")
+    peaks = neighbours_across_blocks(singles, SERIES, "ts", "magnitude").where(is_peak).select(*SAMPLE, "action")
     return (
-        peaks.unionByName(tallies.where("peak_ts IS NULL"), allowMissingColumns=True)
+        stacked([tallies, spaced_events(peaks, SERIES, "ts", min_interval)])
         .groupBy(*SERIES, "action")
-        .agg(F.sum("samples").alias("samples"), F.count("peak_ts").alias("peaks"), F.count_if("accepted").alias("step_count"))
+        .agg(
+            F.sum("samples").alias("samples"),
+            F.count("accepted").alias("peaks"),
+            F.count_if("accepted").alias("step_count"),
+        )
     )

@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridewind.operators.nearest import nearest_neighbours
-from stridewind.plans.motion.frames import frame_measures
+from stridewind.plans.motion.frames import POSTURE_AND_SPREAD, frame_measures
 from stridewind.plans.motion.samples import ACTIVITY, accelerometers, with_values
 from stridewind.schemas import AXES
 
-# How a device is held, and how much it moves.
-POSTURE_AND_SPREAD = [f"{measure}_{axis}" for measure in ("mean", "std") for axis in AXES]
-
 
 def similar_wearers(samples: DataFrame, count: int = 5, min_samples: int = 20) -> DataFrame:
     """For each wearer, accelerometer and activity, the wearers with the nearest axis means and deviations."""

@@ -27,11 +27,12 @@ def wearer_sketches(samples: DataFrame) -> DataFrame:
 def wearer_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct wearers per minute, per hour and overall, from :func:`wearer_sketches` alone."""
     starts = {"minute": F.col("window_start"), "hour": period_start("window_start", HOUR), "all": F.lit(None)}
-    periods = F.array(*(F.struct(F.lit(level).alias("level"), at.alias("period_start")) for level, at in starts.items()))
+    periods = (F.struct(F.lit(level).alias("level"), at.alias("period_start")) for level, at in starts.items())
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("wearers"))
     return (
-        sketches.select("*", F.inline(periods))
+        sketches.select("*", F.inline(F.array(*periods)))
         .groupBy("level", *ACTIVITY, "period_start")
-        .agg(F.sum("sample_cnt").alias("sample_cnt"), F.hll_sketch_estimate(F.hll_union_agg("wearers")).alias("unique_users"))
+        .agg(F.sum("sample_cnt").alias("sample_cnt"), estimate.alias("unique_users"))
     )
 
 

@@ -69,7 +69,8 @@ MAGNITUDE_OUTLIERS = f"""
 
 _CLIPPING_PASSES = ", ".join(
     f"""pass{number} AS (
-        SELECT sensor, action, m, samples, passes + (count(*) OVER (PARTITION BY sensor, action) < size)::INTEGER AS passes
+        SELECT sensor, action, m, samples,
+               passes + (count(*) OVER (PARTITION BY sensor, action) < size)::INTEGER AS passes
         FROM (SELECT *, count(*) OVER alike AS size FROM pass{number - 1} WINDOW alike AS (PARTITION BY sensor, action)
               QUALIFY abs(m - avg(m) OVER alike) <= 3 * stddev_pop(m) OVER alike + 1e-9))"""
     for number in range(1, 11)
@@ -208,3 +209,21 @@ SIMILAR_WEARERS_APPROX = f"""
           FROM profiles a JOIN profiles b USING (sensor, action) WHERE a.usid <> b.usid)
     QUALIFY place <= 5
 """
+
+ACTIVITY_INTENSITY = f"""
+    SELECT sensor, usid,
+           CASE WHEN enmo < 0.045 THEN 'sedentary' WHEN enmo < 0.1 THEN 'light' WHEN enmo < 0.43 THEN 'moderate'
+                ELSE 'vigorous' END AS intensity,
+           2 * count(*) AS seconds, avg(enmo) AS mean_enmo
+    FROM (SELECT sensor, usid, avg(greatest(m / 9.80665 - 1, 0)) AS enmo
+          FROM {DISTINCT_COMPLETE} WHERE {ACCELEROMETER}
+          GROUP BY sensor, usid, {_period(2_000_000_000)} HAVING count(*) >= 10)
+    GROUP BY ALL
+"""
+
+ACCELEROMETER_CALIBRATION = f"""
+    SELECT sensor, usid, count(*) AS still_frames, sum(samples * avg_magnitude) / sum(samples) AS resting_magnitude,
+           resting_magnitude / 9.80665 - 1 AS gain_error
+    FROM (SELECT *, greatest(range_x, range_y, range_z) AS widest FROM ({MOTION_FRAME_STATS}))
+    WHERE {ACCELEROMETER} AND widest > 0 AND widest < 1 GROUP BY sensor, usid
+"""

@@ -21,8 +21,9 @@ from stridewind.sinks.tables import AppendTable, NewestRowTable
 
 STATION_DAY = ["indicativo", "fecha"]
 
-# Mean temperatures outside this range, in degrees Celsius, are typing or sensor faults.
+# Mean and extreme temperatures outside these ranges, in degrees Celsius, are typing or sensor faults.
 PLAUSIBLE_TMED = (-50, 60)
+PLAUSIBLE_EXTREMES = (-60, 60)
 # A day with at least this much precipitation, in millimetres, is a rain day.
 RAIN_DAY = 1.0
 

@@ -1,4 +1,7 @@
-"""The weather analyses, run over a folder of recorded tables."""
+"""The weather analyses, run over a folder of recorded tables.
+
+Most start from station days: the daily export, cleaned, with only the last row for each station and date.
+"""
 
 from __future__ import annotations
 
@@ -6,19 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewind import storage
-from stridewind.plans.weather import climate, stations, temperature
+from stridewind.plans.weather import climate, quality, stations, temperature
 from stridewind.plans.weather.days import StationDayTable, station_days
 from stridewind.sources.tables import read_for_parsing, read_table
 
 
 def read_station_days(spark: SparkSession, data_dir: str, *more_measures: str) -> DataFrame:
+    """The recorded export's station days, with any of its further measures as numbers."""
     return station_days(read_for_parsing(spark, data_dir, "weather_daily_cells"), *more_measures)
 
 
 def weather_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the daily export, in two loads, into one cleaned record per station and day."""
+    """The table of station days, built up from two loads of the export as a nightly merge would.
+
+    A later row replaces an earlier one whole. Rows without a station code or a real date are quarantined.
+    """
     cells = read_for_parsing(spark, data_dir, "weather_daily_cells")
-    halfway = read_table(spark, data_dir, "weather_daily_cells").agg(F.percentile_approx("row_no", 0.5, 100)).first()[0]
+    row_numbers = read_table(spark, data_dir, "weather_daily_cells").select("row_no")
+    halfway = row_numbers.agg(F.percentile_approx("row_no", 0.5, 100)).first()[0]
     in_first_load = F.col("row_no") <= (halfway or 0)
     table = StationDayTable(spark, storage.run_folder(spark, "weather_daily_merge"))
     table.merge(cells.where(in_first_load))
@@ -27,71 +35,101 @@ def weather_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the station register, with the period in which each name, province and altitude held."""
+    """A versioned station register, so that old readings can be joined to the station as it then was.
+
+    One row per stretch in which name, province and altitude stayed the same. The register is also written.
+    """
     path = f"{storage.run_folder(spark, 'station_history')}/stations"
     return storage.save(stations.versions(read_station_days(spark, data_dir)), path)
 
 
 def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How complete each station's record is, and its longest outage."""
+    """Which stations' records can be relied on: days reported and missed, and the longest outage of each."""
     return stations.completeness(read_station_days(spark, data_dir))
 
 
 def station_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes that one site has had through renamings and recodings, so its record reads as one."""
+    """The site that each station code belongs to, for following a record across changes of code or name.
+
+    Codes that ever shared a name and province, directly or in a chain, form a site named by its lowest code.
+    """
     return stations.sites(read_table(spark, data_dir, "weather_daily_cells"))
 
 
 def station_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much warmer or colder each station runs than its province, whichever days it reported."""
+    """Each station's own warmth against its province, fitted by least squares beside a level for every date.
+
+    Only stations with twenty plausible days take part.
+    """
     return stations.temperature_offsets(read_station_days(spark, data_dir))
 
 
+def weather_consistency_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station days that cannot be true, such as a mean above the maximum, each with the rule it breaks."""
+    return quality.consistency_faults(read_station_days(spark, data_dir, *quality.CHECKED_MEASURES))
+
+
+def province_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spelling of a province with its usual one, to reunite what case and accents split in the summaries."""
+    return quality.usual_spellings(read_table(spark, data_dir, "weather_daily_cells"))
+
+
 def temperature_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's daily temperature series, with its short holes filled."""
+    """Daily mean temperatures with holes of up to five days bridged by a straight line, and marked ``filled``."""
     return temperature.filled_series(read_station_days(spark, data_dir))
 
 
 def temperature_buddy_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The temperatures that disagree with the other stations of their province on the same day."""
+    """Suspect thermometers: readings over six degrees from their province's median for the day, at sea level."""
     return temperature.suspect_readings(read_station_days(spark, data_dir))
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's temperature against that station's normal for the calendar month."""
+    """How unusual each day was for its station and month of the year, in degrees and as a share of colder days.
+
+    With fewer than ten days to compare with, the measures are null.
+    """
     return temperature.anomalies(read_station_days(spark, data_dir))
 
 
+def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three or more days in a row whose highest temperature is in the top tenth of their station's record."""
+    return temperature.hot_spells(read_station_days(spark, data_dir, "tmax"))
+
+
 def lapse_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How temperature falls with altitude, per province and month of the year."""
+    """The cooling per kilometre of height, per province and month of the year, to estimate unmeasured places.
+
+    A line is fitted where there are thirty plausible days at two or more altitudes.
+    """
     return temperature.lapse_rates(read_station_days(spark, data_dir))
 
 
 def province_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The provincial weather summary by observation date instead of arrival minute."""
+    """Each province's readings, mean temperature, rain and top gust per day on which they were measured."""
     return climate.province_days(read_station_days(spark, data_dir))
 
 
 def station_monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's months: temperature, rain, sunshine, wind and heating demand."""
+    """The monthly climate bulletin per station: means, totals, top gust, rain days and heating degree days."""
     return climate.station_months(read_station_days(spark, data_dir))
 
 
 def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's long runs of days without rain."""
+    """Droughts: ten or more days in a row with under a millimetre of rain, and whether rain ended them."""
     return climate.long_dry_spells(read_station_days(spark, data_dir))
 
 
 def rolling_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's rainfall over the last 7 and 30 days and since the start of the year."""
+    """How wet it has been as of each station day: the past week, the past 30 days and the year so far."""
     return climate.rainfall_to_date(read_station_days(spark, data_dir))
 
 
 def province_gust_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five strongest gusts of each province and year, with where and when they blew."""
+    """Each province's wind records: the top five gusts of every year, with their station and date."""
     return climate.strongest_gusts(read_station_days(spark, data_dir))
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's wind frequency and strength by compass sector."""
+    """Where each station's wind comes from: share, mean speed and top gust for eight directions and variable wind."""
     return climate.wind_sectors(read_table(spark, data_dir, "weather_readings"))

@@ -16,6 +16,12 @@ WEATHER_DAILY_MERGE = f"""
     QUALIFY row_number() OVER (PARTITION BY indicativo, day ORDER BY row_no DESC) = 1
 """
 _DAYS = f"WITH days AS MATERIALIZED ({WEATHER_DAILY_MERGE})"
+_EXTREMES = dict.fromkeys(["tmin", "tmax", "presmin", "presmax"], "double")
+_DAYS_WITH_EXTREMES = f"""
+    WITH days AS MATERIALIZED (
+        SELECT * FROM ({WEATHER_DAILY_MERGE})
+        JOIN ({cleaned_cells("weather_daily_cells", "row_no", _EXTREMES)}) USING (row_no))
+"""
 
 STATION_HISTORY = f"""
     {_DAYS},
@@ -122,7 +128,8 @@ ROLLING_RAINFALL = f"""
 PROVINCE_GUST_RECORDS = f"""
     {_DAYS}
     SELECT provincia, year(fecha)::INTEGER AS obs_year,
-           (row_number() OVER (PARTITION BY provincia, obs_year ORDER BY racha DESC, fecha, indicativo))::INTEGER AS place,
+           (row_number() OVER (PARTITION BY provincia, obs_year
+                               ORDER BY racha DESC, fecha, indicativo))::INTEGER AS place,
            indicativo, nombre, fecha, racha
     FROM days WHERE racha IS NOT NULL QUALIFY place <= 5
 """
@@ -137,3 +144,32 @@ WIND_ROSE = """
     FROM (SELECT DISTINCT * FROM weather_readings)
     WHERE indicativo IS NOT NULL AND (dir BETWEEN 1 AND 36 OR dir = 99) GROUP BY 1, 2
 """
+
+HEAT_WAVES = f"""
+    {_DAYS_WITH_EXTREMES},
+    hot AS (
+        SELECT a.indicativo, a.fecha, a.tmax FROM days a JOIN days b USING (indicativo)
+        WHERE a.tmax BETWEEN -60 AND 60 AND b.tmax BETWEEN -60 AND 60
+        GROUP BY ALL HAVING 10 * count(*) FILTER (b.tmax < a.tmax) >= 9 * count(*))
+    SELECT indicativo, min(fecha) AS first_day, max(fecha) AS last_day, count(*) AS day_count, max(tmax) AS peak_tmax
+    FROM (SELECT *, fecha - (row_number() OVER by_date)::INTEGER AS spell FROM hot {_BY_DATE})
+    GROUP BY indicativo, spell HAVING count(*) >= 3
+"""
+
+WEATHER_CONSISTENCY_FAULTS = f"""
+    {_DAYS_WITH_EXTREMES}
+    SELECT indicativo, fecha, row_no, rule FROM (
+        SELECT *, 'minimum_above_maximum' AS rule FROM days WHERE tmin > tmax
+        UNION ALL SELECT *, 'mean_outside_extremes' FROM days WHERE tmed NOT BETWEEN tmin AND tmax
+        UNION ALL SELECT *, 'pressure_reversed' FROM days WHERE presmin > presmax
+        UNION ALL SELECT *, 'wind_above_gust' FROM days WHERE velmedia > racha
+        UNION ALL SELECT *, 'negative_rain' FROM days WHERE prec < 0
+        UNION ALL SELECT *, 'humidity_out_of_range' FROM days WHERE hrmedia < 0 OR hrmedia > 100
+        UNION ALL SELECT *, 'sunshine_out_of_range' FROM days WHERE sol < 0 OR sol > 24)
+"""
+
+PROVINCE_SPELLINGS = f"""
+    SELECT *, first_value(provincia) OVER (
+                  PARTITION BY lower(strip_accents(provincia)) ORDER BY row_count DESC, provincia) AS usual_spelling
+    FROM (SELECT provincia, count(*) AS row_count FROM ({WEATHER_CLEAN_CELLS}) WHERE provincia IS NOT NULL GROUP BY 1)
+"""

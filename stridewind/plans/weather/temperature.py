@@ -1,4 +1,4 @@
-"""Daily mean temperature: filling holes, checking stations against each other, anomalies and lapse rates."""
+"""Daily temperature: filling holes, checking stations against each other, anomalies, heat and lapse rates."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridewind.operators.medians import middle_values
-from stridewind.plans.weather.days import PLAUSIBLE_TMED, STATION_DAY
+from stridewind.plans.weather.days import PLAUSIBLE_EXTREMES, PLAUSIBLE_TMED, STATION_DAY
 from stridewind.storage import materialize
 
 # Degrees by which the standard atmosphere cools per metre of height.
@@ -43,10 +43,9 @@ def suspect_readings(days: DataFrame, tolerance: float = 6.0, min_stations: int
     medians = middle_values(readings, province_day, "sea_level").where(F.col("size") >= min_stations)
     return (
         readings.join(medians, province_day)
-        .selectExpr(
-            *STATION_DAY, "provincia", "tmed", "size AS stations", "median AS province_median", "sea_level - median AS deviation"
-        )
+        .withColumn("deviation", F.col("sea_level") - F.col("median"))
         .where(F.round(F.abs("deviation"), 6) > tolerance)
+        .selectExpr(*STATION_DAY, "provincia", "tmed", "size AS stations", "median AS province_median", "deviation")
     )
 
 
@@ -65,6 +64,28 @@ def anomalies(days: DataFrame, min_days: int = 10) -> DataFrame:
     )
 
 
+def hot_spells(days: DataFrame, percentile: int = 90, min_days: int = 3) -> DataFrame:
+    """Runs of consecutive days that each have a higher ``tmax`` than ``percentile`` percent of the station's days."""
+    coolest_first = Window.partitionBy("indicativo").orderBy("tmax")
+    measured = F.count("*").over(coolest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    by_date = Window.partitionBy("indicativo").orderBy("fecha")
+    return (
+        days.where(F.col("tmax").between(*PLAUSIBLE_EXTREMES))
+        .withColumn("is_hot", 100 * (F.rank().over(coolest_first) - 1) >= percentile * measured)
+        .where("is_hot")
+        .withColumn("spell", F.unix_date("fecha") - F.row_number().over(by_date))
+        .groupBy("indicativo", "spell")
+        .agg(
+            F.min("fecha").alias("first_day"),
+            F.max("fecha").alias("last_day"),
+            F.count("*").alias("day_count"),
+            F.max("tmax").alias("peak_tmax"),
+        )
+        .where(F.col("day_count") >= min_days)
+        .drop("spell")
+    )
+
+
 def lapse_rates(days: DataFrame, min_days: int = 30) -> DataFrame:
     """The least-squares line of temperature over altitude, per province and month of the year."""
     plausible = F.col("tmed").between(*PLAUSIBLE_TMED) & F.col("altitud").between(*PLAUSIBLE_ALTITUDE)

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 
 class Sink(ABC):
+    """A place that a stream can be sent to."""
+
     @abstractmethod
     def attach(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that sends the stream here."""
@@ -23,3 +27,14 @@ class BatchSink(Sink):
 
     def attach(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.foreachBatch(self.write)
+
+
+@dataclass(frozen=True)
+class Reshaped(BatchSink):
+    """Passes every batch through a transformation on its way to another sink."""
+
+    shape: Callable[[DataFrame], DataFrame]
+    target: BatchSink
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        self.target.write(self.shape(rows), batch_id)

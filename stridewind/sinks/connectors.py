@@ -6,7 +6,7 @@ delivered twice leaves the store as it was.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -32,17 +32,6 @@ class Connector(BatchSink):
         self.delivered += observation.get["count"]
 
 
-@dataclass(frozen=True)
-class Reshaped(BatchSink):
-    """Passes every batch through a transformation on its way to another sink."""
-
-    shape: Callable[[DataFrame], DataFrame]
-    target: BatchSink
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        self.target.write(self.shape(rows), batch_id)
-
-
 def index_documents(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """The columns under a ``doc_id`` of fixed length that tells null keys from empty ones."""
     return rows.select(F.sha2(F.to_json(F.struct(*keys), _KEY_TEXT), 256).alias("doc_id"), *columns)
@@ -66,7 +55,9 @@ def search_index(nodes: str, index: str, options: Mapping[str, str] | None = Non
     return Connector("es", {**identity, **address, **(options or {})})
 
 
-def document_collection(uri: str, database: str, collection: str, options: Mapping[str, str] | None = None) -> Connector:
+def document_collection(
+    uri: str, database: str, collection: str, options: Mapping[str, str] | None = None
+) -> Connector:
     """A MongoDB collection, for rows from :func:`store_documents`."""
     identity = {"operationType": "replace", "idFieldList": "_id", "convertJson": "any"}
     address = {"connection.uri": uri, "database": database, "collection": collection}

@@ -6,8 +6,10 @@ A table belongs to one writer and one checkpoint, because batch numbers start af
 from __future__ import annotations
 
 import threading
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +36,9 @@ class FileTable(Sink):
         return writer.format("parquet").option("path", self.path).partitionBy(*self.partition_by)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        """The committed rows; none if the job has never started."""
+        paths = [self.path] if storage.exists(self.spark, self.path) else []
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 class _Layer(NamedTuple):
@@ -53,15 +57,25 @@ class AppendTable(BatchSink):
 
     Beyond ``max_layers`` the newest layers are folded into one, along with every older layer that is
     not much larger than they are. With ``None`` nothing is folded, and the table can be streamed.
+    Folded layers stay on disk for ``retention``, so that queries already reading them can finish.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, max_layers: int | None = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        max_layers: int | None = 16,
+        retention: timedelta = timedelta(0),
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.max_layers = max_layers
+        self.retention = retention
         self._written: dict[_Layer, storage.NewFolder] = {}
+        self._expiring: list[tuple[float, storage.NewFolder]] = []
         self._lock = threading.RLock()
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -91,6 +105,7 @@ class AppendTable(BatchSink):
             self._fold(self.spark, self._layers())
 
     def read(self) -> DataFrame:
+        """The table's content as of now."""
         layers = self._layers()
         stored = self._scan(self.spark, layers)
         return (self._merge(stored) if len(layers) > 1 else stored).select(*self.columns)
@@ -100,6 +115,11 @@ class AppendTable(BatchSink):
         layers = [layer for layer in self._layers() if layer.first <= batch_id <= layer.last]
         return self._scan(self.spark, layers).where(F.col("_batch") == batch_id).select(*self.columns)
 
+    def read_marking(self, batch_id: int) -> DataFrame:
+        """All stored rows, with ``fresh`` true on those that one batch brought."""
+        is_fresh = (F.col("_batch") == batch_id).alias("fresh")
+        return self._scan(self.spark, self._layers()).select(*self.columns, is_fresh)
+
     def stream(self) -> DataFrame:
         """The table's rows as a stream, for a job that builds on this one."""
         if self.max_layers is not None:
@@ -148,8 +168,10 @@ class AppendTable(BatchSink):
         rows.write.parquet(folder.path)
         folder.commit(_Layer(first, last).name)
         for covered in [layer for layer in self._written if first <= layer.first and layer.last <= last]:
-            self._written.pop(covered).remove()
+            self._expiring.append((time.monotonic() + self.retention.total_seconds(), self._written.pop(covered)))
         self._written[_Layer(first, last)] = folder
+        while self._expiring and self._expiring[0][0] <= time.monotonic():
+            self._expiring.pop(0)[1].remove()
 
 
 class KeyedTable(AppendTable):
@@ -160,9 +182,16 @@ class KeyedTable(AppendTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], rank: str = "_batch", max_layers: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        rank: str = "_batch",
+        max_layers: int = 8,
+        retention: timedelta = timedelta(0),
     ):
-        super().__init__(spark, path, schema, max_layers)
+        super().__init__(spark, path, schema, max_layers, retention)
         self.keys = list(keys)
         self.rank = rank
 

@@ -28,6 +28,11 @@ class Feed:
     fields: Mapping[str, str]
     truncates: bool = False
 
+    @property
+    def table(self) -> str:
+        """The name of the table in which this feed's messages are recorded."""
+        return f"{self.name}_messages"
+
     def judge(self, messages: DataFrame) -> DataFrame:
         """Add the parsed ``record`` and whether it is ``decodable``."""
         sent = {name: "double" if self.truncates and kind == "int" else kind for name, kind in self.fields.items()}
@@ -52,3 +57,4 @@ class Feed:
 
 MOTION_FEED = Feed("motion", MOTION_FIELDS)
 WEATHER_FEED = Feed("weather", WEATHER_FIELDS, truncates=True)
+FEEDS = (MOTION_FEED, WEATHER_FEED)

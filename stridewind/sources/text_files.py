@@ -7,20 +7,42 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from stridewind import storage
-from stridewind.operators.joins import lookup
 
 log = logging.getLogger(__name__)
 
-_SCHEME_AND_HOST = "^[^:]+:(?://[^/]*)?"
+# By default Spark ignores a file that lands with a modification time a week behind the newest one's.
+_ANY_FILE_AGE = "36500d"
+
+# Turns a reader and its paths into rows with a ``value`` and Spark's file ``_metadata``.
+Scan = Callable[[DataFrameReader | DataStreamReader, str | list[str]], DataFrame]
+
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """One row per line. Large files are split over many tasks."""
+    return reader.text(paths)
+
+
+def scan_csv_records(delimiter: str, max_cells: int) -> Scan:
+    """One row per CSV record, which may hold line breaks inside quotes. Each file is read by one task."""
+    dialect = {"sep": delimiter, "escape": '"'}
+    cells = [f"cell_{index}" for index in range(max_cells)]
+
+    def scan(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+        records = reader.schema(", ".join(f"{cell} string" for cell in cells)).csv(paths, multiLine=True, **dialect)
+        return records.select("_metadata", F.to_csv(F.struct(*cells), dialect).alias("value"))
+
+    return scan
 
 
 def require_input(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` unless the file or folder exists."""
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"input not found: {path}")
 
@@ -39,17 +61,20 @@ def _without_wildcards(path: str) -> str:
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
 
-def _as_lines(scan: DataFrame, root: str) -> DataFrame:
-    depth = re.sub(_SCHEME_AND_HOST, "", storage.qualified(scan.sparkSession, root)).rstrip("/").count("/")
-    relative = F.regexp_replace("_metadata.file_path", f"{_SCHEME_AND_HOST}(?:/[^/]+){{0,{depth}}}/", "")
-    return scan.select(
-        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_path"),
+def _as_lines(scanned: DataFrame, root: str) -> DataFrame:
+    root_uri = storage.uri(scanned.sparkSession, root).rstrip("/")
+    relative = F.substr("_metadata.file_path", F.lit(len(root_uri) + 2))
+    decoded = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    return scanned.select(
+        F.when(F.col("_metadata.file_path").contains("%"), decoded).otherwise(relative).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.make_valid_utf8("value").alias("raw_line"),
     )
 
 
-def read_lines(spark: SparkSession, root: str, folders: Iterable[str] | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession, root: str, folders: Iterable[str] | None = None, scan: Scan = scan_lines
+) -> DataFrame:
     """The lines of a file or of all files below ``root``, or of those below some of its ``folders``.
 
     Returns ``file_path``, relative to the root, ``split_start`` and ``raw_line``, in which undecodable
@@ -59,26 +84,39 @@ def read_lines(spark: SparkSession, root: str, folders: Iterable[str] | None = N
     paths = [root] if folders is None else [f"{root}/{folder}" for folder in _present(spark, root, folders)]
     if not paths:
         return spark.range(0).selectExpr("string(id) AS file_path", "id AS split_start", "string(id) AS raw_line")
-    return _as_lines(spark.read.text([_without_wildcards(path) for path in paths], recursiveFileLookup=True), root)
+    reader = spark.read.option("recursiveFileLookup", True)
+    return _as_lines(scan(reader, [_without_wildcards(path) for path in paths]), root)
+
 
+def watch_lines(
+    spark: SparkSession,
+    root: str,
+    folders: Iterable[str] | None = None,
+    scan: Scan = scan_lines,
+    batch_bytes: int | None = None,
+) -> DataFrame:
+    """:func:`read_lines` as a stream that takes each file once, whole, when it lands below a folder.
 
-def watch_lines(spark: SparkSession, root: str, folders: Iterable[str] | None = None) -> DataFrame:
-    """:func:`read_lines` as a stream that takes each file once, whole, when it lands below a folder."""
+    With ``batch_bytes`` a backlog is worked off in batches of about that size.
+    """
     require_input(spark, root)
     pattern = _without_wildcards(root)
     if folders is not None:
         _present(spark, root, folders)
         pattern += "/{" + ",".join(folders) + "}"
-    return _as_lines(spark.readStream.text(pattern, recursiveFileLookup=True), root)
+    return _as_lines(scan(file_stream_reader(spark, batch_bytes), pattern), root)
+
+
+def file_stream_reader(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader for all files below a folder that takes at most about ``batch_bytes`` per batch."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)
 
 
-def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Turn freshly scanned lines into ``file_path``, ``line_no`` and ``raw_line``, without sorting them.
+def in_file_order(lines: DataFrame) -> DataFrame:
+    """Give freshly scanned lines a ``line_no`` that sorts as they stand in their file.
 
-    Large files stay split: each split numbers its own lines and adds the count of the splits before it.
+    It is a pair of the line's split and its place in the scan, so no file has to be counted through.
     """
-    scanned = storage.materialize(lines.withColumn("row_id", F.monotonically_increasing_id()))
-    through_split = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("split_start"))
-    shifts = scanned.groupBy("file_path", "split_start").agg((through_split - F.max("row_id")).alias("shift"))
-    numbered = scanned.join(lookup(shifts), ["file_path", "split_start"])
-    return numbered.selectExpr("file_path", "row_id + shift AS line_no", "raw_line")
+    place = F.struct("split_start", F.monotonically_increasing_id().alias("row_id"))
+    return lines.withColumn("line_no", place).drop("split_start")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewind import schemas, storage
+from stridewind.sources.text_files import file_stream_reader
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +32,9 @@ class Topic(Protocol):
         """Send recorded messages, keeping their ``msg_id`` and ``arrival_ts`` if the topic can."""
 
 
-class Parcel(NamedTuple):
+class StagedDelivery(NamedTuple):
+    """Messages that are written but not yet visible on their topic."""
+
     folder: storage.NewFolder
     messages: int
     last_id: int
@@ -41,18 +44,20 @@ class FolderTopic:
     """A topic kept as Parquet files, with one subfolder per delivery and one publishing process.
 
     A delivery appears all at once, and one whose label is already there is not made again. Its folder
-    is named ``<next free msg_id>-<label>``.
+    is named ``<next free msg_id>-<label>``. With ``batch_bytes`` consumers work off a backlog in batches
+    of about that size, which then need not follow ``msg_id``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str = schemas.MESSAGES):
+    def __init__(self, spark: SparkSession, path: str, schema: str = schemas.MESSAGES, batch_bytes: int | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.batch_bytes = batch_bytes
         self._lock = threading.RLock()
         storage.make_folder(spark, path)
 
     def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        return file_stream_reader(self.spark, self.batch_bytes).schema(self.schema).parquet(self.path)
 
     def read(self) -> DataFrame:
         """The messages published so far, as a static table."""
@@ -66,23 +71,23 @@ class FolderTopic:
 
     def append(self, messages: DataFrame, label: str | None = None) -> int:
         with self._lock:
-            return 0 if label in self._deliveries() else self.deliver(self.pack(messages), label)
+            return 0 if label in self._deliveries() else self.deliver(self.stage(messages), label)
 
-    def pack(self, messages: DataFrame) -> Parcel:
-        """Write messages where consumers do not see them yet."""
+    def stage(self, messages: DataFrame, file_rows: int = 0) -> StagedDelivery:
+        """Write messages where consumers do not see them yet, at most ``file_rows`` to a file unless that is 0."""
         messages, observation = storage.observed(messages, last_id=F.max("msg_id"))
         folder = storage.NewFolder(self.spark, self.path)
-        messages.write.parquet(folder.path)
+        messages.write.option("maxRecordsPerFile", file_rows).parquet(folder.path)
         found = observation.get
-        return Parcel(folder, found["count"], found["last_id"] or 0)
+        return StagedDelivery(folder, found["count"], found["last_id"] or 0)
 
-    def deliver(self, parcel: Parcel, label: str | None = None) -> int:
-        """Show packed messages to the consumers."""
+    def deliver(self, staged: StagedDelivery, label: str | None = None) -> int:
+        """Show staged messages to the consumers."""
         with self._lock:
-            next_id = max(0, parcel.last_id + 1, *self._deliveries().values())
-            parcel.folder.commit(f"{next_id:019d}-{label or uuid.uuid4().hex}")
-        log.info("published %d messages to %s", parcel.messages, self.path)
-        return parcel.messages
+            next_id = max(0, staged.last_id + 1, *self._deliveries().values())
+            staged.folder.commit(f"{next_id:019d}-{label or uuid.uuid4().hex}")
+        log.info("published %d messages to %s", staged.messages, self.path)
+        return staged.messages
 
     def _deliveries(self) -> dict[str, int]:
         names = (name.partition("-") for name in storage.children(self.spark, self.path))

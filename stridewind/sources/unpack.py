@@ -13,7 +13,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridewind import storage
@@ -36,9 +36,9 @@ def file_waves(lines: DataFrame, waves: int = 2) -> list[DataFrame]:
 
 
 def _with_header_in_every_piece(lines: DataFrame) -> DataFrame:
-    starts = lines.groupBy("file_path", "piece").agg(F.min(F.struct("line_no", "raw_line", "piece")).alias("first"))
-    headers = starts.groupBy("file_path").agg(F.min("first").alias("header"))
-    copies = starts.join(headers, "file_path").where("first.piece <> header.piece")
+    first_line = F.min(F.struct("line_no", "raw_line", "piece"))
+    header = F.min(first_line).over(Window.partitionBy("file_path"))
+    copies = lines.groupBy("file_path", "piece").agg(header.alias("header")).where("piece <> header.piece")
     return lines.unionByName(copies.select("file_path", "header.line_no", "header.raw_line", "piece"))
 
 
@@ -49,7 +49,7 @@ def unpack_lines(lines: DataFrame, root: str, headers: bool = False, piece_lines
     so a retried task or a job that watches the folder never sees half of one.
     """
     storage.make_folder(lines.sparkSession, root)
-    address = quote(re.sub("^s3a:", "s3:", storage.qualified(lines.sparkSession, root)), safe=":/@")
+    address = quote(re.sub("^s3a:", "s3:", storage.uri(lines.sparkSession, root)), safe=":/@%")
 
     def write_piece(piece: pa.Table) -> pa.Table:
         number = piece["piece"][0].as_py()

@@ -23,10 +23,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its scheme."""
+def uri(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme and with percent-escapes, as Spark reports file paths."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+    return _locate(spark, file_system.makeQualified(location).toString())[1].toUri().toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -76,13 +76,12 @@ class NewFolder:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stridewind-"))
-    return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not folder and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="stridewind-"))
+    return (folder or context.getCheckpointDir()).rstrip("/")
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
@@ -97,8 +96,18 @@ def save(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    return save(rows, run_folder(rows.sparkSession, "scratch"))
+    """Compute ``rows`` once and checkpoint them in the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_step(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` for a loop that joins its state to itself.
+
+    A checkpoint keeps the optimiser's size estimate, which such a loop squares at every step until
+    planning stalls. A written table starts again from its true size.
+    """
+    return save(rows, run_folder(rows.sparkSession, "step"))
 
 
 def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
@@ -112,3 +121,9 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     """Like :func:`materialize`, and also return the ``count`` and given aggregates of the same pass."""
     rows, observation = observed(rows, **measures)
     return materialize(rows), observation.get
+
+
+def materialize_measured_step(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize_measured` by way of :func:`materialize_step`."""
+    rows, observation = observed(rows, **measures)
+    return materialize_step(rows), observation.get

@@ -34,9 +34,10 @@ _STREAM_DEFAULTS = {
 }
 
 # Hadoop's local file system keeps checksums itself, and its default rename starts a process each time.
+_PLAIN_RENAMES = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 _LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_RENAMES,
 }
 
 _settings_lock = threading.Lock()
@@ -77,9 +78,10 @@ class Job:
     settings: dict[str, str] | None = None
 
     def start(self, **trigger) -> StreamingQuery:
+        """Start, or resume from the checkpoint. Takes the arguments of ``DataStreamWriter.trigger``."""
         spark = self.rows.sparkSession
         settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **_STREAM_DEFAULTS}
-        if storage.qualified(spark, self.folder).startswith("file:"):
+        if storage.uri(spark, self.folder).startswith("file:"):
             settings |= _LOCAL_DISK_DEFAULTS
         writer = self.sink.attach(self.rows).outputMode(self.mode).trigger(**trigger)
         with _defaults(spark, settings | (self.settings or {})):
@@ -92,6 +94,7 @@ class JobGroup:
     def __init__(self, jobs: Iterable[Job]):
         self.jobs = list(jobs)
         self.queries: dict[str, StreamingQuery] = {}
+        self._interrupted: set[str] = set()
 
     def start(self, interval: timedelta = timedelta(seconds=5)) -> None:
         """Run in the background, with a batch every ``interval``, until :meth:`stop`."""
@@ -137,8 +140,8 @@ class JobGroup:
         """Raise :class:`JobFailed` if a job has failed, or has met rows too late for their window."""
         self._raise_errors()
         for name, query in self.queries.items():
-            late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-            if late:
+            operators = (state for batch in query.recentProgress for state in batch.stateOperators)
+            if late := sum(state.numRowsDroppedByWatermark for state in operators):
                 self._halt()
                 raise JobFailed(name, f"{late} groups of rows came after their window had closed; allow more lateness")
 
@@ -149,8 +152,8 @@ class JobGroup:
         while time.monotonic() < deadline and self.is_running():
             for name, query in self.queries.items():
                 idle = not query.status["isTriggerActive"] and completed[name] is not None
-                if query.isActive and (idle or self._last_batch(query) != completed[name]):
-                    query.stop()
+                if idle or self._last_batch(query) != completed[name]:
+                    self._interrupt(name)
             time.sleep(0.05)
         self._halt()
         self.check()
@@ -170,7 +173,7 @@ class JobGroup:
     def _start(self, **trigger) -> None:
         if self.is_running():
             raise RuntimeError("the jobs are running already")
-        self.queries = {}
+        self.queries, self._interrupted = {}, set()
         for job in self.jobs:
             try:
                 self.queries[job.name] = job.start(**trigger)
@@ -186,10 +189,18 @@ class JobGroup:
 
     def _raise_errors(self) -> None:
         for name, query in self.queries.items():
-            if error := query.exception():
+            if name not in self._interrupted and (error := query.exception()):
                 self._halt()
                 raise JobFailed(name, error) from error
 
+    def _interrupt(self, name: str) -> None:
+        """Stop a job now. A batch that this cuts short is no failure: the next start repeats it."""
+        if self.queries[name].isActive:
+            self._interrupted.add(name)
+            self.queries[name].stop()
+
     def _halt(self) -> None:
-        for query in self.queries.values():
+        for name, query in self.queries.items():
+            self._interrupt(name)
+            # For a job that has just ended by itself, this waits until its checkpoint is free again.
             query.stop()

@@ -14,29 +14,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewind.session import background
-from stridewind.sources.topics import FolderTopic
+from stridewind.sources.topics import FolderTopic, StagedDelivery
 from stridewind.streaming.closing import Clock
 from stridewind.streaming.jobs import Job, JobGroup
 
+# Fewer rows than this are not worth a file, and so a consumer's task, of their own.
+_MIN_FILE_ROWS = 10_000
+
 
 class Replay:
-    """Recorded rows, cut by ``msg_id`` into waves of about equal size, and the topic that they go to."""
+    """Recorded rows, cut into waves that span equal ranges of ``msg_id``, and the topic that they go to."""
 
     def __init__(self, recorded: DataFrame, path: str, waves: int = 2):
+        spark = recorded.sparkSession
         self.recorded = recorded
         self.waves = waves
-        self.topic = FolderTopic(recorded.sparkSession, path, recorded.schema.toDDL())
-        self._cuts: list[int] = []
-        if waves > 1:
-            shares = [wave / waves for wave in range(1, waves)]
-            self._cuts = recorded.agg(F.percentile_approx("msg_id", shares, 100)).first()[0] or [0] * len(shares)
+        self.topic = FolderTopic(spark, path, recorded.schema.toDDL())
+        size, first, last = recorded.selectExpr("count(*)", "nvl(min(msg_id), 0)", "nvl(max(msg_id), 0)").first()
+        self._last_ids = [first + (last - first) * wave // waves for wave in range(1, waves)]
+        self._file_rows = max(size // (waves * spark.sparkContext.defaultParallelism) + 1, _MIN_FILE_ROWS)
 
     def stream(self) -> DataFrame:
         return self.topic.stream()
 
     def wave(self, number: int) -> DataFrame:
+        """The rows of one wave, counted from 0."""
         return self.recorded.where(self._through(number) & ~self._through(number - 1))
 
+    def stage(self, number: int) -> StagedDelivery:
+        """Write a wave out of the consumers' sight, in enough files to keep all cores busy."""
+        return self.topic.stage(self.wave(number), self._file_rows)
+
     def clock(self) -> Clock:
         """The recorded clock, with just enough lateness that no wave finds one of its windows closed."""
         overlap = F.lit(0)
@@ -47,23 +55,23 @@ class Replay:
         return Clock(lateness=timedelta(milliseconds=self.recorded.agg(overlap).first()[0] + 1))
 
     def _through(self, wave: int) -> Column:
-        if 0 <= wave < len(self._cuts):
-            return F.col("msg_id") <= self._cuts[wave]
+        if 0 <= wave < len(self._last_ids):
+            return F.col("msg_id") <= self._last_ids[wave]
         return F.lit(wave >= 0)
 
 
 def play(replays: Sequence[Replay], *stages: Sequence[Job]) -> None:
     """Run jobs over all waves, to the end of their input. A later stage may read an earlier one's output.
 
-    Later waves are written out of sight while the jobs work on the earlier ones.
+    Later waves are written while the jobs work on the earlier ones.
     """
     groups = [JobGroup(jobs) for jobs in stages]
     waves = range(max(replay.waves for replay in replays))
     with background(replays[0].recorded.sparkSession) as start:
-        parcels = [[start(partial(replay.topic.pack, replay.wave(wave))) for replay in replays] for wave in waves]
+        staged = [[start(partial(replay.stage, wave)) for replay in replays] for wave in waves]
         for wave in waves:
-            for replay, parcel in zip(replays, parcels[wave]):
-                replay.topic.deliver(parcel.result())
+            for replay, delivery in zip(replays, staged[wave]):
+                replay.topic.deliver(delivery.result())
             for group in groups:
                 if wave < waves[-1]:
                     group.drain()

@@ -21,15 +21,15 @@ from stridewind.sinks.tables import AppendTable
 
 @dataclass(frozen=True)
 class Rollup(BatchSink):
-    """``summarise(batch)`` gives summaries by ``window_start``; ``refresh(stored, fresh)`` the rows to upsert.
+    """``summarise(batch)`` gives summaries by ``window_start``, and ``refresh(stored)`` the rows to upsert.
 
-    ``stored`` holds the summaries within ``reach`` of the fresh ones, these included. Summaries lie
-    on disk in order of time, so Parquet statistics skip the rest of the history.
+    ``stored`` holds the batch's own summaries, marked ``fresh``, and the earlier ones within ``reach`` of
+    them. Summaries lie on disk in order of time, so Parquet statistics skip the rest of the history.
     """
 
     summarise: Callable[[DataFrame], DataFrame]
     summaries: AppendTable
-    refresh: Callable[[DataFrame, DataFrame], DataFrame]
+    refresh: Callable[[DataFrame], DataFrame]
     target: BatchSink
     reach: timedelta = timedelta(0)
 
@@ -40,5 +40,5 @@ class Rollup(BatchSink):
         if first is None:
             return
         bounds = (F.timestamp_micros(F.lit(at)) for at in (first - micros(self.reach), last + micros(self.reach)))
-        stored = self.summaries.read().where(F.col("window_start").between(*bounds))
-        self.target.write(self.refresh(stored, fresh), batch_id)
+        stored = self.summaries.read_marking(batch_id).where(F.col("window_start").between(*bounds))
+        self.target.write(self.refresh(stored), batch_id)

@@ -14,7 +14,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from stridewind.schemas import SENSORS, WEATHER_FIELDS
+from stridewind.schemas import SENSOR_FOLDERS, SENSORS, WEATHER_FIELDS
 from stridewind.sources.tables import LAYOUTS
 
 # Shortly before midnight UTC on the night when most of Europe changes its clocks.
@@ -111,15 +111,18 @@ def _weather_readings(chance: random.Random) -> list[tuple]:
     rows = []
     for position, arrival in _arrivals(chance, 400):
         station = chance.choice(["0076", "0076", "76", "B", "", None, f"once {position}"])
-        place = station, chance.choice(['EL "ALTO"\\\n', "", None]), chance.choice(_PROVINCES), chance.choice([-3, None])
-        wind = chance.choice([*range(38), 99, None]), chance.choice([2.5, None]), chance.choice([9.9, 10.0, 15.0, 22.0, None])
+        name, altitude = chance.choice(['EL "ALTO"\\\n', "", None]), chance.choice([-3, None])
+        place = station, name, chance.choice(_PROVINCES), altitude
+        gust = chance.choice([9.9, 10.0, 15.0, 22.0, None])
+        wind = chance.choice([*range(38), 99, None]), chance.choice([2.5, None]), gust
         measures = chance.choice([1e-7, 12.5, None]), chance.choice([0.0, 0.1, None])
         rows.append((position, *place, *measures, *wind, chance.choice([81, None]), None, arrival))
     return rows + chance.choices(rows, k=40) + rows[:1] * 100
 
 
 def _daily_cells(chance: random.Random) -> list[tuple]:
-    dates = ["2023-02-30", "0000-01-01", "2023-1-05", "05/01/2023", "2023-01", "", None, "2023-12-01T00", " 2023-12-01\t"]
+    dates = ["2023-02-30", "0000-01-01", "2023-1-05", "05/01/2023", "2023-01", "", None]
+    dates += ["2023-12-01T00", " 2023-12-01\t"]
     rows = []
     for number, station in enumerate(["0076", "76", "a", "A", "Ñ1"]):
         for offset in range(130):
@@ -141,7 +144,8 @@ def _daily_cells(chance: random.Random) -> list[tuple]:
             rows.append(tuple(cells.values()))
     rows += [(*row[:5], chance.choice(_CELLS), *row[6:]) for row in chance.sample(rows, 30)]
     rows += [(f"{year}-10-10", "old", *[cell] * 10) for year, cell in enumerate(_CELLS, 1570)]
-    rows += [(f"2023-05-{day:02d}", f"flat {n}", "-", "FLAT", str(n), "0,1", *[""] * 6) for day in range(1, 20) for n in (1, 2)]
+    for day in range(1, 20):
+        rows += [(f"2023-05-{day:02d}", f"flat {n}", "-", "FLAT", str(n), "0,1", *[""] * 6) for n in (1, 2)]
     return [(3 * number - 7, *row, *[None] * 5) for number, row in enumerate(rows)]
 
 
@@ -154,16 +158,22 @@ def _as_lines(files: dict[str, list[str]]) -> list[tuple]:
 
 
 def _log_lines(chance: random.Random) -> list[tuple]:
-    lines = ["1600,A,250000000000001,-0.36,8.79,1.05;", "\t1600 , B , 1 ,1,2,3 ; ", "1600,,1,1,2,3", "+7,A,-1,1e3,.5,5.;"]
-    lines += ["1_600,A,1,1_0.5,2e1_0,3;", '7,"Ñ\\",9223372036854775807,1e-320,2,3', "7,null,1,1,2,3;", "-0,😀,007,1,2,3"]
-    lines += ["", ";", " x ", ";;", "1,A,1,1,2,3;;", "1,A,1,1,2;", "1,A,1,1,2,3,", "usid,action,ts,x,y,z", "7.0,A,x,1,2,3"]
-    lines += [f"1,A,1,{axis},2,3;" for axis in ("", "1.5f", "0x1p3", "nan", "Infinity", "1e999", "1__0", "_1", ".", "٣")]
-    lines += ["2147483648,A,1,1,2,3", "1,A,9223372036854775808,1,2,3", f"{HARD_SPACE}1,a{LINE_SEPARATOR}b,1,1,2,3;{WIDE_SPACE}"]
+    lines = ["1600,A,250000000000001,-0.36,8.79,1.05;", "\t1600 , B , 1 ,1,2,3 ; "]
+    lines += ["1600,,1,1,2,3", "+7,A,-1,1e3,.5,5.;"]
+    lines += ["1_600,A,1,1_0.5,2e1_0,3;", '7,"Ñ\\",9223372036854775807,1e-320,2,3']
+    lines += ["7,null,1,1,2,3;", "-0,😀,007,1,2,3"]
+    lines += ["", ";", " x ", ";;", "1,A,1,1,2,3;;", "1,A,1,1,2;", "1,A,1,1,2,3,"]
+    lines += ["usid,action,ts,x,y,z", "7.0,A,x,1,2,3"]
+    bad_axes = ("", "1.5f", "0x1p3", "nan", "Infinity", "1e999", "1__0", "_1", ".", "٣")
+    lines += [f"1,A,1,{axis},2,3;" for axis in bad_axes]
+    lines += ["2147483648,A,1,1,2,3", "1,A,9223372036854775808,1,2,3"]
+    lines += [f"{HARD_SPACE}1,a{LINE_SEPARATOR}b,1,1,2,3;{WIDE_SPACE}"]
     names = ["w_9.txt", "w_10.txt", "W 1 (copy).log", "_first", ".hidden", "a+b%20c.gz", "k=v", "[x]*{y}?", "año:1~2"]
-    files = {f"raw/{chance.choice(SENSORS).replace('_', '/')}/{name}": chance.sample(lines, len(lines)) for name in names}
+    files = {f"{chance.choice([*SENSOR_FOLDERS])}/{name}": chance.sample(lines, len(lines)) for name in names}
     files["raw/watch/gyro/long.txt"] = [f"{BYTE_ORDER_MARK}{lines[0]}", *lines * 8]
-    foreign = ["raw/phone/accel/old/a", "raw/phone/accel/k=1/a", "raw/Phone/accel/a", "raw/phone/baro/a", "x/raw/phone/gyro/a"]
-    files |= dict.fromkeys([*foreign, "/raw/phone/gyro/a", "raw/phone/baro/../gyro/a"], lines[:3])
+    foreign = ["raw/phone/accel/old/a", "raw/phone/accel/k=1/a", "raw/Phone/accel/a", "raw/phone/baro/a"]
+    foreign += ["x/raw/phone/gyro/a", "/raw/phone/gyro/a", "raw/phone/baro/../gyro/a"]
+    files |= dict.fromkeys(foreign, lines[:3])
     return _as_lines(files)
 
 
@@ -172,8 +182,8 @@ def _csv_lines(chance: random.Random) -> list[tuple]:
         cells = chance.choices([*_CELLS[:-1], 'EL "ALTO", SUR', '"', "a\\"], k=chance.choice([2, 11, 11, 14]))
         return ",".join('"' + cell.replace('"', '""') + '"' if set(cell) & set(',"') else cell for cell in cells)
 
-    headers = [",".join(WEATHER_FIELDS), f'{BYTE_ORDER_MARK}"Sol", HRMEDIA{HARD_SPACE},provincia', 'TMED,"a, tmed",tmed,,prec']
-    headers += ["lote,turno", "", "nombre"]
+    headers = [",".join(WEATHER_FIELDS), f'{BYTE_ORDER_MARK}"Sol", HRMEDIA{HARD_SPACE},provincia']
+    headers += ['TMED,"a, tmed",tmed,,prec', "lote,turno", "", "nombre"]
     files = {
         f"exports/{number}.csv": [header, *(record() for _ in range(25)), "", "  ", ",,,", '"",""', header]
         for number, header in enumerate(headers)
@@ -185,12 +195,13 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     chance = random.Random(seed)
     samples, readings = _motion_samples(chance), _weather_readings(chance)
     sample_records = [dict(zip(("sensor", "usid", "action", "ts", "x", "y", "z"), row[1:])) for row in samples[:400]]
+    reading_records = [dict(zip(WEATHER_FIELDS, row[1:])) for row in readings]
     tables = {
         "motion_samples": samples,
         "motion_messages": _messages(chance, sample_records, ["usid", "ts", "x"]),
         "motion_log_lines": _log_lines(chance),
         "weather_readings": readings,
-        "weather_messages": _messages(chance, [dict(zip(WEATHER_FIELDS, row[1:])) for row in readings], ["dir", "tmed"]),
+        "weather_messages": _messages(chance, reading_records, ["dir", "tmed"]),
         "weather_daily_cells": _daily_cells(chance),
         "weather_csv_lines": _csv_lines(chance),
     }

@@ -39,7 +39,8 @@ def test_addresses_and_names_come_from_the_session(spark):
     for key, value in SETTINGS.items():
         session.conf.set(f"spark.stridewind.{key}", value)
     targets = {output: sink.target for output, sink in Connections.from_session(session).sinks().items()}
-    index = {"es.nodes": "search.invalid:9200", "es.resource": "samples", "es.net.ssl": "true", "es.mapping.id": "doc_id"}
+    index = {"es.nodes": "search.invalid:9200", "es.resource": "samples", "es.net.ssl": "true"}
+    index |= {"es.mapping.id": "doc_id"}
     assert targets["motion_raw"].format == "es" and index.items() <= targets["motion_raw"].options.items()
     assert targets["signal_stats"].options["es.resource"] == "signal_stats"
     store = {"connection.uri": "mongodb://store.invalid", "collection": "everything"}
@@ -63,7 +64,8 @@ def test_a_broker_topic_is_read_from_its_start_into_the_common_envelope(spark, t
             return "value binary, partition int, offset bigint, timestamp timestamp"
 
         def simpleStreamReader(self, schema):
-            return Reader(" ".join(self.options[key] for key in ("kafka.bootstrap.servers", "subscribe", "startingOffsets")))
+            echoed = ("kafka.bootstrap.servers", "subscribe", "startingOffsets")
+            return Reader(" ".join(self.options[key] for key in echoed))
 
     spark.dataSource.register(EchoBroker)
     topic = replace(Connections(SETTINGS).topic(spark, "motion", str(tmp_path)), connector="EchoBroker")

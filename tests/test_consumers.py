@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from datetime import UTC, date, datetime, timedelta
-from pathlib import Path
 from statistics import pstdev
 
 import pytest
@@ -21,6 +20,7 @@ from stridewind.sources.topics import FolderTopic
 from stridewind.streaming.closing import WALL_CLOCK, Clock
 from stridewind.streaming.jobs import JobFailed, JobGroup
 from tests.comparing import assert_rows, open_tables, physical_plan
+from tests.crashing import forget_last_commit
 
 MIDNIGHT = datetime(2024, 1, 1, tzinfo=UTC)
 ONE_PAST = MIDNIGHT + timedelta(minutes=1)
@@ -74,14 +74,6 @@ def _send(topic: FolderTopic, records: dict, *seconds: float) -> None:
     topic.append(topic.spark.createDataFrame(rows, schemas.MESSAGES).coalesce(1))
 
 
-def forget_last_commit(folder: Path) -> None:
-    """Leave every checkpoint as a crash would between writing a batch and recording that it is done."""
-    for commits in folder.glob("checkpoints/*/commits"):
-        last = max(int(file.name) for file in commits.glob("[0-9]*"))
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 def test_upserts_survive_restarts_crashes_and_late_rows(spark, tmp_path, topic):
     for seconds in ([0, 10, 60], [30], [45, 59.999]):
         _send(topic, MOTION, *seconds)
@@ -149,7 +141,8 @@ def test_the_wall_clock_can_stamp_readings(spark, tmp_path, topic):
 
 
 def test_heartbeats_close_the_windows_of_silent_feeds(spark, awkward_dir):
-    expected = open_tables(awkward_dir).sql(f"SELECT topic, count(*) FROM ({JUDGED_MESSAGES}) WHERE reason IS NULL GROUP BY 1")
+    decodable = f"SELECT topic, count(*) FROM ({JUDGED_MESSAGES}) WHERE reason IS NULL GROUP BY 1"
+    expected = open_tables(awkward_dir).sql(decodable)
     assert_rows(live_clock_windows(spark, awkward_dir).groupBy("topic").sum("messages"), expected.fetchall())
 
 

@@ -44,6 +44,19 @@ def test_a_new_process_carries_on_where_a_stopped_one_left_off(spark, tmp_path,
     assert counts == {job: 2 if job in ("weather_raw", "province_stats") else 4 for job in counts} and len(counts) == 6
 
 
+def test_a_paced_backlog_is_worked_off_whole_and_can_be_queried(spark, tmp_path, folders, capsys):
+    write_files(tmp_path, {"exports/b.csv": b'provincia,prec\n"LAS\nPALMAS",2\n'})
+    main(["launch", *folders, "--until", "finished", "--batch-bytes", "1", "--multi-line"])
+    assert len(list(tmp_path.glob("work/topics/weather/[0-9]*"))) == 2
+    main(["sql", folders[2], "SELECT sum(prec_acumulada) FROM province_stats"])
+    assert "3.5" in capsys.readouterr().out
+
+
+def test_an_unused_folder_has_a_status(spark, tmp_path, capsys):
+    main(["status", str(tmp_path)])
+    assert capsys.readouterr().out.count(" 0|") == 6
+
+
 def test_one_failed_job_stops_all_and_is_reported(spark, folders):
     deployment = Deployment(spark, *folders, Options(strict=True))
     # A broken payload, made up for the test.
@@ -58,6 +71,8 @@ def test_one_failed_job_stops_all_and_is_reported(spark, folders):
 def test_queries_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     assert set(catalog.all_queries()) <= set(capsys.readouterr().out.split())
+    main(["describe", "gust_alerts"])
+    assert "One row per alert" in capsys.readouterr().out
     main(["run", "wind_rose", awkward_dir, "--output", str(tmp_path / "rose")])
     assert "sector" in spark.read.parquet(str(tmp_path / "rose")).columns
 

@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import gzip
 import json
+import os
 from pathlib import Path
 
 import pytest
 
 from stridewind import schemas
+from stridewind.operators.running import number_rows
 from stridewind.plans.ingest import motion_logs, order, watching, weather_exports
+from stridewind.plans.ingest.weather_exports import ExportFormat
 from stridewind.sinks.tables import FileTable
-from stridewind.sources.text_files import read_lines, with_line_numbers
+from stridewind.sources.feeds import WEATHER_FEED
+from stridewind.sources.text_files import in_file_order, read_lines
 from stridewind.sources.topics import FolderTopic
 from stridewind.sources.unpack import recorded_path, unpack_lines
 from stridewind.streaming.jobs import JobGroup
 from tests.awkward_tables import BYTE_ORDER_MARK, write_files
 from tests.comparing import assert_rows
+from tests.crashing import forget_last_commit
 
 EXPORT = f"""{BYTE_ORDER_MARK}indicativo,fecha,nombre,provincia,altitud,tmed,prec,dir,velmedia,racha,sol, hrMedia
 0016A,2024-01-01,"NORTE, AEROPUERTO",A CORUÑA,58,"12,5",Ip,27,"3,1","9,7","4,0",81,surplus
@@ -61,6 +66,30 @@ def test_a_single_export_file_is_cleaned(spark, tmp_path):
     assert_rows(weather_exports.read_readings(spark, str(tmp_path / "daily.csv")), expected)
 
 
+def test_a_split_export_loses_only_its_first_header(spark, tmp_path, tiny_splits):
+    names = [f"station {number}" if number % 9 else "nombre" for number in range(200)]
+    write_files(tmp_path, {"long.csv": "\n".join(names).encode(), "other.csv": b"lote\nnombre\n"})
+    readings = weather_exports.read_readings(spark, str(tmp_path))
+    assert_rows(readings.select("nombre"), [(name,) for name in names[1:]])
+    capped = weather_exports.read_readings(spark, str(tmp_path), row_cap=120)
+    assert_rows(capped.select("nombre"), [(name,) for name in names[1:121]])
+
+
+def test_an_export_may_have_its_own_delimiter_and_marks(spark, tmp_path):
+    write_files(tmp_path, {"a.csv": b'nombre|tmed|prec\n"A|B"|12,5|-999\nn/a|-9,9|-9990\n'})
+    form = ExportFormat(delimiter="|", no_value_marks=("-999", "N/A"))
+    readings = weather_exports.read_readings(spark, str(tmp_path), form=form)
+    assert_rows(readings.select("nombre", "tmed", "prec"), [("A|B", 12.5, None), (None, -9.9, -9990.0)])
+
+
+def test_quoted_cells_may_hold_line_breaks_on_request(spark, tmp_path):
+    write_files(tmp_path, {"a.csv": b'nombre,tmed\n"EL ""ALTO"",\nSUR","1,5"\n,\n', "b.csv": EXPORT.encode()})
+    readings = weather_exports.read_readings(spark, str(tmp_path), form=ExportFormat(multi_line=True))
+    usual = [("0016A", "NORTE, AEROPUERTO", 12.5), ("0076", "CENTRO", -3.2), ("0076", "CENTRO", None)]
+    expected = [(None, 'EL "ALTO",\nSUR', 1.5), (None, None, None), *usual]
+    assert_rows(readings.select("indicativo", "nombre", "tmed"), expected)
+
+
 def test_a_missing_export_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         weather_exports.read_readings(spark, str(tmp_path / "absent.csv"))
@@ -70,12 +99,13 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, tiny_splits):
     lines = [f"line {number}" if number % 7 else "" for number in range(300)]
     write_files(tmp_path, {"a b+c%.txt": "\n".join(lines).encode(), "sub/short.txt": b"only\n"})
     expected = [("a b+c%.txt", number, line) for number, line in enumerate(lines, 1)] + [("sub/short.txt", 1, "only")]
-    assert_rows(with_line_numbers(read_lines(spark, str(tmp_path))), expected)
+    numbered = number_rows(in_file_order(read_lines(spark, str(tmp_path))), ["file_path"], ["line_no"], "number")
+    assert_rows(numbered.select("file_path", "number", "raw_line"), expected)
 
 
 def test_unpacking_splits_long_files_and_stays_inside_its_folder(spark, tmp_path):
     rows = [("plain name.csv", number, f"row {number}") for number in range(1, 7)] + [("../../_out.gz", 1, "alone")]
-    root = tmp_path / "a" / "b"
+    root = tmp_path / "año 1" / "50%"
     assert unpack_lines(spark.createDataFrame(rows, schemas.LINES), str(root), headers=True, piece_lines=4) == 3
     assert (root / "plain name.csv").read_text() == "row 1\nrow 2\nrow 3\n"
     assert (root / "plain name.csv~1").read_text() == "row 1\nrow 4\nrow 5\nrow 6\n"
@@ -84,7 +114,8 @@ def test_unpacking_splits_long_files_and_stays_inside_its_folder(spark, tmp_path
 
 
 def test_json_lines_keep_every_value(spark, tmp_path):
-    write_files(tmp_path, {"raw/phone/gyro/a": '7,"Ñ\\,9223372036854775807,0.1,2,3;\n\n8,,1,1,2,3\n9,A,1,1,2,3'.encode()})
+    log = '7,"Ñ\\,9223372036854775807,0.1,2,3;\n\n8,,1,1,2,3\n9,A,1,1,2,3'
+    write_files(tmp_path, {"raw/phone/gyro/a": log.encode()})
     motion_logs.convert_to_json_lines(spark, str(tmp_path), str(tmp_path / "json"), file_cap=2)
     lines = [line for file in Path(tmp_path, "json").glob("*.json") for line in file.read_text("utf-8").splitlines()]
     assert sorted(map(json.loads, lines), key=lambda record: record["usid"]) == [
@@ -114,3 +145,22 @@ def test_a_watched_folder_is_never_read_twice(spark, tmp_path):
     assert load_after_landing({"raw/watch/gyro/b.txt": b"2,B,1,1,2,3;\n"}) == {1: 1}
     assert load_after_landing({}) == {}
     assert_rows(table.read().select("file_path"), [("raw/phone/accel/a 1.txt",)] * 2 + [("raw/watch/gyro/b.txt",)])
+
+
+def test_a_file_that_lands_with_an_old_date_is_still_read(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    for name, age in (("new.txt", None), ("restored.txt", (0, 10**9))):
+        write_files(tmp_path / "logs/raw/phone/accel", {name: b"1,A,1,1,2,3;\n"})
+        os.utime(tmp_path / "logs/raw/phone/accel" / name, age)
+        JobGroup([watching.motion_feed_job(spark, str(tmp_path / "logs"), topic, str(tmp_path))]).drain()
+    assert topic.read().count() == 2
+
+
+def test_a_feed_ends_at_its_cap_over_restarts_and_crashes(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    options = watching.FeedOptions(row_cap=3)
+    for wave in range(3):
+        write_files(tmp_path / "exports", {f"{wave}.csv": f"altitud\n{2 * wave}\n{2 * wave + 1}\n".encode()})
+        JobGroup([watching.weather_feed_job(spark, str(tmp_path / "exports"), topic, str(tmp_path), options)]).drain()
+        forget_last_commit(tmp_path)
+    assert_rows(WEATHER_FEED.decode(topic.read()).select("altitud"), [(0,), (1,), (2,)])

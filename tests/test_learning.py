@@ -11,8 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridewind.plans.learning import activity, clusters, queries, weather
-from stridewind.plans.motion.frames import FRAME, frame_stats
-from stridewind.plans.motion.similarity import POSTURE_AND_SPREAD
+from stridewind.plans.motion.frames import FRAME, POSTURE_AND_SPREAD, frame_stats
 from stridewind.plans.motion.sql import ACCELEROMETER, DISTINCT_COMPLETE, MOTION_FRAME_STATS
 from stridewind.plans.weather.sql import WEATHER_DAILY_MERGE
 from stridewind.sources.tables import read_table
@@ -23,7 +22,8 @@ FRAME_LAYOUT = "sensor string, usid bigint, action string, frame_no bigint, " +
 )
 DAY_PAIRS = f"""
     SELECT a.*, b.prec AS previous_prec, b.tmed AS previous_tmed, a.fecha >= DATE '2023-11-01' AS is_case
-    FROM ({WEATHER_DAILY_MERGE}) a JOIN ({WEATHER_DAILY_MERGE}) b ON a.indicativo = b.indicativo AND a.fecha = b.fecha + 1
+    FROM ({WEATHER_DAILY_MERGE}) a JOIN ({WEATHER_DAILY_MERGE}) b
+      ON a.indicativo = b.indicativo AND a.fecha = b.fecha + 1
 """
 
 
@@ -50,7 +50,8 @@ def test_activities_of_unseen_wearers_are_recognised(spark, data_dir, fetch, has
 def test_stream_labels_equal_the_model_on_whole_frames(spark, data_dir, fetch, tmp_path):
     found = rows_of(queries.activity_label_stream(spark, data_dir))
     counts = f"""
-        SELECT sensor, usid, ts // 2000000000 - (ts % 2000000000 < 0)::INT, count(*), count(*) - count(nullif(action, ''))
+        SELECT sensor, usid, ts // 2000000000 - (ts % 2000000000 < 0)::INT,
+               count(*), count(*) - count(nullif(action, ''))
         FROM {DISTINCT_COMPLETE} GROUP BY ALL HAVING count(*) >= 10"""
     assert_rows([row[:5] for row in found], fetch(counts))
     samples = read_table(spark, data_dir, "motion_samples")
@@ -68,6 +69,13 @@ def test_an_unknown_sensor_gets_a_known_action_and_no_training_none(spark, tmp_p
     assert_rows(untrained.predict(frames).select("predicted_action"), [(None,), (None,)])
 
 
+def test_every_label_is_learned_however_many_there_are(spark, tmp_path):
+    rows = [("s", 1, f"label {number}", number, *[float(number)] * 6) for number in range(200)]
+    frames = spark.createDataFrame(rows, FRAME_LAYOUT)
+    predictions = activity.ActivityModel.fit(frames, str(tmp_path / "model")).predict(frames)
+    assert predictions.where("predicted_action = action").count() == len(rows)
+
+
 def test_an_unknown_movement_ranks_as_most_novel(spark, tmp_path):
     chance = random.Random(1)
     rows = [("s", 1, "AB"[n % 2], n, *(chance.gauss(1 + 8 * (n % 2), 0.1) for _ in range(6))) for n in range(80)]
@@ -125,7 +133,8 @@ def test_wearers_fit_their_own_template_best(spark, data_dir, fetch, has_signal)
 
 def test_rain_is_predicted_better_than_by_its_share(spark, data_dir, fetch, has_signal):
     found = rows_of(queries.rain_tomorrow(spark, data_dir))
-    cases = fetch(f"SELECT indicativo, fecha, prec >= 1, is_case FROM ({DAY_PAIRS}) WHERE prec + previous_prec NOT NULL")
+    measured = f"({DAY_PAIRS}) WHERE prec + previous_prec NOT NULL"
+    cases = fetch(f"SELECT indicativo, fecha, prec >= 1, is_case FROM {measured}")
     assert_rows([row[:3] for row in found], [case[:3] for case in cases if case[3]])
     rained, chance = np.array([row[2:] for row in found], dtype=float).T
     share = np.mean([case[2] for case in cases if not case[3]])
@@ -171,6 +180,6 @@ def test_no_weather_model_sees_the_value_it_predicts(spark, tmp_path):
     for predict, split, hidden in trials:
         altered = days.withColumns({name: F.when(is_last, 20.0).otherwise(F.col(name)) for name in hidden})
         folder = tmp_path / predict.__name__
-        answers = [predict(table, split, str(folder / name)) for name, table in {"true": days, "altered": altered}.items()]
+        answers = [predict(days, split, str(folder / "true")), predict(altered, split, str(folder / "altered"))]
         assert_rows(*([(row[0], row[-1]) for row in rows_of(answer)] for answer in answers))
         assert (folder / "true" / "model").exists() and (folder / "true" / "errors").exists()

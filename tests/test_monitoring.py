@@ -12,7 +12,7 @@ from stridewind.sources.tables import read_table
 from stridewind.streaming.jobs import Job, JobGroup
 from stridewind.streaming.replay import Replay
 from tests.comparing import assert_matches_sql
-from tests.test_consumers import forget_last_commit
+from tests.crashing import forget_last_commit
 
 
 def _play_with_a_crash(replay: Replay, jobs: list[Job], folder: Path, redeliver: bool = False) -> None:

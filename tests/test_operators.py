@@ -17,7 +17,7 @@ from stridewind.operators import joins
 from stridewind.operators.components import component_roots
 from stridewind.operators.medians import middle_values
 from stridewind.operators.nearest import nearest_neighbours
-from stridewind.operators.running import number_rows, running_sums
+from stridewind.operators.running import number_rows, running_maximum, running_sums
 from stridewind.operators.series import block_window, in_blocks, runs, with_neighbours
 from stridewind.operators.spacing import spaced_events
 from stridewind.operators.two_way import unit_offsets
@@ -94,7 +94,7 @@ def test_spacing_follows_the_sequential_rule(spark, series):
     assert_rows(spaced_events(rows, ["key"], "at", spacing=5, block_bits=4), expected)
 
 
-def test_numbers_and_sums_carry_across_slices(spark):
+def test_numbers_sums_and_maxima_carry_across_slices(spark):
     chance = random.Random(5)
     groups = {key: [chance.randint(-5, 9) for _ in range(size)] for key, size in {"hot": 900, None: 70, "": 1}.items()}
     rows = [(key, 3 * at, amount) for key, amounts in groups.items() for at, amount in enumerate(amounts)]
@@ -103,6 +103,9 @@ def test_numbers_and_sums_carry_across_slices(spark):
     totals = [total for amounts in groups.values() for total in accumulate(amounts)]
     summed = running_sums(table, ["key"], ["at"], total=F.col("amount"))
     assert_rows(summed, [(*row, total) for row, total in zip(rows, totals)])
+    records = [record for amounts in groups.values() for record in accumulate(amounts, max)]
+    highest = running_maximum(table, ["key"], ["at"], "amount", "record")
+    assert_rows(highest, [(*row, record) for row, record in zip(rows, records)])
 
 
 @pytest.mark.parametrize("sortable_rows", [3, 50_000])
@@ -155,7 +158,7 @@ def test_nearest_neighbours_are_exact_across_cells(spark):
 @pytest.mark.parametrize("task_rows", [10, 1_000])
 def test_offsets_are_the_least_squares_fit(spark, task_rows):
     chance = random.Random(9)
-    spans = {"a": range(0, 10), "b": range(9, 15), "c": range(14, 30), "d": range(50, 55), "e": range(52, 60), "f": [99]}
+    spans = {"a": range(10), "b": range(9, 15), "c": range(14, 30), "d": range(50, 55), "e": range(52, 60), "f": [99]}
     rows = [("large", unit, day, chance.gauss(day, 3)) for unit, days in spans.items() for day in days]
     rows += [("small", "a", 1, 4.0), ("small", "b", 1, 6.0)]
     table = spark.createDataFrame(rows, "area string, unit string, day int, value double")
@@ -166,7 +169,8 @@ def test_offsets_are_the_least_squares_fit(spark, task_rows):
 def test_pooled_deviation_survives_a_large_offset(spark):
     parts = [1e9 + np.array(values) for values in ([0.0, 0.5], [0.25], [1.0, 0.75, 0.5])]
     moments = [(len(part), float(part.mean()), float(part.var())) for part in parts] + [(0, None, None)]
-    pooled = spark.createDataFrame(moments, "n bigint, mean double, var double").agg(pooled_deviation("n", "mean", "var"))
+    summaries = spark.createDataFrame(moments, "n bigint, mean double, var double")
+    pooled = summaries.agg(pooled_deviation("n", "mean", "var"))
     assert pooled.first()[0] == pytest.approx(np.concatenate(parts).std(), rel=1e-5)
 
 

@@ -13,7 +13,7 @@ from stridewind import schemas
 from stridewind.functions.cells import cell_outcome, cell_value
 from stridewind.functions.clock import iso_text, utc_date
 from stridewind.functions.numbers import floor_divide
-from stridewind.functions.text import csv_cells, unquote
+from stridewind.functions.text import csv_cells, undouble_quotes
 from stridewind.plans.ingest.motion_logs import judge_lines
 from stridewind.plans.ingest.queries import weather_publish
 from stridewind.sources.feeds import MOTION_FEED, WEATHER_FEED
@@ -98,7 +98,7 @@ def test_only_real_iso_dates_count(spark):
 def test_quoted_cells_keep_their_commas_and_quotes(spark):
     long_text = 'a "b", ' * 5_000
     line = ',"x, y","""",,"","' + long_text.replace('"', '""') + '",5" pipe,'
-    cells = spark.range(1).select(F.transform(csv_cells(F.lit(line)), unquote)).first()[0]
+    cells = spark.range(1).select(F.transform(csv_cells(F.lit(line)), undouble_quotes)).first()[0]
     assert cells == ["", "x, y", '"', "", "", long_text, '5" pipe', ""]
 
 

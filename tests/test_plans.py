@@ -33,6 +33,14 @@ SHUFFLES = [
     ("motion_samples", recordings.bouts, 3),
     ("motion_samples", recordings.frozen_stretches, 3),
 ]
+STATION_WINDOWS = [
+    climate.long_dry_spells,
+    climate.rainfall_to_date,
+    stations.versions,
+    stations.completeness,
+    temperature.anomalies,
+    temperature.hot_spells,
+]
 
 
 def _shuffles(plan: str) -> int:
@@ -46,12 +54,10 @@ def test_plans_shuffle_no_more_than_they_must(spark, recorded_dir, table, transf
     assert not re.search("Python|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-@pytest.mark.parametrize(
-    "transform",
-    [climate.long_dry_spells, climate.rainfall_to_date, stations.versions, stations.completeness, temperature.anomalies],
-)
+@pytest.mark.parametrize("transform", STATION_WINDOWS)
 def test_station_windows_share_one_shuffle(spark, recorded_dir, transform):
-    assert _shuffles(physical_plan(transform(station_days(read_table(spark, recorded_dir, "weather_daily_cells"))))) == 2
+    days = station_days(read_table(spark, recorded_dir, "weather_daily_cells"), "tmax")
+    assert _shuffles(physical_plan(transform(days))) == 2
 
 
 def test_unused_cells_are_not_read(spark, recorded_dir):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -56,6 +59,16 @@ def test_folding_keeps_the_content_and_frees_storage(spark, tmp_path, batch, kin
     assert_rows(table.read(), [(None, final)])
 
 
+def test_a_reader_outlasts_folding_within_the_retention(spark, tmp_path, batch):
+    table = KeyedTable(spark, str(tmp_path), LAYOUT, ["key"], retention=timedelta(hours=1))
+    table.write(batch(("a", 1)))
+    earlier = table.read()
+    table.write(batch(("a", 2)))
+    table.compact()
+    assert_rows(earlier, [("a", 1)])
+    assert_rows(table.read(), [("a", 2)])
+
+
 def test_layers_of_an_earlier_process_are_hidden_but_not_removed(spark, tmp_path, batch):
     AppendTable(spark, str(tmp_path), LAYOUT).write(batch(("old", 1)))
     table = AppendTable(spark, str(tmp_path), LAYOUT)
@@ -77,9 +90,12 @@ def test_saving_never_overwrites(spark, tmp_path, batch):
         storage.save(batch(("b", 2)), str(tmp_path / "table"))
 
 
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    files = storage.materialize(spark.range(3)).inputFiles()
-    assert files and all(storage.shared_folder(spark).removeprefix("file:") in file for file in files)
+@pytest.mark.parametrize("materialize", [storage.materialize, storage.materialize_step])
+def test_intermediate_rows_lie_in_the_shared_folder(spark, materialize):
+    shared = Path(storage.shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("part-*"))
+    assert_rows(materialize(spark.range(3)), [(0,), (1,), (2,)])
+    assert set(shared.rglob("part-*")) - before
 
 
 def test_a_topic_numbers_its_messages_and_takes_each_delivery_once(spark, tmp_path):
