@@ -14,6 +14,14 @@ _JSON_SPACE = r"[ \t\r\n]*+"
 _UNREAD = "_unread"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _UNREAD}
 
+# JSON values that certainly fit each type.
+_FITTING = {
+    "string": r'"[^"\\\x00-\x1f]{0,10000}+"',
+    "int": "-?+(?:0|[1-9][0-9]{0,8}+)",
+    "bigint": "-?+(?:0|[1-8][0-9]{0,18}+|9[0-9]{0,17}+)",
+    "double": r"-?+(?:0|[1-9][0-9]{0,18}+)(?:\.[0-9]{1,30}+)?+",
+}
+
 
 def encode(fields: Iterable[str]) -> Column:
     """The named columns as one flat JSON object, with explicit nulls and unescaped accents."""
@@ -31,6 +39,15 @@ def fits(record: str, fields: Mapping[str, str]) -> Column:
     return F.expr(f"{record} IS NOT NULL AND {record}.{_UNREAD} IS NULL") & ~any_infinite(*doubles)
 
 
+def plainly_fits(payload: Column, fields: Mapping[str, str]) -> Column:
+    """Whether the payload has just the declared fields, in order and with plain values, as nearly all do.
+
+    True implies :func:`fits` at a fraction of the cost of parsing. False says nothing.
+    """
+    members = ", ?+".join(f'"{name}": ?+(?:{_FITTING[kind]}|null)' for name, kind in fields.items())
+    return payload.isNotNull() & payload.rlike(rf"^\{{{members}\}}\z")
+
+
 def document(payload: Column) -> Column:
     """The payload as a schemaless variant, or null unless it is one strictly valid JSON object."""
     return F.when(payload.rlike(rf"^{_JSON_SPACE}\{{"), F.try_parse_json(payload))

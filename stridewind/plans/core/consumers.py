@@ -15,7 +15,7 @@ from stridewind.plans.core import archive, windows
 from stridewind.sinks.base import BatchSink
 from stridewind.sinks.tables import AppendTable, FileTable, KeyedTable
 from stridewind.sources.feeds import MOTION_FEED, QUARANTINE, WEATHER_FEED, Feed
-from stridewind.sources.topics import Topic
+from stridewind.sources.topics import MessageSource
 from stridewind.streaming.closing import RECORDED_CLOCK, Clock, Ticks
 from stridewind.streaming.jobs import Job
 from stridewind.streaming.rollup import Rollup
@@ -78,28 +78,28 @@ class Consumers:
         self.tables = {name: self._table(name) for name in OUTPUT_SCHEMAS}
         self._sinks = {**self.tables, **(elsewhere or {})}
 
-    def motion_jobs(self, topic: Topic) -> list[Job]:
+    def motion_jobs(self, topic: MessageSource) -> list[Job]:
         """The four consumers of the motion topic."""
         builders = (self.motion_raw, self.activity_count, self.signal_stats, self.motion_archive)
         return [build(topic) for build in builders]
 
-    def weather_jobs(self, topic: Topic) -> list[Job]:
+    def weather_jobs(self, topic: MessageSource) -> list[Job]:
         """The two consumers of the weather topic."""
         return [self.weather_raw(topic), self.province_stats(topic)]
 
-    def quarantine(self, feed: Feed, topic: Topic) -> Job:
+    def quarantine(self, feed: Feed, topic: MessageSource) -> Job:
         """Keep the messages that the other jobs pass over. One such job serves all consumers of a topic."""
         return self._job(f"{feed.name}_quarantine", feed.rejects(topic.stream()))
 
-    def motion_raw(self, topic: Topic) -> Job:
+    def motion_raw(self, topic: MessageSource) -> Job:
         """Append every decoded sample."""
         return self._job("motion_raw", self._decoded(MOTION_FEED, topic))
 
-    def motion_archive(self, topic: Topic) -> Job:
+    def motion_archive(self, topic: MessageSource) -> Job:
         """Append every message, decodable or not, partitioned by its date of arrival."""
         return self._job("motion_archive", archive.as_archived(self.options.clock.stamp(topic.stream())))
 
-    def activity_count(self, topic: Topic) -> Job:
+    def activity_count(self, topic: MessageSource) -> Job:
         """Keep the number of messages per sensor, activity and window."""
         samples = self._decoded(MOTION_FEED, topic).select("sensor", "action", "arrival_ts")
         if self.options.final_only:
@@ -107,7 +107,7 @@ class Consumers:
         counts = windows.activity_counts(self.options.clock.watermark(samples), self.options.window)
         return self._job("activity_count", counts, mode="update")
 
-    def signal_stats(self, topic: Topic) -> Job:
+    def signal_stats(self, topic: MessageSource) -> Job:
         """Keep the signal's statistics per sensor, activity and window."""
         samples = self._decoded(MOTION_FEED, topic)
         if self.options.final_only:
@@ -120,11 +120,11 @@ class Consumers:
         )
         return Job("signal_stats", samples, rollup, self.folder)
 
-    def weather_raw(self, topic: Topic) -> Job:
+    def weather_raw(self, topic: MessageSource) -> Job:
         """Append every decoded reading, with the clock's time as text."""
         return self._job("weather_raw", self._decoded(WEATHER_FEED, topic).withColumn("ts", iso_text("arrival_ts")))
 
-    def province_stats(self, topic: Topic) -> Job:
+    def province_stats(self, topic: MessageSource) -> Job:
         """Append each province's summary of a window once it has closed."""
         return self._closing_job("province_stats", windows.province_stats, self._decoded(WEATHER_FEED, topic))
 
@@ -143,7 +143,7 @@ class Consumers:
             return KeyedTable(self.spark, path, OUTPUT_SCHEMAS[name], windows.WINDOW_KEYS, retention=_LONGEST_READ)
         return FileTable(self.spark, path, OUTPUT_SCHEMAS[name], ["arrival_date"] if name == "motion_archive" else [])
 
-    def _decoded(self, feed: Feed, topic: Topic) -> DataFrame:
+    def _decoded(self, feed: Feed, topic: MessageSource) -> DataFrame:
         return feed.decode(self.options.clock.stamp(topic.stream()), self.options.strict).drop("payload")
 
     def _job(self, name: str, rows: DataFrame, **details) -> Job:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,42 +25,40 @@ from stridewind.session import side_by_side
 from stridewind.sinks.tables import AppendTable
 from stridewind.sources.feeds import FEEDS, MOTION_FEED, WEATHER_FEED, Feed
 from stridewind.sources.tables import read_for_parsing, read_table
-from stridewind.sources.topics import FolderTopic, Topic
+from stridewind.sources.topics import MessageSource
 from stridewind.sources.unpack import file_waves, unpack_lines
 from stridewind.streaming.closing import WALL_CLOCK, has_closed_first_window
 from stridewind.streaming.jobs import Job, JobGroup
-from stridewind.streaming.replay import Replay, play
-
-
-def _replay_messages(spark: SparkSession, data_dir: str, feed: Feed, folder: str, waves: int = 2) -> Replay:
-    return Replay(read_table(spark, data_dir, feed.table), f"{folder}/topics/{feed.name}", waves)
+from stridewind.streaming.replay import Replay
 
 
 def _consume_recording(
-    spark: SparkSession, data_dir: str, feed: Feed, build: Callable[[Consumers, Topic], Job], closing: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    feed: Feed,
+    build: Callable[[Consumers, MessageSource], Job],
+    closing: bool = False,
 ) -> DataFrame:
     """Replay a feed through one consumer and the quarantine. If ``closing``, windows close along the way."""
-    folder = storage.run_folder(spark, build.__name__)
-    replay = _replay_messages(spark, data_dir, feed, folder)
-    consumers = Consumers(spark, folder, Options(replay.clock()) if closing else Options())
-    job = build(consumers, replay.topic)
-    play([replay], [job, consumers.quarantine(feed, replay.topic)])
-    return consumers.read(job.name)
+    replay = Replay(spark, data_dir, feed.table, spread=True)
+    output = build.__name__
+    consumers = Consumers(spark, storage.run_folder(spark, output), Options(replay.clock) if closing else Options())
+    for wave in replay:
+        wave.run([build(consumers, wave), consumers.quarantine(feed, wave)])
+    return consumers.read(output)
 
 
 def _archive_recording(spark: SparkSession, data_dir: str, folder: str, waves: int) -> DataFrame:
-    replay = _replay_messages(spark, data_dir, MOTION_FEED, folder, waves)
     consumers = Consumers(spark, folder)
-    play([replay], [consumers.motion_archive(replay.topic)])
+    for wave in Replay(spark, data_dir, MOTION_FEED.table, waves, spread=True):
+        wave.run([consumers.motion_archive(wave)])
     return consumers.read("motion_archive")
 
 
-def _publish_recordings(spark: SparkSession, data_dir: str, motion: Topic, weather: Topic) -> None:
-    side_by_side(
-        spark,
-        lambda: motion.append(read_for_parsing(spark, data_dir, MOTION_FEED.table)),
-        lambda: weather.append(read_for_parsing(spark, data_dir, WEATHER_FEED.table)),
-    )
+def _send_recordings(spark: SparkSession, data_dir: str, *senders: Callable[[DataFrame], int]) -> None:
+    """Hand the recorded motion messages to the first sender, and the weather messages to the second."""
+    recordings = (read_for_parsing(spark, data_dir, feed.table) for feed in FEEDS)
+    side_by_side(spark, *(partial(send, messages) for send, messages in zip(senders, recordings)))
 
 
 def motion_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,10 +125,9 @@ def archive_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that a consumer had to pass over, unchanged, and why: empty, not_object or bad_field."""
-    folder = storage.run_folder(spark, "message_quarantine")
-    consumers = Consumers(spark, folder)
-    replays = [_replay_messages(spark, data_dir, feed, folder) for feed in FEEDS]
-    play(replays, [consumers.quarantine(feed, replay.topic) for feed, replay in zip(FEEDS, replays)])
+    consumers = Consumers(spark, storage.run_folder(spark, "message_quarantine"))
+    for motion, weather in zip(*(Replay(spark, data_dir, feed.table) for feed in FEEDS)):
+        motion.run([consumers.quarantine(MOTION_FEED, motion), consumers.quarantine(WEATHER_FEED, weather)])
     return consumers.read("motion_quarantine").unionByName(consumers.read("weather_quarantine"))
 
 
@@ -174,7 +172,7 @@ def launch_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
     land(0)
     deployment = Deployment(spark, logs, exports, folder, connections=Connections({}))
-    _publish_recordings(spark, data_dir, deployment.motion_topic, deployment.weather_topic)
+    _send_recordings(spark, data_dir, deployment.motion_topic.publish, deployment.weather_topic.publish)
     deployment.start(interval=timedelta(hours=1))
     deployment.stop()
     land(1)
@@ -189,8 +187,7 @@ def live_clock_windows(spark: SparkSession, data_dir: str, window: timedelta = t
     minute that a deployment uses. Returns the final rows of the motion counts and the province summary.
     """
     folder = storage.run_folder(spark, "live_clock_windows")
-    motion, weather = FolderTopic(spark, f"{folder}/topics/motion"), FolderTopic(spark, f"{folder}/topics/weather")
-    _publish_recordings(spark, data_dir, motion, weather)
+    [motion], [weather] = (Replay(spark, data_dir, feed.table, waves=1, spread=True) for feed in FEEDS)
     consumers = Consumers(spark, folder, Options(WALL_CLOCK, window, final_only=True))
     jobs = JobGroup([consumers.activity_count(motion), consumers.province_stats(weather)])
     jobs.start(interval=window)
@@ -217,7 +214,7 @@ def external_store_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = storage.run_folder(spark, "external_store_delivery")
     connections = Connections.from_session(spark)
     motion, weather = (connections.topic(spark, feed.name, folder) for feed in FEEDS)
-    _publish_recordings(spark, data_dir, motion, weather)
+    _send_recordings(spark, data_dir, motion.append, weather.append)
     sinks = connections.sinks(dry_run_folder=f"{folder}/documents")
     consumers = Consumers(spark, folder, elsewhere=sinks)
     JobGroup([*consumers.motion_jobs(motion), *consumers.weather_jobs(weather)]).finish()

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewind import schemas, storage
+from stridewind.operators.joins import stacked
 from stridewind.plans.ingest import accounting, motion_logs, order, watching, weather_exports
 from stridewind.schemas import MOTION_FIELDS, WEATHER_FIELDS
 from stridewind.sinks.tables import FileTable
 from stridewind.sources.feeds import MOTION_FEED, WEATHER_FEED
 from stridewind.sources.tables import read_for_parsing, read_table
 from stridewind.sources.topics import FolderTopic
-from stridewind.sources.unpack import file_waves, recorded_path, unpack_lines
+from stridewind.sources.unpack import file_waves, unpack_lines, with_recorded_paths
 from stridewind.streaming.jobs import JobGroup
 
 log = logging.getLogger(__name__)
@@ -72,12 +73,13 @@ def motion_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = storage.run_folder(spark, "motion_ingest_resume")
     table = FileTable(spark, f"{folder}/samples", f"file_path string, {schemas.MOTION}")
+    manifests = []
     for lines in file_waves(read_table(spark, data_dir, "motion_log_lines")):
-        unpack_lines(lines, f"{folder}/logs")
+        manifests.append(unpack_lines(lines, f"{folder}/logs"))
         load = JobGroup([watching.motion_load_job(spark, f"{folder}/logs", table, folder)])
         load.drain()
         log.info("rows ingested per batch: %s", watching.rows_per_batch(load.queries["motion_load"]))
-    return table.read().withColumn("file_path", recorded_path("file_path"))
+    return with_recorded_paths(table.read(), stacked(manifests))
 
 
 def motion_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from stridewind.plans.motion.samples import SAMPLE, accelerometers, with_values
 from stridewind.plans.weather.queries import read_station_days
 from stridewind.schemas import AXES
 from stridewind.sources.tables import read_table
-from stridewind.streaming.replay import Replay, play
+from stridewind.streaming.replay import Replay
 
 FORECASTS_FROM = date(2023, 11, 1)
 
@@ -57,13 +57,14 @@ def activity_label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     A model is trained and saved, and a streaming job loads it and keeps one row per frame current.
     """
     folder = storage.run_folder(spark, "activity_label_stream")
-    recorded = read_table(spark, data_dir, "motion_samples").drop("arrival_ts")
-    _train_on_other_wearers(_frames(recorded), f"{folder}/model")
-    replay = Replay(recorded, f"{folder}/topic")
-    samples = with_values(replay.stream(), *SAMPLE, *AXES).withColumn("labelled", is_labelled()).drop("action")
-    dedup, firsts = dedup_job(samples, folder)
-    job, table = activity.label_job(firsts.stream(), ActivityModel(spark, f"{folder}/model"), folder)
-    play([replay], [dedup], [job])
+    replay = Replay(spark, data_dir, "motion_samples")
+    _train_on_other_wearers(_frames(replay.rows), f"{folder}/model")
+    model = ActivityModel(spark, f"{folder}/model")
+    for wave in replay:
+        samples = with_values(wave.stream(), *SAMPLE, *AXES).withColumn("labelled", is_labelled())
+        dedup, firsts = dedup_job(samples.drop("action", "arrival_ts"), folder)
+        job, table = activity.label_job(firsts.stream(), model, folder)
+        wave.run([dedup], [job])
     return table.read()
 
 

@@ -34,6 +34,9 @@ _PLAUSIBLE = {
     "sol": (0, 24),
 }
 _RIDGE = 1e-4
+_YEAR_DAYS = 365.25
+# The day of the year on which the seasonal course of temperature turns.
+_MIDWINTER = 20
 
 
 def _plausible(measure: str) -> Column:
@@ -44,6 +47,11 @@ def _features(*values: Column) -> Column:
     return F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in values)).alias("features")
 
 
+def _season(since_day: int = 0) -> Column:
+    """How far the year has turned since one of its days, as an angle."""
+    return (F.dayofyear("fecha") - since_day) * (2 * math.pi / _YEAR_DAYS)
+
+
 def _recent_mean(value: Column | str, days: int) -> Column:
     """The station's mean over the calendar days that end with this one."""
     return F.avg(value).over(Window.partitionBy("indicativo").orderBy("day_no").rangeBetween(1 - days, 0))
@@ -82,12 +90,13 @@ def rain_cases(days: DataFrame) -> DataFrame:
 
 
 def temperature_cases(days: DataFrame) -> DataFrame:
-    """The change in temperature from the day before, from how far that day stood from its surroundings."""
+    """The change in temperature since the day before, from the season and from how far that day stood out."""
     today = F.col("today")
     features = _features(
         *(_recent_mean("today", length) - today for length in (2, 7, 21)),
         (_plausible("tmin") + _plausible("tmax")) / 2 - today,
         F.col("province") + _recent_mean(today - F.col("province"), 21) - today,
+        F.sin(_season(_MIDWINTER)),
     )
     history = _beside_province(days, _plausible("tmed"), "tmin", "tmax")
     temperatures = _tomorrow("today").alias("tmed"), today.alias("previous_tmed")
@@ -108,8 +117,7 @@ def sunshine_cases(days: DataFrame) -> DataFrame:
     absent = [F.col(name).isNull().cast("double") for name in ("humid", "swing", "wet")]
     # Where one sign is absent the others have to carry more weight.
     stand_ins = [sign * gap for at, gap in enumerate(absent) for index, sign in enumerate(measured) if index != at]
-    season = F.dayofyear("fecha") * (2 * math.pi / 365.25)
-    seasonal = [sign * wave for sign in [F.lit(1.0), *measured] for wave in (F.cos(season), F.sin(season))]
+    seasonal = [sign * wave for sign in [F.lit(1.0), *measured] for wave in (F.cos(_season()), F.sin(_season()))]
     features = _features(*measured, *absent, *stand_ins, *seasonal)
     return days.withColumns(signs).select(*STATION_DAY, features, _plausible("sol").alias("label"))
 

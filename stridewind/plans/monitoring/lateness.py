@@ -15,6 +15,7 @@ from stridewind.functions.clock import MINUTE, arrival_minute, micros
 from stridewind.functions.numbers import floor_divide
 from stridewind.operators.joins import lookup
 from stridewind.plans.core.windows import WINDOW_KEYS
+from stridewind.session import side_by_side
 from stridewind.sinks.base import BatchSink
 from stridewind.sinks.tables import AppendTable, TotalsTable
 
@@ -35,9 +36,12 @@ class GraceCounter(BatchSink):
         self._first_ids.write(rows.groupBy("minute").agg(F.min("msg_id").alias("first_id")), batch_id)
         is_late = F.coalesce(F.col("msg_id") > F.col("closing_id"), F.lit(False))
         judged = rows.join(lookup(self._closing_ids(batch_id)), "minute", "left")
-        self.late_rows.write(judged.where(is_late), batch_id)
         tallies = F.count_if(~is_late).alias("cnt"), F.count_if(is_late).alias("late_cnt")
-        self.counts.write(judged.groupBy("sensor", "action", arrival_minute()).agg(*tallies), batch_id)
+        side_by_side(
+            rows.sparkSession,
+            lambda: self.late_rows.write(judged.where(is_late), batch_id),
+            lambda: self.counts.write(judged.groupBy("sensor", "action", arrival_minute()).agg(*tallies), batch_id),
+        )
 
     def _closing_ids(self, batch_id: int) -> DataFrame:
         """The window holds one row per clock minute since the batch's earliest, 1,440 a day at any volume."""

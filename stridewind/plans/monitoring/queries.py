@@ -9,25 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stridewind import storage
+from stridewind.operators.joins import stacked
 from stridewind.plans.monitoring import resends, sliding, stations, topics, wearers
 from stridewind.plans.monitoring.lateness import GraceCounter
-from stridewind.plans.motion.samples import SAMPLE, SERIES, accelerometers, complete, with_values
-from stridewind.schemas import AXES
+from stridewind.plans.motion.samples import SAMPLE, accelerometers, complete, with_values
 from stridewind.sources.feeds import FEEDS
-from stridewind.sources.tables import read_for_parsing, read_table
+from stridewind.sources.tables import read_table
 from stridewind.streaming.jobs import Job
-from stridewind.streaming.replay import Replay, play
-
-
-def _replay_samples(spark: SparkSession, data_dir: str, folder: str, *columns: str, waves: int = 2) -> Replay:
-    """The recorded motion samples, with only the named columns if there are any."""
-    samples = read_table(spark, data_dir, "motion_samples")
-    return Replay(samples.select("msg_id", *columns) if columns else samples, f"{folder}/topic", waves)
-
-
-def _replay_readings(spark: SparkSession, data_dir: str, folder: str, *columns: str) -> Replay:
-    readings = read_table(spark, data_dir, "weather_readings")
-    return Replay(readings.select("msg_id", "arrival_ts", *columns), f"{folder}/topic")
+from stridewind.streaming.replay import Replay
 
 
 def motion_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +26,9 @@ def motion_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     The table is compacted at the end, so replaced rows take no space.
     """
     folder = storage.run_folder(spark, "motion_latest_upsert")
-    replay = _replay_samples(spark, data_dir, folder, waves=3)
-    job, table = wearers.latest_sample_job(replay.stream(), folder)
-    play([replay], [job])
+    table = wearers.latest_sample_table(spark, folder)
+    for wave in Replay(spark, data_dir, "motion_samples", waves=3):
+        wave.run([wearers.latest_sample_job(wave.stream(), table, folder)])
     table.compact()
     return table.read()
 
@@ -51,9 +40,9 @@ def motion_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows that lack one of the three are all kept.
     """
     folder = storage.run_folder(spark, "motion_dedup_stream")
-    replay = _replay_samples(spark, data_dir, folder)
-    job, table = resends.dedup_job(replay.stream(), folder)
-    play([replay], [job])
+    for wave in Replay(spark, data_dir, "motion_samples"):
+        job, table = resends.dedup_job(wave.stream(), folder)
+        wave.run([job])
     return table.read()
 
 
@@ -63,9 +52,9 @@ def signal_stats_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per sensor, activity and window, with its messages, exact distinct wearers and magnitudes.
     """
     folder = storage.run_folder(spark, "signal_stats_sliding")
-    replay = _replay_samples(spark, data_dir, folder, *SERIES, "action", *AXES, "arrival_ts")
-    job, table = sliding.sliding_stats_job(replay.stream(), folder)
-    play([replay], [job])
+    for wave in Replay(spark, data_dir, "motion_samples"):
+        job, table = sliding.sliding_stats_job(wave.stream(), folder)
+        wave.run([job])
     return table.read()
 
 
@@ -75,9 +64,9 @@ def activity_count_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per sensor, activity and minute. The late rows themselves go whole to a side table.
     """
     folder = storage.run_folder(spark, "activity_count_late_rows")
-    replay = _replay_samples(spark, data_dir, folder)
     counter = GraceCounter(spark, folder)
-    play([replay], [Job("grace_counts", replay.stream(), counter, folder)])
+    for wave in Replay(spark, data_dir, "motion_samples"):
+        wave.run([Job("grace_counts", wave.stream(), counter, folder)])
     return counter.counts.read()
 
 
@@ -87,9 +76,10 @@ def wear_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per session, with its first and last arrival, its messages, and its distinct sensors and labels.
     """
     folder = storage.run_folder(spark, "wear_sessions")
-    replay = _replay_samples(spark, data_dir, folder, *SERIES, "action", "arrival_ts")
-    job, table = wearers.session_job(replay.stream(), folder, replay.clock())
-    play([replay], [job])
+    replay = Replay(spark, data_dir, "motion_samples")
+    for wave in replay:
+        job, table = wearers.session_job(wave.stream(), folder, replay.clock)
+        wave.run([job])
     return table.read()
 
 
@@ -100,25 +90,27 @@ def phone_watch_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     null where either device has no label.
     """
     folder = storage.run_folder(spark, "phone_watch_agreement")
-    replay = _replay_samples(spark, data_dir, folder, *SERIES, "action", "arrival_ts")
-    phone, watch = replay.stream().where("sensor = 'phone_accel'"), replay.stream().where("sensor = 'watch_accel'")
-    job, table = wearers.agreement_job(phone, watch, folder, replay.clock())
-    play([replay], [job])
+    replay = Replay(spark, data_dir, "motion_samples")
+    for wave in replay:
+        samples = wave.stream()
+        phone, watch = samples.where("sensor = 'phone_accel'"), samples.where("sensor = 'watch_accel'")
+        job, table = wearers.agreement_job(phone, watch, folder, replay.clock)
+        wave.run([job])
     return table.read()
 
 
 def impact_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fall detection: every acceleration above 30 m/s², and whether the wearer then lay still.
 
-    One job drops re-sent samples, and a second one keeps an alert per impact current as the two seconds
+    One job thins out re-sent samples, and a second one keeps an alert per impact current as the two seconds
     after it come in.
     """
     folder = storage.run_folder(spark, "impact_alerts")
-    replay = _replay_samples(spark, data_dir, folder, *SAMPLE, *AXES)
-    readings = with_values(complete(accelerometers(replay.stream())), *SAMPLE).select(*SAMPLE, "msg_id", "magnitude")
-    dedup, firsts = resends.dedup_job(readings, folder)
-    job, table = wearers.impact_job(firsts.stream(), folder)
-    play([replay], [dedup], [job])
+    for wave in Replay(spark, data_dir, "motion_samples"):
+        readings = with_values(complete(accelerometers(wave.stream())), *SAMPLE).select(*SAMPLE, "msg_id", "magnitude")
+        dedup, firsts = resends.dedup_job(readings, folder, across_batches=False)
+        job, table = wearers.impact_job(firsts.stream(), folder)
+        wave.run([dedup], [job])
     return table.read()
 
 
@@ -128,9 +120,9 @@ def station_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per station. It is ``silent`` if it lags more than ten minutes behind the newest station.
     """
     folder = storage.run_folder(spark, "station_current_conditions")
-    replay = _replay_readings(spark, data_dir, folder, "indicativo", *stations.CONDITIONS)
-    job, table = stations.conditions_job(replay.stream(), folder)
-    play([replay], [job])
+    for wave in Replay(spark, data_dir, "weather_readings"):
+        job, table = stations.conditions_job(wave.stream(), folder)
+        wave.run([job])
     return stations.with_silence(table.read())
 
 
@@ -140,9 +132,9 @@ def province_running_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     A redelivered message counts once, and a late one revises its minute and all later totals of its day.
     """
     folder = storage.run_folder(spark, "province_running_rain")
-    replay = _replay_readings(spark, data_dir, folder, "provincia", "prec")
-    job, table = stations.running_rain_job(replay.stream(), folder)
-    play([replay], [job])
+    for wave in Replay(spark, data_dir, "weather_readings"):
+        job, table = stations.running_rain_job(wave.stream(), folder)
+        wave.run([job])
     return table.read()
 
 
@@ -152,9 +144,10 @@ def gust_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per alert, with the readings that opened and closed it, its length and its peak.
     """
     folder = storage.run_folder(spark, "gust_alerts")
-    replay = _replay_readings(spark, data_dir, folder, "indicativo", "racha")
     watch = stations.GustWatch(spark, folder)
-    play([replay], [Job("gust_alerts", replay.stream(), watch, folder)])
+    for wave in Replay(spark, data_dir, "weather_readings"):
+        gusts = wave.stream().select("indicativo", "msg_id", "arrival_ts", "racha")
+        wave.run([Job("gust_alerts", gusts, watch, folder)])
     return watch.alerts.read()
 
 
@@ -164,11 +157,9 @@ def feed_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     Every minute from a topic's first to its last has a row, with the running total of messages.
     """
     folder = storage.run_folder(spark, "feed_throughput")
-    replays = {
-        feed.name: Replay(read_table(spark, data_dir, feed.table), f"{folder}/topics/{feed.name}") for feed in FEEDS
-    }
-    job, table = topics.throughput_job({name: replay.stream() for name, replay in replays.items()}, folder)
-    play(list(replays.values()), [job])
+    for motion, weather in zip(*(Replay(spark, data_dir, feed.table) for feed in FEEDS)):
+        job, table = topics.throughput_job({"motion": motion.stream(), "weather": weather.stream()}, folder)
+        motion.run([job])
     return topics.with_silent_minutes(table.read())
 
 
@@ -185,4 +176,4 @@ def topic_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per topic, with its bad messages, the first one's id and the number of messages before it.
     """
-    return topics.strict_stops([(feed, read_for_parsing(spark, data_dir, feed.table)) for feed in FEEDS])
+    return stacked(topics.strict_stop(feed, read_table(spark, data_dir, feed.table)) for feed in FEEDS)

@@ -1,32 +1,58 @@
-"""Dropping re-sent samples from the motion stream."""
+"""Dropping re-sent samples from the motion stream.
+
+``dropDuplicates`` would keep any one of a batch's copies, shuffle them all, and hold a state row for
+every sample. Here the state is one row per short block of a recording, with the device times seen in
+it. A batch gets a reminder of each sample that its blocks already hold, and a reminder outranks any copy.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridewind.operators.winners import lowest_per_key
-from stridewind.plans.motion.samples import SAMPLE
+from stridewind.operators.series import in_blocks
+from stridewind.plans.motion.samples import SAMPLE, SERIES, with_values
+from stridewind.sinks.base import Reshaped
 from stridewind.sinks.tables import AppendTable
 from stridewind.streaming.jobs import Job
 
+# Blocks of about 17 seconds keep the state row that a batch has to rewrite small.
+STATE_BLOCK_BITS = 34
+
+
+def reminders(samples: DataFrame) -> DataFrame:
+    """For a stream in update mode: the samples that earlier batches put in the blocks that a batch touches.
+
+    A repeat may come any time later, so the state is kept for good. Copies within a batch add one entry.
+    """
+    return (
+        in_blocks(with_values(samples, *SAMPLE), "ts", block_bits=STATE_BLOCK_BITS)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("block", *SERIES)
+        .agg(F.collect_set(F.struct("ts", "batch_time")).alias("entries"))
+        .select(*SERIES, F.inline("entries"))
+        .where(F.col("batch_time") != F.current_timestamp())
+        .select(*SAMPLE)
+    )
+
 
-def first_occurrences(samples: DataFrame) -> DataFrame:
-    """Each sample's copy with the lowest ``msg_id``, once, for a stream in update mode.
+def first_occurrences(batch: DataFrame) -> DataFrame:
+    """Each sample's copy with the lowest ``msg_id``, unless it has a reminder, which is a row without one.
 
-    ``dropDuplicates`` would keep any one of a batch's copies, and shuffle them all. An aggregation does
-    neither, but emits a key again whenever it recurs; so only keys seen in a single batch pass. A repeat
-    may come any time later, so state is kept for good. A row that cannot be identified is its own key.
+    A row that cannot be identified is its own sample. Each task drops its own copies before the shuffle.
     """
     unidentified = F.expr(" OR ".join(f"{name} IS NULL" for name in SAMPLE))
-    marks = {"own_key": F.when(unidentified, F.col("msg_id")), "batch_time": F.current_timestamp()}
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    firsts = lowest_per_key(samples.withColumns(marks), [*SAMPLE, "own_key"], "msg_id", is_new)
-    return firsts.where("is_new").select(*samples.columns)
+    copies = Window.partitionBy("ts", *SERIES, F.when(unidentified, F.col("msg_id")))
+    place = F.row_number().over(copies.orderBy(F.asc_nulls_first("msg_id")))
+    return batch.withColumn("place", place).where("place = 1 AND msg_id IS NOT NULL").drop("place")
 
 
-def dedup_job(samples: DataFrame, folder: str) -> tuple[Job, AppendTable]:
-    """Append first occurrences to a table, which further jobs can read as a stream."""
+def dedup_job(samples: DataFrame, folder: str, across_batches: bool = True) -> tuple[Job, AppendTable]:
+    """Append first occurrences to a table, which further jobs can read as a stream.
+
+    Without ``across_batches`` the job has no state, and passes on at most one copy of a sample per batch.
+    """
     path = f"{folder}/tables/first_occurrences"
     table = AppendTable(samples.sparkSession, path, samples.schema.toDDL(), max_layers=None)
-    return Job("first_occurrences", first_occurrences(samples), table, folder, mode="update"), table
+    rows = samples.unionByName(reminders(samples), allowMissingColumns=True) if across_batches else samples
+    return Job("first_occurrences", rows, Reshaped(first_occurrences, table), folder, mode="update"), table

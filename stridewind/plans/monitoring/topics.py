@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stridewind.functions.clock import DAY, MINUTE, arrival_minute, micros, period_start
 from stridewind.functions.numbers import floor_divide
-from stridewind.operators.joins import lookup, stacked
+from stridewind.operators.joins import stacked
 from stridewind.operators.running import running_maximum
 from stridewind.sinks.tables import KeyedTable
 from stridewind.sources.feeds import Feed
@@ -75,24 +75,18 @@ def lateness_profile(topics: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def strict_stops(topics: Sequence[tuple[Feed, DataFrame]]) -> DataFrame:
-    """Per topic: its bad messages, the first of them, and how many a strict job delivers before it.
+def strict_stop(feed: Feed, messages: DataFrame) -> DataFrame:
+    """One row with a topic's bad messages, the first of them, and how many a strict job delivers before it.
 
-    Payloads are parsed once. The second pass reads only the ids.
+    The first pass looks at the payloads, and the second only at the ids.
     """
-    faults = lookup(
-        stacked(
-            feed.judge(messages).selectExpr(
-                f"'{feed.name}' AS topic",
-                "count(*) AS messages",
-                "count_if(NOT decodable) AS bad_messages",
-                "min(msg_id) FILTER (WHERE NOT decodable) AS first_bad_id",
-            )
-            for feed, messages in topics
-        )
-    )
-    ids = _named({feed.name: messages.select("msg_id") for feed, messages in topics})
-    held_back = ids.join(faults, "topic").where("msg_id >= first_bad_id").groupBy("topic").count()
-    return faults.join(held_back, "topic", "left").selectExpr(
-        *faults.columns, "messages - coalesce(count, 0) AS delivered_before", "bad_messages = 0 AS passes"
+    bad_messages, first_bad_id = feed.rejects(messages).agg(F.count("*"), F.min("msg_id")).first()
+    is_delivered = F.col("msg_id") < first_bad_id if bad_messages else F.lit(True)
+    return messages.agg(
+        F.lit(feed.name).alias("topic"),
+        F.count("*").alias("messages"),
+        F.lit(bad_messages).cast("bigint").alias("bad_messages"),
+        F.lit(first_bad_id).cast("bigint").alias("first_bad_id"),
+        F.count_if(is_delivered).alias("delivered_before"),
+        F.lit(bad_messages == 0).alias("passes"),
     )

@@ -1,34 +1,42 @@
-"""Following wearers on the motion stream: newest samples, sessions, device agreement and impacts.
-
-Each ``..._job`` function returns the job and the table that it fills.
-"""
+"""Following wearers on the motion stream: newest samples, sessions, device agreement and impacts."""
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewind.functions.clock import MINUTE, duration
 from stridewind.operators.series import in_blocks
+from stridewind.operators.winners import highest_per_key
+from stridewind.plans.monitoring.resends import STATE_BLOCK_BITS
 from stridewind.plans.motion.samples import SAMPLE, SECOND, SERIES, with_values
-from stridewind.schemas import AXES
+from stridewind.sinks.base import Reshaped
 from stridewind.sinks.tables import FileTable, KeyedTable, NewestRowTable
 from stridewind.streaming.closing import RECORDED_CLOCK, Clock, message_count
 from stridewind.streaming.jobs import Job
 from stridewind.streaming.patterns import closing_job, upserting_job
 
+LATEST_SAMPLES = (
+    "sensor string, usid bigint, msg_id bigint, action string, ts bigint, x double, y double, z double, "
+    "arrival_ts timestamp"
+)
+
 _DEVICES = ("phone", "watch")
-# Blocks of about 17 seconds keep the state row that a batch has to rewrite small.
-_IMPACT_BLOCK_BITS = 34
 
 
-def latest_sample_job(samples: DataFrame, folder: str) -> tuple[Job, NewestRowTable]:
-    """Keep the message with the highest ``msg_id`` per sensor and wearer."""
-    rows = samples.select(*SERIES, "msg_id", "action", "ts", *AXES, "arrival_ts")
-    table = NewestRowTable(rows.sparkSession, f"{folder}/tables/latest_samples", rows.schema.toDDL(), SERIES, "msg_id")
-    return Job("latest_samples", rows, table, folder), table
+def latest_sample_table(spark: SparkSession, folder: str) -> NewestRowTable:
+    """A table that keeps the message with the highest ``msg_id`` per sensor and wearer."""
+    return NewestRowTable(spark, f"{folder}/tables/latest_samples", LATEST_SAMPLES, SERIES, rank="msg_id")
+
+
+def latest_sample_job(samples: DataFrame, table: NewestRowTable, folder: str) -> Job:
+    """Upsert the stream into a :func:`latest_sample_table`."""
+    # With the only text column among its keys, this first reduction hashes the batch instead of sorting it.
+    newest_per_label = partial(highest_per_key, keys=[*SERIES, "action"], rank="msg_id")
+    return Job("latest_samples", samples, Reshaped(newest_per_label, table), folder)
 
 
 def sessions(samples: DataFrame, silence: timedelta = timedelta(seconds=30)) -> DataFrame:
@@ -85,26 +93,34 @@ def agreement_job(
     return closing_job("device_agreement", device_agreement, with_values(both, "usid"), folder, clock)
 
 
+def _is_true_copy(sample: Column, among: str) -> Column:
+    """Whether the array holds no copy of this sample with a lower ``msg_id``."""
+    return ~F.exists(among, lambda other: (other["ts"] == sample["ts"]) & (other["msg_id"] < sample["msg_id"]))
+
+
 def impacts(
     readings: DataFrame, threshold: float = 30.0, still_range: float = 1.0, still_samples: int = 5
 ) -> DataFrame:
     """Each sample with a ``magnitude`` above ``threshold``, and whether stillness follows as after a fall.
 
-    The aftermath runs from half a second to two seconds later. ``readings`` must hold no repeats. They
-    are gathered per short block, so on a stream a late sample revises just the impacts near it.
+    The aftermath runs from half a second to two seconds later. Readings are gathered per short block, so
+    on a stream a late sample revises just the impacts near it. A batch should hold each sample only once.
     """
     settle, watch = SECOND // 2, 2 * SECOND
-    sample, is_hit = F.struct("ts", "magnitude"), F.col("own") & (F.col("magnitude") > threshold)
-    aftermath = F.filter("trace", lambda later: (later["ts"] - F.col("ts")).between(settle + 1, watch))["magnitude"]
+    sample, is_hit = F.struct("ts", "msg_id", "magnitude"), F.col("own") & (F.col("magnitude") > threshold)
+    aftermath = F.filter("trace", lambda later: (later["ts"] - F.col("hit.ts")).between(settle + 1, watch))
     after_samples = F.size("after").cast("bigint")
     is_still = (after_samples >= still_samples) & (F.array_max("after") - F.array_min("after") < still_range)
     return (
-        in_blocks(readings, "ts", after=watch, block_bits=_IMPACT_BLOCK_BITS)
-        .groupBy(*SERIES, "block")
+        in_blocks(readings, "ts", after=watch, block_bits=STATE_BLOCK_BITS)
+        .groupBy("block", *SERIES)
         .agg(F.collect_list(sample).alias("trace"), F.collect_list(F.when(is_hit, sample)).alias("hits"))
-        .select(*SERIES, "trace", F.inline("hits"))
-        .withColumn("after", aftermath)
-        .select(*SAMPLE, "magnitude", after_samples.alias("after_samples"), is_still.alias("possible_fall"))
+        .withColumn("hit", F.explode("hits"))
+        .where(_is_true_copy(F.col("hit"), "trace"))
+        .withColumn("aftermath", aftermath)
+        .withColumn("after", F.filter("aftermath", lambda later: _is_true_copy(later, "aftermath"))["magnitude"])
+        .withColumns({"after_samples": after_samples, "possible_fall": is_still})
+        .select(*SERIES, "hit.ts", "hit.magnitude", "after_samples", "possible_fall")
     )
 
 

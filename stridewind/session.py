@@ -17,6 +17,12 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A deployment's ten jobs use more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column slows the building of each micro-batch's plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A long-running job would otherwise keep every batch's lookup tables in the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

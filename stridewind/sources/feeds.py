@@ -21,7 +21,7 @@ class Feed:
 
     Fields bind by exact name; unknown ones are ignored and absent ones are null. With
     ``truncates`` an integer field takes any finite number, and is null where that exceeds its type.
-    The methods work on tables and streams alike, parse each payload once and do not shuffle.
+    The methods work on tables and streams alike, parse no payload twice and do not shuffle.
     """
 
     name: str
@@ -33,11 +33,15 @@ class Feed:
         """The name of the table in which this feed's messages are recorded."""
         return f"{self.name}_messages"
 
+    @property
+    def sent_fields(self) -> dict[str, str]:
+        """The types that the fields may have in a message."""
+        return {name: "double" if self.truncates and kind == "int" else kind for name, kind in self.fields.items()}
+
     def judge(self, messages: DataFrame) -> DataFrame:
         """Add the parsed ``record`` and whether it is ``decodable``."""
-        sent = {name: "double" if self.truncates and kind == "int" else kind for name, kind in self.fields.items()}
-        parsed = computed_once(messages, record=payloads.parse("payload", sent))
-        return parsed.withColumn("decodable", payloads.fits("record", sent))
+        parsed = computed_once(messages, record=payloads.parse("payload", self.sent_fields))
+        return parsed.withColumn("decodable", payloads.fits("record", self.sent_fields))
 
     def decode(self, messages: DataFrame, strict: bool = False) -> DataFrame:
         """The decodable messages, with their fields added. If ``strict``, any other message fails the job."""
@@ -51,7 +55,8 @@ class Feed:
     def rejects(self, messages: DataFrame) -> DataFrame:
         """The undecodable messages, unchanged, with their topic and the ``reason``."""
         reason = payloads.fault(F.col("payload")).alias("reason")
-        refused = self.judge(messages).where(~F.col("decodable"))
+        unusual = messages.where(~payloads.plainly_fits(F.col("payload"), self.sent_fields))
+        refused = self.judge(unusual).where(~F.col("decodable"))
         return refused.select(F.lit(self.name).alias("topic"), "msg_id", "arrival_ts", "payload", reason)
 
 

@@ -1,10 +1,11 @@
-"""The recorded tables of a data folder, each stored as ``<name>.parquet``."""
+"""The recorded tables of a data folder, each stored as a Parquet file or folder named ``<name>.parquet``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridewind import schemas, storage
+from stridewind.sources.text_files import file_stream_reader
 
 LAYOUTS = {
     "motion_log_lines": schemas.LINES,
@@ -21,19 +22,38 @@ _WORTH_A_TASK_BYTES = 128 * 2**10
 _SPLITS_ITSELF_BYTES = 16 * 2**20
 
 
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(LAYOUTS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A recorded table, with its declared schema."""
+    return spark.read.schema(LAYOUTS[name]).parquet(storage.without_wildcards(_path(data_dir, name)))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of raw text, spread over the cores if it is too small for the scan to do that.
+def stream_table(spark: SparkSession, data_dir: str, name: str, held_back: bool = False) -> DataFrame:
+    """A recorded table as a stream. If ``held_back`` it delivers nothing, until a job is restarted without."""
+    reader = file_stream_reader(spark).schema(LAYOUTS[name])
+    if held_back:
+        # Only hidden files match, and Spark never lists those.
+        reader = reader.option("pathGlobFilter", "_*")
+    # A streaming source refuses the path of a single file, but takes a pattern that matches just that file.
+    return reader.parquet(f"{storage.without_wildcards(data_dir)}/{{{name}}}.parquet")
+
+
+def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Spread a table's rows over the cores, if it is too small for the scan to do that.
 
     Parsing costs far more than moving a few megabytes. A large table is never shuffled here.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    size = storage.size_in_bytes(spark, f"{data_dir}/{name}.parquet")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = storage.size_in_bytes(rows.sparkSession, _path(data_dir, name))
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
     if tasks <= 1 or size > cores * _SPLITS_ITSELF_BYTES:
         return rows
     return rows.repartition(tasks, *(column for column in rows.columns if column in _ROW_IDS))
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw text, in enough tasks to parse it on all cores."""
+    return spread_if_small(read_table(spark, data_dir, name), data_dir, name)

@@ -6,7 +6,6 @@ As everywhere in Spark, files whose names start with ``_`` or ``.`` count as hid
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -57,10 +56,6 @@ def _present(spark: SparkSession, root: str, folders: Iterable[str]) -> list[str
     return found
 
 
-def _without_wildcards(path: str) -> str:
-    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
-
-
 def _as_lines(scanned: DataFrame, root: str) -> DataFrame:
     root_uri = storage.uri(scanned.sparkSession, root).rstrip("/")
     relative = F.substr("_metadata.file_path", F.lit(len(root_uri) + 2))
@@ -85,7 +80,7 @@ def read_lines(
     if not paths:
         return spark.range(0).selectExpr("string(id) AS file_path", "id AS split_start", "string(id) AS raw_line")
     reader = spark.read.option("recursiveFileLookup", True)
-    return _as_lines(scan(reader, [_without_wildcards(path) for path in paths]), root)
+    return _as_lines(scan(reader, [storage.without_wildcards(path) for path in paths]), root)
 
 
 def watch_lines(
@@ -100,7 +95,7 @@ def watch_lines(
     With ``batch_bytes`` a backlog is worked off in batches of about that size.
     """
     require_input(spark, root)
-    pattern = _without_wildcards(root)
+    pattern = storage.without_wildcards(root)
     if folders is not None:
         _present(spark, root, folders)
         pattern += "/{" + ",".join(folders) + "}"
@@ -108,7 +103,10 @@ def watch_lines(
 
 
 def file_stream_reader(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
-    """A reader for all files below a folder that takes at most about ``batch_bytes`` per batch."""
+    """A reader for all files below a folder that takes at most about ``batch_bytes`` per batch.
+
+    The lookup must stay recursive: otherwise Spark reads a whole batch again for each path with a bracket in it.
+    """
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)
 

@@ -10,7 +10,7 @@ import threading
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import NamedTuple, Protocol
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +21,16 @@ from stridewind.sources.text_files import file_stream_reader
 log = logging.getLogger(__name__)
 
 
-class Topic(Protocol):
+class MessageSource(Protocol):
+    """What a consumer needs: a topic, or the replay of a recorded one."""
+
     def stream(self) -> DataFrame:
         """All messages, as a streaming DataFrame."""
 
+
+class Topic(MessageSource, Protocol):
+    """A source of messages that can also be published to."""
+
     def publish(self, payloads: DataFrame, label: str | None = None) -> int:
         """Send the ``payload`` column and return the number of messages. ``label`` names the delivery."""
 
@@ -32,14 +38,6 @@ class Topic(Protocol):
         """Send recorded messages, keeping their ``msg_id`` and ``arrival_ts`` if the topic can."""
 
 
-class StagedDelivery(NamedTuple):
-    """Messages that are written but not yet visible on their topic."""
-
-    folder: storage.NewFolder
-    messages: int
-    last_id: int
-
-
 class FolderTopic:
     """A topic kept as Parquet files, with one subfolder per delivery and one publishing process.
 
@@ -71,23 +69,16 @@ class FolderTopic:
 
     def append(self, messages: DataFrame, label: str | None = None) -> int:
         with self._lock:
-            return 0 if label in self._deliveries() else self.deliver(self.stage(messages), label)
-
-    def stage(self, messages: DataFrame, file_rows: int = 0) -> StagedDelivery:
-        """Write messages where consumers do not see them yet, at most ``file_rows`` to a file unless that is 0."""
-        messages, observation = storage.observed(messages, last_id=F.max("msg_id"))
-        folder = storage.NewFolder(self.spark, self.path)
-        messages.write.option("maxRecordsPerFile", file_rows).parquet(folder.path)
-        found = observation.get
-        return StagedDelivery(folder, found["count"], found["last_id"] or 0)
-
-    def deliver(self, staged: StagedDelivery, label: str | None = None) -> int:
-        """Show staged messages to the consumers."""
-        with self._lock:
-            next_id = max(0, staged.last_id + 1, *self._deliveries().values())
-            staged.folder.commit(f"{next_id:019d}-{label or uuid.uuid4().hex}")
-        log.info("published %d messages to %s", staged.messages, self.path)
-        return staged.messages
+            deliveries = self._deliveries()
+            if label in deliveries:
+                return 0
+            messages, written = storage.observed(messages, last_id=F.coalesce(F.max("msg_id"), F.lit(-1)))
+            folder = storage.NewFolder(self.spark, self.path)
+            messages.write.parquet(folder.path)
+            next_id = max(0, written.get["last_id"] + 1, *deliveries.values())
+            folder.commit(f"{next_id:019d}-{label or uuid.uuid4().hex}")
+        log.info("published %d messages to %s", written.get["count"], self.path)
+        return written.get["count"]
 
     def _deliveries(self) -> dict[str, int]:
         names = (name.partition("-") for name in storage.children(self.spark, self.path))

@@ -1,32 +1,33 @@
 """Unpacking a table of lines into the text files that it records.
 
 Spark's text writer cannot name its files, so the executors write them. A long file becomes several
-pieces (``name``, ``name~1``, ...) so that no task has to hold it whole, and characters that would hide
-a file, pass for a compression suffix or lead out of the folder are percent-escaped.
+pieces (``name``, ``name~1``, ...) so that no task has to hold it whole. Paths come from the data, so
+one that could hide its file, pass for a compressed one or lead out of the folder gets a safe stand-in.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
+from collections.abc import Callable
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridewind import storage
 from stridewind.functions.numbers import floor_divide
 from stridewind.functions.text import BYTE_ORDER_MARK
+from stridewind.operators.joins import lookup
 
 PIECE_LINES = 100_000
-_SPECIAL = r"~|(?<![^/])[._/]|/$|\.(?=(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)$)"
 
-
-def recorded_path(file_path: Column | str) -> Column:
-    """The path that an unpacked file had in the table of lines."""
-    return F.url_decode(F.regexp_replace(file_path, r"~-?[0-9]+\z", ""))
+_PLAIN_PATH = re.compile(r"([a-z0-9][\w-]{0,63}/)*[a-z0-9][\w ()-]{0,127}\.(txt|csv|log)", re.ASCII | re.IGNORECASE)
+# Any character but the plainest, and the start of a name that is empty or would be hidden.
+_UNSAFE = re.compile(r"[^\w/-]|(?<![^/])(?=[_/])", re.ASCII)
 
 
 def file_waves(lines: DataFrame, waves: int = 2) -> list[DataFrame]:
@@ -42,35 +43,49 @@ def _with_header_in_every_piece(lines: DataFrame) -> DataFrame:
     return lines.unionByName(copies.select("file_path", "header.line_no", "header.raw_line", "piece"))
 
 
-def unpack_lines(lines: DataFrame, root: str, headers: bool = False, piece_lines: int = PIECE_LINES) -> int:
-    """Write the lines as files below ``root``, and return how many files that made.
-
-    With ``headers`` every piece starts with its file's first line. A file appears only when complete,
-    so a retried task or a job that watches the folder never sees half of one.
-    """
-    storage.make_folder(lines.sparkSession, root)
-    address = quote(re.sub("^s3a:", "s3:", storage.uri(lines.sparkSession, root)), safe=":/@%")
+def _piece_writer(root_uri: str) -> Callable[[pa.Table], pa.Table]:
+    """A closure is sent to the executors whole, so they need not have this package installed."""
 
     def write_piece(piece: pa.Table) -> pa.Table:
-        number = piece["piece"][0].as_py()
-        name = quote(piece["file_path"][0].as_py(), safe="/ ()")
-        name = re.sub(_SPECIAL, lambda found: f"%{ord(found[0]):02X}", name, flags=re.IGNORECASE)
-        name += f"~{number}" if number or not name else ""
-        text = "".join(line + "\n" for line in piece.sort_by("line_no")["raw_line"].to_pylist())
-        if text.startswith(BYTE_ORDER_MARK) and not headers:
-            # Readers swallow one leading mark, and this one is data.
+        recorded, number = piece["file_path"][0].as_py(), piece["piece"][0].as_py()
+        name = recorded
+        if not _PLAIN_PATH.fullmatch(recorded):
+            readable = "/".join(part[:64] for part in _UNSAFE.sub("-", recorded).split("/"))
+            name = f"{readable}~{hashlib.sha256(recorded.encode()).hexdigest()[:32]}"
+        name += f"~{number}" if number else ""
+        text = "\n".join(piece.sort_by("line_no")["raw_line"].to_pylist()) + "\n"
+        if text.startswith(BYTE_ORDER_MARK):
+            # Readers swallow one leading mark, and this one belongs to the line.
             text = BYTE_ORDER_MARK + text
-        file_system, folder = FileSystem.from_uri(address)
-        target = f"{folder}/{name}"
-        parent = target.rpartition("/")[0]
+
+        file_system, root = FileSystem.from_uri(root_uri)
+        parent = f"{root}/{name}".rpartition("/")[0]
         file_system.create_dir(parent)
         hidden = f"{parent}/.incoming-{uuid.uuid4().hex}"
         with file_system.open_output_stream(hidden) as output:
             output.write(text.encode())
-        file_system.move(hidden, target)
-        return pa.table({"name": [name]})
+        file_system.move(hidden, f"{root}/{name}")
+        return pa.table({"file_path": [name], "recorded_path": [recorded]})
+
+    return write_piece
 
+
+def unpack_lines(lines: DataFrame, root: str, headers: bool = False, piece_lines: int = PIECE_LINES) -> DataFrame:
+    """Write the lines as files below ``root``, and return a manifest of each ``file_path`` and ``recorded_path``.
+
+    With ``headers`` every piece starts with its file's first line. A file appears only when complete,
+    so a retried task or a job that watches the folder never sees half of one.
+    """
+    storage.make_folder(lines.sparkSession, root)
+    root_uri = quote(re.sub("^s3a:", "s3:", storage.uri(lines.sparkSession, root)), safe=":/@%")
     pieces = lines.select("file_path", "line_no", "raw_line", floor_divide("line_no", piece_lines).alias("piece"))
     if headers:
         pieces = _with_header_in_every_piece(pieces)
-    return pieces.groupBy("file_path", "piece").applyInArrow(write_piece, "name string").count()
+    manifest = "file_path string, recorded_path string"
+    return storage.materialize(pieces.groupBy("file_path", "piece").applyInArrow(_piece_writer(root_uri), manifest))
+
+
+def with_recorded_paths(rows: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Give rows read from unpacked files the ``file_path`` that those had in the table of lines."""
+    traced = rows.join(lookup(manifest), "file_path")
+    return traced.withColumn("file_path", F.col("recorded_path")).select(*rows.columns)

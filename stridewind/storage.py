@@ -5,6 +5,7 @@ Everything goes through Hadoop's file system API, so a path may use any scheme t
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from typing import Any
@@ -19,6 +20,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
@@ -29,7 +31,13 @@ def uri(spark: SparkSession, path: str) -> str:
     return _locate(spark, file_system.makeQualified(location).toString())[1].toUri().toString()
 
 
+def without_wildcards(path: str) -> str:
+    """A path escaped for Spark's readers, which would take some of its characters for a pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
 
@@ -44,6 +52,7 @@ def children(spark: SparkSession, path: str) -> list[str]:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 

@@ -1,79 +1,98 @@
-"""Replaying a recorded table through streaming jobs.
+"""Replaying a recorded table through streaming jobs, in ``msg_id`` order and without copying it.
 
-The table is published to a folder topic in ``msg_id`` order, in waves. The jobs consume a wave and
-stop, and resume from their checkpoints for the next, just as scheduled incremental runs do.
+The table is cut into waves by ranges of ``msg_id``. Jobs are built, consume a wave and stop, and are
+built again for the next one, so they resume from their checkpoints just as scheduled runs do::
+
+    for wave in Replay(spark, data_dir, "motion_samples"):
+        job, table = dedup_job(wave.stream(), folder)
+        wave.run([job])
+
+Each wave is a file source of its own over the table, with its range pushed down to the Parquet scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridewind.session import background
-from stridewind.sources.topics import FolderTopic, StagedDelivery
+from stridewind.operators.joins import stacked
+from stridewind.sources.tables import read_table, spread_if_small, stream_table
 from stridewind.streaming.closing import Clock
 from stridewind.streaming.jobs import Job, JobGroup
 
-# Fewer rows than this are not worth a file, and so a consumer's task, of their own.
-_MIN_FILE_ROWS = 10_000
-
 
+@dataclass(frozen=True)
 class Replay:
-    """Recorded rows, cut into waves that span equal ranges of ``msg_id``, and the topic that they go to."""
+    """A recorded table as a sequence of waves. Set ``spread`` for jobs that parse every row."""
 
-    def __init__(self, recorded: DataFrame, path: str, waves: int = 2):
-        spark = recorded.sparkSession
-        self.recorded = recorded
-        self.waves = waves
-        self.topic = FolderTopic(spark, path, recorded.schema.toDDL())
-        size, first, last = recorded.selectExpr("count(*)", "nvl(min(msg_id), 0)", "nvl(max(msg_id), 0)").first()
-        self._last_ids = [first + (last - first) * wave // waves for wave in range(1, waves)]
-        self._file_rows = max(size // (waves * spark.sparkContext.defaultParallelism) + 1, _MIN_FILE_ROWS)
+    spark: SparkSession
+    data_dir: str
+    table: str
+    waves: int = 2
+    spread: bool = False
 
-    def stream(self) -> DataFrame:
-        return self.topic.stream()
+    def __iter__(self) -> Iterator[Wave]:
+        return (Wave(self, number) for number in range(self.waves))
 
-    def wave(self, number: int) -> DataFrame:
-        """The rows of one wave, counted from 0."""
-        return self.recorded.where(self._through(number) & ~self._through(number - 1))
-
-    def stage(self, number: int) -> StagedDelivery:
-        """Write a wave out of the consumers' sight, in enough files to keep all cores busy."""
-        return self.topic.stage(self.wave(number), self._file_rows)
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The whole table."""
+        return read_table(self.spark, self.data_dir, self.table)
 
+    @cached_property
     def clock(self) -> Clock:
         """The recorded clock, with just enough lateness that no wave finds one of its windows closed."""
         overlap = F.lit(0)
         arrival = F.unix_millis("arrival_ts")
-        for wave in range(self.waves - 1):
-            delivered = self._through(wave)
+        for number in range(self.waves - 1):
+            delivered = self.delivered_by(number)
             overlap = F.greatest(overlap, F.max(F.when(delivered, arrival)) - F.min(F.when(~delivered, arrival)))
-        return Clock(lateness=timedelta(milliseconds=self.recorded.agg(overlap).first()[0] + 1))
-
-    def _through(self, wave: int) -> Column:
-        if 0 <= wave < len(self._last_ids):
-            return F.col("msg_id") <= self._last_ids[wave]
-        return F.lit(wave >= 0)
-
-
-def play(replays: Sequence[Replay], *stages: Sequence[Job]) -> None:
-    """Run jobs over all waves, to the end of their input. A later stage may read an earlier one's output.
-
-    Later waves are written while the jobs work on the earlier ones.
-    """
-    groups = [JobGroup(jobs) for jobs in stages]
-    waves = range(max(replay.waves for replay in replays))
-    with background(replays[0].recorded.sparkSession) as start:
-        staged = [[start(partial(replay.stage, wave)) for replay in replays] for wave in waves]
-        for wave in waves:
-            for replay, delivery in zip(replays, staged[wave]):
-                replay.topic.deliver(delivery.result())
-            for group in groups:
-                if wave < waves[-1]:
-                    group.drain()
-                else:
-                    group.finish(in_one_batch=True)
+        return Clock(lateness=timedelta(milliseconds=self.rows.agg(overlap).first()[0] + 1))
+
+    def delivered_by(self, number: int) -> Column:
+        """Whether a row comes in the wave with this number, counted from 0, or in an earlier one."""
+        if 0 <= number < self.waves - 1:
+            first, last = self._id_range
+            return F.col("msg_id") <= first + (last - first) * (number + 1) // self.waves
+        return F.lit(number >= 0)
+
+    @cached_property
+    def _id_range(self) -> tuple[int, int]:
+        return self.rows.selectExpr("coalesce(min(msg_id), 0)", "coalesce(max(msg_id), 0)").first()
+
+
+@dataclass(frozen=True)
+class Wave:
+    """One step of a :class:`Replay`. Consumers can read it in place of a topic."""
+
+    replay: Replay
+    number: int
+
+    def rows(self) -> DataFrame:
+        """The rows that this wave brings, as a static table."""
+        return self.replay.rows.where(self._brings())
+
+    def stream(self) -> DataFrame:
+        """The table up to this wave. Later waves are held back, as a checkpoint fixes a job's sources."""
+        replay = self.replay
+        rows = stacked(
+            stream_table(replay.spark, replay.data_dir, replay.table, wave.number > self.number).where(wave._brings())
+            for wave in replay
+        )
+        return spread_if_small(rows, replay.data_dir, replay.table) if replay.spread else rows
+
+    def run(self, *stages: Sequence[Job]) -> None:
+        """Have the jobs consume this wave, and finish if it is the last. A stage may read an earlier one's output."""
+        for jobs in stages:
+            if self.number < self.replay.waves - 1:
+                JobGroup(jobs).drain()
+            else:
+                JobGroup(jobs).finish(in_one_batch=True)
+
+    def _brings(self) -> Column:
+        return self.replay.delivered_by(self.number) & ~self.replay.delivered_by(self.number - 1)

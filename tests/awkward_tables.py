@@ -169,8 +169,10 @@ def _log_lines(chance: random.Random) -> list[tuple]:
     lines += ["2147483648,A,1,1,2,3", "1,A,9223372036854775808,1,2,3"]
     lines += [f"{HARD_SPACE}1,a{LINE_SEPARATOR}b,1,1,2,3;{WIDE_SPACE}"]
     names = ["w_9.txt", "w_10.txt", "W 1 (copy).log", "_first", ".hidden", "a+b%20c.gz", "k=v", "[x]*{y}?", "año:1~2"]
+    names += ["ñ" * 120, "_spark_metadata"]
     files = {f"{chance.choice([*SENSOR_FOLDERS])}/{name}": chance.sample(lines, len(lines)) for name in names}
     files["raw/watch/gyro/long.txt"] = [f"{BYTE_ORDER_MARK}{lines[0]}", *lines * 8]
+    files["raw/phone/accel/old"] = lines[:2]
     foreign = ["raw/phone/accel/old/a", "raw/phone/accel/k=1/a", "raw/Phone/accel/a", "raw/phone/baro/a"]
     foreign += ["x/raw/phone/gyro/a", "/raw/phone/gyro/a", "raw/phone/baro/../gyro/a"]
     files |= dict.fromkeys(foreign, lines[:3])

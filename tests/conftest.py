@@ -16,10 +16,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        # Hundreds of tiny jobs finish sooner without the optimising compiler and call-site tracking.
+        # Hundreds of tiny jobs finish sooner without the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "4000",
         # The data span this zone's change to summer time, on which no result may depend.
         "spark.sql.session.timeZone": "Europe/Madrid",
     }

@@ -17,7 +17,7 @@ from stridewind.sinks.tables import FileTable
 from stridewind.sources.feeds import WEATHER_FEED
 from stridewind.sources.text_files import in_file_order, read_lines
 from stridewind.sources.topics import FolderTopic
-from stridewind.sources.unpack import recorded_path, unpack_lines
+from stridewind.sources.unpack import unpack_lines, with_recorded_paths
 from stridewind.streaming.jobs import JobGroup
 from tests.awkward_tables import BYTE_ORDER_MARK, write_files
 from tests.comparing import assert_rows
@@ -106,10 +106,11 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, tiny_splits):
 def test_unpacking_splits_long_files_and_stays_inside_its_folder(spark, tmp_path):
     rows = [("plain name.csv", number, f"row {number}") for number in range(1, 7)] + [("../../_out.gz", 1, "alone")]
     root = tmp_path / "año 1" / "50%"
-    assert unpack_lines(spark.createDataFrame(rows, schemas.LINES), str(root), headers=True, piece_lines=4) == 3
+    manifest = unpack_lines(spark.createDataFrame(rows, schemas.LINES), str(root), headers=True, piece_lines=4)
+    assert manifest.count() == 3
     assert (root / "plain name.csv").read_text() == "row 1\nrow 2\nrow 3\n"
     assert (root / "plain name.csv~1").read_text() == "row 1\nrow 4\nrow 5\nrow 6\n"
-    paths = read_lines(spark, str(root)).select(recorded_path("file_path")).distinct()
+    paths = with_recorded_paths(read_lines(spark, str(root)), manifest).select("file_path").distinct()
     assert_rows(paths, [("plain name.csv",), ("../../_out.gz",)])
 
 
@@ -164,3 +165,10 @@ def test_a_feed_ends_at_its_cap_over_restarts_and_crashes(spark, tmp_path):
         JobGroup([watching.weather_feed_job(spark, str(tmp_path / "exports"), topic, str(tmp_path), options)]).drain()
         forget_last_commit(tmp_path)
     assert_rows(WEATHER_FEED.decode(topic.read()).select("altitud"), [(0,), (1,), (2,)])
+
+
+def test_wildcards_in_file_names_do_not_repeat_a_batch(spark, tmp_path):
+    write_files(tmp_path / "logs/raw/phone/accel", dict.fromkeys(["a[1].txt", "{b}.txt", "c.txt"], b"1,A,1,1,2,3;\n"))
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    JobGroup([watching.motion_feed_job(spark, str(tmp_path / "logs"), topic, str(tmp_path))]).drain()
+    assert topic.read().count() == 3

@@ -4,33 +4,58 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from stridewind.plans.monitoring import resends, sql, stations
 from stridewind.plans.monitoring.lateness import GraceCounter
-from stridewind.sources.tables import read_table
+from stridewind.sinks.tables import AppendTable
+from stridewind.sources.tables import LAYOUTS, read_table
+from stridewind.sources.topics import FolderTopic
 from stridewind.streaming.jobs import Job, JobGroup
 from stridewind.streaming.replay import Replay
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.crashing import forget_last_commit
 
 
+def _topic_for(replay: Replay, folder: Path) -> FolderTopic:
+    return FolderTopic(replay.spark, str(folder / "topic"), LAYOUTS[replay.table])
+
+
 def _play_with_a_crash(replay: Replay, jobs: list[Job], folder: Path, redeliver: bool = False) -> None:
-    for wave in range(replay.waves):
-        if redeliver and wave:
-            replay.topic.append(replay.wave(wave - 1))
-        replay.topic.append(replay.wave(wave))
+    topic, waves = _topic_for(replay, folder), list(replay)
+    for wave in waves:
+        if redeliver and wave.number:
+            topic.append(waves[wave.number - 1].rows())
+        topic.append(wave.rows())
         JobGroup(jobs).drain()
-        if wave == 1:
+        if wave.number == 1:
             forget_last_commit(folder)
 
 
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_a_replay_delivers_each_wave_in_a_run_of_its_own(spark, awkward_dir, tmp_path, as_folder):
+    data_dir = str(tmp_path / "tables [1]") if as_folder else awkward_dir
+    if as_folder:
+        read_table(spark, awkward_dir, "motion_messages").repartition(3).write.parquet(
+            f"{data_dir}/motion_messages.parquet"
+        )
+    replay = Replay(spark, data_dir, "motion_messages", waves=3)
+    table = AppendTable(spark, str(tmp_path / "copy"), LAYOUTS[replay.table])
+    for wave in replay:
+        wave.run([Job("copy", wave.stream(), table, str(tmp_path))])
+        assert not wave.rows().isEmpty()
+        assert_rows(table.read_batch(wave.number), rows_of(wave.rows()))
+    assert_rows(table.read(), rows_of(replay.rows))
+
+
 def test_motion_jobs_recover_from_a_crash(spark, awkward_dir, tmp_path):
     samples = read_table(spark, awkward_dir, "motion_samples")
-    replay = Replay(samples, str(tmp_path / "topic"), waves=3)
-    dedup, firsts = resends.dedup_job(replay.stream(), str(tmp_path))
+    replay = Replay(spark, awkward_dir, "motion_samples", waves=3)
+    topic = _topic_for(replay, tmp_path)
+    dedup, firsts = resends.dedup_job(topic.stream(), str(tmp_path))
     counter = GraceCounter(spark, str(tmp_path))
-    _play_with_a_crash(replay, [dedup, Job("grace", replay.stream(), counter, str(tmp_path))], tmp_path)
+    _play_with_a_crash(replay, [dedup, Job("grace", topic.stream(), counter, str(tmp_path))], tmp_path)
     assert_matches_sql(firsts.read(), sql.MOTION_DEDUP_STREAM, awkward_dir)
     assert_matches_sql(counter.counts.read(), sql.ACTIVITY_COUNT_LATE_ROWS, awkward_dir)
     set_aside = counter.late_rows.read()
@@ -39,9 +64,10 @@ def test_motion_jobs_recover_from_a_crash(spark, awkward_dir, tmp_path):
 
 
 def test_weather_jobs_recover_from_a_crash_and_ignore_redeliveries(spark, awkward_dir, tmp_path):
-    replay = Replay(read_table(spark, awkward_dir, "weather_readings"), str(tmp_path / "topic"), waves=3)
-    rain, totals = stations.running_rain_job(replay.stream(), str(tmp_path))
+    replay = Replay(spark, awkward_dir, "weather_readings", waves=3)
+    topic = _topic_for(replay, tmp_path)
+    rain, totals = stations.running_rain_job(topic.stream(), str(tmp_path))
     watch = stations.GustWatch(spark, str(tmp_path))
-    _play_with_a_crash(replay, [rain, Job("gusts", replay.stream(), watch, str(tmp_path))], tmp_path, redeliver=True)
+    _play_with_a_crash(replay, [rain, Job("gusts", topic.stream(), watch, str(tmp_path))], tmp_path, redeliver=True)
     assert_matches_sql(totals.read(), sql.PROVINCE_RUNNING_RAIN, awkward_dir)
     assert_matches_sql(watch.alerts.read(), sql.GUST_ALERTS, awkward_dir)
