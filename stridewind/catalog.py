@@ -19,6 +19,7 @@ def _required_arguments(function: Callable) -> list[str]:
 
 
 def queries_of(subject: str) -> dict[str, Query]:
+    """The public functions of a subject's ``queries`` module that need only a session and a folder."""
     functions = inspect.getmembers(import_module(f"stridewind.plans.{subject}.queries"), inspect.isfunction)
     return {
         name: function
@@ -28,4 +29,5 @@ def queries_of(subject: str) -> dict[str, Query]:
 
 
 def all_queries() -> dict[str, Query]:
+    """The queries of all subjects."""
     return {name: query for subject in SUBJECTS for name, query in queries_of(subject).items()}

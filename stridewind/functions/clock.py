@@ -17,6 +17,7 @@ ISO_MILLISECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
 def micros(length: timedelta) -> int:
+    """A length of time in whole microseconds."""
     return length // timedelta(microseconds=1)
 
 
@@ -37,6 +38,7 @@ def arrival_minute() -> Column:
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The instant's date in UTC."""
     return F.date_from_unix_date(floor_divide(F.unix_micros(instant), micros(DAY)))
 
 

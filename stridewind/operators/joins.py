@@ -9,10 +9,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stridewind.operators.projection import variable_width_columns
 from stridewind.storage import materialize_measured
 
 BROADCAST_BYTES = 32 * 2**20
-_VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
 
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:
@@ -29,8 +29,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
 
 def measured_lookup(groups: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`lookup`, and also return the table's ``count`` and the given aggregates."""
-    unbounded = [name for name, kind in groups.dtypes if kind.startswith(_VARIABLE_WIDTH)]
-    widths = (f"coalesce(octet_length(string(`{name}`)), 0)" for name in unbounded)
+    widths = (f"coalesce(octet_length(string(`{name}`)), 0)" for name in variable_width_columns(groups))
     row_bytes = F.expr(" + ".join([str(32 + 8 * len(groups.columns)), *widths]))
     table, found = materialize_measured(groups, bytes=F.coalesce(F.sum(row_bytes), F.lit(0)), **measures)
     return (F.broadcast(table) if found["bytes"] <= BROADCAST_BYTES else table.hint("merge")), found

@@ -58,6 +58,25 @@ def _fan_out(visits: DataFrame, cuts: DataFrame, keys: Sequence[str], axes: Sequ
     )
 
 
+def _best(rows: DataFrame, group: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= size)
+
+
+def _cut_into_cells(
+    points: DataFrame, keys: Sequence[str], axes: Sequence[str], cell_points: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The points in cells of at most ``cell_points``, and the cuts of each level that lead there."""
+    levels = []
+    while True:
+        points = materialize_step(points)
+        cuts, found = measured_lookup(_cuts(points, keys, axes, cell_points))
+        if not found["count"]:
+            return points, levels
+        levels.append(cuts)
+        points = _descend(points, cuts, keys, axes)
+
+
 def nearest_neighbours(
     points: DataFrame, keys: Sequence[str], name: str, axes: Sequence[str], count: int, cell_points: int = CELL_POINTS
 ) -> DataFrame:
@@ -66,43 +85,34 @@ def nearest_neighbours(
     ``name`` identifies a point within its group, and no column may be null. Returns the keys, the
     name, ``neighbour``, ``distance`` and ``place``, from 1.
     """
+    points = materialize(points.select(*keys, name, *axes, F.lit("").alias("_cell")))
+    # Of points at the very same spot, only count + 1 can be among anyone's nearest.
+    candidates = _best(points, [*keys, *axes], [name], count + 1).drop("place")
+    candidates, levels = _cut_into_cells(candidates, keys, axes, max(cell_points, count + 1))
+    candidates = candidates.withColumnsRenamed({name: "neighbour", **{axis: f"_other_{axis}" for axis in axes}})
+    squares = " + ".join(f"({axis} - _other_{axis}) * ({axis} - _other_{axis})" for axis in axes)
 
-    def best(rows: DataFrame, group: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*keys, *group).orderBy(*order))
-        return rows.withColumn("place", place).where(F.col("place") <= size)
+    def pairs_in_cell(visits: DataFrame) -> DataFrame:
+        pairs = visits.join(candidates, [*keys, "_cell"]).where(F.col(name) != F.col("neighbour"))
+        return pairs.withColumn("distance", F.expr(f"sqrt({squares})"))
 
     def closest(pairs: DataFrame) -> DataFrame:
-        return best(pairs.select(*keys, name, "neighbour", "distance"), [name], ["distance", "neighbour"], count)
+        distances = pairs.select(*keys, name, "neighbour", "distance")
+        return _best(distances, [*keys, name], ["distance", "neighbour"], count)
 
-    def meet(visits: DataFrame) -> DataFrame:
-        others = residents.withColumnsRenamed({name: "neighbour", **{axis: f"_other_{axis}" for axis in axes}})
-        squares = " + ".join(f"({axis} - _other_{axis}) * ({axis} - _other_{axis})" for axis in axes)
-        pairs = visits.join(others, [*keys, "_cell"]).where(F.col(name) != F.col("neighbour"))
-        return pairs.withColumn("distance", F.expr(f"sqrt({squares})"))
-
-    points = materialize(points.select(*keys, name, *axes, F.lit("").alias("_cell")))
-    # Of points at the very same spot, only count + 1 can be among anyone's nearest.
-    residents = best(points, axes, [name], count + 1).drop("place")
-    levels = []
-    while True:
-        residents = materialize_step(residents)
-        cuts, found = measured_lookup(_cuts(residents, keys, axes, max(cell_points, count + 1)))
-        if not found["count"]:
-            break
-        levels.append(cuts)
-        residents, points = _descend(residents, cuts, keys, axes), _descend(points, cuts, keys, axes)
     if not levels:
-        return closest(meet(points))
-
-    at_home = materialize(closest(meet(points)))
-    radii = at_home.where(F.col("place") == count).select(*keys, name, F.col("distance").alias("_radius"))
+        return closest(pairs_in_cell(points))
+    for cuts in levels:
+        points = _descend(points, cuts, keys, axes)
+    in_own_cell = materialize(closest(pairs_in_cell(points)))
+    radii = in_own_cell.where(F.col("place") == count).select(*keys, name, F.col("distance").alias("_radius"))
     visits = (
         points.join(radii, [*keys, name], "left")
         .fillna({"_radius": float("inf")})
-        .withColumnRenamed("_cell", "_home")
+        .withColumnRenamed("_cell", "_own_cell")
         .withColumns({"_cell": F.lit(""), "_gaps": F.array_repeat(F.lit(0.0), len(axes))})
     )
     for cuts in levels:
         visits = _fan_out(visits, cuts, keys, axes)
-    abroad = meet(visits.where("_cell <> _home")).where("distance < _radius")
-    return closest(at_home.unionByName(abroad, allowMissingColumns=True))
+    in_other_cells = pairs_in_cell(visits.where("_cell <> _own_cell")).where("distance < _radius")
+    return closest(in_own_cell.unionByName(in_other_cells, allowMissingColumns=True))

@@ -1,10 +1,17 @@
-"""Control over how often a costly expression is evaluated."""
+"""Helpers for a table's columns: which have no fixed size, and how often a costly one is evaluated."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct", "variant")
+
+
+def variable_width_columns(rows: DataFrame) -> list[str]:
+    """The columns whose values have no fixed size."""
+    return [name for name, kind in rows.dtypes if kind.startswith(_VARIABLE_WIDTH)]
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, but later filters use the results and do not evaluate them again.

@@ -4,6 +4,10 @@ The rule is sequential, but a block of events depends on the past only through w
 few events is the first accepted. So each block lists its routes, from every possible first event to
 the last one then accepted. Mostly all routes end alike, which tells the next block where it stands.
 Where they do not, routes are chained with those of earlier blocks, doubling their reach each time.
+
+With a spacing of 5, a block with events at 1, 3, 7 and 20 has the routes 1 → 20, 3 → 20 and 7 → 20:
+whatever came before, the next block starts from 20. Without that event they are 1 → 7, 3 → 3 and 7 → 7,
+and the block before has to be consulted.
 """
 
 from __future__ import annotations

@@ -1,9 +1,12 @@
 """Least-squares fit of ``value = level of the period + offset of the unit``, per group.
 
-Eliminating the levels leaves a sparse system in the offsets, which conjugate gradients solve without
-ever pairing units. Started at zero and preconditioned by each unit's number of rows, the iterates
-keep the weighted sum of offsets at zero in every set of units linked by shared periods. That is the
-normalisation wanted, so those sets need not be found.
+Eliminating the levels leaves a sparse system ``A offset = b``. Multiplying by ``A`` means giving each row
+its unit's entry, subtracting the mean of its period and summing per unit, so conjugate gradients solve
+the system without ever pairing units. In the usual notation ``direction`` is p and ``response`` is Ap.
+
+Started at zero and preconditioned by each unit's number of rows, the iterates keep the weighted sum of
+offsets at zero in every set of units linked by shared periods. That is the normalisation wanted, so
+those sets need not be found.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridewind.operators.joins import measured_lookup
+from stridewind.operators.joins import lookup, measured_lookup
 from stridewind.storage import materialize, materialize_step
 
 TASK_ROWS = 500_000
@@ -31,63 +34,72 @@ def _solve_in_tasks(cells: DataFrame) -> DataFrame:
         period, _ = pd.factorize(group["period"])
         size, period_size = np.bincount(unit), np.bincount(period)
 
-        def excess(values):
+        def sum_above_levels(values: np.ndarray) -> np.ndarray:
             return np.bincount(unit, values - (np.bincount(period, values) / period_size)[period])
 
-        offset, residual = np.zeros(len(names)), excess(group["value"].to_numpy())
+        offset, residual = np.zeros(len(names)), sum_above_levels(group["value"].to_numpy())
         direction = residual / size
         for _ in range(_MAX_STEPS):
             error = residual @ (residual / size)
             if error <= _TOLERANCE:
                 return pd.DataFrame({"group": group["group"].iloc[0], "unit": names, "size": size, "offset": offset})
-            response = excess(direction[unit])
-            stride = error / (direction @ response)
-            offset, residual = offset + stride * direction, residual - stride * response
-            direction = residual / size + residual @ (residual / size) / error * direction
+            response = sum_above_levels(direction[unit])
+            alpha = error / (direction @ response)
+            offset, residual = offset + alpha * direction, residual - alpha * response
+            beta = residual @ (residual / size) / error
+            direction = residual / size + beta * direction
         raise ArithmeticError("the offsets did not converge")
 
     result = cells.selectExpr("group", "unit", "bigint(NULL) AS size", "double(NULL) AS offset").schema
     return cells.groupBy("group").applyInPandas(solve, result)
 
 
-def _excess(cells: DataFrame, values: DataFrame, *measures: Column) -> DataFrame:
+def _per_unit(cells: DataFrame, values: DataFrame, *measures: Column) -> DataFrame:
     """Aggregate each unit's cells, with the mean of ``values`` in the cell's period as ``level``."""
     levels = values.groupBy(*_PERIOD).agg(F.avg("value").alias("level"))
-    return cells.join(levels, _PERIOD).groupBy(*_UNIT).agg(*measures)
+    return cells.join(lookup(levels), _PERIOD).groupBy(*_UNIT).agg(*measures)
 
 
-def _solve_across_tasks(cells: DataFrame) -> DataFrame:
-    """The same iteration as joins and aggregations, for groups of any size."""
-    state = _excess(cells, cells, F.count("*").alias("size"), F.expr("sum(value - level) AS residual"))
-    state = state.withColumns({"offset": F.lit(0.0), "direction": F.expr("residual / size")})
-    for _ in range(_MAX_STEPS):
-        spread = cells.drop("value").join(state.select(*_UNIT, F.col("direction").alias("value")), _UNIT)
-        state = materialize_step(
-            state.join(_excess(cells, spread, F.sum("level").alias("levels")), _UNIT)
-            .withColumn("response", F.expr("size * direction - levels"))
-            .drop("levels")
-        )
-        sums = state.groupBy("group").agg(
+def _with_response(state: DataFrame, cells: DataFrame) -> DataFrame:
+    """Multiply the units' ``direction`` by the system's matrix."""
+    directions = lookup(state.select(*_UNIT, F.col("direction").alias("value")))
+    levels = _per_unit(cells, cells.drop("value").join(directions, _UNIT), F.sum("level").alias("levels"))
+    return state.join(levels, _UNIT).withColumn("response", F.expr("size * direction - levels")).drop("levels")
+
+
+def _step_sizes(state: DataFrame) -> DataFrame:
+    """``alpha`` and ``beta`` for each group that has not converged. Expanding the next error saves a pass."""
+    return (
+        state.groupBy("group")
+        .agg(
             F.expr("sum(residual * residual / size) AS error"),
             F.expr("sum(direction * response) AS curvature"),
-            F.expr("sum(residual * response / size) AS overlap"),
-            F.expr("sum(response * response / size) AS strength"),
-        )
-        steps, found = measured_lookup(
-            sums.where(F.col("error") > _TOLERANCE)
-            .withColumn("stride", F.expr("error / curvature"))
-            .withColumn("kept", F.expr("greatest(1 + stride * (stride * strength - 2 * overlap) / error, 0)"))
-            .select("group", "stride", "kept")
+            F.expr("sum(residual * response / size) AS linear"),
+            F.expr("sum(response * response / size) AS quadratic"),
         )
+        .where(F.col("error") > _TOLERANCE)
+        .withColumn("alpha", F.expr("error / curvature"))
+        .withColumn("beta", F.expr("greatest(1 + alpha * (alpha * quadratic - 2 * linear) / error, 0)"))
+        .select("group", "alpha", "beta")
+    )
+
+
+def _solve_across_tasks(cells: DataFrame) -> DataFrame:
+    """The same iteration as joins and aggregations, for groups of any size."""
+    state = _per_unit(cells, cells, F.count("*").alias("size"), F.expr("sum(value - level) AS residual"))
+    state = materialize_step(state.withColumns({"offset": F.lit(0.0), "direction": F.expr("residual / size")}))
+    for _ in range(_MAX_STEPS):
+        state = materialize_step(_with_response(state, cells))
+        steps, found = measured_lookup(_step_sizes(state))
         if not found["count"]:
             return state.select(*_UNIT, "size", "offset")
         state = (
             state.join(steps, "group", "left")
-            .fillna(0.0, ["stride", "kept"])
-            .withColumn("offset", F.expr("offset + stride * direction"))
-            .withColumn("residual", F.expr("residual - stride * response"))
-            .withColumn("direction", F.expr("residual / size + kept * direction"))
-            .drop("stride", "kept", "response")
+            .fillna(0.0, ["alpha", "beta"])
+            .withColumn("offset", F.expr("offset + alpha * direction"))
+            .withColumn("residual", F.expr("residual - alpha * response"))
+            .withColumn("direction", F.expr("residual / size + beta * direction"))
+            .drop("alpha", "beta", "response")
         )
     raise ArithmeticError("the offsets did not converge")
 

@@ -1,28 +1,35 @@
-"""One row per key, chosen by a rank column.
+"""One row per key, whole, chosen by a non-null rank column. Rows of a key that tie in rank must be equal.
 
-These are aggregations and not windows, so the copies of a key collapse before the shuffle, and they
-work on streams. Each column is picked separately, which lets Catalyst prune the unused ones; rows of
-one key with the same rank must therefore be equal.
+Every task keeps only its own winners before the shuffle, so a key with very many rows costs one row per
+task. Rows of fixed width are picked by a hash aggregation. Spark would sort any others anyway, and
+then a window that stops at its first row is the cheaper way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridewind.operators.projection import variable_width_columns
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], rank: str, pick: str, extras: Sequence[Column]) -> DataFrame:
-    picked = [F.expr(f"{pick}(`{name}`, `{rank}`) AS `{name}`") for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picked, *extras)
 
+def _one_per_key(rows: DataFrame, keys: Sequence[str], rank: str, highest: bool) -> DataFrame:
+    if set(variable_width_columns(rows)) <= set(keys):
+        pick = F.max_by if highest else F.min_by
+        picked = (pick(name, rank).alias(name) for name in rows.columns if name not in keys)
+        return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+    # A leading hash settles nearly every comparison of the sort without a look at the keys.
+    best_first = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(F.desc(rank) if highest else F.asc(rank))
+    return rows.withColumn("_place", F.row_number().over(best_first)).where("_place = 1").drop("_place")
 
-def lowest_per_key(rows: DataFrame, keys: Sequence[str], rank: str, *extras: Column) -> DataFrame:
-    """Each key's row with the lowest rank, whole, beside any ``extras`` aggregated over all its rows."""
-    return _one_per_key(rows, keys, rank, "min_by", extras)
 
+def lowest_per_key(rows: DataFrame, keys: Sequence[str], rank: str) -> DataFrame:
+    """Each key's row with the lowest rank."""
+    return _one_per_key(rows, keys, rank, highest=False)
 
-def highest_per_key(rows: DataFrame, keys: Sequence[str], rank: str, *extras: Column) -> DataFrame:
-    """Each key's row with the highest rank, whole, beside any ``extras`` aggregated over all its rows."""
-    return _one_per_key(rows, keys, rank, "max_by", extras)
+
+def highest_per_key(rows: DataFrame, keys: Sequence[str], rank: str) -> DataFrame:
+    """Each key's row with the highest rank."""
+    return _one_per_key(rows, keys, rank, highest=True)

@@ -25,13 +25,10 @@ def as_archived(messages: DataFrame) -> DataFrame:
 
 def inventory(archive: DataFrame) -> DataFrame:
     """Every archived message, whether it is a document, and how many top-level fields it has."""
-    return archive.select(
-        "msg_id",
-        "arrival_ts",
-        "payload",
-        F.col("document").isNotNull().alias("is_document"),
-        F.array_size(F.map_keys(payloads.document_fields("document"))).alias("field_count"),
-    )
+    is_document = F.col("document").isNotNull()
+    field_count = F.when(is_document, F.array_size(F.json_object_keys("payload")))
+    described = archive.withColumns({"is_document": is_document, "field_count": field_count})
+    return described.select("msg_id", "arrival_ts", "payload", "is_document", "field_count")
 
 
 def hourly_counts(archive: DataFrame, first_date: date | None = None, last_date: date | None = None) -> DataFrame:

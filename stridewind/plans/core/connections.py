@@ -44,6 +44,7 @@ def _below(settings: Mapping[str, str], prefix: str) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class Connections:
+    """The settings without their prefix, and the topics and sinks that they call for."""
     settings: Mapping[str, str]
 
     @classmethod

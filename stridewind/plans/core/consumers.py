@@ -43,6 +43,8 @@ MESSAGES_PER_ROW = {
 
 # How long a query may take over a keyed table while its job keeps writing.
 _LONGEST_READ = timedelta(minutes=10)
+# How far the wall clock may ever be set back.
+_CLOCK_SETBACK = timedelta(hours=1)
 
 
 @dataclass(frozen=True)
@@ -87,6 +89,11 @@ class Consumers:
         """The two consumers of the weather topic."""
         return [self.weather_raw(topic), self.province_stats(topic)]
 
+    def all_jobs(self, motion: MessageSource, weather: MessageSource) -> list[Job]:
+        """The six consumers, and the quarantine of both topics."""
+        quarantines = self.quarantine(MOTION_FEED, motion), self.quarantine(WEATHER_FEED, weather)
+        return [*self.motion_jobs(motion), *self.weather_jobs(weather), *quarantines]
+
     def quarantine(self, feed: Feed, topic: MessageSource) -> Job:
         """Keep the messages that the other jobs pass over. One such job serves all consumers of a topic."""
         return self._job(f"{feed.name}_quarantine", feed.rejects(topic.stream()))
@@ -117,6 +124,7 @@ class Consumers:
             summaries=AppendTable(self.spark, f"{self.folder}/state/wearer_summaries", windows.WEARER_SUMMARIES),
             refresh=windows.refreshed_signal_stats,
             target=self._sinks["signal_stats"],
+            horizon=_CLOCK_SETBACK if self.options.clock.live else None,
         )
         return Job("signal_stats", samples, rollup, self.folder)
 

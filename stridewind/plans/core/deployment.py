@@ -46,12 +46,7 @@ class Deployment:
             motion_feed_job(spark, motion_logs, self.motion_topic, folder, feed_options),
             weather_feed_job(spark, weather_exports, self.weather_topic, folder, feed_options),
         ]
-        self._readers = [
-            *self.consumers.motion_jobs(self.motion_topic),
-            *self.consumers.weather_jobs(self.weather_topic),
-            self.consumers.quarantine(MOTION_FEED, self.motion_topic),
-            self.consumers.quarantine(WEATHER_FEED, self.weather_topic),
-        ]
+        self._readers = self.consumers.all_jobs(self.motion_topic, self.weather_topic)
         self.jobs = JobGroup([*self._feeds, *self._readers])
         self._is_paced = feed_options.batch_bytes is not None or connections.has_broker()
         self._earlier_requests: set[str] = set()

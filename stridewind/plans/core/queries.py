@@ -217,6 +217,6 @@ def external_store_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     _send_recordings(spark, data_dir, motion.append, weather.append)
     sinks = connections.sinks(dry_run_folder=f"{folder}/documents")
     consumers = Consumers(spark, folder, elsewhere=sinks)
-    JobGroup([*consumers.motion_jobs(motion), *consumers.weather_jobs(weather)]).finish()
+    JobGroup(consumers.all_jobs(motion, weather)).finish(in_one_batch=not connections.has_broker())
     report = [(output, sink.target.format, sink.target.delivered) for output, sink in sinks.items()]
     return spark.createDataFrame(report, "job string, connector string, documents bigint")

@@ -64,6 +64,7 @@ JUDGED_MESSAGES = f"""
 
 
 def signal_stats_of(samples: str) -> str:
+    """The per-minute signal statistics of a table or subquery of samples."""
     spreads = ", ".join(f"stddev_pop({axis}) AS std_{axis}" for axis in "xyz")
     ranges = ", ".join(f"max({axis}) - min({axis}) AS range_{axis}" for axis in "xyz")
     return f"""

@@ -14,6 +14,7 @@ _WEATHER_NAMES = str(list(WEATHER_FIELDS))
 
 
 def stripped(text: str) -> str:
+    """An expression without the Unicode white space at its ends."""
     return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 
 

@@ -34,6 +34,7 @@ def with_values(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def accelerometers(samples: DataFrame) -> DataFrame:
+    """The rows of the phones' and the watches' accelerometers."""
     return samples.where(F.col("sensor").isin(*ACCELEROMETERS))
 
 

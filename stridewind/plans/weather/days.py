@@ -7,7 +7,7 @@ is what bounds every per-station window in this package: a century of data is 36
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewind import schemas
@@ -28,19 +28,23 @@ PLAUSIBLE_EXTREMES = (-60, 60)
 RAIN_DAY = 1.0
 
 
-def _keyed(cells: DataFrame) -> DataFrame:
-    """Add the cleaned ``station`` and ``day``, and the ``reason`` why a row has no key, if it has none."""
-    station, day = cell_value(F.col("indicativo"), "string"), cell_value(F.col("fecha"), "date")
-    reason = F.when(F.isnull("station"), "station").when(F.isnull("day"), "date")
-    return computed_once(cells, station=station, day=day).withColumn("reason", reason)
+def _cleaned_keys() -> dict[str, Column]:
+    return {"indicativo": cell_value("indicativo", "string"), "fecha": cell_value("fecha", "date")}
+
+
+def keyless_rows(cells: DataFrame) -> DataFrame:
+    """The rows, unchanged, that lack a station code or a valid date, with that ``reason``."""
+    keys = _cleaned_keys()
+    reason = F.when(keys["indicativo"].isNull(), "station").when(keys["fecha"].isNull(), "date")
+    return cells.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
 def dated_readings(cells: DataFrame, *more_measures: str) -> DataFrame:
     """The cleaned rows that have a station code and a valid date, repeats and corrections included."""
     fields = {**WEATHER_FIELDS, **dict.fromkeys(more_measures, "double")}
     del fields["indicativo"]
-    keyed = _keyed(cells).where("reason IS NULL").selectExpr("day AS fecha", "station AS indicativo", *fields, "row_no")
-    return clean_cells(keyed, fields)
+    keyed = computed_once(cells, **_cleaned_keys()).dropna(subset=STATION_DAY)
+    return clean_cells(keyed.select("fecha", "indicativo", *fields, "row_no"), fields)
 
 
 def station_days(cells: DataFrame, *more_measures: str) -> DataFrame:
@@ -60,6 +64,6 @@ class StationDayTable:
         """Insert new days and replace corrected ones. A load with a number is skipped if it comes again."""
         side_by_side(
             cells.sparkSession,
-            lambda: self.quarantine.write(_keyed(cells).where("reason IS NOT NULL"), load_no),
+            lambda: self.quarantine.write(keyless_rows(cells), load_no),
             lambda: self.days.write(dated_readings(cells), load_no),
         )

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -74,6 +74,7 @@ class AppendTable(BatchSink):
         self.columns = StructType.fromDDL(schema).names
         self.max_layers = max_layers
         self.retention = retention
+        self._needed = F.lit(True)
         self._written: dict[_Layer, storage.NewFolder] = {}
         self._expiring: list[tuple[float, storage.NewFolder]] = []
         self._lock = threading.RLock()
@@ -99,6 +100,10 @@ class AppendTable(BatchSink):
             batch_id = max((layer.last + 1 for layer in self._layers()), default=0)
             self._commit(rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias("_batch")), 0, batch_id)
 
+    def keep_only(self, needed: Column) -> None:
+        """Let later folds drop the rows that do not meet this condition."""
+        self._needed = needed
+
     def compact(self) -> None:
         """Fold all layers into one. DataFrames read before this must be read again."""
         with self._lock:
@@ -161,7 +166,8 @@ class AppendTable(BatchSink):
 
     def _fold(self, spark: SparkSession, layers: list[_Layer]) -> None:
         if len(layers) > 1:
-            self._commit(self._merge(self._scan(spark, layers)), layers[0].first, layers[-1].last)
+            folded = self._merge(self._scan(spark, layers)).where(self._needed)
+            self._commit(folded, layers[0].first, layers[-1].last)
 
     def _commit(self, rows: DataFrame, first: int, last: int) -> None:
         folder = storage.NewFolder(self.spark, self.path)

@@ -25,6 +25,7 @@ class Rollup(BatchSink):
 
     ``stored`` holds the batch's own summaries, marked ``fresh``, and the earlier ones within ``reach`` of
     them. Summaries lie on disk in order of time, so Parquet statistics skip the rest of the history.
+    Where no batch can reach further back than ``horizon`` behind the one before, older summaries expire.
     """
 
     summarise: Callable[[DataFrame], DataFrame]
@@ -32,6 +33,7 @@ class Rollup(BatchSink):
     refresh: Callable[[DataFrame], DataFrame]
     target: BatchSink
     reach: timedelta = timedelta(0)
+    horizon: timedelta | None = None
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         self.summaries.write(self.summarise(rows), batch_id)
@@ -39,6 +41,9 @@ class Rollup(BatchSink):
         first, last = fresh.selectExpr("unix_micros(min(window_start))", "unix_micros(max(window_start))").first()
         if first is None:
             return
-        bounds = (F.timestamp_micros(F.lit(at)) for at in (first - micros(self.reach), last + micros(self.reach)))
-        stored = self.summaries.read_marking(batch_id).where(F.col("window_start").between(*bounds))
+        since = F.timestamp_micros(F.lit(first - micros(self.reach)))
+        until = F.timestamp_micros(F.lit(last + micros(self.reach)))
+        stored = self.summaries.read_marking(batch_id).where(F.col("window_start").between(since, until))
         self.target.write(self.refresh(stored), batch_id)
+        if self.horizon is not None:
+            self.summaries.keep_only(F.col("window_start") >= since - self.horizon)

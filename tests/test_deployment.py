@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -77,6 +78,11 @@ def test_queries_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys
     assert "sector" in spark.read.parquet(str(tmp_path / "rose")).columns
 
 
+def test_every_query_is_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name in catalog.all_queries() if f"| `{name}` |" not in guide] == []
+
+
 def test_files_are_published_and_converted_once(spark, tmp_path, folders, capsys):
     main(["publish", "motion", folders[0], folders[2], "--row-cap", "1"])
     assert "published 1 messages" in capsys.readouterr().out

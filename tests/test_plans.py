@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stridewind.plans.core import archive, windows
 from stridewind.plans.ingest import motion_logs, weather_exports
+from stridewind.plans.monitoring import resends
 from stridewind.plans.motion import frames, recordings, signals, sketches
 from stridewind.plans.weather import climate, stations, temperature
 from stridewind.plans.weather.days import station_days
@@ -78,10 +79,21 @@ def test_payloads_and_lines_are_parsed_once(spark, recorded_dir):
     assert physical_plan(accepted).count("split(") == 1
 
 
-def test_a_flood_of_copies_is_collapsed_before_the_shuffle(spark, awkward_dir):
+@pytest.mark.parametrize(
+    ("transform", "map_side_step"),
+    [(signals.body_acceleration, "partial_min_by"), (frames.frame_stats, "row_number(), 1, Partial")],
+)
+def test_a_flood_of_copies_is_collapsed_before_the_shuffle(spark, awkward_dir, transform, map_side_step):
     samples = read_table(spark, awkward_dir, "motion_samples")
     original = samples.dropna().first().asDict()
     copy = {name: F.lit(value) for name, value in original.items()} | {"msg_id": F.col("id") + 2**62, "x": F.rand(1)}
-    flooded = frames.frame_stats(samples.unionByName(spark.range(200_000).withColumns(copy).drop("id")))
-    assert "partial_min_by" in physical_plan(flooded)
-    assert_rows(flooded, rows_of(frames.frame_stats(samples)))
+    flooded = transform(samples.unionByName(spark.range(200_000).withColumns(copy).drop("id")))
+    assert map_side_step in physical_plan(flooded)
+    assert_rows(flooded, rows_of(transform(samples)))
+
+
+def test_corrections_and_resends_are_collapsed_before_the_shuffle(spark, recorded_dir):
+    days = station_days(read_table(spark, recorded_dir, "weather_daily_cells"))
+    firsts = resends.first_occurrences(read_table(spark, recorded_dir, "motion_samples"))
+    for plan in map(physical_plan, (days, firsts)):
+        assert "row_number(), 1, Partial" in plan and _shuffles(plan) == 1

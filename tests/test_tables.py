@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from stridewind import storage
 from stridewind.sinks.tables import AppendTable, KeyedTable, NewestRowTable, TotalsTable
 from stridewind.sources.topics import FolderTopic
+from stridewind.streaming.rollup import Rollup
 from tests.comparing import assert_rows, rows_of
 
 LAYOUT = "key string, value bigint"
@@ -69,6 +70,23 @@ def test_a_reader_outlasts_folding_within_the_retention(spark, tmp_path, batch):
     assert_rows(table.read(), [("a", 2)])
 
 
+@pytest.mark.parametrize("horizon", [None, timedelta(minutes=1)])
+def test_summaries_expire_only_behind_a_horizon(spark, tmp_path, horizon):
+    layout = "window_start timestamp, count bigint"
+    summaries = AppendTable(spark, str(tmp_path / "summaries"), layout)
+    totals = KeyedTable(spark, str(tmp_path / "totals"), layout, ["window_start"])
+
+    def counted(rows):
+        return rows.groupBy("window_start").count()
+
+    rollup = Rollup(counted, summaries, counted, totals, horizon=horizon)
+    for batch_id, minute in enumerate([0, 4, 5, 4]):
+        rollup.write(spark.sql(f"SELECT timestamp_seconds({60 * minute}) AS window_start"), batch_id)
+        summaries.compact()
+    assert_rows(totals.read().selectExpr("minute(window_start)", "count"), [(0, 1), (4, 2), (5, 1)])
+    assert summaries.read().count() == (3 if horizon else 4)
+
+
 def test_layers_of_an_earlier_process_are_hidden_but_not_removed(spark, tmp_path, batch):
     AppendTable(spark, str(tmp_path), LAYOUT).write(batch(("old", 1)))
     table = AppendTable(spark, str(tmp_path), LAYOUT)
