@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridewind.operators.joins import lookup
 from stridewind.storage import materialize_step
 
 
 def _lowest_neighbour(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
+    return lookup(edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

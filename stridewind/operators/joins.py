@@ -38,6 +38,7 @@ def measured_lookup(groups: DataFrame, **measures: Column) -> tuple[DataFrame, d
 def lookup(groups: DataFrame) -> DataFrame:
     """Materialize a table for joining, and broadcast it only if its measured size allows.
 
-    A larger table takes a sort-merge join, in which adaptive execution splits the hot keys.
+    A larger table takes a sort-merge join, in which adaptive execution splits the hot keys. It could not
+    do that for an aggregate joined directly, because that side would have no shuffle of its own.
     """
     return measured_lookup(groups)[0]

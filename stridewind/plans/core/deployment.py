@@ -16,7 +16,7 @@ from stridewind.plans.ingest.watching import FeedOptions, motion_feed_job, weath
 from stridewind.sources.feeds import MOTION_FEED, WEATHER_FEED
 from stridewind.sources.text_files import require_input
 from stridewind.streaming.closing import WALL_CLOCK
-from stridewind.streaming.jobs import JobGroup
+from stridewind.streaming.jobs import PATIENCE, JobGroup
 
 
 class Deployment:
@@ -70,9 +70,9 @@ class Deployment:
         """From any process, end the :meth:`wait` of the deployment that runs on this folder."""
         storage.make_folder(spark, f"{folder}/stop_requests/{uuid.uuid4().hex}")
 
-    def stop(self) -> None:
-        """Stop all jobs between batches. Open windows stay in their checkpoints."""
-        self.jobs.stop()
+    def stop(self, patience: timedelta = PATIENCE) -> None:
+        """Stop all jobs between batches, or after ``patience`` within one. Open windows stay in their checkpoints."""
+        self.jobs.stop(patience)
 
     def catch_up(self) -> None:
         """Process the files that have landed and return, for running on a schedule."""

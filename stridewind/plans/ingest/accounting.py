@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridewind.operators.joins import lookup
 from stridewind.plans.ingest.motion_logs import judge_lines
 from stridewind.plans.ingest.weather_exports import file_headers
 from stridewind.schemas import WEATHER_FIELDS
@@ -35,5 +36,5 @@ def copied_files(lines: DataFrame) -> DataFrame:
         lines.groupBy("file_path").agg(F.count("*").alias("line_count"), F.array(*hashes).alias("fingerprint"))
     )
     originals = files.groupBy(*content).agg(F.min("file_path").alias("original_path"))
-    copies = files.join(originals, content).where("file_path <> original_path")
+    copies = files.join(lookup(originals), content).where("file_path <> original_path")
     return copies.select("file_path", "original_path", "line_count")

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridewind.functions import payloads
@@ -124,15 +124,16 @@ def scanned_readings(lines: DataFrame, row_cap: int | None = None, form: ExportF
     """The cleaned readings in freshly scanned files, or the first ``row_cap`` of them.
 
     Line numbers would differ from one scan to the next, so only a cap stores the lines to fix them.
-    Otherwise the header is known by its text: of the lines that equal it, each file loses one.
+    Otherwise the header is known by its text: a file's first split loses one of the lines that equal it.
     """
     if row_cap is not None:
         return cap_rows(export_readings(materialize(in_file_order(lines)), form), row_cap).select(*WEATHER_FIELDS)
     first_splits = lines.where("split_start = 0").withColumn("line_no", F.monotonically_increasing_id())
-    layouts = _layouts(first_splits, form)
-    placed = lines.where("raw_line <> ''").join(layouts, "file_path").select(*layouts.columns, "raw_line")
-    repeated_headers = placed.where("raw_line = header").exceptAll(layouts.withColumn("raw_line", F.col("header")))
-    return _readings(placed.where("raw_line <> header").union(repeated_headers), form)
+    placed = lines.where("raw_line <> ''").join(_layouts(first_splits, form), "file_path")
+    may_be_header = F.expr("split_start = 0 AND raw_line = header")
+    copy_no = F.row_number().over(Window.partitionBy("file_path").orderBy("split_start"))
+    repeated_headers = placed.where(may_be_header).withColumn("copy_no", copy_no).where("copy_no > 1").drop("copy_no")
+    return _readings(placed.where(~may_be_header).union(repeated_headers), form)
 
 
 def read_readings(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stridewind import storage
 from stridewind.functions.numbers import floor_divide
-from stridewind.operators.joins import lookup
+from stridewind.operators.joins import join_groups, lookup
 from stridewind.operators.running import number_rows
 from stridewind.plans.motion.frames import FRAME, FRAME_LENGTH, FRAME_SAMPLES, POSTURE_AND_SPREAD, frame_measures
 from stridewind.plans.motion.samples import ACTIVITY, SERIES
@@ -87,7 +87,7 @@ class ActivityModel:
         return lookup(self.classes.withColumnRenamed("action", "label"))
 
     def _best_class(self, frames: DataFrame, cost: str) -> DataFrame:
-        candidates = with_features(frames).join(self._lookup, "sensor", "left")
+        candidates = join_groups(with_features(frames), self._lookup, ["sensor"], "left")
         return candidates.groupBy(*frames.columns).agg(F.expr(f"min(struct({cost} AS cost, label)) AS best"))
 
 

@@ -48,7 +48,7 @@ def _impostors(templates: DataFrame) -> DataFrame:
     wearers = templates.select(*_WEARER)
     lowest = wearers.groupBy(*ACTIVITY).agg(F.min("usid").alias("lowest"))
     blocks = in_blocks(wearers, "usid", block_bits=_WEARER_BLOCK_BITS)
-    ring = with_neighbours(blocks, ACTIVITY, "usid", "usid", _WEARER_BLOCK_BITS).join(lowest, ACTIVITY)
+    ring = with_neighbours(blocks, ACTIVITY, "usid", "usid", _WEARER_BLOCK_BITS).join(lookup(lowest), ACTIVITY)
     return ring.selectExpr(*_WEARER, "coalesce(following, lowest) AS other_usid").where("other_usid <> usid")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridewind.functions.signal import magnitude
-from stridewind.operators.joins import lookup, stacked
+from stridewind.operators.joins import join_groups, lookup, stacked
 from stridewind.operators.medians import middle_values
 from stridewind.operators.series import block_window, in_blocks, runs, with_neighbours
 from stridewind.plans.motion.samples import SAMPLE, SECOND, SERIES, complete, sample_blocks, with_values
@@ -44,7 +44,7 @@ def sampling_report(samples: DataFrame, pause: int = PAUSE) -> DataFrame:
     is_gap = (interval <= pause) & (interval > 1.5 * usual)
     missed = F.call_function("div", 2 * interval + usual, 2 * usual) - 1
     return (
-        intervals.join(lookup(medians), SERIES, "left")
+        join_groups(intervals, lookup(medians), SERIES, "left")
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("samples"),

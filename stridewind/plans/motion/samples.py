@@ -43,21 +43,26 @@ def complete(samples: DataFrame) -> DataFrame:
     return with_values(samples, *AXES).withColumn("magnitude", magnitude())
 
 
+def _has_flooded_block(rows: DataFrame) -> bool:
+    """A quick estimate. It only chooses between two plans, which both use all rows and give the same result."""
+    sizes = in_blocks(rows.select(*SAMPLE).sample(_PROBED_SHARE, seed=1), "ts").groupBy(*SERIES, "block").count()
+    return not sizes.where(F.col("count") > _FLOODED_ROWS * _PROBED_SHARE).isEmpty()
+
+
 def identified(samples: DataFrame, *columns: str) -> DataFrame:
-    """The rows with a sensor, wearer and time, with their ``msg_id`` and the named columns.
+    """The rows with a sensor, wearer and time, with the named columns, ready for :func:`true_copies`.
 
-    A device with a stuck clock can put a large part of all rows into one block. If a quick estimate
-    finds such a block, copies are first collapsed map-side by an aggregation. That costs another
-    shuffle, and changes no result.
+    A device with a stuck clock can put a large part of all rows into one block. Copies are then collapsed
+    here, map-side, at the cost of another shuffle, and the rows need their ``msg_id`` no longer.
     """
     rows = with_values(samples, *SAMPLE).select(*SAMPLE, "msg_id", *columns)
-    sizes = in_blocks(rows.select(*SAMPLE).sample(_PROBED_SHARE, seed=1), "ts").groupBy(*SERIES, "block").count()
-    is_flooded = not sizes.where(F.col("count") > _FLOODED_ROWS * _PROBED_SHARE).isEmpty()
-    return lowest_per_key(rows, SAMPLE, "msg_id") if is_flooded else rows
+    return lowest_per_key(rows, SAMPLE, "msg_id").drop("msg_id") if _has_flooded_block(rows) else rows
 
 
 def true_copies(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Of the rows that agree in ``group`` and ``order``, the one with the lowest ``msg_id``."""
+    if "msg_id" not in rows.columns:
+        return rows
     window = Window.partitionBy(*group).orderBy(*order, "msg_id")
     earlier = {f"_earlier_{name}": F.lag(name).over(window) for name in order}
     is_copy = " AND ".join(f"{name} <=> _earlier_{name}" for name in order)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridewind.operators.components import component_roots
+from stridewind.operators.joins import lookup
 from stridewind.operators.two_way import unit_offsets
 from stridewind.plans.ingest.weather_exports import clean_cells
 from stridewind.plans.weather.days import PLAUSIBLE_TMED
@@ -66,7 +67,7 @@ def sites(cells: DataFrame) -> DataFrame:
     texts = dict.fromkeys(["indicativo", *place], "string")
     spellings = cells.select(*texts).distinct()
     names = materialize(clean_cells(spellings, texts)).where("indicativo IS NOT NULL")
-    links = names.join(names.groupBy(*place).agg(F.min("indicativo").alias("lowest")), place)
+    links = names.join(lookup(names.groupBy(*place).agg(F.min("indicativo").alias("lowest"))), place)
     roots = component_roots(links, "indicativo", "lowest").withColumnRenamed("node", "indicativo")
     others = roots.groupBy(F.col("root").alias("site_id")).agg(F.count("*").alias("others"))
     return (
@@ -74,7 +75,7 @@ def sites(cells: DataFrame) -> DataFrame:
         .distinct()
         .join(roots, "indicativo", "left")
         .withColumn("site_id", F.coalesce("root", "indicativo"))
-        .join(others, "site_id", "left")
+        .join(lookup(others), "site_id", "left")
         .selectExpr("indicativo", "site_id", "coalesce(others, 0) + 1 AS site_codes")
     )
 

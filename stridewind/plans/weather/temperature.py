@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridewind.operators.joins import lookup
 from stridewind.operators.medians import middle_values
 from stridewind.plans.weather.days import PLAUSIBLE_EXTREMES, PLAUSIBLE_TMED, STATION_DAY
 from stridewind.storage import materialize
@@ -42,7 +43,7 @@ def suspect_readings(days: DataFrame, tolerance: float = 6.0, min_stations: int
     readings = materialize(usable.select(*STATION_DAY, "provincia", "tmed", sea_level.alias("sea_level")))
     medians = middle_values(readings, province_day, "sea_level").where(F.col("size") >= min_stations)
     return (
-        readings.join(medians, province_day)
+        readings.join(lookup(medians), province_day)
         .withColumn("deviation", F.col("sea_level") - F.col("median"))
         .where(F.round(F.abs("deviation"), 6) > tolerance)
         .selectExpr(*STATION_DAY, "provincia", "tmed", "size AS stations", "median AS province_median", "deviation")

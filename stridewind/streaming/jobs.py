@@ -21,6 +21,9 @@ from stridewind.streaming.closing import Ticks
 
 log = logging.getLogger(__name__)
 
+# How long a stop waits for the batches in progress.
+PATIENCE = timedelta(minutes=30)
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # What a job runs with unless the session says otherwise: state on disk and checkpointed as a change
@@ -134,6 +137,7 @@ class JobGroup:
         self.check()
 
     def is_running(self) -> bool:
+        """Whether any of the jobs is active."""
         return any(query.isActive for query in self.queries.values())
 
     def check(self) -> None:
@@ -145,7 +149,7 @@ class JobGroup:
                 self._halt()
                 raise JobFailed(name, f"{late} groups of rows came after their window had closed; allow more lateness")
 
-    def stop(self, patience: timedelta = timedelta(minutes=1)) -> None:
+    def stop(self, patience: timedelta = PATIENCE) -> None:
         """Stop every job, letting the batch it is working on complete if that takes no longer than ``patience``."""
         deadline = time.monotonic() + patience.total_seconds()
         completed = {name: self._last_batch(query) for name, query in self.queries.items()}
@@ -154,6 +158,7 @@ class JobGroup:
                 idle = not query.status["isTriggerActive"] and completed[name] is not None
                 if idle or self._last_batch(query) != completed[name]:
                     self._interrupt(name)
+            self._raise_errors()
             time.sleep(0.05)
         self._halt()
         self.check()

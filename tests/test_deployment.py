@@ -45,6 +45,15 @@ def test_a_new_process_carries_on_where_a_stopped_one_left_off(spark, tmp_path,
     assert counts == {job: 2 if job in ("weather_raw", "province_stats") else 4 for job in counts} and len(counts) == 6
 
 
+def test_batches_that_a_stop_cuts_short_are_repeated(spark, folders):
+    deployment = Deployment(spark, *folders)
+    deployment.weather_topic.publish(spark.sql("SELECT '{}' AS payload"))
+    deployment.start()
+    deployment.stop(patience=timedelta(0))
+    deployment.finish()
+    assert set(dict(rows_of(reconcile.messages_per_job(deployment.consumers))).values()) == {2}
+
+
 def test_a_paced_backlog_is_worked_off_whole_and_can_be_queried(spark, tmp_path, folders, capsys):
     write_files(tmp_path, {"exports/b.csv": b'provincia,prec\n"LAS\nPALMAS",2\n'})
     main(["launch", *folders, "--until", "finished", "--batch-bytes", "1", "--multi-line"])

@@ -179,3 +179,17 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch):
     assert "BroadcastHashJoin" in physical_plan(rows.join(joins.lookup(rows), "id"))
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
     assert "BroadcastHashJoin" not in physical_plan(rows.join(joins.lookup(rows), "id"))
+
+
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = session.range(90_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS key", "sin(id) AS value")
+    means = joins.lookup(rows.groupBy("key").agg(F.avg("value").alias("mean")))
+    above = joins.join_groups(rows, means, ["key"]).where("value > mean").groupBy("key").count()
+    assert len(above.collect()) == 1
+    assert "SortMergeJoin(skew=true)" in physical_plan(above)
