@@ -48,7 +48,7 @@ def wearer_summaries(samples: DataFrame, length: timedelta = MINUTE) -> DataFram
     Going by wearer first spreads a busy activity over all tasks, and turns the exact number of
     distinct wearers into a count of rows, so no task or state row holds a set of them.
     """
-    moments = {"cnt": F.count, "mean": F.avg, "var": F.var_pop, "min": F.min, "max": F.max}
+    moments = {"cnt": "count", "mean": "avg", "var": "var_pop", "min": "min", "max": "max"}
     return (
         samples.groupBy("sensor", "action", F.col("usid").cast("bigint").alias("usid"), _window(length))
         .agg(
@@ -56,7 +56,7 @@ def wearer_summaries(samples: DataFrame, length: timedelta = MINUTE) -> DataFram
             F.count(magnitude()).alias("complete_cnt"),
             F.avg(magnitude()).alias("avg_magnitude"),
             F.avg(magnitude_area()).alias("sma"),
-            *(moment(axis).alias(f"{name}_{axis}") for axis in AXES for name, moment in moments.items()),
+            *(F.expr(f"{moment}({axis}) AS {name}_{axis}") for axis in AXES for name, moment in moments.items()),
         )
         .withColumn("window_start", F.col("window.start"))
     )

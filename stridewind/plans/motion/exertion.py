@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stridewind.functions.signal import pooled_mean
 from stridewind.plans.motion.frames import FRAME_LENGTH, FRAME_SAMPLES, frame_stats
-from stridewind.plans.motion.samples import SECOND, SERIES, accelerometers, complete, sample_frames
+from stridewind.plans.motion.samples import SECOND, SERIES, accelerometers, sample_frames
 from stridewind.schemas import AXES
 
 # Standard gravity, in metres per second squared.
@@ -29,7 +29,7 @@ def time_by_intensity(samples: DataFrame, intensities: Mapping[str, float] = INT
     highest_first = sorted(intensities, key=intensities.get, reverse=True)
     intensity = F.coalesce(*(F.when(F.col("enmo") >= intensities[name], name) for name in highest_first))
     return (
-        sample_frames(complete(accelerometers(samples)), FRAME_LENGTH, "magnitude")
+        sample_frames(accelerometers(samples), FRAME_LENGTH, "magnitude")
         .groupBy(*SERIES, "frame_no")
         .agg(F.count("*").alias("samples"), F.avg(beyond_gravity).alias("enmo"))
         .where(F.col("samples") >= FRAME_SAMPLES)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridewind.functions.signal import magnitude, magnitude_area
-from stridewind.plans.motion.samples import SECOND, SERIES, complete, sample_frames
+from stridewind.plans.motion.samples import SECOND, SERIES, sample_frames
 from stridewind.schemas import AXES
 
 FRAME = [*SERIES, "action", "frame_no"]
@@ -36,14 +36,14 @@ def frame_measures() -> list[Column]:
 
 def frame_stats(samples: DataFrame) -> DataFrame:
     """:func:`frame_measures` for each well-filled two seconds of a series and activity."""
-    readings = sample_frames(complete(samples), FRAME_LENGTH, "action", *AXES)
+    readings = sample_frames(samples, FRAME_LENGTH, "action", *AXES)
     return readings.groupBy(*FRAME).agg(*frame_measures()).where(F.col("samples") >= FRAME_SAMPLES)
 
 
 def downsampled(samples: DataFrame) -> DataFrame:
     """The first, last, lowest and highest magnitude of every second: enough to plot without losing peaks."""
     return (
-        sample_frames(complete(samples), SECOND, "magnitude")
+        sample_frames(samples, SECOND, "magnitude")
         .groupBy(*SERIES, F.col("frame_no").alias("second_no"))
         .agg(
             F.count("*").alias("samples"),
@@ -68,7 +68,7 @@ def dominant_frequencies(samples: DataFrame, length: int = 4 * SECOND, min_sampl
     frame = [*SERIES, "frame_no"]
     near_peak = F.transform("powers", lambda value: value >= F.col("peak_power") * (1 - 1e-9))
     return (
-        sample_frames(complete(samples), length, "magnitude")
+        sample_frames(samples, length, "magnitude")
         .withColumn("seconds", F.pmod("ts", F.lit(length)) / SECOND)
         .withColumn("swing", F.col("magnitude") - F.avg("magnitude").over(Window.partitionBy("frame_no", *SERIES)))
         .groupBy(*frame)

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridewind.functions.signal import magnitude
 from stridewind.operators.joins import join_groups, lookup, stacked
 from stridewind.operators.medians import middle_values
 from stridewind.operators.series import block_window, in_blocks, runs, with_neighbours
-from stridewind.plans.motion.samples import SAMPLE, SECOND, SERIES, complete, sample_blocks, with_values
+from stridewind.plans.motion.samples import SAMPLE, SECOND, SERIES, sample_blocks, with_values
 from stridewind.schemas import AXES
 from stridewind.storage import materialize
 
@@ -24,7 +23,8 @@ def _intervals(samples: DataFrame) -> DataFrame:
     The first sample of each block also tells how many rows, repeats included, were ``received`` for it.
     """
     by_time = Window.partitionBy("block", *SERIES).orderBy("ts")
-    within = sample_blocks(samples).withColumn("previous", F.lag("ts").over(by_time)).where("previous IS NOT NULL")
+    times = sample_blocks(samples, need_axes=False)
+    within = times.withColumn("previous", F.lag("ts").over(by_time)).where("previous IS NOT NULL")
     extents = (
         in_blocks(with_values(samples, *SAMPLE), "ts")
         .groupBy("block", *SERIES)
@@ -59,14 +59,14 @@ def sampling_report(samples: DataFrame, pause: int = PAUSE) -> DataFrame:
 
 def frozen_stretches(samples: DataFrame, min_samples: int = 5) -> DataFrame:
     """The runs of consecutive samples in which a sensor kept reporting the very same reading."""
-    readings = sample_blocks(complete(samples), *AXES)
+    readings = sample_blocks(samples, *AXES)
     frozen = runs(readings, SERIES, "ts", constant=AXES, min_length=min_samples)
     return frozen.selectExpr(*SERIES, "start AS start_ts", "end AS end_ts", "length AS samples", *AXES)
 
 
 def bouts(samples: DataFrame, pause: int = PAUSE) -> DataFrame:
     """The uninterrupted stretches of one activity in each series, with their mean magnitude."""
-    kept = sample_blocks(samples.withColumn("magnitude", magnitude()), "action", "magnitude")
+    kept = sample_blocks(samples, "action", "magnitude", need_axes=False)
     kept = kept.withColumn("measured", F.col("magnitude").isNotNull().cast("int"))
     return runs(kept, SERIES, "ts", constant=["action"], totals=["magnitude", "measured"], max_gap=pause).selectExpr(
         *SERIES,
@@ -80,7 +80,7 @@ def bouts(samples: DataFrame, pause: int = PAUSE) -> DataFrame:
 
 def transitions(samples: DataFrame, pause: int = PAUSE) -> DataFrame:
     """How often, and for how many wearers, one labelled activity directly follows another."""
-    labelled = sample_blocks(samples, "action", before=pause).where(F.col("action") != "")
+    labelled = sample_blocks(samples, "action", before=pause, need_axes=False).where(F.col("action") != "")
     in_order = block_window(SERIES)
     changes = (
         labelled.withColumn("from_action", F.lag("action").over(in_order))

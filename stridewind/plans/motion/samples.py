@@ -44,19 +44,24 @@ def complete(samples: DataFrame) -> DataFrame:
 
 
 def _has_flooded_block(rows: DataFrame) -> bool:
-    """A quick estimate. It only chooses between two plans, which both use all rows and give the same result."""
+    """A quick estimate from the key columns alone.
+
+    It only chooses between two plans, which both use all rows and give the same result.
+    """
     sizes = in_blocks(rows.select(*SAMPLE).sample(_PROBED_SHARE, seed=1), "ts").groupBy(*SERIES, "block").count()
     return not sizes.where(F.col("count") > _FLOODED_ROWS * _PROBED_SHARE).isEmpty()
 
 
-def identified(samples: DataFrame, *columns: str) -> DataFrame:
-    """The rows with a sensor, wearer and time, with the named columns, ready for :func:`true_copies`.
+def identified(samples: DataFrame, *columns: str, need_axes: bool = True) -> DataFrame:
+    """The rows with a sensor, wearer and time, ready for :func:`true_copies`. A column may be ``magnitude``.
 
     A device with a stuck clock can put a large part of all rows into one block. Copies are then collapsed
     here, map-side, at the cost of another shuffle, and the rows need their ``msg_id`` no longer.
     """
-    rows = with_values(samples, *SAMPLE).select(*SAMPLE, "msg_id", *columns)
-    return lowest_per_key(rows, SAMPLE, "msg_id").drop("msg_id") if _has_flooded_block(rows) else rows
+    keyed = with_values(samples, *SAMPLE)
+    measured = complete(keyed) if need_axes else keyed.withColumn("magnitude", magnitude())
+    rows = measured.select(*SAMPLE, "msg_id", *columns)
+    return lowest_per_key(rows, SAMPLE, "msg_id").drop("msg_id") if _has_flooded_block(keyed) else rows
 
 
 def true_copies(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -69,13 +74,15 @@ def true_copies(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     return rows.withColumns(earlier).where(f"NOT ({is_copy})").drop("msg_id", *earlier)
 
 
-def sample_blocks(samples: DataFrame, *columns: str, before: int = 0, after: int = 0) -> DataFrame:
-    """Every identifiable sample once, in blocks of its series with the given margins."""
-    blocks = in_blocks(identified(samples, *columns), "ts", before, after)
+def sample_blocks(
+    samples: DataFrame, *columns: str, before: int = 0, after: int = 0, need_axes: bool = True
+) -> DataFrame:
+    """Every :func:`identified` sample once, in blocks of its series with the given margins."""
+    blocks = in_blocks(identified(samples, *columns, need_axes=need_axes), "ts", before, after)
     return true_copies(blocks, ["block", *SERIES], ["offset" if before or after else "ts"])
 
 
 def sample_frames(samples: DataFrame, length: int, *columns: str) -> DataFrame:
-    """Every identifiable sample once, with the ``frame_no`` of its stretch of ``length`` nanoseconds."""
+    """Every :func:`identified` sample once, with the ``frame_no`` of its stretch of ``length`` nanoseconds."""
     frames = identified(samples, *columns).withColumn("frame_no", floor_divide("ts", length))
     return true_copies(frames, ["frame_no", *SERIES], ["ts"])

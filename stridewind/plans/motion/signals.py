@@ -23,7 +23,6 @@ from stridewind.plans.motion.samples import (
     SECOND,
     SERIES,
     accelerometers,
-    complete,
     identified,
     sample_blocks,
     true_copies,
@@ -37,7 +36,7 @@ def six_axis_readings(samples: DataFrame, tolerance: int = SECOND // 10) -> Data
 
     Both sensors are sorted into one sequence, so the match is a look to either side and not a join.
     """
-    readings = identified(complete(samples).where(F.col("sensor").isin(*SENSORS)), "action", *AXES)
+    readings = identified(samples.where(F.col("sensor").isin(*SENSORS)), "action", *AXES)
     blocks = in_blocks(readings.withColumn("device", F.substring_index("sensor", "_", 1)), "ts", tolerance, tolerance)
     device, order = ["device", "usid"], ["offset", "sensor"]
     in_order = block_window(device).orderBy(*order)
@@ -59,7 +58,7 @@ def six_axis_readings(samples: DataFrame, tolerance: int = SECOND // 10) -> Data
 
 def resampled(samples: DataFrame, step: int = SECOND // 10, max_gap: int = SECOND // 2) -> DataFrame:
     """Each series at the multiples of ``step``, interpolated linearly across gaps of up to ``max_gap``."""
-    readings = sample_blocks(complete(samples), "action", *AXES, after=max_gap)
+    readings = sample_blocks(samples, "action", *AXES, after=max_gap)
     in_order = block_window(SERIES)
     gap, ahead = F.col("next_offset") - F.col("offset"), F.col("ahead")
     # A sample gives the grid points from itself up to the next sample, as distances from itself.
@@ -80,7 +79,7 @@ def resampled(samples: DataFrame, step: int = SECOND // 10, max_gap: int = SECON
 
 def body_acceleration(samples: DataFrame, reach: int = SECOND) -> DataFrame:
     """Acceleration without gravity, which is taken to be the mean reading within ``reach`` on either side."""
-    readings = sample_blocks(complete(accelerometers(samples)), *AXES, before=reach, after=reach)
+    readings = sample_blocks(accelerometers(samples), *AXES, before=reach, after=reach)
     around = block_window(SERIES).rangeBetween(-reach, reach)
     body = {f"body_{axis}": F.col(axis) - F.avg(axis).over(around) for axis in AXES}
     return readings.withColumns(body).where("own").select(*SAMPLE, *body, magnitude(*body).alias("body_magnitude"))
@@ -92,7 +91,7 @@ def steps(samples: DataFrame, threshold: float = 11.0, min_interval: int = 3 * S
     A peak is a local maximum of magnitude above ``threshold``. It is a step unless it comes less than
     ``min_interval`` after the last step.
     """
-    readings = sample_blocks(complete(accelerometers(samples)), "action", "magnitude")
+    readings = sample_blocks(accelerometers(samples), "action", "magnitude")
     level = F.col("magnitude")
     is_peak = (level > threshold) & (level > F.col("previous")) & (level >= F.col("following"))
     # Peaks and the edges of blocks keep a row of their own. All other samples are only counted.

@@ -41,14 +41,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, held_back: bool
     return reader.parquet(f"{storage.without_wildcards(data_dir)}/{{{name}}}.parquet")
 
 
-def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+def spread_if_small(rows: DataFrame, data_dir: str, name: str, task_bytes: int = _WORTH_A_TASK_BYTES) -> DataFrame:
     """Spread a table's rows over the cores, if it is too small for the scan to do that.
 
-    Parsing costs far more than moving a few megabytes. A large table is never shuffled here.
+    Parsing costs far more than moving a few megabytes. It takes ``task_bytes`` of the table to earn a
+    task, and a large table is never shuffled here.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = storage.size_in_bytes(rows.sparkSession, _path(data_dir, name))
-    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    tasks = min(cores, size // task_bytes)
     if tasks <= 1 or size > cores * _SPLITS_ITSELF_BYTES:
         return rows
     return rows.repartition(tasks, *(column for column in rows.columns if column in _ROW_IDS))

@@ -25,6 +25,9 @@ from stridewind.sources.tables import read_table, spread_if_small, stream_table
 from stridewind.streaming.closing import Clock
 from stridewind.streaming.jobs import Job, JobGroup
 
+# A streaming task also has files or state to commit, so it needs this much input to pay off.
+_TASK_BYTES = 512 * 2**10
+
 
 @dataclass(frozen=True)
 class Replay:
@@ -84,7 +87,9 @@ class Wave:
             stream_table(replay.spark, replay.data_dir, replay.table, wave.number > self.number).where(wave._brings())
             for wave in replay
         )
-        return spread_if_small(rows, replay.data_dir, replay.table) if replay.spread else rows
+        if not replay.spread:
+            return rows
+        return spread_if_small(rows, replay.data_dir, replay.table, _TASK_BYTES * replay.waves)
 
     def run(self, *stages: Sequence[Job]) -> None:
         """Have the jobs consume this wave, and finish if it is the last. A stage may read an earlier one's output."""

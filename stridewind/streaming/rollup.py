@@ -14,6 +14,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridewind import storage
 from stridewind.functions.clock import micros
 from stridewind.sinks.base import BatchSink
 from stridewind.sinks.tables import AppendTable
@@ -36,9 +37,10 @@ class Rollup(BatchSink):
     horizon: timedelta | None = None
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        self.summaries.write(self.summarise(rows), batch_id)
-        fresh = self.summaries.read_batch(batch_id)
-        first, last = fresh.selectExpr("unix_micros(min(window_start))", "unix_micros(max(window_start))").first()
+        start = F.unix_micros("window_start")
+        fresh, span = storage.observed(self.summarise(rows), first=F.min(start), last=F.max(start))
+        self.summaries.write(fresh, batch_id)
+        first, last = span.get["first"], span.get["last"]
         if first is None:
             return
         since = F.timestamp_micros(F.lit(first - micros(self.reach)))
