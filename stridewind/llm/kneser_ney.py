@@ -1,9 +1,11 @@
 """An interpolated, modified Kneser-Ney word model (Chen and Goodman, 1998), counted and estimated by Spark.
 
-Every word of every text is counted. A rare word is counted as its shape, in place of a single unknown
-word, so the model still sees capitals, digits and punctuation. The model is stored as sorted arrays of
-hashes. Its size has a bound that does not depend on the corpus, which is what allows the broadcast: no
-more than ``1 / share`` different things can each make up that share of all tokens.
+Every word of every text is counted: a frequent word as itself, and any other as its shape. So the model
+learns how function words, capitals, digits and punctuation follow each other. It cannot learn a topic or
+a much-copied text by heart, which would make that text look too predictable.
+
+The model is stored as sorted arrays of hashes. Its size has a bound that does not depend on the corpus,
+which allows the broadcast: at most ``1 / share`` different things can each make up that share of all tokens.
 """
 
 from __future__ import annotations
@@ -23,14 +25,14 @@ from stridewind.llm.batches import tally
 from stridewind.llm.words import Words, split_words
 from stridewind.storage import materialize_measured_step
 
-# A shape is the class of a word's first byte, that of its last byte, and its length.
+# A shape is the class of a word's first byte and that of its last.
 _BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".", "!?", ",;:", "\"'()[]")
 _OTHER_ASCII, _NOT_ASCII = len(_BYTE_CLASSES), len(_BYTE_CLASSES) + 1
-_SHAPES = (_NOT_ASCII + 1, _NOT_ASCII + 1, 16)
+_CLASSES = _NOT_ASCII + 1
 
 # Symbol 0 stands before a text's start. An n-gram is its symbols side by side in one integer.
 END, _FIRST_SHAPE = 1, 2
-_FIRST_WORD = _FIRST_SHAPE + int(np.prod(_SHAPES))
+_FIRST_WORD = _FIRST_SHAPE + _CLASSES**2
 SYMBOL_BITS = 15
 
 type HashArrays = tuple[np.ndarray, np.ndarray]
@@ -40,8 +42,7 @@ def _shapes(words: Words) -> np.ndarray:
     classes = np.where(np.arange(256) < 128, _OTHER_ASCII, _NOT_ASCII)
     for number, members in enumerate(_BYTE_CLASSES):
         classes[list(members.encode())] = number
-    first, last = classes[words.codes[words.starts]], classes[words.codes[words.ends - 1]]
-    return np.ravel_multi_index((first, last, words.ends - words.starts - 1), _SHAPES, mode="clip")
+    return classes[words.codes[words.starts]] * _CLASSES + classes[words.codes[words.ends - 1]]
 
 
 def grams_of(words: Words, vocabulary: pd.Index, order: int) -> np.ndarray:
@@ -135,7 +136,7 @@ def _frequent_words(docs: DataFrame, share: float, at_least: int) -> np.ndarray:
 
 
 def fit_kneser_ney(
-    docs: DataFrame, order: int = 3, word_share: float = 2e-4, word_count: int = 50, gram_share: float = 5e-7
+    docs: DataFrame, order: int = 3, word_share: float = 1e-3, word_count: int = 50, gram_share: float = 2e-7
 ) -> KneserNey:
     """Learn from every ``text``. Null is an empty text, and without rows all symbols are equally likely.
 

@@ -38,8 +38,8 @@ class QualityRules:
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
-    band_spreads: float = 4.0
-    band_factor: float = 2.5
+    band_spreads: float = 2.5
+    band_factor: float = 2.0
 
 
 def _repeated_lines(texts: pa.Array) -> np.ndarray:
