@@ -1,91 +1,122 @@
 """Substring deduplication by hashing lines or paragraphs.
 
-Units are compared in lower case with white space collapsed, by 128-bit digests. Only digests and offsets
-are shuffled. Each digest's first occurrence is found by an aggregation with a map-side combine, so a line
-that is in every document costs one row per task.
+Units are compared in lower case with white space collapsed, by 128-bit digests. A passage that was pasted
+into the middle of a line would escape that, so long lines are first wrapped, at points that only the words
+around them decide. The passage is then wrapped alike wherever it stands.
+
+Only digests and offsets are shuffled. They are counted and ranked with a map-side combine, so a line that
+is in every document costs one row per task.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridewind.llm.arrays import bounds_of, run_digests
-from stridewind.llm.batches import per_chunk
+from stridewind.llm.arrays import bounds_of, mix, run_digests
+from stridewind.llm.batches import per_chunk, tally
 from stridewind.llm.documents import attach, identity, spare_name
 from stridewind.llm.spans import replace_spans
-from stridewind.llm.words import split_words
-from stridewind.operators.joins import lookup
+from stridewind.llm.words import Words, split_words
 from stridewind.storage import materialize_step
 
 LINES, PARAGRAPHS = "\n", "\n\n"
-MIN_WORDS = 20
 
 _DIGEST = ["digest_high", "digest_low"]
+_PLACE = ["start", "end", "first_word", "n_words"]
+
 
+@dataclass(frozen=True)
+class Units:
+    """Texts are cut at ``separator``, and wrapped into units of about twice ``wrap_reach`` words unless that is 0.
+
+    Consecutive repeated units go if they have ``min_words`` words between them: a heading or a short sentence
+    that recurs is no copied passage.
+    """
 
-def _units(docs: DataFrame, separator: str, rank: Column) -> DataFrame:
-    """A row for each unit that has words. Its span includes the separator after it."""
+    separator: str = LINES
+    wrap_reach: int = 4
+    min_words: int = 20
+
+
+def _unit_starts(words: Words, reach: int) -> np.ndarray:
+    """The first word of each line, and each word whose hash, with the word before, is lowest within ``reach``."""
+    is_start = np.diff(words.owners, prepend=-1) != 0
+    inner = len(is_start) - 2 * reach - 1
+    if reach and inner > 0:
+        lots = mix(words.hashes[:-1]) ^ words.hashes[1:]
+        lowest = words.owners[:inner] == words.owners[-inner:]
+        for other in (*range(reach), *range(reach + 1, 2 * reach + 1)):
+            lowest &= lots[reach : reach + inner] < lots[other : other + inner]
+        is_start[reach + 1 : -reach] |= lowest
+    return np.flatnonzero(is_start)
+
+
+def _cut(texts: pa.Array, units: Units) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The text that each unit is from, and its digest and place. A line's last unit includes the separator."""
+    split, gap = pc.split_pattern(texts.fill_null(""), units.separator), len(units.separator)
+    lines, text_lines = split.flatten(), split.offsets.to_numpy()
+    words, offsets = split_words(pc.utf8_lower(lines)), bounds_of(pc.utf8_length(lines).to_numpy() + gap)
+    firsts = _unit_starts(words, units.wrap_reach)
+    bounds, line = np.append(firsts, len(words.hashes)), words.owners[firsts]
+    owners = pc.list_parent_indices(split).to_numpy()[line]
+    starts = offsets[line] + np.where(firsts > words.bounds[line], words.code_points(words.starts[firsts], line), 0)
+    ends = np.where(bounds[1:] < words.bounds[line + 1], np.roll(starts, -1), offsets[line + 1])
+    origins, limits = offsets[text_lines[owners]], offsets[text_lines[owners + 1]] - gap
+    first_words = firsts - words.bounds[text_lines[owners]]
+    places = starts - origins, np.minimum(ends, limits) - origins, first_words, np.diff(bounds)
+    return owners, dict(zip([*_DIGEST, *_PLACE], [*run_digests(words.hashes, bounds), *places]))
+
+
+def _recurring_units(docs: DataFrame, units: Units, rank: Column) -> DataFrame:
+    """All occurrences of the units that may occur twice, as far as half of their digests tells."""
+    counts = tally(docs, lambda: lambda texts: _cut(texts, units)[1]["digest_high"])
+    recurring = materialize_step(counts.where("n > 1").select(F.col("key").alias("digest_high")))
     rows = docs.select(rank.alias("rank"), identity("text").alias("key"), "text")
 
-    def hashed(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        split = pc.split_pattern(chunk["text"].fill_null(""), separator)
-        units, owners, bounds = split.flatten(), pc.list_parent_indices(split).to_numpy(), split.offsets.to_numpy()
-        offsets = bounds_of(pc.utf8_length(units).to_numpy() + len(separator))
-        origins, limits = offsets[bounds[owners]], offsets[bounds[owners + 1]] - len(separator)
-        words = split_words(pc.utf8_lower(units))
-        columns = {
-            "start": offsets[:-1] - origins,
-            "end": np.minimum(offsets[1:], limits) - origins,
-            "first_word": words.bounds[:-1] - words.bounds[bounds[owners]],
-            "n_words": words.counts,
-            **dict(zip(_DIGEST, run_digests(words.hashes, words.bounds))),
-        }
-        described = {name: chunk[name].take(owners) for name in ("rank", "key")} | columns
-        return pa.record_batch(described).filter(words.counts > 0)
+    def located(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        owners, columns = _cut(chunk["text"], units)
+        return pa.record_batch({"rank": chunk["rank"].take(owners), "key": chunk["key"].take(owners), **columns})
 
     carried = (f"{name} {rows.schema[name].dataType.simpleString()}" for name in ("rank", "key"))
-    numbers = (f"{name} long" for name in ("start", "end", "first_word", "n_words", *_DIGEST))
-    return materialize_step(per_chunk(rows, hashed, ", ".join([*carried, *numbers])))
+    everywhere = per_chunk(rows, located, ", ".join([*carried, *(f"{name} long" for name in [*_DIGEST, *_PLACE])]))
+    return materialize_step(everywhere.join(recurring, "digest_high", "left_semi"))
 
 
-def _repeats(units: DataFrame) -> DataFrame:
-    """The units that are not the first with their digest."""
-    place = F.struct(F.isnull("rank"), "rank", F.isnull("key.doc_id"), "key", "start")
-    repeated = lookup(units.groupBy(*_DIGEST).count().where("count > 1").drop("count"))
-    rivals = materialize_step(units.join(repeated, _DIGEST, "left_semi"))
-    firsts = rivals.groupBy(*_DIGEST).agg(F.min(place).alias("first")).select("first.key", "first.start")
-    return rivals.drop("rank", *_DIGEST).distinct().join(firsts, ["key", "start"], "left_anti")
+def _repeats(occurrences: DataFrame) -> DataFrame:
+    """The occurrences that are not the first with their digest."""
+    order = F.struct(F.isnull("rank"), "rank", F.isnull("key.doc_id"), "key", "start")
+    firsts = occurrences.groupBy(*_DIGEST).agg(F.min(order).alias("first")).select("first.key", "first.start")
+    return occurrences.select("key", *_PLACE).join(firsts, ["key", "start"], "left_anti").distinct()
 
 
 def _passages(repeats: DataFrame, min_words: int) -> DataFrame:
     """Per document, the ``spans`` of its long enough runs of repeats. The window holds one document's units."""
     repeated_words = F.sum("n_words").over(Window.partitionBy("key").orderBy("start"))
     new_words_before = F.col("first_word") + F.col("n_words") - repeated_words
-    runs = repeats.withColumn("run", new_words_before).groupBy("key", "run").agg(
-        F.min("start").cast("int").alias("start"), F.max("end").cast("int").alias("end"), F.sum("n_words").alias("words")
-    )
-    spans = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return runs.where(F.col("words") >= min_words).groupBy("key").agg(spans.alias("spans"))
+    span = F.struct(F.min("start").cast("int").alias("start"), F.max("end").cast("int").alias("end"))
+    runs = repeats.withColumn("run", new_words_before).groupBy("key", "run")
+    long_runs = runs.agg(span.alias("span"), F.sum("n_words").alias("words")).where(F.col("words") >= min_words)
+    return long_runs.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
-def remove_repeated_passages(
-    docs: DataFrame, separator: str = LINES, min_words: int = MIN_WORDS, rank: Column | None = None
-) -> DataFrame:
-    """Cut from ``text`` the units seen before, and add their spans in the original text as ``removed``.
+def remove_repeated_passages(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
+    """Cut from ``text`` what was seen before, and add its spans in the original text as ``removed``.
 
     Occurrences are ordered by ``rank``, then by ``doc_id``, nulls last in both, and then by position. The first
-    stays. Consecutive repeats go together, if they have ``min_words`` words between them: a heading or a short
-    sentence that recurs by chance is no copied passage.
+    stays.
 
     Null and empty texts stay as they are, and long ones are read whole. Rows equal in id and text are one
     document: all stay, with the same result. Ties between different texts of one id fall to a hash of the text.
     No rows give no rows. Other columns stay, null or not, and an existing ``removed`` is replaced.
     """
-    units, name = _units(docs, separator, F.lit(0) if rank is None else rank), spare_name(docs, "repeats")
-    marked = attach(docs, identity("text"), _passages(_repeats(units), min_words), name)
+    repeats = _repeats(_recurring_units(docs, units, F.lit(0) if rank is None else rank))
+    name = spare_name(docs, "repeats")
+    marked = attach(docs, identity("text"), _passages(repeats, units.min_words), name)
     spans = F.coalesce(F.col(name)["spans"], F.array())
     return marked.withColumns({"text": replace_spans(F.col("text"), spans), "removed": spans}).drop(name)
