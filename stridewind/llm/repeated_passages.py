@@ -2,7 +2,8 @@
 
 Units are compared in lower case with white space collapsed, by 128-bit digests. A passage that was pasted
 into the middle of a line would escape that, so long lines are first wrapped, at points that only the words
-around them decide. The passage is then wrapped alike wherever it stands.
+around them decide (winnowing: Schleimer, Wilkerson and Aiken, 2003). The passage is then wrapped alike
+wherever it stands.
 
 Only digests and offsets are shuffled. They are counted and ranked with a map-side combine, so a line that
 is in every document costs one row per task.
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,27 +35,26 @@ _PLACE = ["start", "end", "first_word", "n_words"]
 
 @dataclass(frozen=True)
 class Units:
-    """Texts are cut at ``separator``, and wrapped into units of about twice ``wrap_reach`` words unless that is 0.
+    """Texts are cut at ``separator``, and wrapped into units of up to ``wrap_words`` words unless that is 0.
 
     Consecutive repeated units go if they have ``min_words`` words between them: a heading or a short sentence
-    that recurs is no copied passage.
+    that recurs is no copied passage. At most ``wrap_words`` words escape at each end of a pasted passage, so
+    with the defaults every passage of over 50 words is found.
     """
 
     separator: str = LINES
-    wrap_reach: int = 4
+    wrap_words: int = 15
     min_words: int = 20
 
 
-def _unit_starts(words: Words, reach: int) -> np.ndarray:
-    """The first word of each line, and each word whose hash, with the word before, is lowest within ``reach``."""
+def _unit_starts(words: Words, width: int) -> np.ndarray:
+    """The first word of each line, and of any ``width`` words after that the one with the lowest hash."""
     is_start = np.diff(words.owners, prepend=-1) != 0
-    inner = len(is_start) - 2 * reach - 1
-    if reach and inner > 0:
-        lots = mix(words.hashes[:-1]) ^ words.hashes[1:]
-        lowest = words.owners[:inner] == words.owners[-inner:]
-        for other in (*range(reach), *range(reach + 1, 2 * reach + 1)):
-            lowest &= lots[reach : reach + inner] < lots[other : other + inner]
-        is_start[reach + 1 : -reach] |= lowest
+    if 0 < width < len(is_start):
+        lots = (mix(words.hashes[:-1]) ^ words.hashes[1:]).astype(np.uint32) | 1
+        in_one_line = words.owners[:-width] == words.owners[width:]
+        lowest = sliding_window_view(lots, len(in_one_line)).min(axis=0) * in_one_line
+        is_start[1:] |= lots == sliding_window_view(np.pad(lowest, width - 1), len(lots)).max(axis=0)
     return np.flatnonzero(is_start)
 
 
@@ -62,7 +63,7 @@ def _cut(texts: pa.Array, units: Units) -> tuple[np.ndarray, dict[str, np.ndarra
     split, gap = pc.split_pattern(texts.fill_null(""), units.separator), len(units.separator)
     lines, text_lines = split.flatten(), split.offsets.to_numpy()
     words, offsets = split_words(pc.utf8_lower(lines)), bounds_of(pc.utf8_length(lines).to_numpy() + gap)
-    firsts = _unit_starts(words, units.wrap_reach)
+    firsts = _unit_starts(words, units.wrap_words)
     bounds, line = np.append(firsts, len(words.hashes)), words.owners[firsts]
     owners = pc.list_parent_indices(split).to_numpy()[line]
     starts = offsets[line] + np.where(firsts > words.bounds[line], words.code_points(words.starts[firsts], line), 0)
@@ -109,7 +110,7 @@ def remove_repeated_passages(docs: DataFrame, units: Units = Units(), rank: Colu
     """Cut from ``text`` what was seen before, and add its spans in the original text as ``removed``.
 
     Occurrences are ordered by ``rank``, then by ``doc_id``, nulls last in both, and then by position. The first
-    stays.
+    stays. Blank lines between two repeats go with them.
 
     Null and empty texts stay as they are, and long ones are read whole. Rows equal in id and text are one
     document: all stay, with the same result. Ties between different texts of one id fall to a hash of the text.
