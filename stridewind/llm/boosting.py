@@ -1,27 +1,59 @@
-"""Gradient-boosted trees that MLlib fits and plain SQL applies."""
+"""Gradient-boosted trees for the logistic loss, fitted to a small sample and written out as plain SQL.
+
+As SQL the model can score the elements of an array in place, which an MLlib model cannot.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from dataclasses import dataclass
+
+import numpy as np
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """``trees`` of up to ``depth`` splits, each taking ``step`` of a Newton step that ``ridge`` damps."""
 
+    trees: int = 30
+    depth: int = 6
+    step: float = 0.4
+    ridge: float = 1.0
+    min_gain: float = 1.0
 
-def _branch(node, weight: float) -> str:
-    if node.numDescendants() == 0:
-        return f"{node.prediction() * weight!r}D"
-    test = f"{{features}}[{node.split().featureIndex()}] <= {node.split().threshold()!r}D"
-    return f"IF({test}, {_branch(node.leftChild(), weight)}, {_branch(node.rightChild(), weight)})"
+    def fit(self, features: np.ndarray, labels: np.ndarray) -> str:
+        """SQL for the probability of a true label, in which ``{features}`` stands for an array of features."""
+        columns = [np.unique(column, return_inverse=True) for column in features.T]
+        margins, trees = np.zeros(len(labels)), []
+        for _ in range(self.trees):
+            probabilities = 1 / (1 + np.exp(-margins))
+            derivatives = np.stack([labels - probabilities, probabilities * (1 - probabilities)])
+            trees.append(self._grow(columns, derivatives, np.arange(len(labels)), self.depth, margins))
+        return f"1 / (1 + exp(-({' + '.join(trees)})))"
 
+    def _worth(self, sums: np.ndarray) -> np.ndarray:
+        return sums[0] ** 2 / (sums[1] + self.ridge)
 
-def fit_boosted_trees(examples: DataFrame, trees: int, depth: int, step: float = 0.3) -> str:
-    """Learn the boolean ``label`` from the array ``features``.
+    def _best_split(self, columns: list, derivatives: np.ndarray, rows: np.ndarray) -> tuple[int, int] | None:
+        """The feature, and the rank of the last value on the left, that lower the loss most."""
+        best, best_gain = None, self.min_gain
+        for feature, (values, ranks) in enumerate(columns):
+            left = np.cumsum([np.bincount(ranks[rows], part[rows], len(values)) for part in derivatives], axis=1)
+            gains = self._worth(left) + self._worth(left[:, -1:] - left) - self._worth(left[:, -1])
+            if gains.max() > best_gain:
+                best, best_gain = (feature, int(gains.argmax())), gains.max()
+        return best
 
-    Return SQL for the label's probability, in which ``{features}`` stands for such an array. Unlike an MLlib
-    model it can score the elements of an array in place.
-    """
-    vectors = examples.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=step, minInstancesPerNode=5, seed=0).fit(vectors)
-    margins = (_branch(tree._java_obj.rootNode(), weight) for tree, weight in zip(model.trees, model.treeWeights))
-    return f"1 / (1 + exp(-2 * ({' + '.join(margins)})))"
+    def _grow(self, columns: list, derivatives: np.ndarray, rows: np.ndarray, depth: int, margins: np.ndarray) -> str:
+        """The SQL of a subtree for ``rows``, whose leaf values are also added to their ``margins``."""
+        split = self._best_split(columns, derivatives, rows) if depth else None
+        if split is None:
+            gradient, curvature = derivatives[:, rows].sum(axis=1)
+            value = round(float(self.step * gradient / (curvature + self.ridge)), 4)
+            margins[rows] += value
+            return f"{value}D"
+        feature, rank = split
+        values, ranks = columns[feature]
+        is_left = ranks[rows] <= rank
+        threshold = (values[rank] + values[ranks[rows[~is_left]].min()]) / 2
+        left, right = (self._grow(columns, derivatives, rows[side], depth - 1, margins) for side in (is_left, ~is_left))
+        return f"IF({{features}}[{feature}] <= {threshold}D, {left}, {right})"

@@ -10,10 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stridewind.llm.boosting import fit_boosted_trees
+from stridewind.llm.boosting import Boosting
 from stridewind.llm.documents import spare_name
 from stridewind.llm.pii_candidates import GENERATORS, candidates
 from stridewind.llm.pii_examples import made_up_examples
@@ -40,8 +41,13 @@ def _labelled_candidates(examples: DataFrame) -> DataFrame:
         return (true["start"] == span["start"]) & (true["end"] == span["end"]) & (true["kind"] == span["kind"])
 
     proposed = examples.withColumn("span", F.explode(candidates(F.col("text")))).where("NOT span.certain")
-    label, held_out = F.coalesce(F.exists("spans", is_it), F.lit(False)), F.crc32("text") % 4 == 0
-    return proposed.select("span.kind", "span.features", label.alias("label"), held_out.alias("held_out"))
+    return proposed.select(
+        "span.kind",
+        "span.features",
+        F.coalesce(F.exists("spans", is_it), F.lit(False)).alias("label"),
+        (F.crc32("text") % 4 == 0).alias("held_out"),
+        F.xxhash64("text", "span").alias("lot"),
+    )
 
 
 def calibrate(scored: DataFrame, miss_cost: float) -> dict[str, float]:
@@ -62,16 +68,16 @@ def calibrate(scored: DataFrame, miss_cost: float) -> dict[str, float]:
 
 
 def fit_pii_model(
-    examples: DataFrame, max_examples: int = MAX_EXAMPLES, trees: int = 20, depth: int = 6, miss_cost: float = 2.0
+    examples: DataFrame, max_examples: int = MAX_EXAMPLES, boosting: Boosting = Boosting(), miss_cost: float = 2.0
 ) -> PiiModel:
     """Learn from rows of ``text`` and its true ``spans``, each with ``kind``, ``start`` and ``end``.
 
-    At most ``max_examples`` rows, chosen by hash, are used: three quarters for the trees and the rest for the
-    thresholds.
+    At most ``max_examples`` of their candidates, chosen by hash, are used: three quarters for the trees and the
+    rest for the thresholds.
     """
-    sample = examples.select("text", "spans").orderBy(F.xxhash64("text"), "text", "spans").limit(max_examples)
-    labelled = materialize_step(_labelled_candidates(sample))
-    probability_sql = fit_boosted_trees(labelled.where("NOT held_out"), trees, depth)
+    labelled = materialize_step(_labelled_candidates(examples).orderBy("lot", "label").limit(max_examples))
+    training = labelled.where("NOT held_out").select("features", "label").collect()
+    probability_sql = boosting.fit(np.array([row.features for row in training]), np.array([row.label for row in training]))
     scored = labelled.where("held_out").withColumn("probability", F.expr(probability_sql.format(features="features")))
     uncalibrated = {generator.kind: _UNCALIBRATED_THRESHOLD for generator in GENERATORS}
     return PiiModel(probability_sql, uncalibrated | calibrate(scored, miss_cost))

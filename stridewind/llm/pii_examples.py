@@ -69,13 +69,13 @@ def _filled(template: Column, salt: str) -> Column:
     return F.array_join(F.transform(F.split(template, ""), character), "")
 
 
-def made_up_examples(spark: SparkSession, count: int) -> DataFrame:
-    """``count`` rows of ``text`` and its true ``spans``, the same on every call."""
+def made_up_examples(spark: SparkSession, count: int, first: int = 0) -> DataFrame:
+    """``count`` rows of ``text`` and its true ``spans``. Each depends only on its number, counted from ``first``."""
     cases = (
         F.struct(F.lit(kind).cast("string").alias("kind"), F.lit(leads).alias("leads"), F.lit(formats).alias("formats"))
         for kind, leads, formats in CASES
     )
-    drawn = spark.range(count).withColumn("case", _pick(F.array(*cases), "case"))
+    drawn = spark.range(first, first + count).withColumn("case", _pick(F.array(*cases), "case"))
     openings, closings = F.lit(["", "^~~~ ~~ ", "~~~~~, ~~~ ", "~~~~.\n"]), F.lit(["", ".", '" ~~', ", ~~~~", " ~~~ ~~~~~."])
     parts = drawn.select(
         "case.kind",
