@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridewind.llm.documents import attach, identity, spare_name
+from stridewind.llm.documents import attach, identity, one_row_each, spare_name
 from stridewind.llm.words import WORD_PATTERN
 from stridewind.operators.joins import join_groups, lookup
 from stridewind.operators.running import number_rows, running_sums
