@@ -73,13 +73,20 @@ def _totals(shapes: DataFrame, *keys: str, prefix: str = "") -> DataFrame:
     return shapes.groupBy(*keys).agg(*(F.sum(count).alias(prefix + count) for count in ("labelled", "bad")))
 
 
+def _smoothed(bad: Column, labelled: Column, settings: TemplateSettings) -> Column:
+    return (bad + settings.prior_pages * F.col("prior")) / (labelled + settings.prior_pages)
+
+
 def _descend(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Move the purity of each row that took a step from its parent's to its new ``template``'s."""
-    nodes = lookup(_totals(shapes.where("segment IS NOT NULL"), "host", "template", prefix="node_"))
-    prior = settings.prior_pages
-    smoothed = (F.col("node_bad") + prior * F.col("purity")) / (F.col("node_labelled") + prior)
-    moved = shapes.join(nodes, ["host", "template"], "left").withColumn("purity", F.coalesce(smoothed, "purity"))
-    return materialize_step(moved.select(*shapes.columns))
+    """Give each row that took a step the counts of its new ``template``, and that node's ``prior``.
+
+    The prior is the purity of the parent's other pages, so no page counts once for every level.
+    """
+    nodes = lookup(_totals(shapes.where("segment IS NOT NULL"), "host", "template", prefix="new_"))
+    others = (F.col(f"node_{count}") - F.col(f"new_{count}") for count in ("bad", "labelled"))
+    moved = {f"node_{count}": F.coalesce(f"new_{count}", f"node_{count}") for count in ("bad", "labelled")}
+    moved["prior"] = F.coalesce(_smoothed(*others, settings), "prior")
+    return materialize_step(shapes.join(nodes, ["host", "template"], "left").withColumns(moved).select(*shapes.columns))
 
 
 def _branch(shapes: DataFrame, level: int, settings: TemplateSettings) -> DataFrame:
@@ -103,11 +110,13 @@ def path_templates(pages: DataFrame, settings: TemplateSettings = TemplateSettin
     counts, found = materialize_measured_step(
         counts, labelled=F.sum("labelled"), bad=F.sum("bad"), depth=F.max(F.size("shape"))
     )
-    overall = found["bad"] / found["labelled"] if found["labelled"] else 0.0
-    shapes = _descend(counts.withColumns({"segment": F.col("host"), "template": F.lit(""), "purity": F.lit(overall)}), settings)
+    root = {f"node_{count}": F.lit(found[count] or 0) for count in ("bad", "labelled")}
+    root |= {"prior": F.lit(0.0), "segment": F.col("host"), "template": F.lit("")}
+    shapes = _descend(counts.withColumns(root), settings)
     for level in range(found["depth"] or 0):
         shapes = _descend(_branch(shapes, level, settings), settings)
-    return shapes.select("host", "shape", "template", "purity")
+    purity = _smoothed(F.col("node_bad"), F.col("node_labelled"), settings)
+    return shapes.select("host", "shape", "template", purity.alias("purity"))
 
 
 def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
