@@ -50,10 +50,11 @@ def neighbour_pairs(entries: DataFrame, leaf_size: int, percent: int) -> DataFra
     order, tail = Window.partitionBy(*REGION, "slice").orderBy("tail", "doc_id"), F.col("tail")
     # A prefix is too common for a leaf if it spans leaf_size + 1 consecutive documents.
     spanned = sliced.withColumn("too_common", _common_prefix(tail, F.lead("tail", leaf_size).over(order)))
+    entry = F.struct("doc_id", "n_shingles", "tail")
     placed = spanned.select(
         "*",
         F.zeroifnull(F.max("too_common").over(order.rowsBetween(-leaf_size, 0)) + 1).alias("depth"),
-        F.collect_list(F.struct("doc_id", "n_shingles", "tail")).over(order.rowsBetween(-leaf_size, -1)).alias("before"),
+        F.collect_list(entry).over(order.rowsBetween(-leaf_size, -1)).alias("before"),
     )
 
     def is_neighbour(other: Column, steps_back: Column) -> Column:

@@ -107,7 +107,8 @@ def schedule(quotas: DataFrame) -> DataFrame:
 def _blocks(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The pieces of documents that make up each source's blocks, up to its quota."""
     epochs = F.sequence(F.lit(0), F.ceil(F.col("quota") / F.col("source_size")).cast("int") - 1)
-    copies = sized.where("size > 0 AND quota > 0").select("key", "source", "size", "quota", F.explode(epochs).alias("epoch"))
+    usable = sized.where("size > 0 AND quota > 0")
+    copies = usable.select("key", "source", "size", "quota", F.explode(epochs).alias("epoch"))
     shuffled = copies.withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "key"))
     laid = running_sums(shuffled, ["source"], ["epoch", "lot", "key"], upto=F.col("size"))
     start, end = F.col("upto") - F.col("size"), F.least("upto", "quota")

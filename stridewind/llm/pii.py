@@ -77,7 +77,9 @@ def fit_pii_model(
     """
     labelled = materialize_step(_labelled_candidates(examples).orderBy("lot", "label").limit(max_examples))
     training = labelled.where("NOT held_out").select("features", "label").collect()
-    probability_sql = boosting.fit(np.array([row.features for row in training]), np.array([row.label for row in training]))
+    if not training:
+        raise ValueError("the examples hold no candidates to learn from")
+    probability_sql = boosting.fit(*map(np.array, zip(*training)))
     scored = labelled.where("held_out").withColumn("probability", F.expr(probability_sql.format(features="features")))
     uncalibrated = {generator.kind: _UNCALIBRATED_THRESHOLD for generator in GENERATORS}
     return PiiModel(probability_sql, uncalibrated | calibrate(scored, miss_cost))

@@ -30,7 +30,7 @@ def _is_address(value: Column) -> Column:
     return value.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$")
 
 
-def _is_card(value: Column) -> Column:
+def is_card(value: Column) -> Column:
     """Whether there are 14 to 19 digits, and they pass the Luhn check."""
 
     def weighted(digit: Column, at: Column) -> Column:
@@ -65,7 +65,7 @@ GENERATORS = (
         lambda _: F.lit(True),
     ),
     Generator("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _DIGITS, _is_address),
-    Generator("card", r"[0-9](?:[\x20-]?[0-9])++", _DIGITS, _is_card),
+    Generator("card", r"[0-9](?:[\x20-]?[0-9])++", _DIGITS, is_card),
     Generator("phone", r"\+[0-9][\x20().0-9-]+[0-9]", ("+",), lambda value: _count(value, "0-9").between(10, 15)),
     Generator(
         "email",
@@ -73,6 +73,7 @@ GENERATORS = (
         ("[at]", "(at)"),
     ),
     Generator("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?::{1,2}+[0-9A-Fa-f]{1,4}+){2,7}+(?!\w)", (":",)),
+    Generator("card", r"[0-9](?<!\w.)[0-9]{12,18}+(?!\w)", _DIGITS),
     Generator("phone", r"[(0-9](?<![\w+].)[0-9]{1,4}+(?:(?:\) ?|[ ./-])[0-9]{2,8}+){1,4}+(?!\w)", _DIGITS),
     Generator("national_id", r"[0-9](?<!\w.)[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?!\w)", _DIGITS),
     Generator("iban", r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[0-9]{1,3})?(?!\w)", _DIGITS),
@@ -94,7 +95,7 @@ def _features(generator: Column, value: Column, before: Column, after: Column) -
     """The generator, the value's format and its context, as numbers."""
     groups = F.split(value, "[^A-Za-z0-9]+")
     classes = ("0-9", "a-z", "A-Z", "g-zG-Z", r"\x20", ".", r"\-", "/", ":", r"(\[")
-    form = [F.length(value), *(_count(value, characters) for characters in classes), F.size(groups)]
+    form = [is_card(value), F.length(value), *(_count(value, characters) for characters in classes), F.size(groups)]
     form += [F.length(F.element_at(groups, at)) for at in (1, -1)]
     form += [value.rlike(pattern) for pattern in ("^0", "^[3-6]", r"^(19|20)\d\d\b|\b(19|20)\d\d$")]
     context = [F.lower(before).rlike(rf"(?<![a-z])(?:{cue})(?![a-z])") for cue in CUES]
@@ -126,8 +127,13 @@ def _proposals(number: int, generator: Generator, text: Column) -> Column:
     def if_any(values: Column) -> Column:
         return F.when(F.size(values) > 0, let(F.split(text, generator.pattern), lambda gaps: locate(values, gaps)))
 
-    triggered = F.exists(F.lit(list(generator.triggers)), lambda trigger: F.contains(text, trigger))
-    return F.when(triggered, let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), if_any))
+    return let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), if_any)
+
+
+def _triggered_proposals(triggers: tuple[str, ...], text: Column) -> Column:
+    own = (_proposals(*numbered, text) for numbered in enumerate(GENERATORS) if numbered[1].triggers == triggers)
+    triggered = F.exists(F.lit(list(triggers)), lambda trigger: F.contains(text, trigger))
+    return F.when(triggered, F.flatten(F.array_compact(F.array(*own))))
 
 
 def candidates(text: Column) -> Column:
@@ -140,5 +146,6 @@ def candidates(text: Column) -> Column:
         features = _features(span["generator"], *(span["setting"][part] for part in range(3)))
         return span.withField("features", features).dropFields("setting")
 
-    proposed = F.array(*(_proposals(number, generator, text) for number, generator in enumerate(GENERATORS)))
+    all_triggers = dict.fromkeys(generator.triggers for generator in GENERATORS)
+    proposed = F.array(*(_triggered_proposals(triggers, text) for triggers in all_triggers))
     return F.transform(F.sort_array(F.flatten(F.array_compact(proposed))), with_features)

@@ -11,7 +11,10 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# In a format, each of these marks stands for one random character.
+from stridewind.llm.pii_candidates import is_card
+from stridewind.llm.spans import let
+
+# In a format, each of these marks stands for one random character. A closing ? stands for a check digit.
 PLACEHOLDERS = {
     "#": string.digits,
     "%": "0123456789abcdef",
@@ -25,12 +28,15 @@ _PHONES = ["(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "
 _HASHES = ["%" * 32, "%" * 40, "%" * 64, "!" * 40, "*" * 24, "*" * 32]
 _CARDS = ["4###-####-####-####", "5### #### #### ####", "4############"]
 _UNANNOUNCED = [""]
+_OPENINGS = ["", "^~~~ ~~ ", "~~~~~, ~~~ ", "~~~~.\n"]
+_CLOSINGS = ["", ".", '" ~~', ", ~~~~", " ~~~ ~~~~~."]
 
 # The kind of personal data, or None for a harmless value; what may stand before it; and its formats.
 CASES = [
     ("phone", ["call ", "Phone: ", "Tel. ", "mobile number ", "fax ", "Telefon "], [*_PHONES, "###-####"]),
     ("phone", _UNANNOUNCED, _PHONES),
     ("card", ["card ", "Visa: ", "card number ", "tarjeta "], _CARDS),
+    ("card", _UNANNOUNCED, ["#" * 15 + "?", "3" + "#" * 13 + "?"]),
     ("national_id", ["SSN ", "ssn: ", "social security number ", "passport "], ["###-##-####", "#########"]),
     ("national_id", _UNANNOUNCED, ["###-##-####"]),
     ("iban", ["IBAN ", "account ", ""], ["DE## #### #### #### #### ##", "GB##^^^^##############", "ES" + "#" * 22]),
@@ -46,7 +52,9 @@ CASES = [
     (None, ["total ", "pages ", "card ", "key ", "", ""], ["##", "###", "#####", "###.##", "##-##", "###-###"]),
     (None, _UNANNOUNCED, ["## ###", "##.###.###", "### ### ###", "#" * 7, "#" * 9, "#" * 13, "##.######", "## ## ##"]),
     (None, ["the key to ", "", ""], ["~" * 20, "^" + "~" * 24, "^" * 22, "~~~~-~~~~~~-~~~-~~~~~-20##", "-" * 30]),
-    (None, _UNANNOUNCED, ["~~~/~~~~~~/20##/~~~~~~_~~~~", "~~~^~~~~~^~~~~~^~~~~~#", "^^^^_^^^^^^^_^^^^^^^^", "~~~~ (at) ~~~"]),
+    (None, _UNANNOUNCED, ["~~~/~~~~~~/20##/~~~~~~_~~~~", "~~~^~~~~~^~~~~~^~~~~~#", "^^^^_^^^^^^^_^^^^^^^^"]),
+    (None, _UNANNOUNCED, ["~~~~ (at) ~~~", "#" * 16, "#" * 40, "~" * 90]),
+    (None, _UNANNOUNCED, [" ".join([cell] * count) for cell in ("#", "##", "19##") for count in (3, 8, 14, 40)]),
     (None, ["id ", ""], ["%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%", "^^## ^^^^ ^^^^"]),
 ]
 
@@ -69,6 +77,11 @@ def _filled(template: Column, salt: str) -> Column:
     return F.array_join(F.transform(F.split(template, ""), character), "")
 
 
+def _with_check_digit(value: Column) -> Column:
+    completed = F.transform(F.lit(list(string.digits)), lambda digit: F.replace(value, F.lit("?"), digit))
+    return F.when(value.endswith("?"), F.filter(completed, is_card)[0]).otherwise(value)
+
+
 def made_up_examples(spark: SparkSession, count: int, first: int = 0) -> DataFrame:
     """``count`` rows of ``text`` and its true ``spans``. Each depends only on its number, counted from ``first``."""
     cases = (
@@ -76,11 +89,11 @@ def made_up_examples(spark: SparkSession, count: int, first: int = 0) -> DataFra
         for kind, leads, formats in CASES
     )
     drawn = spark.range(first, first + count).withColumn("case", _pick(F.array(*cases), "case"))
-    openings, closings = F.lit(["", "^~~~ ~~ ", "~~~~~, ~~~ ", "~~~~.\n"]), F.lit(["", ".", '" ~~', ", ~~~~", " ~~~ ~~~~~."])
+    openings, closings = F.lit(_OPENINGS), F.lit(_CLOSINGS)
     parts = drawn.select(
         "case.kind",
         F.concat(_filled(_pick(openings, "opening"), "before"), _pick(F.col("case.leads"), "lead")).alias("before"),
-        _filled(_pick(F.col("case.formats"), "format"), "value").alias("value"),
+        let(_filled(_pick(F.col("case.formats"), "format"), "value"), _with_check_digit).alias("value"),
         _filled(_pick(closings, "closing"), "after").alias("after"),
     )
     span = F.struct("kind", F.length("before").alias("start"), (F.length("before") + F.length("value")).alias("end"))

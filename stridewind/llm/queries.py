@@ -32,8 +32,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(without_wildcards(f"{data_dir}/{name}.parquet"))
 
 
-def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+def _listed(spans: Column | str, *label: str) -> Column:
+    """Spans as text, such as ``3:8,12:20``, each after its ``label`` field if one is named."""
+    written = F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in (*label, "start", "end"))))
+    return F.array_join(written, ",")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +46,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    digest = F.sha2(_listed(certain), 256).alias("base_sha256")
-    return found.select("doc_id", *map(count, CERTAIN_KINDS), digest, _listed(F.col("pii")).alias("spans"))
+    digest = F.sha2(_listed(certain, "kind"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, CERTAIN_KINDS), digest, _listed("pii", "kind").alias("spans"))
 
 
 def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, where, and from which items."""
     found = find_contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    spans = F.transform("passages", lambda passage: F.concat_ws(":", passage["start"], passage["end"]))
     return found.select(
         "doc_id",
         "n_words",
@@ -73,7 +74,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        F.array_join(spans, ",").alias("spans"),
+        _listed("passages").alias("spans"),
     )
 
 
@@ -95,9 +96,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of lines that came earlier in the corpus, and where those stood."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
-    removed_chars = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    spans = F.transform("removed", lambda span: F.concat_ws(":", span["start"], span["end"]))
-    return cleaned.select("doc_id", "text", removed_chars.alias("removed_chars"), F.array_join(spans, ",").alias("removed_spans"))
+    chars = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cleaned.select("doc_id", "text", chars.alias("removed_chars"), _listed("removed").alias("removed_spans"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ from stridewind.storage import materialize_measured_step, materialize_step
 _START, _END = np.uint64(1), np.uint64(2)
 _RARE = _ROOT = 0
 _SYMBOL_BITS = 32
+_SCORE_PARTS = "n_tokens long, log_counts double, log_lift double, rare array<long>"
 
 
 @dataclass(frozen=True)
@@ -187,7 +188,9 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     counts = _count_successors(docs, common.index, states.index, settings.depth)
     totals = counts.groupBy("state").agg(F.sum("n").alias("n")).toArrow().sort_by("state")
     states = states.assign(
-        state=totals["state"].to_numpy(), n=totals["n"].to_numpy(), parent=states.index.get_indexer(states["suffix"]) + 1
+        state=totals["state"].to_numpy(),
+        n=totals["n"].to_numpy(),
+        parent=states.index.get_indexer(states["suffix"]) + 1,
     )
     successors = counts.where(often).toArrow().to_pandas().sort_values(["state", "symbol"])
     states, probabilities = _smooth(states, successors, root)
@@ -238,7 +241,7 @@ def score_texts(docs: DataFrame, model: SuffixTree) -> DataFrame:
     the unknown word, and so scores 0.
     """
     tree = model.tree
-    parts = per_text(lambda: _scorer(*tree.value), "n_tokens long, log_counts double, log_lift double, rare array<long>")
+    parts = per_text(lambda: _scorer(*tree.value), _SCORE_PARTS)
     scored = docs.select("doc_id", parts.alias("parts")).select("doc_id", "parts.*")
     scored = materialize_step(scored.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
     seen = scored.select("row", F.explode("rare").alias("key")).join(model.word_counts, "key")

@@ -25,6 +25,8 @@ ALLOW, BLOCK = "allow", "block"
 # Words of gambling, adult and pharmacy spam, and of link and advertising farms.
 SPAM_TERMS = ("casino", "free bets", "porn", "xxx", "adult x", "viagra", "cheap pills", "spam farm", "ads track")
 
+_HEX_ID = r"(?<![\w-])(?=[a-fA-F-]*+\d)(?=[\d-]*+[a-fA-F])[\da-fA-F-]{16,}+(?!\w)"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -65,7 +67,7 @@ def looks_bad(html: Column, spam_terms: Sequence[str] = SPAM_TERMS) -> Column:
 
 
 def _shape(path: Column, levels: int) -> Column:
-    ids_hidden = F.regexp_replace(path, r"(?<![\w-])(?=[a-fA-F-]*+\d)(?=[\d-]*+[a-fA-F])[\da-fA-F-]{16,}+(?!\w)", "{id}")
+    ids_hidden = F.regexp_replace(path, _HEX_ID, "{id}")
     return F.split(F.regexp_replace(F.btrim(ids_hidden, F.lit("/")), r"\d+", "{n}"), "/", levels)
 
 
@@ -94,7 +96,8 @@ def _branch(shapes: DataFrame, level: int, settings: TemplateSettings) -> DataFr
     shapes, branch = shapes.withColumn("segment", F.get("shape", level)), ["host", "template", "segment"]
     branches = _totals(shapes.where("segment IS NOT NULL"), *branch)
     compared = branches.join(lookup(_totals(branches, "host", "template", prefix="all_")), ["host", "template"])
-    pages, bad, all_pages, all_bad = (F.col(name).cast("double") for name in ("labelled", "bad", "all_labelled", "all_bad"))
+    counts = ("labelled", "bad", "all_labelled", "all_bad")
+    pages, bad, all_pages, all_bad = (F.col(count).cast("double") for count in counts)
     # The square of the two-proportion z-score, which is the chi-square of the two-by-two table.
     margins = pages * (all_pages - pages) * all_bad * (all_pages - all_bad)
     chi_square = F.try_divide(all_pages * (bad * all_pages - pages * all_bad) ** 2, margins)
