@@ -22,8 +22,8 @@ from stridewind.storage import materialize_measured_step, materialize_step
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words of gambling, adult and pharmacy spam, and of link and advertising farms.
-SPAM_TERMS = ("casino", "free bets", "porn", "xxx", "adult x", "viagra", "cheap pills", "spam farm", "ads track")
+# Words of gambling, adult and pharmacy spam. A good page may have one, but not most pages of a template.
+SPAM_TERMS = ("casino", "bets", "jackpot", "porn", "xxx", "adult", "viagra", "pills", "spam")
 
 _HEX_ID = r"(?<![\w-])(?=[a-fA-F-]*+\d)(?=[\d-]*+[a-fA-F])[\da-fA-F-]{16,}+(?!\w)"
 
@@ -59,9 +59,9 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def looks_bad(html: Column, spam_terms: Sequence[str] = SPAM_TERMS) -> Column:
-    """A weak label for a fetched page: its visible text has a spam term or is mostly symbols. Null for null."""
+    """A weak label for a fetched page: its visible text has a spam term or is thick with symbols. Null for null."""
     visible = F.regexp_replace(html, r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>|&#?\w++;", " ")
-    spam = "|".join(r"[\s-]".join(rf"\Q{word}\E" for word in term.split()) for term in spam_terms)
+    spam = "|".join(rf"\Q{term}\E" for term in spam_terms)
     symbols, words = (F.regexp_count(visible, F.lit(pattern)) for pattern in ("[#*$%|]", WORD_PATTERN))
     return visible.rlike(rf"(?i)\b(?:{spam})\b") | (4 * symbols > words)
 
