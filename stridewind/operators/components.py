@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridewind.operators.joins import lookup
-from stridewind.storage import materialize_step
+from stridewind.storage import LoopState
 
 
 def _lowest_neighbour(edges: DataFrame, node: str) -> DataFrame:
@@ -41,7 +41,8 @@ def _only_stars(edges: DataFrame) -> bool:
 def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Give each ``node`` the lowest node of its component, its ``root``. Roots themselves get no row."""
     ordered = edges.select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
-    links = materialize_step(ordered.where("high <> low").distinct())
+    state = LoopState()
+    links = state.advance(ordered.where("high <> low").distinct())
     while not _only_stars(links):
-        links = materialize_step(_small_star(_large_star(links)))
+        links = state.advance(_small_star(_large_star(links)))
     return links.toDF("node", "root")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridewind.operators.joins import measured_lookup
-from stridewind.storage import materialize, materialize_step
+from stridewind.storage import LoopState, materialize
 
 CELL_POINTS = 128
 
@@ -67,9 +67,9 @@ def _cut_into_cells(
     points: DataFrame, keys: Sequence[str], axes: Sequence[str], cell_points: int
 ) -> tuple[DataFrame, list[DataFrame]]:
     """The points in cells of at most ``cell_points``, and the cuts of each level that lead there."""
-    levels = []
+    levels, state = [], LoopState()
     while True:
-        points = materialize_step(points)
+        points = state.advance(points)
         cuts, found = measured_lookup(_cuts(points, keys, axes, cell_points))
         if not found["count"]:
             return points, levels

@@ -54,7 +54,10 @@ def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **a
     return _sliced(rows, keys, order, *carried).select(*rows.columns, *sums)
 
 
-def running_maximum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the highest ``value`` among the group's rows up to and including this one."""
+def running_maximum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, inclusive: bool = True
+) -> DataFrame:
+    """Add the highest ``value`` among the group's rows before this one and, if ``inclusive``, this one."""
     sliced = _sliced(rows, keys, order, F.max(F.max(value)).over(_earlier_slices(keys)).alias("_carried"))
-    return sliced.select(*rows.columns, F.greatest("_carried", F.max(value).over(_slice_so_far(keys))).alias(name))
+    so_far = _slice_so_far(keys).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    return sliced.select(*rows.columns, F.greatest("_carried", F.max(value).over(so_far)).alias(name))

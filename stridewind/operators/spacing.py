@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewind.operators.series import BLOCK_BITS
-from stridewind.storage import materialize_measured, materialize_measured_step
+from stridewind.storage import LoopState, materialize_measured, observed
 
 
 def _may_follow(event: Column, last: Column, spacing: int) -> Column:
@@ -78,10 +78,11 @@ def spaced_events(
         .withColumn("routes", _routes(positions, spacing, block_bits)),
         undecided=undecided,
     )
-    routed, reach = blocks.drop("events"), 1
+    routed, reach, state = blocks.drop("events"), 1, LoopState()
     while found["undecided"]:
         chained = _with_earlier(routed, routed, keys, reach).withColumn("routes", F.transform("earlier", continued))
-        routed, found = materialize_measured_step(chained.drop("earlier"), undecided=undecided)
+        chained, observation = observed(chained.drop("earlier"), undecided=undecided)
+        routed, found = state.advance(chained), observation.get
         reach *= 2
     return (
         _with_earlier(blocks, routed, keys, 1)

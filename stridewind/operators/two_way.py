@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewind.operators.joins import lookup, measured_lookup
-from stridewind.storage import materialize, materialize_step
+from stridewind.storage import LoopState, materialize
 
 TASK_ROWS = 500_000
 _TOLERANCE = 1e-12
@@ -87,9 +87,10 @@ def _step_sizes(state: DataFrame) -> DataFrame:
 def _solve_across_tasks(cells: DataFrame) -> DataFrame:
     """The same iteration as joins and aggregations, for groups of any size."""
     state = _per_unit(cells, cells, F.count("*").alias("size"), F.expr("sum(value - level) AS residual"))
-    state = materialize_step(state.withColumns({"offset": F.lit(0.0), "direction": F.expr("residual / size")}))
+    loop = LoopState()
+    state = loop.advance(state.withColumns({"offset": F.lit(0.0), "direction": F.expr("residual / size")}))
     for _ in range(_MAX_STEPS):
-        state = materialize_step(_with_response(state, cells))
+        state = loop.advance(_with_response(state, cells))
         steps, found = measured_lookup(_step_sizes(state))
         if not found["count"]:
             return state.select(*_UNIT, "size", "offset")

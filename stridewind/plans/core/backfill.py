@@ -15,7 +15,8 @@ from stridewind.sinks.tables import KeyedTable
 def backfill_signal_stats(samples: DataFrame, table: KeyedTable, since: datetime) -> DataFrame:
     """Recompute every minute from the one that holds ``since``, merge them by key, and return the table.
 
-    Earlier minutes are neither read nor rewritten, and running it twice changes nothing.
+    Earlier minutes are neither read nor rewritten, and running it twice changes nothing. A stream that
+    writes to the table can be resumed afterwards.
     """
     table.write(signal_stats(samples.where(F.col("arrival_ts") >= period_start(F.lit(since), MINUTE))))
     return table.read()

@@ -17,7 +17,7 @@ from stridewind.operators.winners import highest_per_key
 from stridewind.plans.ingest.weather_exports import clean_cells
 from stridewind.schemas import WEATHER_FIELDS
 from stridewind.session import side_by_side
-from stridewind.sinks.tables import AppendTable, NewestRowTable
+from stridewind.sinks.tables import KeyedTable, NewestRowTable
 
 STATION_DAY = ["indicativo", "fecha"]
 
@@ -58,10 +58,11 @@ class StationDayTable:
     def __init__(self, spark: SparkSession, folder: str):
         layout = f"fecha date, {schemas.WEATHER}, row_no bigint"
         self.days = NewestRowTable(spark, f"{folder}/station_days", layout, STATION_DAY, rank="row_no")
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{schemas.WEATHER_CELLS}, reason string")
+        refused = f"{schemas.WEATHER_CELLS}, reason string"
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", refused, ["row_no"])
 
     def merge(self, cells: DataFrame, load_no: int | None = None) -> None:
-        """Insert new days and replace corrected ones. A load with a number is skipped if it comes again."""
+        """Insert new days and replace corrected ones. A load that comes again changes nothing."""
         side_by_side(
             cells.sparkSession,
             lambda: self.quarantine.write(keyless_rows(cells), load_no),

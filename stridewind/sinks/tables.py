@@ -1,13 +1,16 @@
 """Parquet tables that take appends and upserts exactly once.
 
-A table belongs to one writer and one checkpoint, because batch numbers start afresh with a new one.
+A table records which numbered batches it holds, apart from the order in which it took them. It belongs to
+one process at a time and to one checkpoint, because batch numbers start afresh with a new one.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import threading
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import NamedTuple
@@ -21,6 +24,8 @@ from stridewind import storage
 from stridewind.operators.winners import highest_per_key
 from stridewind.sinks.base import BatchSink, Sink
 
+_RECEIPTS = "_batches.json"
+
 
 @dataclass(frozen=True)
 class FileTable(Sink):
@@ -42,7 +47,7 @@ class FileTable(Sink):
 
 
 class _Layer(NamedTuple):
-    """A subfolder with the rows of the batches from ``first`` to ``last``."""
+    """A subfolder with the rows of the table's writes from number ``first`` to number ``last``."""
 
     first: int
     last: int
@@ -51,6 +56,28 @@ class _Layer(NamedTuple):
     def name(self) -> str:
         return f"{self.first:012d}-{self.last:012d}"
 
+    def covers(self, other: _Layer) -> bool:
+        return self.first <= other.first and other.last <= self.last
+
+
+class _Receipt(NamedTuple):
+    """``size`` consecutive batches from ``batch_id`` on are the table's consecutive writes from ``write_no`` on."""
+
+    batch_id: int
+    write_no: int
+    size: int = 1
+
+
+def _joined(receipts: Sequence[_Receipt]) -> list[_Receipt]:
+    joined = list(receipts[:1])
+    for receipt in receipts[1:]:
+        last = joined[-1]
+        if (receipt.batch_id, receipt.write_no) == (last.batch_id + last.size, last.write_no + last.size):
+            joined[-1] = last._replace(size=last.size + receipt.size)
+        else:
+            joined.append(receipt)
+    return joined
+
 
 class AppendTable(BatchSink):
     """A table with one subfolder, or layer, per batch, so a write costs only as much as its batch.
@@ -58,6 +85,8 @@ class AppendTable(BatchSink):
     Beyond ``max_layers`` the newest layers are folded into one, along with every older layer that is
     not much larger than they are. With ``None`` nothing is folded, and the table can be streamed.
     Folded layers stay on disk for ``retention``, so that queries already reading them can finish.
+    Layers are sorted by ``cluster_by``, and partitioned by its ranges when folded, so that Parquet
+    statistics let a filter on it skip the rest of the history.
     """
 
     def __init__(
@@ -67,6 +96,7 @@ class AppendTable(BatchSink):
         schema: str,
         max_layers: int | None = 16,
         retention: timedelta = timedelta(0),
+        cluster_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
@@ -74,31 +104,51 @@ class AppendTable(BatchSink):
         self.columns = StructType.fromDDL(schema).names
         self.max_layers = max_layers
         self.retention = retention
+        self.cluster_by = list(cluster_by)
         self._needed = F.lit(True)
+        self._receipts_of: dict[_Layer, list[_Receipt]] = {}
         self._written: dict[_Layer, storage.NewFolder] = {}
         self._expiring: list[tuple[float, storage.NewFolder]] = []
         self._lock = threading.RLock()
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Store a batch, unless it is stored already. Without a number it counts as the next one."""
+        """Store a batch, unless one with its number is stored already. Numbers may come in any order.
+
+        Rows without a number, such as a repair, are always stored and take no number from a stream.
+        """
         with self._lock:
             layers = self._layers()
-            next_id = layers[-1].last + 1 if layers else 0
-            batch_id = next_id if batch_id is None else batch_id
-            if batch_id < next_id:
+            if batch_id is not None and self._write_no(layers, batch_id) is not None:
                 # A stateful query commits its state only if the batch is computed.
                 rows.write.format("noop").mode("append").save()
                 return
             # Folding comes first, so the latest batch stays a layer of its own for read_batch.
             if self.max_layers is not None and len(layers) >= self.max_layers:
                 self._fold(rows.sparkSession, self._similar_in_size(layers))
-            self._commit(rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias("_batch")), batch_id, batch_id)
+            number = layers[-1].last + 1 if layers else 0
+            receipts = [] if batch_id is None else [_Receipt(batch_id, number)]
+            self._commit(self._numbered(rows, number), _Layer(number, number), receipts)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make these rows the table's whole content, in one step."""
+        """Make these rows the table's whole content, in one step. Its batches still count as stored."""
+        with self._lock:
+            layers = self._layers()
+            number = layers[-1].last + 1 if layers else 0
+            self._commit(self._numbered(rows, number), _Layer(0, number), self._receipts(layers))
+
+    def erase(self, without: Callable[[DataFrame], DataFrame]) -> int:
+        """Rewrite the table as ``without(rows)``, which only leaves rows out, and return how many it did.
+
+        Superseded rows go too, and no retention applies. See :meth:`obsolete_folders` for what may remain.
+        """
         with self._lock:
-            batch_id = max((layer.last + 1 for layer in self._layers()), default=0)
-            self._commit(rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias("_batch")), 0, batch_id)
+            if not (layers := self._layers()):
+                return 0
+            before = self.read().count()
+            rest, written = storage.observed(without(self._merge(self._scan(self.spark, layers))))
+            self._commit(rest, _Layer(0, layers[-1].last + 1), self._receipts(layers))
+            self._release(math.inf)
+            return before - written.get["count"]
 
     def keep_only(self, needed: Column) -> None:
         """Let later folds drop the rows that do not meet this condition."""
@@ -112,18 +162,30 @@ class AppendTable(BatchSink):
     def read(self) -> DataFrame:
         """The table's content as of now."""
         layers = self._layers()
-        stored = self._scan(self.spark, layers)
-        return (self._merge(stored) if len(layers) > 1 else stored).select(*self.columns)
+        return self._content(self._scan(self.spark, layers), len(layers))
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch brought."""
-        layers = [layer for layer in self._layers() if layer.first <= batch_id <= layer.last]
-        return self._scan(self.spark, layers).where(F.col("_batch") == batch_id).select(*self.columns)
+        layers = self._layers()
+        number = self._write_no(layers, batch_id)
+        holding = [] if number is None else [layer for layer in layers if layer.first <= number <= layer.last]
+        return self._content(self._scan(self.spark, holding).where(F.col("_batch") == number), 1)
 
-    def read_marking(self, batch_id: int) -> DataFrame:
-        """All stored rows, with ``fresh`` true on those that one batch brought."""
-        is_fresh = (F.col("_batch") == batch_id).alias("fresh")
-        return self._scan(self.spark, self._layers()).select(*self.columns, is_fresh)
+    def read_before(self, batch_id: int) -> DataFrame:
+        """The content that the latest batch found, whether or not that batch has been stored since.
+
+        A job that starts from this gives the same result when a batch that was cut short is repeated.
+        """
+        layers = self._layers()
+        if (number := self._write_no(layers, batch_id)) is None:
+            return self._content(self._scan(self.spark, layers), len(layers))
+        earlier = [layer for layer in layers if layer.first < number]
+        return self._content(self._scan(self.spark, earlier).where(F.col("_batch") < number), len(earlier))
+
+    def starts_with(self, batch_id: int) -> bool:
+        """Whether nothing was stored before this batch, so that there is no history to look at."""
+        layers = self._layers()
+        return not layers or self._write_no(layers, batch_id) == 0
 
     def stream(self) -> DataFrame:
         """The table's rows as a stream, for a job that builds on this one."""
@@ -164,19 +226,44 @@ class AppendTable(BatchSink):
         paths = (f"{self.path}/{layer.name}" for layer in layers)
         return spark.read.schema(f"{self.schema}, _batch bigint").parquet(*paths)
 
+    def _content(self, stored: DataFrame, layers: int) -> DataFrame:
+        return (self._merge(stored) if layers > 1 else stored).select(*self.columns)
+
+    def _numbered(self, rows: DataFrame, number: int) -> DataFrame:
+        return rows.select(*self.columns, F.lit(number).cast("bigint").alias("_batch"))
+
+    def _receipts(self, layers: list[_Layer]) -> list[_Receipt]:
+        for layer in set(layers) - set(self._receipts_of):
+            note = storage.read_note(self.spark, f"{self.path}/{layer.name}/{_RECEIPTS}")
+            self._receipts_of[layer] = [_Receipt(*receipt) for receipt in json.loads(note)]
+        return _joined([receipt for layer in layers for receipt in self._receipts_of[layer]])
+
+    def _write_no(self, layers: list[_Layer], batch_id: int) -> int | None:
+        with self._lock:
+            receipts = self._receipts(layers)
+        numbers = (number + batch_id - first for first, number, size in receipts if first <= batch_id < first + size)
+        return next(numbers, None)
+
     def _fold(self, spark: SparkSession, layers: list[_Layer]) -> None:
         if len(layers) > 1:
             folded = self._merge(self._scan(spark, layers)).where(self._needed)
-            self._commit(folded, layers[0].first, layers[-1].last)
+            folded = folded.repartitionByRange(*self.cluster_by) if self.cluster_by else folded
+            self._commit(folded, _Layer(layers[0].first, layers[-1].last), self._receipts(layers))
 
-    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
+    def _commit(self, rows: DataFrame, layer: _Layer, receipts: list[_Receipt]) -> None:
         folder = storage.NewFolder(self.spark, self.path)
-        rows.write.parquet(folder.path)
-        folder.commit(_Layer(first, last).name)
-        for covered in [layer for layer in self._written if first <= layer.first and layer.last <= last]:
-            self._expiring.append((time.monotonic() + self.retention.total_seconds(), self._written.pop(covered)))
-        self._written[_Layer(first, last)] = folder
-        while self._expiring and self._expiring[0][0] <= time.monotonic():
+        (rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows).write.parquet(folder.path)
+        folder.add_note(_RECEIPTS, json.dumps(receipts))
+        folder.commit(layer.name)
+        for covered in list(filter(layer.covers, self._receipts_of)):
+            del self._receipts_of[covered]
+            if covered in self._written:
+                self._expiring.append((time.monotonic() + self.retention.total_seconds(), self._written.pop(covered)))
+        self._written[layer], self._receipts_of[layer] = folder, receipts
+        self._release(time.monotonic())
+
+    def _release(self, now: float) -> None:
+        while self._expiring and self._expiring[0][0] <= now:
             self._expiring.pop(0)[1].remove()
 
 
@@ -212,6 +299,16 @@ class NewestRowTable(KeyedTable):
         super().write(highest_per_key(rows.select(*self.columns), self.keys, self.rank), batch_id)
 
 
+class AlertTable(KeyedTable):
+    """A keyed table from which a later batch can take a row back, by writing its key as ``withdrawn``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, path, f"{schema}, withdrawn boolean", keys)
+
+    def _content(self, stored: DataFrame, layers: int) -> DataFrame:
+        return super()._content(stored, layers).where("withdrawn IS NOT TRUE").drop("withdrawn")
+
+
 class TotalsTable(KeyedTable):
     """A keyed table in which a batch's numbers are added to those of its keys."""
 

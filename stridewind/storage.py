@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -51,6 +52,23 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders below a folder that Spark's readers skip for their names. Empty files are left out."""
+    file_system, found, parents = _locate(spark, path)[0], [], without_wildcards(path)
+    while len(file_system.globStatus(_locate(spark, parents)[1]) or ()):
+        hidden = file_system.globStatus(_locate(spark, f"{parents}/[_.]*")[1]) or ()
+        found += [status.getPath().toString() for status in hidden if status.isDirectory() or status.getLen()]
+        parents += "/*"
+    return found
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)
@@ -68,6 +86,11 @@ class NewFolder:
         self._parent = parent
         self.path = f"{parent}/_incoming-{uuid.uuid4().hex}"
 
+    def add_note(self, name: str, text: str) -> None:
+        file_system, location = _locate(self._spark, f"{self.path}/{name}")
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(text.encode())
+
     def commit(self, name: str) -> None:
         target = f"{self._parent}/{name}"
         file_system, location = _locate(self._spark, target)
@@ -111,10 +134,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_step(rows: DataFrame) -> DataFrame:
-    """:func:`materialize` for a loop that joins its state to itself.
+    """:func:`materialize` as a Parquet table, which is compressed and can be read by column.
 
-    A checkpoint keeps the optimiser's size estimate, which such a loop squares at every step until
-    planning stalls. A written table starts again from its true size.
+    It also starts again from its true size. A checkpoint keeps the optimiser's estimate, which a loop that
+    joins its state to itself squares at every step until planning stalls.
     """
     return save(rows, run_folder(rows.sparkSession, "step"))
 
@@ -136,3 +159,21 @@ def materialize_measured_step(rows: DataFrame, **measures: Column) -> tuple[Data
     """:func:`materialize_measured` by way of :func:`materialize_step`."""
     rows, observation = observed(rows, **measures)
     return materialize_step(rows), observation.get
+
+
+class LoopState:
+    """The state of a loop as a written table, of which only the latest is kept."""
+
+    def __init__(self) -> None:
+        self._latest: NewFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Write the next state and read it back. The state before it can then no longer be read."""
+        spark = rows.sparkSession
+        folder = NewFolder(spark, f"{shared_folder(spark)}/stridewind")
+        rows.write.parquet(folder.path)
+        folder.commit(f"step-{uuid.uuid4().hex}")
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return spark.read.schema(rows.schema).parquet(folder.path)
