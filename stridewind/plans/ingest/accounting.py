@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridewind.operators.joins import lookup
-from stridewind.plans.ingest.motion_logs import judge_lines
+from stridewind.plans.ingest.motion_logs import judge_lines, sensor_of_file
 from stridewind.plans.ingest.weather_exports import file_headers
 from stridewind.schemas import WEATHER_FIELDS
 from stridewind.storage import materialize
@@ -26,15 +26,15 @@ def file_counts(motion_lines: DataFrame, weather_lines: DataFrame) -> DataFrame:
 
 
 def copied_files(lines: DataFrame) -> DataFrame:
-    """The files that equal another line for line, each with the first such path as its ``original_path``.
+    """The log files that equal another line for line, each with the first such path as its ``original_path``.
 
+    Only the files that a load reads take part, so removing a copy never removes the only loaded one.
     Files are compared by a 128-bit fingerprint that is folded map-side, so no line is shuffled.
     """
     hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "raw_line")) for seed in (1, 2))
     content = ["line_count", "fingerprint"]
-    files = materialize(
-        lines.groupBy("file_path").agg(F.count("*").alias("line_count"), F.array(*hashes).alias("fingerprint"))
-    )
+    loaded = lines.where(sensor_of_file().isNotNull()).groupBy("file_path")
+    files = materialize(loaded.agg(F.count("*").alias("line_count"), F.array(*hashes).alias("fingerprint")))
     originals = files.groupBy(*content).agg(F.min("file_path").alias("original_path"))
     copies = files.join(lookup(originals), content).where("file_path <> original_path")
     return copies.select("file_path", "original_path", "line_count")

@@ -23,7 +23,7 @@ LINE_FIELDS = {name: kind for name, kind in MOTION_FIELDS.items() if name != "se
 _TIDY_LINE = r"^[0-9]++,\w*+,[0-9]++(?:,-?[0-9]++\.[0-9]++){3};?\z"
 
 
-def _sensor_of_file() -> Column:
+def sensor_of_file() -> Column:
     """The sensor whose folder directly holds the file, or null."""
     choices = (
         f"WHEN startswith(file_path, '{folder}/') AND locate('/', file_path, {len(folder) + 2}) = 0 THEN '{sensor}'"
@@ -51,7 +51,7 @@ def _field(index: int, kind: str) -> Column:
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add the seven motion fields to every line, and the ``reason`` for refusing it, null if there is none."""
     fields = {name: _field(index, kind) for index, (name, kind) in enumerate(LINE_FIELDS.items())}
-    typed = computed_once(_with_tokens(lines), sensor=_sensor_of_file(), **fields)
+    typed = computed_once(_with_tokens(lines), sensor=sensor_of_file(), **fields)
     misshapen = F.when(F.length(strip("raw_line")) <= 1, "blank").otherwise("field_count")
     reason = (
         F.when(F.isnull("sensor"), "foreign_file")

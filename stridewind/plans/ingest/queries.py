@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from stridewind import schemas, storage
 from stridewind.operators.joins import stacked
-from stridewind.plans.ingest import accounting, motion_logs, order, watching, weather_exports
+from stridewind.plans.ingest import accounting, motion_logs, order, progress, watching, weather_exports
 from stridewind.schemas import MOTION_FIELDS, WEATHER_FIELDS
+from stridewind.session import side_by_side
 from stridewind.sinks.tables import FileTable
 from stridewind.sources.feeds import MOTION_FEED, WEATHER_FEED
 from stridewind.sources.tables import read_for_parsing, read_table
@@ -59,6 +60,32 @@ def weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return WEATHER_FEED.decode(topic.read(), strict=True).select(*WEATHER_FIELDS)
 
 
+def publish_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the operator sees while both feeds are published: a report every 1,000 messages, and each total.
+
+    ``on_topic`` is how many messages the topic held when the report was made.
+    """
+    folder = storage.run_folder(spark, "publish_progress")
+
+    def load(feed: str, payloads: DataFrame) -> DataFrame:
+        counts = []
+        for published in progress.publish_in_portions(payloads, FolderTopic(spark, f"{folder}/topics/{feed}")):
+            log.info("%s feed: %d messages published so far", feed, published)
+            counts.append(published)
+        return progress.progress_reports(spark, counts).select(F.lit(feed).alias("feed"), "*")
+
+    def motion() -> DataFrame:
+        unpack_lines(read_table(spark, data_dir, "motion_log_lines"), f"{folder}/logs")
+        return load("motion", motion_logs.sample_payloads(motion_logs.read_samples(spark, f"{folder}/logs")))
+
+    def weather() -> DataFrame:
+        unpack_lines(read_table(spark, data_dir, "weather_csv_lines"), f"{folder}/exports", headers=True)
+        readings = weather_exports.read_readings(spark, f"{folder}/exports")
+        return load("weather", weather_exports.reading_payloads(readings))
+
+    return stacked(side_by_side(spark, motion, weather))
+
+
 def motion_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed log lines as a folder of JSON lines, without their sensor, for tools that read files."""
     folder = storage.run_folder(spark, "motion_jsonl")

@@ -155,6 +155,7 @@ INGEST_COUNTS = f"""
 COPIED_LOG_FILES = """
     SELECT file_path, min(file_path) OVER (PARTITION BY content) AS original_path, len(content) AS line_count
     FROM (SELECT file_path, list(line_no || ':' || raw_line ORDER BY line_no) AS content
-          FROM motion_log_lines GROUP BY file_path)
+          FROM motion_log_lines WHERE regexp_full_match(file_path, 'raw/(phone|watch)/(accel|gyro)/[^/]*')
+          GROUP BY file_path)
     QUALIFY file_path <> original_path
 """

@@ -17,7 +17,7 @@ from stridewind.plans.ingest.weather_exports import USUAL_FORMAT, ExportFormat,
 from stridewind.schemas import SENSOR_FOLDERS
 from stridewind.sinks.base import BatchSink, Sink
 from stridewind.sinks.tables import AppendTable
-from stridewind.sources.text_files import watch_lines
+from stridewind.sources.text_files import HiddenFiles, watch_lines
 from stridewind.sources.topics import Topic
 from stridewind.streaming.jobs import Job
 
@@ -39,8 +39,10 @@ class _Publisher(BatchSink):
     topic: Topic
     row_cap: int | None
     ledger_path: str
+    hidden: HiddenFiles
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        self.hidden.warn()
         self.topic.publish(self.to_payloads(rows, self._allowance(rows, batch_id)), f"feed{batch_id}")
 
     def _allowance(self, lines: DataFrame, batch_id: int) -> int | None:
@@ -49,7 +51,7 @@ class _Publisher(BatchSink):
             return None
         ledger = AppendTable(lines.sparkSession, self.ledger_path, "offered bigint")
         ledger.write(self.to_payloads(lines, None).agg(F.count("*").alias("offered")), batch_id)
-        used = ledger.read_marking(batch_id).where("NOT fresh").agg(F.sum("offered")).first()[0]
+        used = ledger.read_before(batch_id).agg(F.sum("offered")).first()[0]
         return max(self.row_cap - (used or 0), 0)
 
 
@@ -62,7 +64,8 @@ def motion_feed_job(
         return sample_payloads(scanned_samples(lines, cap))
 
     lines = watch_lines(spark, root, SENSOR_FOLDERS, batch_bytes=options.batch_bytes)
-    publisher = _Publisher(to_payloads, topic, options.row_cap, f"{folder}/state/motion_feed")
+    hidden = HiddenFiles(spark, root, SENSOR_FOLDERS)
+    publisher = _Publisher(to_payloads, topic, options.row_cap, f"{folder}/state/motion_feed", hidden)
     return Job("motion_feed", lines, publisher, folder)
 
 
@@ -75,7 +78,8 @@ def weather_feed_job(
         return reading_payloads(scanned_readings(lines, cap, options.export_format))
 
     lines = watch_lines(spark, root, scan=options.export_format.scan, batch_bytes=options.batch_bytes)
-    publisher = _Publisher(to_payloads, topic, options.row_cap, f"{folder}/state/weather_feed")
+    hidden = HiddenFiles(spark, root)
+    publisher = _Publisher(to_payloads, topic, options.row_cap, f"{folder}/state/weather_feed", hidden)
     return Job("weather_feed", lines, publisher, folder)
 
 

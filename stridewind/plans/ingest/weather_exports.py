@@ -11,13 +11,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewind.functions import payloads
 from stridewind.functions.cells import NO_VALUE_MARKS, cell_outcome, cell_value
 from stridewind.functions.text import BYTE_ORDER_MARK, csv_cells, strip, undouble_quotes
-from stridewind.operators.joins import lookup
+from stridewind.operators.joins import lookup, stacked
 from stridewind.operators.projection import computed_once
 from stridewind.plans.ingest.order import cap_rows
 from stridewind.schemas import WEATHER_FIELDS
@@ -33,18 +33,16 @@ OUTCOMES = ("missing", "marked", "whole", "salvaged", "unreadable")
 class ExportFormat:
     """How an export is written.
 
-    With ``multi_line`` a quoted cell may hold line breaks. Files are then read whole, by Spark's CSV
-    reader, which needs to know that no header has more than ``max_cells`` names.
+    With ``multi_line`` a quoted cell may hold line breaks. A file is then not split over tasks.
     """
 
     delimiter: str = ","
     no_value_marks: Sequence[str] = NO_VALUE_MARKS
     multi_line: bool = False
-    max_cells: int = 64
 
     @property
     def scan(self) -> Scan:
-        return scan_csv_records(self.delimiter, self.max_cells) if self.multi_line else scan_lines
+        return scan_csv_records(self.delimiter) if self.multi_line else scan_lines
 
 
 USUAL_FORMAT = ExportFormat()
@@ -99,10 +97,10 @@ def header_map(lines: DataFrame) -> DataFrame:
     )
 
 
-def _layouts(lines: DataFrame, form: ExportFormat) -> DataFrame:
+def _layouts(lines: DataFrame, form: ExportFormat, *extras: Column) -> DataFrame:
     """The headers that name at least one weather column, with each column's position as ``<name>_at``."""
     positions = {f"{name}_at": _rightmost(f"'{name}'") for name in WEATHER_FIELDS}
-    headers = file_headers(lines, delimiter=form.delimiter).withColumns(positions).drop("names")
+    headers = file_headers(lines, *extras, delimiter=form.delimiter).withColumns(positions).drop("names")
     return lookup(headers).dropna(how="all", subset=list(positions))
 
 
@@ -120,20 +118,31 @@ def export_readings(lines: DataFrame, form: ExportFormat = USUAL_FORMAT) -> Data
     return _readings(records, form, "file_path", "line_no")
 
 
+def _possible_headers(lines: DataFrame) -> DataFrame:
+    """The different lines of each file's first split that name a weather column, with their number of ``copies``.
+
+    All other lines of a file count as one without text, so they collapse before the shuffle.
+    """
+    names_a_column = F.lower(F.replace("raw_line", F.lit('"'))).rlike("|".join(WEATHER_FIELDS))
+    numbered = lines.where("split_start = 0").withColumn("line_no", F.monotonically_increasing_id())
+    texts = numbered.groupBy("file_path", F.when(names_a_column, F.col("raw_line")).alias("raw_line"))
+    return texts.agg(F.min("line_no").alias("line_no"), F.count("*").alias("copies"))
+
+
 def scanned_readings(lines: DataFrame, row_cap: int | None = None, form: ExportFormat = USUAL_FORMAT) -> DataFrame:
     """The cleaned readings in freshly scanned files, or the first ``row_cap`` of them.
 
     Line numbers would differ from one scan to the next, so only a cap stores the lines to fix them.
-    Otherwise the header is known by its text: a file's first split loses one of the lines that equal it.
+    Otherwise the header is known by its text. The look at each file's first split that finds it also counts
+    its copies there, and those records are made from the header in place of being read again.
     """
     if row_cap is not None:
         return cap_rows(export_readings(materialize(in_file_order(lines)), form), row_cap).select(*WEATHER_FIELDS)
-    first_splits = lines.where("split_start = 0").withColumn("line_no", F.monotonically_increasing_id())
-    placed = lines.where("raw_line <> ''").join(_layouts(first_splits, form), "file_path")
-    may_be_header = F.expr("split_start = 0 AND raw_line = header")
-    copy_no = F.row_number().over(Window.partitionBy("file_path").orderBy("split_start"))
-    repeated_headers = placed.where(may_be_header).withColumn("copy_no", copy_no).where("copy_no > 1").drop("copy_no")
-    return _readings(placed.where(~may_be_header).union(repeated_headers), form)
+    layouts = _layouts(_possible_headers(lines), form, F.min_by("copies", "line_no").alias("copies"))
+    records = lines.join(layouts, "file_path").where("raw_line <> '' AND NOT (split_start = 0 AND raw_line = header)")
+    repeats = F.explode(F.array_repeat(F.lit(True), (F.col("copies") - 1).cast("int")))
+    repeated_headers = layouts.withColumn("repeat", repeats).withColumn("raw_line", F.col("header"))
+    return _readings(stacked([records, repeated_headers]), form)
 
 
 def read_readings(

@@ -1,6 +1,6 @@
 """Folders of text files as tables of lines, in batch or as a stream of arriving files.
 
-As everywhere in Spark, files whose names start with ``_`` or ``.`` count as hidden.
+Spark cannot read files whose names start with ``_`` or ``.``, so each of those is named in a warning.
 """
 
 from __future__ import annotations
@@ -28,14 +28,17 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str
     return reader.text(paths)
 
 
-def scan_csv_records(delimiter: str, max_cells: int) -> Scan:
-    """One row per CSV record, which may hold line breaks inside quotes. Each file is read by one task."""
+def scan_csv_records(delimiter: str) -> Scan:
+    """One row per CSV record, which may hold line breaks inside quotes. Each file is read by one task.
+
+    The reader is told to expect one cell. It then hands over every longer record whole, as text.
+    """
     dialect = {"sep": delimiter, "escape": '"'}
-    cells = [f"cell_{index}" for index in range(max_cells)]
 
     def scan(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-        records = reader.schema(", ".join(f"{cell} string" for cell in cells)).csv(paths, multiLine=True, **dialect)
-        return records.select("_metadata", F.to_csv(F.struct(*cells), dialect).alias("value"))
+        reader = reader.schema("cell string, record string").options(columnNameOfCorruptRecord="record", **dialect)
+        text = F.coalesce(F.btrim("record", F.lit("\r\n")), F.to_csv(F.struct("cell"), dialect))
+        return reader.csv(paths, multiLine=True).select("_metadata", text.alias("value"))
 
     return scan
 
@@ -56,6 +59,22 @@ def _present(spark: SparkSession, root: str, folders: Iterable[str]) -> list[str
     return found
 
 
+class HiddenFiles:
+    """Warns of the files that a scan of ``root``, or of some of its ``folders``, passes over."""
+
+    def __init__(self, spark: SparkSession, root: str, folders: Iterable[str] | None = None):
+        self._spark = spark
+        self._paths = [root] if folders is None else [f"{root}/{folder}" for folder in folders]
+        self._named: set[str] = set()
+
+    def warn(self) -> None:
+        """Name those that have appeared since the last call."""
+        hidden = {file for path in self._paths for file in storage.hidden_files(self._spark, path)}
+        for file in sorted(hidden - self._named):
+            log.warning("not read, because its name starts with _ or a dot; rename it to load it: %s", file)
+        self._named = hidden
+
+
 def _as_lines(scanned: DataFrame, root: str) -> DataFrame:
     root_uri = storage.uri(scanned.sparkSession, root).rstrip("/")
     relative = F.substr("_metadata.file_path", F.lit(len(root_uri) + 2))
@@ -79,6 +98,7 @@ def read_lines(
     paths = [root] if folders is None else [f"{root}/{folder}" for folder in _present(spark, root, folders)]
     if not paths:
         return spark.range(0).selectExpr("string(id) AS file_path", "id AS split_start", "string(id) AS raw_line")
+    HiddenFiles(spark, root, folders).warn()
     reader = spark.read.option("recursiveFileLookup", True)
     return _as_lines(scan(reader, [storage.without_wildcards(path) for path in paths]), root)
 
@@ -95,6 +115,7 @@ def watch_lines(
     With ``batch_bytes`` a backlog is worked off in batches of about that size.
     """
     require_input(spark, root)
+    HiddenFiles(spark, root, folders).warn()
     pattern = storage.without_wildcards(root)
     if folders is not None:
         _present(spark, root, folders)
