@@ -8,14 +8,18 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+from pyspark.sql import SparkSession
+
 from stridewind import catalog
 from stridewind.plans.core import reconcile
 from stridewind.plans.core.connections import Connections
 from stridewind.plans.core.consumers import Consumers, Options
 from stridewind.plans.core.deployment import Deployment
-from stridewind.plans.ingest.motion_logs import convert_to_json_lines, publish_logs
+from stridewind.plans.core.erasure import erase_wearers
+from stridewind.plans.ingest.motion_logs import convert_to_json_lines, read_samples, sample_payloads
+from stridewind.plans.ingest.progress import portions_for, publish_in_portions
 from stridewind.plans.ingest.watching import FeedOptions
-from stridewind.plans.ingest.weather_exports import ExportFormat, publish_exports
+from stridewind.plans.ingest.weather_exports import ExportFormat, read_readings, reading_payloads
 from stridewind.session import build_session
 from stridewind.streaming.closing import WALL_CLOCK, Clock
 
@@ -45,7 +49,7 @@ def _export_format(args: argparse.Namespace) -> ExportFormat:
 
 def _launch(args: argparse.Namespace) -> None:
     clock = WALL_CLOCK if args.lateness is None else Clock(lateness=timedelta(seconds=args.lateness))
-    options = Options(clock, timedelta(seconds=args.window), args.final_only, args.strict)
+    options = Options(clock, timedelta(seconds=args.window), args.final_only, args.strict, args.erasable)
     feed_options = FeedOptions(args.row_cap, args.batch_bytes, _export_format(args))
     deployment = Deployment(build_session(), args.motion_logs, args.weather_exports, args.folder, options, feed_options)
     if args.until == "caught-up":
@@ -62,23 +66,39 @@ def _stop(args: argparse.Namespace) -> None:
     Deployment.request_stop(build_session(), args.folder)
 
 
+def _stored_outputs(spark: SparkSession, folder: str) -> Consumers:
+    for output, sink in Connections.from_session(spark).sinks().items():
+        print(f"{output} is delivered through the {sink.target.format} connector, so it is empty here; query it there")
+    return Consumers.found_in(spark, folder)
+
+
 def _status(args: argparse.Namespace) -> None:
-    reconcile.messages_per_job(Consumers(build_session(), args.folder)).show()
+    reconcile.messages_per_job(_stored_outputs(build_session(), args.folder)).show()
 
 
 def _sql(args: argparse.Namespace) -> None:
     spark = build_session()
-    Consumers(spark, args.folder).create_views()
+    _stored_outputs(spark, args.folder).create_views()
     spark.sql(args.statement).show(args.rows, truncate=False)
 
 
+def _erase(args: argparse.Namespace) -> None:
+    report = erase_wearers(Consumers.found_in(build_session(), args.folder), lambda usid: usid.isin(args.usid))
+    print(f"rows removed: {report.removed}; payloads too broken to attribute: {report.unattributable}")
+    for folder in report.leftovers:
+        print(f"delete this superseded folder to complete the erasure: {folder}")
+
+
 def _publish(args: argparse.Namespace) -> None:
     spark = build_session()
     topic = Connections.from_session(spark).topic(spark, args.feed, args.folder)
     if args.feed == "motion":
-        published = publish_logs(spark, args.source, topic, args.row_cap)
+        payloads = sample_payloads(read_samples(spark, args.source, args.row_cap))
     else:
-        published = publish_exports(spark, args.source, topic, args.row_cap, _export_format(args))
+        payloads = reading_payloads(read_readings(spark, args.source, args.row_cap, _export_format(args)))
+    published = 0
+    for published in publish_in_portions(payloads, topic, portions_for(spark, args.source, args.batch_bytes)):
+        print(f"{published} messages so far", flush=True)
     print(f"published {published} messages")
 
 
@@ -123,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     launch.add_argument("--batch-bytes", type=int, help="work off a backlog in batches of about this size")
     launch.add_argument("--final-only", action="store_true", help="write motion windows only once they close")
     launch.add_argument("--strict", action="store_true", help="fail on an undecodable message")
+    launch.add_argument("--erasable", action="store_true", help="keep the outputs so that wearers can be erased")
     _add_feed_arguments(launch)
 
     stop = command("stop", _stop, "ask a running deployment to stop after its current batches")
@@ -136,10 +157,15 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
+    erase = command("erase", _erase, "erase wearers from a stopped deployment that was launched with --erasable")
+    erase.add_argument("folder")
+    erase.add_argument("usid", type=int, nargs="+")
+
     publish = command("publish", _publish, "publish raw files to a deployment's topic, once")
     publish.add_argument("feed", choices=["motion", "weather"])
     publish.add_argument("source")
     publish.add_argument("folder")
+    publish.add_argument("--batch-bytes", type=int, help="publish and report in portions of about this size")
     _add_feed_arguments(publish)
 
     convert = command("convert", _convert, "convert motion logs to a new folder of JSON lines")

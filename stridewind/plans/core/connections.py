@@ -6,13 +6,14 @@ All are Spark settings below ``spark.stridewind.``:
 ``kafka.servers``     bootstrap servers; ``kafka.topic.<feed>`` renames a topic
 ``search.nodes``      Elasticsearch nodes; ``search.index.<output>`` renames an index
 ``store.uri``         MongoDB address, with ``store.database`` and ``store.collection``
+``store.shape``       ``flat`` puts the fields in ``store.fields`` at a document's top level
 ``<system>.option.*`` passed on to the connector of ``kafka``, ``search`` or ``store``
 ====================  ===================================================================
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,9 +22,10 @@ from pyspark.sql.types import StructType
 
 from stridewind.plans.core.consumers import OUTPUT_SCHEMAS
 from stridewind.plans.core.windows import WINDOW_KEYS
+from stridewind.schemas import MOTION_FIELDS
 from stridewind.sinks import connectors
 from stridewind.sinks.base import Reshaped
-from stridewind.sinks.connectors import Connector
+from stridewind.sinks.connectors import Connector, FolderStore
 from stridewind.sources.topics import FolderTopic, KafkaTopic, Topic
 
 PREFIX = "spark.stridewind."
@@ -45,6 +47,7 @@ def _below(settings: Mapping[str, str], prefix: str) -> dict[str, str]:
 @dataclass(frozen=True)
 class Connections:
     """The settings without their prefix, and the topics and sinks that they call for."""
+
     settings: Mapping[str, str]
 
     @classmethod
@@ -64,20 +67,20 @@ class Connections:
             return KafkaTopic(spark, self.settings["kafka.servers"], name, _below(self.settings, "kafka.option."))
         return FolderTopic(spark, f"{folder}/topics/{feed}", batch_bytes=batch_bytes)
 
-    def sinks(self, dry_run_folder: str | None = None) -> dict[str, Reshaped]:
-        """A sink for each output whose store has an address.
-
-        With ``dry_run_folder`` the other outputs get one too, which writes the documents there as JSON.
-        """
+    def sinks(self, stand_in: Callable[[str], FolderStore] | None = None) -> dict[str, Reshaped]:
+        """A sink for each output whose store has an address, and ``stand_in(output)`` for the others if given."""
         shapes = {"motion_archive": connectors.store_documents}
+        if self.settings.get("store.shape") == "flat":
+            fields = self.settings.get("store.fields", ",".join(MOTION_FIELDS)).split(",")
+            shapes["motion_archive"] = partial(connectors.flat_documents, fields=fields)
         for output, keys in INDEX_KEYS.items():
             columns = StructType.fromDDL(OUTPUT_SCHEMAS[output]).names
             shapes[output] = partial(connectors.index_documents, columns=columns, keys=keys)
         sinks = {}
         for output, shape in shapes.items():
             connector = self._index(output) if output in INDEX_KEYS else self._collection()
-            if connector or dry_run_folder:
-                sinks[output] = Reshaped(shape, connector or Connector("json", {"path": f"{dry_run_folder}/{output}"}))
+            if connector or stand_in:
+                sinks[output] = Reshaped(shape, connector or stand_in(output))
         return sinks
 
     def _index(self, output: str) -> Connector | None:

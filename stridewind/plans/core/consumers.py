@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stridewind import schemas
+from stridewind import schemas, storage
 from stridewind.functions.clock import MINUTE, iso_text
 from stridewind.plans.core import archive, windows
 from stridewind.sinks.base import BatchSink
@@ -18,7 +20,7 @@ from stridewind.sources.feeds import MOTION_FEED, QUARANTINE, WEATHER_FEED, Feed
 from stridewind.sources.topics import MessageSource
 from stridewind.streaming.closing import RECORDED_CLOCK, Clock, Ticks
 from stridewind.streaming.jobs import Job
-from stridewind.streaming.rollup import Rollup
+from stridewind.streaming.rollup import CLOSING_TIMES, ClosingRollup, Rollup
 
 OUTPUT_SCHEMAS = {
     "motion_raw": schemas.MOTION,
@@ -41,6 +43,12 @@ MESSAGES_PER_ROW = {
     "province_stats": "num_lecturas",
 }
 
+_KEYS = {
+    "activity_count": windows.WINDOW_KEYS,
+    "signal_stats": windows.WINDOW_KEYS,
+    "province_stats": ["provincia", "window_end"],
+}
+
 # How long a query may take over a keyed table while its job keeps writing.
 _LONGEST_READ = timedelta(minutes=10)
 # How far the wall clock may ever be set back.
@@ -53,12 +61,14 @@ class Options:
 
     With ``final_only`` the motion windows are written once, as they close; otherwise they are upserted
     as they fill. With ``strict`` an undecodable message fails a job instead of being passed over.
+    With ``erasable`` all outputs and state are kept in tables from which a wearer can be removed.
     """
 
     clock: Clock = RECORDED_CLOCK
     window: timedelta = MINUTE
     final_only: bool = False
     strict: bool = False
+    erasable: bool = False
 
 
 class Consumers:
@@ -78,8 +88,19 @@ class Consumers:
         self.folder = folder
         self.options = options
         self.tables = {name: self._table(name) for name in OUTPUT_SCHEMAS}
+        self.summaries = {
+            kind.name: AppendTable(spark, f"{folder}/state/{kind.name}_summaries", kind.layout, cluster_by=kind.keys)
+            for kind in (windows.COUNTS, windows.SIGNALS, windows.PROVINCES)
+        }
         self._sinks = {**self.tables, **(elsewhere or {})}
 
+    @classmethod
+    def found_in(cls, spark: SparkSession, folder: str) -> Consumers:
+        """The outputs that a deployment has left in a folder, whether or not it keeps them erasable."""
+        raw = f"{folder}/tables/motion_raw"
+        erasable = storage.exists(spark, raw) and not storage.exists(spark, f"{raw}/_spark_metadata")
+        return cls(spark, folder, Options(erasable=erasable))
+
     def motion_jobs(self, topic: MessageSource) -> list[Job]:
         """The four consumers of the motion topic."""
         builders = (self.motion_raw, self.activity_count, self.signal_stats, self.motion_archive)
@@ -90,8 +111,9 @@ class Consumers:
         return [self.weather_raw(topic), self.province_stats(topic)]
 
     def all_jobs(self, motion: MessageSource, weather: MessageSource) -> list[Job]:
-        """The six consumers, and the quarantine of both topics."""
-        quarantines = self.quarantine(MOTION_FEED, motion), self.quarantine(WEATHER_FEED, weather)
+        """The six consumers, and the quarantine of each topic whose raw job does not keep it."""
+        topics = ((MOTION_FEED, motion), (WEATHER_FEED, weather))
+        quarantines = (self.quarantine(feed, topic) for feed, topic in topics if not self._raw_keeps_rejects(feed))
         return [*self.motion_jobs(motion), *self.weather_jobs(weather), *quarantines]
 
     def quarantine(self, feed: Feed, topic: MessageSource) -> Job:
@@ -99,8 +121,8 @@ class Consumers:
         return self._job(f"{feed.name}_quarantine", feed.rejects(topic.stream()))
 
     def motion_raw(self, topic: MessageSource) -> Job:
-        """Append every decoded sample."""
-        return self._job("motion_raw", self._decoded(MOTION_FEED, topic))
+        """Append every decoded sample. The undecodable messages of the same pass go to a partition beside them."""
+        return self._job("motion_raw", self._raw(MOTION_FEED, topic))
 
     def motion_archive(self, topic: MessageSource) -> Job:
         """Append every message, decodable or not, partitioned by its date of arrival."""
@@ -108,48 +130,67 @@ class Consumers:
 
     def activity_count(self, topic: MessageSource) -> Job:
         """Keep the number of messages per sensor, activity and window."""
-        samples = self._decoded(MOTION_FEED, topic).select("sensor", "action", "arrival_ts")
-        if self.options.final_only:
-            return self._closing_job("activity_count", windows.activity_counts, samples)
-        counts = windows.activity_counts(self.options.clock.watermark(samples), self.options.window)
+        options = self.options
+        samples = self._decoded(MOTION_FEED, topic).select("msg_id", "sensor", "action", "usid", "arrival_ts")
+        if options.final_only:
+            return self._closing_job(windows.COUNTS, samples)
+        if options.clock.can_be_late or options.erasable:
+            return self._rollup_job(windows.COUNTS, samples)
+        counts = windows.activity_counts(options.clock.watermark(samples), options.window)
         return self._job("activity_count", counts, mode="update")
 
     def signal_stats(self, topic: MessageSource) -> Job:
         """Keep the signal's statistics per sensor, activity and window."""
-        samples = self._decoded(MOTION_FEED, topic)
-        if self.options.final_only:
-            return self._closing_job("signal_stats", windows.signal_stats, samples)
-        rollup = Rollup(
-            summarise=partial(windows.wearer_summaries, length=self.options.window),
-            summaries=AppendTable(self.spark, f"{self.folder}/state/wearer_summaries", windows.WEARER_SUMMARIES),
-            refresh=windows.refreshed_signal_stats,
-            target=self._sinks["signal_stats"],
-            horizon=_CLOCK_SETBACK if self.options.clock.live else None,
-        )
-        return Job("signal_stats", samples, rollup, self.folder)
+        build = self._closing_job if self.options.final_only else self._rollup_job
+        return build(windows.SIGNALS, self._decoded(MOTION_FEED, topic))
 
     def weather_raw(self, topic: MessageSource) -> Job:
-        """Append every decoded reading, with the clock's time as text."""
-        return self._job("weather_raw", self._decoded(WEATHER_FEED, topic).withColumn("ts", iso_text("arrival_ts")))
+        """Like :meth:`motion_raw` for readings, each with the clock's time as text."""
+        stamp = F.current_timestamp() if self.options.clock.live else F.col("arrival_ts")
+        return self._job("weather_raw", self._raw(WEATHER_FEED, topic).withColumn("ts", iso_text(stamp)))
 
     def province_stats(self, topic: MessageSource) -> Job:
-        """Append each province's summary of a window once it has closed."""
-        return self._closing_job("province_stats", windows.province_stats, self._decoded(WEATHER_FEED, topic))
+        """Write each province's summary of a window once it has closed."""
+        return self._closing_job(windows.PROVINCES, self._decoded(WEATHER_FEED, topic))
 
     def read(self, name: str) -> DataFrame:
         """What one of the outputs holds now."""
-        return self.tables[name].read()
+        table, is_quarantine = self.tables[name], name.endswith("_quarantine")
+        if is_quarantine and isinstance(table, FileTable) and not storage.exists(self.spark, table.path):
+            table = self.tables[name.replace("_quarantine", "_raw")]
+        rows = table.read()
+        if "quarantined" in rows.columns:
+            rows = rows.where(F.col("quarantined") == is_quarantine)
+        return rows.select(*StructType.fromDDL(OUTPUT_SCHEMAS[name]).names)
+
+    def late_rows(self, name: str) -> AppendTable:
+        """The messages that came after an output had written their window, and made it write that again."""
+        return AppendTable(self.spark, f"{self.folder}/tables/{name}_late", "msg_id bigint, arrival_ts timestamp")
 
     def create_views(self) -> None:
         """Make what every output holds now a temporary view of the same name, for Spark SQL."""
         for name in self.tables:
             self.read(name).createOrReplaceTempView(name)
-
-    def _table(self, name: str) -> FileTable | KeyedTable:
-        path = f"{self.folder}/tables/{name}"
-        if name in ("activity_count", "signal_stats"):
-            return KeyedTable(self.spark, path, OUTPUT_SCHEMAS[name], windows.WINDOW_KEYS, retention=_LONGEST_READ)
-        return FileTable(self.spark, path, OUTPUT_SCHEMAS[name], ["arrival_date"] if name == "motion_archive" else [])
+        for name in self.summaries:
+            self.late_rows(name).read().createOrReplaceTempView(f"{name}_late")
+
+    def _table(self, name: str) -> FileTable | AppendTable:
+        path, schema = f"{self.folder}/tables/{name}", OUTPUT_SCHEMAS[name]
+        by_date = ["arrival_date"] if name == "motion_archive" else []
+        if name in _KEYS:
+            return KeyedTable(self.spark, path, schema, _KEYS[name], retention=_LONGEST_READ)
+        if self.options.erasable:
+            return AppendTable(self.spark, path, schema, retention=_LONGEST_READ)
+        if name.endswith("_raw"):
+            return FileTable(self.spark, path, f"{schema}, {QUARANTINE}, quarantined boolean", ["quarantined"])
+        return FileTable(self.spark, path, schema, by_date)
+
+    def _raw_keeps_rejects(self, feed: Feed) -> bool:
+        return isinstance(self._sinks[f"{feed.name}_raw"], FileTable)
+
+    def _raw(self, feed: Feed, topic: MessageSource) -> DataFrame:
+        decode = feed.decode_or_reject if self._raw_keeps_rejects(feed) else feed.decode
+        return decode(topic.stream(), self.options.strict)
 
     def _decoded(self, feed: Feed, topic: MessageSource) -> DataFrame:
         return feed.decode(self.options.clock.stamp(topic.stream()), self.options.strict).drop("payload")
@@ -157,6 +198,21 @@ class Consumers:
     def _job(self, name: str, rows: DataFrame, **details) -> Job:
         return Job(name, rows, self._sinks[name], self.folder, **details)
 
-    def _closing_job(self, name: str, aggregate: Callable[[DataFrame, timedelta], DataFrame], rows: DataFrame) -> Job:
-        ticks = Ticks(self.spark, f"{self.folder}/state/{name}_end", self.options.clock)
-        return self._job(name, aggregate(ticks.mixed_into(rows), self.options.window), ticks=ticks)
+    def _steps(self, kind: windows.Aggregate) -> tuple:
+        summarise = partial(kind.summarise, length=self.options.window)
+        return summarise, self.summaries[kind.name], kind.pool, self._sinks[kind.name]
+
+    def _rollup_job(self, kind: windows.Aggregate, rows: DataFrame) -> Job:
+        horizon = _CLOCK_SETBACK if self.options.clock.live and not self.options.erasable else None
+        rollup = Rollup(*self._steps(kind), needs=lambda fresh: fresh.select(*kind.keys), horizon=horizon)
+        return Job(kind.name, rows, rollup, self.folder)
+
+    def _closing_job(self, kind: windows.Aggregate, rows: DataFrame) -> Job:
+        """Spark's watermark closes the windows, unless it could meet a late row, which it would drop."""
+        clock, window, state = self.options.clock, self.options.window, f"{self.folder}/state/{kind.name}"
+        ticks = Ticks(self.spark, f"{state}_end", clock)
+        if not clock.can_be_late:
+            return self._job(kind.name, kind.direct(ticks.mixed_into(rows), window), ticks=ticks)
+        closing_times, late_rows = AppendTable(self.spark, f"{state}_closed", CLOSING_TIMES), self.late_rows(kind.name)
+        rollup = ClosingRollup(*self._steps(kind), kind.keys, window, clock.lateness, closing_times, late_rows)
+        return Job(kind.name, ticks.beside(rows), rollup, self.folder, ticks=ticks)

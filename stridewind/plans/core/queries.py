@@ -10,41 +10,45 @@ from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewind import storage
-from stridewind.functions.clock import iso_text
+from stridewind.functions.clock import HOUR, MINUTE, iso_text
 from stridewind.operators.joins import stacked
-from stridewind.plans.core import archive, reconcile
+from stridewind.plans.core import archive, erasure, reconcile, search
 from stridewind.plans.core.connections import Connections
 from stridewind.plans.core.consumers import Consumers, Options
 from stridewind.plans.core.deployment import Deployment
 from stridewind.plans.ingest.queries import publish_recorded_exports, publish_recorded_logs
 from stridewind.session import side_by_side
+from stridewind.sinks.connectors import FolderStore
 from stridewind.sinks.tables import AppendTable
 from stridewind.sources.feeds import FEEDS, MOTION_FEED, WEATHER_FEED, Feed
 from stridewind.sources.tables import read_for_parsing, read_table
 from stridewind.sources.topics import MessageSource
 from stridewind.sources.unpack import file_waves, unpack_lines
-from stridewind.streaming.closing import WALL_CLOCK, has_closed_first_window
+from stridewind.streaming.closing import WALL_CLOCK, Clock, has_closed_first_window
 from stridewind.streaming.jobs import Job, JobGroup
 from stridewind.streaming.replay import Replay
 
+# How many heartbeats fall in one window of the wall clock.
+_BEATS_PER_WINDOW = 30
+
 
 def _consume_recording(
     spark: SparkSession,
     data_dir: str,
     feed: Feed,
     build: Callable[[Consumers, MessageSource], Job],
-    closing: bool = False,
+    options: Options = Options(),
 ) -> DataFrame:
-    """Replay a feed through one consumer and the quarantine. If ``closing``, windows close along the way."""
-    replay = Replay(spark, data_dir, feed.table, spread=True)
+    """Replay a feed through one consumer, and through the quarantine unless it is the raw job, which keeps that."""
     output = build.__name__
-    consumers = Consumers(spark, storage.run_folder(spark, output), Options(replay.clock) if closing else Options())
-    for wave in replay:
-        wave.run([build(consumers, wave), consumers.quarantine(feed, wave)])
+    consumers = Consumers(spark, storage.run_folder(spark, output), options)
+    for wave in Replay(spark, data_dir, feed.table, spread=True):
+        quarantine = [] if output.endswith("_raw") else [consumers.quarantine(feed, wave)]
+        wave.run([build(consumers, wave), *quarantine])
     return consumers.read(output)
 
 
@@ -88,12 +92,14 @@ def weather_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return _consume_recording(spark, data_dir, WEATHER_FEED, Consumers.weather_raw)
 
 
-def province_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_stats(spark: SparkSession, data_dir: str, lateness: timedelta = HOUR) -> DataFrame:
     """Readings, mean temperature, rain and top gust per province and minute, labelled by the minute's end.
 
-    A row is written once, when its window closes, so readers never see a figure that will change.
+    A row is written once, when its window has waited for ``lateness``. A message that comes even later is
+    noted in a side table and revises its window, so every message counts.
     """
-    return _consume_recording(spark, data_dir, WEATHER_FEED, Consumers.province_stats, closing=True)
+    options = Options(Clock(lateness=lateness))
+    return _consume_recording(spark, data_dir, WEATHER_FEED, Consumers.province_stats, options)
 
 
 def motion_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,17 +186,17 @@ def launch_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.messages_per_job(deployment.consumers)
 
 
-def live_clock_windows(spark: SparkSession, data_dir: str, window: timedelta = timedelta(seconds=2)) -> DataFrame:
+def live_clock_windows(spark: SparkSession, data_dir: str, window: timedelta = MINUTE) -> DataFrame:
     """Window both feeds by the wall clock, and let heartbeats close the windows once the feeds fall silent.
 
-    The run lasts until the clock has passed the window's end, so its windows are shorter than the
-    minute that a deployment uses. Returns the final rows of the motion counts and the province summary.
+    The run lasts until the clock has passed the end of the minute. Returns the final rows of the motion
+    counts and the province summary.
     """
     folder = storage.run_folder(spark, "live_clock_windows")
     [motion], [weather] = (Replay(spark, data_dir, feed.table, waves=1, spread=True) for feed in FEEDS)
     consumers = Consumers(spark, folder, Options(WALL_CLOCK, window, final_only=True))
     jobs = JobGroup([consumers.activity_count(motion), consumers.province_stats(weather)])
-    jobs.start(interval=window)
+    jobs.start(interval=window / _BEATS_PER_WINDOW)
     try:
         jobs.wait(until=lambda query: has_closed_first_window(query, window))
     finally:
@@ -209,14 +215,53 @@ def external_store_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send both feeds through the configured broker to the search indexes and the document store.
 
     A system without an address in the session is dry-run: its topic is a folder, or its documents are
-    written as JSON files. Returns, per output, the ``connector`` used and the documents handed to it.
+    kept by id in one. Returns, per output, the ``connector`` used and the documents read back from it.
     """
     folder = storage.run_folder(spark, "external_store_delivery")
     connections = Connections.from_session(spark)
     motion, weather = (connections.topic(spark, feed.name, folder) for feed in FEEDS)
     _send_recordings(spark, data_dir, motion.append, weather.append)
-    sinks = connections.sinks(dry_run_folder=f"{folder}/documents")
+    sinks = connections.sinks(stand_in=lambda output: FolderStore(spark, f"{folder}/documents/{output}"))
     consumers = Consumers(spark, folder, elsewhere=sinks)
     JobGroup(consumers.all_jobs(motion, weather)).finish(in_one_batch=not connections.has_broker())
-    report = [(output, sink.target.format, sink.target.delivered) for output, sink in sinks.items()]
-    return spark.createDataFrame(report, "job string, connector string, documents bigint")
+    stores = ((output, sink.target) for output, sink in sinks.items())
+    return stacked(
+        store.read(spark).selectExpr(f"'{output}' AS job", f"'{store.format}' AS connector", "count(*) AS documents")
+        for output, store in stores
+    )
+
+
+def document_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Motion messages found by their own fields, declared or not, in a collection that needs no schema.
+
+    One row per search and document: from the watch's accelerometer, without a label, sent over a weak link or
+    on a low battery, or tagged as from the lab.
+    """
+    folder = storage.run_folder(spark, "document_search")
+    for wave in Replay(spark, data_dir, MOTION_FEED.table, spread=True):
+        job, collection = search.collection_job(wave.stream(), folder)
+        wave.run([job])
+    searches = {
+        "watch": search.is_text("sensor", "watch_accel"),
+        "unlabelled": search.is_missing("action"),
+        "weak_link": search.is_below("meta.link.rssi", -60),
+        "low_battery": search.is_below("battery", 0.5),
+        "lab": search.has_element("tags", "lab"),
+    }
+    return search.search(collection.read(), searches)
+
+
+def _every_seventh(usid: Column) -> Column:
+    return usid % 7 == 0
+
+
+def wearer_erasure(spark: SparkSession, data_dir: str, wearers: erasure.Wearers = _every_seventh) -> DataFrame:
+    """The signal statistics after some wearers have withdrawn and been erased from all motion outputs.
+
+    Each row also has its window's stored count and archived messages, both of which should equal ``sample_cnt``.
+    """
+    consumers = Consumers(spark, storage.run_folder(spark, "wearer_erasure"), Options(erasable=True))
+    [wave] = Replay(spark, data_dir, MOTION_FEED.table, waves=1, spread=True)
+    wave.run([*consumers.motion_jobs(wave), consumers.quarantine(MOTION_FEED, wave)])
+    erasure.erase_wearers(consumers, wearers)
+    return erasure.audited_stats(consumers)

@@ -128,3 +128,24 @@ LAUNCH_ALL = f"""
     SELECT unnest(['weather_raw', 'province_stats']),
            (SELECT count(*) FROM ({EXPORT_READINGS})) + (SELECT count(*) FROM {_WEATHER})
 """
+
+_NUMBER = "IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+DOCUMENT_SEARCH = f"""
+    SELECT unnest(list_filter([
+               if(json_type(doc, '$.sensor') = 'VARCHAR' AND (doc ->> '$.sensor') = 'watch_accel', 'watch', NULL),
+               if(coalesce(json_type(doc, '$.action'), 'NULL') = 'NULL', 'unlabelled', NULL),
+               if(json_type(doc, '$.meta.link.rssi') {_NUMBER} AND TRY_CAST(doc ->> '$.meta.link.rssi' AS DOUBLE) < -60,
+                  'weak_link', NULL),
+               if(json_type(doc, '$.battery') {_NUMBER} AND TRY_CAST(doc ->> '$.battery' AS DOUBLE) < 0.5,
+                  'low_battery', NULL),
+               if(list_contains(json_extract(doc, '$.tags[*]')::VARCHAR[], '"lab"'), 'lab', NULL)
+           ], lambda name: name IS NOT NULL)) AS search, msg_id, doc AS document
+    FROM ({_documents("motion_messages")}) WHERE doc IS NOT NULL
+"""
+
+WEARER_ERASURE = f"""
+    SELECT sensor, action, window_start, * EXCLUDE (sensor, action, window_start),
+           sample_cnt AS cnt, sample_cnt AS archived
+    FROM ({signal_stats_of(f"(SELECT * FROM {_MOTION} WHERE usid % 7 IS DISTINCT FROM 0)")})
+"""

@@ -5,6 +5,8 @@ Windows are aligned to the epoch, include their start and exclude their end. Nul
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +28,11 @@ WEARER_SUMMARIES = (
     "sensor string, action string, usid bigint, window_start timestamp, "
     "sample_cnt bigint, complete_cnt bigint, avg_magnitude double, sma double, "
 ) + ", ".join(f"cnt_{a} bigint, mean_{a} double, var_{a} double, min_{a} double, max_{a} double" for a in AXES)
+WEARER_COUNTS = "sensor string, action string, usid bigint, window_start timestamp, cnt bigint"
+PROVINCE_SUMMARIES = (
+    "provincia string, window_start timestamp, window_end string, num_lecturas bigint, tmed_cnt bigint, "
+    "tmed_promedio double, prec_acumulada double, racha_maxima double"
+)
 PROVINCE_STATS = (
     "provincia string, window_end string, num_lecturas bigint, "
     "tmed_promedio double, prec_acumulada double, racha_maxima double"
@@ -42,6 +49,17 @@ def activity_counts(samples: DataFrame, length: timedelta = MINUTE) -> DataFrame
     return counts.where("cnt > 0").selectExpr("sensor", "action", "cnt", "window.start AS window_start")
 
 
+def wearer_counts(samples: DataFrame, length: timedelta = MINUTE) -> DataFrame:
+    """Messages per sensor, activity, window and wearer."""
+    groups = samples.groupBy("sensor", "action", F.col("usid").cast("bigint").alias("usid"), _window(length))
+    return groups.agg(message_count(samples).alias("cnt")).withColumn("window_start", F.col("window.start"))
+
+
+def pooled_activity_counts(counts: DataFrame) -> DataFrame:
+    """:func:`activity_counts` from any number of :func:`wearer_counts` per window."""
+    return counts.groupBy(*WINDOW_KEYS).agg(F.sum("cnt").alias("cnt"))
+
+
 def wearer_summaries(samples: DataFrame, length: timedelta = MINUTE) -> DataFrame:
     """The moments of the signal per sensor, activity, window and wearer.
 
@@ -85,10 +103,9 @@ def signal_stats(samples: DataFrame, length: timedelta = MINUTE) -> DataFrame:
     )
 
 
-def refreshed_signal_stats(stored: DataFrame) -> DataFrame:
-    """:func:`signal_stats` from stored wearer summaries, for the windows that have a ``fresh`` one."""
-    measures = _pooled_measures(F.count_distinct("usid"))
-    return stored.groupBy(*WINDOW_KEYS).agg(*measures, F.bool_or("fresh").alias("fresh")).where("fresh")
+def pooled_signal_stats(summaries: DataFrame) -> DataFrame:
+    """:func:`signal_stats` from any number of :func:`wearer_summaries` per window."""
+    return summaries.groupBy(*WINDOW_KEYS).agg(*_pooled_measures(F.count_distinct("usid")))
 
 
 def province_measures() -> list[Column]:
@@ -100,12 +117,54 @@ def province_measures() -> list[Column]:
     ]
 
 
-def province_stats(readings: DataFrame, length: timedelta = MINUTE) -> DataFrame:
-    """The weather per province and window, labelled by the window's end as ISO text."""
+def province_summaries(readings: DataFrame, length: timedelta = MINUTE) -> DataFrame:
+    """:func:`province_stats` with what it takes to pool several of them."""
     return (
         readings.groupBy("provincia", _window(length))
-        .agg(message_count(readings).alias("num_lecturas"), *province_measures())
+        .agg(message_count(readings).alias("num_lecturas"), F.count("tmed").alias("tmed_cnt"), *province_measures())
         .where("num_lecturas > 0")
-        .withColumn("window", iso_text(F.col("window.end")))
+        .withColumns({"window_start": F.col("window.start"), "window": iso_text(F.col("window.end"))})
         .withColumnRenamed("window", "window_end")
     )
+
+
+def province_stats(readings: DataFrame, length: timedelta = MINUTE) -> DataFrame:
+    """The weather per province and window, labelled by the window's end as ISO text."""
+    return province_summaries(readings, length).drop("window_start", "tmed_cnt")
+
+
+def pooled_province_stats(summaries: DataFrame) -> DataFrame:
+    """:func:`province_stats` from any number of :func:`province_summaries` per window."""
+    return summaries.groupBy("provincia", "window_end").agg(
+        F.sum("num_lecturas").alias("num_lecturas"),
+        pooled_mean("tmed_cnt", "tmed_promedio").alias("tmed_promedio"),
+        F.sum("prec_acumulada").alias("prec_acumulada"),
+        F.max("racha_maxima").alias("racha_maxima"),
+    )
+
+
+@dataclass(frozen=True)
+class Aggregate:
+    """One output in its two forms: ``direct`` from rows, or by ``pool`` from what ``summarise`` makes of each batch.
+
+    Summaries have the ``layout``, and those that agree in ``keys`` make up one row of the output.
+    """
+
+    name: str
+    direct: Callable[[DataFrame, timedelta], DataFrame]
+    summarise: Callable[[DataFrame, timedelta], DataFrame]
+    pool: Callable[[DataFrame], DataFrame]
+    layout: str
+    keys: tuple[str, ...] = ("window_start", "sensor", "action")
+
+
+COUNTS = Aggregate("activity_count", activity_counts, wearer_counts, pooled_activity_counts, WEARER_COUNTS)
+SIGNALS = Aggregate("signal_stats", signal_stats, wearer_summaries, pooled_signal_stats, WEARER_SUMMARIES)
+PROVINCES = Aggregate(
+    "province_stats",
+    province_stats,
+    province_summaries,
+    pooled_province_stats,
+    PROVINCE_SUMMARIES,
+    keys=("window_start", "provincia"),
+)

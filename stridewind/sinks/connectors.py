@@ -9,27 +9,48 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridewind.functions import payloads
 from stridewind.sinks.base import BatchSink
-from stridewind.storage import observed
+from stridewind.sinks.tables import KeyedTable
 
 _KEY_TEXT = {"ignoreNullFields": "false", "timeZone": "UTC"}
 
 
-@dataclass
+@dataclass(frozen=True)
 class Connector(BatchSink):
-    """Any Spark data source that accepts batch writes. ``delivered`` counts the rows handed to it."""
+    """Any Spark data source that accepts batch writes."""
 
     format: str
     options: Mapping[str, str]
-    delivered: int = 0
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows, observation = observed(rows)
         rows.write.format(self.format).options(**self.options).mode("append").save()
-        self.delivered += observation.get["count"]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The documents that the store holds."""
+        return spark.read.format(self.format).options(**self.options).load()
+
+
+class FolderStore(BatchSink):
+    """A stand-in for an index or a collection: JSON documents in a keyed table, by the id in their first column."""
+
+    format = "folder"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = KeyedTable(spark, path, "id string, document string", ["id"])
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        key, *fields = rows.columns
+        document = F.to_json(F.struct(*fields), _KEY_TEXT)
+        by_id = rows.groupBy(F.col(key).cast("string").alias("id")).agg(F.max(document).alias("document"))
+        self._table.write(by_id, batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The documents that the folder holds."""
+        return self._table.read()
 
 
 def index_documents(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -48,6 +69,23 @@ def store_documents(archived: DataFrame) -> DataFrame:
     )
 
 
+def flat_documents(archived: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Like :func:`store_documents`, with the named ``fields`` at the top level, where queries expect them.
+
+    A connector needs a fixed list of columns, so any further fields stay together in ``others``. Values are
+    JSON text, which the connector turns back into the types that they were sent with.
+    """
+    members = F.col("members")
+    others = F.map_filter(members, lambda name, _: ~name.isin(*fields))
+    return archived.withColumn("members", payloads.document_fields("document")).select(
+        F.col("msg_id").alias("_id"),
+        "arrival_ts",
+        *(F.to_json(members[name]).alias(name) for name in fields),
+        F.when(F.size(others) > 0, F.to_json(others)).alias("others"),
+        F.when(members.isNull(), F.col("payload").cast("binary")).alias("raw"),
+    )
+
+
 def search_index(nodes: str, index: str, options: Mapping[str, str] | None = None) -> Connector:
     """An Elasticsearch index, for rows from :func:`index_documents`."""
     identity = {"es.write.operation": "index", "es.mapping.id": "doc_id", "es.mapping.exclude": "doc_id"}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewind.functions import payloads
@@ -45,12 +45,16 @@ class Feed:
 
     def decode(self, messages: DataFrame, strict: bool = False) -> DataFrame:
         """The decodable messages, with their fields added. If ``strict``, any other message fails the job."""
-        keep = F.col("decodable")
-        if strict:
-            complaint = F.format_string(f"undecodable {self.name} message %d", "msg_id")
-            keep = F.when(keep, True).otherwise(F.raise_error(complaint))
-        fields = (f"try_cast(record.{name} AS {kind}) AS {name}" for name, kind in self.fields.items())
-        return self.judge(messages).where(keep).selectExpr(*messages.columns, *fields)
+        fields = (self._field(name).alias(name) for name in self.fields)
+        return self.judge(messages).where(self._accepted(strict)).select(*messages.columns, *fields)
+
+    def decode_or_reject(self, messages: DataFrame, strict: bool = False) -> DataFrame:
+        """:meth:`decode` and :meth:`rejects` in one pass. A row either has its fields or is ``quarantined``."""
+        fields = (F.when(F.col("decodable"), self._field(name)).alias(name) for name in self.fields)
+        refusal = {"topic": F.lit(self.name), "payload": F.col("payload"), "reason": payloads.fault(F.col("payload"))}
+        refused = (F.when(~F.col("decodable"), value).alias(name) for name, value in refusal.items())
+        quarantined = (~self._accepted(strict)).alias("quarantined")
+        return self.judge(messages).select("msg_id", "arrival_ts", *fields, *refused, quarantined)
 
     def rejects(self, messages: DataFrame) -> DataFrame:
         """The undecodable messages, unchanged, with their topic and the ``reason``."""
@@ -59,6 +63,15 @@ class Feed:
         refused = self.judge(unusual).where(~F.col("decodable"))
         return refused.select(F.lit(self.name).alias("topic"), "msg_id", "arrival_ts", "payload", reason)
 
+    def _field(self, name: str) -> Column:
+        return F.expr(f"try_cast(record.{name} AS {self.fields[name]})")
+
+    def _accepted(self, strict: bool) -> Column:
+        if not strict:
+            return F.col("decodable")
+        complaint = F.format_string(f"undecodable {self.name} message %d", "msg_id")
+        return F.when(F.col("decodable"), True).otherwise(F.raise_error(complaint))
+
 
 MOTION_FEED = Feed("motion", MOTION_FIELDS)
 WEATHER_FEED = Feed("weather", WEATHER_FIELDS, truncates=True)

@@ -22,13 +22,18 @@ from stridewind.sinks.tables import AppendTable
 class Clock:
     """Where ``arrival_ts`` comes from: the wall clock if ``live``, else the time recorded on the topic.
 
-    Recorded times can be out of order. With ``lateness`` a window waits that long and then frees its
-    state; without it a window accepts messages until the input ends.
+    Recorded times can be out of order. With ``lateness`` a window waits that long and then closes;
+    without it a window stays open until the input ends.
     """
 
     live: bool = False
     lateness: timedelta | None = None
 
+    @property
+    def can_be_late(self) -> bool:
+        """Whether a message may come after its window has closed."""
+        return not self.live and self.lateness is not None
+
     def stamp(self, messages: DataFrame) -> DataFrame:
         return messages.withColumn("arrival_ts", F.current_timestamp()) if self.live else messages
 
@@ -65,15 +70,18 @@ class Ticks:
         self.clock = clock
         self._end = AppendTable(spark, path, "arrival_ts timestamp", max_layers=None)
 
-    def mixed_into(self, rows: DataFrame) -> DataFrame:
-        """The stream with its ticks and watermark, ready for a windowed aggregation in append mode."""
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """The stream with its ticks."""
         ticks = self._end.stream()
         if self.clock.live:
             beats = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
             ticks = ticks.unionByName(self.clock.stamp(beats).select("arrival_ts"))
-        mixed = rows.unionByName(ticks.withColumn("_tick", F.lit(True)), allowMissingColumns=True)
+        return rows.unionByName(ticks.withColumn("_tick", F.lit(True)), allowMissingColumns=True)
+
+    def mixed_into(self, rows: DataFrame) -> DataFrame:
+        """The stream with its ticks and watermark, ready for a windowed aggregation in append mode."""
         lateness = _INDEFINITELY if self.clock.lateness is None else self.clock.lateness
-        return mixed.withWatermark("arrival_ts", duration(lateness))
+        return self.beside(rows).withWatermark("arrival_ts", duration(lateness))
 
     def end_input(self) -> None:
         """Declare that no more messages will come, so the next batch closes every window."""

@@ -5,14 +5,16 @@ from __future__ import annotations
 import logging
 import threading
 import time
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from stridewind import storage
 from stridewind.functions.clock import duration
@@ -23,6 +25,7 @@ log = logging.getLogger(__name__)
 
 # How long a stop waits for the batches in progress.
 PATIENCE = timedelta(minutes=30)
+_LAST_REPORT_SECONDS = 60
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -80,6 +83,10 @@ class Job:
     ticks: Ticks | None = None
     settings: dict[str, str] | None = None
 
+    def has_watermark(self) -> bool:
+        """Whether Spark may drop some of its rows for being late."""
+        return "EventTimeWatermark" in self.rows._jdf.queryExecution().logical().toString()
+
     def start(self, **trigger) -> StreamingQuery:
         """Start, or resume from the checkpoint. Takes the arguments of ``DataStreamWriter.trigger``."""
         spark = self.rows.sparkSession
@@ -91,6 +98,35 @@ class Job:
             return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{self.name}").start()
 
 
+class _DroppedRows(StreamingQueryListener):
+    """Adds up, for each run of a query, what its watermark drops. A query itself recalls only its last batches."""
+
+    def __init__(self, spark: SparkSession):
+        self.by_run: Counter[str] = Counter()
+        self._spark = spark
+        self._ended: set[str] = set()
+        self._changed = threading.Condition()
+        spark.streams.addListener(self)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        dropped = sum(state.numRowsDroppedByWatermark for state in event.progress.stateOperators)
+        self.by_run[str(event.progress.runId)] += dropped
+
+    def onQueryTerminated(self, event) -> None:
+        with self._changed:
+            self._ended.add(str(event.runId))
+            self._changed.notify_all()
+
+    def close(self, runs: Iterable[str]) -> None:
+        """Stop listening once the last reports of these runs, which have ended, are in."""
+        with self._changed:
+            self._changed.wait_for(partial(self._ended.issuperset, list(runs)), _LAST_REPORT_SECONDS)
+        self._spark.streams.removeListener(self)
+
+
 class JobGroup:
     """Jobs that run side by side. If one fails, all are stopped and the caller gets :class:`JobFailed`."""
 
@@ -98,6 +134,8 @@ class JobGroup:
         self.jobs = list(jobs)
         self.queries: dict[str, StreamingQuery] = {}
         self._interrupted: set[str] = set()
+        self._listener: _DroppedRows | None = None
+        self._dropped: Counter[str] = Counter()
 
     def start(self, interval: timedelta = timedelta(seconds=5)) -> None:
         """Run in the background, with a batch every ``interval``, until :meth:`stop`."""
@@ -133,7 +171,7 @@ class JobGroup:
                 pending[0].awaitTermination(0.2)
             except StreamingQueryException:
                 break
-            self._raise_errors()
+            self.check()
         self.check()
 
     def is_running(self) -> bool:
@@ -143,9 +181,10 @@ class JobGroup:
     def check(self) -> None:
         """Raise :class:`JobFailed` if a job has failed, or has met rows too late for their window."""
         self._raise_errors()
+        if not self.is_running():
+            self._halt()
         for name, query in self.queries.items():
-            operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-            if late := sum(state.numRowsDroppedByWatermark for state in operators):
+            if late := self._dropped[query.runId]:
                 self._halt()
                 raise JobFailed(name, f"{late} groups of rows came after their window had closed; allow more lateness")
 
@@ -178,7 +217,11 @@ class JobGroup:
     def _start(self, **trigger) -> None:
         if self.is_running():
             raise RuntimeError("the jobs are running already")
+        self._halt()
         self.queries, self._interrupted = {}, set()
+        if any(job.has_watermark() for job in self.jobs):
+            self._listener = _DroppedRows(self.jobs[0].rows.sparkSession)
+            self._dropped = self._listener.by_run
         for job in self.jobs:
             try:
                 self.queries[job.name] = job.start(**trigger)
@@ -209,3 +252,6 @@ class JobGroup:
             self._interrupt(name)
             # For a job that has just ended by itself, this waits until its checkpoint is free again.
             query.stop()
+        if self._listener:
+            self._listener.close(query.runId for query in self.queries.values())
+            self._listener = None

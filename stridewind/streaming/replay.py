@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 
 from stridewind.operators.joins import stacked
 from stridewind.sources.tables import read_table, spread_if_small, stream_table
-from stridewind.streaming.closing import Clock
 from stridewind.streaming.jobs import Job, JobGroup
 
 # A streaming task also has files or state to commit, so it needs this much input to pay off.
@@ -47,16 +45,6 @@ class Replay:
         """The whole table."""
         return read_table(self.spark, self.data_dir, self.table)
 
-    @cached_property
-    def clock(self) -> Clock:
-        """The recorded clock, with just enough lateness that no wave finds one of its windows closed."""
-        overlap = F.lit(0)
-        arrival = F.unix_millis("arrival_ts")
-        for number in range(self.waves - 1):
-            delivered = self.delivered_by(number)
-            overlap = F.greatest(overlap, F.max(F.when(delivered, arrival)) - F.min(F.when(~delivered, arrival)))
-        return Clock(lateness=timedelta(milliseconds=self.rows.agg(overlap).first()[0] + 1))
-
     def delivered_by(self, number: int) -> Column:
         """Whether a row comes in the wave with this number, counted from 0, or in an earlier one."""
         if 0 <= number < self.waves - 1:

@@ -1,51 +1,130 @@
-"""Keeping a two-step aggregate current, however late its rows come.
+"""Keeping a two-step aggregate right, however late its rows come.
 
 Spark cannot chain two aggregations in update mode, which exact distinct counts and running totals
-need. So each batch is reduced to small summaries that are stored, and only the results that these
-touch are recomputed from the stored summaries and upserted. Raw rows are read once.
+need, and its watermark drops late rows. So each batch is reduced to small summaries that are stored,
+and only the results that these touch are recomputed from the stored summaries and upserted.
+
+Every step starts from what is stored, so a batch that is cut short between two writes can be repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+import operator
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewind import storage
 from stridewind.functions.clock import micros
+from stridewind.operators.joins import join_groups, measured_lookup
 from stridewind.sinks.base import BatchSink
 from stridewind.sinks.tables import AppendTable
 
+log = logging.getLogger(__name__)
+
+CLOSING_TIMES = "closed_up_to bigint"
+_PUSHED_RANGES = 16
+
+
+def _instant(since_epoch: int) -> Column:
+    return F.timestamp_micros(F.lit(since_epoch))
+
+
+def _near(starts: Iterable[int]) -> Column:
+    """A filter for the scan: a few ranges that hold these window starts and leave out the widest gaps."""
+    starts = sorted(starts)
+    gaps = sorted(sorted(pairwise(starts), key=lambda gap: gap[0] - gap[1])[: _PUSHED_RANGES - 1])
+    ends = [starts[0], *(end for gap in gaps for end in gap), starts[-1]]
+    ranges = (F.col("window_start").between(*map(_instant, span)) for span in zip(ends[::2], ends[1::2]))
+    return reduce(operator.or_, ranges)
+
+
+def summaries_for(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored summaries that agree with a row of ``wanted``, one of whose columns is ``window_start``."""
+    keys, found = measured_lookup(wanted.distinct(), starts=F.collect_set(F.unix_micros("window_start")))
+    if not found["count"]:
+        return stored.limit(0)
+    return join_groups(stored.where(_near(found["starts"])), keys, wanted.columns, "semi")
+
 
 @dataclass(frozen=True)
 class Rollup(BatchSink):
     """``summarise(batch)`` gives summaries by ``window_start``, and ``refresh(stored)`` the rows to upsert.
 
-    ``stored`` holds the batch's own summaries, marked ``fresh``, and the earlier ones within ``reach`` of
-    them. Summaries lie on disk in order of time, so Parquet statistics skip the rest of the history.
-    Where no batch can reach further back than ``horizon`` behind the one before, older summaries expire.
+    ``stored`` holds the batch's own summaries, marked ``fresh``, and the earlier ones whose keys
+    ``needs(fresh)`` gives. Where no batch can reach further back than ``horizon`` behind the one before,
+    older summaries expire.
     """
 
     summarise: Callable[[DataFrame], DataFrame]
     summaries: AppendTable
     refresh: Callable[[DataFrame], DataFrame]
     target: BatchSink
-    reach: timedelta = timedelta(0)
+    needs: Callable[[DataFrame], DataFrame] = lambda fresh: fresh.select("window_start")
     horizon: timedelta | None = None
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        start = F.unix_micros("window_start")
-        fresh, span = storage.observed(self.summarise(rows), first=F.min(start), last=F.max(start))
-        self.summaries.write(fresh, batch_id)
-        first, last = span.get["first"], span.get["last"]
-        if first is None:
-            return
-        since = F.timestamp_micros(F.lit(first - micros(self.reach)))
-        until = F.timestamp_micros(F.lit(last + micros(self.reach)))
-        stored = self.summaries.read_marking(batch_id).where(F.col("window_start").between(since, until))
+        summaries, seen = storage.observed(self.summarise(rows), first=F.min(F.unix_micros("window_start")))
+        self.summaries.write(summaries, batch_id)
+        fresh = self.summaries.read_batch(batch_id)
+        stored = fresh.withColumn("fresh", F.lit(True))
+        if not self.summaries.starts_with(batch_id):
+            earlier = summaries_for(self.summaries.read_before(batch_id), self.needs(fresh))
+            stored = stored.unionByName(earlier.withColumn("fresh", F.lit(False)))
         self.target.write(self.refresh(stored), batch_id)
-        if self.horizon is not None:
-            self.summaries.keep_only(F.col("window_start") >= since - self.horizon)
+        if self.horizon is not None and seen.get["first"] is not None:
+            self.summaries.keep_only(F.col("window_start") >= _instant(seen.get["first"] - micros(self.horizon)))
+
+
+@dataclass(frozen=True)
+class ClosingRollup(BatchSink):
+    """Writes each window once, when the newest ``arrival_ts`` is ``lateness`` past its end.
+
+    ``pool(summaries)`` gives a window's row for each of its ``keys``. A row that comes even later is not
+    dropped: it is copied to ``late_rows``, and its window is written again with it.
+    """
+
+    summarise: Callable[[DataFrame], DataFrame]
+    summaries: AppendTable
+    pool: Callable[[DataFrame], DataFrame]
+    target: BatchSink
+    keys: Sequence[str]
+    window: timedelta
+    lateness: timedelta
+    closing_times: AppendTable
+    late_rows: AppendTable
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        arrival, start = F.unix_micros("arrival_ts"), F.col("window_start")
+        measured, span = storage.observed(rows, oldest=F.min(arrival), newest=F.max(arrival))
+        self.summaries.write(self.summarise(measured), batch_id)
+        if not span.get["count"]:
+            return
+        before, stored = self._closed_before(batch_id), self.summaries.read()
+        now = (span.get["newest"] - micros(self.lateness)) // micros(self.window) * micros(self.window)
+        due = stored.where(start < _instant(now))
+        if before is not None:
+            due = due.where(start >= _instant(before))
+            if span.get["oldest"] < before:
+                self._set_aside(rows.where(F.col("arrival_ts") < _instant(before)), batch_id)
+                reopened = self.summaries.read_batch(batch_id).where(start < _instant(before))
+                due = due.unionByName(summaries_for(stored, reopened.select(*self.keys)))
+        self.target.write(self.pool(due), batch_id)
+        if before is None or now > before:
+            self.closing_times.write(rows.sparkSession.sql(f"SELECT {now}L AS closed_up_to"), batch_id)
+
+    def _closed_before(self, batch_id: int) -> int | None:
+        if self.closing_times.starts_with(batch_id):
+            return None
+        return self.closing_times.read_before(batch_id).agg(F.max("closed_up_to")).first()[0]
+
+    def _set_aside(self, late: DataFrame, batch_id: int) -> None:
+        late, seen = storage.observed(late)
+        self.late_rows.write(late, batch_id)
+        log.warning("%d rows revised windows that had closed; they are in %s", seen.get["count"], self.late_rows.path)

@@ -12,7 +12,7 @@ from stridewind.plans.core import sql
 from stridewind.plans.core.archive import as_archived
 from stridewind.plans.core.connections import Connections
 from stridewind.plans.core.queries import external_store_delivery
-from stridewind.sinks.connectors import index_documents, store_documents
+from stridewind.sinks.connectors import FolderStore, flat_documents, index_documents, store_documents
 from stridewind.sources.topics import FolderTopic, KafkaTopic
 from tests.awkward_tables import START
 from tests.comparing import assert_rows, open_tables, rows_of
@@ -95,9 +95,27 @@ def test_the_store_gets_objects_as_documents_and_the_rest_as_bytes(spark):
     assert_rows(documents, [(1, '{"a": 1}', None), (2, None, b"[1]"), (3, None, None)])
 
 
+def test_flat_documents_have_their_fields_at_the_top_and_lose_none(spark):
+    rows = [(1, START, '{"sensor": "a", "x": 1.5, "meta": {"n": 1}}'), (2, START, '{"x": "1"}'), (3, START, "[1]")]
+    documents = flat_documents(as_archived(spark.createDataFrame(rows, schemas.MESSAGES)), ["sensor", "x"])
+    expected = [
+        (1, '"a"', "1.5", '{"meta":{"n":1}}', None),
+        (2, None, '"1"', None, None),
+        (3, None, None, None, b"[1]"),
+    ]
+    assert_rows(documents.drop("arrival_ts"), expected)
+
+
+def test_a_stand_in_store_keeps_one_document_per_id(spark, tmp_path):
+    store = FolderStore(spark, str(tmp_path))
+    for batch_id, count in ((0, 1), (1, 2), (1, 2)):
+        store.write(spark.sql(f"SELECT 'a' AS doc_id, {count} AS cnt"), batch_id)
+    assert_rows(store.read(spark), [("a", '{"cnt":2}')])
+
+
 def test_a_dry_run_hands_over_one_document_per_output_row(spark, awkward_dir):
     tables = open_tables(awkward_dir)
     report = rows_of(external_store_delivery(spark, awkward_dir))
     assert len(report) == 6
     for job, connector, documents in report:
-        assert (connector, documents) == ("json", len(tables.sql(getattr(sql, job.upper()))))
+        assert (connector, documents) == ("folder", len(tables.sql(getattr(sql, job.upper()))))

@@ -12,13 +12,15 @@ from stridewind import schemas
 from stridewind.plans.core import archive, windows
 from stridewind.plans.core.backfill import backfill_signal_stats
 from stridewind.plans.core.consumers import Consumers, Options
+from stridewind.plans.core.erasure import ErasureReport, erase_wearers
 from stridewind.plans.core.queries import live_clock_windows
 from stridewind.plans.core.sql import JUDGED_MESSAGES
 from stridewind.sinks.tables import KeyedTable
-from stridewind.sources.feeds import MOTION_FEED
+from stridewind.sources.feeds import MOTION_FEED, WEATHER_FEED
 from stridewind.sources.topics import FolderTopic
 from stridewind.streaming.closing import WALL_CLOCK, Clock
 from stridewind.streaming.jobs import JobFailed, JobGroup
+from stridewind.streaming.patterns import closing_job
 from tests.comparing import assert_rows, open_tables, physical_plan
 from tests.crashing import forget_last_commit
 
@@ -112,13 +114,75 @@ def test_province_windows_are_appended_once_and_the_end_is_final(spark, tmp_path
         jobs.drain()
 
 
-def test_a_row_beyond_the_allowed_lateness_is_not_lost_silently(spark, tmp_path, topic):
-    jobs = JobGroup([Consumers(spark, str(tmp_path), PUNCTUAL).province_stats(topic)])
+def test_a_row_beyond_the_allowed_lateness_revises_its_window(spark, tmp_path, topic):
+    consumers = Consumers(spark, str(tmp_path), PUNCTUAL)
+    jobs = JobGroup([consumers.province_stats(topic)])
+    _send(topic, WEATHER, 5, 30, 59.999, 60)
+    jobs.drain()
+    _send(topic, WEATHER, 20, 40)
+    jobs.drain()
+    assert_rows(consumers.tables["province_stats"].read_batch(1), [PROVINCE_STATS[0], PROVINCE_STATS[2]])
+    jobs.finish(in_one_batch=True)
+    assert_rows(consumers.read("province_stats"), PROVINCE_STATS)
+    assert_rows(consumers.late_rows("province_stats").read().select("msg_id"), [(20_000,), (40_000,)])
+
+
+def test_a_row_that_a_watermark_drops_in_the_first_of_many_batches_is_reported(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"), batch_bytes=1)
+    short_memory = {"spark.sql.streaming.numRecentProgressUpdates": "2"}
+    readings = WEATHER_FEED.decode(topic.stream())
+    job, _ = closing_job("stats", windows.province_stats, readings, str(tmp_path), PUNCTUAL.clock, short_memory)
+    jobs = JobGroup([job])
     _send(topic, WEATHER, 5, 60)
     jobs.drain()
-    _send(topic, WEATHER, 20)
+    for second in (20, 61, 62, 63):
+        _send(topic, {second: WEATHER[20]})
     with pytest.raises(JobFailed, match="lateness"):
-        jobs.drain()
+        jobs.start(timedelta(0))
+        jobs.queries["stats"].processAllAvailable()
+        jobs.stop()
+
+
+def test_the_raw_job_quarantines_in_the_same_scan(spark, tmp_path, topic):
+    _send(topic, {1: {"usid": 4}, 2: {"usid": 5, "x": "text"}})
+    consumers = Consumers(spark, str(tmp_path))
+    jobs = JobGroup([consumers.motion_raw(topic)])
+    jobs.drain()
+    assert [batch.numInputRows for batch in jobs.queries["motion_raw"].recentProgress] == [2]
+    assert_rows(consumers.read("motion_raw").select("usid"), [(4,)])
+    rejects = consumers.read("motion_quarantine")
+    assert_rows(rejects.select("topic", "msg_id", "reason"), [("motion", 2000, "bad_field")])
+    assert len(consumers.all_jobs(topic, topic)) == 6
+
+
+def test_a_stream_resumes_after_a_backfill_of_its_table(spark, tmp_path, topic):
+    consumers = Consumers(spark, str(tmp_path))
+    _send(topic, MOTION, 0, 10)
+    JobGroup([consumers.signal_stats(topic)]).drain()
+    backfill_signal_stats(MOTION_FEED.decode(topic.read()), consumers.tables["signal_stats"], MIDNIGHT)
+    _send(topic, MOTION, 30, 45, 59.999, 60)
+    JobGroup([Consumers(spark, str(tmp_path)).signal_stats(topic)]).drain()
+    assert_rows(consumers.read("signal_stats"), SIGNAL_STATS)
+
+
+def test_an_erased_wearer_leaves_no_copy_and_does_not_return(spark, tmp_path, topic):
+    theirs = {1: _sample(7, 9, 9, 9), 2: {"usid": 7, "x": "text"}, 3: "no object", 200: _sample(7, 1, 1, 1)}
+    consumers = Consumers(spark, str(tmp_path), Options(erasable=True))
+    jobs = JobGroup([*consumers.motion_jobs(topic), consumers.quarantine(MOTION_FEED, topic)])
+    _send(topic, MOTION | theirs, 0, 10, *theirs)
+    jobs.drain()
+    report = erase_wearers(consumers, lambda usid: usid == 7)
+    removed = {"motion_raw": 2, "motion_archive": 3, "motion_quarantine": 1, "activity_count": 1, "signal_stats": 1}
+    assert report == ErasureReport(removed, unattributable=1, leftovers=[])
+    files = [str(file) for kept in ("tables", "state") for file in (tmp_path / kept).rglob("*.parquet")]
+    stored = spark.read.schema("usid bigint, payload string").parquet(*files)
+    assert stored.where("""usid = 7 OR contains(payload, '"usid": 7')""").isEmpty()
+    _send(topic, MOTION, 30, 45, 59.999, 60)
+    jobs.drain()
+    found = Consumers.found_in(spark, str(tmp_path))
+    assert_rows(found.read("signal_stats"), SIGNAL_STATS)
+    assert_rows(found.read("activity_count"), ACTIVITY_COUNTS)
+    assert found.read("motion_raw").count() == len(MOTION)
 
 
 def test_a_strict_job_fails_where_a_lenient_one_quarantines(spark, tmp_path, topic):
@@ -143,7 +207,8 @@ def test_the_wall_clock_can_stamp_readings(spark, tmp_path, topic):
 def test_heartbeats_close_the_windows_of_silent_feeds(spark, awkward_dir):
     decodable = f"SELECT topic, count(*) FROM ({JUDGED_MESSAGES}) WHERE reason IS NULL GROUP BY 1"
     expected = open_tables(awkward_dir).sql(decodable)
-    assert_rows(live_clock_windows(spark, awkward_dir).groupBy("topic").sum("messages"), expected.fetchall())
+    closed = live_clock_windows(spark, awkward_dir, window=timedelta(seconds=3))
+    assert_rows(closed.groupBy("topic").sum("messages"), expected.fetchall())
 
 
 def test_the_archive_keeps_unknown_fields_and_is_read_by_date(spark, tmp_path, topic):

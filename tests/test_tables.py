@@ -9,10 +9,13 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from stridewind import storage
+from stridewind.plans.weather.days import StationDayTable, keyless_rows
+from stridewind.plans.weather.sql import WEATHER_DAILY_MERGE
 from stridewind.sinks.tables import AppendTable, KeyedTable, NewestRowTable, TotalsTable
+from stridewind.sources.tables import read_table
 from stridewind.sources.topics import FolderTopic
 from stridewind.streaming.rollup import Rollup
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 LAYOUT = "key string, value bigint"
 
@@ -40,6 +43,47 @@ def test_a_later_batch_replaces_its_keys_and_a_repeated_one_nothing(spark, tmp_p
     assert_rows(table.read(), [("a", None), (None, 5), ("", 3)])
 
 
+def test_only_the_batches_that_are_stored_are_skipped(spark, tmp_path, batch):
+    for value, batch_id in enumerate([2, None, 0, 3, 1, 2, 0, 3]):
+        AppendTable(spark, str(tmp_path), LAYOUT, max_layers=2).write(batch(("a", value)), batch_id)
+    table = AppendTable(spark, str(tmp_path), LAYOUT)
+    assert_rows(table.read(), [("a", value) for value in range(5)])
+    assert_rows(table.read_batch(1), [("a", 4)])
+    assert table.read_before(1).count() == 4
+
+
+def test_numbered_loads_give_the_same_days_in_any_order_or_twice(spark, tmp_path, awkward_dir):
+    cells = read_table(spark, awkward_dir, "weather_daily_cells")
+    table = StationDayTable(spark, str(tmp_path))
+    for half, load_no in ((1, 2), (0, 1), (1, None)):
+        table.merge(cells.where(f"pmod(row_no, 2) = {half}"), load_no)
+    assert_matches_sql(table.days.read(), WEATHER_DAILY_MERGE, awkward_dir)
+    assert_rows(table.quarantine.read(), rows_of(keyless_rows(cells)))
+
+
+def test_a_late_row_pools_only_the_summaries_of_its_own_window(spark, tmp_path):
+    layout, pooled = "key bigint, window_start timestamp", []
+
+    def refresh(stored):
+        pooled.append(stored.count())
+        return stored
+
+    summaries, target = (AppendTable(spark, str(tmp_path / name), layout) for name in ("summaries", "target"))
+    rollup = Rollup(lambda rows: rows, summaries, refresh, target, needs=lambda fresh: fresh)
+    history = spark.range(300).selectExpr("id % 3 AS key", "timestamp_seconds(id div 3 * 60) AS window_start")
+    rollup.write(history, 0)
+    rollup.write(history.where("key = 1 AND unix_seconds(window_start) IN (0, 5940)"), 1)
+    assert pooled == [300, 4]
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = storage.LoopState()
+    first = state.advance(spark.range(3))
+    files = [Path(file.removeprefix("file:")) for file in first.inputFiles()]
+    assert_rows(state.advance(first.selectExpr("sum(id) AS total")), [(3,)])
+    assert files and not any(file.exists() for file in files)
+
+
 def test_the_highest_rank_wins_in_any_order(spark, tmp_path, batch):
     table = NewestRowTable(spark, str(tmp_path), LAYOUT, ["key"], rank="value")
     for load in (batch(("a", 7), ("a", 9)), batch(("a", 8), ("b", 1)), batch(("b", 1))):
