@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stridewind import schemas
+from stridewind import schemas, storage
 from stridewind.functions.clock import MINUTE, arrival_minute, micros
 from stridewind.functions.numbers import floor_divide
 from stridewind.operators.joins import lookup
@@ -23,17 +23,25 @@ LATE_COUNTS = "sensor string, action string, window_start timestamp, cnt bigint,
 
 
 class GraceCounter(BatchSink):
-    """Takes motion samples in topic order, and fills the keyed ``counts`` and the side table ``late_rows``."""
+    """Takes motion samples in topic order, and fills the keyed ``counts`` and the side table ``late_rows``.
+
+    What counts as late is defined by that order, so a batch that reaches back before an earlier one is an error.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, grace: int = 2):
         self.grace = grace
         self.counts = TotalsTable(spark, f"{folder}/tables/counts", LATE_COUNTS, WINDOW_KEYS)
         self.late_rows = AppendTable(spark, f"{folder}/tables/late_rows", schemas.MOTION_SAMPLES)
-        self._first_ids = AppendTable(spark, f"{folder}/state/first_ids", "minute bigint, first_id bigint")
+        layout = "minute bigint, first_id bigint, last_id bigint"
+        self._first_ids = AppendTable(spark, f"{folder}/state/first_ids", layout)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows = rows.withColumn("minute", floor_divide(F.unix_micros("arrival_ts"), micros(MINUTE)))
-        self._first_ids.write(rows.groupBy("minute").agg(F.min("msg_id").alias("first_id")), batch_id)
+        minutes = rows.groupBy("minute").agg(F.min("msg_id").alias("first_id"), F.max("msg_id").alias("last_id"))
+        minutes, seen = storage.observed(minutes, first=F.min("first_id"))
+        self._first_ids.write(minutes, batch_id)
+        if not self._first_ids.read_before(batch_id).where(F.col("last_id") >= seen.get["first"]).isEmpty():
+            raise ValueError(f"message {seen.get['first']} came out of order; is the topic paced or partitioned?")
         is_late = F.coalesce(F.col("msg_id") > F.col("closing_id"), F.lit(False))
         judged = rows.join(lookup(self._closing_ids(batch_id)), "minute", "left")
         tallies = F.count_if(~is_late).alias("cnt"), F.count_if(is_late).alias("late_cnt")

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stridewind import storage
 from stridewind.operators.joins import stacked
 from stridewind.plans.monitoring import resends, sliding, stations, topics, wearers
+from stridewind.plans.monitoring.impacts import ImpactWatch
 from stridewind.plans.monitoring.lateness import GraceCounter
-from stridewind.plans.motion.samples import SAMPLE, accelerometers, complete, with_values
+from stridewind.plans.monitoring.records import RecordWatch
+from stridewind.plans.weather.days import station_days
 from stridewind.sources.feeds import FEEDS
-from stridewind.sources.tables import read_table
+from stridewind.sources.tables import read_for_parsing, read_table
 from stridewind.streaming.jobs import Job
 from stridewind.streaming.replay import Replay
 
@@ -76,9 +78,8 @@ def wear_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per session, with its first and last arrival, its messages, and its distinct sensors and labels.
     """
     folder = storage.run_folder(spark, "wear_sessions")
-    replay = Replay(spark, data_dir, "motion_samples")
-    for wave in replay:
-        job, table = wearers.session_job(wave.stream(), folder, replay.clock)
+    for wave in Replay(spark, data_dir, "motion_samples"):
+        job, table = wearers.session_job(wave.stream(), folder)
         wave.run([job])
     return table.read()
 
@@ -90,11 +91,10 @@ def phone_watch_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     null where either device has no label.
     """
     folder = storage.run_folder(spark, "phone_watch_agreement")
-    replay = Replay(spark, data_dir, "motion_samples")
-    for wave in replay:
+    for wave in Replay(spark, data_dir, "motion_samples"):
         samples = wave.stream()
         phone, watch = samples.where("sensor = 'phone_accel'"), samples.where("sensor = 'watch_accel'")
-        job, table = wearers.agreement_job(phone, watch, folder, replay.clock)
+        job, table = wearers.agreement_job(phone, watch, folder)
         wave.run([job])
     return table.read()
 
@@ -102,16 +102,13 @@ def phone_watch_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def impact_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fall detection: every acceleration above 30 m/s², and whether the wearer then lay still.
 
-    One job thins out re-sent samples, and a second one keeps an alert per impact current as the two seconds
-    after it come in.
+    An alert is raised at once, and revised as the two seconds after it come in.
     """
     folder = storage.run_folder(spark, "impact_alerts")
+    watch = ImpactWatch(spark, folder)
     for wave in Replay(spark, data_dir, "motion_samples"):
-        readings = with_values(complete(accelerometers(wave.stream())), *SAMPLE).select(*SAMPLE, "msg_id", "magnitude")
-        dedup, firsts = resends.dedup_job(readings, folder, across_batches=False)
-        job, table = wearers.impact_job(firsts.stream(), folder)
-        wave.run([dedup], [job])
-    return table.read()
+        wave.run([Job("impact_alerts", wave.stream().drop("action", "arrival_ts"), watch, folder)])
+    return watch.alerts.read()
 
 
 def station_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +148,19 @@ def gust_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return watch.alerts.read()
 
 
+def weather_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that are a station's warmest, coldest, wettest or windiest yet, beside the record that they broke.
+
+    The records start from the daily export, for the stations that have at least 30 days of the measure.
+    """
+    folder = storage.run_folder(spark, "weather_record_alerts")
+    watch = RecordWatch(station_days(read_for_parsing(spark, data_dir, "weather_daily_cells")), folder)
+    for wave in Replay(spark, data_dir, "weather_readings"):
+        measures = wave.stream().select("indicativo", "msg_id", "arrival_ts", "tmed", "prec", "racha")
+        wave.run([Job("record_alerts", measures, watch, folder)])
+    return watch.alerts.read()
+
+
 def feed_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and bytes per topic and minute, in which an outage shows as zeros and a backlog as a peak.
 

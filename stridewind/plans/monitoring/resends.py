@@ -1,8 +1,8 @@
 """Dropping re-sent samples from the motion stream.
 
-``dropDuplicates`` would keep any one of a batch's copies, shuffle them all, and hold a state row for
-every sample. Here the state is one row per short block of a recording, with the device times seen in
-it. A batch gets a reminder of each sample that its blocks already hold, and a reminder outranks any copy.
+``dropDuplicates`` would keep any one of a batch's copies, and shuffle them all. Here copies collapse
+map-side into one small state entry per sample, however often it comes. A batch gets a reminder of what the
+state knows about each of its samples, and a reminder outranks every copy but the first.
 """
 
 from __future__ import annotations
@@ -10,49 +10,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridewind.operators.series import in_blocks
 from stridewind.plans.motion.samples import SAMPLE, SERIES, with_values
 from stridewind.sinks.base import Reshaped
 from stridewind.sinks.tables import AppendTable
 from stridewind.streaming.jobs import Job
 
-# Blocks of about 17 seconds keep the state row that a batch has to rewrite small.
-STATE_BLOCK_BITS = 34
-
 
 def reminders(samples: DataFrame) -> DataFrame:
-    """For a stream in update mode: the samples that earlier batches put in the blocks that a batch touches.
+    """For a stream in update mode: each of a batch's samples, with the only ``new_id`` that may be passed on.
 
-    A repeat may come any time later, so the state is kept for good. Copies within a batch add one entry.
+    That is its lowest id, so a repeat is stopped whatever the clock says. It is null if the sample has been
+    in batches of different times, which also stops a redelivery and a copy that was overtaken on the way.
+    A repeat may come any time later, so the state is kept for good.
     """
-    return (
-        in_blocks(with_values(samples, *SAMPLE), "ts", block_bits=STATE_BLOCK_BITS)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("block", *SERIES)
-        .agg(F.collect_set(F.struct("ts", "batch_time")).alias("entries"))
-        .select(*SERIES, F.inline("entries"))
-        .where(F.col("batch_time") != F.current_timestamp())
-        .select(*SAMPLE)
-    )
+    stamped = with_values(samples, *SAMPLE).withColumn("batch_time", F.current_timestamp())
+    in_one_batch = F.min("batch_time") == F.max("batch_time")
+    return stamped.groupBy(*SAMPLE).agg(F.when(in_one_batch, F.min("msg_id")).alias("new_id"))
 
 
 def first_occurrences(batch: DataFrame) -> DataFrame:
-    """Each sample's copy with the lowest ``msg_id``, unless it has a reminder, which is a row without one.
+    """Each sample's copy with the lowest ``msg_id``, unless a reminder, which is a row without one, outranks it.
 
     A row that cannot be identified is its own sample. Each task drops its own copies before the shuffle.
     """
     unidentified = F.expr(" OR ".join(f"{name} IS NULL" for name in SAMPLE))
     copies = Window.partitionBy("ts", *SERIES, F.when(unidentified, F.col("msg_id")))
-    place = F.row_number().over(copies.orderBy(F.asc_nulls_first("msg_id")))
-    return batch.withColumn("place", place).where("place = 1 AND msg_id IS NOT NULL").drop("place")
-
+    rank = F.coalesce(*(name for name in ("msg_id", "new_id") if name in batch.columns))
+    place = F.row_number().over(copies.orderBy(rank.asc_nulls_first(), F.isnull("msg_id")))
+    return batch.withColumn("place", place).where("place = 1 AND msg_id IS NOT NULL").drop("place", "new_id")
 
-def dedup_job(samples: DataFrame, folder: str, across_batches: bool = True) -> tuple[Job, AppendTable]:
-    """Append first occurrences to a table, which further jobs can read as a stream.
 
-    Without ``across_batches`` the job has no state, and passes on at most one copy of a sample per batch.
-    """
+def dedup_job(samples: DataFrame, folder: str) -> tuple[Job, AppendTable]:
+    """Append first occurrences to a table, which further jobs can read as a stream."""
     path = f"{folder}/tables/first_occurrences"
     table = AppendTable(samples.sparkSession, path, samples.schema.toDDL(), max_layers=None)
-    rows = samples.unionByName(reminders(samples), allowMissingColumns=True) if across_batches else samples
+    rows = samples.unionByName(reminders(samples), allowMissingColumns=True)
     return Job("first_occurrences", rows, Reshaped(first_occurrences, table), folder, mode="update"), table

@@ -39,6 +39,11 @@ def _in_every_window(minutes: DataFrame) -> DataFrame:
     return minutes.withColumn("window_start", F.explode(F.array(*starts)))
 
 
+def _minutes_sharing_a_window(fresh: DataFrame) -> DataFrame:
+    starts = (F.col("window_start") + apart * MINUTE for apart in range(1 - WINDOW_MINUTES, WINDOW_MINUTES))
+    return fresh.select(*WINDOW_KEYS).withColumn("window_start", F.explode(F.array(*starts)))
+
+
 def refreshed_windows(stored: DataFrame) -> DataFrame:
     """The statistics of every window in which one of the stored :func:`wearer_minutes` is ``fresh``."""
     return (
@@ -60,6 +65,6 @@ def sliding_stats_job(samples: DataFrame, folder: str) -> tuple[Job, KeyedTable]
     """Keep the sliding windows in a keyed table, revising those that a late sample falls in."""
     spark = samples.sparkSession
     table = KeyedTable(spark, f"{folder}/tables/sliding_stats", SLIDING_STATS, WINDOW_KEYS)
-    minutes = AppendTable(spark, f"{folder}/state/wearer_minutes", WEARER_MINUTES)
-    rollup = Rollup(wearer_minutes, minutes, refreshed_windows, table, reach=(WINDOW_MINUTES - 1) * MINUTE)
+    minutes = AppendTable(spark, f"{folder}/state/wearer_minutes", WEARER_MINUTES, cluster_by=["window_start"])
+    rollup = Rollup(wearer_minutes, minutes, refreshed_windows, table, needs=_minutes_sharing_a_window)
     return Job("sliding_stats", samples.drop("msg_id", "ts"), rollup, folder), table

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from stridewind.plans.core.sql import AREA, ARRIVAL, JUDGED_MESSAGES, MAGNITUDE, MINUTE
 from stridewind.plans.motion.sql import ACCELEROMETER, DISTINCT_COMPLETE
+from stridewind.plans.weather.sql import WEATHER_DAILY_MERGE
 
 _SAMPLES = f"(SELECT * REPLACE ({ARRIVAL} AS arrival_ts) FROM motion_samples)"
 _READINGS = f"(SELECT DISTINCT * REPLACE ({ARRIVAL} AS arrival_ts) FROM weather_readings)"
@@ -129,3 +130,24 @@ FEED_LATENESS_PROFILE = """
               UNION ALL SELECT 'weather', msg_id, epoch_us(arrival_ts) FROM weather_messages))
     GROUP BY topic, minutes_late
 """
+
+
+def _record_scores(source: str) -> str:
+    return f"""
+        SELECT *, sign * CASE kind WHEN 'wettest' THEN prec WHEN 'windiest' THEN racha ELSE tmed END AS score
+        FROM {source}, (VALUES ('warmest', 1, -50, 60), ('coldest', -1, -50, 60), ('wettest', 1, 0, 900),
+                               ('windiest', 1, 0, 120)) AS kinds(kind, sign, low, high)
+        WHERE sign * score BETWEEN low AND high
+    """
+
+
+WEATHER_RECORD_ALERTS = f"""
+    WITH records AS (
+        SELECT indicativo, kind, max(score) AS standing FROM ({_record_scores(f"({WEATHER_DAILY_MERGE})")})
+        GROUP BY ALL HAVING count(*) >= 30)
+    SELECT msg_id, kind, indicativo, arrival_ts, sign * score AS new_record,
+           sign * greatest(standing, max(score) OVER earlier) AS previous_record
+    FROM ({_record_scores(_READINGS)}) JOIN records USING (indicativo, kind)
+    WINDOW earlier AS (PARTITION BY indicativo, kind ORDER BY msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    QUALIFY score > sign * previous_record
+"""

@@ -1,7 +1,7 @@
 """Following the weather stream: current conditions, running rain and wind alerts.
 
-The stream delivers readings in ``msg_id`` order, at least once. So a reading is a redelivery exactly
-if its id is no higher than one from an earlier batch, and a single number replaces a set of all ids.
+Delivery is at least once, and a paced or partitioned topic does not keep to ``msg_id`` order. No result
+here depends on either.
 """
 
 from __future__ import annotations
@@ -11,30 +11,28 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stridewind.functions.clock import DAY, arrival_minute, utc_date
+from stridewind.functions.clock import DAY, MINUTE, arrival_minute, micros, period_start, utc_date
+from stridewind.operators.joins import lookup, stacked
 from stridewind.operators.running import running_sums
+from stridewind.operators.winners import highest_per_key
 from stridewind.sinks.base import BatchSink
-from stridewind.sinks.tables import AppendTable, KeyedTable, NewestRowTable
-from stridewind.storage import materialize
+from stridewind.sinks.tables import AlertTable, AppendTable, KeyedTable
+from stridewind.storage import materialize, materialize_measured
 from stridewind.streaming.jobs import Job
 from stridewind.streaming.patterns import upserting_job
+from stridewind.streaming.redelivery import FirstDeliveries, SeenIds
 from stridewind.streaming.rollup import Rollup
 
 CONDITIONS = ("provincia", "tmed", "prec", "racha", "hrmedia")
-RAIN_MINUTES = "provincia string, window_start timestamp, prec double, last_id bigint"
+RAIN_MINUTES = "provincia string, window_start timestamp, prec double"
 RUNNING_RAIN = "provincia string, window_start timestamp, prec_minute double, prec_today double"
+GUSTS = "indicativo string, msg_id bigint, arrival_ts timestamp, racha double"
 GUST_ALERTS = (
     "indicativo string, opened_id bigint, opened_at timestamp, closed_id bigint, closed_at timestamp, "
     "readings bigint, peak_racha double"
 )
 
 
-def _first_deliveries(readings: DataFrame, state: AppendTable) -> DataFrame:
-    """A batch's readings, once each, beyond the highest ``last_id`` that the job has stored."""
-    seen = None if state.is_new() else state.read().agg(F.max("last_id")).first()[0]
-    return (readings if seen is None else readings.where(F.col("msg_id") > seen)).distinct()
-
-
 def last_known(readings: DataFrame) -> DataFrame:
     """Each station's last non-null value of every measure, by arrival time and then topic order."""
     order = F.struct("arrival_ts", "msg_id")
@@ -65,18 +63,25 @@ def _revised_totals(stored: DataFrame) -> DataFrame:
     )
 
 
+def _rain_minutes(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("provincia", arrival_minute()).agg(F.sum(F.coalesce("prec", F.lit(0.0))).alias("prec"))
+
+
+def _whole_days(fresh: DataFrame) -> DataFrame:
+    days = fresh.select("provincia", period_start("window_start", DAY).alias("midnight")).distinct()
+    first = F.unix_micros("midnight")
+    minutes = days.select("provincia", F.explode(F.sequence(first, first + micros(DAY) - 1, F.lit(micros(MINUTE)))))
+    return minutes.select("provincia", F.timestamp_micros("col").alias("window_start"))
+
+
 def running_rain_job(readings: DataFrame, folder: str) -> tuple[Job, KeyedTable]:
     """Keep each province's rain per minute and since midnight, revising what a late reading affects."""
     spark = readings.sparkSession
-    minutes = AppendTable(spark, f"{folder}/state/rain_minutes", RAIN_MINUTES)
+    minutes = AppendTable(spark, f"{folder}/state/rain_minutes", RAIN_MINUTES, cluster_by=["window_start"])
     totals = KeyedTable(spark, f"{folder}/tables/running_rain", RUNNING_RAIN, ["provincia", "window_start"])
-
-    def summarise(batch: DataFrame) -> DataFrame:
-        measures = F.sum(F.coalesce("prec", F.lit(0.0))).alias("prec"), F.max("msg_id").alias("last_id")
-        return _first_deliveries(batch, minutes).groupBy("provincia", arrival_minute()).agg(*measures)
-
-    rows = readings.select("msg_id", "provincia", "prec", "arrival_ts")
-    return Job("running_rain", rows, Rollup(summarise, minutes, _revised_totals, totals, reach=DAY), folder), totals
+    rollup = Rollup(_rain_minutes, minutes, _revised_totals, totals, needs=_whole_days)
+    sink = FirstDeliveries(SeenIds(spark, f"{folder}/state/rain_ids"), rollup)
+    return Job("running_rain", readings.select("msg_id", "provincia", "prec", "arrival_ts"), sink, folder), totals
 
 
 def gust_episodes(readings: DataFrame, opens_at: float, closes_below: float) -> DataFrame:
@@ -107,26 +112,44 @@ def gust_episodes(readings: DataFrame, opens_at: float, closes_below: float) ->
 
 
 class GustWatch(BatchSink):
-    """Opens an alert at a strong gust and closes it at the next calm reading, in the table ``alerts``."""
+    """Opens an alert at a strong gust and closes it at the next calm reading, in the table ``alerts``.
+
+    A station's batch usually continues its last episode. If it holds a reading that others have overtaken, that
+    station's alerts are worked out again from its stored gusts.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, opens_at: float = 15.0, closes_below: float = 10.0):
         self.opens_at = opens_at
         self.closes_below = closes_below
-        self.alerts = KeyedTable(spark, f"{folder}/tables/gust_alerts", GUST_ALERTS, ["indicativo", "opened_id"])
-        self._last_episodes = NewestRowTable(
-            spark, f"{folder}/state/last_episodes", f"{GUST_ALERTS}, last_id bigint", ["indicativo"], rank="last_id"
+        self.alerts = AlertTable(spark, f"{folder}/tables/gust_alerts", GUST_ALERTS, ["indicativo", "opened_id"])
+        self._seen = SeenIds(spark, f"{folder}/state/gust_ids")
+        self._gusts = AppendTable(spark, f"{folder}/state/gusts", GUSTS, cluster_by=["indicativo", "msg_id"])
+        self._last_episodes = KeyedTable(
+            spark, f"{folder}/state/last_episodes", f"{GUST_ALERTS}, last_id bigint", ["indicativo"]
         )
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        usable = rows.where("indicativo IS NOT NULL AND racha IS NOT NULL")
-        readings = usable.selectExpr("indicativo", "msg_id", "arrival_ts", "racha", "1L AS weight")
-        readings = _first_deliveries(readings, self._last_episodes)
-        if not self._last_episodes.is_new():
-            still_open = self._last_episodes.read().where("opened_id IS NOT NULL AND closed_id IS NULL")
-            continued = still_open.join(usable.select("indicativo").distinct(), "indicativo", "semi")
-            as_readings = continued.select("indicativo", "opened_id", "opened_at", "peak_racha", "readings")
-            readings = readings.union(as_readings)
+        usable = rows.where("indicativo IS NOT NULL AND racha IS NOT NULL").select(*self._gusts.columns)
+        self._gusts.write(self._seen.first_deliveries(usable, batch_id), batch_id)
+        readings, doubtful = self._gusts.read_batch(batch_id).withColumn("weight", F.lit(1)), []
+        if not self._last_episodes.starts_with(batch_id):
+            readings, doubtful = self._with_history(readings, batch_id)
         episodes = materialize(gust_episodes(readings, self.opens_at, self.closes_below))
-        # The state goes last: a batch that is repeated after a failure must start from the old state.
-        self.alerts.write(episodes.where("opened_id IS NOT NULL"), batch_id)
-        self._last_episodes.write(episodes, batch_id)
+        alerts = episodes.where("opened_id IS NOT NULL").withColumn("withdrawn", F.lit(False))
+        void = (old.join(alerts, self.alerts.keys, "anti").withColumn("withdrawn", F.lit(True)) for old in doubtful)
+        self.alerts.write(stacked([alerts, *void]), batch_id)
+        self._last_episodes.write(highest_per_key(episodes, ["indicativo"], "last_id"), batch_id)
+
+    def _with_history(self, fresh: DataFrame, batch_id: int) -> tuple[DataFrame, list[DataFrame]]:
+        """The batch's readings after what they need of earlier ones, and any alerts that they put in doubt."""
+        first_ids = fresh.groupBy("indicativo").agg(F.min("msg_id").alias("first_id"))
+        in_order = F.col("first_id") > F.col("last_id")
+        known = self._last_episodes.read_before(batch_id).join(first_ids, "indicativo")
+        known, found = materialize_measured(known, overtaken=F.count_if(~in_order))
+        still_open = known.where(in_order).where("opened_id IS NOT NULL AND closed_id IS NULL")
+        readings = fresh.union(still_open.select("indicativo", "opened_id", "opened_at", "peak_racha", "readings"))
+        if not found["overtaken"]:
+            return readings, []
+        stations = lookup(known.where(~in_order).select("indicativo"))
+        history = self._gusts.read_before(batch_id).join(stations, "indicativo", "semi").withColumn("weight", F.lit(1))
+        return readings.union(history), [self.alerts.read_before(batch_id).join(stations, "indicativo", "semi")]

@@ -1,4 +1,4 @@
-"""Following wearers on the motion stream: newest samples, sessions, device agreement and impacts."""
+"""Following wearers on the motion stream: newest samples, sessions and device agreement."""
 
 from __future__ import annotations
 
@@ -9,15 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewind.functions.clock import MINUTE, duration
-from stridewind.operators.series import in_blocks
 from stridewind.operators.winners import highest_per_key
-from stridewind.plans.monitoring.resends import STATE_BLOCK_BITS
-from stridewind.plans.motion.samples import SAMPLE, SECOND, SERIES, with_values
+from stridewind.plans.motion.samples import SERIES, with_values
 from stridewind.sinks.base import Reshaped
-from stridewind.sinks.tables import FileTable, KeyedTable, NewestRowTable
+from stridewind.sinks.tables import FileTable, NewestRowTable
 from stridewind.streaming.closing import RECORDED_CLOCK, Clock, message_count
 from stridewind.streaming.jobs import Job
-from stridewind.streaming.patterns import closing_job, upserting_job
+from stridewind.streaming.patterns import closing_job
 
 LATEST_SAMPLES = (
     "sensor string, usid bigint, msg_id bigint, action string, ts bigint, x double, y double, z double, "
@@ -91,39 +89,3 @@ def agreement_job(
     columns = ("usid", "action", "arrival_ts")
     both = phone.selectExpr("'phone' AS device", *columns).unionByName(watch.selectExpr("'watch' AS device", *columns))
     return closing_job("device_agreement", device_agreement, with_values(both, "usid"), folder, clock)
-
-
-def _is_true_copy(sample: Column, among: str) -> Column:
-    """Whether the array holds no copy of this sample with a lower ``msg_id``."""
-    return ~F.exists(among, lambda other: (other["ts"] == sample["ts"]) & (other["msg_id"] < sample["msg_id"]))
-
-
-def impacts(
-    readings: DataFrame, threshold: float = 30.0, still_range: float = 1.0, still_samples: int = 5
-) -> DataFrame:
-    """Each sample with a ``magnitude`` above ``threshold``, and whether stillness follows as after a fall.
-
-    The aftermath runs from half a second to two seconds later. Readings are gathered per short block, so
-    on a stream a late sample revises just the impacts near it. A batch should hold each sample only once.
-    """
-    settle, watch = SECOND // 2, 2 * SECOND
-    sample, is_hit = F.struct("ts", "msg_id", "magnitude"), F.col("own") & (F.col("magnitude") > threshold)
-    aftermath = F.filter("trace", lambda later: (later["ts"] - F.col("hit.ts")).between(settle + 1, watch))
-    after_samples = F.size("after").cast("bigint")
-    is_still = (after_samples >= still_samples) & (F.array_max("after") - F.array_min("after") < still_range)
-    return (
-        in_blocks(readings, "ts", after=watch, block_bits=STATE_BLOCK_BITS)
-        .groupBy("block", *SERIES)
-        .agg(F.collect_list(sample).alias("trace"), F.collect_list(F.when(is_hit, sample)).alias("hits"))
-        .withColumn("hit", F.explode("hits"))
-        .where(_is_true_copy(F.col("hit"), "trace"))
-        .withColumn("aftermath", aftermath)
-        .withColumn("after", F.filter("aftermath", lambda later: _is_true_copy(later, "aftermath"))["magnitude"])
-        .withColumns({"after_samples": after_samples, "possible_fall": is_still})
-        .select(*SERIES, "hit.ts", "hit.magnitude", "after_samples", "possible_fall")
-    )
-
-
-def impact_job(readings: DataFrame, folder: str) -> tuple[Job, KeyedTable]:
-    """Keep one alert per impact, raised at once and revised as its aftermath comes in."""
-    return upserting_job("impact_alerts", impacts(readings), SAMPLE, folder)

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from pathlib import Path
+from unittest.mock import patch
+
+from pyspark.sql import DataFrame
+
+from stridewind.sinks.base import BatchSink
+from stridewind.storage import NewFolder
 
 
 def forget_last_commit(folder: Path) -> None:
@@ -11,3 +18,25 @@ def forget_last_commit(folder: Path) -> None:
         last = max(int(file.name) for file in commits.glob("[0-9]*"))
         (commits / str(last)).unlink()
         (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+class Outage(RuntimeError):
+    """A failure that is made up for the test."""
+
+
+def write_through_outages(sink: BatchSink, rows: DataFrame, batch_id: int, folder: Path) -> int:
+    """Deliver a batch again and again, each of its writes below ``folder`` failing once. Return how many did."""
+    commit, failed = NewFolder.commit, set()
+
+    def commit_at_second_attempt(new: NewFolder, name: str) -> None:
+        table = Path(new.path).parent
+        if table.is_relative_to(folder) and table not in failed:
+            failed.add(table)
+            raise Outage
+        commit(new, name)
+
+    with patch.object(NewFolder, "commit", commit_at_second_attempt):
+        while True:
+            with suppress(Outage):
+                sink.write(rows, batch_id)
+                return len(failed)
