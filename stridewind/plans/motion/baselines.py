@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stridewind.operators.joins import join_groups, lookup, measured_lookup, stacked
 from stridewind.operators.medians import middle_values
 from stridewind.plans.motion.samples import ACTIVITY, complete
-from stridewind.storage import materialize
+from stridewind.storage import materialize, materialize_step
 
 # The median absolute deviation of a standard normal distribution.
 _NORMAL_MAD = 0.6745
@@ -28,8 +28,7 @@ def outliers(samples: DataFrame, limit: float = 3.5) -> DataFrame:
 
     excess = F.col("magnitude") - F.col("median_magnitude")
     return (
-        complete(samples)
-        .select("msg_id", *ACTIVITY, "usid", "magnitude")
+        materialize_step(complete(samples).select("msg_id", *ACTIVITY, "usid", "magnitude"))
         .transform(with_median, F.col("magnitude"), "median_magnitude")
         .transform(with_median, F.abs(excess), "mad")
         .withColumn("score", F.try_divide(_NORMAL_MAD * excess, "mad"))

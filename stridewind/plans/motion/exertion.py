@@ -7,9 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridewind.functions.numbers import floor_divide
 from stridewind.functions.signal import pooled_mean
-from stridewind.plans.motion.frames import FRAME_LENGTH, FRAME_SAMPLES, frame_stats
-from stridewind.plans.motion.samples import SECOND, SERIES, accelerometers, sample_frames
+from stridewind.operators.series import block_window
+from stridewind.plans.motion.frames import FRAME_LENGTH, frame_stats
+from stridewind.plans.motion.samples import SECOND, SERIES, accelerometers, sample_blocks
 from stridewind.schemas import AXES
 
 # Standard gravity, in metres per second squared.
@@ -20,21 +22,28 @@ GRAVITY = 9.80665
 INTENSITIES = {"sedentary": 0.0, "light": 0.045, "moderate": 0.1, "vigorous": 0.43}
 
 
-def time_by_intensity(samples: DataFrame, intensities: Mapping[str, float] = INTENSITIES) -> DataFrame:
+def time_by_intensity(
+    samples: DataFrame, intensities: Mapping[str, float] = INTENSITIES, max_gap: int = SECOND // 2
+) -> DataFrame:
     """The seconds that each accelerometer recording spent at each level of intensity.
 
-    A frame's intensity is its mean magnitude beyond 1 g, with anything below counting as 0 (ENMO).
+    A frame's intensity is its mean magnitude beyond 1 g, with anything below counting as 0 (ENMO). Its time is
+    what its samples cover. A sample lasts until the next, or, before a gap of more than ``max_gap``, as long as
+    the one before it did. So a lone sample covers nothing.
     """
     beyond_gravity = F.greatest(F.col("magnitude") / GRAVITY - 1, F.lit(0.0))
     highest_first = sorted(intensities, key=intensities.get, reverse=True)
     intensity = F.coalesce(*(F.when(F.col("enmo") >= intensities[name], name) for name in highest_first))
+    in_order, offset = block_window(SERIES), F.col("offset")
+    gaps = F.lead(offset).over(in_order) - offset, offset - F.lag(offset).over(in_order)
     return (
-        sample_frames(accelerometers(samples), FRAME_LENGTH, "magnitude")
-        .groupBy(*SERIES, "frame_no")
-        .agg(F.count("*").alias("samples"), F.avg(beyond_gravity).alias("enmo"))
-        .where(F.col("samples") >= FRAME_SAMPLES)
+        sample_blocks(accelerometers(samples), "magnitude", before=max_gap, after=max_gap)
+        .withColumn("covered", F.coalesce(*(F.when(gap <= max_gap, gap) for gap in gaps)))
+        .where("own AND covered IS NOT NULL")
+        .groupBy(*SERIES, floor_divide("ts", FRAME_LENGTH))
+        .agg(F.sum("covered").alias("covered"), F.avg(beyond_gravity).alias("enmo"))
         .groupBy(*SERIES, intensity.alias("intensity"))
-        .agg((F.count("*") * (FRAME_LENGTH // SECOND)).alias("seconds"), F.avg("enmo").alias("mean_enmo"))
+        .agg((F.sum("covered") / SECOND).alias("seconds"), pooled_mean("covered", "enmo").alias("mean_enmo"))
     )
 
 

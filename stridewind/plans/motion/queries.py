@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridewind import storage
 from stridewind.plans.motion import baselines, exertion, frames, recordings, signals, similarity, sketches, summaries
+from stridewind.plans.motion.clocks import synchronised
 from stridewind.sources.tables import read_table
 
 
@@ -90,6 +91,14 @@ def accel_gyro_align(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.six_axis_readings(_samples(spark, data_dir))
 
 
+def device_clock_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sample on the wall clock, so that a wearer's phone and watch can be compared moment by moment.
+
+    Device time is shifted by its recording's median lag behind arrival, which transport jitter does not move.
+    """
+    return synchronised(_samples(spark, data_dir))
+
+
 def motion_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recording at exactly 10 Hz, as filters and comparisons between devices need.
 

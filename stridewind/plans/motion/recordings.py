@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridewind.operators.joins import join_groups, lookup, stacked
@@ -18,9 +18,9 @@ _LONGEST_INTERVAL = 2**63 - 1
 
 
 def _intervals(samples: DataFrame) -> DataFrame:
-    """One row per distinct sample, with the ``interval`` since the one before, null for a series' first.
+    """How many distinct ``samples`` came each ``interval`` after the one before, which is null for a series' first.
 
-    The first sample of each block also tells how many rows, repeats included, were ``received`` for it.
+    The first sample of each block also brings the number of rows, repeats included, ``received`` for that block.
     """
     by_time = Window.partitionBy("block", *SERIES).orderBy("ts")
     times = sample_blocks(samples, need_axes=False)
@@ -33,26 +33,31 @@ def _intervals(samples: DataFrame) -> DataFrame:
     between = with_neighbours(materialize(extents), SERIES, "ts", "last_ts")
     elapsed = F.coalesce(F.try_subtract("ts", "previous"), F.lit(_LONGEST_INTERVAL))
     interval = F.when(F.col("previous").isNotNull(), elapsed)
-    return stacked([within, between]).select(*SERIES, interval.alias("interval"), "received")
+    equal_intervals = stacked([within, between]).groupBy(*SERIES, interval.alias("interval"))
+    return equal_intervals.agg(F.count("*").alias("samples"), F.sum("received").alias("received"))
 
 
 def sampling_report(samples: DataFrame, pause: int = PAUSE) -> DataFrame:
     """Each series' usual sampling interval, and how many samples were repeated or lost on the way."""
     intervals = materialize(_intervals(samples))
-    medians = middle_values(intervals, SERIES, "interval").selectExpr(*SERIES, "lower AS usual")
+    medians = middle_values(intervals, SERIES, "interval", weight="samples").selectExpr(*SERIES, "lower AS usual")
     interval, usual = F.col("interval"), F.col("usual")
     is_gap = (interval <= pause) & (interval > 1.5 * usual)
     missed = F.call_function("div", 2 * interval + usual, 2 * usual) - 1
+
+    def total(condition: Column, each: Column | int = 1) -> Column:
+        return F.sum(F.when(condition, F.col("samples") * each).otherwise(0))
+
     return (
         join_groups(intervals, lookup(medians), SERIES, "left")
         .groupBy(*SERIES)
         .agg(
-            F.count("*").alias("samples"),
-            (F.sum("received") - F.count("*")).alias("repeats"),
+            F.sum("samples").alias("samples"),
+            (F.sum("received") - F.sum("samples")).alias("repeats"),
             F.max(usual).alias("median_interval"),
-            F.count_if(interval > pause).alias("pauses"),
-            F.count_if(is_gap).alias("gaps"),
-            F.sum(F.when(is_gap, missed).otherwise(0)).alias("lost_samples"),
+            total(interval > pause).alias("pauses"),
+            total(is_gap).alias("gaps"),
+            total(is_gap, missed).alias("lost_samples"),
         )
     )
 

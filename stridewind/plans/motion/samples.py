@@ -23,7 +23,7 @@ SERIES = ["sensor", "usid"]
 SAMPLE = [*SERIES, "ts"]
 ACTIVITY = ["sensor", "action"]
 
-# A block holds some 1,400 samples. One with this many rows is being flooded with copies.
+# A block holds some 1,400 samples. One with this many rows is flooded, by copies or by a faulty clock.
 _FLOODED_ROWS = 30_000
 _PROBED_SHARE = 0.001
 
@@ -64,9 +64,14 @@ def identified(samples: DataFrame, *columns: str, need_axes: bool = True) -> Dat
     return lowest_per_key(rows, SAMPLE, "msg_id").drop("msg_id") if _has_flooded_block(keyed) else rows
 
 
+def is_collapsed(rows: DataFrame) -> bool:
+    """Whether :func:`identified` found a flooded block, and so has left each sample only once."""
+    return "msg_id" not in rows.columns
+
+
 def true_copies(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Of the rows that agree in ``group`` and ``order``, the one with the lowest ``msg_id``."""
-    if "msg_id" not in rows.columns:
+    if is_collapsed(rows):
         return rows
     window = Window.partitionBy(*group).orderBy(*order, "msg_id")
     earlier = {f"_earlier_{name}": F.lag(name).over(window) for name in order}

@@ -5,11 +5,15 @@ All of it runs per block of about a minute, so one very long recording still use
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridewind.functions.numbers import floor_divide
 from stridewind.functions.signal import magnitude
 from stridewind.operators.joins import stacked
+from stridewind.operators.running import running_sums
 from stridewind.operators.series import (
     at_block_edge,
     block_window,
@@ -24,6 +28,7 @@ from stridewind.plans.motion.samples import (
     SERIES,
     accelerometers,
     identified,
+    is_collapsed,
     sample_blocks,
     true_copies,
 )
@@ -77,12 +82,35 @@ def resampled(samples: DataFrame, step: int = SECOND // 10, max_gap: int = SECON
     )
 
 
+def _sums_in_block(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: Column) -> DataFrame:
+    """:func:`running_sums` within the blocks that the rows are already partitioned by."""
+    so_far = Window.partitionBy("block", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+
+
 def body_acceleration(samples: DataFrame, reach: int = SECOND) -> DataFrame:
-    """Acceleration without gravity, which is taken to be the mean reading within ``reach`` on either side."""
-    readings = sample_blocks(accelerometers(samples), *AXES, before=reach, after=reach)
-    around = block_window(SERIES).rangeBetween(-reach, reach)
-    body = {f"body_{axis}": F.col(axis) - F.avg(axis).over(around) for axis in AXES}
-    return readings.withColumns(body).where("own").select(*SAMPLE, *body, magnitude(*body).alias("body_magnitude"))
+    """Acceleration without gravity, which is taken to be the mean reading within ``reach`` on either side.
+
+    Time is cut into cells of ``reach``. A sample's surroundings are its own cell, the next one up to the same
+    phase, and the one before from that phase on. Two running sums, up and down the phases, give that in linear
+    time, and without the rounding errors of a difference of long sums. If a block is flooded, they are spread
+    over the cluster.
+    """
+    readings, sums = identified(accelerometers(samples), *AXES), running_sums
+    if is_collapsed(readings):
+        readings = readings.withColumn("own", F.lit(True))
+    else:
+        blocks = in_blocks(readings, "ts", reach, reach)
+        readings, sums = true_copies(blocks, ["block", *SERIES], ["offset"]), _sums_in_block
+    shift, phase = F.col("shift"), F.pmod("ts", F.lit(reach))
+    places = {"cell": floor_divide("ts", reach) + shift, "up": phase, "down": -phase, "at_home": shift == 0}
+    rows = readings.withColumn("shift", F.explode(F.lit([-1, 0, 1]))).withColumns({**places, "one": F.lit(1.0)})
+    for way, counts in (("up", shift <= 0), ("down", shift >= 0)):
+        amounts = {f"{way}_{name}": F.when(counts, F.col(name)).otherwise(0.0) for name in ("one", *AXES)}
+        rows = sums(rows, [*SERIES, "cell"], [way, "at_home"], **amounts)
+    body = {f"body_{a}": F.expr(f"{a} - (up_{a} - {a} + down_{a}) / (up_one - 1 + down_one)") for a in AXES}
+    homes = rows.where("at_home AND own").withColumns(body)
+    return homes.select(*SAMPLE, *body, magnitude(*body).alias("body_magnitude"))
 
 
 def steps(samples: DataFrame, threshold: float = 11.0, min_interval: int = 3 * SECOND // 10) -> DataFrame:

@@ -214,10 +214,12 @@ ACTIVITY_INTENSITY = f"""
     SELECT sensor, usid,
            CASE WHEN enmo < 0.045 THEN 'sedentary' WHEN enmo < 0.1 THEN 'light' WHEN enmo < 0.43 THEN 'moderate'
                 ELSE 'vigorous' END AS intensity,
-           2 * count(*) AS seconds, avg(enmo) AS mean_enmo
-    FROM (SELECT sensor, usid, avg(greatest(m / 9.80665 - 1, 0)) AS enmo
-          FROM {DISTINCT_COMPLETE} WHERE {ACCELEROMETER}
-          GROUP BY sensor, usid, {_period(2_000_000_000)} HAVING count(*) >= 10)
+           sum(covered) / 1e9 AS seconds, sum(covered * enmo) / sum(covered) AS mean_enmo
+    FROM (SELECT sensor, usid, avg(greatest(m / 9.80665 - 1, 0)) AS enmo,
+                 sum(if(ahead <= 5e8, ahead, behind)) AS covered
+          FROM (SELECT *, lead(ts) OVER series - ts::HUGEINT AS ahead, ts::HUGEINT - lag(ts) OVER series AS behind
+                FROM {DISTINCT_COMPLETE} WHERE {ACCELEROMETER} {_SERIES})
+          WHERE least(ahead, behind) <= 5e8 GROUP BY sensor, usid, {_period(2_000_000_000)})
     GROUP BY ALL
 """
 
@@ -227,3 +229,17 @@ ACCELEROMETER_CALIBRATION = f"""
     FROM (SELECT *, greatest(range_x, range_y, range_z) AS widest FROM ({MOTION_FRAME_STATS}))
     WHERE {ACCELEROMETER} AND widest > 0 AND widest < 1 GROUP BY sensor, usid
 """
+
+DEVICE_CLOCK_SYNC = f"""
+    WITH kept AS (
+        SELECT *, split_part(sensor, '_', 1) AS device, {_period(1_000)} AS device_time,
+               ts::HUGEINT - lag(ts) OVER (PARTITION BY usid, device ORDER BY ts) AS gap
+        FROM {_DISTINCT} WHERE regexp_full_match(sensor, '(phone|watch)_(accel|gyro)')),
+    recorded AS (
+        SELECT *, max(if(gap <= 5000000000, NULL, ts)) OVER (PARTITION BY usid, device ORDER BY ts) AS recording_ts
+        FROM kept)
+    SELECT msg_id, sensor, usid, device, ts, recording_ts,
+           quantile_disc(epoch_us(arrival_ts) - device_time, 0.5) OVER recording AS offset_us,
+           make_timestamp(device_time + offset_us) AS synced_at
+    FROM recorded WINDOW recording AS (PARTITION BY usid, device, recording_ts)
+"""

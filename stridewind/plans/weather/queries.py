@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewind import storage
-from stridewind.plans.weather import climate, quality, stations, temperature
+from stridewind.plans.weather import climate, neighbours, quality, stations, temperature
 from stridewind.plans.weather.days import StationDayTable, station_days
 from stridewind.sources.tables import read_for_parsing, read_table
 
@@ -74,6 +74,14 @@ def province_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.usual_spellings(read_table(spark, data_dir, "weather_daily_cells"))
 
 
+def reference_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's five best neighbours for checks and repairs, as the data has no coordinates.
+
+    They are the stations of its province whose day-to-day temperature changes correlate best with its own.
+    """
+    return neighbours.best_correlated(read_station_days(spark, data_dir))
+
+
 def temperature_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean temperatures with holes of up to five days bridged by a straight line, and marked ``filled``."""
     return temperature.filled_series(read_station_days(spark, data_dir))

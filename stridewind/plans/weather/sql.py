@@ -173,3 +173,19 @@ PROVINCE_SPELLINGS = f"""
                   PARTITION BY lower(strip_accents(provincia)) ORDER BY row_count DESC, provincia) AS usual_spelling
     FROM (SELECT provincia, count(*) AS row_count FROM ({WEATHER_CLEAN_CELLS}) WHERE provincia IS NOT NULL GROUP BY 1)
 """
+
+REFERENCE_STATIONS = f"""
+    {_DAYS},
+    usable AS (SELECT * FROM days WHERE provincia IS NOT NULL AND tmed BETWEEN -50 AND 60),
+    changes AS (
+        SELECT provincia, indicativo, a.fecha, a.tmed - b.tmed AS change
+        FROM usable a JOIN usable b USING (provincia, indicativo) WHERE a.fecha = b.fecha + 1),
+    pairs AS (
+        SELECT provincia, a.indicativo, b.indicativo AS reference_code, count(*) AS shared_days,
+               corr(a.change, b.change) AS correlation
+        FROM changes a JOIN changes b USING (provincia, fecha) WHERE a.indicativo <> b.indicativo GROUP BY ALL
+        HAVING count(*) >= 30 AND least(max(a.change) - min(a.change), max(b.change) - min(b.change)) > 1e-6)
+    SELECT provincia, indicativo, (row_number() OVER best)::INTEGER AS place, reference_code, shared_days, correlation
+    FROM pairs WINDOW best AS (PARTITION BY provincia, indicativo ORDER BY round(correlation, 9) DESC, reference_code)
+    QUALIFY place <= 5
+"""

@@ -81,7 +81,7 @@ def test_payloads_and_lines_are_parsed_once(spark, recorded_dir):
 
 @pytest.mark.parametrize(
     ("transform", "map_side_step"),
-    [(signals.body_acceleration, "partial_min_by"), (frames.frame_stats, "row_number(), 1, Partial")],
+    [(recordings.frozen_stretches, "partial_min_by"), (frames.frame_stats, "row_number(), 1, Partial")],
 )
 def test_a_flood_of_copies_is_collapsed_before_the_shuffle(spark, awkward_dir, transform, map_side_step):
     samples = read_table(spark, awkward_dir, "motion_samples")
