@@ -1,7 +1,7 @@
 """Recognising the activity from two seconds of signal, with one Gaussian naive Bayes model per sensor.
 
 Fitting is a single aggregation however many frames there are. The model is a table with one row per
-sensor and activity, and is applied by a join.
+sensor and activity, and is applied without shuffling the frames.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stridewind import storage
 from stridewind.functions.numbers import floor_divide
-from stridewind.operators.joins import join_groups, lookup
+from stridewind.operators.joins import BROADCAST_BYTES, join_groups, lookup
 from stridewind.operators.running import number_rows
 from stridewind.plans.motion.frames import FRAME, FRAME_LENGTH, FRAME_SAMPLES, POSTURE_AND_SPREAD, frame_measures
 from stridewind.plans.motion.samples import ACTIVITY, SERIES
@@ -31,8 +31,9 @@ MODEL = "sensor string, action string, frames bigint, " + ", ".join(
 )
 FRAME_LABELS = "sensor string, usid bigint, frame_no bigint, samples bigint, unlabelled bigint, predicted_action string"
 
-# The sum of a frame's squared z-scores against the centres and variances that it has been joined to.
-SQUARED_DISTANCE = " + ".join(f"pow({name} - centre_{name}, 2) / var_{name}" for name in FEATURES)
+# The sum of a frame's squared z-scores against the centres and variances of a class.
+SQUARED_DISTANCE = " + ".join(f"pow({name} - class.centre_{name}, 2) / class.var_{name}" for name in FEATURES)
+_CLASS_BYTES = 320
 
 # Roughly a resting sensor's noise. It keeps logarithms and variances away from zero.
 _NOISE = 0.01
@@ -68,8 +69,8 @@ class ActivityModel:
 
     def predict(self, frames: DataFrame) -> DataFrame:
         """Add the most likely ``predicted_action``, or the commonest one for a sensor that was never seen."""
-        spread = " + ".join(f"ln(var_{name})" for name in FEATURES)
-        best = self._best_class(frames, f"{SQUARED_DISTANCE} + {spread} - 2 * ln(frames)")
+        spread = " + ".join(f"ln(class.var_{name})" for name in FEATURES)
+        best = self._best_class(frames, f"{SQUARED_DISTANCE} + {spread} - 2 * ln(class.frames)")
         return best.select(*frames.columns, F.coalesce("best.label", F.lit(self._commonest)).alias("predicted_action"))
 
     def novelty(self, frames: DataFrame) -> DataFrame:
@@ -83,12 +84,21 @@ class ActivityModel:
         return largest.action if largest else None
 
     @cached_property
-    def _lookup(self) -> DataFrame:
-        return lookup(self.classes.withColumnRenamed("action", "label"))
+    def _parts(self) -> list[DataFrame]:
+        """Each sensor's ``classes`` as one array, in as many tables as it takes for each to be broadcast."""
+        size = self.classes.agg(F.sum(F.zeroifnull(F.octet_length("action")) + _CLASS_BYTES)).first()[0] or 0
+        count = 2 * size // BROADCAST_BYTES + 1
+        parts = (self.classes.where(F.pmod(F.xxhash64(*ACTIVITY), F.lit(count)) == part) for part in range(count))
+        return [lookup(part.groupBy("sensor").agg(F.collect_list(F.struct("*")).alias("classes"))) for part in parts]
 
     def _best_class(self, frames: DataFrame, cost: str) -> DataFrame:
-        candidates = join_groups(with_features(frames), self._lookup, ["sensor"], "left")
-        return candidates.groupBy(*frames.columns).agg(F.expr(f"min(struct({cost} AS cost, label)) AS best"))
+        """Add the ``best`` label and its ``cost``, which is SQL over the frame's features and a ``class``."""
+        cheapest = F.expr(f"array_min(transform(classes, class -> struct({cost} AS cost, class.action AS label)))")
+        scored = with_features(frames).withColumn("best", F.lit(None))
+        for part in self._parts:
+            joined = join_groups(scored, part, ["sensor"], "left")
+            scored = joined.withColumn("best", F.least("best", cheapest)).drop("classes")
+        return scored
 
 
 def evaluate(predictions: DataFrame, path: str) -> float | None:

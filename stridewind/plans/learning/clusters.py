@@ -1,24 +1,26 @@
-"""Grouping frames into movement patterns without their labels, by k-means for each accelerometer."""
+"""Grouping frames into movement patterns without their labels, by k-means for each accelerometer.
+
+Every pass is one aggregation over the frames of all sensors, and only its few rows per sensor are collected.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stridewind import storage
-from stridewind.operators.joins import stacked
 from stridewind.plans.motion.frames import FRAME, POSTURE_AND_SPREAD
-from stridewind.schemas import ACCELEROMETERS
-from stridewind.session import side_by_side
+from stridewind.plans.motion.samples import accelerometers
 
 Centres = list[list[float]]
 
-_FRAMES_PER_TASK = 500_000
+# How many of a sensor's frames, chosen by a hash of their key, the first centres are found among.
+SEED_FRAMES = 1_000
+_SEED_PASSES = 20
 # A division is settled when reassigning its frames would lower the squared distances by less than this share.
 _SETTLED = 0.005
 
@@ -31,74 +33,89 @@ class _Division(NamedTuple):
     scatter: float
 
 
-def _squared_distances(centres: Centres) -> Column:
+def _squared_distances(centres: Mapping[str, Centres]) -> Column:
+    """From a frame to each centre of its sensor."""
+
     def to_centre(centre: list[float]) -> str:
         return " + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(POSTURE_AND_SPREAD, centre))
 
-    return F.expr(f"array({', '.join(map(to_centre, centres))})")
+    arrays = {sensor: F.expr(f"array({', '.join(map(to_centre, own))})") for sensor, own in centres.items()}
+    return F.coalesce(*(F.when(F.col("sensor") == sensor, array) for sensor, array in arrays.items()), F.lit([0.0]))
 
 
-def _assigned(frames: DataFrame, anchors: Centres) -> DataFrame:
+def _assigned(frames: DataFrame, anchors: Mapping[str, Centres]) -> DataFrame:
     nearest = {"cost": F.array_min("costs"), "cluster_id": F.expr("int(array_position(costs, array_min(costs)) - 1)")}
     return frames.withColumn("costs", _squared_distances(anchors)).withColumns(nearest).drop("costs")
 
 
-def _k_means(frames: DataFrame, size: int, count: int) -> Centres:
-    """A fixed partitioning and order make the seeded run repeatable."""
-    ordered = frames.repartition(size // _FRAMES_PER_TASK + 1, *FRAME).sortWithinPartitions(*FRAME)
-    vectors = ordered.select(array_to_vector(F.array(*POSTURE_AND_SPREAD)).alias("features"))
-    return [centre.tolist() for centre in KMeans(k=count, seed=1, maxIter=10, tol=0.01).fit(vectors).clusterCenters()]
-
-
-def _settled(frames: DataFrame, anchors: Centres, count: int) -> _Division:
-    """Go on until no cluster is empty and the division is settled, which k-means itself does not ensure.
-
-    Each pass is one aggregation, and only its ``count`` rows are collected.
-    """
-    previous = None
-    while True:
-        clusters = (
-            _assigned(frames, anchors)
-            .groupBy("cluster_id")
-            .agg(
-                F.array(*map(F.avg, POSTURE_AND_SPREAD)).alias("mean"),
-                (F.count("*") * sum(map(F.var_pop, POSTURE_AND_SPREAD))).alias("scatter"),
-                F.sum("cost").alias("cost"),
-                F.max(F.struct("cost", F.array(*POSTURE_AND_SPREAD).alias("vector"))).alias("farthest"),
-            )
-            .collect()
+def _rough_centres(points: np.ndarray, count: int) -> Centres:
+    """Seeded k-means++ on a small sample, which spares most of the passes over all frames."""
+    random, centres = np.random.default_rng(1), points[:1]
+
+    def costs() -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    while len(centres) < count and (weights := costs().min(axis=1)).any():
+        centres = np.vstack([centres, points[np.argmax(weights / random.exponential(size=len(points)))]])
+    for _ in range(_SEED_PASSES):
+        nearest = costs().argmin(axis=1)
+        centres = np.array([points[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
+    return centres.tolist()
+
+
+def _seeds(frames: DataFrame, count: int) -> dict[str, Centres]:
+    place = F.row_number().over(Window.partitionBy("sensor").orderBy(F.xxhash64(*FRAME), *FRAME))
+    drawn = frames.select("sensor", *POSTURE_AND_SPREAD, place.alias("place")).where(F.col("place") <= SEED_FRAMES)
+    samples = drawn.toArrow().to_pandas().sort_values("place").groupby("sensor")
+    return {sensor: _rough_centres(sample[POSTURE_AND_SPREAD].to_numpy(), count) for sensor, sample in samples}
+
+
+def cluster_summaries(frames: DataFrame, anchors: Mapping[str, Centres]) -> DataFrame:
+    """One pass: the mean, scatter, cost and farthest member of the frames that are nearest to each anchor."""
+    return (
+        _assigned(frames.where(F.col("sensor").isin(*anchors)), anchors)
+        .groupBy("sensor", "cluster_id")
+        .agg(
+            F.array(*map(F.avg, POSTURE_AND_SPREAD)).alias("mean"),
+            (F.count("*") * sum(map(F.var_pop, POSTURE_AND_SPREAD))).alias("scatter"),
+            F.sum("cost").alias("cost"),
+            F.max(F.struct("cost", F.array(*POSTURE_AND_SPREAD).alias("vector"))).alias("farthest"),
         )
-        clusters.sort()
-        if previous and sum(cluster.cost for cluster in clusters) >= (1 - _SETTLED) * previous.scatter:
-            return previous
-        anchors = [anchors[cluster.cluster_id] for cluster in clusters]
-        farthest = max(cluster.farthest for cluster in clusters)
-        if len(clusters) < count and farthest.cost > 0:
-            previous, anchors = None, [*anchors, farthest.vector]
-        else:
-            scatter = sum(cluster.scatter for cluster in clusters)
-            previous = _Division(anchors, [cluster.mean for cluster in clusters], scatter)
-            anchors = previous.means
+    )
+
+
+def _improved(clusters: list[Row], anchors: Centres, count: int) -> tuple[Centres, _Division | None]:
+    """The next anchors, and the division that they are the means of unless an empty cluster had to be refilled."""
+    used = [anchors[cluster.cluster_id] for cluster in clusters]
+    farthest = max(cluster.farthest for cluster in clusters)
+    if len(clusters) < count and farthest.cost > 0:
+        return [*used, farthest.vector], None
+    means = [cluster.mean for cluster in clusters]
+    return means, _Division(used, means, sum(cluster.scatter for cluster in clusters))
+
+
+def _settled(frames: DataFrame, count: int) -> dict[str, _Division]:
+    """Go on until no cluster is empty and every sensor's division is settled."""
+    anchors, divisions = _seeds(frames, count), {}
+    while anchors:
+        summaries = sorted(cluster_summaries(frames, anchors).collect())
+        for sensor in list(anchors):
+            clusters, previous = [row for row in summaries if row.sensor == sensor], divisions.get(sensor)
+            if previous and sum(cluster.cost for cluster in clusters) >= (1 - _SETTLED) * previous.scatter:
+                del anchors[sensor]
+            else:
+                anchors[sensor], divisions[sensor] = _improved(clusters, anchors[sensor], count)
+    return divisions
 
 
 def movement_patterns(frames: DataFrame, centres_path: str, count: int = 8) -> DataFrame:
     """Each accelerometer frame's cluster and its distance from that cluster's centre. Saves the centres."""
-    sizes = {sensor: F.count_if(F.col("sensor") == sensor) for sensor in ACCELEROMETERS}
-    frames, sizes = storage.materialize_measured(frames.select(*FRAME, *POSTURE_AND_SPREAD), **sizes)
-
-    def cluster(sensor: str) -> tuple[DataFrame, Centres]:
-        own = frames.where(F.col("sensor") == sensor)
-        if not sizes[sensor]:
-            return own.selectExpr(*FRAME, "0 AS cluster_id", "0D AS distance"), []
-        division = _settled(own, _k_means(own, sizes[sensor], count), count)
-        distance = F.sqrt(F.get(_squared_distances(division.means), "cluster_id")).alias("distance")
-        return _assigned(own, division.anchors).select(*FRAME, "cluster_id", distance), division.means
-
-    spark = frames.sparkSession
-    members, means = zip(*side_by_side(spark, *(partial(cluster, sensor) for sensor in ACCELEROMETERS)))
-    centres = [
-        (sensor, index, *mean) for sensor, found in zip(ACCELEROMETERS, means) for index, mean in enumerate(found)
-    ]
+    frames = storage.materialize(accelerometers(frames).select(*FRAME, *POSTURE_AND_SPREAD))
+    divisions = _settled(frames, count)
+    means = {sensor: division.means for sensor, division in divisions.items()}
+    centres = [(sensor, index, *mean) for sensor, own in means.items() for index, mean in enumerate(own)]
     layout = "sensor string, cluster_id int, " + ", ".join(f"{name} double" for name in POSTURE_AND_SPREAD)
-    spark.createDataFrame(centres, layout).write.parquet(centres_path)
-    return stacked(members)
+    frames.sparkSession.createDataFrame(centres, layout).write.parquet(centres_path)
+    members = _assigned(frames, {sensor: division.anchors for sensor, division in divisions.items()})
+    distance = F.sqrt(F.get(_squared_distances(means), "cluster_id"))
+    return members.select(*FRAME, "cluster_id", distance.alias("distance"))

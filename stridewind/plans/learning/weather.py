@@ -35,8 +35,6 @@ _PLAUSIBLE = {
 }
 _RIDGE = 1e-4
 _YEAR_DAYS = 365.25
-# The day of the year on which the seasonal course of temperature turns.
-_MIDWINTER = 20
 
 
 def _plausible(measure: str) -> Column:
@@ -47,9 +45,9 @@ def _features(*values: Column) -> Column:
     return F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in values)).alias("features")
 
 
-def _season(since_day: int = 0) -> Column:
-    """How far the year has turned since one of its days, as an angle."""
-    return (F.dayofyear("fecha") - since_day) * (2 * math.pi / _YEAR_DAYS)
+def _season() -> Column:
+    """How far the year has turned, as an angle."""
+    return F.dayofyear("fecha") * (2 * math.pi / _YEAR_DAYS)
 
 
 def _recent_mean(value: Column | str, days: int) -> Column:
@@ -90,13 +88,12 @@ def rain_cases(days: DataFrame) -> DataFrame:
 
 
 def temperature_cases(days: DataFrame) -> DataFrame:
-    """The change in temperature since the day before, from the season and from how far that day stood out."""
+    """The change in temperature since the day before, from how far that day stood out."""
     today = F.col("today")
     features = _features(
         *(_recent_mean("today", length) - today for length in (2, 7, 21)),
         (_plausible("tmin") + _plausible("tmax")) / 2 - today,
         F.col("province") + _recent_mean(today - F.col("province"), 21) - today,
-        F.sin(_season(_MIDWINTER)),
     )
     history = _beside_province(days, _plausible("tmed"), "tmin", "tmax")
     temperatures = _tomorrow("today").alias("tmed"), today.alias("previous_tmed")
