@@ -31,8 +31,7 @@ MODEL = "sensor string, action string, frames bigint, " + ", ".join(
 )
 FRAME_LABELS = "sensor string, usid bigint, frame_no bigint, samples bigint, unlabelled bigint, predicted_action string"
 
-# The sum of a frame's squared z-scores against the centres and variances of a class.
-SQUARED_DISTANCE = " + ".join(f"pow({name} - class.centre_{name}, 2) / class.var_{name}" for name in FEATURES)
+# About what a class takes in a broadcast, without its label.
 _CLASS_BYTES = 320
 
 # Roughly a resting sensor's noise. It keeps logarithms and variances away from zero.
@@ -44,6 +43,11 @@ def with_features(frames: DataFrame) -> DataFrame:
     return frames.withColumns({f"log_std_{axis}": F.log(F.col(f"std_{axis}") + _NOISE) for axis in AXES})
 
 
+def squared_distance(prefix: str = "") -> str:
+    """SQL for the sum of a frame's squared z-scores against the centres and variances whose names have this prefix."""
+    return " + ".join(f"pow({name} - {prefix}centre_{name}, 2) / {prefix}var_{name}" for name in FEATURES)
+
+
 def is_labelled() -> Column:
     """Whether ``action`` is neither null nor empty."""
     return F.coalesce(F.col("action") != "", F.lit(False))
@@ -70,12 +74,12 @@ class ActivityModel:
     def predict(self, frames: DataFrame) -> DataFrame:
         """Add the most likely ``predicted_action``, or the commonest one for a sensor that was never seen."""
         spread = " + ".join(f"ln(class.var_{name})" for name in FEATURES)
-        best = self._best_class(frames, f"{SQUARED_DISTANCE} + {spread} - 2 * ln(class.frames)")
+        best = self._best_class(frames, f"{squared_distance('class.')} + {spread} - 2 * ln(class.frames)")
         return best.select(*frames.columns, F.coalesce("best.label", F.lit(self._commonest)).alias("predicted_action"))
 
     def novelty(self, frames: DataFrame) -> DataFrame:
         """Add the ``nearest_action``, and as ``novelty`` the root mean square of the z-scores against it."""
-        best = self._best_class(frames, f"sqrt(({SQUARED_DISTANCE}) / {len(FEATURES)})")
+        best = self._best_class(frames, f"sqrt(({squared_distance('class.')}) / {len(FEATURES)})")
         return best.selectExpr(*frames.columns, "best.label AS nearest_action", "best.cost AS novelty")
 
     @cached_property

@@ -9,7 +9,7 @@ from stridewind import storage
 from stridewind.operators.joins import lookup
 from stridewind.operators.medians import middle_values
 from stridewind.operators.series import in_blocks, with_neighbours
-from stridewind.plans.learning.activity import FEATURES, SQUARED_DISTANCE, with_features
+from stridewind.plans.learning.activity import FEATURES, squared_distance, with_features
 from stridewind.plans.motion.frames import FRAME
 from stridewind.plans.motion.samples import ACTIVITY
 
@@ -40,7 +40,7 @@ def enrol(training: DataFrame, path: str) -> DataFrame:
 def score_claims(probes: DataFrame, templates: DataFrame, claimed: str, name: str) -> DataFrame:
     """Add how well each frame fits the wearer in column ``claimed``: minus its Mahalanobis distance."""
     joined = probes.join(templates.withColumnRenamed("usid", claimed), [*ACTIVITY, claimed])
-    return joined.selectExpr(*probes.columns, f"-sqrt({SQUARED_DISTANCE}) AS {name}")
+    return joined.selectExpr(*probes.columns, f"-sqrt({squared_distance()}) AS {name}")
 
 
 def _impostors(templates: DataFrame) -> DataFrame:
