@@ -53,6 +53,15 @@ def test_runs_of_spaces_and_unknown_characters(model, tokenized_length):
     assert UnigramCounter(model).count(pa.array(texts)).to_pylist() == list(map(tokenized_length, texts))
 
 
+def test_counts_equal_sentencepieces_own_where_its_single_precision_is_exact(model):
+    """The file is relabelled as a unigram model, and its spaces get a score that does not swamp the sums."""
+    pair_merging, unigram = b"tok_v0\x18\x02", b"tok_v0\x18\x01"
+    model = model.replace(pair_merging, unigram).replace(struct.pack("<f", -1e9), struct.pack("<f", -4e4))
+    texts = [doc.text for doc in DOCS if doc.text and len(doc.text) < 2_000]
+    expected = [len(pieces) for pieces in SentencePieceProcessor(model_proto=model).encode(texts, num_threads=1)]
+    assert UnigramCounter(model).count(pa.array(texts)).to_pylist() == expected
+
+
 @pytest.mark.parametrize("more", [{"▁": -1}, {"▁": -1, "b▁a": -3}, {}])
 def test_ties_and_fused_unknowns_follow_sentencepiece(more):
     """Every piece scores its length, so all paths tie and the rule alone decides."""
