@@ -43,6 +43,10 @@ def _window(length: timedelta) -> Column:
     return F.window("arrival_ts", duration(length))
 
 
+def _last_arrival() -> Column:
+    return F.max("arrival_ts").alias("last_arrival")
+
+
 def activity_counts(samples: DataFrame, length: timedelta = MINUTE) -> DataFrame:
     """Messages per sensor, activity and window."""
     counts = samples.groupBy("sensor", "action", _window(length)).agg(message_count(samples).alias("cnt"))
@@ -52,7 +56,8 @@ def activity_counts(samples: DataFrame, length: timedelta = MINUTE) -> DataFrame
 def wearer_counts(samples: DataFrame, length: timedelta = MINUTE) -> DataFrame:
     """Messages per sensor, activity, window and wearer."""
     groups = samples.groupBy("sensor", "action", F.col("usid").cast("bigint").alias("usid"), _window(length))
-    return groups.agg(message_count(samples).alias("cnt")).withColumn("window_start", F.col("window.start"))
+    counts = groups.agg(message_count(samples).alias("cnt"), _last_arrival())
+    return counts.withColumn("window_start", F.col("window.start"))
 
 
 def pooled_activity_counts(counts: DataFrame) -> DataFrame:
@@ -71,6 +76,7 @@ def wearer_summaries(samples: DataFrame, length: timedelta = MINUTE) -> DataFram
         samples.groupBy("sensor", "action", F.col("usid").cast("bigint").alias("usid"), _window(length))
         .agg(
             message_count(samples).alias("sample_cnt"),
+            _last_arrival(),
             F.count(magnitude()).alias("complete_cnt"),
             F.avg(magnitude()).alias("avg_magnitude"),
             F.avg(magnitude_area()).alias("sma"),
@@ -119,10 +125,10 @@ def province_measures() -> list[Column]:
 
 def province_summaries(readings: DataFrame, length: timedelta = MINUTE) -> DataFrame:
     """:func:`province_stats` with what it takes to pool several of them."""
+    counts = message_count(readings).alias("num_lecturas"), F.count("tmed").alias("tmed_cnt")
     return (
         readings.groupBy("provincia", _window(length))
-        .agg(message_count(readings).alias("num_lecturas"), F.count("tmed").alias("tmed_cnt"), *province_measures())
-        .where("num_lecturas > 0")
+        .agg(*counts, *province_measures(), _last_arrival())
         .withColumns({"window_start": F.col("window.start"), "window": iso_text(F.col("window.end"))})
         .withColumnRenamed("window", "window_end")
     )
@@ -130,7 +136,8 @@ def province_summaries(readings: DataFrame, length: timedelta = MINUTE) -> DataF
 
 def province_stats(readings: DataFrame, length: timedelta = MINUTE) -> DataFrame:
     """The weather per province and window, labelled by the window's end as ISO text."""
-    return province_summaries(readings, length).drop("window_start", "tmed_cnt")
+    summaries = province_summaries(readings, length).where("num_lecturas > 0")
+    return summaries.drop("window_start", "tmed_cnt", "last_arrival")
 
 
 def pooled_province_stats(summaries: DataFrame) -> DataFrame:

@@ -86,8 +86,8 @@ class Rollup(BatchSink):
 class ClosingRollup(BatchSink):
     """Writes each window once, when the newest ``arrival_ts`` is ``lateness`` past its end.
 
-    ``pool(summaries)`` gives a window's row for each of its ``keys``. A row that comes even later is not
-    dropped: it is copied to ``late_rows``, and its window is written again with it.
+    Summaries tell their ``last_arrival``, and ``pool(summaries)`` gives a window's row for each of its ``keys``. A
+    row that comes even later is not dropped: it is noted in ``late_rows``, and its window is written again.
     """
 
     summarise: Callable[[DataFrame], DataFrame]
@@ -101,9 +101,9 @@ class ClosingRollup(BatchSink):
     late_rows: AppendTable
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        arrival, start = F.unix_micros("arrival_ts"), F.col("window_start")
-        measured, span = storage.observed(rows, oldest=F.min(arrival), newest=F.max(arrival))
-        self.summaries.write(self.summarise(measured), batch_id)
+        arrival, start = F.unix_micros("last_arrival"), F.col("window_start")
+        summaries, span = storage.observed(self.summarise(rows), oldest=F.min(arrival), newest=F.max(arrival))
+        self.summaries.write(summaries, batch_id)
         if not span.get["count"]:
             return
         before, stored = self._closed_before(batch_id), self.summaries.read()

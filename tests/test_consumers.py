@@ -127,6 +127,20 @@ def test_a_row_beyond_the_allowed_lateness_revises_its_window(spark, tmp_path, t
     assert_rows(consumers.late_rows("province_stats").read().select("msg_id"), [(20_000,), (40_000,)])
 
 
+def test_a_batch_without_a_decodable_message_closes_nothing(spark, tmp_path, topic):
+    consumers = Consumers(spark, str(tmp_path), PUNCTUAL)
+    _send(topic, {5: "no object"})
+    JobGroup([consumers.province_stats(topic)]).finish()
+    assert consumers.read("province_stats").isEmpty()
+
+
+def test_without_a_limit_on_lateness_windows_close_at_the_end(spark, tmp_path, topic):
+    consumers = Consumers(spark, str(tmp_path), Options(final_only=True))
+    _send(topic, MOTION)
+    JobGroup([consumers.signal_stats(topic)]).finish(in_one_batch=True)
+    assert_rows(consumers.read("signal_stats"), SIGNAL_STATS)
+
+
 def test_a_row_that_a_watermark_drops_in_the_first_of_many_batches_is_reported(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "topic"), batch_bytes=1)
     short_memory = {"spark.sql.streaming.numRecentProgressUpdates": "2"}
