@@ -1,4 +1,4 @@
-"""Running NumPy code over texts inside Spark tasks, a few megabytes at a time."""
+"""Running NumPy code over texts inside Spark tasks, a megabyte at a time."""
 
 from __future__ import annotations
 
@@ -10,23 +10,36 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridewind.llm.arrays import bounds_of
+
 # Tasks carry this package's code with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
-CHUNK_BYTES = 2 * 2**20
+CHUNK_BYTES = 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TALLY_KEYS = 4_000_000
 
 # Called once in each task, to set up what the function that it returns needs for every chunk of texts.
 type Setup[Result] = Callable[[], Callable[[pa.Array], Result]]
 
 
+def _prefer_small_batches() -> None:
+    """Unless the session has its own limit, have Spark hand over texts a few chunks at a time.
+
+    A batch is held several times over outside the heap, so the default size costs each task hundreds of megabytes.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 4 * CHUNK_BYTES)
+
+
 def chunk_slices(texts: pa.Array) -> list[slice]:
     """Cut a batch into chunks of about ``CHUNK_BYTES``, between texts. Working memory follows the chunk."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
+    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // CHUNK_BYTES)) + 1
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
@@ -38,6 +51,7 @@ def per_text(setup: Setup[pa.Array], result_type: str, text: Column | str = "tex
         for texts in batches:
             yield pa.concat_arrays([function(texts[chunk]) for chunk in chunk_slices(texts)])
 
+    _prefer_small_batches()
     return F.arrow_udf(apply, result_type)(text)
 
 
@@ -47,26 +61,32 @@ def per_chunk(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (function(batch[chunk]) for batch in batches for chunk in chunk_slices(batch["text"]))
 
+    _prefer_small_batches()
     return rows.mapInArrow(apply, schema)
 
 
-def _counted(keys: list[np.ndarray]) -> pa.RecordBatch:
-    distinct, counts = np.unique(np.concatenate(keys).view(np.int64), return_counts=True)
-    return pa.record_batch({"key": distinct, "n": counts})
+def _counted(keys: np.ndarray) -> pa.RecordBatch:
+    """Count by sorting in place."""
+    keys.sort()
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = keys[1:] != keys[:-1]
+    return pa.record_batch({"key": keys[is_first], "n": np.diff(np.flatnonzero(is_first), append=len(keys))})
 
 
 def tally(docs: DataFrame, setup: Setup[np.ndarray]) -> DataFrame:
     """How often (``n``) each 64-bit ``key`` is drawn from all texts. Tasks count before they shuffle."""
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys_of, waiting = setup(), []
-        for batch in batches:
-            for chunk in chunk_slices(batch["text"]):
-                waiting.append(keys_of(batch["text"][chunk]))
-                if sum(map(len, waiting)) >= _TALLY_KEYS:
-                    yield _counted(waiting)
-                    waiting = []
-        if waiting:
-            yield _counted(waiting)
-
+        keys_of, waiting, filled = setup(), np.empty(_TALLY_KEYS, np.int64), 0
+        for texts in (batch["text"][chunk] for batch in batches for chunk in chunk_slices(batch["text"])):
+            keys = keys_of(texts).view(np.int64)
+            for part in np.array_split(keys, len(keys) // _TALLY_KEYS + 1):
+                if filled + len(part) > _TALLY_KEYS:
+                    yield _counted(waiting[:filled])
+                    filled = 0
+                waiting[filled : filled + len(part)] = part
+                filled += len(part)
+        yield _counted(waiting[:filled])
+
+    _prefer_small_batches()
     return docs.select("text").mapInArrow(apply, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
