@@ -6,8 +6,8 @@ blocks of ``2 ** block_bits`` and windows run per block. What crosses a block's
 one of two ways:
 
 * if only rows within a known distance matter, they are copied into the adjacent block;
-* otherwise each block hands its first and last item to a wider scope, and that to the whole series.
-  With the default width neither of these two windows can see more than 32,768 rows.
+* otherwise each block hands its first and last item to a wider scope, and so on up to the whole series.
+  None of these windows can see more than 32,768 rows.
 
 All windows over blocks share one partitioning, so a chain of them costs a single shuffle.
 """
@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 
 # Blocks of about 69 seconds, for positions in nanoseconds.
 BLOCK_BITS = 36
+# However densely the positions lie, a block of this width holds no more than 32,768 of them.
+NARROW_BLOCK_BITS = 15
+# A scope spans 16,384 of the next narrower ones.
+_SCOPE_BITS = 14
 # Wider scopes are numbered from here, clear of all block numbers.
 _WIDER = 2**62
 
@@ -54,7 +58,8 @@ def block_window(keys: Sequence[str]) -> WindowSpec:
 
 
 def _wider_scopes(position: str, block_bits: int) -> list[Column]:
-    return [F.shiftright(position, (block_bits + 64) // 2) + _WIDER, F.lit(_WIDER)]
+    widths = range(block_bits + _SCOPE_BITS, 64, _SCOPE_BITS)
+    return [*(F.shiftright(position, bits) + _WIDER for bits in widths), F.lit(_WIDER)]
 
 
 def _look_around(rows: DataFrame, scope: Column | str, keys: Sequence[str], position: str, value: str) -> DataFrame:
@@ -89,9 +94,9 @@ def neighbours_across_blocks(
 
     The rows are read twice. Any that are not :func:`at_block_edge` may be left out beforehand.
     """
-    edges = rows.where(at_block_edge())
+    edges, own_block = rows.where(at_block_edge()), F.shiftright(position, block_bits)
     for scope in _wider_scopes(position, block_bits):
-        edges = _look_around(edges, scope, keys, position, value)
+        edges = _look_around(edges, F.when(at_block_edge(), scope).otherwise(own_block), keys, position, value)
     return rows.where(~at_block_edge()).unionByName(edges)
 
 
@@ -119,8 +124,8 @@ def runs(
     ends a run. Returns the keys, the constant columns, each run's ``start``, ``end`` and ``length``,
     and the sum of each column in ``totals``.
 
-    Every row starts as a piece of length one. The same step then joins adjacent pieces three times:
-    within blocks, within wider scopes, and within whole series.
+    Every row starts as a piece of length one. The same step then joins adjacent pieces
+    within blocks, within ever wider scopes, and within whole series.
     """
     window = Window.partitionBy("_scope", *keys).orderBy("start")
     continues = ["_first", "_previous._last", *(f"{name} <=> _previous.{name}" for name in constant)]

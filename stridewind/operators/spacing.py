@@ -17,8 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stridewind.operators.joins import lookup, stacked
+from stridewind.operators.running import running_maximum
 from stridewind.operators.series import BLOCK_BITS
-from stridewind.storage import LoopState, materialize_measured, observed
+from stridewind.storage import LoopState, materialize_measured, materialize_step, observed
 
 
 def _may_follow(event: Column, last: Column, spacing: int) -> Column:
@@ -90,3 +92,32 @@ def spaced_events(
         .select(*keys, "taken", F.inline("events"))
         .select(*events.columns, F.array_contains("taken", F.col(position)).alias("accepted"))
     )
+
+
+def _successors(events: DataFrame, keys: Sequence[str], position: str, spacing: int) -> DataFrame:
+    """Each event with the first one that may follow it, as ``_to``: a running maximum against time."""
+    backwards = F.bitwise_not(position)
+    offers = events.select(*keys, backwards.alias("_at"), backwards.alias("_offer"), F.lit(False).alias("_asks"))
+    earliest = F.bitwise_not(F.try_add(position, F.lit(spacing))).alias("_at")
+    questions = events.select(*keys, position, earliest, F.lit(True).alias("_asks")).where("_at IS NOT NULL")
+    answered = running_maximum(stacked([offers, questions]), keys, ["_at", "_asks"], "_offer", "_to")
+    return answered.where("_asks AND _to IS NOT NULL").select(*keys, position, F.bitwise_not("_to").alias("_to"))
+
+
+def spaced_dense_events(events: DataFrame, keys: Sequence[str], position: str, spacing: int) -> DataFrame:
+    """:func:`spaced_events` where a block's events may be too many for one row.
+
+    The accepted events are the chain of successors from the first. Each pass doubles both the known part of
+    that chain and the length of the jumps along it, so no events are ever collected.
+    """
+    if spacing <= 0:
+        raise ValueError("the spacing must be positive")
+    events, event, chain_state, jump_state = materialize_step(events), [*keys, position], LoopState(), LoopState()
+    chain = events.groupBy(*keys).agg(F.min(position).alias(position))
+    jumps = jump_state.advance(_successors(events, keys, position, spacing))
+    while not jumps.isEmpty():
+        chain = chain_state.advance(chain.union(jumps.join(chain, event, "semi").select(*keys, "_to")))
+        twice = jumps.join(lookup(jumps.toDF(*keys, "_to", "_beyond")), [*keys, "_to"])
+        jumps = jump_state.advance(twice.select(*event, F.col("_beyond").alias("_to")))
+    marked = events.join(chain.withColumn("accepted", F.lit(True)), event, "left")
+    return marked.select(*events.columns, F.isnotnull("accepted").alias("accepted"))

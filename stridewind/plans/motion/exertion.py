@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from stridewind.functions.numbers import floor_divide
 from stridewind.functions.signal import pooled_mean
-from stridewind.operators.series import block_window
 from stridewind.plans.motion.frames import FRAME_LENGTH, frame_stats
-from stridewind.plans.motion.samples import SECOND, SERIES, accelerometers, sample_blocks
+from stridewind.plans.motion.samples import SECOND, SERIES, accelerometers, identified, with_adjacent
 from stridewind.schemas import AXES
 
 # Standard gravity, in metres per second squared.
@@ -34,12 +33,10 @@ def time_by_intensity(
     beyond_gravity = F.greatest(F.col("magnitude") / GRAVITY - 1, F.lit(0.0))
     highest_first = sorted(intensities, key=intensities.get, reverse=True)
     intensity = F.coalesce(*(F.when(F.col("enmo") >= intensities[name], name) for name in highest_first))
-    in_order, offset = block_window(SERIES), F.col("offset")
-    gaps = F.lead(offset).over(in_order) - offset, offset - F.lag(offset).over(in_order)
     return (
-        sample_blocks(accelerometers(samples), "magnitude", before=max_gap, after=max_gap)
-        .withColumn("covered", F.coalesce(*(F.when(gap <= max_gap, gap) for gap in gaps)))
-        .where("own AND covered IS NOT NULL")
+        with_adjacent(identified(accelerometers(samples), "magnitude"), before=max_gap, after=max_gap)
+        .withColumn("covered", F.expr("coalesce(following.ts - ts, ts - previous.ts)"))
+        .where("covered IS NOT NULL")
         .groupBy(*SERIES, floor_divide("ts", FRAME_LENGTH))
         .agg(F.sum("covered").alias("covered"), F.avg(beyond_gravity).alias("enmo"))
         .groupBy(*SERIES, intensity.alias("intensity"))

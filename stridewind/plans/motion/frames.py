@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridewind.functions.signal import magnitude, magnitude_area
-from stridewind.plans.motion.samples import SECOND, SERIES, sample_frames
+from stridewind.operators.joins import lookup
+from stridewind.plans.motion.samples import SECOND, SERIES, identified, in_frames, is_collapsed
 from stridewind.schemas import AXES
 
 FRAME = [*SERIES, "action", "frame_no"]
@@ -36,14 +37,14 @@ def frame_measures() -> list[Column]:
 
 def frame_stats(samples: DataFrame) -> DataFrame:
     """:func:`frame_measures` for each well-filled two seconds of a series and activity."""
-    readings = sample_frames(samples, FRAME_LENGTH, "action", *AXES)
+    readings = in_frames(identified(samples, "action", *AXES), FRAME_LENGTH)
     return readings.groupBy(*FRAME).agg(*frame_measures()).where(F.col("samples") >= FRAME_SAMPLES)
 
 
 def downsampled(samples: DataFrame) -> DataFrame:
     """The first, last, lowest and highest magnitude of every second: enough to plot without losing peaks."""
     return (
-        sample_frames(samples, SECOND, "magnitude")
+        in_frames(identified(samples, "magnitude"), SECOND)
         .groupBy(*SERIES, F.col("frame_no").alias("second_no"))
         .agg(
             F.count("*").alias("samples"),
@@ -65,12 +66,16 @@ def dominant_frequencies(samples: DataFrame, length: int = 4 * SECOND, min_sampl
         cosine, sine = (f"sum(swing * {wave}({2 * math.pi * frequency!r}D * seconds))" for wave in ("cos", "sin"))
         return F.expr(f"(pow({cosine}, 2) + pow({sine}, 2)) / count(*)")
 
-    frame = [*SERIES, "frame_no"]
+    frame, rows, level = [*SERIES, "frame_no"], identified(samples, "magnitude"), F.avg("magnitude")
+    readings = in_frames(rows, length)
+    if is_collapsed(rows):
+        readings = readings.join(lookup(readings.groupBy(*frame).agg(level.alias("level"))), frame)
+    else:
+        readings = readings.withColumn("level", level.over(Window.partitionBy("frame_no", *SERIES)))
     near_peak = F.transform("powers", lambda value: value >= F.col("peak_power") * (1 - 1e-9))
     return (
-        sample_frames(samples, length, "magnitude")
-        .withColumn("seconds", F.pmod("ts", F.lit(length)) / SECOND)
-        .withColumn("swing", F.col("magnitude") - F.avg("magnitude").over(Window.partitionBy("frame_no", *SERIES)))
+        readings.withColumn("seconds", F.pmod("ts", F.lit(length)) / SECOND)
+        .withColumn("swing", F.col("magnitude") - F.col("level"))
         .groupBy(*frame)
         .agg(
             F.count("*").alias("samples"),

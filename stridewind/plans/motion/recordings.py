@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from stridewind.operators.joins import join_groups, lookup, stacked
 from stridewind.operators.medians import middle_values
-from stridewind.operators.series import block_window, in_blocks, runs, with_neighbours
-from stridewind.plans.motion.samples import SAMPLE, SECOND, SERIES, sample_blocks, with_values
+from stridewind.operators.series import in_blocks, runs, with_neighbours
+from stridewind.plans.motion.samples import SAMPLE, SECOND, SERIES, identified, sample_blocks, with_adjacent, with_values
 from stridewind.schemas import AXES
 from stridewind.storage import materialize
 
@@ -23,14 +23,14 @@ def _intervals(samples: DataFrame) -> DataFrame:
     The first sample of each block also brings the number of rows, repeats included, ``received`` for that block.
     """
     by_time = Window.partitionBy("block", *SERIES).orderBy("ts")
-    times = sample_blocks(samples, need_axes=False)
+    times, bits = sample_blocks(samples, need_axes=False)
     within = times.withColumn("previous", F.lag("ts").over(by_time)).where("previous IS NOT NULL")
     extents = (
-        in_blocks(with_values(samples, *SAMPLE), "ts")
+        in_blocks(with_values(samples, *SAMPLE), "ts", block_bits=bits)
         .groupBy("block", *SERIES)
         .agg(F.min("ts").alias("ts"), F.max("ts").alias("last_ts"), F.count("*").alias("received"))
     )
-    between = with_neighbours(materialize(extents), SERIES, "ts", "last_ts")
+    between = with_neighbours(materialize(extents), SERIES, "ts", "last_ts", bits)
     elapsed = F.coalesce(F.try_subtract("ts", "previous"), F.lit(_LONGEST_INTERVAL))
     interval = F.when(F.col("previous").isNotNull(), elapsed)
     equal_intervals = stacked([within, between]).groupBy(*SERIES, interval.alias("interval"))
@@ -64,16 +64,17 @@ def sampling_report(samples: DataFrame, pause: int = PAUSE) -> DataFrame:
 
 def frozen_stretches(samples: DataFrame, min_samples: int = 5) -> DataFrame:
     """The runs of consecutive samples in which a sensor kept reporting the very same reading."""
-    readings = sample_blocks(samples, *AXES)
-    frozen = runs(readings, SERIES, "ts", constant=AXES, min_length=min_samples)
+    readings, bits = sample_blocks(samples, *AXES)
+    frozen = runs(readings, SERIES, "ts", constant=AXES, min_length=min_samples, block_bits=bits)
     return frozen.selectExpr(*SERIES, "start AS start_ts", "end AS end_ts", "length AS samples", *AXES)
 
 
 def bouts(samples: DataFrame, pause: int = PAUSE) -> DataFrame:
     """The uninterrupted stretches of one activity in each series, with their mean magnitude."""
-    kept = sample_blocks(samples, "action", "magnitude", need_axes=False)
+    kept, bits = sample_blocks(samples, "action", "magnitude", need_axes=False)
     kept = kept.withColumn("measured", F.col("magnitude").isNotNull().cast("int"))
-    return runs(kept, SERIES, "ts", constant=["action"], totals=["magnitude", "measured"], max_gap=pause).selectExpr(
+    found = runs(kept, SERIES, "ts", ["action"], totals=["magnitude", "measured"], max_gap=pause, block_bits=bits)
+    return found.selectExpr(
         *SERIES,
         "start AS start_ts",
         "end AS end_ts",
@@ -85,13 +86,8 @@ def bouts(samples: DataFrame, pause: int = PAUSE) -> DataFrame:
 
 def transitions(samples: DataFrame, pause: int = PAUSE) -> DataFrame:
     """How often, and for how many wearers, one labelled activity directly follows another."""
-    labelled = sample_blocks(samples, "action", before=pause, need_axes=False).where(F.col("action") != "")
-    in_order = block_window(SERIES)
-    changes = (
-        labelled.withColumn("from_action", F.lag("action").over(in_order))
-        .withColumn("elapsed", F.col("offset") - F.lag("offset").over(in_order))
-        .where(F.col("own") & (F.col("from_action") != F.col("action")) & (F.col("elapsed") <= pause))
-    )
+    labelled = with_adjacent(identified(samples, "action", need_axes=False), before=pause, only=F.col("action") != "")
+    changes = labelled.withColumn("from_action", F.col("previous.action")).where("from_action <> action")
     leaving = F.sum("transitions").over(Window.partitionBy("sensor", "from_action"))
     return (
         changes.groupBy("sensor", "from_action", F.col("action").alias("to_action"))

@@ -3,18 +3,21 @@
 A series is one sensor of one wearer, ordered by device time ``ts``, in nanoseconds. Transport can
 deliver a sample more than once, at times altered; the copy with the lowest ``msg_id`` is the true one.
 Copies are dropped in the same shuffle and sort that the analysis needs for its blocks or frames.
+
+Nothing limits how many rows a faulty device puts into one block. Every analysis therefore has a second plan
+for flooded input, which takes more shuffles, gives the same result, and spreads any block over the cluster.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridewind.functions.numbers import floor_divide
 from stridewind.functions.signal import magnitude
-from stridewind.operators.series import in_blocks
+from stridewind.operators.series import BLOCK_BITS, NARROW_BLOCK_BITS, block_window, in_blocks, with_neighbours
 from stridewind.operators.winners import lowest_per_key
 from stridewind.schemas import ACCELEROMETERS, AXES
 
@@ -79,15 +82,37 @@ def true_copies(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     return rows.withColumns(earlier).where(f"NOT ({is_copy})").drop("msg_id", *earlier)
 
 
-def sample_blocks(
-    samples: DataFrame, *columns: str, before: int = 0, after: int = 0, need_axes: bool = True
-) -> DataFrame:
-    """Every :func:`identified` sample once, in blocks of its series with the given margins."""
-    blocks = in_blocks(identified(samples, *columns, need_axes=need_axes), "ts", before, after)
-    return true_copies(blocks, ["block", *SERIES], ["offset" if before or after else "ts"])
+def sample_blocks(samples: DataFrame, *columns: str, need_axes: bool = True) -> tuple[DataFrame, int]:
+    """Every :func:`identified` sample once, in blocks of its series that fit a task, and their width in bits."""
+    rows = identified(samples, *columns, need_axes=need_axes)
+    bits = NARROW_BLOCK_BITS if is_collapsed(rows) else BLOCK_BITS
+    return true_copies(in_blocks(rows, "ts", block_bits=bits), ["block", *SERIES], ["ts"]), bits
+
 
+def with_adjacent(rows: DataFrame, before: int = 0, after: int = 0, only: Column | str = "true") -> DataFrame:
+    """Each :func:`identified` sample that meets ``only``, with the ``previous`` and ``following`` one that does.
 
-def sample_frames(samples: DataFrame, length: int, *columns: str) -> DataFrame:
-    """Every :func:`identified` sample once, with the ``frame_no`` of its stretch of ``length`` nanoseconds."""
-    frames = identified(samples, *columns).withColumn("frame_no", floor_divide("ts", length))
-    return true_copies(frames, ["frame_no", *SERIES], ["ts"])
+    These hold the sample's ``ts`` and values. They are null if further away than ``before`` and ``after``.
+    """
+    if not before and not after:
+        raise ValueError("give a reach to at least one side")
+    values = [name for name in rows.columns if name not in (*SERIES, "msg_id")]
+    if is_collapsed(rows):
+        blocks = in_blocks(rows.where(only).withColumn("item", F.struct(*values)), "ts", block_bits=NARROW_BLOCK_BITS)
+        found = with_neighbours(blocks, SERIES, "ts", "item", NARROW_BLOCK_BITS)
+    else:
+        blocks = true_copies(in_blocks(rows, "ts", before, after), ["block", *SERIES], ["offset"]).where(only)
+        item, in_order = F.struct(*values), block_window(SERIES)
+        around = {"previous": F.lag(item).over(in_order), "following": F.lead(item).over(in_order)}
+        found = blocks.withColumns(around).where("own")
+    return found.selectExpr(
+        *SERIES,
+        *values,
+        f"if(try_subtract(ts, previous.ts) <= {before}, previous, NULL) AS previous",
+        f"if(try_subtract(following.ts, ts) <= {after}, following, NULL) AS following",
+    )
+
+
+def in_frames(rows: DataFrame, length: int) -> DataFrame:
+    """Each :func:`identified` sample once, with the ``frame_no`` of its stretch of ``length`` nanoseconds."""
+    return true_copies(rows.withColumn("frame_no", floor_divide("ts", length)), ["frame_no", *SERIES], ["ts"])

@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from stridewind.functions.numbers import floor_divide
 from stridewind.functions.signal import magnitude
 from stridewind.operators.joins import stacked
-from stridewind.operators.running import running_sums
+from stridewind.operators.running import running_maximum, running_sums
 from stridewind.operators.series import (
+    BLOCK_BITS,
     at_block_edge,
     block_window,
     in_blocks,
     neighbours_across_blocks,
     neighbours_in_block,
 )
-from stridewind.operators.spacing import spaced_events
+from stridewind.operators.spacing import spaced_dense_events, spaced_events
 from stridewind.plans.motion.samples import (
     SAMPLE,
     SECOND,
@@ -31,10 +32,39 @@ from stridewind.plans.motion.samples import (
     is_collapsed,
     sample_blocks,
     true_copies,
+    with_adjacent,
 )
 from stridewind.schemas import AXES, SENSORS
 from stridewind.storage import materialize
 
+_DEVICE = ["device", "usid"]
+
+
+def _gyro() -> Column:
+    return F.when(F.col("sensor").endswith("gyro"), F.struct("ts", *AXES))
+
+
+def _gyros_in_block(readings: DataFrame, reach: int) -> DataFrame:
+    """Add the last ``earlier`` and the first ``later`` or simultaneous gyroscope sample, if within ``reach``."""
+    order = ["offset", "sensor"]
+    in_order = block_window(_DEVICE).orderBy(*order)
+    return (
+        true_copies(in_blocks(readings, "ts", reach, reach), ["block", *_DEVICE], order)
+        .withColumn("gyro", _gyro())
+        .withColumn("earlier", F.expr("lag(gyro) IGNORE NULLS").over(in_order))
+        .withColumn("later", F.expr("lead(gyro) IGNORE NULLS").over(in_order))
+        .where("own")
+    )
+
+
+def _gyros_in_flood(readings: DataFrame) -> DataFrame:
+    """:func:`_gyros_in_block` as two running maxima, with and against time, that are spread over the cluster."""
+    rows = readings.withColumns({"gyro": _gyro(), "backwards": F.bitwise_not("ts"), "asks": _gyro().isNull()})
+    rows = running_maximum(rows, _DEVICE, ["ts", "sensor"], "gyro", "earlier")
+    rows = rows.withColumn("soonest", F.when(~F.col("asks"), F.struct("backwards", "gyro")))
+    rows = running_maximum(rows, _DEVICE, ["backwards", "asks"], "soonest", "later")
+    return rows.withColumn("later", F.col("later.gyro"))
+
 
 def six_axis_readings(samples: DataFrame, tolerance: int = SECOND // 10) -> DataFrame:
     """Each accelerometer sample beside its device's nearest gyroscope sample; of two as near, the earlier.
@@ -42,41 +72,31 @@ def six_axis_readings(samples: DataFrame, tolerance: int = SECOND // 10) -> Data
     Both sensors are sorted into one sequence, so the match is a look to either side and not a join.
     """
     readings = identified(samples.where(F.col("sensor").isin(*SENSORS)), "action", *AXES)
-    blocks = in_blocks(readings.withColumn("device", F.substring_index("sensor", "_", 1)), "ts", tolerance, tolerance)
-    device, order = ["device", "usid"], ["offset", "sensor"]
-    in_order = block_window(device).orderBy(*order)
+    readings = readings.withColumn("device", F.substring_index("sensor", "_", 1))
+    around = _gyros_in_flood(readings) if is_collapsed(readings) else _gyros_in_block(readings, tolerance)
     partner = F.expr(
-        f"""CASE WHEN ts - earlier.ts <= least(later.ts - ts, {tolerance}) THEN earlier
-                 WHEN later.ts - ts <= {tolerance} THEN later END"""
+        f"""CASE WHEN try_subtract(ts, earlier.ts) <= least(try_subtract(later.ts, ts), {tolerance}) THEN earlier
+                 WHEN try_subtract(later.ts, ts) <= {tolerance} THEN later END"""
     )
     partner_values = (f"partner.{name} AS gyro_{name}" for name in ("ts", *AXES))
-    return (
-        true_copies(blocks, ["block", *device], order)
-        .withColumn("gyro", F.when(F.col("sensor").endswith("gyro"), F.struct("ts", *AXES)))
-        .withColumn("earlier", F.expr("lag(gyro) IGNORE NULLS").over(in_order))
-        .withColumn("later", F.expr("lead(gyro) IGNORE NULLS").over(in_order))
-        .where("own AND gyro IS NULL")
-        .withColumn("partner", partner)
-        .selectExpr(*device, "ts", "action", *AXES, *partner_values)
-    )
+    matched = around.where("gyro IS NULL").withColumn("partner", partner)
+    return matched.selectExpr(*_DEVICE, "ts", "action", *AXES, *partner_values)
 
 
 def resampled(samples: DataFrame, step: int = SECOND // 10, max_gap: int = SECOND // 2) -> DataFrame:
     """Each series at the multiples of ``step``, interpolated linearly across gaps of up to ``max_gap``."""
-    readings = sample_blocks(samples, "action", *AXES, after=max_gap)
-    in_order = block_window(SERIES)
-    gap, ahead = F.col("next_offset") - F.col("offset"), F.col("ahead")
+    readings = with_adjacent(identified(samples, "action", *AXES), after=max_gap)
+    gap, ahead = F.col("following.ts") - F.col("ts"), F.col("ahead")
     # A sample gives the grid points from itself up to the next sample, as distances from itself.
     first = F.pmod(-(F.col("ts") % step), F.lit(step))
-    last = F.when(gap <= max_gap, gap - 1).otherwise(0)
+    last = F.coalesce(gap - 1, F.lit(0))
 
     def interpolated(axis: str) -> Column:
-        here = F.col(axis)
-        return F.when(ahead == 0, here).otherwise(here + (F.col(f"next_{axis}") - here) * (ahead / gap)).alias(axis)
+        here, there = F.col(axis), F.col(f"following.{axis}")
+        return F.when(ahead == 0, here).otherwise(here + (there - here) * (ahead / gap)).alias(axis)
 
     return (
-        readings.withColumns({f"next_{name}": F.lead(name).over(in_order) for name in ("offset", *AXES)})
-        .where(F.col("own") & (first <= last))
+        readings.where(first <= last)
         .withColumn("ahead", F.explode(F.sequence(first, last, F.lit(step))))
         .select(*SERIES, (F.col("ts") + ahead).alias("grid_ts"), "action", *map(interpolated, AXES))
     )
@@ -119,7 +139,8 @@ def steps(samples: DataFrame, threshold: float = 11.0, min_interval: int = 3 * S
     A peak is a local maximum of magnitude above ``threshold``. It is a step unless it comes less than
     ``min_interval`` after the last step.
     """
-    readings = sample_blocks(accelerometers(samples), "action", "magnitude")
+    readings, bits = sample_blocks(accelerometers(samples), "action", "magnitude")
+    spaced = spaced_events if bits == BLOCK_BITS else spaced_dense_events
     level = F.col("magnitude")
     is_peak = (level > threshold) & (level > F.col("previous")) & (level >= F.col("following"))
     # Peaks and the edges of blocks keep a row of their own. All other samples are only counted.
@@ -130,9 +151,9 @@ def steps(samples: DataFrame, threshold: float = 11.0, min_interval: int = 3 * S
         .agg(F.count("*").alias("samples"))
     )
     singles = tallies.where("single IS NOT NULL").select(*SERIES, "action", "single.*")
-    peaks = neighbours_across_blocks(singles, SERIES, "ts", "magnitude").where(is_peak).select(*SAMPLE, "action")
+    peaks = neighbours_across_blocks(singles, SERIES, "ts", "magnitude", bits).where(is_peak).select(*SAMPLE, "action")
     return (
-        stacked([tallies, spaced_events(peaks, SERIES, "ts", min_interval)])
+        stacked([tallies, spaced(peaks, SERIES, "ts", min_interval)])
         .groupBy(*SERIES, "action")
         .agg(
             F.sum("samples").alias("samples"),

@@ -19,7 +19,7 @@ from stridewind.operators.medians import middle_values
 from stridewind.operators.nearest import nearest_neighbours
 from stridewind.operators.running import number_rows, running_maximum, running_sums
 from stridewind.operators.series import block_window, in_blocks, runs, with_neighbours
-from stridewind.operators.spacing import spaced_events
+from stridewind.operators.spacing import spaced_dense_events, spaced_events
 from stridewind.operators.two_way import unit_offsets
 from tests.comparing import assert_rows, least_squares_offsets, physical_plan, rows_of
 
@@ -92,6 +92,7 @@ def test_spacing_follows_the_sequential_rule(spark, series):
             expected.append((key, at, last == at))
     rows = spark.createDataFrame([row[:2] for row in expected], "key string, at bigint")
     assert_rows(spaced_events(rows, ["key"], "at", spacing=5, block_bits=4), expected)
+    assert_rows(spaced_dense_events(rows, ["key"], "at", spacing=5), expected)
 
 
 def test_numbers_sums_and_maxima_carry_across_slices(spark):
