@@ -8,12 +8,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_scratch_path: ContextVar[str | None] = ContextVar("scratch_path", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -116,9 +120,30 @@ def shared_folder(spark: SparkSession) -> str:
     return (folder or context.getCheckpointDir()).rstrip("/")
 
 
+def _working_folder(spark: SparkSession) -> str:
+    return _scratch_path.get() or f"{shared_folder(spark)}/stridewind"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Put the intermediate tables that this thread writes into a new folder, and remove that afterwards.
+
+    A result that is built on them must be written elsewhere before the block ends.
+    """
+    folder = NewFolder(spark, _working_folder(spark))
+    make_folder(spark, folder.path)
+    folder.commit(f"scratch-{uuid.uuid4().hex}")
+    outer = _scratch_path.set(folder.path)
+    try:
+        yield
+    finally:
+        _scratch_path.reset(outer)
+        folder.remove()
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for everything that one run writes."""
-    return f"{shared_folder(spark)}/stridewind/{label}-{uuid.uuid4().hex}"
+    return f"{_working_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -170,7 +195,7 @@ class LoopState:
     def advance(self, rows: DataFrame) -> DataFrame:
         """Write the next state and read it back. The state before it can then no longer be read."""
         spark = rows.sparkSession
-        folder = NewFolder(spark, f"{shared_folder(spark)}/stridewind")
+        folder = NewFolder(spark, _working_folder(spark))
         rows.write.parquet(folder.path)
         folder.commit(f"step-{uuid.uuid4().hex}")
         if self._latest:
