@@ -4,11 +4,16 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 tables. All but the last return the columns that they were given. Their results are written to the shared
 folder in between, so a lost executor repeats work of one stage at most.
 
+``python corpus_pipeline.py TABLES WORK`` writes them to ``WORK``. Given the same folder again, it carries on after
+the last finished stage.
+
 Every stage takes nulls in any column, texts of any length, repeated rows, extra columns and empty tables.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +23,9 @@ from stridewind.llm.near_duplicates import drop_near_duplicates
 from stridewind.llm.pii import redact_pii
 from stridewind.llm.quality import drop_low_quality
 from stridewind.llm.queries import SOURCE_RECIPE, read_corpus_table
-from stridewind.storage import run_folder, save
+from stridewind.llm.stages import run_stages
+from stridewind.session import build_session
+from stridewind.storage import run_folder, without_wildcards
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -59,9 +66,26 @@ STAGES = [
 ]
 
 
+def run_in(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Apply to the folder's ``documents`` the stages whose results ``work_dir`` does not hold yet."""
+    return run_stages(read_corpus_table(spark, sf_dir, "documents"), sf_dir, STAGES, work_dir)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), run_folder(spark, "corpus")
-    for name, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+    return run_in(spark, sf_dir, run_folder(spark, "corpus"))
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage gave."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("work", help="the folder that gets one table for each stage")
+    given, spark = parser.parse_args(arguments), SparkSession.getActiveSession() or build_session()
+    run_in(spark, given.tables, given.work)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(without_wildcards(f"{given.work}/{name}")).count())
+
+
+if __name__ == "__main__":
+    main()
