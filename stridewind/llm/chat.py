@@ -55,10 +55,11 @@ def _transcripts(turns: DataFrame) -> DataFrame:
     return turns.groupBy("conv_id").agg(F.transform(ordered, escaped).alias("turns"))
 
 
-def _stripes(transcripts: DataFrame) -> DataFrame:
-    """Rows that each stand for the examples ending in some turns after ``skipped``.
+def _stripes(transcripts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that each stand for the examples ending in some turns after ``skipped``, of short and long conversations.
 
-    Examples grow with the square of a conversation's length, so a long one is dealt over many tasks.
+    Examples grow with the square of a conversation's length, so a long one is dealt over many tasks. A short one
+    stays where its turns were gathered.
     """
     sized = transcripts.withColumn("total", F.size("turns"))
     starts = F.explode(F.sequence(F.lit(0), F.col("total") - 1, F.lit(_STRIPE_TURNS)))
@@ -66,22 +67,12 @@ def _stripes(transcripts: DataFrame) -> DataFrame:
     long = long.withColumn("turns", F.slice("turns", 1, F.col("skipped") + _STRIPE_TURNS))
     tasks = transcripts.sparkSession.sparkContext.defaultParallelism
     short = sized.where(F.col("total") <= _STRIPE_TURNS).withColumn("skipped", F.lit(0))
-    return short.union(long.repartition(tasks, "conv_id", "skipped"))
+    return short, long.repartition(tasks, "conv_id", "skipped")
 
 
-def expand_conversations(turns: DataFrame) -> DataFrame:
-    """Examples from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
-
-    An example has its ``conv_id``, ``n_turns`` and ``text``, and the loss mask from ``loss_start`` up to ``loss_end``
-    in code points. A conversation that does not end in a reply gets one more example, which is not
-    ``trainable`` and has an empty mask. So the example marked ``is_last`` always holds every turn.
-
-    A null role or text is empty, and long texts stay whole. Rows are ordered by turn, null last, and ties by
-    role and then text. Repeated rows are repeated turns, and the rows without a ``conv_id`` are one conversation.
-    No rows give no rows, and other columns are ignored.
-    """
+def _examples(stripes: DataFrame) -> DataFrame:
     ends = F.explode(F.sequence(F.col("skipped") + 1, F.size("turns")))
-    prefixes = _stripes(_transcripts(turns)).withColumn("n_turns", ends)
+    prefixes = stripes.withColumn("n_turns", ends)
     target = F.element_at("turns", F.col("n_turns"))
     trainable, is_last = target["role"] == ASSISTANT, F.col("n_turns") == F.col("total")
     examples = prefixes.where(trainable | is_last).select(
@@ -96,6 +87,21 @@ def expand_conversations(turns: DataFrame) -> DataFrame:
     return examples.withColumns({"loss_start": end - F.col("reply_chars"), "loss_end": end}).drop("reply_chars")
 
 
+def expand_conversations(turns: DataFrame) -> DataFrame:
+    """Examples from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    An example has its ``conv_id``, ``n_turns`` and ``text``, and the loss mask from ``loss_start`` up to ``loss_end``
+    in code points. A conversation that does not end in a reply gets one more example, which is not
+    ``trainable`` and has an empty mask. So the example marked ``is_last`` always holds every turn.
+
+    A null role or text is empty, and long texts stay whole. Rows are ordered by turn, null last, and ties by
+    role and then text. Repeated rows are repeated turns, and the rows without a ``conv_id`` are one conversation.
+    No rows give no rows, and other columns are ignored.
+    """
+    short, long = map(_examples, _stripes(_transcripts(turns)))
+    return short.union(long)
+
+
 def audit_examples(examples: DataFrame) -> DataFrame:
     """Read formatted examples back, and give per conversation the digests of its turns and of its masked text."""
     masked = unescape(F.substr("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
@@ -116,3 +122,9 @@ def audit_examples(examples: DataFrame) -> DataFrame:
         F.sum("chars").alias("formatted_chars"),
         F.count("*").alias("n_examples"),
     )
+
+
+def audit_conversations(turns: DataFrame) -> DataFrame:
+    """:func:`audit_examples` of :func:`expand_conversations`, with only long conversations' replies shuffled again."""
+    short, long = map(_examples, _stripes(_transcripts(turns)))
+    return audit_examples(short).union(audit_examples(long))
