@@ -18,6 +18,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         # Hundreds of tiny jobs finish sooner without the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Some tests lose shuffle output on purpose, many times over.
+        "spark.stage.maxConsecutiveAttempts": "1000",
         # The data span this zone's change to summer time, on which no result may depend.
         "spark.sql.session.timeZone": "Europe/Madrid",
     }
