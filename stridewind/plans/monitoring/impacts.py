@@ -7,7 +7,7 @@ it touches, and does not read that table at all if there are none.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridewind.operators.joins import lookup, measured_lookup
@@ -23,11 +23,30 @@ IMPACT_ALERTS = f"{_SAMPLE_KEY}, magnitude double, after_samples bigint, possibl
 
 # An impact's aftermath begins when the wearer has had time to settle.
 SETTLE, WATCH = SECOND // 2, 2 * SECOND
-# Blocks of about four seconds, so that an impact meets few samples beyond its aftermath.
+# Blocks of about four seconds, so that few samples beyond an impact's aftermath are read.
 _BLOCK_BITS = 32
 _BLOCK = [*SERIES, "block"]
 
 
+def _with_aftermath(samples: DataFrame) -> DataFrame:
+    """The samples marked ``is_hit``, with the number (``after_samples``) and ``span`` of their aftermath's magnitudes.
+
+    Time is cut into cells as long as an aftermath, which is then the tail of one cell and the head of the next.
+    Two running aggregates give those, so hits are never paired with samples.
+    """
+    length = WATCH - SETTLE
+    roles = f"""stack(3,
+        offset, false, magnitude, NULL,
+        offset - {length}, false, NULL, magnitude,
+        offset + {SETTLE + 1}, true, NULL, NULL) AS (place, asks, tail, head)"""
+    rows = samples.selectExpr("*", roles).where("place >= 0 AND (is_hit OR NOT asks)")
+    cell = Window.partitionBy(*_BLOCK, "cell").rowsBetween(Window.unboundedPreceding, 0)
+    parts = {"head": cell.orderBy("place", F.desc("asks")), "tail": cell.orderBy(F.desc("place"), "asks")}
+    counts, highs, lows = ([of(part).over(so_far) for part, so_far in parts.items()] for of in (F.count, F.max, F.min))
+    measures = {"after_samples": sum(counts), "span": F.greatest(*highs) - F.least(*lows)}
+    return rows.withColumn("cell", F.expr(f"place div {length}")).withColumns(measures).where("asks")
+
+
 class ImpactWatch(BatchSink):
     """Keeps one row in ``alerts`` for each accelerometer sample with a magnitude above ``threshold``.
 
@@ -62,17 +81,11 @@ class ImpactWatch(BatchSink):
         blocks, wearers = measured_lookup(hits.select(*_BLOCK).distinct(), first=F.min("usid"), last=F.max("usid"))
         stored = self._samples.read().where(F.col("usid").between(wearers["first"], wearers["last"]))
         near = in_blocks(stored, "ts", after=WATCH, block_bits=_BLOCK_BITS).join(blocks, _BLOCK, "semi")
-        return lowest_per_key(near.select(*_BLOCK, "ts", "msg_id", "magnitude"), [*_BLOCK, "ts"], "msg_id")
+        return lowest_per_key(near.select(*_BLOCK, "ts", "offset", "msg_id", "magnitude"), [*_BLOCK, "ts"], "msg_id")
 
     def _judged(self, hits: DataFrame) -> DataFrame:
         """A hit is withdrawn if its true copy, which may come later, is no impact."""
-        elapsed = F.try_subtract("later_ts", "ts")
-        after, own = F.when(elapsed > SETTLE, F.col("magnitude")), F.when(elapsed == 0, F.col("magnitude"))
-        is_still = (F.count(after) >= self.still_samples) & (F.max(after) - F.min(after) < self.still_range)
-        return (
-            hits.join(self._samples_near(hits).withColumnRenamed("ts", "later_ts"), _BLOCK)
-            .where(elapsed.between(0, WATCH))
-            .groupBy(*SAMPLE)
-            .agg(F.max(own).alias("magnitude"), F.count(after).alias("after_samples"), is_still.alias("possible_fall"))
-            .withColumn("withdrawn", F.col("magnitude") <= self.threshold)
-        )
+        marked = self._samples_near(hits).join(hits.withColumn("is_hit", F.lit(True)), [*_BLOCK, "ts"], "left")
+        is_still = (F.col("after_samples") >= self.still_samples) & (F.col("span") < self.still_range)
+        verdicts = is_still.alias("possible_fall"), (F.col("magnitude") <= self.threshold).alias("withdrawn")
+        return _with_aftermath(marked).select(*SAMPLE, "magnitude", "after_samples", *verdicts)

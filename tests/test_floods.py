@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from stridewind.plans.monitoring.impacts import ImpactWatch
 from stridewind.plans.motion import exertion, frames, recordings, samples, signals
 from stridewind.sources.tables import read_table
 from tests.comparing import assert_rows, rows_of
@@ -43,3 +44,16 @@ def test_distinct_times_within_one_block_are_spread_over_tasks(spark, interval):
     tasks = rows_of(found.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), linked))
     assert sum(task[1] for task in tasks) == count and sum(task[2] for task in tasks) == count - 2
     assert max(task[1] for task in tasks) < count / 2
+
+
+def test_a_flood_of_impacts_is_judged_without_pairing_them(spark, tmp_path):
+    """At 50,000 samples a second, all of them impacts, an aftermath is the samples 25,001 to 100,000 places later."""
+    count, jolt, interval = 250_000, 220_000, 20_000
+    columns = "id AS msg_id", "'watch_accel' AS sensor", "1L AS usid", f"id * {interval} AS ts", "0D AS x", "0D AS y"
+    watch = ImpactWatch(spark, str(tmp_path))
+    watch.write(spark.range(count).selectExpr(*columns, f"if(id = {jolt}, 50D, 40D) AS z"), 0)
+    place = F.col("ts") / interval
+    following = F.greatest(F.least(place + 100_000, F.lit(count - 1)) - place - 25_000, F.lit(0))
+    is_still = (following >= 5) & ~F.lit(jolt).between(place + 25_001, place + 100_000)
+    right = (F.col("after_samples") == following) & (F.col("possible_fall") == is_still)
+    assert_rows(watch.alerts.read().agg(F.count("*"), F.count_if(right)), [(count, count)])
