@@ -1,4 +1,4 @@
-"""Row numbers, running sums and running maxima over groups that are too large for one task.
+"""Row numbers, running sums, maxima and extents over groups that are too large for one task.
 
 The rows are range-partitioned into slices of even size, so a hot group spreads over many of them.
 Each slice works on its own rows, and then takes in what its group gathered in the earlier slices.
@@ -61,3 +61,19 @@ def running_maximum(
     sliced = _sliced(rows, keys, order, F.max(F.max(value)).over(_earlier_slices(keys)).alias("_carried"))
     so_far = _slice_so_far(keys).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     return sliced.select(*rows.columns, F.greatest("_carried", F.max(value).over(so_far)).alias(name))
+
+
+def running_extent(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Replace ``value`` by the ``count``, ``min`` and ``max`` of the group's non-null values up to this row's."""
+    earlier, so_far = _earlier_slices(keys), _slice_so_far(keys)
+    carried = (
+        _carried_sum(F.isnotnull(value).cast("int"), keys).alias("_count"),
+        F.min(F.min(value)).over(earlier).alias("_min"),
+        F.max(F.max(value)).over(earlier).alias("_max"),
+    )
+    extent = F.struct(
+        (F.col("_count") + F.count(value).over(so_far)).alias("count"),
+        F.least("_min", F.min(value).over(so_far)).alias("min"),
+        F.greatest("_max", F.max(value).over(so_far)).alias("max"),
+    )
+    return _sliced(rows, keys, order, *carried).withColumn(value, extent).select(*rows.columns)

@@ -7,10 +7,13 @@ it touches, and does not read that table at all if there are none.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridewind.operators.joins import lookup, measured_lookup
+from stridewind.operators.running import running_extent
 from stridewind.operators.series import in_blocks
 from stridewind.operators.winners import lowest_per_key
 from stridewind.plans.motion.samples import SAMPLE, SECOND, SERIES, accelerometers, complete, with_values
@@ -26,13 +29,23 @@ SETTLE, WATCH = SECOND // 2, 2 * SECOND
 # Blocks of about four seconds, so that few samples beyond an impact's aftermath are read.
 _BLOCK_BITS = 32
 _BLOCK = [*SERIES, "block"]
+# A block with its margin holds some 130 samples. One with more than this is not left to one task.
+_FLOODED_SAMPLES = 30_000
+
+
+def _extent_in_task(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """:func:`running_extent` for groups that each fit a task."""
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    measures = (F.call_function(name, F.col(value)).over(so_far).alias(name) for name in ("count", "min", "max"))
+    return rows.withColumn(value, F.struct(*measures))
 
 
 def _with_aftermath(samples: DataFrame) -> DataFrame:
     """The samples marked ``is_hit``, with the number (``after_samples``) and ``span`` of their aftermath's magnitudes.
 
     Time is cut into cells as long as an aftermath, which is then the tail of one cell and the head of the next.
-    Two running aggregates give those, so hits are never paired with samples.
+    Two running aggregates give those, so hits are never paired with samples. If a block is flooded, they are
+    spread over the cluster, with the same result.
     """
     length = WATCH - SETTLE
     roles = f"""stack(3,
@@ -40,11 +53,13 @@ def _with_aftermath(samples: DataFrame) -> DataFrame:
         offset - {length}, false, NULL, magnitude,
         offset + {SETTLE + 1}, true, NULL, NULL) AS (place, asks, tail, head)"""
     rows = samples.selectExpr("*", roles).where("place >= 0 AND (is_hit OR NOT asks)")
-    cell = Window.partitionBy(*_BLOCK, "cell").rowsBetween(Window.unboundedPreceding, 0)
-    parts = {"head": cell.orderBy("place", F.desc("asks")), "tail": cell.orderBy(F.desc("place"), "asks")}
-    counts, highs, lows = ([of(part).over(so_far) for part, so_far in parts.items()] for of in (F.count, F.max, F.min))
-    measures = {"after_samples": sum(counts), "span": F.greatest(*highs) - F.least(*lows)}
-    return rows.withColumn("cell", F.expr(f"place div {length}")).withColumns(measures).where("asks")
+    rows = rows.selectExpr("*", f"place div {length} AS cell", "-place AS backwards", "NOT asks AS answers")
+    flooded = samples.groupBy(*_BLOCK).count().where(F.col("count") > _FLOODED_SAMPLES)
+    extent = _extent_in_task if flooded.isEmpty() else running_extent
+    for part, order in (("head", ["place", "answers"]), ("tail", ["backwards", "asks"])):
+        rows = extent(rows, [*_BLOCK, "cell"], order, part)
+    span = "greatest(head.max, tail.max) - least(head.min, tail.min) AS span"
+    return rows.where("asks").selectExpr(*samples.columns, "head.count + tail.count AS after_samples", span)
 
 
 class ImpactWatch(BatchSink):
@@ -88,4 +103,4 @@ class ImpactWatch(BatchSink):
         marked = self._samples_near(hits).join(hits.withColumn("is_hit", F.lit(True)), [*_BLOCK, "ts"], "left")
         is_still = (F.col("after_samples") >= self.still_samples) & (F.col("span") < self.still_range)
         verdicts = is_still.alias("possible_fall"), (F.col("magnitude") <= self.threshold).alias("withdrawn")
-        return _with_aftermath(marked).select(*SAMPLE, "magnitude", "after_samples", *verdicts)
+        return _with_aftermath(materialize(marked)).select(*SAMPLE, "magnitude", "after_samples", *verdicts)

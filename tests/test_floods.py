@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from stridewind.plans.monitoring import impacts, sql
 from stridewind.plans.monitoring.impacts import ImpactWatch
 from stridewind.plans.motion import exertion, frames, recordings, samples, signals
 from stridewind.sources.tables import read_table
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 ANALYSES = [
     exertion.time_by_intensity,
@@ -57,3 +58,21 @@ def test_a_flood_of_impacts_is_judged_without_pairing_them(spark, tmp_path):
     is_still = (following >= 5) & ~F.lit(jolt).between(place + 25_001, place + 100_000)
     right = (F.col("after_samples") == following) & (F.col("possible_fall") == is_still)
     assert_rows(watch.alerts.read().agg(F.count("*"), F.count_if(right)), [(count, count)])
+
+
+def test_the_aftermaths_of_one_block_are_spread_over_tasks(spark):
+    count, session = 100_000, spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    block = "'watch_accel' AS sensor", "1L AS usid", "0L AS block"
+    dense = session.range(count).selectExpr(*block, "id AS ts", "id AS offset", "40D AS magnitude", "true AS is_hit")
+    loads = dict(rows_of(impacts._with_aftermath(dense).groupBy(F.spark_partition_id()).agg(F.count("after_samples"))))
+    assert sum(loads.values()) == count and max(loads.values()) < count / 2
+
+
+def test_the_impact_plan_for_floods_gives_the_usual_alerts(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(impacts, "_FLOODED_SAMPLES", 0)
+    watch = ImpactWatch(spark, str(tmp_path))
+    watch.write(read_table(spark, data_dir, "motion_samples"), 0)
+    assert not watch.alerts.read().isEmpty()
+    assert_matches_sql(watch.alerts.read(), sql.IMPACT_ALERTS, data_dir)
