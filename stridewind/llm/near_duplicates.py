@@ -25,6 +25,7 @@ from stridewind.operators.joins import lookup
 from stridewind.storage import materialize_step
 
 _DIGEST = ["digest_high", "digest_low"]
+_PAIRS_PER_SALT = 1024
 
 
 @dataclass(frozen=True)
@@ -58,15 +59,29 @@ def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(lookup(ids.select("doc_id").distinct()), "doc_id", "left_semi")
 
 
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add each pair's ``low_set`` and ``high_set``.
+
+    The original of many variants is in a pair with each. Those pairs are dealt over salts, and its set is copied.
+    """
+    ends = _ends(pairs).groupBy("doc_id").agg(F.ceil(F.count("*") / _PAIRS_PER_SALT).alias("salts"))
+    hubs = lookup(ends.where("salts > 1"))
+    copies = sets.join(lookup(ends), "doc_id").withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    for end, other in (("low", "high"), ("high", "low")):
+        salt = F.zeroifnull(F.pmod(F.xxhash64(other), F.col("salts")))
+        pairs = pairs.join(hubs.toDF(end, "salts"), end, "left").withColumn(f"{end}_salt", salt).drop("salts")
+    for end in ("low", "high"):
+        named = copies.selectExpr(f"doc_id AS {end}", f"salt AS {end}_salt", f"shingles AS {end}_set")
+        pairs = pairs.join(named, [end, f"{end}_salt"])
+    return pairs
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    pairs = materialize_step(pairs.distinct())
-    needed = _only(sets, _ends(pairs))
-    for end in ("low", "high"):
-        pairs = pairs.join(needed.selectExpr(f"doc_id AS {end}", f"shingles AS {end}_set"), end)
+    compared = _with_sets(materialize_step(pairs.distinct()), sets)
     overlap = F.size(F.array_intersect("low_set", "high_set"))
     similar = enough_overlap(overlap, F.size("low_set"), F.size("high_set"), percent)
-    return materialize_step(pairs.where(similar).select("low", "high"))
+    return materialize_step(compared.where(similar).select("low", "high"))
 
 
 def _with_component(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:

@@ -1,8 +1,12 @@
-"""An exact search for similar sets in different components, by the prefix and position filters.
+"""An exact search for similar sets in different components, by the prefix, position and bitmap filters.
 
 Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (2008). With shingles
 ordered from rare to common, two sets can overlap in no more than what remains of either from the first
 shingle that they share. A shared passage comes last in that order, and so pairs nothing by itself.
+
+Variants of one template pass those filters, even if no two of them are similar. They are told apart inside
+the join, by bitmaps (Sandes, Teodoro and Melo, "Bitmap Filter", 2020), so their pairs are never written.
+No filter can lose a similar pair.
 """
 
 from __future__ import annotations
@@ -13,30 +17,30 @@ from pyspark.sql import functions as F
 from stridewind.operators.joins import lookup
 from stridewind.storage import materialize_step
 
+TILE_SETS = 1024
+_BITMAP = [f"bits_{word}" for word in range(32)]
+
 
 def enough_overlap(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
     """Whether sets of these sizes with this overlap have a Jaccard similarity of at least ``percent``."""
     return 100 * overlap.cast("long") >= percent * (size.cast("long") + other_size - overlap)
 
 
-def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+def _exploded(sets: DataFrame) -> DataFrame:
+    sized = sets.select("row", "doc_id", "component", F.size("shingles").cast("long").alias("size"), "shingles")
+    return materialize_step(sized.withColumn("shingle", F.explode("shingles")).drop("shingles"))
+
+
+def _prefixes(shingles: DataFrame, percent: int) -> DataFrame:
     """The shingles that can be the first one that a set shares with a similar set."""
-    size = F.size("shingles").cast("long").alias("size")
-    shingles = sets.select("row", "doc_id", "component", size, "shingles").withColumn("shingle", F.explode("shingles"))
-    shingles = materialize_step(shingles.drop("shingles"))
     shared = lookup(shingles.groupBy("shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("row").orderBy(F.desc("count"), "shingle")
     ranked = shingles.join(shared, "shingle").withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
-    return materialize_step(ranked.where(100 * F.col("remaining") >= percent * F.col("size")).drop("row", "count"))
+    return materialize_step(ranked.where(100 * F.col("remaining") >= percent * F.col("size")).drop("count"))
 
 
-def pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``low`` and ``high`` that include all similar sets of different components.
-
-    ``sets`` has a unique ``row``, ``doc_id``, ``component`` and ``shingles``. Under each shingle, the members of
-    its largest component are not paired with each other, so a large group of near copies costs no pairs.
-    """
-    prefixes = _prefixes(sets, percent)
+def _hopeful(prefixes: DataFrame, percent: int) -> DataFrame:
+    """The prefix rows that could lead to another component. An ``outsider`` is not of its shingle's largest."""
     groups = prefixes.groupBy("shingle", "component").agg(F.count("*").alias("members"), F.min("size").alias("size"))
     contested = groups.groupBy("shingle").agg(
         F.count("*").alias("components"),
@@ -46,11 +50,49 @@ def pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
     hopeful = prefixes.join(lookup(contested.where("components > 1")), "shingle").where(
         enough_overlap(F.col("remaining"), F.col("size"), F.col("smallest"), percent)
     )
-    member = F.struct("doc_id", "component", "size", "remaining")
-    outsiders = hopeful.where("component <> largest").select("shingle", member.alias("one"))
-    met = outsiders.join(hopeful.select("shingle", member.alias("other")), "shingle")
-    overlap, ids = F.least("one.remaining", "other.remaining"), ("one.doc_id", "other.doc_id")
-    possible = met.where("one.component <> other.component").where(
-        enough_overlap(overlap, F.col("one.size"), F.col("other.size"), percent)
+    return hopeful.select(*prefixes.columns, (F.col("component") != F.col("largest")).alias("outsider"))
+
+
+def _bitmaps(shingles: DataFrame) -> DataFrame:
+    """Each shingle flips one bit of its set's bitmap, so two bitmaps differ in no more bits than their sets do."""
+    placed = shingles.select("row", F.pmod(F.xxhash64("shingle"), F.lit(64 * len(_BITMAP))).cast("int").alias("bit"))
+    flips = (F.expr(f"if(bit >> 6 = {word}, shiftleft(1L, bit & 63), 0L)") for word in range(len(_BITMAP)))
+    return placed.groupBy("row").agg(*(F.bit_xor(flip).alias(name) for flip, name in zip(flips, _BITMAP)))
+
+
+def _met_in_tiles(hopeful: DataFrame, bitmaps: DataFrame, tile_sets: int) -> DataFrame:
+    """Each outsider beside each set of its shingle, whose columns begin with ``other_``.
+
+    A shingle's outsiders are dealt over bands, and all its sets over lanes. A join key is one band of one lane,
+    which has about ``tile_sets`` sets on either side however common the shingle is.
+    """
+    shapes = hopeful.groupBy("shingle").agg(
+        F.ceil(F.count_if("outsider") / tile_sets).alias("bands"), F.ceil(F.count("*") / tile_sets).alias("lanes")
+    )
+    placed = materialize_step(hopeful.join(lookup(shapes.where("bands > 0")), "shingle").join(bitmaps, "row"))
+
+    def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
+        numbered = rows.withColumn(own, F.pmod(F.xxhash64("row"), F.col(f"{own}s")))
+        return numbered.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
+
+    renamed = {name: f"other_{name}" for name in placed.columns if name != "shingle"}
+    others = dealt(placed, "lane", "band").withColumnsRenamed(renamed)
+    return dealt(placed.where("outsider"), "band", "lane").join(others.hint("merge"), ["shingle", "band", "lane"])
+
+
+def pairs_across_components(sets: DataFrame, percent: int, tile_sets: int = TILE_SETS) -> DataFrame:
+    """Pairs ``low`` and ``high`` that include all similar sets of different components.
+
+    ``sets`` has a unique ``row``, ``doc_id``, ``component`` and ``shingles``. Under each shingle, the members of
+    its largest component are not paired with each other, so a large group of near copies costs no pairs.
+    """
+    shingles = _exploded(sets)
+    met = _met_in_tiles(_hopeful(_prefixes(shingles, percent), percent), _bitmaps(shingles), tile_sets)
+    size, other_size, ids = F.col("size"), F.col("other_size"), ("doc_id", "other_doc_id")
+    differing = F.expr(" + ".join(f"bit_count({name} ^ other_{name})" for name in _BITMAP))
+    possible = (
+        met.where("component <> other_component AND (row < other_row OR NOT other_outsider)")
+        .where(enough_overlap(F.least("remaining", "other_remaining"), size, other_size, percent))
+        .where((100 + percent) * differing <= (100 - percent) * (size + other_size))
     )
     return possible.select(F.least(*ids).alias("low"), F.greatest(*ids).alias("high"))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from stridewind.llm import lsh_forest, minhash, queries, sql
-from tests.comparing import assert_rows
+from stridewind.llm import lsh_forest, minhash, near_duplicates, queries, sql
+from stridewind.llm.prefix_filter import pairs_across_components
+from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import DOCS, Doc, prose, words_of, write_corpus
 
 
@@ -53,3 +56,37 @@ def test_a_dense_region_is_searched_deeper_than_a_sparse_one(spark):
     ]
     entries = spark.createDataFrame(rows, "doc_id long, n_shingles long, tree int, head long, tail int, members long")
     assert_rows(lsh_forest.neighbour_pairs(entries, leaf_size=2, percent=75), [(0, 1), (10, 11), (13, 14)])
+
+
+@pytest.mark.parametrize("tile_sets", [16, 1024])
+def test_variants_of_a_template_give_every_similar_pair_and_few_others(spark, tile_sets):
+    draw = random.Random(2)
+
+    def variant(number: int) -> set[int]:
+        edits = draw.randint(12, 26)
+        return {*draw.sample(range(200), 200 - edits), *range(-100 * number - edits, -100 * number)}
+
+    at_the_threshold = [set(range(1000, 1080)), set(range(1000, 1060))]
+    sets = [*map(variant, range(300)), *at_the_threshold]
+    components = [0 if number < 50 else number for number in range(len(sets))]
+    similar = {
+        (low, high)
+        for low, high in combinations(range(len(sets)), 2)
+        if components[low] != components[high] and 4 * len(sets[low] & sets[high]) >= 3 * len(sets[low] | sets[high])
+    }
+    rows = [(number, number, components[number], sorted(members)) for number, members in enumerate(sets)]
+    table = spark.createDataFrame(rows, "row long, doc_id long, component long, shingles array<long>")
+    found = set(rows_of(pairs_across_components(table, 75, tile_sets)))
+    assert (300, 301) in similar and similar <= found and len(found) < 2 * len(similar)
+
+
+@pytest.mark.parametrize("hub", [0, 20_000])
+def test_the_pairs_of_one_document_are_confirmed_in_many_tasks(spark, hub):
+    count, session = 20_000, spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sets = session.range(count + 1).selectExpr("id AS doc_id", "array(id) AS shingles")
+    pairs = sets.where(f"doc_id <> {hub}").selectExpr(f"least(doc_id, {hub}) low", f"greatest(doc_id, {hub}) high")
+    compared = near_duplicates._with_sets(pairs, sets).where("low_set[0] = low AND high_set[0] = high")
+    loads = dict(rows_of(compared.groupBy(F.spark_partition_id()).count())).values()
+    assert sum(loads) == count and max(loads) < count / 2
