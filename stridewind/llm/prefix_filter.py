@@ -70,6 +70,8 @@ def _met_in_tiles(hopeful: DataFrame, bitmaps: DataFrame, tile_sets: int) -> Dat
         F.ceil(F.count_if("outsider") / tile_sets).alias("bands"), F.ceil(F.count("*") / tile_sets).alias("lanes")
     )
     placed = materialize_step(hopeful.join(lookup(shapes.where("bands > 0")), "shingle").join(bitmaps, "row"))
+    # Nothing is null. Saying so keeps the join's generated code small enough for the JVM to compile.
+    placed = placed.fillna(0)
 
     def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
         numbered = rows.withColumn(own, F.pmod(F.xxhash64("row"), F.col(f"{own}s")))
