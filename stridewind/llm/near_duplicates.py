@@ -21,7 +21,7 @@ from stridewind.llm import lsh_forest, minhash
 from stridewind.llm.documents import one_row_each, without
 from stridewind.llm.prefix_filter import enough_overlap, pairs_across_components
 from stridewind.operators.components import component_roots
-from stridewind.operators.joins import lookup
+from stridewind.operators.joins import lookup, measured_lookup
 from stridewind.storage import materialize_step
 
 _DIGEST = ["digest_high", "digest_low"]
@@ -93,9 +93,13 @@ def _open_pairs(neighbours: DataFrame, crowded: DataFrame, sets: DataFrame, root
     placed = _with_component(_with_component(neighbours, roots, "low", "one"), roots, "high", "other")
     members = _with_component(crowded, roots, "doc_id", "component")
     regions = members.groupBy(*lsh_forest.REGION).agg((F.min("component") < F.max("component")).alias("mixed"))
-    unsettled = crowded.join(lookup(regions.where("mixed")), lsh_forest.REGION, "left_semi")
+    pairs = placed.where("one <> other").select("low", "high")
+    mixed, found = measured_lookup(regions.where("mixed"))
+    if not found["count"]:
+        return pairs
+    unsettled = crowded.join(mixed, lsh_forest.REGION, "left_semi")
     searched = _with_component(_only(sets, unsettled), roots, "doc_id", "component")
-    return placed.where("one <> other").select("low", "high").union(pairs_across_components(searched, percent))
+    return pairs.union(pairs_across_components(searched, percent))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
