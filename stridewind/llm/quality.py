@@ -19,6 +19,7 @@ from stridewind.llm.arrays import GOLDEN, covered, records, run_sums
 from stridewind.llm.batches import per_text
 from stridewind.llm.documents import identity, without
 from stridewind.llm.kneser_ney import KneserNey, fit_kneser_ney
+from stridewind.llm.originals import leaves_of, original_keys, originals
 from stridewind.llm.words import WHITE_SPACE, Words, byte_flags, split_words
 from stridewind.operators.joins import join_groups, lookup
 from stridewind.storage import materialize_step
@@ -96,8 +97,12 @@ def perplexity_bands(scored: DataFrame, rules: QualityRules = QualityRules()) ->
 
 
 def _verdicts(docs: DataFrame, model: KneserNey | None, rules: QualityRules) -> DataFrame:
-    scored = materialize_step(_measure(docs, model or fit_kneser_ney(docs), rules))
-    banded = join_groups(scored, lookup(perplexity_bands(scored.where("NOT base_failed"), rules)), ["lang"], "left")
+    docs, key = docs.select("doc_id", "lang", "text"), identity("lang", "text")
+    leaves = leaves_of(docs, key)
+    scored = materialize_step(_measure(docs, model or fit_kneser_ney(originals(docs, key, leaves)), rules))
+    passed = scored.where("NOT base_failed").groupBy("key", "lang").agg(F.min("perplexity").alias("perplexity"))
+    distinct = passed.join(original_keys(leaves.join(passed, "key", "left_semi")), "key", "left_semi")
+    banded = join_groups(scored, lookup(perplexity_bands(distinct, rules)), ["lang"], "left")
     in_band = F.col("perplexity").between(F.col("lowest_perplexity"), F.col("highest_perplexity"))
     return banded.withColumn("kept", ~F.col("base_failed") & in_band)
 
@@ -107,11 +112,11 @@ def judge_quality(docs: DataFrame, model: KneserNey | None = None, rules: Qualit
 
     ``base_failed`` marks a text that is too short or too repetitive. The others set their language's band
     and are ``kept`` if their ``perplexity`` lies in it, ends included. Without a ``model``, one is learnt
-    from ``docs``.
+    from ``docs``. A group of copies and near copies counts once in the model and in the band, however large.
 
     A null or empty text has no words and fails. Texts of any length are read whole. A null language has a
-    band of its own, and a language whose texts all fail has none. Ids may be null, repeated rows each count
-    and each get a row, no rows give no rows, and other columns are ignored.
+    band of its own, and a language whose texts all fail has none. Ids may be null, copies and repeated rows
+    each get a row, no rows give no rows, and other columns are ignored.
     """
     band = ("lang", "perplexity", "lowest_perplexity", "highest_perplexity")
     return _verdicts(docs, model, rules).select("key.doc_id", *STATISTICS, "base_failed", "kept", *band)

@@ -18,6 +18,8 @@ from stridewind.llm.words import split_words
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import DOCS, Doc, prose, words_of, write_corpus
 
+TEXTS = "doc_id long, text string, lang string"
+
 
 def _statistics(text: str) -> tuple:
     words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
@@ -88,6 +90,18 @@ def test_each_language_has_its_own_band(spark):
     assert_rows(bands, [("en", math.e / 2, math.e * 2), (None, math.exp(2), math.exp(4))])
 
 
+@pytest.mark.parametrize("lang", ["en", "de"])
+def test_a_third_of_the_rows_as_copies_and_near_copies_moves_no_band(spark, lang):
+    plain = [(number, prose(number, 150), "de" if number < 12 else "en") for number in range(80)]
+    text = next(text for _, text, language in plain if language == lang)
+    copies = [(100 + number, text + f" w{number}" * (number % 2), lang) for number in range(36)]
+    copies += [row for row in plain if row[1] == text] * 4
+    before, after = (judge_quality(spark.createDataFrame(rows, TEXTS)) for rows in (plain, plain + copies))
+    outcome = ["doc_id", "kept", "lowest_perplexity", "highest_perplexity"]
+    assert_rows(after.where("doc_id < 100").select(outcome).distinct(), rows_of(before.select(outcome)))
+    assert after.count() == 120 and after.where("doc_id >= 100 AND kept").count() == 36
+
+
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, recorded_dir):
     labels = spark.read.parquet(f"{recorded_dir}/labels.parquet")
     labelled = queries.quality_verdicts(spark, recorded_dir).join(labels, "doc_id")
