@@ -6,32 +6,35 @@ one or more tokens. It is kept only if what follows it diverges from what follow
 without its oldest token. A token is scored in the longest state that its history ends in.
 
 States predict symbols: a common word is its own symbol, and the rare words share one, whose probability
-they divide as the root does. States and their successors must make up a set share of all tokens, so at most
-``depth / share`` of them exist whatever the corpus, and they can be broadcast. Rare words are joined.
-Words and contexts are known by 64-bit hashes.
+they divide as the root does. States and their successors are counted, smoothed and pruned as Spark tables,
+so the tree grows with the corpus too. For scoring, its most frequent entries are broadcast, and the others
+are joined, as are the rare words. Words and contexts are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewind.llm.arrays import GOLDEN, bounds_of, expand, lists, mix, records, run_sums
-from stridewind.llm.batches import per_chunk, per_text, tally
+from stridewind.llm.batches import per_row, tally, tally_rows
+from stridewind.llm.split_tables import HEAD_ROWS, HashArrays, SplitTable, passes, reader, sieve_of, split_table
 from stridewind.llm.words import split_words
+from stridewind.operators.joins import stacked
 from stridewind.storage import materialize_measured_step, materialize_step
 
 _START, _END = np.uint64(1), np.uint64(2)
-_RARE = _ROOT = 0
-_SYMBOL_BITS = 32
+# The symbol of all rare words, and the stand-in for the successors that a state does not store.
+_RARE, _OTHER = 3, 4
+_ROOT = 0
 _SCORE_PARTS = "n_tokens long, log_counts double, log_lift double, rare array<long>"
 
 
@@ -39,16 +42,15 @@ _SCORE_PARTS = "n_tokens long, log_counts double, log_lift double, rare array<lo
 class TreeSettings:
     """What the tree may hold.
 
-    A context needs ``context_share`` of all tokens. A word needs ``successor_share`` to be a symbol, and so
-    does a state and symbol together for a probability of its own. All need ``min_count`` occurrences. A state
-    is kept if it raises the training log-likelihood by ``penalty`` nats for each probability that it stores.
+    A context needs ``min_count`` occurrences. So does a word to be a symbol, and a state and symbol together
+    for a probability of its own. A state is kept if it raises the training log-likelihood by ``penalty`` nats
+    for each probability that it stores. At most ``head_rows`` entries are broadcast, which changes no score.
     """
 
     depth: int = 4
-    context_share: float = 2e-5
-    successor_share: float = 1e-6
     min_count: int = 5
     penalty: float = 2.0
+    head_rows: int = HEAD_ROWS
 
 
 class _Tokens:
@@ -56,180 +58,161 @@ class _Tokens:
 
     def __init__(self, texts: pa.Array):
         words = split_words(texts, fold_case=True)
-        self.hashes = np.insert(words.hashes, words.bounds[1:], _END)
+        self.hashes = np.insert(words.hashes, words.bounds[1:], _END).view(np.int64)
         self.bounds = bounds_of(words.counts + 1)
+        self.owners, self.places = expand(words.counts + 1)
 
-    def symbols(self, alphabet: pd.Index) -> np.ndarray:
-        return alphabet.get_indexer(self.hashes.view(np.int64)) + 1
-
-    def descend(self, depth: int, find: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
-        """Lengthen every token's context for as long as ``find`` gives it a positive number.
-
-        For each length, yield the remaining tokens' positions, numbers, contexts and parent contexts.
-        """
-        places = expand(np.diff(self.bounds))[1]
-        at, parents = np.arange(len(places)), np.zeros(len(places), np.int64)
+    def contexts(self, depth: int) -> Iterator[np.ndarray]:
+        """Every token's context of each length from 1 to ``depth``."""
+        contexts = np.full(len(self.hashes), _ROOT, np.uint64)
         for back in range(1, depth + 1):
-            older = np.where(places[at] >= back, self.hashes[np.maximum(at - back, 0)], _START)
-            contexts = mix(parents.view(np.uint64) * GOLDEN + older).view(np.int64)
-            numbers = find(contexts)
-            found = numbers > 0
-            yield at[found], numbers[found], contexts[found], parents[found]
-            at, parents = at[found], contexts[found]
-
-
-def _candidate_contexts(docs: DataFrame, total: int, settings: TreeSettings) -> pd.DataFrame:
-    """All contexts that may have their share, in one pass. Row ``i`` is state ``i + 1``.
-
-    A chunk reports a context that has half the share there. What goes unreported is thus under half the
-    share of the corpus, and no context with the full share is missed. Exact counts follow.
-    """
-    half_share = settings.context_share / 2
-
-    def locally_frequent(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        tokens = _Tokens(chunk["text"])
+            older = np.where(self.places >= back, np.roll(self.hashes, back).view(np.uint64), _START)
+            contexts = mix(contexts * GOLDEN + older)
+            yield contexts.view(np.int64)
 
-        def counts_if_frequent(contexts: np.ndarray) -> np.ndarray:
-            repeats = pd.factorize(contexts)[0]
-            counts = np.bincount(repeats)[repeats]
-            return np.where(counts >= half_share * len(tokens.hashes), counts, 0)
 
-        levels = []
-        for depth, (_, counts, contexts, parents) in enumerate(tokens.descend(settings.depth, counts_if_frequent), 1):
-            level = {"context": contexts, "suffix": parents, "depth": np.full(len(counts), depth), "n": counts}
-            levels.append(pa.record_batch(level).filter(~pd.Index(contexts).duplicated()))
-        return pa.concat_batches(levels)
+def _successor_key() -> Column:
+    return F.col("context").bitwiseXOR(F.col("symbol")).alias("key")
 
-    reports = per_chunk(docs.select("text"), locally_frequent, "context long, suffix long, depth long, n long")
-    needed = max(half_share * total, settings.min_count - half_share * total)
-    frequent = reports.groupBy("context", "suffix", "depth").agg(F.sum("n").alias("n")).where(F.col("n") >= needed)
-    return frequent.drop("n").toArrow().to_pandas().sort_values(["depth", "context"]).set_index("context")
 
+def _wanted(chunk: pa.StructArray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words, states and successors that each text may look up."""
+    tokens = _Tokens(chunk.field("text"))
+    keys = [tokens.hashes]
+    for contexts in tokens.contexts(depth):
+        keys += [contexts, contexts ^ tokens.hashes, contexts ^ _RARE]
+    return np.tile(tokens.owners, len(keys)), np.concatenate(keys)
 
-def _count_successors(docs: DataFrame, alphabet: pd.Index, contexts: pd.Index, depth: int) -> DataFrame:
-    """How often each ``symbol`` follows each candidate ``state``."""
-    shared = docs.sparkSession.sparkContext.broadcast((alphabet, contexts))
 
-    def setup():
-        words, states = shared.value
+def _count_successors(docs: DataFrame, alphabet: Broadcast[HashArrays], sieves: list[Broadcast]) -> DataFrame:
+    """How often each ``symbol`` follows each ``context`` of the next level, whose parent is its ``suffix``.
 
-        def pairs(texts: pa.Array) -> np.ndarray:
-            tokens = _Tokens(texts)
-            symbols, levels = tokens.symbols(words), tokens.descend(depth, lambda found: states.get_indexer(found) + 1)
-            return np.concatenate([state << _SYMBOL_BITS | symbols[at] for at, state, _, _ in levels])
+    Nothing occurs more often than its parts. So the ``sieves`` of the successors stored on the levels before
+    rule out most contexts and successors that are too rare, and no others.
+    """
 
-        return pairs
+    def successors(chunk: pa.StructArray) -> list[np.ndarray]:
+        tokens = _Tokens(chunk.field("text"))
+        common = reader(alphabet.value, chunk)(tokens.hashes) > 0
+        symbols, stored = np.where(common, tokens.hashes, _RARE), np.ones(len(common), bool)
+        levels = [np.full(len(common), _ROOT), *tokens.contexts(len(sieves) + 1)]
+        for sieve, contexts in zip(sieves, levels[1:]):
+            stored[stored] = passes(sieve.value, (contexts ^ symbols)[stored])
+        possible = (tokens.places == 0) | np.roll(stored & common, 1)
+        return [levels[-1][possible], levels[-2][possible], np.where(stored, symbols, _OTHER)[possible]]
 
-    state, symbol = F.shiftright("key", _SYMBOL_BITS), F.col("key").bitwiseAND(2**_SYMBOL_BITS - 1)
-    return materialize_step(tally(docs, setup).select(state.alias("state"), symbol.alias("symbol"), "n"))
+    return tally_rows(docs, successors, ["context", "suffix", "symbol"])
 
 
-def _smooth(states: pd.DataFrame, successors: pd.DataFrame, root: np.ndarray) -> tuple[pd.DataFrame, pd.Series]:
-    """Witten-Bell smoothing towards the parent, level by level.
+def _smooth(counts: DataFrame, parents: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
+    """Witten-Bell smoothing of one level towards the successors of its ``parents``.
 
     Return the states with their ``backoff``, the factor on the parent's probability of each symbol that they
-    do not store, and their ``divergence`` from the parent in nats; and the stored probabilities.
+    do not store, and their ``divergence`` from the parent in nats; and the stored successors.
     """
-    state, symbol, counts = (successors[name].to_numpy() for name in ("state", "symbol", "n"))
-    keys = pd.Index(state << _SYMBOL_BITS | symbol)
-
-    def per_state(values: np.ndarray) -> np.ndarray:
-        return np.bincount(state - 1, values, len(states))
-
-    stored, totals = per_state(np.ones(len(state))), states["n"].to_numpy()
-    prior, depths = stored + 1, states["depth"].to_numpy()[state - 1]
+    n, total, prior, inherited = F.col("n"), F.col("total"), F.col("stored") + 1, F.col("inherited")
+    symbol, is_stored = F.when(n >= min_count, F.col("symbol")).otherwise(_OTHER), F.col("symbol") != _OTHER
+    counts = materialize_step(counts.groupBy("context", "suffix", symbol.alias("symbol")).agg(F.sum(n).alias("n")))
+    states = counts.groupBy("context", "suffix").agg(F.sum(n).alias("total"), F.count_if(is_stored).alias("stored"))
+    states = materialize_step(states.where(total >= min_count))
     # What follows a context also follows its suffix, so the parent stores each of these symbols too.
-    in_parent = keys.get_indexer(states["parent"].to_numpy()[state - 1] << _SYMBOL_BITS | symbol)
-    inherited, own = root[symbol], np.zeros(len(state))
-    for depth in np.unique(depths):
-        level = depths == depth
-        if depth > 1:
-            inherited[level] = own[in_parent[level]]
-        own[level] = ((counts + prior[state - 1] * inherited) / (totals + prior)[state - 1])[level]
-    others, inherited_others = totals - per_state(counts), np.maximum(1 - per_state(inherited), np.finfo(float).eps)
-    backoff = (others / inherited_others + prior) / (totals + prior)
-    divergence = per_state(counts * np.log(own / inherited)) + others * np.log(backoff)
-    return states.assign(stored=stored, backoff=backoff, divergence=divergence), pd.Series(own, keys)
+    in_parent = parents.selectExpr("context AS suffix", "symbol", "probability AS inherited", "root").hint("merge")
+    successors = counts.where(is_stored).join(states.hint("merge"), ["context", "suffix"])
+    successors = successors.join(in_parent, ["suffix", "symbol"])
+    successors = materialize_step(successors.withColumn("probability", (n + prior * inherited) / (total + prior)))
+    sums = successors.groupBy("context").agg(
+        F.sum(n).alias("covered"),
+        F.sum(inherited).alias("inherited"),
+        F.sum(n * F.log(F.col("probability") / inherited)).alias("gain"),
+    )
+    others = total - F.zeroifnull("covered")
+    inherited_others = F.greatest(1 - F.zeroifnull(inherited), F.lit(sys.float_info.epsilon))
+    backoff = (others / inherited_others + prior) / (total + prior)
+    divergence = F.zeroifnull("gain") + others * F.log(backoff)
+    states = states.join(sums.hint("merge"), "context", "left").select(
+        "context", "suffix", total.alias("n"), "stored", backoff.alias("backoff"), divergence.alias("divergence")
+    )
+    return states, successors
 
 
-def _retained(states: pd.DataFrame, total: int, settings: TreeSettings) -> np.ndarray:
-    """Which states pass the divergence test, or are a suffix of one that does."""
-    frequent = states["n"] >= max(settings.context_share * total, settings.min_count)
-    kept = (frequent & (states["divergence"] > settings.penalty * (states["stored"] + 1))).to_numpy(copy=True)
-    for depth in range(settings.depth, 1, -1):
-        kept[states["parent"][kept & (states["depth"] == depth)] - 1] = True
-    return kept
+def _retained(levels: list[DataFrame], penalty: float) -> DataFrame:
+    """The states that pass the divergence test, or are a suffix of one that does."""
+    kept = []
+    for states in reversed(levels):
+        needed = F.col("divergence") > penalty * (F.col("stored") + 1)
+        if kept:
+            suffixes = kept[-1].select(F.col("suffix").alias("context"), F.lit(True).alias("extended")).distinct()
+            states, needed = states.join(suffixes.hint("merge"), "context", "left"), needed | F.col("extended")
+        kept.append(materialize_step(states.where(needed).drop("extended")))
+    return stacked(kept)
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model: the table of all words' counts, their number and total, and the broadcast tree.
+    """A fitted model: the table of all words' counts, their number and total, and the tables of the tree.
 
-    The tree is the common words' counts, the root's probability of each symbol, the states by context, and
-    the stored probabilities by state and symbol.
+    ``root`` and ``successors`` give the ``probability`` of a ``symbol`` after a ``context``. ``tree`` holds what
+    scoring needs: the common words' counts, the states' back-offs, and the successors' factors on the root.
     """
 
     word_counts: DataFrame
     distinct_tokens: int
     train_tokens: int
-    tree: Broadcast[tuple[pd.Series, np.ndarray, pd.DataFrame, pd.Series]]
+    depth: int
+    root: DataFrame
+    states: DataFrame
+    successors: DataFrame
+    tree: SplitTable
+
+
+def _root(common: DataFrame, mass: int) -> DataFrame:
+    own = common.select(F.col("key").alias("symbol"), (F.col("n") + 1).alias("mass"))
+    rare = own.agg((mass - F.zeroifnull(F.sum("mass"))).alias("mass")).withColumn("symbol", F.lit(_RARE))
+    share = F.col("mass") / mass
+    columns = {"context": F.lit(_ROOT).cast("long"), "probability": share, "root": share}
+    return stacked([own, rare]).withColumns(columns).drop("mass")
 
 
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Learn from every ``text``, whole. Null is an empty text, and repeated rows each count."""
     words, found = materialize_measured_step(tally(docs, lambda: lambda texts: _Tokens(texts).hashes), n=F.sum("n"))
     distinct, total = found["count"], found["n"] or 0
-    often = F.col("n") >= max(settings.successor_share * total, settings.min_count)
-    common = words.where(often).toArrow().to_pandas().set_index("key")["n"].sort_index()
-    mass = total + distinct + 1
-    root = np.concatenate([[mass - (common + 1).sum()], common + 1]) / mass
-
-    states = _candidate_contexts(docs, total, settings)
-    counts = _count_successors(docs, common.index, states.index, settings.depth)
-    totals = counts.groupBy("state").agg(F.sum("n").alias("n")).toArrow().sort_by("state")
-    states = states.assign(
-        state=totals["state"].to_numpy(),
-        n=totals["n"].to_numpy(),
-        parent=states.index.get_indexer(states["suffix"]) + 1,
-    )
-    successors = counts.where(often).toArrow().to_pandas().sort_values(["state", "symbol"])
-    states, probabilities = _smooth(states, successors, root)
-    states = states[_retained(states, total, settings)]
-    probabilities = probabilities[np.isin(successors["state"], states["state"])]
-    tree = docs.sparkSession.sparkContext.broadcast((common, root, states, probabilities))
-    return SuffixTree(words, distinct, total, tree)
-
+    common = words.where(F.col("n") >= settings.min_count).withColumn("value", F.col("n").cast("double"))
+    alphabet, root = split_table(common, settings.head_rows), _root(common, total + distinct + 1)
+    texts = alphabet.supply(docs.select("text"), lambda chunk: _wanted(chunk, 0))
 
-def _scorer(common: pd.Series, root: np.ndarray, states: pd.DataFrame, stored: pd.Series) -> Callable:
+    levels, stored, sieves = [], [root], []
+    for depth in range(1, settings.depth + 1):
+        if depth > 1:
+            sieves.append(sieve_of(stored[-1].select(_successor_key())))
+        states, successors = _smooth(_count_successors(texts, alphabet.head, sieves), stored[-1], settings.min_count)
+        levels.append(states.withColumn("depth", F.lit(depth)))
+        stored.append(successors)
+    states = _retained(levels, settings.penalty)
+    successors = materialize_step(stacked(stored[1:]).join(states.hint("merge"), "context", "left_semi"))
+    backoffs = states.selectExpr("context AS key", "backoff AS value", "n")
+    lifts = successors.select(_successor_key(), (F.col("probability") / F.col("root")).alias("value"), "n")
+    tree = split_table(stacked([common, backoffs, lifts]), settings.head_rows)
+    return SuffixTree(words, distinct, total, settings.depth, root, states, successors, tree)
+
+
+def _score(chunk: pa.StructArray, head: HashArrays, depth: int) -> pa.Array:
     """Score a chunk as far as the tree allows, and list the rare words that the vocabulary must supply."""
-    numbers = np.append(states["state"], _ROOT)
-    parents, backoffs = np.zeros(numbers.max() + 1, np.int64), np.ones(numbers.max() + 1)
-    parents[states["state"]], backoffs[states["state"]] = states["parent"], states["backoff"]
-    depth, log_counts = states["depth"].to_numpy().max(initial=0), np.log10(np.append(0, common) + 1)
-
-    def score(texts: pa.Array) -> pa.Array:
-        tokens = _Tokens(texts)
-        symbols = tokens.symbols(common.index)
-        state = np.full(len(symbols), _ROOT)
-        for at, longer, _, _ in tokens.descend(depth, lambda contexts: numbers[states.index.get_indexer(contexts)]):
-            state[at] = longer
-        lift, at = np.ones(len(symbols)), np.flatnonzero(state)
-        while len(at):
-            entry = stored.index.get_indexer(state[at] << _SYMBOL_BITS | symbols[at])
-            hits, at = at[entry >= 0], at[entry < 0]
-            lift[hits] *= stored.to_numpy()[entry[entry >= 0]] / root[symbols[hits]]
-            lift[at] *= backoffs[state[at]]
-            state[at] = parents[state[at]]
-            at = at[state[at] != _ROOT]
-        rare = symbols == _RARE
-        return records(
-            n_tokens=np.diff(tokens.bounds),
-            log_counts=run_sums(log_counts[symbols], tokens.bounds),
-            log_lift=run_sums(np.log10(lift), tokens.bounds),
-            rare=lists(tokens.hashes[rare].view(np.int64), bounds_of(run_sums(rare, tokens.bounds))),
-        )
-
-    return score
+    tokens, find = _Tokens(chunk.field("text")), reader(head, chunk)
+    counts = find(tokens.hashes)
+    rare = counts == 0
+    symbols, lift, at = np.where(rare, _RARE, tokens.hashes), np.ones(len(rare)), np.arange(len(rare))
+    for contexts in tokens.contexts(depth):
+        backoffs = find(contexts[at])
+        at, backoffs = at[backoffs > 0], backoffs[backoffs > 0]
+        own = find(contexts[at] ^ symbols[at])
+        lift[at] = np.where(own > 0, own, backoffs * lift[at])
+    return records(
+        n_tokens=np.diff(tokens.bounds),
+        log_counts=run_sums(np.log10(counts + 1), tokens.bounds),
+        log_lift=run_sums(np.log10(lift), tokens.bounds),
+        rare=lists(tokens.hashes[rare], bounds_of(run_sums(rare, tokens.bounds))),
+    )
 
 
 def score_texts(docs: DataFrame, model: SuffixTree) -> DataFrame:
@@ -240,9 +223,10 @@ def score_texts(docs: DataFrame, model: SuffixTree) -> DataFrame:
     rows each get a row, no rows give no rows, and other columns are ignored. A model of no texts knows only
     the unknown word, and so scores 0.
     """
-    tree = model.tree
-    parts = per_text(lambda: _scorer(*tree.value), _SCORE_PARTS)
-    scored = docs.select("doc_id", parts.alias("parts")).select("doc_id", "parts.*")
+    head, depth = model.tree.head, model.depth
+    supplied = model.tree.supply(docs.select("doc_id", "text"), lambda chunk: _wanted(chunk, depth))
+    parts = per_row(lambda chunk: _score(chunk, head.value, depth), _SCORE_PARTS, "entries")
+    scored = supplied.select("doc_id", parts.alias("parts")).select("doc_id", "parts.*")
     scored = materialize_step(scored.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
     seen = scored.select("row", F.explode("rare").alias("key")).join(model.word_counts, "key")
     rare = seen.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))

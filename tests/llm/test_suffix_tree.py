@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridewind.llm import queries
-from stridewind.llm.suffix_tree import fit_suffix_tree, score_texts
+from stridewind.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_texts
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import DOCS, words_of
 
@@ -41,14 +41,14 @@ def test_only_contexts_that_matter_are_kept_and_the_longest_one_predicts(spark):
     draw = random.Random(0)
     texts = [" ".join(draw.choices(["a x a", "b x b", "c", "d", "e"], k=200)) for _ in range(60)]
     model = fit_suffix_tree(spark.createDataFrame(list(enumerate(texts)), TEXTS))
-    _, root, states, stored = model.tree.value
+    root, states, stored = (table.toArrow().to_pandas() for table in (model.root, model.states, model.successors))
     assert states["depth"].max() >= 2 and len(states) < 40
 
-    distributions = {0: root}
-    for state in states.itertuples():
-        own = stored[stored.index // 2**32 == state.state]
-        distributions[state.state] = state.backoff * distributions[state.parent]
-        distributions[state.state][own.index % 2**32] = own
+    distributions = {0: root.set_index("symbol")["probability"]}
+    for state in states.sort_values("depth").itertuples():
+        own = stored[stored["context"] == state.context].set_index("symbol")["probability"]
+        distributions[state.context] = state.backoff * distributions[state.suffix]
+        distributions[state.context].loc[own.index] = own
     assert [distribution.sum() for distribution in distributions.values()] == pytest.approx([1.0] * len(distributions))
 
     probes = spark.createDataFrame(list(enumerate(["c a x a c", "c a x b c", "c a x new c"])), TEXTS)
@@ -56,6 +56,20 @@ def test_only_contexts_that_matter_are_kept_and_the_longest_one_predicts(spark):
     assert scores[0] > scores[1] + 2 and scores[1] > scores[2] > -30
 
 
+def test_a_context_seen_a_few_times_predicts_however_large_the_corpus(spark):
+    texts = ["filler " * 10_000] * 100 + ["a x a", "b x b"] * 12
+    model = fit_suffix_tree(spark.createDataFrame(list(enumerate(texts)), TEXTS))
+    probes = spark.createDataFrame(list(enumerate(["a x a", "a x b"])), TEXTS)
+    scores = dict(rows_of(score_texts(probes, model).select("doc_id", "score")))
+    assert scores[0] > scores[1] + 1
+
+
+def test_joined_states_score_like_broadcast_ones(docs):
+    whole, split = fit_suffix_tree(docs), fit_suffix_tree(docs, TreeSettings(head_rows=10))
+    assert whole.tree.tail.isEmpty() and len(split.tree.head.value[0]) <= 10 < split.states.count()
+    assert_rows(score_texts(docs, split), rows_of(score_texts(docs, whole)))
+
+
 def test_the_tree_beats_its_root_on_held_out_documents(spark, recorded_dir):
     held_out = queries.suffix_tree_scores(spark, recorded_dir).where("held_out")
     assert held_out.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0] > 0.05
