@@ -1,41 +1,50 @@
-"""An interpolated, modified Kneser-Ney word model (Chen and Goodman, 1998), counted and estimated by Spark.
+"""Interpolated, modified Kneser-Ney word models (Chen and Goodman, 1998), one per language, estimated by Spark.
 
-Every word of every text is counted: a frequent word as itself, and any other as its shape. So the model
-learns how function words, capitals, digits and punctuation follow each other. It cannot learn a topic or
-a much-copied text by heart, which would make that text look too predictable.
+Every word of every text is counted: as itself if its language has it a fixed number of times, and else as its
+shape. Every n-gram is stored, so the vocabulary and the model grow with the corpus and stay Spark tables. Their
+most frequent rows are broadcast as sorted arrays of hashes, and the others are joined.
 
-The model is stored as sorted arrays of hashes. Its size has a bound that does not depend on the corpus,
-which allows the broadcast: at most ``1 / share`` different things can each make up that share of all tokens.
+An n-gram counts once for each different passage of a few words that it stands in. Boilerplate and edited copies
+would otherwise be learnt by heart, and look too predictable.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridewind.llm.arrays import bounds_of, expand, mix, run_sums
-from stridewind.llm.batches import tally
+from stridewind.llm.arrays import bounds_of, expand, lists, mix, records, run_sums
+from stridewind.llm.batches import per_row, tally_rows
+from stridewind.llm.split_tables import (
+    HEAD_ROWS,
+    HashArrays,
+    SplitTable,
+    hash_arrays,
+    look_up,
+    most_frequent,
+    reader,
+    split_table,
+)
 from stridewind.llm.words import Words, split_words
-from stridewind.storage import materialize_measured_step
+from stridewind.storage import materialize_measured_step, materialize_step
 
 # A shape is the class of a word's first byte and that of its last.
 _BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".", "!?", ",;:", "\"'()[]")
 _OTHER_ASCII, _NOT_ASCII = len(_BYTE_CLASSES), len(_BYTE_CLASSES) + 1
 _CLASSES = _NOT_ASCII + 1
 
-# Symbol 0 stands before a text's start. An n-gram is its symbols side by side in one integer.
+# Symbol 0 stands before a text's start. An n-gram is a ``language`` and the symbols ``s0``, ``s1``, ..., latest first.
 END, _FIRST_SHAPE = 1, 2
-_FIRST_WORD = _FIRST_SHAPE + _CLASSES**2
-SYMBOL_BITS = 15
-
-type HashArrays = tuple[np.ndarray, np.ndarray]
+FIRST_WORD = _FIRST_SHAPE + _CLASSES**2
+_PASSAGE_WORDS = 5
 
 
 def _shapes(words: Words) -> np.ndarray:
@@ -45,62 +54,139 @@ def _shapes(words: Words) -> np.ndarray:
     return classes[words.codes[words.starts]] * _CLASSES + classes[words.codes[words.ends - 1]]
 
 
-def grams_of(words: Words, vocabulary: pd.Index, order: int) -> np.ndarray:
-    """The n-gram that ends in each word, and in each text's end."""
-    known = vocabulary.get_indexer(words.hashes.view(np.int64))
-    symbols = np.where(known >= 0, _FIRST_WORD + known, _FIRST_SHAPE + _shapes(words))
-    symbols = np.insert(symbols, words.bounds[1:], END)
-    grams, places = symbols.copy(), expand(words.counts + 1)[1]
-    for back in range(1, order):
-        grams |= np.where(places >= back, np.roll(symbols, back), 0) << (SYMBOL_BITS * back)
-    return grams
+def _symbols(length: int) -> list[str]:
+    return [f"s{back}" for back in range(length)]
 
 
-def _hash_arrays(keys: np.ndarray, values: np.ndarray) -> HashArrays:
-    hashes, firsts = np.unique(mix(keys), return_index=True)
-    return hashes, values[firsts]
+def _gram(length: int) -> Column:
+    return F.xxhash64("language", *_symbols(length))
 
 
-def _look_up(arrays: HashArrays, keys: np.ndarray, default: float) -> np.ndarray:
-    hashes, values = arrays
-    if not len(hashes):
-        return np.full(len(keys), default)
-    repeats, distinct = pd.factorize(keys)
-    wanted = mix(distinct)
-    at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-    return np.where(hashes[at] == wanted, values[at], default)[repeats]
+def _context(length: int) -> Column:
+    return F.xxhash64("language", *_symbols(length)[1:])
 
 
-@dataclass(frozen=True)
-class KneserNey:
-    """The ``vocabulary`` of word hashes, and per order the n-grams' weights and the contexts' back-off weights."""
+def _with_language(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("language", F.xxhash64("lang" if "lang" in docs.columns else F.lit(None)))
+
+
+def _hashed(columns: Sequence[np.ndarray]) -> np.ndarray:
+    return reduce(lambda hashes, column: mix(hashes).view(np.int64) ^ column, columns)
+
+
+def _words_of(chunk: pa.StructArray) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of a chunk, their languages, and their keys in the vocabulary."""
+    words = split_words(chunk.field("text"))
+    languages = chunk.field("language").to_numpy()[words.owners]
+    return words, languages, languages ^ words.hashes.view(np.int64)
+
+
+def _wanted(chunk: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    words, _, keys = _words_of(chunk)
+    return words.owners, keys
+
+
+def _grams_of(chunk: pa.StructArray, vocabulary: HashArrays, order: int) -> tuple[Words, list[np.ndarray]]:
+    """The words of a chunk, and by column the n-gram that ends in each word and in each text's end."""
+    words, _, keys = _words_of(chunk)
+    known = reader(vocabulary, chunk)(keys)
+    symbols = np.insert(np.where(known > 0, known, _FIRST_SHAPE + _shapes(words)), words.bounds[1:], END)
+    owners, places = expand(words.counts + 1)
+    history = (np.where(places >= back, np.roll(symbols, back), 0) for back in range(order))
+    return words, [chunk.field("language").to_numpy()[owners], *history]
+
 
-    vocabulary: Broadcast[np.ndarray]
-    orders: Broadcast[list[tuple[HashArrays, HashArrays]]]
+def _passages(words: Words) -> np.ndarray:
+    """For each n-gram, a hash of the words around it and of its place among them."""
+    owners, places = expand(words.counts + 1)
+    spare = words.counts[owners] - _PASSAGE_WORDS
+    starts = np.clip(places - _PASSAGE_WORDS + 2, 0, np.maximum(spare, 0))
+    windows, (firsts, hashes) = np.zeros(len(words.hashes) + 1, np.uint64), words.windows(_PASSAGE_WORDS)
+    windows[firsts] = hashes
+    around = np.where(spare >= 0, windows[words.bounds[owners] + starts], run_sums(words.hashes, words.bounds)[owners])
+    return around.view(np.int64) + places - starts
 
-    @property
-    def symbols(self) -> int:
-        """How many symbols can be predicted. They are numbered from 1."""
-        return _FIRST_WORD + len(self.vocabulary.value) - 1
 
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last symbol after the others."""
-        result = np.full(len(grams), 1 / self.symbols)
-        for length, (weights, backoffs) in enumerate(self.orders.value, 1):
-            suffixes = grams & (1 << SYMBOL_BITS * length) - 1
-            result = _look_up(weights, suffixes, 0.0) + _look_up(backoffs, suffixes >> SYMBOL_BITS, 1.0) * result
-        return result
+def _with_uniform(grams: DataFrame, words: DataFrame) -> DataFrame:
+    """Add as ``lower`` an equal share for all symbols that the language can predict."""
+    sized = grams.join(words.groupBy("language").count(), "language", "left")
+    return sized.withColumn("lower", 1 / (FIRST_WORD - 1 + F.zeroifnull("count"))).drop("count")
 
-    def perplexity_function(self) -> Callable[[Words], np.ndarray]:
-        """For use in a task: gives each text's perplexity per token, its end being one."""
-        vocabulary = pd.Index(self.vocabulary.value)
 
-        def perplexities(words: Words) -> np.ndarray:
-            repeats, grams = pd.factorize(grams_of(words, vocabulary, len(self.orders.value)))
-            tokens = words.counts + 1
-            return np.exp(-run_sums(np.log(self.probabilities(grams))[repeats], bounds_of(tokens)) / tokens)
+def _with_stored(grams: DataFrame, stored: DataFrame, length: int, name: str) -> DataFrame:
+    """Add as ``name`` the stored probability of each n-gram's latest ``length`` symbols, or null."""
+    probabilities = stored.select(_gram(length).alias("gram"), F.col("probability").alias(name))
+    return grams.withColumn("gram", _gram(length)).join(probabilities.hint("merge"), "gram", "left").drop("gram")
 
-        return perplexities
+
+def _with_context(grams: DataFrame, contexts: DataFrame, length: int) -> DataFrame:
+    return grams.withColumn("context", _context(length)).join(contexts.hint("merge"), "context", "left").drop("context")
+
+
+@dataclass(frozen=True)
+class KneserNey:
+    """The ``words`` with their symbols as ``value``, and per order the tables of n-grams and of contexts.
+
+    ``head`` has the probabilities of the most frequent n-grams of the highest order.
+    """
+
+    words: DataFrame
+    vocabulary: SplitTable
+    orders: list[tuple[DataFrame, DataFrame]]
+    head: Broadcast[HashArrays]
+
+    def with_probabilities(self, grams: DataFrame) -> DataFrame:
+        """Add the ``probability`` of each n-gram's latest symbol after the others, whether it was seen or not."""
+        grams = _with_uniform(grams, self.words)
+        lower = F.coalesce("own", F.col("backoff") * F.col("lower"), "lower")
+        for length, (stored, contexts) in enumerate(self.orders, 1):
+            grams = _with_stored(_with_context(grams, contexts.drop("total"), length), stored, length, "own")
+            grams = grams.withColumn("lower", lower).drop("own", "backoff")
+        return grams.withColumnRenamed("lower", "probability")
+
+    def measure(
+        self,
+        docs: DataFrame,
+        counts: Callable[[pa.Array, Words], dict[str, np.ndarray]] = lambda texts, words: {},
+        names: Sequence[str] = (),
+    ) -> DataFrame:
+        """Replace each ``text`` by its ``perplexity`` per token, its end being one.
+
+        ``counts`` takes further columns, of the given ``names``, from the same pass over the texts.
+        """
+        vocabulary, head, order = self.vocabulary.head, self.head, len(self.orders)
+
+        def from_head(chunk: pa.StructArray) -> pa.Array:
+            words, grams = _grams_of(chunk, vocabulary.value, order)
+            found, bounds = look_up(head.value, _hashed(grams)), bounds_of(words.counts + 1)
+            missing = found == 0
+            rest = records(**{name: column[missing] for name, column in zip(_symbols(order), grams[1:])})
+            return records(
+                **counts(chunk.field("text"), words),
+                n_tokens=words.counts + 1,
+                head_logs=run_sums(np.log(found + missing), bounds),
+                rest=lists(rest, bounds_of(run_sums(missing, bounds))),
+            )
+
+        gram = ", ".join(f"{name} long" for name in _symbols(order))
+        fields = [*(f"{name} long" for name in [*names, "n_tokens"]), "head_logs double", f"rest array<struct<{gram}>>"]
+        parts = per_row(from_head, ", ".join(fields), "language", "entries")
+        carried = [name for name in docs.columns if name != "text"]
+        rows = self.vocabulary.supply(_with_language(docs), _wanted).select(*carried, "language", parts.alias("parts"))
+        rows = rows.select(*carried, "language", "parts.*", F.monotonically_increasing_id().alias("row"))
+        rows = materialize_step(rows)
+        perplexity = F.exp(-(F.col("head_logs") + F.zeroifnull("logs")) / F.col("n_tokens")).alias("perplexity")
+        return rows.join(self._joined_logs(rows), "row", "left").select(*carried, *names, perplexity)
+
+    def _joined_logs(self, rows: DataFrame) -> DataFrame:
+        """The sum of the ``logs`` of each row's ``rest``. A seen n-gram takes one join, and the others back off."""
+        order, logs = len(self.orders), F.sum(F.log("probability")).alias("logs")
+        rest = ["row", "language", F.inline("rest")]
+        found = _with_stored(rows.select(*rest), self.orders[-1][0], order, "probability")
+        unseen = F.collect_list(F.when(F.isnull("probability"), F.struct(*_symbols(order))))
+        seen = materialize_step(found.groupBy("row", "language").agg(logs, unseen.alias("rest")))
+        backed_off = self.with_probabilities(seen.select(*rest)).select("row", F.log("probability"))
+        return seen.select("row", "logs").union(backed_off).groupBy("row").agg(F.sum("logs").alias("logs"))
 
 
 def discounts(once: int, twice: int, thrice: int, four_times: int) -> list[float]:
@@ -117,49 +203,50 @@ def discounts(once: int, twice: int, thrice: int, four_times: int) -> list[float
     return [0.5, 1.0, 1.5]
 
 
-def _estimate(counts: DataFrame, discount: list[float], stored: Column) -> tuple[HashArrays, HashArrays]:
-    """One order of the model. A context has at most one row per symbol, so its window is small."""
-    context = Window.partitionBy(F.shiftright("key", SYMBOL_BITS))
-    taken = F.element_at(F.lit(discount), F.least("adjusted", F.lit(3)).cast("int"))
-    mass, total = F.when(stored, F.col("adjusted") - taken), F.sum("adjusted").over(context)
-    shares = counts.withColumns({"weight": mass / total, "backoff": 1 - F.sum(mass).over(context) / total})
-    table = shares.where(stored).select("key", "weight", "backoff").toArrow()
-    grams, weights, backoffs = (column.to_numpy() for column in table.columns)
-    return _hash_arrays(grams, weights), _hash_arrays(grams >> SYMBOL_BITS, backoffs)
-
+def _estimate(counts: DataFrame, lower: DataFrame, length: int, discount: list[float]) -> tuple[DataFrame, DataFrame]:
+    """One order's n-grams and contexts. ``lower`` is ``counts`` with the probabilities of the order below."""
+    taken, total = F.element_at(F.lit(discount), F.least("adjusted", F.lit(3)).cast("int")), F.sum("adjusted")
+    contexts = counts.groupBy(_context(length).alias("context"))
+    contexts = materialize_step(contexts.agg(total.alias("total"), (F.sum(taken) / total).alias("backoff")))
+    probability = (F.col("adjusted") - taken) / F.col("total") + F.col("backoff") * F.col("lower")
+    grams = _with_context(lower, contexts, length).withColumn("probability", probability)
+    return materialize_step(grams.select("language", *_symbols(length), "n", "probability")), contexts
 
-def _frequent_words(docs: DataFrame, share: float, at_least: int) -> np.ndarray:
-    counts = tally(docs, lambda: lambda texts: split_words(texts).hashes)
-    counts, found = materialize_measured_step(counts, total=F.sum("n"))
-    frequent = counts.where(F.col("n") >= max(share * (found["total"] or 0), at_least))
-    return np.sort(frequent.toArrow()["key"].to_numpy())
 
+def fit_kneser_ney(docs: DataFrame, order: int = 3, word_count: int = 50, head_rows: int = HEAD_ROWS) -> KneserNey:
+    """Learn from every ``text``, by ``lang`` if there is such a column. Null is an empty text, and a language.
 
-def fit_kneser_ney(
-    docs: DataFrame, order: int = 3, word_share: float = 1e-3, word_count: int = 50, gram_share: float = 2e-7
-) -> KneserNey:
-    """Learn from every ``text``. Null is an empty text, and without rows all symbols are equally likely.
-
-    A word is a symbol of its own if it occurs ``word_count`` times and makes up ``word_share`` of all words.
-    An n-gram is stored if it makes up ``gram_share`` of its order. The mass of the others goes to their
-    context's back-off weight, so each distribution sums to one.
+    A word is a symbol of its own in a language that has it ``word_count`` times. In a language without rows all
+    symbols are equally likely. At most ``head_rows`` words and as many n-grams are broadcast, which changes no result.
     """
-    if not 1 <= order <= 63 // SYMBOL_BITS or word_share * (2**SYMBOL_BITS - _FIRST_WORD) < 1 or gram_share <= 0:
-        raise ValueError("an n-gram must fit 63 bits, and both shares must bound the model's size")
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    vocabulary = broadcast(_frequent_words(docs, word_share, word_count))
-
-    def gram_reader():
-        index = pd.Index(vocabulary.value)
-        return lambda texts: grams_of(split_words(texts), index, order)
-
-    counts, orders = tally(docs, gram_reader).withColumn("adjusted", F.col("n")), []
+    if order < 1:
+        raise ValueError("an n-gram needs at least one symbol")
+    texts = _with_language(docs).select("language", "text")
+    words = tally_rows(texts, lambda chunk: list(_words_of(chunk)[1:]), ["language", "key"])
+    words = words.where(F.col("n") >= word_count).withColumn("value", FIRST_WORD + F.monotonically_increasing_id())
+    words = materialize_step(words)
+    vocabulary, columns = split_table(words, head_rows), ["language", *_symbols(order)]
+    known = vocabulary.head
+
+    def in_passages(chunk: pa.StructArray) -> list[np.ndarray]:
+        read, grams = _grams_of(chunk, known.value, order)
+        return [_passages(read), *grams]
+
+    occurrences = tally_rows(vocabulary.supply(texts, _wanted), in_passages, ["passage", *columns])
+    counts = occurrences.groupBy(*columns).agg(F.count("*").alias("n"))
+    counts, counted, orders = counts.withColumn("adjusted", F.col("n")), [], []
     rarities = {f"seen_{times}": F.count_if(F.col("adjusted") == times) for times in (1, 2, 3, 4)}
     for length in range(order, 0, -1):
-        counts, found = materialize_measured_step(counts, total=F.sum("n"), **rarities)
-        stored = F.col("n") >= gram_share * (found["total"] or 0)
-        orders.insert(0, _estimate(counts, discounts(*(found[name] for name in rarities)), stored))
+        counts, found = materialize_measured_step(counts, **rarities)
+        counted.insert(0, (counts, discounts(*(found[name] for name in rarities))))
         # A shorter n-gram counts once for each different symbol that precedes it.
-        suffix = F.col("key").bitwiseAND((1 << SYMBOL_BITS * (length - 1)) - 1).alias("key")
-        counts = counts.groupBy(suffix).agg(F.sum("n").alias("n"), F.count("*").alias("adjusted"))
-    return KneserNey(vocabulary, broadcast(orders))
+        shorter = counts.groupBy("language", *_symbols(length - 1))
+        counts = shorter.agg(F.sum("n").alias("n"), F.count("*").alias("adjusted"))
+    for below, (counts, discount) in enumerate(counted):
+        lower = _with_stored(counts, orders[-1][0], below, "lower") if below else _with_uniform(counts, words)
+        orders.append(_estimate(counts, lower, below + 1, discount))
+
+    grams = orders[-1][0]
+    head = grams.where(most_frequent(grams, head_rows)[0]).select(*columns, "probability").toArrow()
+    arrays = hash_arrays(_hashed([head[name].to_numpy() for name in columns]), head["probability"].to_numpy())
+    return KneserNey(words, vocabulary, orders, docs.sparkSession.sparkContext.broadcast(arrays))

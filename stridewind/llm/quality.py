@@ -15,12 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridewind.llm.arrays import GOLDEN, covered, records, run_sums
-from stridewind.llm.batches import per_text
+from stridewind.llm.arrays import GOLDEN, covered, run_sums
 from stridewind.llm.documents import identity, without
 from stridewind.llm.kneser_ney import KneserNey, fit_kneser_ney
 from stridewind.llm.originals import leaves_of, original_keys, originals
-from stridewind.llm.words import WHITE_SPACE, Words, byte_flags, split_words
+from stridewind.llm.words import WHITE_SPACE, Words, byte_flags
 from stridewind.operators.joins import join_groups, lookup
 from stridewind.storage import materialize_step
 
@@ -58,28 +57,20 @@ def _repeated_words(words: Words, width: int) -> np.ndarray:
 
 
 def _measure(docs: DataFrame, model: KneserNey, rules: QualityRules) -> DataFrame:
-    def setup():
-        perplexities = model.perplexity_function()
-
-        def measures(texts: pa.Array) -> pa.Array:
-            words = split_words(texts)
-            continuations = np.diff(np.searchsorted(words.continuation_bytes(), words.text_bounds))
-            return records(
-                n_words=words.counts,
-                word_chars=run_sums(words.ends - words.starts, words.bounds) - continuations,
-                n_symbols=run_sums(byte_flags(words.data, SYMBOLS), words.text_bounds),
-                n_dup_lines=_repeated_lines(texts),
-                n_repeat_words=_repeated_words(words, rules.repeat_window),
-                perplexity=perplexities(words),
-            )
-
-        return measures
-
-    measured = per_text(setup, ", ".join([*(f"{name} long" for name in STATISTICS), "perplexity double"]))
-    rows = docs.select(identity("lang", "text").alias("key"), "lang", measured.alias("measured"))
+    def statistics(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
+        continuations = np.diff(np.searchsorted(words.continuation_bytes(), words.text_bounds))
+        return {
+            "n_words": words.counts,
+            "word_chars": run_sums(words.ends - words.starts, words.bounds) - continuations,
+            "n_symbols": run_sums(byte_flags(words.data, SYMBOLS), words.text_bounds),
+            "n_dup_lines": _repeated_lines(texts),
+            "n_repeat_words": _repeated_words(words, rules.repeat_window),
+        }
+
+    rows = model.measure(docs.select(identity("lang", "text").alias("key"), "lang", "text"), statistics, STATISTICS)
     words = F.col("n_words")
     failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
-    return rows.select("key", "lang", "measured.*").withColumn("base_failed", failed)
+    return rows.withColumn("base_failed", failed)
 
 
 def perplexity_bands(scored: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

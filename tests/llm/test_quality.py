@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stridewind.llm import queries
-from stridewind.llm.kneser_ney import SYMBOL_BITS, discounts, fit_kneser_ney
+from stridewind.llm.kneser_ney import FIRST_WORD, discounts, fit_kneser_ney
 from stridewind.llm.quality import QualityRules, judge_quality, perplexity_bands
-from stridewind.llm.words import split_words
+from stridewind.llm.split_tables import HEAD_ROWS
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import DOCS, Doc, prose, words_of, write_corpus
 
@@ -50,10 +50,12 @@ def _trigrams(text: str) -> list[tuple]:
     return list(zip(tokens, tokens[1:], tokens[2:]))
 
 
-def test_perplexities_follow_the_textbook_recursion(spark):
+@pytest.mark.parametrize("head_rows", [HEAD_ROWS, 20])
+def test_perplexities_follow_the_textbook_recursion(spark, head_rows):
     texts = [prose(seed, 60) for seed in range(30)]
     corpus = spark.createDataFrame([(text,) for text in texts], "text string")
-    model = fit_kneser_ney(corpus, word_share=1e-4, word_count=1)
+    model = fit_kneser_ney(corpus, word_count=1, head_rows=head_rows)
+    symbols = FIRST_WORD - 1 + len({word for text in texts for word in text.split()})
     counts = {3: Counter(gram for text in texts for gram in _trigrams(text))}
     for order in (2, 1):
         counts[order] = Counter(gram[1:] for gram in counts[order + 1])
@@ -64,23 +66,38 @@ def test_perplexities_follow_the_textbook_recursion(spark):
             followers[gram[:-1]].append(count)
 
     def probability(gram: tuple) -> float:
-        lower = probability(gram[1:]) if len(gram) > 1 else 1 / model.symbols
+        lower = probability(gram[1:]) if len(gram) > 1 else 1 / symbols
         seen, count, discount = followers[gram[:-1]], counts[len(gram)][gram], taken[len(gram)]
         freed = sum(discount[min(other, 3)] for other in seen)
         return (count - discount[min(count, 3)] + freed * lower) / sum(seen) if seen else lower
 
     probes = [texts[0], " ".join(reversed(texts[1].split())), ""]
     expected = [math.exp(-np.mean([math.log(probability(gram)) for gram in _trigrams(text)])) for text in probes]
-    assert model.perplexity_function()(split_words(pa.array(probes))) == pytest.approx(expected)
+    measured = model.measure(spark.createDataFrame(list(enumerate(probes)), "doc_id long, text string"))
+    assert_rows(measured, enumerate(expected))
     assert discounts(100, 50, 20, 10) == pytest.approx([0.5, 1.4, 2.0])
 
 
-def test_a_pruned_model_is_bounded_and_still_sums_to_one(docs):
-    model = fit_kneser_ney(docs, gram_share=0.01)
-    assert all(0 < len(hashes) <= 100 and (hashes[1:] > hashes[:-1]).all() for (hashes, _), _ in model.orders.value)
-    for older, newer in ((0, 0), (2, 2), (5, 2), (7, 70)):
-        grams = (older << SYMBOL_BITS | newer) << SYMBOL_BITS | np.arange(1, model.symbols + 1)
-        assert model.probabilities(grams).sum() == pytest.approx(1)
+def test_the_broadcast_is_bounded_and_the_model_sums_to_one(spark, docs):
+    model = fit_kneser_ney(docs, head_rows=100)
+    heads = (model.head.value, model.vocabulary.head.value)
+    assert all(0 < len(hashes) <= 100 and (hashes[1:] > hashes[:-1]).all() for hashes, _ in heads)
+    words = model.words.where(F.col("language") == F.xxhash64(F.lit("en"))).collect()
+    symbols, contexts = [*range(1, FIRST_WORD), *(word.value for word in words)], ((0, 0), (2, 2), (5, 2), (7, 70))
+    rows = [(words[0].language, *context, symbol) for context in contexts for symbol in symbols]
+    grams = model.with_probabilities(spark.createDataFrame(rows, "language long, s2 long, s1 long, s0 long"))
+    assert_rows(grams.groupBy("s2", "s1").sum("probability"), [(*context, 1.0) for context in contexts])
+
+
+def test_a_small_language_has_its_own_words_and_random_letters_in_their_place_are_rejected(spark):
+    # A language of 30 words and a text of it with every word corrupted, both made up for the test.
+    draw = random.Random(0)
+    texts = [" ".join(f"w{draw.randrange(30)}t" for _ in range(100)) for _ in range(30)]
+    corrupted = re.sub(r"\S+", lambda _: "".join(draw.choices("abcdefghij", k=6)), texts[0])
+    rows = [(number, text, "de") for number, text in enumerate([corrupted, *texts])]
+    rows += [(100 + number, prose(number, 10_000), "en") for number in range(20)]
+    judged = judge_quality(spark.createDataFrame(rows, TEXTS)).where("lang = 'de'")
+    assert_rows(judged.select("doc_id", "base_failed", "kept"), [(number, False, number > 0) for number in range(31)])
 
 
 def test_each_language_has_its_own_band(spark):
