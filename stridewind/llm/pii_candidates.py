@@ -45,8 +45,8 @@ def is_card(value: Column) -> Column:
 class Generator:
     """Proposes the leftmost, non-overlapping matches of a pattern.
 
-    Every match contains one of the ``triggers``, so a text without them is not searched. A match that is
-    ``certain`` is personal data by its form alone.
+    Every match contains one of the ``triggers``, so a text without them is not searched. A generator that has
+    none searches every text. A match that is ``certain`` is personal data by its form alone.
     """
 
     kind: str
@@ -77,7 +77,7 @@ GENERATORS = (
     Generator("phone", r"[(0-9](?<![\w+].)[0-9]{1,4}+(?:(?:\) ?|[ ./-])[0-9]{2,8}+){1,4}+(?!\w)", _DIGITS),
     Generator("national_id", r"[0-9](?<!\w.)[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?!\w)", _DIGITS),
     Generator("iban", r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[0-9]{1,3})?(?!\w)", _DIGITS),
-    Generator("secret", r"(?<![\w+/-])[\w+/-]{20,}+={0,2}", _DIGITS),
+    Generator("secret", r"(?<![\w+/-])[\w+/-]{20,}+={0,2}", ()),
 )
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
 
@@ -133,7 +133,8 @@ def _proposals(number: int, generator: Generator, text: Column) -> Column:
 def _triggered_proposals(triggers: tuple[str, ...], text: Column) -> Column:
     own = (_proposals(*numbered, text) for numbered in enumerate(GENERATORS) if numbered[1].triggers == triggers)
     triggered = F.exists(F.lit(list(triggers)), lambda trigger: F.contains(text, trigger))
-    return F.when(triggered, F.flatten(F.array_compact(F.array(*own))))
+    proposed = F.flatten(F.array_compact(F.array(*own)))
+    return F.when(triggered, proposed) if triggers else proposed
 
 
 def candidates(text: Column) -> Column:

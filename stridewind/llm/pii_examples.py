@@ -21,6 +21,7 @@ PLACEHOLDERS = {
     "!": "0123456789ABCDEF",
     "~": string.ascii_lowercase,
     "^": string.ascii_uppercase,
+    "&": string.ascii_letters,
     "*": string.ascii_letters + string.digits,
 }
 
@@ -43,6 +44,7 @@ CASES = [
     ("email", ["write to ", ""], ["~~~~~ [at] ~~~~~~ [dot] com", "~~~.~~~~##(at)~~~~.org", "~~~ (at) ~~~~ (dot) de"]),
     ("ip", ["from ", ""], ["2001:%%%:%%%%::%%%%", "2%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "fe80::%%%:%%%%:%%%%"]),
     ("secret", ['token = "', 'TOKEN = "', "api_key: ", "password='", "Bearer ", "the secret is "], _HASHES),
+    ("secret", ["password=", "password='", "passwd: ", 'token = "'], ["&" * 20, "&" * 24, "&" * 32, "~" * 24]),
     ("secret", ["key=", ""], ["~~~_" + "*" * 36, "~~-" + "*" * 40, "^^^^" + "!" * 16]),
     (None, ["commit ", "sha256: ", 'checksum = "', "md5 ", "id=", ""], _HASHES[:4]),
     (None, ["order ", "Invoice no. ", "serial: ", "tracking ", "part "], [*_CARDS, "#########", "###-####", "#" * 12]),

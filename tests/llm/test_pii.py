@@ -73,6 +73,14 @@ def test_context_decides_and_overlaps_are_redacted_together(spark, tmp_path):
     assert_rows(redacted.select("doc_id", "text", "pii"), [(*case, "pii") for case in enumerate(cases.values())])
 
 
+def test_a_key_of_letters_is_found_in_a_text_without_digits(spark):
+    # The key is made up for the test.
+    text, long_word = "password='QwErTzUiOpAsDfGhJkLyXcVb'", "the Donaudampfschifffahrtsgesellschaft"
+    cases = {text: "password='[SECRET]'", f"{text} 7": "password='[SECRET]' 7", long_word: long_word}
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    assert_rows(redact_pii(docs), enumerate(cases.values()))
+
+
 def test_the_trees_are_right_on_examples_that_they_have_not_seen(spark):
     unseen = made_up_examples(spark, 1_000, first=MAX_EXAMPLES)
     agrees = (F.size("pii") > 0) == (F.size("spans") > 0)
