@@ -4,7 +4,8 @@ A path's variable segments, such as numbers and ids, become wildcards. Then, lev
 whose labels do not differ significantly from their siblings' are merged into one ``*`` branch, and their
 subtrees with them. A template's purity is its share of bad pages, smoothed towards its parent's, and a URL
 is blocked if its template's purity is high. The tree is grown by aggregations and joins over counts per
-path shape, so a host of any size is spread over the cluster.
+path shape, so a host of any size is spread over the cluster. Paths are split whole. Levels on which no branch
+stays apart are passed in one step, so the number of steps follows the forks and not the length of a path.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewind.llm.words import WORD_PATTERN
-from stridewind.operators.joins import lookup
+from stridewind.operators.joins import lookup, measured_lookup
 from stridewind.storage import materialize_measured_step, materialize_step
 
 ALLOW, BLOCK = "allow", "block"
@@ -41,15 +42,13 @@ class Rule:
 class TemplateSettings:
     """A branch stays apart with ``min_pages`` labelled pages and a z-score of ``min_z`` against its siblings.
 
-    A parent's purity counts as ``prior_pages`` pages, and ``block_purity`` or more blocks. The tree has
-    ``levels`` levels, the last of which takes the whole rest of a path as one segment.
+    A parent's purity counts as ``prior_pages`` pages, and ``block_purity`` or more blocks.
     """
 
     min_pages: int = 5
     min_z: float = 3.0
     prior_pages: float = 2.0
     block_purity: float = 0.6
-    levels: int = 6
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -66,17 +65,17 @@ def looks_bad(html: Column, spam_terms: Sequence[str] = SPAM_TERMS) -> Column:
     return visible.rlike(rf"(?i)\b(?:{spam})\b") | (4 * symbols > words)
 
 
-def _shape(path: Column, levels: int) -> Column:
+def _shape(path: Column) -> Column:
     ids_hidden = F.regexp_replace(path, _HEX_ID, "{id}")
-    return F.split(F.regexp_replace(F.btrim(ids_hidden, F.lit("/")), r"\d+", "{n}"), "/", levels)
+    return F.split(F.regexp_replace(F.btrim(ids_hidden, F.lit("/")), r"\d+", "{n}"), "/")
 
 
 def _totals(shapes: DataFrame, *keys: str, prefix: str = "") -> DataFrame:
     return shapes.groupBy(*keys).agg(*(F.sum(count).alias(prefix + count) for count in ("labelled", "bad")))
 
 
-def _smoothed(bad: Column, labelled: Column, settings: TemplateSettings) -> Column:
-    return (bad + settings.prior_pages * F.col("prior")) / (labelled + settings.prior_pages)
+def _smoothed(bad: Column, labelled: Column, prior: Column, settings: TemplateSettings) -> Column:
+    return (bad + settings.prior_pages * prior) / (labelled + settings.prior_pages)
 
 
 def _descend(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
@@ -87,38 +86,72 @@ def _descend(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     nodes = lookup(_totals(shapes.where("segment IS NOT NULL"), "host", "template", prefix="new_"))
     others = (F.col(f"node_{count}") - F.col(f"new_{count}") for count in ("bad", "labelled"))
     moved = {f"node_{count}": F.coalesce(f"new_{count}", f"node_{count}") for count in ("bad", "labelled")}
-    moved["prior"] = F.coalesce(_smoothed(*others, settings), "prior")
+    moved["prior"] = F.coalesce(_smoothed(*others, F.col("prior"), settings), "prior")
     return materialize_step(shapes.join(nodes, ["host", "template"], "left").withColumns(moved).select(*shapes.columns))
 
 
-def _branch(shapes: DataFrame, level: int, settings: TemplateSettings) -> DataFrame:
-    """Extend each ``template`` by its next ``segment``, or by ``*`` if that branch is like its siblings."""
-    shapes, branch = shapes.withColumn("segment", F.get("shape", level)), ["host", "template", "segment"]
-    branches = _totals(shapes.where("segment IS NOT NULL"), *branch)
-    compared = branches.join(lookup(_totals(branches, "host", "template", prefix="all_")), ["host", "template"])
+def _apart(steps: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Each ``segment`` that differs from its siblings: the others on its ``level`` below the same ``template``."""
+    siblings = ["host", "template", "level"]
+    branches = _totals(steps, *siblings, "segment")
+    compared = branches.join(lookup(_totals(steps, *siblings, prefix="all_")), siblings)
     counts = ("labelled", "bad", "all_labelled", "all_bad")
     pages, bad, all_pages, all_bad = (F.col(count).cast("double") for count in counts)
     # The square of the two-proportion z-score, which is the chi-square of the two-by-two table.
     margins = pages * (all_pages - pages) * all_bad * (all_pages - all_bad)
     chi_square = F.try_divide(all_pages * (bad * all_pages - pages * all_bad) ** 2, margins)
-    apart = compared.where((pages >= settings.min_pages) & (chi_square >= settings.min_z**2))
-    marked = shapes.join(lookup(apart.select(*branch, F.col("segment").alias("literal"))), branch, "left")
+    return compared.where((pages >= settings.min_pages) & (chi_square >= settings.min_z**2))
+
+
+def _forks(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The branches that would stay apart on any level below each ``template``, if all levels between were merged."""
+    steps = shapes.select("*", F.posexplode("shape").alias("at", "step")).where("at >= level AND labelled > 0")
+    steps = steps.selectExpr("host", "template", "at AS level", "step AS segment", "labelled", "bad")
+    return _apart(steps, settings).select("host", "template", "level", "segment", F.col("segment").alias("literal"))
+
+
+def _merge_until_fork(shapes: DataFrame, forks: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Extend each ``template`` by ``*`` up to its first fork or its path's end, past the paths that end sooner."""
+    node, size = ["host", "template"], F.size("shape")
+    ends = _totals(shapes.withColumn("size", size), *node, "size").groupBy(*node)
+    ends = ends.agg(F.sort_array(F.collect_list(F.struct("size", "bad", "labelled"))).alias("ends"))
+    nodes = lookup(ends.join(forks.groupBy(*node).agg(F.min("level").alias("fork")), node, "left"))
+    level = F.least("fork", size)
+    passed = F.filter("ends", lambda end: end["size"] < level)
+
+    def remaining(count: str) -> Column:
+        return F.aggregate(passed, F.col(f"node_{count}").cast("long"), lambda left, end: left - end[count])
+
+    moved = {f"node_{count}": remaining(count) for count in ("bad", "labelled")}
+    prior = F.aggregate(passed, "prior", lambda above, end: _smoothed(end["bad"], end["labelled"], above, settings))
+    template = F.concat("template", F.repeat(F.lit("/*"), level - F.col("level")))
+    moved |= {"prior": prior, "template": template, "level": level}
+    return shapes.join(nodes, node).withColumns(moved).select(*shapes.columns)
+
+
+def _branch(shapes: DataFrame, forks: DataFrame) -> DataFrame:
+    """Extend each ``template`` by its next ``segment``, or by ``*`` if that branch is like its siblings."""
+    shapes = shapes.withColumn("segment", F.get("shape", F.col("level")))
+    marked = shapes.join(forks.withColumnRenamed("template", "origin"), ["host", "origin", "level", "segment"], "left")
     step = F.when(F.col("segment").isNotNull(), F.coalesce(F.replace("literal", F.lit("*"), F.lit("%2A")), F.lit("*")))
-    return marked.withColumn("template", F.concat_ws("/", "template", step)).drop("literal")
+    moved = {"template": F.concat_ws("/", "template", step), "level": F.least(F.col("level") + 1, F.size("shape"))}
+    return marked.withColumns(moved).drop("literal", "origin")
 
 
 def path_templates(pages: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
     """The ``template`` and ``purity`` of each ``host`` and ``shape``, from rows with a nullable label ``bad``."""
     counts = pages.groupBy("host", "shape").agg(F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
-    counts, found = materialize_measured_step(
-        counts, labelled=F.sum("labelled"), bad=F.sum("bad"), depth=F.max(F.size("shape"))
-    )
+    counts, found = materialize_measured_step(counts, labelled=F.sum("labelled"), bad=F.sum("bad"))
     root = {f"node_{count}": F.lit(found[count] or 0) for count in ("bad", "labelled")}
-    root |= {"prior": F.lit(0.0), "segment": F.col("host"), "template": F.lit("")}
+    root |= {"prior": F.lit(0.0), "segment": F.col("host"), "template": F.lit(""), "level": F.lit(0)}
     shapes = _descend(counts.withColumns(root), settings)
-    for level in range(found["depth"] or 0):
-        shapes = _descend(_branch(shapes, level, settings), settings)
-    purity = _smoothed(F.col("node_bad"), F.col("node_labelled"), settings)
+    while True:
+        forks, found = measured_lookup(_forks(shapes, settings))
+        shapes = _merge_until_fork(shapes.withColumn("origin", F.col("template")), forks, settings)
+        if not found["count"]:
+            break
+        shapes = _descend(_branch(shapes, forks), settings)
+    purity = _smoothed(F.col("node_bad"), F.col("node_labelled"), F.col("prior"), settings)
     return shapes.select("host", "shape", "template", purity.alias("purity"))
 
 
@@ -148,7 +181,7 @@ def judge_urls(
     """
     host, path = host_and_path(F.col("url"))
     parsed = materialize_step(pages.select("page_id", host.alias("host"), path.alias("path"), bad.alias("bad")))
-    shaped = parsed.withColumn("shape", _shape(F.col("path"), settings.levels))
+    shaped = parsed.withColumn("shape", _shape(F.col("path")))
     placed = shaped.join(lookup(path_templates(shaped, settings)), ["host", "shape"])
     rule = _longest_rule(rules, F.col("host"), F.col("path"))
     learnt = F.when(F.col("purity") >= settings.block_purity, BLOCK).otherwise(ALLOW)

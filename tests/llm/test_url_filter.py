@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from stridewind.llm import queries
-from stridewind.llm.url_filter import TemplateSettings, judge_urls, looks_bad
+from stridewind.llm.url_filter import judge_urls, looks_bad
 from tests.comparing import assert_rows, rows_of
 
 PAGES = "page_id long, url string, bad boolean"
@@ -26,7 +27,7 @@ def test_the_longest_rule_that_fits_wins(spark):
     ]
     pages = spark.createDataFrame([(None, case[0], None) for case in cases], PAGES)
     pages = pages.withColumns({name: F.lit("clash") for name in ("host", "path", "shape", "template")})
-    judged = judge_urls(pages, F.col("bad"), queries.URL_RULES, TemplateSettings(levels=1))
+    judged = judge_urls(pages, F.col("bad"), queries.URL_RULES)
     assert_rows(judged.select("host", "path", "rule", "verdict"), [case[1:] for case in cases])
 
 
@@ -48,6 +49,14 @@ def test_like_branches_merge_and_a_bad_one_is_blocked_for_unseen_urls_too(spark)
     assert_rows(judged.select("page_id", "template", "verdict"), expected)
 
 
+@pytest.mark.parametrize("depth", [5, 500])
+def test_a_bad_branch_is_blocked_at_any_depth(spark, depth):
+    stem, branches = "https://a.example" + "/x" * depth, ("news", "blog", "help", "tag")
+    rows = [(0, f"{stem}/{branch}/{word}", branch == "tag") for branch in branches for word in "abcdefghij"]
+    judged = judge_urls(spark.createDataFrame(rows, PAGES), F.col("bad")).groupBy("template", "verdict").count()
+    assert_rows(judged, [("/*" * depth + "/tag/*", "block", 10), ("/*" * depth + "/*/*", "allow", 30)])
+
+
 def test_pages_are_labelled_by_their_visible_text(spark):
     cases = {"<p>Free bets!</p>": True, "<p>a | b | c</p>": True, "<script>casino</script>fine": False, None: None}
     pages = spark.createDataFrame([(html,) for html in cases], "html string")
