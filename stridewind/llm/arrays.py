@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
+# Rows, as equally long arrays of 64-bit numbers.
+type Columns = list[np.ndarray]
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -60,3 +66,64 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 def records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long arrays as one Arrow array of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def joined(pieces: Sequence[Columns]) -> Columns:
+    """The rows of all pieces, of which there is at least one."""
+    return pieces[0] if len(pieces) == 1 else [np.concatenate(column) for column in zip(*pieces)]
+
+
+def run_starts(columns: Columns) -> np.ndarray:
+    """Where each run of equal rows starts."""
+    is_first = np.zeros(len(columns[0]), bool)
+    is_first[:1] = True
+    for column in columns:
+        is_first[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(is_first)
+
+
+def row_codes(columns: Columns) -> np.ndarray:
+    """A number for each row, such that the numbers compare exactly as the rows do."""
+    codes, span = np.zeros(len(columns[0]), np.int64), 1
+    for column in columns:
+        if column.view(np.uint64).max(initial=0) >= 2**31:
+            column = pd.factorize(column, sort=True)[0]
+        width = int(column.max(initial=0)) + 1
+        if span * width >= 2**63:
+            distinct, codes = np.unique(codes, return_inverse=True)
+            span = len(distinct)
+        codes *= width
+        codes += column
+        span *= width
+    return codes
+
+
+def summed(columns: Columns) -> Columns:
+    """The distinct rows of all columns but the last, in order, each with its sum of the last."""
+    codes = row_codes(columns[:-1])
+    order = np.argsort(codes)
+    starts = run_starts([codes[order]])
+    firsts = order[starts]
+    return [*(column[firsts] for column in columns[:-1]), np.add.reduceat(columns[-1][order], starts)]
+
+
+def gaps(columns: Columns, starts: np.ndarray) -> Iterator[np.ndarray]:
+    """Each value as the step from the one above, unless a run ``starts`` there or an earlier column changes."""
+    same = True
+    for column in columns:
+        above = np.roll(column, 1)
+        above[starts] = 0
+        steps = column - above * same
+        same = same & (steps == 0)
+        yield steps
+
+
+def from_gaps(columns: Columns) -> Iterator[np.ndarray]:
+    """Undo :func:`gaps` for one run, in place."""
+    changed = np.zeros(len(columns[0]) if columns else 0, bool)
+    changed[:1] = True
+    for steps in columns:
+        fresh = np.flatnonzero(changed)
+        changed |= steps != 0
+        steps[fresh[1:]] -= np.diff(np.cumsum(steps)[fresh[1:] - 1], prepend=0)
+        yield np.cumsum(steps, out=steps)

@@ -27,7 +27,7 @@ _TALLY_ROWS = 500_000
 type Setup[Result] = Callable[[], Callable[[pa.Array], Result]]
 
 
-def _prefer_small_batches() -> None:
+def prefer_small_batches() -> None:
     """Unless the session has its own limit, have Spark hand over texts a few chunks at a time.
 
     A batch is held several times over outside the heap, so the default size costs each task hundreds of megabytes.
@@ -52,7 +52,7 @@ def per_text(setup: Setup[pa.Array], result_type: str, text: Column | str = "tex
         for texts in batches:
             yield pa.concat_arrays([function(texts[chunk]) for chunk in chunk_slices(texts)])
 
-    _prefer_small_batches()
+    prefer_small_batches()
     return F.arrow_udf(apply, result_type)(text)
 
 
@@ -63,7 +63,7 @@ def per_row(function: Callable[[pa.StructArray], pa.Array], result_type: str, *c
         for rows in batches:
             yield pa.concat_arrays([function(rows[chunk]) for chunk in chunk_slices(rows.field("text"))])
 
-    _prefer_small_batches()
+    prefer_small_batches()
     return F.arrow_udf(apply, result_type)(F.struct("text", *columns))
 
 
@@ -73,7 +73,7 @@ def per_chunk(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (function(batch[chunk]) for batch in batches for chunk in chunk_slices(batch["text"]))
 
-    _prefer_small_batches()
+    prefer_small_batches()
     return rows.mapInArrow(apply, schema)
 
 
@@ -100,7 +100,7 @@ def tally(docs: DataFrame, setup: Setup[np.ndarray]) -> DataFrame:
                 filled += len(part)
         yield _counted(waiting[:filled])
 
-    _prefer_small_batches()
+    prefer_small_batches()
     return docs.select("text").mapInArrow(apply, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
@@ -121,6 +121,6 @@ def tally_rows(docs: DataFrame, draw: Callable[[pa.StructArray], list[np.ndarray
         if waiting:
             yield from counted(waiting)
 
-    _prefer_small_batches()
+    prefer_small_batches()
     counts = docs.mapInArrow(apply, ", ".join(f"{name} long" for name in [*names, "n"]))
     return counts.groupBy(*names).agg(F.sum("n").alias("n"))

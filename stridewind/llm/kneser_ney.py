@@ -4,6 +4,10 @@ Every word of every text is counted: as itself if its language has it a fixed nu
 shape. Every n-gram is stored, so the vocabulary and the model grow with the corpus and stay Spark tables. Their
 most frequent rows are broadcast as sorted arrays of hashes, and the others are joined.
 
+There are nearly as many n-grams as words, so only their counts are stored, in compressed blocks. A bucket holds all
+that the probabilities of its n-grams take, apart from the unigrams, and they are worked out there when asked for.
+Counting and scoring take several passes, each of which shuffles a share of the n-grams.
+
 An n-gram counts once for each different passage of a few words that it stands in. Boilerplate and edited copies
 would otherwise be learnt by heart, and look too predictable.
 """
@@ -11,30 +15,63 @@ would otherwise be learnt by heart, and look too predictable.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridewind.llm.arrays import bounds_of, expand, lists, mix, records, run_sums
+from stridewind.llm.arrays import (
+    Columns,
+    bounds_of,
+    expand,
+    joined,
+    lists,
+    mix,
+    records,
+    row_codes,
+    run_starts,
+    run_sums,
+    summed,
+)
 from stridewind.llm.batches import per_row, tally_rows
+from stridewind.llm.buckets import (
+    BLOCK,
+    Layout,
+    as_blocks,
+    as_rows,
+    attached,
+    bucket_of,
+    detached,
+    from_blocks,
+    from_rows,
+    from_texts,
+    gathered,
+    in_passes,
+    logs_by_row,
+    per_bucket,
+    totals,
+)
 from stridewind.llm.split_tables import (
     HEAD_ROWS,
     HashArrays,
     SplitTable,
     hash_arrays,
+    head_threshold,
     look_up,
     most_frequent,
     reader,
     split_table,
 )
 from stridewind.llm.words import Words, split_words
-from stridewind.storage import materialize_measured_step, materialize_step
+from stridewind.operators.joins import stacked
+from stridewind.operators.running import number_rows
+from stridewind.storage import materialize_measured_step, materialize_step, scratch_space, short_lived_shuffles
 
 # A shape is the class of a word's first byte and that of its last.
 _BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".", "!?", ",;:", "\"'()[]")
@@ -42,28 +79,23 @@ _OTHER_ASCII, _NOT_ASCII = len(_BYTE_CLASSES), len(_BYTE_CLASSES) + 1
 _CLASSES = _NOT_ASCII + 1
 
 # Symbol 0 stands before a text's start. An n-gram is a ``language`` and the symbols ``s0``, ``s1``, ..., latest first.
+# As columns it has its context first and ``s0`` last, so that sorting brings each context's n-grams together.
 END, _FIRST_SHAPE = 1, 2
 FIRST_WORD = _FIRST_SHAPE + _CLASSES**2
 _PASSAGE_WORDS = 5
+_SCORING_PASSES = 2
 
 
-def _shapes(words: Words) -> np.ndarray:
+def _shapes(words: Words, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
     classes = np.where(np.arange(256) < 128, _OTHER_ASCII, _NOT_ASCII)
     for number, members in enumerate(_BYTE_CLASSES):
         classes[list(members.encode())] = number
-    return classes[words.codes[words.starts]] * _CLASSES + classes[words.codes[words.ends - 1]]
+    first, last = words.codes[words.starts[chosen]], words.codes[words.ends[chosen] - 1]
+    return _FIRST_SHAPE + classes[first] * _CLASSES + classes[last]
 
 
 def _symbols(length: int) -> list[str]:
-    return [f"s{back}" for back in range(length)]
-
-
-def _gram(length: int) -> Column:
-    return F.xxhash64("language", *_symbols(length))
-
-
-def _context(length: int) -> Column:
-    return F.xxhash64("language", *_symbols(length)[1:])
+    return [f"s{back}" for back in (*range(1, length), 0)]
 
 
 def _with_language(docs: DataFrame) -> DataFrame:
@@ -86,19 +118,22 @@ def _wanted(chunk: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     return words.owners, keys
 
 
-def _grams_of(chunk: pa.StructArray, vocabulary: HashArrays, order: int) -> tuple[Words, list[np.ndarray]]:
+def _grams_of(chunk: pa.StructArray, vocabulary: HashArrays, order: int) -> tuple[Words, Columns]:
     """The words of a chunk, and by column the n-gram that ends in each word and in each text's end."""
     words, _, keys = _words_of(chunk)
-    known = reader(vocabulary, chunk)(keys)
-    symbols = np.insert(np.where(known > 0, known, _FIRST_SHAPE + _shapes(words)), words.bounds[1:], END)
-    owners, places = expand(words.counts + 1)
-    history = (np.where(places >= back, np.roll(symbols, back), 0) for back in range(order))
-    return words, [chunk.field("language").to_numpy()[owners], *history]
-
-
-def _passages(words: Words) -> np.ndarray:
-    """For each n-gram, a hash of the words around it and of its place among them."""
-    owners, places = expand(words.counts + 1)
+    symbols = reader(vocabulary, chunk)(keys)
+    unknown = np.flatnonzero(symbols == 0)
+    symbols[unknown] = _shapes(words, unknown)
+    history, firsts = [np.insert(symbols, words.bounds[1:], END)], bounds_of(words.counts + 1)[:-1]
+    for _ in range(1, order):
+        history.append(np.roll(history[-1], 1))
+        history[-1][firsts] = 0
+    return words, [np.repeat(chunk.field("language").to_numpy(), words.counts + 1), *history[1:], history[0]]
+
+
+def _passages(words: Words, chosen: np.ndarray) -> np.ndarray:
+    """For each chosen n-gram, a hash of the words around it and of its place among them."""
+    owners, places = (column[chosen] for column in expand(words.counts + 1))
     spare = words.counts[owners] - _PASSAGE_WORDS
     starts = np.clip(places - _PASSAGE_WORDS + 2, 0, np.maximum(spare, 0))
     windows, (firsts, hashes) = np.zeros(len(words.hashes) + 1, np.uint64), words.windows(_PASSAGE_WORDS)
@@ -113,36 +148,97 @@ def _with_uniform(grams: DataFrame, words: DataFrame) -> DataFrame:
     return sized.withColumn("lower", 1 / (FIRST_WORD - 1 + F.zeroifnull("count"))).drop("count")
 
 
-def _with_stored(grams: DataFrame, stored: DataFrame, length: int, name: str) -> DataFrame:
-    """Add as ``name`` the stored probability of each n-gram's latest ``length`` symbols, or null."""
-    probabilities = stored.select(_gram(length).alias("gram"), F.col("probability").alias(name))
-    return grams.withColumn("gram", _gram(length)).join(probabilities.hint("merge"), "gram", "left").drop("gram")
+def _bucket(layout: Layout, grams: Columns) -> np.ndarray:
+    """Longer n-grams have one bucket. A bigram has the first of its context's range, and a unigram that of its own."""
+    return layout.bucket(grams[1], grams[2] if len(grams) > 3 else None)
+
+
+def _interpolated(stored: list[Columns], discount: list[float], grams: Columns, lower: np.ndarray) -> np.ndarray:
+    """The n-grams' probabilities, from a bucket's counts of their order and their probabilities in the order below."""
+    if not stored:
+        return lower
+    _, *known, counts = joined(stored)
+    codes, wanted = np.split(row_codes(joined([known, grams])), [len(counts)])
+    order, asked, places = np.argsort(codes, kind="stable"), np.argsort(wanted), np.empty(len(wanted), np.int64)
+    places[asked] = np.searchsorted(codes[order], wanted[asked])
+    # If an n-gram's context was seen, one of the two stored n-grams that it falls between has that context.
+    before, after = order[np.maximum(places - 1, 0)], order[np.minimum(places, len(order) - 1)]
+
+    def has_context(at: np.ndarray) -> np.ndarray:
+        return reduce(np.logical_and, (mine[at] == theirs for mine, theirs in zip(known[:-1], grams)))
+
+    at, starts = np.where(has_context(after), after, before), run_starts(known[:-1])
+    taken = np.array([0.0, *discount])[np.minimum(counts, 3)]
+    contexts = np.cumsum(np.bincount(starts, minlength=len(counts)))
+    total, freed = (np.bincount(contexts, amounts)[contexts[at]] for amounts in (counts, taken))
+    own = np.where(codes[at] == wanted, counts[at] - taken[at], 0)
+    return np.where(has_context(at), (own + freed * lower) / total, lower)
 
 
-def _with_context(grams: DataFrame, contexts: DataFrame, length: int) -> DataFrame:
-    return grams.withColumn("context", _context(length)).join(contexts.hint("merge"), "context", "left").drop("context")
+@dataclass(frozen=True)
+class _Tables:
+    """The unigrams' ``probability``, each language's ``backoff``, and the blocks and discounts of each higher order.
+
+    ``common`` has the probabilities of the most frequent unigrams.
+    """
+
+    words: DataFrame
+    unigrams: DataFrame
+    languages: DataFrame
+    common: Broadcast[HashArrays]
+    counts: list[DataFrame]
+    discounts: list[list[float]]
+    layout: Layout
+
+    @property
+    def order(self) -> int:
+        return len(self.counts) + 1
+
+    def questions(self, grams: DataFrame) -> DataFrame:
+        """Blocks of n-grams, each with its ``row`` and the probability of its unigram."""
+        layout, lower = self.layout, F.coalesce("probability", F.col("backoff") * F.col("lower"), "lower")
+        grams = _with_uniform(grams, self.words).join(self.languages, "language", "left")
+        grams = grams.join(self.unigrams.drop("n"), ["language", "s0"], "left")
+        grams = grams.select("language", *_symbols(self.order), "row", lower.alias("lower"))
+        blocks = from_rows(grams, lambda rows: [_bucket(layout, rows[:-2]), *rows], as_blocks(grouped=1))
+        return materialize_step(blocks)
+
+    def logs(self, questions: Callable[[Column], DataFrame], shares: int = 1) -> DataFrame:
+        """The sum of the ``logs`` of each ``row``. A question may give 0 for a unigram that is ``common``."""
+        common, by_order = self.common, self.discounts
+
+        def answer(*sides: Iterable[Columns]) -> Iterator[Columns]:
+            for _, language, *context, symbol, row, given in gathered(sides[-1]):
+                given = given.view(np.float64)
+                lower = np.where(given > 0, given, look_up(common.value, _hashed([language, symbol])))
+                for back, (stored, discount) in enumerate(zip(sides, by_order), 1):
+                    lower = _interpolated(stored, discount, [language, *context[:back], symbol], lower)
+                yield [row, np.log(lower)]
+
+        return logs_by_row(self.counts, questions, answer, self.layout, shares)
+
+    def with_probabilities(self, grams: DataFrame) -> DataFrame:
+        rows = materialize_step(grams.withColumn("row", F.monotonically_increasing_id()))
+        asked = rows.select("row", *(F.col(name).cast("long") for name in ["language", *_symbols(self.order)]))
+        answered = rows.join(self.logs(self.questions(asked).where).hint("merge"), "row")
+        return answered.select(*grams.columns, F.exp("logs").alias("probability"))
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """The ``words`` with their symbols as ``value``, and per order the tables of n-grams and of contexts.
+    """The ``words`` with their symbols as ``value``, and the ``tables`` of all n-grams.
 
     ``head`` has the probabilities of the most frequent n-grams of the highest order.
     """
 
     words: DataFrame
     vocabulary: SplitTable
-    orders: list[tuple[DataFrame, DataFrame]]
+    tables: _Tables
     head: Broadcast[HashArrays]
 
     def with_probabilities(self, grams: DataFrame) -> DataFrame:
         """Add the ``probability`` of each n-gram's latest symbol after the others, whether it was seen or not."""
-        grams = _with_uniform(grams, self.words)
-        lower = F.coalesce("own", F.col("backoff") * F.col("lower"), "lower")
-        for length, (stored, contexts) in enumerate(self.orders, 1):
-            grams = _with_stored(_with_context(grams, contexts.drop("total"), length), stored, length, "own")
-            grams = grams.withColumn("lower", lower).drop("own", "backoff")
-        return grams.withColumnRenamed("lower", "probability")
+        return self.tables.with_probabilities(grams)
 
     def measure(
         self,
@@ -154,39 +250,42 @@ class KneserNey:
 
         ``counts`` takes further columns, of the given ``names``, from the same pass over the texts.
         """
-        vocabulary, head, order = self.vocabulary.head, self.head, len(self.orders)
+        vocabulary, head, tables = self.vocabulary.head, self.head, self.tables
+        common, layout, order, shares = tables.common, tables.layout, tables.order, tables.layout.shares
 
         def from_head(chunk: pa.StructArray) -> pa.Array:
             words, grams = _grams_of(chunk, vocabulary.value, order)
-            found, bounds = look_up(head.value, _hashed(grams)), bounds_of(words.counts + 1)
-            missing = found == 0
-            rest = records(**{name: column[missing] for name, column in zip(_symbols(order), grams[1:])})
+            found, owners = look_up(head.value, _hashed(grams)), expand(words.counts + 1)[0]
+            missing = np.flatnonzero(found == 0)
+            is_common = look_up(common.value, _hashed([grams[0][missing], grams[-1][missing]])) > 0
+            usual, rare = missing[is_common], missing[~is_common]
+            rest, rows = [column[usual] for column in grams], chunk.field("row").to_numpy()[owners[usual]]
+            rarities = records(**{name: column[rare] for name, column in zip(_symbols(order), grams[1:])})
             return records(
                 **counts(chunk.field("text"), words),
                 n_tokens=words.counts + 1,
-                head_logs=run_sums(np.log(found + missing), bounds),
-                rest=lists(rest, bounds_of(run_sums(missing, bounds))),
+                head_logs=run_sums(np.log(found + (found == 0)), bounds_of(words.counts + 1)),
+                rest=attached([_bucket(layout, rest), *rest, rows, np.zeros_like(rows)], len(chunk), shares),
+                rare=lists(rarities, bounds_of(np.bincount(owners[rare], minlength=len(chunk)))),
             )
 
         gram = ", ".join(f"{name} long" for name in _symbols(order))
-        fields = [*(f"{name} long" for name in [*names, "n_tokens"]), "head_logs double", f"rest array<struct<{gram}>>"]
-        parts = per_row(from_head, ", ".join(fields), "language", "entries")
+        fields = [f"{name} long" for name in [*names, "n_tokens"]]
+        fields += ["head_logs double", f"rest array<struct<{BLOCK}>>", f"rare array<struct<{gram}>>"]
+        parts = per_row(from_head, ", ".join(fields), "language", "entries", "row").alias("parts")
         carried = [name for name in docs.columns if name != "text"]
-        rows = self.vocabulary.supply(_with_language(docs), _wanted).select(*carried, "language", parts.alias("parts"))
-        rows = rows.select(*carried, "language", "parts.*", F.monotonically_increasing_id().alias("row"))
-        rows = materialize_step(rows)
         perplexity = F.exp(-(F.col("head_logs") + F.zeroifnull("logs")) / F.col("n_tokens")).alias("perplexity")
-        return rows.join(self._joined_logs(rows), "row", "left").select(*carried, *names, perplexity)
 
-    def _joined_logs(self, rows: DataFrame) -> DataFrame:
-        """The sum of the ``logs`` of each row's ``rest``. A seen n-gram takes one join, and the others back off."""
-        order, logs = len(self.orders), F.sum(F.log("probability")).alias("logs")
-        rest = ["row", "language", F.inline("rest")]
-        found = _with_stored(rows.select(*rest), self.orders[-1][0], order, "probability")
-        unseen = F.collect_list(F.when(F.isnull("probability"), F.struct(*_symbols(order))))
-        seen = materialize_step(found.groupBy("row", "language").agg(logs, unseen.alias("rest")))
-        backed_off = self.with_probabilities(seen.select(*rest)).select("row", F.log("probability"))
-        return seen.select("row", "logs").union(backed_off).groupBy("row").agg(F.sum("logs").alias("logs"))
+        def measured(share: DataFrame, row: Column) -> DataFrame:
+            rows = self.vocabulary.supply(_with_language(share), _wanted)
+            rows = rows.withColumn("row", row).select(*carried, "language", "row", parts)
+            rows = materialize_step(rows.select(*carried, "language", "row", "parts.*"))
+            rare = tables.questions(rows.select("row", "language", F.inline("rare")))
+            blocks = as_blocks(grouped=1)
+            logs = tables.logs(lambda turn: detached(rows, "rest", turn, blocks).union(rare.where(turn)), shares)
+            return rows.join(logs.hint("merge"), "row", "left").select(*carried, *names, perplexity)
+
+        return in_passes(docs, measured, _SCORING_PASSES)
 
 
 def discounts(once: int, twice: int, thrice: int, four_times: int) -> list[float]:
@@ -203,50 +302,145 @@ def discounts(once: int, twice: int, thrice: int, four_times: int) -> list[float
     return [0.5, 1.0, 1.5]
 
 
-def _estimate(counts: DataFrame, lower: DataFrame, length: int, discount: list[float]) -> tuple[DataFrame, DataFrame]:
-    """One order's n-grams and contexts. ``lower`` is ``counts`` with the probabilities of the order below."""
-    taken, total = F.element_at(F.lit(discount), F.least("adjusted", F.lit(3)).cast("int")), F.sum("adjusted")
-    contexts = counts.groupBy(_context(length).alias("context"))
-    contexts = materialize_step(contexts.agg(total.alias("total"), (F.sum(taken) / total).alias("backoff")))
-    probability = (F.col("adjusted") - taken) / F.col("total") + F.col("backoff") * F.col("lower")
-    grams = _with_context(lower, contexts, length).withColumn("probability", probability)
-    return materialize_step(grams.select("language", *_symbols(length), "n", "probability")), contexts
+def _vocabulary(texts: DataFrame, word_count: int) -> tuple[DataFrame, Layout]:
+    """The words that are symbols, numbered from the most frequent, and the layout that suits all symbols' counts."""
+
+    def shaped(chunk: pa.StructArray) -> Columns:
+        words, languages, keys = _words_of(chunk)
+        return [languages, keys, _shapes(words)]
+
+    is_word, n = F.col("n") >= word_count, F.sum("n").alias("n")
+    kinds = F.when(is_word, F.struct("language", "key")).alias("word"), F.when(~is_word, F.col("shape")).alias("value")
+    symbols = tally_rows(texts, shaped, ["language", "key", "shape"]).groupBy(*kinds).agg(n)
+    symbols, found = materialize_measured_step(symbols, tokens=F.zeroifnull(F.sum("n")))
+    words = symbols.where("word IS NOT NULL").selectExpr("word.*", "n", "-n AS rarity")
+    words = number_rows(words, [], ["rarity", "key"], "rank")
+    words = materialize_step(words.select("language", "key", "n", (F.col("rank") + FIRST_WORD - 1).alias("value")))
+    commonest = stacked([symbols.where("word IS NULL"), words]).where(F.col("value") < 2**16).select("value", "n")
+    return words, Layout.of(found["tokens"], *(column.to_numpy() for column in commonest.toArrow().columns))
+
+
+def _counted(layout: Layout, grams: Columns) -> Columns:
+    """The distinct n-grams, between their buckets and their counts."""
+    *grams, counts = summed([*grams, np.ones_like(grams[0])])
+    return [_bucket(layout, grams), *grams, counts]
+
+
+def _stored(counted: DataFrame, layout: Layout, length: int, rows: int) -> DataFrame:
+    """Add up blocks of counts, and write them. A bigram goes to every bucket that may have n-grams which end in it."""
+
+    def added(pieces: Iterable[Columns]) -> Iterator[Columns]:
+        *grams, counts = totals(piece[1:] for piece in pieces)
+        bucket, widths = _bucket(layout, grams), layout.width(grams[1])
+        yield [bucket, *grams, counts]
+        for step in range(1, widths.max() if length == 2 else 1):
+            yield [column[widths > step] for column in ((bucket + step) % layout.buckets, *grams, counts)]
+
+    return materialize_step(per_bucket([counted], added, rows, as_blocks(ordered=length + 1)))
+
+
+def _count_share(
+    texts: DataFrame, vocabulary: Broadcast[HashArrays], layout: Layout, order: int, share: int
+) -> DataFrame:
+    """In how many different passages the n-grams stand, for one share of the buckets."""
+    rows, in_share = layout.tokens // layout.shares, np.arange(layout.buckets) % layout.shares == share
+
+    def occurrences(chunk: pa.StructArray) -> Columns:
+        words, grams = _grams_of(chunk, vocabulary.value, order)
+        chosen = np.flatnonzero(in_share[_bucket(layout, grams)])
+        grams = [column[chosen] for column in grams]
+        passages = _hashed([_passages(words, chosen), *grams])
+        firsts = np.flatnonzero(~pd.Index(passages).duplicated())
+        return [column[firsts] for column in (bucket_of(passages, layout.buckets), *grams, passages)]
+
+    def once_each(pieces: Iterable[Columns]) -> list[Columns]:
+        held = []
+        for piece in gathered(piece[1:] for piece in pieces):
+            piece = joined([*held, piece])
+            firsts = np.flatnonzero(~pd.Index(piece[-1]).duplicated())
+            held = [[column[firsts] for column in piece]]
+        return [held[0][:-1]]
+
+    drawn = from_texts(texts, occurrences, as_blocks(grouped=1))
+    counted = per_bucket([drawn], once_each, rows, as_blocks().after(lambda grams: _counted(layout, grams)))
+    return _stored(counted, layout, order, rows)
+
+
+def _own_rows(layout: Layout, rows: Columns) -> Columns:
+    """Stored n-grams and their counts, without the copies of bigrams."""
+    buckets, *grams, _ = rows
+    own = buckets == _bucket(layout, grams) if len(grams) == 3 else slice(None)
+    return [column[own] for column in rows[1:]]
+
+
+def _shorter(stored: DataFrame, layout: Layout, length: int) -> DataFrame:
+    """The n-grams of ``length``, from the next longer ones: each counts once for each symbol that precedes it."""
+
+    def endings(rows: Columns) -> Columns:
+        grams = _own_rows(layout, rows)[:-1]
+        return _counted(layout, [*grams[:length], grams[-1]])
+
+    return _stored(from_blocks(stored, endings, as_blocks()), layout, length, layout.tokens // 4)
+
+
+def _histogram(stored: DataFrame, layout: Layout) -> dict[int, int]:
+    """How many n-grams have each count."""
+
+    def sizes(rows: Columns) -> Columns:
+        return list(np.unique(_own_rows(layout, rows)[-1], return_counts=True))
+
+    return dict(from_blocks(stored, sizes, as_rows(n="long", grams="long")).groupBy("n").sum("grams").collect())
+
+
+def _listed(stored: DataFrame, layout: Layout, length: int, above: int = 0) -> DataFrame:
+    """The n-grams with a count ``n`` above the given one, as ordinary rows."""
+
+    def frequent(rows: Columns) -> Columns:
+        rows = _own_rows(layout, rows)
+        return [column[rows[-1] > above] for column in rows]
+
+    return from_blocks(stored, frequent, as_rows(**dict.fromkeys(["language", *_symbols(length), "n"], "long")))
+
+
+def _unigrams(counts: DataFrame, words: DataFrame, discount: list[float]) -> tuple[DataFrame, DataFrame]:
+    """The ``probability`` of each unigram, and the ``backoff`` of each language."""
+    taken, total = F.element_at(F.lit(discount), F.least("n", F.lit(3)).cast("int")), F.sum("n")
+    languages = counts.groupBy("language").agg(total.alias("total"), (F.sum(taken) / total).alias("backoff"))
+    languages = materialize_step(languages)
+    probability = (F.col("n") - taken) / F.col("total") + F.col("backoff") * F.col("lower")
+    grams = _with_uniform(counts, words).join(languages, "language")
+    return materialize_step(grams.select(*counts.columns, probability.alias("probability"))), languages.drop("total")
+
+
+def _broadcast(grams: DataFrame, length: int) -> Broadcast[HashArrays]:
+    *columns, probabilities = grams.select("language", *_symbols(length), "probability").toArrow().columns
+    arrays = hash_arrays(_hashed([column.to_numpy() for column in columns]), probabilities.to_numpy())
+    return grams.sparkSession.sparkContext.broadcast(arrays)
 
 
 def fit_kneser_ney(docs: DataFrame, order: int = 3, word_count: int = 50, head_rows: int = HEAD_ROWS) -> KneserNey:
     """Learn from every ``text``, by ``lang`` if there is such a column. Null is an empty text, and a language.
 
     A word is a symbol of its own in a language that has it ``word_count`` times. In a language without rows all
-    symbols are equally likely. At most ``head_rows`` words and as many n-grams are broadcast, which changes no result.
+    symbols are equally likely. At most ``head_rows`` words, unigrams and n-grams each are broadcast, which changes no
+    result.
     """
     if order < 1:
         raise ValueError("an n-gram needs at least one symbol")
-    texts = _with_language(docs).select("language", "text")
-    words = tally_rows(texts, lambda chunk: list(_words_of(chunk)[1:]), ["language", "key"])
-    words = words.where(F.col("n") >= word_count).withColumn("value", FIRST_WORD + F.monotonically_increasing_id())
-    words = materialize_step(words)
-    vocabulary, columns = split_table(words, head_rows), ["language", *_symbols(order)]
-    known = vocabulary.head
-
-    def in_passages(chunk: pa.StructArray) -> list[np.ndarray]:
-        read, grams = _grams_of(chunk, known.value, order)
-        return [_passages(read), *grams]
-
-    occurrences = tally_rows(vocabulary.supply(texts, _wanted), in_passages, ["passage", *columns])
-    counts = occurrences.groupBy(*columns).agg(F.count("*").alias("n"))
-    counts, counted, orders = counts.withColumn("adjusted", F.col("n")), [], []
-    rarities = {f"seen_{times}": F.count_if(F.col("adjusted") == times) for times in (1, 2, 3, 4)}
-    for length in range(order, 0, -1):
-        counts, found = materialize_measured_step(counts, **rarities)
-        counted.insert(0, (counts, discounts(*(found[name] for name in rarities))))
-        # A shorter n-gram counts once for each different symbol that precedes it.
-        shorter = counts.groupBy("language", *_symbols(length - 1))
-        counts = shorter.agg(F.sum("n").alias("n"), F.count("*").alias("adjusted"))
-    for below, (counts, discount) in enumerate(counted):
-        lower = _with_stored(counts, orders[-1][0], below, "lower") if below else _with_uniform(counts, words)
-        orders.append(_estimate(counts, lower, below + 1, discount))
-
-    grams = orders[-1][0]
-    head = grams.where(most_frequent(grams, head_rows)[0]).select(*columns, "probability").toArrow()
-    arrays = hash_arrays(_hashed([head[name].to_numpy() for name in columns]), head["probability"].to_numpy())
-    return KneserNey(words, vocabulary, orders, docs.sparkSession.sparkContext.broadcast(arrays))
+    spark, texts = docs.sparkSession, _with_language(docs).select("language", "text")
+    with short_lived_shuffles(spark):
+        words, layout = _vocabulary(texts, word_count)
+        vocabulary = split_table(words, head_rows)
+        texts = vocabulary.supply(texts, _wanted)
+        counts = [stacked(_count_share(texts, vocabulary.head, layout, order, at) for at in range(layout.shares))]
+        for length in range(order - 1, 0, -1):
+            counts.insert(0, _shorter(counts[0], layout, length))
+        histograms = [_histogram(stored, layout) for stored in counts]
+        taken = [discounts(*(histogram.get(times, 0) for times in (1, 2, 3, 4))) for histogram in histograms]
+
+        unigrams, languages = _unigrams(_listed(counts[0], layout, 1), words, taken[0])
+        common = _broadcast(unigrams.where(most_frequent(unigrams, head_rows)[0]), 1)
+        tables = _Tables(words, unigrams, languages, common, counts[1:], taken[1:], layout)
+        with scratch_space(spark):
+            frequent = _listed(counts[-1], layout, order, head_threshold(histograms[-1], head_rows))
+            return KneserNey(words, vocabulary, tables, _broadcast(tables.with_probabilities(frequent), order))

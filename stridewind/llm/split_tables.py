@@ -9,7 +9,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -35,9 +34,13 @@ def look_up(arrays: HashArrays, keys: np.ndarray) -> np.ndarray:
     hashes, values = arrays
     if not len(hashes):
         return np.zeros(len(keys), values.dtype)
-    repeats, wanted = pd.factorize(keys, sort=True)
+    # Keys are found faster in order. Sorting them with their places as lowest bits gives one that is near enough.
+    low_bits = (1 << len(keys).bit_length()) - 1
+    order = np.sort(keys & ~low_bits | np.arange(len(keys))) & low_bits
+    wanted, found = keys[order], np.empty(len(keys), values.dtype)
     at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-    return np.where(hashes[at] == wanted, values[at], 0)[repeats]
+    found[order] = np.where(hashes[at] == wanted, values[at], 0)
+    return found
 
 
 def sieve_of(rows: DataFrame) -> Broadcast[np.ndarray]:
@@ -55,14 +58,20 @@ def passes(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (sieve[(keys >> 3) & (len(sieve) - 1)] >> (keys & 7)) & 1 == 1
 
 
+def head_threshold(histogram: dict[int, int], limit: int) -> int:
+    """The lowest count that at most ``limit`` rows exceed, from how many rows have each positive count."""
+    size = 0
+    for n in sorted(histogram, reverse=True):
+        size += histogram[n]
+        if size > limit:
+            return n
+    return 0
+
+
 def most_frequent(rows: DataFrame, limit: int) -> tuple[Column, bool]:
     """A condition on ``n`` that at most ``limit`` rows meet, and whether those are all."""
-    histogram, size = sorted(rows.groupBy("n").count().collect(), reverse=True), 0
-    for n, count in histogram:
-        size += count
-        if size > limit:
-            return F.col("n") > n, False
-    return F.lit(True), True
+    threshold = head_threshold(dict(rows.groupBy("n").count().collect()), limit)
+    return (F.col("n") > threshold, False) if threshold else (F.lit(True), True)
 
 
 def reader(head: HashArrays, chunk: pa.StructArray) -> Callable[[np.ndarray], np.ndarray]:

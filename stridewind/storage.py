@@ -16,6 +16,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scratch_path: ContextVar[str | None] = ContextVar("scratch_path", default=None)
 
 
@@ -141,6 +143,22 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files as it ends, and not at some later garbage collection.
+
+    A session that has its own setting for this keeps it.
+    """
+    unset = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if unset:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for everything that one run writes."""
     return f"{_working_folder(spark)}/{label}-{uuid.uuid4().hex}"

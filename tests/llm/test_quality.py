@@ -11,12 +11,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stridewind.llm import queries
+from stridewind.llm import buckets, queries
 from stridewind.llm.kneser_ney import FIRST_WORD, discounts, fit_kneser_ney
 from stridewind.llm.quality import QualityRules, judge_quality, perplexity_bands
 from stridewind.llm.split_tables import HEAD_ROWS
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import DOCS, Doc, prose, words_of, write_corpus
+from tests.usage import recorded_stages
 
 TEXTS = "doc_id long, text string, lang string"
 
@@ -78,6 +79,26 @@ def test_perplexities_follow_the_textbook_recursion(spark, head_rows):
     assert discounts(100, 50, 20, 10) == pytest.approx([0.5, 1.4, 2.0])
 
 
+def test_counting_and_scoring_in_passes_changes_no_perplexity(docs, monkeypatch):
+    texts = docs.select("doc_id", "lang", "text")
+    at_once = rows_of(fit_kneser_ney(texts).measure(texts))
+    monkeypatch.setattr(buckets, "PASS_BYTES", 1000)
+    model = fit_kneser_ney(texts, head_rows=500)
+    assert model.tables.layout.shares > 1
+    assert_rows(model.measure(texts), at_once)
+
+
+def test_no_shuffle_of_the_quality_filter_is_larger_than_the_texts(spark, monkeypatch):
+    # Random words, made up for the test, so that nearly every trigram is new.
+    draw, words = random.Random(0), [f"word{number}" for number in range(2000)]
+    rows = [(number, " ".join(draw.choices(words, k=5000)), "en") for number in range(100)]
+    monkeypatch.setattr(buckets, "PASS_BYTES", 1_000_000)
+    with recorded_stages(spark) as stages:
+        texts = spark.createDataFrame(rows, TEXTS)
+        assert judge_quality(texts, fit_kneser_ney(texts, head_rows=5000)).where("kept").count() == 100
+    assert 0 < max(stage.shuffleWriteBytes() for stage in stages) < sum(len(text) for _, text, _ in rows)
+
+
 def test_the_broadcast_is_bounded_and_the_model_sums_to_one(spark, docs):
     model = fit_kneser_ney(docs, head_rows=100)
     heads = (model.head.value, model.vocabulary.head.value)
