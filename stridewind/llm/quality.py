@@ -21,7 +21,7 @@ from stridewind.llm.kneser_ney import KneserNey, fit_kneser_ney
 from stridewind.llm.originals import leaves_of, original_keys, originals
 from stridewind.llm.words import WHITE_SPACE, Words, byte_flags
 from stridewind.operators.joins import join_groups, lookup
-from stridewind.storage import materialize_step
+from stridewind.storage import short_lived_shuffles
 
 SYMBOLS = b"#*$%&|<>"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -89,11 +89,12 @@ def perplexity_bands(scored: DataFrame, rules: QualityRules = QualityRules()) ->
 
 def _verdicts(docs: DataFrame, model: KneserNey | None, rules: QualityRules) -> DataFrame:
     docs, key = docs.select("doc_id", "lang", "text"), identity("lang", "text")
-    leaves = leaves_of(docs, key)
-    scored = materialize_step(_measure(docs, model or fit_kneser_ney(originals(docs, key, leaves)), rules))
-    passed = scored.where("NOT base_failed").groupBy("key", "lang").agg(F.min("perplexity").alias("perplexity"))
-    distinct = passed.join(original_keys(leaves.join(passed, "key", "left_semi")), "key", "left_semi")
-    banded = join_groups(scored, lookup(perplexity_bands(distinct, rules)), ["lang"], "left")
+    with short_lived_shuffles(docs.sparkSession):
+        leaves = leaves_of(docs, key)
+        scored = _measure(docs, model or fit_kneser_ney(originals(docs, key, leaves)), rules)
+        passed = scored.where("NOT base_failed").groupBy("key", "lang").agg(F.min("perplexity").alias("perplexity"))
+        distinct = passed.join(original_keys(leaves.join(passed, "key", "left_semi")), "key", "left_semi")
+        banded = join_groups(scored, lookup(perplexity_bands(distinct, rules)), ["lang"], "left")
     in_band = F.col("perplexity").between(F.col("lowest_perplexity"), F.col("highest_perplexity"))
     return banded.withColumn("kept", ~F.col("base_failed") & in_band)
 

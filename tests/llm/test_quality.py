@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -17,7 +18,7 @@ from stridewind.llm.quality import QualityRules, judge_quality, perplexity_bands
 from stridewind.llm.split_tables import HEAD_ROWS
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import DOCS, Doc, prose, words_of, write_corpus
-from tests.usage import recorded_stages
+from tests.usage import recorded_stages, shuffle_files
 
 TEXTS = "doc_id long, text string, lang string"
 
@@ -99,6 +100,15 @@ def test_no_shuffle_of_the_quality_filter_is_larger_than_the_texts(spark, monkey
     assert 0 < max(stage.shuffleWriteBytes() for stage in stages) < sum(len(text) for _, text, _ in rows)
 
 
+def test_judging_leaves_no_shuffle_files_behind(spark, docs):
+    before = shuffle_files(spark)
+    judged, deadline = judge_quality(docs), time.monotonic() + 10
+    while shuffle_files(spark) - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - before
+    assert judged.count() == len(DOCS)
+
+
 def test_the_broadcast_is_bounded_and_the_model_sums_to_one(spark, docs):
     model = fit_kneser_ney(docs, head_rows=100)
     heads = (model.head.value, model.vocabulary.head.value)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +27,9 @@ def recorded_stages(spark: SparkSession) -> Iterator[list]:
         if stage.stageId() <= last:
             break
         stages.append(stage)
+
+
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """The shuffle output that a local session has on disk."""
+    folders = spark.sparkContext._jsc.env().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
