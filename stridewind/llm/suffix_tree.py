@@ -9,14 +9,19 @@ States predict symbols: a common word is its own symbol, and the rare words shar
 they divide as the root does. States and their successors are counted, smoothed and pruned as Spark tables,
 so the tree grows with the corpus too. For scoring, its most frequent entries are broadcast, and the others
 are joined, as are the rare words. Words and contexts are known by 64-bit hashes.
+
+Symbols are numbered from the most frequent, so that those of a token and its history take a few bytes in the
+compressed blocks that are shuffled for counting and scoring.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +29,68 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridewind.llm.arrays import GOLDEN, bounds_of, expand, lists, mix, records, run_sums
-from stridewind.llm.batches import per_row, tally, tally_rows
-from stridewind.llm.split_tables import HEAD_ROWS, HashArrays, SplitTable, passes, reader, sieve_of, split_table
+from stridewind.llm.arrays import (
+    GOLDEN,
+    Columns,
+    bounds_of,
+    expand,
+    joined,
+    lists,
+    mix,
+    records,
+    run_starts,
+    run_sums,
+    summed,
+)
+from stridewind.llm.batches import per_row, tally
+from stridewind.llm.buckets import (
+    BLOCK,
+    Layout,
+    as_blocks,
+    as_rows,
+    attached,
+    bucket_of,
+    detached,
+    from_blocks,
+    from_rows,
+    from_texts,
+    gathered,
+    in_passes,
+    logs_by_row,
+    per_bucket,
+    totals,
+)
+from stridewind.llm.split_tables import (
+    HEAD_ROWS,
+    HashArrays,
+    SplitTable,
+    hash_arrays,
+    look_up,
+    passes,
+    reader,
+    sieve_of,
+    split_table,
+)
 from stridewind.llm.words import split_words
 from stridewind.operators.joins import stacked
-from stridewind.storage import materialize_measured_step, materialize_step
-
-_START, _END = np.uint64(1), np.uint64(2)
-# The symbol of all rare words, and the stand-in for the successors that a state does not store.
-_RARE, _OTHER = 3, 4
+from stridewind.operators.running import number_rows
+from stridewind.storage import (
+    materialize_measured_step,
+    materialize_step,
+    run_folder,
+    save,
+    scratch_space,
+    short_lived_shuffles,
+)
+
+_START, _END = 1, np.uint64(2)
+# The symbol of all rare words, the stand-in for the successors that a state does not store, and the commonest word.
+_RARE, _OTHER, _FIRST_WORD = 3, 4, 5
 _ROOT = 0
-_SCORE_PARTS = "n_tokens long, log_counts double, log_lift double, rare array<long>"
+_SCORING_PASSES = 4
+_SCORE_PARTS = f"n_tokens long, log_counts double, log_lift double, rare array<long>, rest array<struct<{BLOCK}>>"
+# For scoring, a state stands in ``width`` buckets from ``bucket`` on.
+_STATE = ["context", "suffix", "total", "stored", "bucket", "width"]
 
 
 @dataclass(frozen=True)
@@ -62,77 +117,91 @@ class _Tokens:
         self.bounds = bounds_of(words.counts + 1)
         self.owners, self.places = expand(words.counts + 1)
 
-    def contexts(self, depth: int) -> Iterator[np.ndarray]:
-        """Every token's context of each length from 1 to ``depth``."""
-        contexts = np.full(len(self.hashes), _ROOT, np.uint64)
-        for back in range(1, depth + 1):
-            older = np.where(self.places >= back, np.roll(self.hashes, back).view(np.uint64), _START)
-            contexts = mix(contexts * GOLDEN + older)
-            yield contexts.view(np.int64)
+
+def _wanted(chunk: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    tokens = _Tokens(chunk.field("text"))
+    return tokens.owners, tokens.hashes
+
+
+def _spelled(chunk: pa.StructArray, alphabet: HashArrays) -> tuple[_Tokens, np.ndarray]:
+    """The tokens of a chunk, and their symbols."""
+    tokens = _Tokens(chunk.field("text"))
+    return tokens, np.maximum(reader(alphabet, chunk)(tokens.hashes), _RARE)
+
+
+def _history(symbols: np.ndarray, places: np.ndarray, depth: int) -> Columns:
+    """The symbols before every token, latest first."""
+    return [np.where(places >= back, np.roll(symbols, back), _START) for back in range(1, depth + 1)]
+
+
+def _extended(contexts: np.ndarray, older: np.ndarray) -> np.ndarray:
+    return mix(contexts.view(np.uint64) * GOLDEN + older.view(np.uint64)).view(np.int64)
+
+
+def _contexts(history: Columns) -> Iterator[np.ndarray]:
+    """Every history's context of each length, from the root on."""
+    return accumulate(history, _extended, initial=np.full(len(history[0]), _ROOT))
 
 
 def _successor_key() -> Column:
     return F.col("context").bitwiseXOR(F.col("symbol")).alias("key")
 
 
-def _wanted(chunk: pa.StructArray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words, states and successors that each text may look up."""
-    tokens = _Tokens(chunk.field("text"))
-    keys = [tokens.hashes]
-    for contexts in tokens.contexts(depth):
-        keys += [contexts, contexts ^ tokens.hashes, contexts ^ _RARE]
-    return np.tile(tokens.owners, len(keys)), np.concatenate(keys)
-
+def _count_successors(corpus: DataFrame, layout: Layout, sieves: list[Broadcast], min_count: int) -> DataFrame:
+    """Each ``symbol`` that follows a ``context`` of the next level ``n`` times, ``min_count`` or more.
 
-def _count_successors(docs: DataFrame, alphabet: Broadcast[HashArrays], sieves: list[Broadcast]) -> DataFrame:
-    """How often each ``symbol`` follows each ``context`` of the next level, whose parent is its ``suffix``.
+    The context has the parent ``suffix``, occurs ``total`` times and has ``stored`` such symbols. One without any
+    predicts just as its parent does, as do all that extend it.
 
     Nothing occurs more often than its parts. So the ``sieves`` of the successors stored on the levels before
     rule out most contexts and successors that are too rare, and no others.
     """
+    depth = len(sieves) + 1
 
-    def successors(chunk: pa.StructArray) -> list[np.ndarray]:
-        tokens = _Tokens(chunk.field("text"))
-        common = reader(alphabet.value, chunk)(tokens.hashes) > 0
-        symbols, stored = np.where(common, tokens.hashes, _RARE), np.ones(len(common), bool)
-        levels = [np.full(len(common), _ROOT), *tokens.contexts(len(sieves) + 1)]
-        for sieve, contexts in zip(sieves, levels[1:]):
+    def successors(tokens: Columns) -> Columns:
+        _, symbols, places = tokens
+        history, stored = _history(symbols, places, depth), np.ones(len(symbols), bool)
+        for sieve, contexts in zip(sieves, islice(_contexts(history), 1, None)):
             stored[stored] = passes(sieve.value, (contexts ^ symbols)[stored])
-        possible = (tokens.places == 0) | np.roll(stored & common, 1)
-        return [levels[-1][possible], levels[-2][possible], np.where(stored, symbols, _OTHER)[possible]]
-
-    return tally_rows(docs, successors, ["context", "suffix", "symbol"])
+        common = np.all([older != _RARE for older in history], axis=0)
+        possible = np.flatnonzero(common & ((places == 0) | np.roll(stored, 1)))
+        grams = [column[possible] for column in (*history, np.where(stored, symbols, _OTHER))]
+        counted = summed([*grams, np.ones_like(possible)])
+        return [bucket_of(list(_contexts(counted[:depth]))[-1], layout.buckets), *counted]
+
+    def frequent(pieces: Iterable[Columns]) -> list[Columns]:
+        *history, symbols, n = totals(piece[1:] for piece in pieces)
+        bounds, is_stored = np.append(run_starts(history), len(n)), (n >= min_count) & (symbols != _OTHER)
+        states, history = expand(np.diff(bounds))[0][is_stored], [older[is_stored] for older in history]
+        *_, suffixes, contexts = _contexts(history)
+        sums = run_sums(n, bounds)[states], run_sums(is_stored, bounds)[states]
+        widths = layout.width(history[0]) if depth == 1 else np.ones_like(states)
+        return [[contexts, suffixes, *sums, layout.bucket(*history[:2]), widths, symbols[is_stored], n[is_stored]]]
+
+    rows = as_rows(**dict.fromkeys([*_STATE, "symbol", "n"], "long"))
+    return per_bucket([from_blocks(corpus, successors, as_blocks())], frequent, layout.tokens // 4, rows)
+
+
+def _smoothed(counts: DataFrame, parents: DataFrame) -> DataFrame:
+    """Witten-Bell smoothing of one level's successors towards those of its ``parents``."""
+    # What follows a context also follows its suffix, so the parent stores each of these symbols too.
+    in_parent = parents.selectExpr("context AS suffix", "symbol", "probability AS inherited", "root").hint("merge")
+    prior = F.col("stored") + 1
+    probability = (F.col("n") + prior * F.col("inherited")) / (F.col("total") + prior)
+    return counts.join(in_parent, ["suffix", "symbol"]).withColumn("probability", probability)
 
 
-def _smooth(counts: DataFrame, parents: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
-    """Witten-Bell smoothing of one level towards the successors of its ``parents``.
+def _states(successors: DataFrame) -> DataFrame:
+    """The states of these successors, with their ``divergence`` from the parent in nats.
 
-    Return the states with their ``backoff``, the factor on the parent's probability of each symbol that they
-    do not store, and their ``divergence`` from the parent in nats; and the stored successors.
+    Their ``backoff`` is the factor on the parent's probability of each symbol that they do not store.
     """
     n, total, prior, inherited = F.col("n"), F.col("total"), F.col("stored") + 1, F.col("inherited")
-    symbol, is_stored = F.when(n >= min_count, F.col("symbol")).otherwise(_OTHER), F.col("symbol") != _OTHER
-    counts = materialize_step(counts.groupBy("context", "suffix", symbol.alias("symbol")).agg(F.sum(n).alias("n")))
-    states = counts.groupBy("context", "suffix").agg(F.sum(n).alias("total"), F.count_if(is_stored).alias("stored"))
-    states = materialize_step(states.where(total >= min_count))
-    # What follows a context also follows its suffix, so the parent stores each of these symbols too.
-    in_parent = parents.selectExpr("context AS suffix", "symbol", "probability AS inherited", "root").hint("merge")
-    successors = counts.where(is_stored).join(states.hint("merge"), ["context", "suffix"])
-    successors = successors.join(in_parent, ["suffix", "symbol"])
-    successors = materialize_step(successors.withColumn("probability", (n + prior * inherited) / (total + prior)))
-    sums = successors.groupBy("context").agg(
-        F.sum(n).alias("covered"),
-        F.sum(inherited).alias("inherited"),
-        F.sum(n * F.log(F.col("probability") / inherited)).alias("gain"),
-    )
-    others = total - F.zeroifnull("covered")
-    inherited_others = F.greatest(1 - F.zeroifnull(inherited), F.lit(sys.float_info.epsilon))
+    others, inherited_others = total - F.sum(n), F.greatest(1 - F.sum(inherited), F.lit(sys.float_info.epsilon))
     backoff = (others / inherited_others + prior) / (total + prior)
-    divergence = F.zeroifnull("gain") + others * F.log(backoff)
-    states = states.join(sums.hint("merge"), "context", "left").select(
-        "context", "suffix", total.alias("n"), "stored", backoff.alias("backoff"), divergence.alias("divergence")
-    )
-    return states, successors
+    divergence = F.sum(n * F.log(F.col("probability") / inherited)) + others * F.log(backoff)
+    states = successors.groupBy(*_STATE).agg(backoff.alias("backoff"), divergence.alias("divergence"))
+    return states.withColumnRenamed("total", "n")
 
 
 def _retained(levels: list[DataFrame], penalty: float) -> DataFrame:
@@ -151,8 +220,10 @@ def _retained(levels: list[DataFrame], penalty: float) -> DataFrame:
 class SuffixTree:
     """A fitted model: the table of all words' counts, their number and total, and the tables of the tree.
 
-    ``root`` and ``successors`` give the ``probability`` of a ``symbol`` after a ``context``. ``tree`` holds what
-    scoring needs: the common words' counts, the states' back-offs, and the successors' factors on the root.
+    ``root`` and ``successors`` give the ``probability`` of a ``symbol`` after a ``context``. The rest is what scoring
+    needs. ``alphabet`` has the common words' symbols, and ``symbol_counts`` the first symbol of each count beside that
+    count. ``tree`` has the states' back-offs and the successors' factors on the root. If it has a tail, the
+    ``blocks`` hold all its entries by the buckets of the ``layout``.
     """
 
     word_counts: DataFrame
@@ -162,57 +233,123 @@ class SuffixTree:
     root: DataFrame
     states: DataFrame
     successors: DataFrame
+    alphabet: SplitTable
+    symbol_counts: Columns
     tree: SplitTable
+    layout: Layout
+    blocks: DataFrame | None
 
 
 def _root(common: DataFrame, mass: int) -> DataFrame:
-    own = common.select(F.col("key").alias("symbol"), (F.col("n") + 1).alias("mass"))
+    own = common.select(F.col("value").alias("symbol"), (F.col("n") + 1).alias("mass"))
     rare = own.agg((mass - F.zeroifnull(F.sum("mass"))).alias("mass")).withColumn("symbol", F.lit(_RARE))
     share = F.col("mass") / mass
     columns = {"context": F.lit(_ROOT).cast("long"), "probability": share, "root": share}
     return stacked([own, rare]).withColumns(columns).drop("mass")
 
 
+def _collected(rows: DataFrame) -> Columns:
+    return [column.to_numpy() for column in rows.toArrow().columns]
+
+
+def _levels(docs: DataFrame, alphabet: SplitTable, root: DataFrame, layout: Layout, limits: TreeSettings) -> list:
+    """The stored successors of each depth. The texts are read once, and kept as symbols until all are counted."""
+    known, folder, levels, sieves = alphabet.head, run_folder(docs.sparkSession, "successors"), [root], []
+
+    def as_symbols(chunk: pa.StructArray) -> Columns:
+        tokens, symbols = _spelled(chunk, known.value)
+        return [np.zeros_like(symbols), symbols, np.minimum(tokens.places, limits.depth)]
+
+    with scratch_space(docs.sparkSession):
+        corpus = materialize_step(from_texts(alphabet.supply(docs.select("text"), _wanted), as_symbols, as_blocks()))
+        for depth in range(1, limits.depth + 1):
+            if depth > 1:
+                sieves.append(sieve_of(levels[-1].select(_successor_key())))
+            counts = _count_successors(corpus, layout, sieves, limits.min_count)
+            levels.append(save(_smoothed(counts, levels[-1]), f"{folder}/{depth}"))
+    return levels[1:]
+
+
+def _in_blocks(entries: DataFrame, layout: Layout) -> DataFrame:
+    placed = entries.withColumn("place", F.explode(F.sequence("bucket", F.col("bucket") + F.col("width") - 1)))
+    rows = placed.select(F.col("place") % layout.buckets, "key", "value")
+    return materialize_step(from_rows(rows, list, as_blocks()))
+
+
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Learn from every ``text``, whole. Null is an empty text, and repeated rows each count."""
-    words, found = materialize_measured_step(tally(docs, lambda: lambda texts: _Tokens(texts).hashes), n=F.sum("n"))
-    distinct, total = found["count"], found["n"] or 0
-    common = words.where(F.col("n") >= settings.min_count).withColumn("value", F.col("n").cast("double"))
-    alphabet, root = split_table(common, settings.head_rows), _root(common, total + distinct + 1)
-    texts = alphabet.supply(docs.select("text"), lambda chunk: _wanted(chunk, 0))
-
-    levels, stored, sieves = [], [root], []
-    for depth in range(1, settings.depth + 1):
-        if depth > 1:
-            sieves.append(sieve_of(stored[-1].select(_successor_key())))
-        states, successors = _smooth(_count_successors(texts, alphabet.head, sieves), stored[-1], settings.min_count)
-        levels.append(states.withColumn("depth", F.lit(depth)))
-        stored.append(successors)
-    states = _retained(levels, settings.penalty)
-    successors = materialize_step(stacked(stored[1:]).join(states.hint("merge"), "context", "left_semi"))
-    backoffs = states.selectExpr("context AS key", "backoff AS value", "n")
-    lifts = successors.select(_successor_key(), (F.col("probability") / F.col("root")).alias("value"), "n")
-    tree = split_table(stacked([common, backoffs, lifts]), settings.head_rows)
-    return SuffixTree(words, distinct, total, settings.depth, root, states, successors, tree)
-
-
-def _score(chunk: pa.StructArray, head: HashArrays, depth: int) -> pa.Array:
-    """Score a chunk as far as the tree allows, and list the rare words that the vocabulary must supply."""
-    tokens, find = _Tokens(chunk.field("text")), reader(head, chunk)
-    counts = find(tokens.hashes)
-    rare = counts == 0
-    symbols, lift, at = np.where(rare, _RARE, tokens.hashes), np.ones(len(rare)), np.arange(len(rare))
-    for contexts in tokens.contexts(depth):
-        backoffs = find(contexts[at])
-        at, backoffs = at[backoffs > 0], backoffs[backoffs > 0]
-        own = find(contexts[at] ^ symbols[at])
-        lift[at] = np.where(own > 0, own, backoffs * lift[at])
-    return records(
-        n_tokens=np.diff(tokens.bounds),
-        log_counts=run_sums(np.log10(counts + 1), tokens.bounds),
-        log_lift=run_sums(np.log10(lift), tokens.bounds),
-        rare=lists(tokens.hashes[rare], bounds_of(run_sums(rare, tokens.bounds))),
-    )
+    with short_lived_shuffles(docs.sparkSession):
+        words, found = materialize_measured_step(tally(docs, lambda: lambda texts: _Tokens(texts).hashes), n=F.sum("n"))
+        distinct, total = found["count"], found["n"] or 0
+        common = words.where(F.col("n") >= settings.min_count).withColumn("rarity", -F.col("n"))
+        common = number_rows(common, [], ["rarity", "key"], "rank")
+        common = materialize_step(common.select("key", "n", (F.col("rank") + _FIRST_WORD - 1).alias("value")))
+        alphabet, root = split_table(common, settings.head_rows), _root(common, total + distinct + 1)
+        counts = _collected(common.groupBy("n").agg(F.min("value").alias("first")).select("first", "n").sort("first"))
+        layout = Layout.of(total, *_collected(common.where(F.col("value") < 2**16).select("value", "n")))
+
+        stored = _levels(docs, alphabet, root, layout, settings)
+        levels = [_states(level).withColumn("depth", F.lit(depth)) for depth, level in enumerate(stored, 1)]
+        states = _retained(levels, settings.penalty)
+        successors = materialize_step(stacked(stored).join(states.hint("merge"), "context", "left_semi"))
+        lift, placing = (F.col("probability") / F.col("root")).alias("value"), ["n", "bucket", "width"]
+        backoffs = states.selectExpr("context AS key", "backoff AS value", *placing)
+        entries = stacked([backoffs, successors.select(_successor_key(), lift, *placing)])
+        tree = split_table(entries, settings.head_rows)
+        scoring = alphabet, counts, tree, layout, None if tree.sieve is None else _in_blocks(entries, layout)
+    return SuffixTree(words, distinct, total, settings.depth, root, states, successors, *scoring)
+
+
+def _lifts(history: Columns, symbols: np.ndarray, find: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Each token's factor on its probability in the root. It is NaN if ``find`` gives that for an entry it rests on."""
+    lift, at, contexts = np.ones(len(symbols)), np.arange(len(symbols)), np.full(len(symbols), _ROOT)
+    for older in history:
+        common = older[at] != _RARE
+        at = at[common]
+        contexts = _extended(contexts[common], older[at])
+        backoffs = find(contexts)
+        lift[at[np.isnan(backoffs)]] = np.nan
+        at, contexts, backoffs = (column[backoffs > 0] for column in (at, contexts, backoffs))
+        own = find(contexts ^ symbols[at])
+        lift[at] = np.where(own == 0, backoffs * lift[at], own)
+    return lift
+
+
+def _scorer(model: SuffixTree) -> Callable[[pa.StructArray], pa.Array]:
+    """Score a chunk as far as the tree's head allows. List the ``rare`` words, and the ``rest`` of the tokens."""
+    alphabet, (firsts, counts), depth = model.alphabet.head, model.symbol_counts, model.depth
+    head, sieve, layout = model.tree.head, model.tree.sieve, model.layout
+    log_counts = np.log10(np.append(0, counts) + 1)
+
+    def in_head(keys: np.ndarray) -> np.ndarray:
+        values = look_up(head.value, keys)
+        return values if sieve is None else np.where((values == 0) & passes(sieve.value, keys), np.nan, values)
+
+    def score(chunk: pa.StructArray) -> pa.Array:
+        tokens, symbols = _spelled(chunk, alphabet.value)
+        history, rare = _history(symbols, tokens.places, depth), symbols == _RARE
+        lift = _lifts(history, symbols, in_head)
+        unknown = np.flatnonzero(np.isnan(lift))
+        rest = [column[unknown] for column in (*history, symbols, chunk.field("row").to_numpy()[tokens.owners])]
+        lift[unknown] = 1
+        return records(
+            n_tokens=np.diff(tokens.bounds),
+            log_counts=run_sums(log_counts[np.searchsorted(firsts, symbols, "right")], tokens.bounds),
+            log_lift=run_sums(np.log10(lift), tokens.bounds),
+            rare=lists(tokens.hashes[rare], bounds_of(run_sums(rare, tokens.bounds))),
+            rest=attached([layout.bucket(*rest[:depth][:2]), *rest], len(chunk)),
+        )
+
+    return score
+
+
+def _log_lifts(stored: list[Columns], questions: Iterable[Columns]) -> Iterator[Columns]:
+    """The row and log10 lift of a bucket's tokens, from its entries of the tree."""
+    if stored:
+        _, keys, values = joined(stored)
+        find = partial(look_up, hash_arrays(keys, values.view(np.float64)))
+        for _, *history, symbols, rows in gathered(questions):
+            yield [rows, np.log10(_lifts(history, symbols, find))]
 
 
 def score_texts(docs: DataFrame, model: SuffixTree) -> DataFrame:
@@ -223,11 +360,20 @@ def score_texts(docs: DataFrame, model: SuffixTree) -> DataFrame:
     rows each get a row, no rows give no rows, and other columns are ignored. A model of no texts knows only
     the unknown word, and so scores 0.
     """
-    head, depth = model.tree.head, model.depth
-    supplied = model.tree.supply(docs.select("doc_id", "text"), lambda chunk: _wanted(chunk, depth))
-    parts = per_row(lambda chunk: _score(chunk, head.value, depth), _SCORE_PARTS, "entries")
-    scored = supplied.select("doc_id", parts.alias("parts")).select("doc_id", "parts.*")
-    scored = materialize_step(scored.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
+    parts = per_row(_scorer(model), _SCORE_PARTS, "entries", "row").alias("parts")
+
+    def lifted(share: DataFrame, row: Column) -> DataFrame:
+        rows = model.alphabet.supply(share, _wanted).withColumn("row", row)
+        rows = rows.select("doc_id", "row", parts).select("doc_id", "row", "parts.*")
+        if model.blocks is not None:
+            rows = materialize_step(rows)
+            rest = partial(detached, rows, "rest", output=as_blocks())
+            logs = logs_by_row([model.blocks], rest, _log_lifts, model.layout)
+            rows = rows.join(logs.hint("merge"), "row", "left")
+            rows = rows.withColumn("log_lift", F.col("log_lift") + F.zeroifnull("logs"))
+        return rows.drop("rest", "logs").withColumn("n_rare", F.size("rare"))
+
+    scored = in_passes(docs.select("doc_id", "text"), lifted, 1 if model.blocks is None else _SCORING_PASSES)
     seen = scored.select("row", F.explode("rare").alias("key")).join(model.word_counts, "key")
     rare = seen.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     tokens, log_mass = F.col("n_tokens"), math.log10(model.train_tokens + model.distinct_tokens + 1)

@@ -10,10 +10,11 @@ from zlib import crc32
 import pytest
 from pyspark.sql import functions as F
 
-from stridewind.llm import queries
+from stridewind.llm import buckets, queries
 from stridewind.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_texts
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import DOCS, words_of
+from tests.usage import recorded_stages
 
 TEXTS = "doc_id long, text string"
 
@@ -70,6 +71,18 @@ def test_joined_states_score_like_broadcast_ones(docs):
     assert_rows(score_texts(docs, split), rows_of(score_texts(docs, whole)))
 
 
+def test_a_tree_beyond_its_head_shuffles_a_few_bytes_per_token_and_scores_alike_in_passes(spark, monkeypatch):
+    # Texts of stock phrases, made up for the test.
+    draw = random.Random(0)
+    phrases = [" ".join(f"w{draw.randrange(200)}" for _ in range(4)) for _ in range(1000)]
+    texts = spark.createDataFrame([(at, " ".join(draw.choices(phrases, k=1000))) for at in range(100)], TEXTS)
+    at_once = rows_of(score_texts(texts, fit_suffix_tree(texts)))
+    monkeypatch.setattr(buckets, "PASS_BYTES", 1_000_000)
+    with recorded_stages(spark) as stages:
+        assert_rows(score_texts(texts, fit_suffix_tree(texts, TreeSettings(head_rows=300))), at_once)
+    assert 0 < max(stage.shuffleWriteBytes() for stage in stages) < 8 * 400_000
+
+
 def test_the_tree_beats_its_root_on_held_out_documents(spark, recorded_dir):
     held_out = queries.suffix_tree_scores(spark, recorded_dir).where("held_out")
     assert held_out.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0] > 0.05
