@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stridewind.functions.numbers import floor_divide
 from stridewind.functions.signal import magnitude
 from stridewind.operators.series import BLOCK_BITS, NARROW_BLOCK_BITS, block_window, in_blocks, with_neighbours
+from stridewind.operators.sizing import in_small_tasks
 from stridewind.operators.winners import lowest_per_key
 from stridewind.schemas import ACCELEROMETERS, AXES
 
@@ -72,10 +73,14 @@ def is_collapsed(rows: DataFrame) -> bool:
     return "msg_id" not in rows.columns
 
 
-def true_copies(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Of the rows that agree in ``group`` and ``order``, the one with the lowest ``msg_id``."""
+def true_copies(rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: int = 1) -> DataFrame:
+    """Of the rows that agree in ``group`` and ``order``, the one with the lowest ``msg_id``.
+
+    They are left :func:`in_small_tasks`, for an analysis that sorts ``weight`` rows for each.
+    """
     if is_collapsed(rows):
         return rows
+    rows = in_small_tasks(rows, group, weight)
     window = Window.partitionBy(*group).orderBy(*order, "msg_id")
     earlier = {f"_earlier_{name}": F.lag(name).over(window) for name in order}
     is_copy = " AND ".join(f"{name} <=> _earlier_{name}" for name in order)

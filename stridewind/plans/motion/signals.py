@@ -121,7 +121,8 @@ def body_acceleration(samples: DataFrame, reach: int = SECOND) -> DataFrame:
         readings = readings.withColumn("own", F.lit(True))
     else:
         blocks = in_blocks(readings, "ts", reach, reach)
-        readings, sums = true_copies(blocks, ["block", *SERIES], ["offset"]), _sums_in_block
+        # A sample stands in three cells, and is sorted once for each of the two sums.
+        readings, sums = true_copies(blocks, ["block", *SERIES], ["offset"], weight=6), _sums_in_block
     shift, phase = F.col("shift"), F.pmod("ts", F.lit(reach))
     places = {"cell": floor_divide("ts", reach) + shift, "up": phase, "down": -phase, "at_home": shift == 0}
     rows = readings.withColumn("shift", F.explode(F.lit([-1, 0, 1]))).withColumns({**places, "one": F.lit(1.0)})
