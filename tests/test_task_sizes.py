@@ -41,3 +41,7 @@ def tasks_of(spark, tmp_path, monkeypatch) -> Callable[[str, int], list[int]]:
 
 def test_gravity_removal_takes_tasks_for_all_rows_that_it_sorts(tasks_of):
     assert min(tasks_of("gravity_removal", 1000)) >= 36
+
+
+def test_stuck_sensor_runs_takes_tasks_by_its_samples(tasks_of):
+    assert min(tasks_of("stuck_sensor_runs", 200)) >= 30
