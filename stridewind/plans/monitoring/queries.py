@@ -42,8 +42,9 @@ def motion_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows that lack one of the three are all kept.
     """
     folder = storage.run_folder(spark, "motion_dedup_stream")
-    for wave in Replay(spark, data_dir, "motion_samples"):
-        job, table = resends.dedup_job(wave.stream(), folder)
+    replay = Replay(spark, data_dir, "motion_samples")
+    for wave in replay:
+        job, table = resends.dedup_job(wave.stream(), folder, replay.largest_wave)
         wave.run([job])
     return table.read()
 

@@ -15,6 +15,13 @@ from stridewind.sinks.base import Reshaped
 from stridewind.sinks.tables import AppendTable
 from stridewind.streaming.jobs import Job
 
+# Each partition's state has a write buffer outside the heap, and an executor may hold many partitions. A scan task
+# sorts and groups all rows of its split.
+_SETTINGS = {
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "8",
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
+
 
 def reminders(samples: DataFrame) -> DataFrame:
     """For a stream in update mode: each of a batch's samples, with the only ``new_id`` that may be passed on.
@@ -40,9 +47,13 @@ def first_occurrences(batch: DataFrame) -> DataFrame:
     return batch.withColumn("place", place).where("place = 1 AND msg_id IS NOT NULL").drop("place", "new_id")
 
 
-def dedup_job(samples: DataFrame, folder: str) -> tuple[Job, AppendTable]:
-    """Append first occurrences to a table, which further jobs can read as a stream."""
+def dedup_job(samples: DataFrame, folder: str, batch_rows: int = 0) -> tuple[Job, AppendTable]:
+    """Append first occurrences to a table, which further jobs can read as a stream.
+
+    The job is given enough partitions for batches of ``batch_rows`` samples.
+    """
     path = f"{folder}/tables/first_occurrences"
     table = AppendTable(samples.sparkSession, path, samples.schema.toDDL(), max_layers=None)
     rows = samples.unionByName(reminders(samples), allowMissingColumns=True)
-    return Job("first_occurrences", rows, Reshaped(first_occurrences, table), folder, mode="update"), table
+    sink = Reshaped(first_occurrences, table)
+    return Job("first_occurrences", rows, sink, folder, mode="update", settings=_SETTINGS, batch_rows=batch_rows), table

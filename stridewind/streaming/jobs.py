@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from stridewind import storage
 from stridewind.functions.clock import duration
+from stridewind.operators.sizing import tasks_for
 from stridewind.sinks.base import Sink
 from stridewind.streaming.closing import Ticks
 
@@ -27,6 +28,7 @@ log = logging.getLogger(__name__)
 PATIENCE = timedelta(minutes=30)
 _LAST_REPORT_SECONDS = 60
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # What a job runs with unless the session says otherwise: state on disk and checkpointed as a change
@@ -71,9 +73,24 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
 
 
+@contextmanager
+def _partitions_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Raise the session's shuffle partitions for the time being, if they are too few for these rows."""
+    given = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, max(int(given), tasks_for(rows)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, given)
+
+
 @dataclass(frozen=True)
 class Job:
-    """A streaming DataFrame, its sink, and the folder below which it keeps its checkpoint."""
+    """A streaming DataFrame, its sink, and the folder below which it keeps its checkpoint.
+
+    A job with a backlog gives as ``batch_rows`` about how many rows a batch will shuffle. A new checkpoint then
+    gets enough partitions for them.
+    """
 
     name: str
     rows: DataFrame
@@ -82,6 +99,7 @@ class Job:
     mode: str = "append"
     ticks: Ticks | None = None
     settings: dict[str, str] | None = None
+    batch_rows: int = 0
 
     def has_watermark(self) -> bool:
         """Whether Spark may drop some of its rows for being late."""
@@ -90,11 +108,11 @@ class Job:
     def start(self, **trigger) -> StreamingQuery:
         """Start, or resume from the checkpoint. Takes the arguments of ``DataStreamWriter.trigger``."""
         spark = self.rows.sparkSession
-        settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **_STREAM_DEFAULTS}
+        settings = {_PARTITIONS: str(spark.sparkContext.defaultParallelism), **_STREAM_DEFAULTS}
         if storage.uri(spark, self.folder).startswith("file:"):
             settings |= _LOCAL_DISK_DEFAULTS
         writer = self.sink.attach(self.rows).outputMode(self.mode).trigger(**trigger)
-        with _defaults(spark, settings | (self.settings or {})):
+        with _defaults(spark, settings | (self.settings or {})), _partitions_for(spark, self.batch_rows):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{self.name}").start()
 
 

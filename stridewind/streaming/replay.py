@@ -45,6 +45,11 @@ class Replay:
         """The whole table."""
         return read_table(self.spark, self.data_dir, self.table)
 
+    @cached_property
+    def largest_wave(self) -> int:
+        """The most rows that any wave brings."""
+        return max(self.rows.agg(*(F.count_if(wave._brings()) for wave in self)).first())
+
     def delivered_by(self, number: int) -> Column:
         """Whether a row comes in the wave with this number, counted from 0, or in an earlier one."""
         if 0 <= number < self.waves - 1:

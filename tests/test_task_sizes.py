@@ -45,3 +45,7 @@ def test_gravity_removal_takes_tasks_for_all_rows_that_it_sorts(tasks_of):
 
 def test_stuck_sensor_runs_takes_tasks_by_its_samples(tasks_of):
     assert min(tasks_of("stuck_sensor_runs", 200)) >= 30
+
+
+def test_the_deduplicating_stream_takes_tasks_by_its_batches(tasks_of):
+    assert min(tasks_of("motion_dedup_stream", 200)) >= 15
