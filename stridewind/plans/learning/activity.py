@@ -115,10 +115,11 @@ def evaluate(predictions: DataFrame, path: str) -> float | None:
     return observation.get["accuracy"]
 
 
-def label_job(samples: DataFrame, model: ActivityModel, folder: str) -> tuple[Job, KeyedTable]:
+def label_job(samples: DataFrame, model: ActivityModel, folder: str, batch_rows: int = 0) -> tuple[Job, KeyedTable]:
     """Keep one label per frame of a stream without repeats, revised whenever the frame gains a sample.
 
-    ``samples`` needs the axes and a flag ``labelled``. A frame's state is its moments, not its samples.
+    ``samples`` needs the axes and a flag ``labelled``. A frame's state is its moments, not its samples. The job is
+    given enough partitions for the frames of ``batch_rows`` samples.
     """
     keys = [*SERIES, "frame_no"]
     frames = (
@@ -128,7 +129,8 @@ def label_job(samples: DataFrame, model: ActivityModel, folder: str) -> tuple[Jo
         .select(*keys, "samples", "unlabelled", *POSTURE_AND_SPREAD)
     )
     table = KeyedTable(samples.sparkSession, f"{folder}/tables/frame_labels", FRAME_LABELS, keys)
-    return Job("frame_labels", frames, Reshaped(model.predict, table), folder, mode="update"), table
+    sink = Reshaped(model.predict, table)
+    return Job("frame_labels", frames, sink, folder, mode="update", batch_rows=batch_rows // FRAME_SAMPLES), table
 
 
 def unusual_frames(frames: DataFrame, model_path: str) -> DataFrame:

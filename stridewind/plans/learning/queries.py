@@ -62,8 +62,8 @@ def activity_label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ActivityModel(spark, f"{folder}/model")
     for wave in replay:
         samples = with_values(wave.stream(), *SAMPLE, *AXES).withColumn("labelled", is_labelled())
-        dedup, firsts = dedup_job(samples.drop("action", "arrival_ts"), folder)
-        job, table = activity.label_job(firsts.stream(), model, folder)
+        dedup, firsts = dedup_job(samples.drop("action", "arrival_ts"), folder, replay.largest_wave)
+        job, table = activity.label_job(firsts.stream(), model, folder, replay.largest_wave)
         wave.run([dedup], [job])
     return table.read()
 

@@ -49,3 +49,7 @@ def test_stuck_sensor_runs_takes_tasks_by_its_samples(tasks_of):
 
 def test_the_deduplicating_stream_takes_tasks_by_its_batches(tasks_of):
     assert min(tasks_of("motion_dedup_stream", 200)) >= 15
+
+
+def test_the_labelling_stream_takes_tasks_by_its_batches(tasks_of):
+    assert min(tasks_of("activity_label_stream", 200)) >= 15
