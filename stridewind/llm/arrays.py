@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -107,7 +107,7 @@ def summed(columns: Columns) -> Columns:
     return [*(column[firsts] for column in columns[:-1]), np.add.reduceat(columns[-1][order], starts)]
 
 
-def gaps(columns: Columns, starts: np.ndarray) -> Iterator[np.ndarray]:
+def gaps(columns: Iterable[np.ndarray], starts: np.ndarray) -> Iterator[np.ndarray]:
     """Each value as the step from the one above, unless a run ``starts`` there or an earlier column changes."""
     same = True
     for column in columns:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ _TALLY_ROWS = 500_000
 
 # Called once in each task, to set up what the function that it returns needs for every chunk of texts.
 type Setup[Result] = Callable[[], Callable[[pa.Array], Result]]
+# Called once in each task, with all its batches.
+type Work[Batch] = Callable[[Iterable[Batch]], Iterable[Batch]]
 
 
 def prefer_small_batches() -> None:
@@ -44,6 +46,40 @@ def chunk_slices(texts: pa.Array) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system, which Arrow's allocator and NumPy's would each keep for itself.
+
+    A worker outlives its task, so it would otherwise hold the sum of their peaks over all tasks so far.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _small_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    rows = max(len(batch) * CHUNK_BYTES // (batch.nbytes + 1), 1)
+    return (batch[start : start + rows] for start in range(0, len(batch), rows))
+
+
+def per_task(rows: DataFrame, work: Work[pa.RecordBatch], schema: str) -> DataFrame:
+    """Any number of result rows for each task's rows. Spark holds them outside its heap, so it gets few at a time."""
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from chain.from_iterable(map(_small_batches, work(batches)))
+        _release_memory()
+
+    prefer_small_batches()
+    return rows.mapInArrow(apply, schema)
+
+
+def _column(work: Work[pa.Array], result_type: str, values: Column | str) -> Column:
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from work(batches)
+        _release_memory()
+
+    prefer_small_batches()
+    return F.arrow_udf(apply, result_type)(values)
+
+
 def per_text(setup: Setup[pa.Array], result_type: str, text: Column | str = "text") -> Column:
     """A column with one value for each text."""
 
@@ -52,8 +88,7 @@ def per_text(setup: Setup[pa.Array], result_type: str, text: Column | str = "tex
         for texts in batches:
             yield pa.concat_arrays([function(texts[chunk]) for chunk in chunk_slices(texts)])
 
-    prefer_small_batches()
-    return F.arrow_udf(apply, result_type)(text)
+    return _column(apply, result_type, text)
 
 
 def per_row(function: Callable[[pa.StructArray], pa.Array], result_type: str, *columns: str) -> Column:
@@ -63,8 +98,7 @@ def per_row(function: Callable[[pa.StructArray], pa.Array], result_type: str, *c
         for rows in batches:
             yield pa.concat_arrays([function(rows[chunk]) for chunk in chunk_slices(rows.field("text"))])
 
-    prefer_small_batches()
-    return F.arrow_udf(apply, result_type)(F.struct("text", *columns))
+    return _column(apply, result_type, F.struct("text", *columns))
 
 
 def per_chunk(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
@@ -73,8 +107,7 @@ def per_chunk(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (function(batch[chunk]) for batch in batches for chunk in chunk_slices(batch["text"]))
 
-    prefer_small_batches()
-    return rows.mapInArrow(apply, schema)
+    return per_task(rows, apply, schema)
 
 
 def _counted(keys: np.ndarray) -> pa.RecordBatch:
@@ -100,8 +133,7 @@ def tally(docs: DataFrame, setup: Setup[np.ndarray]) -> DataFrame:
                 filled += len(part)
         yield _counted(waiting[:filled])
 
-    prefer_small_batches()
-    return docs.select("text").mapInArrow(apply, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return per_task(docs.select("text"), apply, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def tally_rows(docs: DataFrame, draw: Callable[[pa.StructArray], list[np.ndarray]], names: list[str]) -> DataFrame:
@@ -121,6 +153,5 @@ def tally_rows(docs: DataFrame, draw: Callable[[pa.StructArray], list[np.ndarray
         if waiting:
             yield from counted(waiting)
 
-    prefer_small_batches()
-    counts = docs.mapInArrow(apply, ", ".join(f"{name} long" for name in [*names, "n"]))
+    counts = per_task(docs, apply, ", ".join(f"{name} long" for name in [*names, "n"]))
     return counts.groupBy(*names).agg(F.sum("n").alias("n"))

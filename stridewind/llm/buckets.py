@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewind.llm.arrays import Columns, from_gaps, gaps, joined, mix, row_codes, run_starts, summed
-from stridewind.llm.batches import chunk_slices, prefer_small_batches
+from stridewind.llm.batches import chunk_slices, per_task
 from stridewind.operators.joins import stacked
 from stridewind.storage import materialize_step, run_folder, save, scratch_space, short_lived_shuffles
 
@@ -79,20 +79,27 @@ class Layout:
         return first if older is None else (first + bucket_of(older, self.width(latest))) % self.buckets
 
 
-def _blocks(columns: Columns, buckets: np.ndarray, ordered: int = 0) -> list[dict]:
-    """A block for each run of ``buckets``. Equal bytes of a column's values are laid together, to compress well."""
+def _digits(column: np.ndarray) -> list[np.ndarray]:
+    """The lowest byte of every value, then the next, as far as any value needs."""
+    width = (int(column.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
+    return [column.view(np.uint8)[at::8].copy() for at in range(width)]
+
+
+def _blocks(columns: Columns, buckets: np.ndarray, order: np.ndarray, ordered: int = 0) -> list[dict]:
+    """A block for each run of ``buckets`` in the given ``order``, which is applied to one column at a time.
+
+    Equal bytes of a column's values are laid together, to compress well.
+    """
+    buckets, columns, codec = buckets[order], (column[order] for column in columns), pa.Codec("zstd")
     starts = run_starts([buckets])
-    columns = [*gaps(columns[:ordered], starts), *map(np.ascontiguousarray, columns[ordered:])]
-    widths = bytes((int(column.view(np.uint64).max(initial=0)).bit_length() + 7) // 8 for column in columns)
-    digits = [column.view(np.uint8)[at::8] for column, width in zip(columns, widths) for at in range(width)]
-    digits, codec = np.array(digits, np.uint8).reshape(sum(widths), len(buckets)), pa.Codec("zstd")
+    digits = list(map(_digits, chain(gaps(islice(columns, ordered), starts), columns)))
     return [
         {
             "bucket": buckets[start],
             "size": end - start,
             "ordered": ordered,
-            "widths": widths,
-            "data": codec.compress(digits[:, start:end].tobytes(), asbytes=True),
+            "widths": bytes(map(len, digits)),
+            "data": codec.compress(b"".join(digit[start:end] for digit in chain(*digits)), asbytes=True),
         }
         for start, end in pairwise([*starts.tolist(), len(buckets)])
     ]
@@ -112,17 +119,27 @@ def _each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (block for batch in batches for block in batch.to_pylist())
 
 
+def _drained(waiting: list[Columns]) -> Columns:
+    """Empty a list of pieces into one. Each column's parts go as they are copied, so no row is held twice."""
+    if len(waiting) == 1:
+        return waiting.pop()
+    parts = list(zip(*waiting))
+    waiting.clear()
+    return [np.concatenate(parts.pop(0)) for _ in range(len(parts))]
+
+
 def gathered(pieces: Iterable[Columns]) -> Iterator[Columns]:
-    """The same rows in pieces that are large enough for NumPy, and small enough for a task."""
+    """The same rows in pieces that are large enough for NumPy, and small enough for a task. None is held on to."""
     waiting, size = [], 0
     for piece in pieces:
         waiting.append(piece)
         size += len(piece[0])
+        del piece
         if size >= _WAITING_ROWS:
-            whole, waiting, size = joined(waiting), [], 0
-            yield whole
+            size = 0
+            yield _drained(waiting)
     if size:
-        yield joined(waiting)
+        yield _drained(waiting)
 
 
 def totals(pieces: Iterable[Columns]) -> Columns:
@@ -152,14 +169,14 @@ def as_blocks(grouped: int = 0, ordered: int = 0) -> Output:
     how many the rows come ``ordered``.
     """
 
-    def batches(pieces: Iterable[Columns]) -> Iterator[pa.RecordBatch]:
-        for buckets, *columns in gathered(pieces):
-            codes = row_codes([buckets, *columns[:grouped]])
-            order = np.argsort(codes.astype(np.min_scalar_type(codes.max())), kind="stable")
-            blocks = _blocks([column[order] for column in columns], buckets[order], ordered)
-            yield pa.RecordBatch.from_struct_array(pa.array(blocks, _BLOCK_TYPE))
+    def batch(rows: Columns) -> pa.RecordBatch:
+        buckets, *columns = rows
+        codes = row_codes([buckets, *columns[:grouped]])
+        codes = codes.astype(np.min_scalar_type(codes.max()))
+        blocks = _blocks(columns, buckets, np.argsort(codes, kind="stable"), ordered)
+        return pa.RecordBatch.from_struct_array(pa.array(blocks, _BLOCK_TYPE))
 
-    return Output(BLOCK, batches)
+    return Output(BLOCK, lambda pieces: map(batch, gathered(pieces)))
 
 
 def as_rows(**types: str) -> Output:
@@ -174,8 +191,7 @@ def attached(rows: Columns, texts: int, shares: int = 1) -> pa.Array:
     It has a block for each of the ``shares`` of the buckets.
     """
     share = (rows[0] % shares).astype(np.uint8)
-    order = np.argsort(share, kind="stable")
-    blocks = _blocks([column[order] for column in rows], share[order])
+    blocks = _blocks(rows, share, np.argsort(share, kind="stable"))
     return pa.array([blocks, *[None] * (texts - 1)], pa.list_(_BLOCK_TYPE))
 
 
@@ -184,9 +200,16 @@ def detached(docs: DataFrame, column: str, share: Column, output: Output) -> Dat
     return from_blocks(docs.select(F.inline(column)).where(share), lambda rows: rows[1:], output)
 
 
+def materialize_blocks(rows: DataFrame) -> DataFrame:
+    """:func:`materialize_step` for rows that are mostly blocks.
+
+    Those are compressed already, and Parquet's codecs would keep buffers for their large pages outside the heap.
+    """
+    return save(rows, run_folder(rows.sparkSession, "step"), compression="none")
+
+
 def _mapped(rows: DataFrame, pieces: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], to: Output) -> DataFrame:
-    prefer_small_batches()
-    return rows.mapInArrow(lambda batches: to.batches(pieces(batches)), to.schema)
+    return per_task(rows, lambda batches: to.batches(pieces(batches)), to.schema)
 
 
 def from_texts(docs: DataFrame, draw: Callable[[pa.StructArray], Columns], output: Output) -> DataFrame:
@@ -222,7 +245,7 @@ def per_bucket(
             held = [[] for _ in range(last)]
             for side, own in groupby(blocks, itemgetter("side")):
                 if side < last:
-                    held[side].extend(map(_rows, own))
+                    held[side].append(_drained(list(map(_rows, own))))
                 else:
                     yield from function(*held, map(_rows, own))
 

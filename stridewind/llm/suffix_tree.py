@@ -57,6 +57,7 @@ from stridewind.llm.buckets import (
     gathered,
     in_passes,
     logs_by_row,
+    materialize_blocks,
     per_bucket,
     totals,
 )
@@ -158,7 +159,7 @@ def _count_successors(corpus: DataFrame, layout: Layout, sieves: list[Broadcast]
     """
     depth = len(sieves) + 1
 
-    def successors(tokens: Columns) -> Columns:
+    def candidates(tokens: Columns) -> Columns:
         _, symbols, places = tokens
         history, stored = _history(symbols, places, depth), np.ones(len(symbols), bool)
         for sieve, contexts in zip(sieves, islice(_contexts(history), 1, None)):
@@ -166,7 +167,10 @@ def _count_successors(corpus: DataFrame, layout: Layout, sieves: list[Broadcast]
         common = np.all([older != _RARE for older in history], axis=0)
         possible = np.flatnonzero(common & ((places == 0) | np.roll(stored, 1)))
         grams = [column[possible] for column in (*history, np.where(stored, symbols, _OTHER))]
-        counted = summed([*grams, np.ones_like(possible)])
+        return [*grams, np.ones_like(possible)]
+
+    def successors(tokens: Columns) -> Columns:
+        counted = summed(candidates(tokens))
         return [bucket_of(list(_contexts(counted[:depth]))[-1], layout.buckets), *counted]
 
     def frequent(pieces: Iterable[Columns]) -> list[Columns]:
@@ -204,15 +208,15 @@ def _states(successors: DataFrame) -> DataFrame:
     return states.withColumnRenamed("total", "n")
 
 
-def _retained(levels: list[DataFrame], penalty: float) -> DataFrame:
-    """The states that pass the divergence test, or are a suffix of one that does."""
+def _retained(levels: list[DataFrame], penalty: float, folder: str) -> DataFrame:
+    """The states that pass the divergence test, or are a suffix of one that does, as written below ``folder``."""
     kept = []
     for states in reversed(levels):
         needed = F.col("divergence") > penalty * (F.col("stored") + 1)
         if kept:
             suffixes = kept[-1].select(F.col("suffix").alias("context"), F.lit(True).alias("extended")).distinct()
             states, needed = states.join(suffixes.hint("merge"), "context", "left"), needed | F.col("extended")
-        kept.append(materialize_step(states.where(needed).drop("extended")))
+        kept.append(save(states.where(needed).drop("extended"), f"{folder}/states-{len(levels) - len(kept)}"))
     return stacked(kept)
 
 
@@ -261,19 +265,22 @@ def _levels(docs: DataFrame, alphabet: SplitTable, root: DataFrame, layout: Layo
         return [np.zeros_like(symbols), symbols, np.minimum(tokens.places, limits.depth)]
 
     with scratch_space(docs.sparkSession):
-        corpus = materialize_step(from_texts(alphabet.supply(docs.select("text"), _wanted), as_symbols, as_blocks()))
+        corpus = materialize_blocks(from_texts(alphabet.supply(docs.select("text"), _wanted), as_symbols, as_blocks()))
         for depth in range(1, limits.depth + 1):
             if depth > 1:
                 sieves.append(sieve_of(levels[-1].select(_successor_key())))
-            counts = _count_successors(corpus, layout, sieves, limits.min_count)
-            levels.append(save(_smoothed(counts, levels[-1]), f"{folder}/{depth}"))
+            with scratch_space(docs.sparkSession):
+                counts = materialize_step(_count_successors(corpus, layout, sieves, limits.min_count))
+                levels.append(save(_smoothed(counts, levels[-1]), f"{folder}/{depth}"))
+    for sieve in sieves:
+        sieve.destroy()
     return levels[1:]
 
 
 def _in_blocks(entries: DataFrame, layout: Layout) -> DataFrame:
     placed = entries.withColumn("place", F.explode(F.sequence("bucket", F.col("bucket") + F.col("width") - 1)))
     rows = placed.select(F.col("place") % layout.buckets, "key", "value")
-    return materialize_step(from_rows(rows, list, as_blocks()))
+    return materialize_blocks(from_rows(rows, list, as_blocks()))
 
 
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -288,10 +295,13 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
         counts = _collected(common.groupBy("n").agg(F.min("value").alias("first")).select("first", "n").sort("first"))
         layout = Layout.of(total, *_collected(common.where(F.col("value") < 2**16).select("value", "n")))
 
-        stored = _levels(docs, alphabet, root, layout, settings)
-        levels = [_states(level).withColumn("depth", F.lit(depth)) for depth, level in enumerate(stored, 1)]
-        states = _retained(levels, settings.penalty)
-        successors = materialize_step(stacked(stored).join(states.hint("merge"), "context", "left_semi"))
+        folder = run_folder(docs.sparkSession, "tree")
+        with scratch_space(docs.sparkSession):
+            stored = _levels(docs, alphabet, root, layout, settings)
+            levels = [_states(level).withColumn("depth", F.lit(depth)) for depth, level in enumerate(stored, 1)]
+            states = _retained(levels, settings.penalty, folder)
+            successors = stacked(stored).join(states.hint("merge"), "context", "left_semi")
+            successors = save(successors, f"{folder}/successors")
         lift, placing = (F.col("probability") / F.col("root")).alias("value"), ["n", "bucket", "width"]
         backoffs = states.selectExpr("context AS key", "backoff AS value", *placing)
         entries = stacked([backoffs, successors.select(_successor_key(), lift, *placing)])
@@ -366,7 +376,7 @@ def score_texts(docs: DataFrame, model: SuffixTree) -> DataFrame:
         rows = model.alphabet.supply(share, _wanted).withColumn("row", row)
         rows = rows.select("doc_id", "row", parts).select("doc_id", "row", "parts.*")
         if model.blocks is not None:
-            rows = materialize_step(rows)
+            rows = materialize_blocks(rows)
             rest = partial(detached, rows, "rest", output=as_blocks())
             logs = logs_by_row([model.blocks], rest, _log_lifts, model.layout)
             rows = rows.join(logs.hint("merge"), "row", "left")

@@ -164,9 +164,9 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{_working_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write a new Parquet table and read it back. An existing path is an error, never overwritten."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pytest
 
-from stridewind.llm.buckets import Layout, as_blocks, as_rows, from_blocks, from_rows
+from stridewind.llm.arrays import Columns
+from stridewind.llm.buckets import Layout, as_blocks, as_rows, from_blocks, from_rows, gathered
 from tests.comparing import assert_rows
+from tests.usage import peak_bytes
 
 
 @pytest.mark.parametrize("hints", [{}, {"grouped": 1}, {"ordered": 3}])
@@ -22,3 +26,11 @@ def test_the_contexts_of_a_very_frequent_word_spread_over_the_buckets():
     older = np.arange(100_000)
     frequent, rare = (set(layout.bucket(np.full_like(older, symbol), older)) for symbol in (7, 8))
     assert len(frequent) >= layout.buckets / 10 and len(rare) == 1
+
+
+def test_rows_on_their_way_into_blocks_are_held_only_once():
+    def pieces() -> Iterator[Columns]:
+        return ([np.arange(100_000) % 251 for _ in range(8)] for _ in range(15))
+
+    gathered_bytes = max(sum(column.nbytes for column in piece) for piece in gathered(pieces()))
+    assert peak_bytes(lambda: list(as_blocks().batches(pieces()))) < 1.75 * gathered_bytes

@@ -7,9 +7,11 @@ from collections import Counter
 from math import log10
 from zlib import crc32
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from stridewind import storage
 from stridewind.llm import buckets, queries
 from stridewind.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_texts
 from tests.comparing import assert_rows, rows_of
@@ -83,6 +85,14 @@ def test_a_tree_beyond_its_head_shuffles_a_few_bytes_per_token_and_scores_alike_
     assert 0 < max(stage.shuffleWriteBytes() for stage in stages) < 8 * 400_000
 
 
+def test_fitting_leaves_only_the_successors_of_the_pruned_tree_on_disk(spark, docs, tmp_path, monkeypatch):
+    storage.shared_folder(spark)
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path))
+    model = fit_suffix_tree(docs, TreeSettings(depth=2))
+    left = {path.name for path in tmp_path.rglob("*.parquet") if "symbol" in pq.read_schema(path).names}
+    assert left and left == {path.rpartition("/")[2] for path in model.successors.inputFiles()}
+
+
 def test_the_tree_beats_its_root_on_held_out_documents(spark, recorded_dir):
     held_out = queries.suffix_tree_scores(spark, recorded_dir).where("held_out")
     assert held_out.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0] > 0.05

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import tracemalloc
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -29,6 +30,16 @@ def recorded_stages(spark: SparkSession) -> Iterator[list]:
         stages.append(stage)
 
 
+def peak_bytes(action: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy held at once for an action in this process."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def shuffle_files(spark: SparkSession) -> set[Path]:
     """The shuffle output that a local session has on disk."""
     folders = spark.sparkContext._jsc.env().blockManager().diskBlockManager().localDirsString()
