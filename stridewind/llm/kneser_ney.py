@@ -54,6 +54,7 @@ from stridewind.llm.buckets import (
     gathered,
     in_passes,
     logs_by_row,
+    materialize_blocks,
     per_bucket,
     totals,
 )
@@ -153,12 +154,9 @@ def _bucket(layout: Layout, grams: Columns) -> np.ndarray:
     return layout.bucket(grams[1], grams[2] if len(grams) > 3 else None)
 
 
-def _interpolated(stored: list[Columns], discount: list[float], grams: Columns, lower: np.ndarray) -> np.ndarray:
-    """The n-grams' probabilities, from a bucket's counts of their order and their probabilities in the order below."""
-    if not stored:
-        return lower
-    _, *known, counts = joined(stored)
-    codes, wanted = np.split(row_codes(joined([known, grams])), [len(counts)])
+def _nearest(known: Columns, grams: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each n-gram the place of a known one, whether that has its context, and whether it is the n-gram itself."""
+    codes, wanted = np.split(row_codes(joined([known, grams])), [len(known[0])])
     order, asked, places = np.argsort(codes, kind="stable"), np.argsort(wanted), np.empty(len(wanted), np.int64)
     places[asked] = np.searchsorted(codes[order], wanted[asked])
     # If an n-gram's context was seen, one of the two stored n-grams that it falls between has that context.
@@ -167,12 +165,21 @@ def _interpolated(stored: list[Columns], discount: list[float], grams: Columns,
     def has_context(at: np.ndarray) -> np.ndarray:
         return reduce(np.logical_and, (mine[at] == theirs for mine, theirs in zip(known[:-1], grams)))
 
-    at, starts = np.where(has_context(after), after, before), run_starts(known[:-1])
+    at = np.where(has_context(after), after, before)
+    return at, has_context(at), codes[at] == wanted
+
+
+def _interpolated(stored: list[Columns], discount: list[float], grams: Columns, lower: np.ndarray) -> np.ndarray:
+    """The n-grams' probabilities, from a bucket's counts of their order and their probabilities in the order below."""
+    if not stored:
+        return lower
+    _, *known, counts = joined(stored)
+    (at, has_context, is_stored), starts = _nearest(known, grams), run_starts(known[:-1])
     taken = np.array([0.0, *discount])[np.minimum(counts, 3)]
     contexts = np.cumsum(np.bincount(starts, minlength=len(counts)))
     total, freed = (np.bincount(contexts, amounts)[contexts[at]] for amounts in (counts, taken))
-    own = np.where(codes[at] == wanted, counts[at] - taken[at], 0)
-    return np.where(has_context(at), (own + freed * lower) / total, lower)
+    own = np.where(is_stored, counts[at] - taken[at], 0)
+    return np.where(has_context, (own + freed * lower) / total, lower)
 
 
 @dataclass(frozen=True)
@@ -201,7 +208,7 @@ class _Tables:
         grams = grams.join(self.unigrams.drop("n"), ["language", "s0"], "left")
         grams = grams.select("language", *_symbols(self.order), "row", lower.alias("lower"))
         blocks = from_rows(grams, lambda rows: [_bucket(layout, rows[:-2]), *rows], as_blocks(grouped=1))
-        return materialize_step(blocks)
+        return materialize_blocks(blocks)
 
     def logs(self, questions: Callable[[Column], DataFrame], shares: int = 1) -> DataFrame:
         """The sum of the ``logs`` of each ``row``. A question may give 0 for a unigram that is ``common``."""
@@ -279,7 +286,7 @@ class KneserNey:
         def measured(share: DataFrame, row: Column) -> DataFrame:
             rows = self.vocabulary.supply(_with_language(share), _wanted)
             rows = rows.withColumn("row", row).select(*carried, "language", "row", parts)
-            rows = materialize_step(rows.select(*carried, "language", "row", "parts.*"))
+            rows = materialize_blocks(rows.select(*carried, "language", "row", "parts.*"))
             rare = tables.questions(rows.select("row", "language", F.inline("rare")))
             blocks = as_blocks(grouped=1)
             logs = tables.logs(lambda turn: detached(rows, "rest", turn, blocks).union(rare.where(turn)), shares)
@@ -336,7 +343,7 @@ def _stored(counted: DataFrame, layout: Layout, length: int, rows: int) -> DataF
         for step in range(1, widths.max() if length == 2 else 1):
             yield [column[widths > step] for column in ((bucket + step) % layout.buckets, *grams, counts)]
 
-    return materialize_step(per_bucket([counted], added, rows, as_blocks(ordered=length + 1)))
+    return materialize_blocks(per_bucket([counted], added, rows, as_blocks(ordered=length + 1)))
 
 
 def _count_share(
@@ -413,8 +420,10 @@ def _unigrams(counts: DataFrame, words: DataFrame, discount: list[float]) -> tup
 
 
 def _broadcast(grams: DataFrame, length: int) -> Broadcast[HashArrays]:
-    *columns, probabilities = grams.select("language", *_symbols(length), "probability").toArrow().columns
-    arrays = hash_arrays(_hashed([column.to_numpy() for column in columns]), probabilities.to_numpy())
+    """The n-grams' probabilities by their hashes, which the tasks work out so that only two columns are collected."""
+    rows = grams.select("language", *_symbols(length), "probability")
+    keyed = from_rows(rows, lambda columns: [_hashed(columns[:-1]), columns[-1]], as_rows(key="long", value="double"))
+    arrays = hash_arrays(*(column.to_numpy() for column in keyed.toArrow().columns))
     return grams.sparkSession.sparkContext.broadcast(arrays)
 
 

@@ -9,6 +9,7 @@ import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +101,13 @@ def test_no_shuffle_of_the_quality_filter_is_larger_than_the_texts(spark, monkey
     assert 0 < max(stage.shuffleWriteBytes() for stage in stages) < sum(len(text) for _, text, _ in rows)
 
 
+def test_the_compressed_counts_pass_through_no_second_codec(docs):
+    model = fit_kneser_ney(docs, order=2)
+    files = [pq.read_metadata(path) for path in model.tables.counts[-1].inputFiles()]
+    groups = [file.row_group(number) for file in files for number in range(file.num_row_groups)]
+    assert {group.column(group.num_columns - 1).compression for group in groups} == {"UNCOMPRESSED"}
+
+
 def test_judging_leaves_no_shuffle_files_behind(spark, docs):
     before = shuffle_files(spark)
     judged, deadline = judge_quality(docs), time.monotonic() + 10
