@@ -88,7 +88,7 @@ _START, _END = 1, np.uint64(2)
 # The symbol of all rare words, the stand-in for the successors that a state does not store, and the commonest word.
 _RARE, _OTHER, _FIRST_WORD = 3, 4, 5
 _ROOT = 0
-_SCORING_PASSES = 4
+_SCORING_PASSES = 2
 _SCORE_PARTS = f"n_tokens long, log_counts double, log_lift double, rare array<long>, rest array<struct<{BLOCK}>>"
 # For scoring, a state stands in ``width`` buckets from ``bucket`` on.
 _STATE = ["context", "suffix", "total", "stored", "bucket", "width"]
@@ -328,7 +328,7 @@ def _lifts(history: Columns, symbols: np.ndarray, find: Callable[[np.ndarray], n
 def _scorer(model: SuffixTree) -> Callable[[pa.StructArray], pa.Array]:
     """Score a chunk as far as the tree's head allows. List the ``rare`` words, and the ``rest`` of the tokens."""
     alphabet, (firsts, counts), depth = model.alphabet.head, model.symbol_counts, model.depth
-    head, sieve, layout = model.tree.head, model.tree.sieve, model.layout
+    head, sieve, layout, shares = model.tree.head, model.tree.sieve, model.layout, model.layout.shares
     log_counts = np.log10(np.append(0, counts) + 1)
 
     def in_head(keys: np.ndarray) -> np.ndarray:
@@ -347,7 +347,7 @@ def _scorer(model: SuffixTree) -> Callable[[pa.StructArray], pa.Array]:
             log_counts=run_sums(log_counts[np.searchsorted(firsts, symbols, "right")], tokens.bounds),
             log_lift=run_sums(np.log10(lift), tokens.bounds),
             rare=lists(tokens.hashes[rare], bounds_of(run_sums(rare, tokens.bounds))),
-            rest=attached([layout.bucket(*rest[:depth][:2]), *rest], len(chunk)),
+            rest=attached([layout.bucket(*rest[:depth][:2]), *rest], len(chunk), shares),
         )
 
     return score
@@ -378,7 +378,7 @@ def score_texts(docs: DataFrame, model: SuffixTree) -> DataFrame:
         if model.blocks is not None:
             rows = materialize_blocks(rows)
             rest = partial(detached, rows, "rest", output=as_blocks())
-            logs = logs_by_row([model.blocks], rest, _log_lifts, model.layout)
+            logs = logs_by_row([model.blocks], rest, _log_lifts, model.layout, model.layout.shares)
             rows = rows.join(logs.hint("merge"), "row", "left")
             rows = rows.withColumn("log_lift", F.col("log_lift") + F.zeroifnull("logs"))
         return rows.drop("rest", "logs").withColumn("n_rare", F.size("rare"))
