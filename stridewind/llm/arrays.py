@@ -82,29 +82,83 @@ def run_starts(columns: Columns) -> np.ndarray:
     return np.flatnonzero(is_first)
 
 
-def row_codes(columns: Columns) -> np.ndarray:
+def first_places(keys: np.ndarray) -> np.ndarray:
+    """Where each distinct key occurs first."""
+    return np.flatnonzero(~pd.Series(keys, copy=False).duplicated().to_numpy())
+
+
+def _ranks(column: np.ndarray) -> np.ndarray:
+    """The place of each value among the distinct ones. Long runs of one value are ranked once."""
+    starts = run_starts([column])
+    if 4 * len(starts) > len(column):
+        return pd.factorize(column, sort=True)[0]
+    return np.repeat(pd.factorize(column[starts], sort=True)[0], np.diff(starts, append=len(column)))
+
+
+def row_codes(columns: Iterable[np.ndarray]) -> np.ndarray:
     """A number for each row, such that the numbers compare exactly as the rows do."""
-    codes, span = np.zeros(len(columns[0]), np.int64), 1
+    codes, span = None, 1
     for column in columns:
-        if column.view(np.uint64).max(initial=0) >= 2**31:
-            column = pd.factorize(column, sort=True)[0]
-        width = int(column.max(initial=0)) + 1
+        width = int(column.view(np.uint64).max(initial=0)) + 1
+        if width > 2**31:
+            column = _ranks(column)
+            width = int(column.max(initial=0)) + 1
         if span * width >= 2**63:
             distinct, codes = np.unique(codes, return_inverse=True)
             span = len(distinct)
-        codes *= width
-        codes += column
+        if codes is None:
+            codes = column.astype(np.int64)
+        else:
+            codes *= width
+            codes += column
         span *= width
     return codes
 
 
-def summed(columns: Columns) -> Columns:
-    """The distinct rows of all columns but the last, in order, each with its sum of the last."""
+def order_of(codes: np.ndarray, exact: bool = True) -> np.ndarray:
+    """The stable order of :func:`row_codes`. Unless ``exact``, the lowest bits of very large ones are ignored.
+
+    Beyond 16 bits, sorting the codes with their places as lowest bits is several times faster than ``argsort``.
+    """
+    bits, place_bits = int(codes.max(initial=0)).bit_length(), len(codes).bit_length()
+    excess = max(bits + place_bits - 63, 0)
+    if bits <= 16 or (excess and exact):
+        return np.argsort(codes.astype(np.min_scalar_type(2**bits - 1)), kind="stable")
+    order = codes >> excess
+    order <<= place_bits
+    order |= np.arange(len(codes), dtype=np.min_scalar_type(len(codes)))
+    order.sort()
+    order &= (1 << place_bits) - 1
+    return order
+
+
+def groups_of(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The :func:`order_of` the codes, and for each distinct one its first place and how often it occurs."""
+    order = order_of(codes)
+    starts = run_starts([codes.astype(np.min_scalar_type(codes.max(initial=0))).take(order)])
+    return order, order[starts], np.diff(starts, append=len(order))
+
+
+def summed(columns: Columns, merging: bool = False) -> Columns:
+    """The distinct rows of all columns but the last, in order, each with its sum of the last.
+
+    ``merging`` is faster for rows that come in a few ordered runs.
+    """
     codes = row_codes(columns[:-1])
-    order = np.argsort(codes)
+    order = np.argsort(codes, kind="stable" if merging else None)
     starts = run_starts([codes[order]])
-    firsts = order[starts]
-    return [*(column[firsts] for column in columns[:-1]), np.add.reduceat(columns[-1][order], starts)]
+    firsts, sums = order[starts], np.add.reduceat(columns[-1][order], starts)
+    del codes, order, starts
+    return [*(column[firsts] for column in columns[:-1]), sums]
+
+
+def summed_by_hash(columns: Columns) -> Columns:
+    """Like :func:`summed` but in no order, for rows whose first column is a hash that tells them apart."""
+    repeats, hashes = pd.factorize(columns[0])
+    places, sums = np.empty(len(hashes), np.int64), np.zeros(len(hashes), columns[-1].dtype)
+    places[repeats] = np.arange(len(repeats))
+    np.add.at(sums, repeats, columns[-1])
+    return [hashes, *(column[places] for column in columns[1:-1]), sums]
 
 
 def gaps(columns: Iterable[np.ndarray], starts: np.ndarray) -> Iterator[np.ndarray]:
@@ -118,6 +172,12 @@ def gaps(columns: Iterable[np.ndarray], starts: np.ndarray) -> Iterator[np.ndarr
         yield steps
 
 
+def _running_sums(steps: np.ndarray, fresh: np.ndarray) -> np.ndarray:
+    """Add up in place, from 0 again at each ``fresh`` position."""
+    steps[fresh[1:]] -= np.diff(np.cumsum(steps)[fresh[1:] - 1], prepend=0)
+    return np.cumsum(steps, out=steps)
+
+
 def from_gaps(columns: Columns) -> Iterator[np.ndarray]:
     """Undo :func:`gaps` for one run, in place."""
     changed = np.zeros(len(columns[0]) if columns else 0, bool)
@@ -125,5 +185,10 @@ def from_gaps(columns: Columns) -> Iterator[np.ndarray]:
     for steps in columns:
         fresh = np.flatnonzero(changed)
         changed |= steps != 0
-        steps[fresh[1:]] -= np.diff(np.cumsum(steps)[fresh[1:] - 1], prepend=0)
-        yield np.cumsum(steps, out=steps)
+        if 8 * np.count_nonzero(changed) > len(steps):
+            yield _running_sums(steps, fresh)
+        else:
+            starts = np.flatnonzero(changed)
+            values = _running_sums(steps[starts], np.searchsorted(starts, fresh))
+            steps[:] = np.repeat(values, np.diff(starts, append=len(steps)))
+            yield steps

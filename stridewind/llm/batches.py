@@ -21,7 +21,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 CHUNK_BYTES = 2**20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TALLY_KEYS = 4_000_000
-_TALLY_ROWS = 500_000
 
 # Called once in each task, to set up what the function that it returns needs for every chunk of texts.
 type Setup[Result] = Callable[[], Callable[[pa.Array], Result]]
@@ -134,24 +133,3 @@ def tally(docs: DataFrame, setup: Setup[np.ndarray]) -> DataFrame:
         yield _counted(waiting[:filled])
 
     return per_task(docs.select("text"), apply, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def tally_rows(docs: DataFrame, draw: Callable[[pa.StructArray], list[np.ndarray]], names: list[str]) -> DataFrame:
-    """Like :func:`tally`, for rows of several 64-bit columns that are drawn from whole rows of ``docs``."""
-
-    def counted(waiting: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        counts = pa.Table.from_batches(waiting).group_by(names, use_threads=False).aggregate([([], "count_all")])
-        return counts.select([*names, "count_all"]).rename_columns([*names, "n"]).to_batches()
-
-    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for rows in (batch[chunk] for batch in batches for chunk in chunk_slices(batch["text"])):
-            waiting.append(pa.record_batch(draw(rows.to_struct_array()), names))
-            if sum(map(len, waiting)) >= _TALLY_ROWS:
-                yield from counted(waiting)
-                waiting = []
-        if waiting:
-            yield from counted(waiting)
-
-    counts = per_task(docs, apply, ", ".join(f"{name} long" for name in [*names, "n"]))
-    return counts.groupBy(*names).agg(F.sum("n").alias("n"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, groupby, islice, pairwise
+from itertools import accumulate, chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridewind.llm.arrays import Columns, from_gaps, gaps, joined, mix, row_codes, run_starts, summed
+from stridewind.llm.arrays import GOLDEN, Columns, from_gaps, gaps, groups_of, joined, row_codes, run_starts, summed
 from stridewind.llm.batches import chunk_slices, per_task
 from stridewind.operators.joins import stacked
 from stridewind.storage import materialize_step, run_folder, save, scratch_space, short_lived_shuffles
@@ -34,13 +34,24 @@ _BLOCK_TYPE = pa.struct(
     {"bucket": pa.int32(), "size": pa.int32(), "ordered": pa.int32(), "widths": pa.binary(), "data": pa.binary()}
 )
 _FEWEST_BUCKETS = 256
+_LONG_RUN = 32
 _TOKEN_BYTES = 7
 _WAITING_ROWS = 500_000
 
 
+def bucket_count(rows: int) -> int:
+    """How many buckets so many rows take."""
+    return max(rows // BUCKET_ROWS + 1, _FEWEST_BUCKETS)
+
+
 def bucket_of(keys: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
     """Deal keys evenly over the numbers below ``buckets``."""
-    return (mix(keys) >> np.uint64(32)).view(np.int64) * buckets >> 32
+    hashes = np.multiply(keys.astype(np.int64, copy=False).view(np.uint64), GOLDEN)
+    hashes >>= np.uint64(32)
+    chosen = hashes.view(np.int64)
+    chosen *= buckets
+    chosen >>= 32
+    return chosen
 
 
 @dataclass(frozen=True)
@@ -58,7 +69,7 @@ class Layout:
     @classmethod
     def of(cls, tokens: int, symbols: np.ndarray, counts: np.ndarray) -> Layout:
         """The layout for the ``counts`` of the most frequent ``symbols``, which are small numbers."""
-        buckets = max(tokens // BUCKET_ROWS + 1, _FEWEST_BUCKETS)
+        buckets = bucket_count(tokens)
         further = 2 * counts * buckets // (tokens + 1)
         widths = np.ones(symbols[further > 0].max(initial=0) + 2, np.int64)
         widths[symbols[further > 0]] += further[further > 0]
@@ -85,34 +96,55 @@ def _digits(column: np.ndarray) -> list[np.ndarray]:
     return [column.view(np.uint8)[at::8].copy() for at in range(width)]
 
 
-def _blocks(columns: Columns, buckets: np.ndarray, order: np.ndarray, ordered: int = 0) -> list[dict]:
-    """A block for each run of ``buckets`` in the given ``order``, which is applied to one column at a time.
+def _packed(column: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """A column's width and bytes in each block. Equal bytes of its values are laid together, to compress well.
 
-    Equal bytes of a column's values are laid together, to compress well.
+    Long runs are given as pairs of value and length instead, and the width is then minus their number.
     """
-    buckets, columns, codec = buckets[order], (column[order] for column in columns), pa.Codec("zstd")
-    starts = run_starts([buckets])
-    digits = list(map(_digits, chain(gaps(islice(columns, ordered), starts), columns)))
+    column, is_first = column.view(np.int64), np.ones(len(column) + 1, bool)
+    np.not_equal(column[1:], column[:-1], out=is_first[1:-1])
+    is_first[bounds] = True
+    if np.count_nonzero(is_first) * _LONG_RUN > len(column):
+        digits = _digits(column)
+        return ((len(digits), [digit[start:end] for digit in digits]) for start, end in pairwise(bounds.tolist()))
+    firsts = np.flatnonzero(is_first)
+    runs = np.column_stack([column[firsts[:-1]], np.diff(firsts)])
+    return ((start - end, [runs[start:end]]) for start, end in pairwise(np.searchsorted(firsts, bounds).tolist()))
+
+
+def _unpacked(data: np.ndarray, width: int, size: int) -> np.ndarray:
+    """Undo :func:`_packed` for one block."""
+    if width < 0:
+        return np.repeat(*data.view(np.int64).reshape(-1, 2).T)
+    column = np.zeros(size, np.uint32 if width <= 4 else np.int64)
+    for at, digit in enumerate(data.reshape(width, size)):
+        column.view(np.uint8)[at :: column.itemsize] = digit
+    return column.astype(np.int64, copy=False)
+
+
+def _blocks(buckets: np.ndarray, columns: Iterable[np.ndarray], ordered: int = 0) -> list[dict]:
+    """A block for each run of ``buckets``. The columns are taken one at a time."""
+    starts, codec = run_starts([buckets]), pa.Codec("zstd")
+    columns, bounds = iter(columns), np.append(starts, len(buckets))
+    packed = list(map(lambda column: _packed(column, bounds), chain(gaps(islice(columns, ordered), starts), columns)))
     return [
         {
             "bucket": buckets[start],
             "size": end - start,
             "ordered": ordered,
-            "widths": bytes(map(len, digits)),
-            "data": codec.compress(b"".join(digit[start:end] for digit in chain(*digits)), asbytes=True),
+            "widths": np.array([width for width, _ in parts], np.int32).tobytes(),
+            "data": codec.compress(b"".join(chain.from_iterable(data for _, data in parts)), asbytes=True),
         }
-        for start, end in pairwise([*starts.tolist(), len(buckets)])
+        for (start, end), *parts in zip(pairwise(bounds.tolist()), *packed)
     ]
 
 
 def _rows(block: dict) -> Columns:
-    size, widths, ordered = block["size"], block["widths"], block["ordered"]
-    digits = iter(np.frombuffer(pa.decompress(block["data"], size * sum(widths), "zstd"), np.uint8).reshape(-1, size))
-    columns = np.zeros((len(widths), size), np.int64)
-    for column, width in zip(columns.view(np.uint8), widths):
-        for at in range(width):
-            column[at::8] = next(digits)
-    return [np.full(size, block["bucket"]), *from_gaps(list(columns[:ordered])), *columns[ordered:]]
+    size, widths, ordered = block["size"], np.frombuffer(block["widths"], np.int32).tolist(), block["ordered"]
+    bounds = list(accumulate((-16 * width if width < 0 else size * width for width in widths), initial=0))
+    data = np.frombuffer(pa.decompress(block["data"], bounds[-1], "zstd"), np.uint8)
+    columns = [_unpacked(data[start:end], width, size) for (start, end), width in zip(pairwise(bounds), widths)]
+    return [np.full(size, block["bucket"]), *from_gaps(columns[:ordered]), *columns[ordered:]]
 
 
 def _each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -142,11 +174,11 @@ def gathered(pieces: Iterable[Columns]) -> Iterator[Columns]:
         yield _drained(waiting)
 
 
-def totals(pieces: Iterable[Columns]) -> Columns:
-    """:func:`summed` over all pieces, in memory that follows the distinct rows."""
+def totals(pieces: Iterable[Columns], add: Callable[[Columns], Columns] = summed) -> Columns:
+    """What ``add`` makes of all pieces, in memory that follows the distinct rows."""
     held = []
     for piece in gathered(pieces):
-        held = [summed(joined([*held, piece]))]
+        held = [add(joined([*held, piece]))]
     return held[0]
 
 
@@ -170,10 +202,9 @@ def as_blocks(grouped: int = 0, ordered: int = 0) -> Output:
     """
 
     def batch(rows: Columns) -> pa.RecordBatch:
-        buckets, *columns = rows
-        codes = row_codes([buckets, *columns[:grouped]])
-        codes = codes.astype(np.min_scalar_type(codes.max()))
-        blocks = _blocks(columns, buckets, np.argsort(codes, kind="stable"), ordered)
+        order, firsts, sizes = groups_of(row_codes(rows[: grouped + 1]))
+        keys = (np.repeat(column[firsts], sizes) for column in rows[: grouped + 1])
+        blocks = _blocks(next(keys), chain(keys, (column.take(order) for column in rows[grouped + 1 :])), ordered)
         return pa.RecordBatch.from_struct_array(pa.array(blocks, _BLOCK_TYPE))
 
     return Output(BLOCK, lambda pieces: map(batch, gathered(pieces)))
@@ -188,10 +219,11 @@ def as_rows(**types: str) -> Output:
 def attached(rows: Columns, texts: int, shares: int = 1) -> pa.Array:
     """A column for a chunk of ``texts``, of which the first carries these rows for :func:`detached`.
 
-    It has a block for each of the ``shares`` of the buckets.
+    It has a block for each of the ``shares`` of the buckets, in which the rows keep their order.
     """
     share = (rows[0] % shares).astype(np.uint8)
-    blocks = _blocks(rows, share, np.argsort(share, kind="stable"))
+    order = np.argsort(share, kind="stable") if shares > 1 else slice(None)
+    blocks = _blocks(share[order], (column[order] for column in rows))
     return pa.array([blocks, *[None] * (texts - 1)], pa.list_(_BLOCK_TYPE))
 
 
@@ -226,9 +258,12 @@ def from_rows(rows: DataFrame, draw: Callable[[Columns], Columns], output: Outpu
     return _mapped(rows, lambda batches: (draw([each.to_numpy() for each in part.columns]) for part in batches), output)
 
 
-def from_blocks(blocks: DataFrame, draw: Callable[[Columns], Columns], output: Output) -> DataFrame:
-    """The rows that are drawn from those of a few whole blocks at a time."""
-    return _mapped(blocks, lambda batches: map(draw, gathered(map(_rows, _each_block(batches)))), output)
+def from_blocks(
+    blocks: DataFrame, draw: Callable[[Columns], Columns], output: Output, one_by_one: bool = False
+) -> DataFrame:
+    """The rows that are drawn from those of a few whole blocks at a time, or of large blocks ``one_by_one``."""
+    pieces = iter if one_by_one else gathered
+    return _mapped(blocks, lambda batches: map(draw, pieces(map(_rows, _each_block(batches)))), output)
 
 
 def per_bucket(
@@ -282,6 +317,11 @@ def logs_by_row(
     return parts.groupBy("row").agg(F.sum("logs").alias("logs"))
 
 
+def text_bytes(docs: DataFrame) -> int:
+    """The size of all texts."""
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def in_passes(docs: DataFrame, function: Callable[[DataFrame, Column], DataFrame], most: int) -> DataFrame:
     """Apply a row-by-row ``function`` to one share of the rows after another, until all have had their turn.
 
@@ -289,7 +329,7 @@ def in_passes(docs: DataFrame, function: Callable[[DataFrame, Column], DataFrame
     also gets a column that numbers rows, differently in every pass.
     """
     spark, results = docs.sparkSession, []
-    portions = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES + 1
+    portions = text_bytes(docs) // PASS_BYTES + 1
     passes = min(portions, most)
     tasks = max(portions // passes, spark.sparkContext.defaultParallelism)
     share = F.pmod(F.xxhash64(*(docs[name].cast("string") for name in docs.columns)), F.lit(passes))

@@ -17,37 +17,40 @@ from __future__ import annotations
 import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewind.llm.arrays import (
+    GOLDEN,
     Columns,
     bounds_of,
-    expand,
+    first_places,
     joined,
     lists,
     mix,
+    order_of,
     records,
     row_codes,
     run_starts,
     run_sums,
     summed,
+    summed_by_hash,
 )
-from stridewind.llm.batches import per_row, tally_rows
+from stridewind.llm.batches import per_row
 from stridewind.llm.buckets import (
     BLOCK,
     Layout,
     as_blocks,
     as_rows,
     attached,
+    bucket_count,
     bucket_of,
-    detached,
     from_blocks,
     from_rows,
     from_texts,
@@ -56,23 +59,25 @@ from stridewind.llm.buckets import (
     logs_by_row,
     materialize_blocks,
     per_bucket,
+    text_bytes,
     totals,
 )
 from stridewind.llm.split_tables import (
     HEAD_ROWS,
     HashArrays,
+    HashIndex,
     SplitTable,
     hash_arrays,
     head_threshold,
     look_up,
     most_frequent,
-    reader,
     split_table,
+    supplied,
 )
 from stridewind.llm.words import Words, split_words
 from stridewind.operators.joins import stacked
 from stridewind.operators.running import number_rows
-from stridewind.storage import materialize_measured_step, materialize_step, scratch_space, short_lived_shuffles
+from stridewind.storage import materialize_measured_step, materialize_step, short_lived_shuffles
 
 # A shape is the class of a word's first byte and that of its last.
 _BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".", "!?", ",;:", "\"'()[]")
@@ -85,14 +90,16 @@ END, _FIRST_SHAPE = 1, 2
 FIRST_WORD = _FIRST_SHAPE + _CLASSES**2
 _PASSAGE_WORDS = 5
 _SCORING_PASSES = 2
+_TALLY_BYTES = 16
+_KEYED = as_rows(key="long", value="double")
 
 
-def _shapes(words: Words, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+def _shapes(words: Words, chosen: np.ndarray) -> np.ndarray:
     classes = np.where(np.arange(256) < 128, _OTHER_ASCII, _NOT_ASCII)
     for number, members in enumerate(_BYTE_CLASSES):
         classes[list(members.encode())] = number
-    first, last = words.codes[words.starts[chosen]], words.codes[words.ends[chosen] - 1]
-    return _FIRST_SHAPE + classes[first] * _CLASSES + classes[last]
+    first, last = words.codes.take(words.starts[chosen]), words.codes.take(words.ends[chosen] - 1)
+    return (_FIRST_SHAPE + classes * _CLASSES).take(first) + classes.take(last)
 
 
 def _symbols(length: int) -> list[str]:
@@ -104,13 +111,14 @@ def _with_language(docs: DataFrame) -> DataFrame:
 
 
 def _hashed(columns: Sequence[np.ndarray]) -> np.ndarray:
-    return reduce(lambda hashes, column: mix(hashes).view(np.int64) ^ column, columns)
+    """A hash of each row, whose highest bits depend on the last column too."""
+    return reduce(lambda hashes, column: mix(hashes).view(np.int64) ^ column, columns) * GOLDEN.view(np.int64)
 
 
 def _words_of(chunk: pa.StructArray) -> tuple[Words, np.ndarray, np.ndarray]:
     """The words of a chunk, their languages, and their keys in the vocabulary."""
     words = split_words(chunk.field("text"))
-    languages = chunk.field("language").to_numpy()[words.owners]
+    languages = np.repeat(chunk.field("language").to_numpy(), words.counts)
     return words, languages, languages ^ words.hashes.view(np.int64)
 
 
@@ -119,22 +127,31 @@ def _wanted(chunk: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     return words.owners, keys
 
 
-def _grams_of(chunk: pa.StructArray, vocabulary: HashArrays, order: int) -> tuple[Words, Columns]:
-    """The words of a chunk, and by column the n-gram that ends in each word and in each text's end."""
+def _tokens_of(chunk: pa.StructArray, vocabulary: HashIndex) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of a chunk, and the language and symbol of each word and of each text's end."""
     words, _, keys = _words_of(chunk)
-    symbols = reader(vocabulary, chunk)(keys)
-    unknown = np.flatnonzero(symbols == 0)
-    symbols[unknown] = _shapes(words, unknown)
-    history, firsts = [np.insert(symbols, words.bounds[1:], END)], bounds_of(words.counts + 1)[:-1]
+    symbols = vocabulary.look_up(keys)
+    others = np.flatnonzero(symbols == 0)
+    in_tail = look_up(supplied(chunk), keys[others])
+    symbols[others] = np.where(in_tail == 0, _shapes(words, others), in_tail)
+    languages = np.repeat(chunk.field("language").to_numpy(), words.counts + 1)
+    return words, languages, np.insert(symbols, words.bounds[1:], END)
+
+
+def _grams(languages: np.ndarray, symbols: np.ndarray, order: int) -> Columns:
+    """By column, the n-gram that ends in each token of whole texts."""
+    history, firsts = [symbols], np.flatnonzero(np.roll(symbols == END, 1))
     for _ in range(1, order):
         history.append(np.roll(history[-1], 1))
         history[-1][firsts] = 0
-    return words, [np.repeat(chunk.field("language").to_numpy(), words.counts + 1), *history[1:], history[0]]
+    return [languages, *history[1:], symbols]
 
 
 def _passages(words: Words, chosen: np.ndarray) -> np.ndarray:
     """For each chosen n-gram, a hash of the words around it and of its place among them."""
-    owners, places = (column[chosen] for column in expand(words.counts + 1))
+    bounds = bounds_of(words.counts + 1)
+    owners = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(chosen, bounds)))
+    places = chosen - bounds[owners]
     spare = words.counts[owners] - _PASSAGE_WORDS
     starts = np.clip(places - _PASSAGE_WORDS + 2, 0, np.maximum(spare, 0))
     windows, (firsts, hashes) = np.zeros(len(words.hashes) + 1, np.uint64), words.windows(_PASSAGE_WORDS)
@@ -154,19 +171,32 @@ def _bucket(layout: Layout, grams: Columns) -> np.ndarray:
     return layout.bucket(grams[1], grams[2] if len(grams) > 3 else None)
 
 
-def _nearest(known: Columns, grams: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each n-gram the place of a known one, whether that has its context, and whether it is the n-gram itself."""
-    codes, wanted = np.split(row_codes(joined([known, grams])), [len(known[0])])
-    order, asked, places = np.argsort(codes, kind="stable"), np.argsort(wanted), np.empty(len(wanted), np.int64)
-    places[asked] = np.searchsorted(codes[order], wanted[asked])
-    # If an n-gram's context was seen, one of the two stored n-grams that it falls between has that context.
-    before, after = order[np.maximum(places - 1, 0)], order[np.minimum(places, len(order) - 1)]
+def _meeting_bucket(layout: Layout, grams: Columns, buckets: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """Where the equal passages of one share's n-grams meet.
+
+    Most stay with their context, where they compress well and are counted at once. A context of frequent symbols
+    only may have any number of passages, so those are dealt over all buckets.
+    """
+    context = grams[1 : 3 if len(grams) > 3 else 2]
+    crowded = reduce(np.logical_and, ((layout.width(symbols) > 1) | (symbols <= END) for symbols in context))
+    own = buckets // layout.shares * layout.shares + bucket_of(grams[-1], layout.shares)
+    return np.where(crowded, bucket_of(passages, layout.buckets), own)
 
-    def has_context(at: np.ndarray) -> np.ndarray:
-        return reduce(np.logical_and, (mine[at] == theirs for mine, theirs in zip(known[:-1], grams)))
 
-    at = np.where(has_context(after), after, before)
-    return at, has_context(at), codes[at] == wanted
+def _codes(known: Columns, grams: Columns) -> tuple[np.ndarray, np.ndarray, int]:
+    """The row codes of both sets of n-grams, and the number to divide them by for codes of their contexts."""
+    contexts = map(np.concatenate, zip(known[:-1], grams))
+    symbols = row_codes([np.concatenate([known[-1], grams[-1]])])
+    return *np.split(row_codes(chain(contexts, [symbols])), [len(known[0])]), int(symbols.max()) + 1
+
+
+def _nearest(codes: np.ndarray, wanted: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of sorted ``codes`` that are ``wanted`` or else have the same context, and which wanted have one."""
+    places, contexts = np.searchsorted(codes, wanted), wanted // symbols
+    # If an n-gram's context was seen, one of the two stored n-grams that it falls between has that context.
+    at = np.clip(places - (codes.take(places, mode="clip") // symbols != contexts), 0, len(codes) - 1)
+    seen = np.flatnonzero(codes[at] // symbols == contexts)
+    return at[seen], seen
 
 
 def _interpolated(stored: list[Columns], discount: list[float], grams: Columns, lower: np.ndarray) -> np.ndarray:
@@ -174,12 +204,25 @@ def _interpolated(stored: list[Columns], discount: list[float], grams: Columns,
     if not stored:
         return lower
     _, *known, counts = joined(stored)
-    (at, has_context, is_stored), starts = _nearest(known, grams), run_starts(known[:-1])
-    taken = np.array([0.0, *discount])[np.minimum(counts, 3)]
-    contexts = np.cumsum(np.bincount(starts, minlength=len(counts)))
+    codes, wanted, symbols = _codes(known, grams)
+    order, asked = np.argsort(codes, kind="stable"), order_of(wanted, exact=False)
+    codes, counts, wanted = codes[order], counts[order], wanted[asked]
+    at, seen = _nearest(codes, wanted, symbols)
+    taken, contexts = np.array([0.0, *discount])[np.minimum(counts, 3)], bounds_of(np.diff(codes // symbols) > 0)
     total, freed = (np.bincount(contexts, amounts)[contexts[at]] for amounts in (counts, taken))
-    own = np.where(is_stored, counts[at] - taken[at], 0)
-    return np.where(has_context, (own + freed * lower) / total, lower)
+    own = (counts[at] - taken[at]) * (codes[at] == wanted[seen])
+    asked, probabilities = asked[seen], lower.copy()
+    probabilities[asked] = (own + freed * lower[asked]) / total
+    return probabilities
+
+
+def _probabilities(
+    counts: Sequence[list[Columns]], by_order: list[list[float]], grams: Columns, lower: np.ndarray
+) -> np.ndarray:
+    """:func:`_interpolated` through all orders, from the probabilities of the n-grams' unigrams."""
+    for length, (stored, discount) in enumerate(zip(counts, by_order), 2):
+        lower = _interpolated(stored, discount, [*grams[:length], grams[-1]], lower)
+    return lower
 
 
 @dataclass(frozen=True)
@@ -212,18 +255,30 @@ class _Tables:
 
     def logs(self, questions: Callable[[Column], DataFrame], shares: int = 1) -> DataFrame:
         """The sum of the ``logs`` of each ``row``. A question may give 0 for a unigram that is ``common``."""
-        common, by_order = self.common, self.discounts
+        common, by_order = HashIndex(self.common), self.discounts
 
         def answer(*sides: Iterable[Columns]) -> Iterator[Columns]:
             for _, language, *context, symbol, row, given in gathered(sides[-1]):
                 given = given.view(np.float64)
-                lower = np.where(given > 0, given, look_up(common.value, _hashed([language, symbol])))
-                for back, (stored, discount) in enumerate(zip(sides, by_order), 1):
-                    lower = _interpolated(stored, discount, [language, *context[:back], symbol], lower)
-                yield [row, np.log(lower)]
+                lower = np.where(given > 0, given, common.look_up(_hashed([language, symbol])))
+                yield [row, np.log(_probabilities(sides, by_order, [language, *context, symbol], lower))]
 
         return logs_by_row(self.counts, questions, answer, self.layout, shares)
 
+    def frequent(self, above: int) -> DataFrame:
+        """The hash and probability of each longest n-gram with a count above the given one and a ``common`` unigram."""
+        common, by_order, layout = HashIndex(self.common), self.discounts, self.layout
+
+        def keyed(*sides: Iterable[Columns]) -> Iterator[Columns]:
+            longest = joined(list(sides[-1]))
+            chosen = np.flatnonzero(longest[-1] > above)
+            grams = _own_rows(layout, [column[chosen] for column in longest])[:-1]
+            lower = common.look_up(_hashed([grams[0], grams[-1]]))
+            *grams, lower = (column[lower > 0] for column in (*grams, lower))
+            yield [_hashed(grams), _probabilities([*sides[:-1], [longest]], by_order, grams, lower)]
+
+        return per_bucket(self.counts, keyed, layout.tokens // 4, _KEYED)
+
     def with_probabilities(self, grams: DataFrame) -> DataFrame:
         rows = materialize_step(grams.withColumn("row", F.monotonically_increasing_id()))
         asked = rows.select("row", *(F.col(name).cast("long") for name in ["language", *_symbols(self.order)]))
@@ -257,25 +312,38 @@ class KneserNey:
 
         ``counts`` takes further columns, of the given ``names``, from the same pass over the texts.
         """
-        vocabulary, head, tables = self.vocabulary.head, self.head, self.tables
-        common, layout, order, shares = tables.common, tables.layout, tables.order, tables.layout.shares
+        tables = self.tables
+        vocabulary, head, common = map(HashIndex, (self.vocabulary.head, self.head, tables.common))
+        layout, order, shares = tables.layout, tables.order, tables.layout.shares
 
         def from_head(chunk: pa.StructArray) -> pa.Array:
-            words, grams = _grams_of(chunk, vocabulary.value, order)
-            found, owners = look_up(head.value, _hashed(grams)), expand(words.counts + 1)[0]
+            words, *tokens = _tokens_of(chunk, vocabulary)
+            grams, owners = _grams(*tokens, order), np.repeat(np.arange(len(chunk)), words.counts + 1)
+            found = head.look_up(_hashed(grams))
             missing = np.flatnonzero(found == 0)
-            is_common = look_up(common.value, _hashed([grams[0][missing], grams[-1][missing]])) > 0
-            usual, rare = missing[is_common], missing[~is_common]
-            rest, rows = [column[usual] for column in grams], chunk.field("row").to_numpy()[owners[usual]]
+            rare = missing[common.look_up(_hashed([column[missing] for column in tokens])) == 0]
+            # N-grams overlap, so the rest wait as tokens, each with the turn in which its n-gram is asked for, or 0.
+            turns = (np.arange(layout.buckets) % shares + 1)[_bucket(layout, grams)] * (found == 0)
+            turns[rare] = 0
             rarities = records(**{name: column[rare] for name, column in zip(_symbols(order), grams[1:])})
             return records(
                 **counts(chunk.field("text"), words),
                 n_tokens=words.counts + 1,
                 head_logs=run_sums(np.log(found + (found == 0)), bounds_of(words.counts + 1)),
-                rest=attached([_bucket(layout, rest), *rest, rows, np.zeros_like(rows)], len(chunk), shares),
+                rest=attached([turns, *tokens, chunk.field("row").to_numpy()[owners]], len(chunk)),
                 rare=lists(rarities, bounds_of(np.bincount(owners[rare], minlength=len(chunk)))),
             )
 
+        def asked(waiting: Columns) -> Columns:
+            share, turns, *tokens, rows = waiting
+            chosen = np.flatnonzero(turns == share + 1)
+            grams = [column[chosen] for column in _grams(*tokens, order)]
+            return [_bucket(layout, grams), *grams, rows[chosen], np.zeros_like(chosen)]
+
+        def rest(rows: DataFrame, turn: Column) -> DataFrame:
+            waiting = rows.select(F.inline("rest")).withColumn("bucket", F.explode(F.lit(list(range(shares)))))
+            return from_blocks(waiting.where(turn), asked, as_blocks(grouped=1), one_by_one=True)
+
         gram = ", ".join(f"{name} long" for name in _symbols(order))
         fields = [f"{name} long" for name in [*names, "n_tokens"]]
         fields += ["head_logs double", f"rest array<struct<{BLOCK}>>", f"rare array<struct<{gram}>>"]
@@ -288,8 +356,7 @@ class KneserNey:
             rows = rows.withColumn("row", row).select(*carried, "language", "row", parts)
             rows = materialize_blocks(rows.select(*carried, "language", "row", "parts.*"))
             rare = tables.questions(rows.select("row", "language", F.inline("rare")))
-            blocks = as_blocks(grouped=1)
-            logs = tables.logs(lambda turn: detached(rows, "rest", turn, blocks).union(rare.where(turn)), shares)
+            logs = tables.logs(lambda turn: rest(rows, turn).union(rare.where(turn)), shares)
             return rows.join(logs.hint("merge"), "row", "left").select(*carried, *names, perplexity)
 
         return in_passes(docs, measured, _SCORING_PASSES)
@@ -309,16 +376,37 @@ def discounts(once: int, twice: int, thrice: int, four_times: int) -> list[float
     return [0.5, 1.0, 1.5]
 
 
-def _vocabulary(texts: DataFrame, word_count: int) -> tuple[DataFrame, Layout]:
-    """The words that are symbols, numbered from the most frequent, and the layout that suits all symbols' counts."""
+def _symbol_counts(texts: DataFrame, word_count: int) -> DataFrame:
+    """How often (``n``) each ``word`` that is a symbol occurs, and each shape, as ``value``, in the other words."""
+    # Tasks count before they shuffle, which leaves about a row for every few words.
+    rows = text_bytes(texts) // _TALLY_BYTES
+    buckets = bucket_count(rows)
 
     def shaped(chunk: pa.StructArray) -> Columns:
         words, languages, keys = _words_of(chunk)
-        return [languages, keys, _shapes(words)]
-
-    is_word, n = F.col("n") >= word_count, F.sum("n").alias("n")
+        keys, places, counts = summed_by_hash([keys, np.arange(len(keys)), np.ones_like(keys)])
+        return [keys, languages[places], _shapes(words, places), counts]
+
+    def dealt(words: Columns) -> Columns:
+        keys, languages, *others = summed_by_hash(words)
+        return [bucket_of(keys, buckets), languages, keys, *others]
+
+    def symbols(pieces: Iterable[Columns]) -> Iterator[Columns]:
+        words = ([keys, languages, *others] for _, languages, keys, *others in pieces)
+        keys, languages, shapes, counts = totals(words, summed_by_hash)
+        is_word = counts >= word_count
+        yield summed([languages * is_word, keys * is_word, shapes * ~is_word, counts])
+
+    drawn = from_texts(texts, shaped, as_blocks(grouped=1).after(dealt))
+    counted = per_bucket([drawn], symbols, rows, as_rows(language="long", key="long", shape="long", n="long"))
+    is_word = F.col("shape") == 0
     kinds = F.when(is_word, F.struct("language", "key")).alias("word"), F.when(~is_word, F.col("shape")).alias("value")
-    symbols = tally_rows(texts, shaped, ["language", "key", "shape"]).groupBy(*kinds).agg(n)
+    return counted.groupBy(*kinds).agg(F.sum("n").alias("n"))
+
+
+def _vocabulary(texts: DataFrame, word_count: int) -> tuple[DataFrame, Layout]:
+    """The words that are symbols, numbered from the most frequent, and the layout that suits all symbols' counts."""
+    symbols = _symbol_counts(texts, word_count)
     symbols, found = materialize_measured_step(symbols, tokens=F.zeroifnull(F.sum("n")))
     words = symbols.where("word IS NOT NULL").selectExpr("word.*", "n", "-n AS rarity")
     words = number_rows(words, [], ["rarity", "key"], "rank")
@@ -337,7 +425,7 @@ def _stored(counted: DataFrame, layout: Layout, length: int, rows: int) -> DataF
     """Add up blocks of counts, and write them. A bigram goes to every bucket that may have n-grams which end in it."""
 
     def added(pieces: Iterable[Columns]) -> Iterator[Columns]:
-        *grams, counts = totals(piece[1:] for piece in pieces)
+        *grams, counts = totals((piece[1:] for piece in pieces), partial(summed, merging=True))
         bucket, widths = _bucket(layout, grams), layout.width(grams[1])
         yield [bucket, *grams, counts]
         for step in range(1, widths.max() if length == 2 else 1):
@@ -346,31 +434,32 @@ def _stored(counted: DataFrame, layout: Layout, length: int, rows: int) -> DataF
     return materialize_blocks(per_bucket([counted], added, rows, as_blocks(ordered=length + 1)))
 
 
-def _count_share(
-    texts: DataFrame, vocabulary: Broadcast[HashArrays], layout: Layout, order: int, share: int
-) -> DataFrame:
+def _count_share(texts: DataFrame, vocabulary: HashIndex, layout: Layout, order: int, share: int) -> DataFrame:
     """In how many different passages the n-grams stand, for one share of the buckets."""
     rows, in_share = layout.tokens // layout.shares, np.arange(layout.buckets) % layout.shares == share
 
     def occurrences(chunk: pa.StructArray) -> Columns:
-        words, grams = _grams_of(chunk, vocabulary.value, order)
-        chosen = np.flatnonzero(in_share[_bucket(layout, grams)])
+        words, *tokens = _tokens_of(chunk, vocabulary)
+        grams = _grams(*tokens, order)
+        buckets = _bucket(layout, grams)
+        chosen = np.flatnonzero(in_share.take(buckets))
         grams = [column[chosen] for column in grams]
         passages = _hashed([_passages(words, chosen), *grams])
-        firsts = np.flatnonzero(~pd.Index(passages).duplicated())
-        return [column[firsts] for column in (bucket_of(passages, layout.buckets), *grams, passages)]
+        buckets, firsts = _meeting_bucket(layout, grams, buckets[chosen], passages), first_places(passages)
+        return [column[firsts] for column in (buckets, *grams, passages)]
 
     def once_each(pieces: Iterable[Columns]) -> list[Columns]:
+        # Each column goes as it is copied, so no row is held twice.
         held = []
         for piece in gathered(piece[1:] for piece in pieces):
-            piece = joined([*held, piece])
-            firsts = np.flatnonzero(~pd.Index(piece[-1]).duplicated())
-            held = [[column[firsts] for column in piece]]
-        return [held[0][:-1]]
+            piece = [np.concatenate([held.pop(0), piece.pop(0)]) for _ in range(len(held))] or piece
+            firsts = first_places(piece[-1])
+            held = [piece.pop(0)[firsts] for _ in range(len(piece))]
+        del held[-1]
+        return [_counted(layout, held)]
 
-    drawn = from_texts(texts, occurrences, as_blocks(grouped=1))
-    counted = per_bucket([drawn], once_each, rows, as_blocks().after(lambda grams: _counted(layout, grams)))
-    return _stored(counted, layout, order, rows)
+    drawn = from_texts(texts, occurrences, as_blocks(grouped=2))
+    return _stored(per_bucket([drawn], once_each, rows, as_blocks()), layout, order, rows)
 
 
 def _own_rows(layout: Layout, rows: Columns) -> Columns:
@@ -419,12 +508,10 @@ def _unigrams(counts: DataFrame, words: DataFrame, discount: list[float]) -> tup
     return materialize_step(grams.select(*counts.columns, probability.alias("probability"))), languages.drop("total")
 
 
-def _broadcast(grams: DataFrame, length: int) -> Broadcast[HashArrays]:
-    """The n-grams' probabilities by their hashes, which the tasks work out so that only two columns are collected."""
-    rows = grams.select("language", *_symbols(length), "probability")
-    keyed = from_rows(rows, lambda columns: [_hashed(columns[:-1]), columns[-1]], as_rows(key="long", value="double"))
+def _broadcast(keyed: DataFrame) -> Broadcast[HashArrays]:
+    """Probabilities by their n-grams' hashes, which the tasks work out so that only two columns are collected."""
     arrays = hash_arrays(*(column.to_numpy() for column in keyed.toArrow().columns))
-    return grams.sparkSession.sparkContext.broadcast(arrays)
+    return keyed.sparkSession.sparkContext.broadcast(arrays)
 
 
 def fit_kneser_ney(docs: DataFrame, order: int = 3, word_count: int = 50, head_rows: int = HEAD_ROWS) -> KneserNey:
@@ -440,16 +527,16 @@ def fit_kneser_ney(docs: DataFrame, order: int = 3, word_count: int = 50, head_r
     with short_lived_shuffles(spark):
         words, layout = _vocabulary(texts, word_count)
         vocabulary = split_table(words, head_rows)
-        texts = vocabulary.supply(texts, _wanted)
-        counts = [stacked(_count_share(texts, vocabulary.head, layout, order, at) for at in range(layout.shares))]
+        texts, index = vocabulary.supply(texts, _wanted), HashIndex(vocabulary.head)
+        counts = [stacked(_count_share(texts, index, layout, order, at) for at in range(layout.shares))]
         for length in range(order - 1, 0, -1):
             counts.insert(0, _shorter(counts[0], layout, length))
         histograms = [_histogram(stored, layout) for stored in counts]
         taken = [discounts(*(histogram.get(times, 0) for times in (1, 2, 3, 4))) for histogram in histograms]
 
         unigrams, languages = _unigrams(_listed(counts[0], layout, 1), words, taken[0])
-        common = _broadcast(unigrams.where(most_frequent(unigrams, head_rows)[0]), 1)
+        common = unigrams.where(most_frequent(unigrams, head_rows)[0]).select("language", "s0", "probability")
+        common = _broadcast(from_rows(common, lambda rows: [_hashed(rows[:-1]), rows[-1]], _KEYED))
         tables = _Tables(words, unigrams, languages, common, counts[1:], taken[1:], layout)
-        with scratch_space(spark):
-            frequent = _listed(counts[-1], layout, order, head_threshold(histograms[-1], head_rows))
-            return KneserNey(words, vocabulary, tables, _broadcast(tables.with_probabilities(frequent), order))
+        head = _broadcast(tables.frequent(head_threshold(histograms[-1], head_rows))) if order > 1 else common
+    return KneserNey(words, vocabulary, tables, head)

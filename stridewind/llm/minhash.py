@@ -15,16 +15,22 @@ from stridewind.llm.words import split_words
 # A path is a head of four 16-bit labels and a tail of four 8-bit labels, each from one MinHash.
 HEAD_LABELS, HEAD_BITS = 4, 16
 TAIL_LABELS, TAIL_BITS = 4, 8
+_PATHS = "array<struct<head long, tail int>>"
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct shingles of each text, and their bounds. A shorter text is a single shingle."""
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of each text, and their bounds. A shorter text is a single shingle."""
     words = split_words(texts, fold_case=True)
     sizes = np.maximum(words.counts - width + 1, 0)
     short = (words.counts > 0) & (sizes == 0)
     whole = run_digests(words.hashes[short[words.owners]], bounds_of(words.counts[short]))[0]
     shingles = np.insert(words.windows(width)[1], bounds_of(sizes)[:-1][short], whole.view(np.uint64))
-    bounds = bounds_of(sizes + short)
+    return shingles, bounds_of(sizes + short)
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same, sorted and distinct within each text."""
+    shingles, bounds = _shingles(texts, width)
     for start, end in pairwise(bounds.tolist()):
         shingles[start:end].sort()
     is_new = np.ones(len(shingles) + 1, bool)
@@ -48,6 +54,13 @@ def _packed(labels: np.ndarray, bits: int) -> np.ndarray:
     return ((labels & np.uint64(2**bits - 1)) << shifts).sum(axis=1)
 
 
+def _paths(shingles: np.ndarray, bounds: np.ndarray, trees: int) -> pa.Array:
+    labels = _labels(shingles, bounds, trees * (HEAD_LABELS + TAIL_LABELS)).reshape(-1, HEAD_LABELS + TAIL_LABELS)
+    heads = _packed(labels[:, :HEAD_LABELS], HEAD_BITS).view(np.int64)
+    tails = _packed(labels[:, HEAD_LABELS:], TAIL_BITS).astype(np.int32)
+    return lists(records(head=heads, tail=tails), np.arange(len(bounds)) * trees)
+
+
 def shingle_set(width: int) -> Column:
     """The set of ``text``, with A to Z lowered."""
 
@@ -64,11 +77,12 @@ def signature(width: int, trees: int) -> Column:
     def signatures(texts: pa.Array) -> pa.Array:
         shingles, bounds = _shingle_sets(texts, width)
         high, low = run_digests(shingles, bounds)
-        labels = _labels(shingles, bounds, trees * (HEAD_LABELS + TAIL_LABELS)).reshape(-1, HEAD_LABELS + TAIL_LABELS)
-        heads = _packed(labels[:, :HEAD_LABELS], HEAD_BITS).view(np.int64)
-        tails = _packed(labels[:, HEAD_LABELS:], TAIL_BITS).astype(np.int32)
-        paths = lists(records(head=heads, tail=tails), np.arange(len(texts) + 1) * trees)
+        paths = _paths(shingles, bounds, trees)
         return records(n_shingles=np.diff(bounds), digest_high=high, digest_low=low, paths=paths)
 
-    result = "n_shingles long, digest_high long, digest_low long, paths array<struct<head long, tail int>>"
-    return per_text(lambda: signatures, result)
+    return per_text(lambda: signatures, f"n_shingles long, digest_high long, digest_low long, paths {_PATHS}")
+
+
+def tree_paths(width: int, trees: int) -> Column:
+    """Only the paths of the :func:`signature`, for which the shingles need no sorting."""
+    return per_text(lambda: lambda texts: _paths(*_shingles(texts, width), trees), _PATHS)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewind.llm.documents import one_row_each, without
-from stridewind.llm.minhash import signature
+from stridewind.llm.minhash import tree_paths
 from stridewind.storage import materialize_step
 
 _SHINGLE_WORDS, _TREES = 5, 8
@@ -18,7 +18,7 @@ _SHINGLE_WORDS, _TREES = 5, 8
 
 def leaves_of(docs: DataFrame, key: Column) -> DataFrame:
     """The ``key`` and ``leaves`` of each row of ``lang`` and ``text``."""
-    signed = docs.select(key.alias("key"), "lang", signature(_SHINGLE_WORDS, _TREES)["paths"].alias("paths"))
+    signed = docs.select(key.alias("key"), "lang", tree_paths(_SHINGLE_WORDS, _TREES).alias("paths"))
     leaves = F.transform("paths", lambda path, tree: F.xxhash64("lang", tree, path))
     return materialize_step(signed.select("key", leaves.alias("leaves")))
 

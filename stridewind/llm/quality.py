@@ -52,7 +52,8 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
 
 def _repeated_words(words: Words, width: int) -> np.ndarray:
     firsts, hashes = words.windows(width)
-    repeated = firsts[pd.Index(hashes + words.owners[firsts].astype(np.uint64) * GOLDEN).duplicated(keep=False)]
+    windows = pd.Series(hashes + words.owners[firsts].view(np.uint64) * GOLDEN, copy=False)
+    repeated = firsts[windows.duplicated(keep=False).to_numpy()]
     return run_sums(covered(len(words.hashes), repeated, repeated + width), words.bounds)
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stridewind.llm.arrays import run_starts
 from stridewind.llm.batches import per_chunk
 from stridewind.storage import materialize_step
 
 HEAD_ROWS = 2_000_000
 _SIEVE_BYTES = 2**23
+_DIRECTORY_BITS = 22
+_PROBES = 4
 
 type HashArrays = tuple[np.ndarray, np.ndarray]
 
@@ -43,6 +47,49 @@ def look_up(arrays: HashArrays, keys: np.ndarray) -> np.ndarray:
     return found
 
 
+def _highest_bits(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys.view(np.uint64) >> np.uint64(64 - bits)).view(np.int64)
+
+
+@dataclass(frozen=True)
+class HashIndex:
+    """:func:`look_up` in a broadcast table, several times faster if the highest bits of its keys are evenly spread.
+
+    Each task lists once where the keys with the same highest bits begin, and starts its searches there.
+    """
+
+    table: Broadcast[HashArrays]
+
+    @cached_property
+    def _directory(self) -> tuple[np.ndarray, int]:
+        hashes = self.table.value[0]
+        bits = min(len(hashes).bit_length() + 1, _DIRECTORY_BITS)
+        firsts = np.full(2**bits, len(hashes) - 1, np.min_scalar_type(len(hashes)))
+        for start in reversed(range(0, len(hashes), 2**16)):
+            slots = _highest_bits(hashes[start : start + 2**16], bits)
+            starts = run_starts([slots])
+            firsts[slots[starts]] = starts + start
+        return firsts, bits
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key, or 0 if it has none."""
+        hashes, values = self.table.value
+        if not len(hashes):
+            return np.zeros(len(keys), values.dtype)
+        firsts, bits = self._directory
+        at = firsts.take(_highest_bits(keys, bits)).astype(np.int64)
+        met = hashes.take(at)
+        behind = np.flatnonzero(met < keys)
+        for _ in range(_PROBES):
+            at[behind] = further = at[behind] + 1
+            met[behind] = following = hashes.take(further, mode="clip")
+            behind = behind[np.flatnonzero(following < keys[behind])]
+        found = values.take(at, mode="clip")
+        found[np.flatnonzero(met != keys)] = 0
+        found[behind] = look_up((hashes, values), keys[behind])
+        return found
+
+
 def sieve_of(rows: DataFrame) -> Broadcast[np.ndarray]:
     """A bitmap of fixed size that lets every ``key`` of ``rows`` pass. The fuller it is, the more others pass too."""
     bit = F.col("key").bitwiseAND(8 * _SIEVE_BYTES - 1)
@@ -74,10 +121,15 @@ def most_frequent(rows: DataFrame, limit: int) -> tuple[Column, bool]:
     return (F.col("n") > threshold, False) if threshold else (F.lit(True), True)
 
 
+def supplied(chunk: pa.StructArray) -> HashArrays:
+    """The part of the tail that came with a chunk of :meth:`SplitTable.supply`."""
+    entries = chunk.field("entries").flatten()
+    return hash_arrays(entries.field("key").to_numpy(), entries.field("value").to_numpy())
+
+
 def reader(head: HashArrays, chunk: pa.StructArray) -> Callable[[np.ndarray], np.ndarray]:
     """For use in a task: :func:`look_up` in the whole table, for a chunk of :meth:`SplitTable.supply`."""
-    entries = chunk.field("entries").flatten()
-    tail = hash_arrays(entries.field("key").to_numpy(), entries.field("value").to_numpy())
+    tail = supplied(chunk)
     return lambda keys: look_up(head, keys) + look_up(tail, keys)
 
 

@@ -19,6 +19,9 @@ _FIRST_BYTES = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
 
 def byte_flags(data: bytes, members: bytes) -> np.ndarray:
     """Which bytes of ``data`` are among ``members``."""
+    if members == WHITE_SPACE:
+        codes = np.frombuffer(data, np.uint8)
+        return (codes == ord(" ")) | (codes - ord("\t") <= ord("\r") - ord("\t"))
     return np.frombuffer(data.translate(bytes(code in members for code in range(256))), bool)
 
 
@@ -77,13 +80,16 @@ def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash whole words of any length, eight bytes at a time."""
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     sizes = ends - starts
-    hashes = mix(eights[starts] & _FIRST_BYTES[np.minimum(sizes, 8)]) + sizes.astype(np.uint64)
+    hashes = mix(eights[starts] & _FIRST_BYTES.take(sizes, mode="clip"))
+    hashes += sizes.view(np.uint64)
     long = np.flatnonzero(sizes > 8)
-    further = (sizes[long] - 1) // 8
+    hashes[long] += mix(mix(eights[starts[long] + 8] & _FIRST_BYTES.take(sizes[long] - 8, mode="clip")))
+    longer = np.flatnonzero(sizes > 16)
+    further = (sizes[longer] - 9) // 8
     word, place = expand(further)
-    positions = starts[long][word] + 8 * (place + 1)
-    pieces = eights[positions] & _FIRST_BYTES[np.minimum(ends[long][word] - positions, 8)]
-    hashes[long] += run_sums(mix(mix(pieces) + place.astype(np.uint64)), bounds_of(further))
+    positions = starts[longer][word] + 8 * (place + 2)
+    pieces = eights[positions] & _FIRST_BYTES.take(ends[longer][word] - positions, mode="clip")
+    hashes[longer] += run_sums(mix(mix(pieces) + (place + 1).view(np.uint64)), bounds_of(further))
     return mix(hashes)
 
 

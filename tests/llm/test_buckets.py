@@ -21,6 +21,15 @@ def test_blocks_keep_every_row_in_any_order(spark, hints):
     assert_rows(from_blocks(blocks, list, as_rows(bucket="long", a="long", b="long", c="long")), rows)
 
 
+@pytest.mark.parametrize("hints", [{}, {"grouped": 2}, {"ordered": 3}])
+def test_blocks_keep_long_runs_of_one_value(spark, hints):
+    values = [-(2**63), 2**63 - 1, 0, -1, 2**40]
+    rows = [(at % 2, values[at // 1000], values[at // 700 % 5], at * 7919 % 2**33) for at in range(5000)]
+    table = spark.createDataFrame(rows, "bucket long, a long, b long, c long").coalesce(1)
+    blocks = from_rows(table, list, as_blocks(**hints))
+    assert_rows(from_blocks(blocks, list, as_rows(bucket="long", a="long", b="long", c="long")), rows)
+
+
 def test_the_contexts_of_a_very_frequent_word_spread_over_the_buckets():
     layout = Layout.of(10**10, np.array([7, 8]), np.array([10**9, 100]))
     older = np.arange(100_000)

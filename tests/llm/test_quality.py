@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stridewind.llm import buckets, queries
+from stridewind.llm import buckets, kneser_ney, queries
 from stridewind.llm.kneser_ney import FIRST_WORD, discounts, fit_kneser_ney
 from stridewind.llm.quality import QualityRules, judge_quality, perplexity_bands
 from stridewind.llm.split_tables import HEAD_ROWS
@@ -101,6 +101,42 @@ def test_no_shuffle_of_the_quality_filter_is_larger_than_the_texts(spark, monkey
     assert 0 < max(stage.shuffleWriteBytes() for stage in stages) < sum(len(text) for _, text, _ in rows)
 
 
+def _random_texts(spark):
+    # Random words, made up for the test, so that nearly every trigram is new.
+    draw, words = random.Random(0), [f"word{number}" for number in range(2000)]
+    return spark.createDataFrame([(number, " ".join(draw.choices(words, k=5000)), "en") for number in range(40)], TEXTS)
+
+
+def test_tokens_that_wait_for_their_scores_take_under_three_bytes_of_disk_each(spark):
+    texts = _random_texts(spark).coalesce(2)
+    model = fit_kneser_ney(texts, head_rows=5000)
+    with recorded_stages(spark) as stages:
+        assert model.measure(texts).count() == 40
+    assert 0 < max(stage.outputBytes() for stage in stages) < 3 * 40 * 5000
+
+
+def test_counting_words_shuffles_no_row_for_each_word(spark):
+    rows = [(number, " ".join(f"w{number}x{place}" for place in range(20_000)), "en") for number in range(5)]
+    with recorded_stages(spark) as stages:
+        assert fit_kneser_ney(spark.createDataFrame(rows, TEXTS), order=1).words.isEmpty()
+    assert 0 < max(stage.shuffleWriteRecords() for stage in stages) < 5000
+
+
+@pytest.mark.parametrize("context", [(0, 0), (7, 0), (7, 7)])
+def test_the_passages_of_one_very_frequent_trigram_spread_over_all_buckets(context):
+    layout, passages = buckets.Layout.of(10**8, np.array([7]), np.array([10**7])), np.arange(10_000)
+    grams = [np.full_like(passages, value) for value in (-5, *context, 9)]
+    met = kneser_ney._meeting_bucket(layout, grams, layout.bucket(*grams[1:3]), passages)
+    assert len(set(met)) == layout.buckets
+
+
+@pytest.mark.parametrize("order", [1, 2, 4])
+def test_what_is_broadcast_changes_no_perplexity_in_any_order(docs, order):
+    texts = docs.select("doc_id", "lang", "text")
+    whole, split = (fit_kneser_ney(texts, order, head_rows=rows).measure(texts) for rows in (HEAD_ROWS, 60))
+    assert_rows(split, rows_of(whole))
+
+
 def test_the_compressed_counts_pass_through_no_second_codec(docs):
     model = fit_kneser_ney(docs, order=2)
     files = [pq.read_metadata(path) for path in model.tables.counts[-1].inputFiles()]
