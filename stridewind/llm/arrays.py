@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from typing import Literal
 
 import numpy as np
 import pandas as pd
@@ -18,8 +19,7 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers into 64-bit hashes. Different values never share a hash."""
-    hashes = values.astype(np.uint64)
-    hashes += GOLDEN
+    hashes = (values.view(np.uint64) if values.dtype == np.int64 else values.astype(np.uint64, copy=False)) + GOLDEN
     for shift, multiplier in zip((30, 27), _MULTIPLIERS):
         hashes ^= hashes >> np.uint64(shift)
         hashes *= multiplier
@@ -82,27 +82,47 @@ def run_starts(columns: Columns) -> np.ndarray:
     return np.flatnonzero(is_first)
 
 
+def duplicated(hashes: np.ndarray, keep: Literal["first", False] = "first") -> np.ndarray:
+    """What pandas' ``duplicated`` gives, which is asked only about hashes whose highest bits occur twice."""
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    placed = hashes.view(np.int64) & ~low_bits
+    placed |= np.arange(len(hashes))
+    placed.sort()
+    alike, flags = np.flatnonzero((placed[1:] ^ placed[:-1]).view(np.uint64) <= low_bits), np.zeros(len(hashes), bool)
+    flags[placed[alike] & low_bits] = flags[placed[alike + 1] & low_bits] = True
+    suspects = np.flatnonzero(flags)
+    flags[suspects] = pd.Index(hashes[suspects]).duplicated(keep)
+    return flags
+
+
 def first_places(keys: np.ndarray) -> np.ndarray:
     """Where each distinct key occurs first."""
-    return np.flatnonzero(~pd.Series(keys, copy=False).duplicated().to_numpy())
+    return np.flatnonzero(~duplicated(keys))
+
+
+def narrowed(column: np.ndarray) -> np.ndarray:
+    """A 64-bit column in the smallest unsigned type that holds its bits, or as signed if that saves nothing."""
+    kind = np.min_scalar_type(column.view(np.uint64).max(initial=0))
+    return column.view(np.int64).astype(kind if kind.itemsize < 8 else np.int64, copy=False)
 
 
-def _ranks(column: np.ndarray) -> np.ndarray:
-    """The place of each value among the distinct ones. Long runs of one value are ranked once."""
+def _ranks(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each value among the distinct ones, and those. Long runs of one value are ranked once."""
     starts = run_starts([column])
     if 4 * len(starts) > len(column):
-        return pd.factorize(column, sort=True)[0]
-    return np.repeat(pd.factorize(column[starts], sort=True)[0], np.diff(starts, append=len(column)))
+        return pd.factorize(column, sort=True)
+    ranks, distinct = pd.factorize(column[starts], sort=True)
+    return np.repeat(narrowed(ranks), np.diff(starts, append=len(column))), distinct
 
 
 def row_codes(columns: Iterable[np.ndarray]) -> np.ndarray:
     """A number for each row, such that the numbers compare exactly as the rows do."""
     codes, span = None, 1
     for column in columns:
-        width = int(column.view(np.uint64).max(initial=0)) + 1
+        width = int(column.view(f"u{column.itemsize}").max(initial=0)) + 1
         if width > 2**31:
-            column = _ranks(column)
-            width = int(column.max(initial=0)) + 1
+            column, distinct = _ranks(column)
+            width = len(distinct)
         if span * width >= 2**63:
             distinct, codes = np.unique(codes, return_inverse=True)
             span = len(distinct)
@@ -152,11 +172,34 @@ def summed(columns: Columns, merging: bool = False) -> Columns:
     return [*(column[firsts] for column in columns[:-1]), sums]
 
 
+def counted_rows(columns: Columns) -> Columns:
+    """The distinct rows in order, each with how often it occurs. The first column has few values, of any size.
+
+    Rows that fit into one number are sorted as such and taken apart again, which is faster than moving each column.
+    """
+    ranks, distinct = _ranks(columns[0])
+    widths = [int(column.view(np.uint64).max(initial=0)).bit_length() for column in columns[1:]]
+    if len(distinct).bit_length() + sum(widths) > 63:
+        return summed([*columns, np.ones_like(columns[0])])
+    codes = ranks.astype(np.int64, copy=False)
+    for column, bits in zip(columns[1:], widths):
+        codes <<= bits
+        codes |= column
+    codes.sort()
+    starts = run_starts([codes])
+    rows, codes = [np.diff(starts, append=len(codes))], codes.take(starts)
+    for bits in reversed(widths):
+        rows.insert(0, codes & (1 << bits) - 1)
+        codes >>= bits
+    return [distinct.take(codes), *rows]
+
+
 def summed_by_hash(columns: Columns) -> Columns:
     """Like :func:`summed` but in no order, for rows whose first column is a hash that tells them apart."""
     repeats, hashes = pd.factorize(columns[0])
     places, sums = np.empty(len(hashes), np.int64), np.zeros(len(hashes), columns[-1].dtype)
-    places[repeats] = np.arange(len(repeats))
+    if len(columns) > 2:
+        places[repeats] = np.arange(len(repeats))
     np.add.at(sums, repeats, columns[-1])
     return [hashes, *(column[places] for column in columns[1:-1]), sums]
 
@@ -167,28 +210,30 @@ def gaps(columns: Iterable[np.ndarray], starts: np.ndarray) -> Iterator[np.ndarr
     for column in columns:
         above = np.roll(column, 1)
         above[starts] = 0
-        steps = column - above * same
+        above *= same
+        steps = np.subtract(column, above, dtype=np.int64)
         same = same & (steps == 0)
         yield steps
 
 
 def _running_sums(steps: np.ndarray, fresh: np.ndarray) -> np.ndarray:
     """Add up in place, from 0 again at each ``fresh`` position."""
-    steps[fresh[1:]] -= np.diff(np.cumsum(steps)[fresh[1:] - 1], prepend=0)
+    steps[fresh[1:]] -= np.add.reduceat(steps, fresh)[:-1]
     return np.cumsum(steps, out=steps)
 
 
-def from_gaps(columns: Columns) -> Iterator[np.ndarray]:
+def fill_gaps(columns: Columns) -> None:
     """Undo :func:`gaps` for one run, in place."""
-    changed = np.zeros(len(columns[0]) if columns else 0, bool)
+    if not columns:
+        return
+    changed = np.zeros(len(columns[0]), bool)
     changed[:1] = True
     for steps in columns:
         fresh = np.flatnonzero(changed)
         changed |= steps != 0
         if 8 * np.count_nonzero(changed) > len(steps):
-            yield _running_sums(steps, fresh)
+            _running_sums(steps, fresh)
         else:
             starts = np.flatnonzero(changed)
             values = _running_sums(steps[starts], np.searchsorted(starts, fresh))
             steps[:] = np.repeat(values, np.diff(starts, append=len(steps)))
-            yield steps

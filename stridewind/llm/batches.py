@@ -19,6 +19,7 @@ from stridewind.llm.arrays import bounds_of
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 CHUNK_BYTES = 2**20
+_RECYCLED_BYTES = 31 * 2**20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TALLY_KEYS = 4_000_000
 
@@ -45,6 +46,14 @@ def chunk_slices(texts: pa.Array) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
+def _recycle_memory() -> None:
+    """Have each chunk reuse the memory of the one before, which the system would otherwise take back and clear.
+
+    The GNU allocator keeps up to twice the largest array that was ever freed. This one is never written to.
+    """
+    np.empty(_RECYCLED_BYTES, np.uint8)
+
+
 def _release_memory() -> None:
     """Hand freed memory back to the system, which Arrow's allocator and NumPy's would each keep for itself.
 
@@ -63,6 +72,7 @@ def per_task(rows: DataFrame, work: Work[pa.RecordBatch], schema: str) -> DataFr
     """Any number of result rows for each task's rows. Spark holds them outside its heap, so it gets few at a time."""
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _recycle_memory()
         yield from chain.from_iterable(map(_small_batches, work(batches)))
         _release_memory()
 
@@ -72,6 +82,7 @@ def per_task(rows: DataFrame, work: Work[pa.RecordBatch], schema: str) -> DataFr
 
 def _column(work: Work[pa.Array], result_type: str, values: Column | str) -> Column:
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _recycle_memory()
         yield from work(batches)
         _release_memory()
 

@@ -13,12 +13,23 @@ from itertools import accumulate, chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridewind.llm.arrays import GOLDEN, Columns, from_gaps, gaps, groups_of, joined, row_codes, run_starts, summed
+from stridewind.llm.arrays import (
+    GOLDEN,
+    Columns,
+    fill_gaps,
+    gaps,
+    groups_of,
+    joined,
+    narrowed,
+    row_codes,
+    run_starts,
+    summed,
+    summed_by_hash,
+)
 from stridewind.llm.batches import chunk_slices, per_task
 from stridewind.operators.joins import stacked
 from stridewind.storage import materialize_step, run_folder, save, scratch_space, short_lived_shuffles
@@ -35,6 +46,8 @@ _BLOCK_TYPE = pa.struct(
 )
 _FEWEST_BUCKETS = 256
 _LONG_RUN = 32
+# In place of a width: the column follows the compressed ones as it is.
+_PLAIN = 9
 _TOKEN_BYTES = 7
 _WAITING_ROWS = 500_000
 
@@ -65,35 +78,44 @@ class Layout:
     tokens: int
     buckets: int
     widths: np.ndarray
+    most_shares: int = SHARES
 
     @classmethod
-    def of(cls, tokens: int, symbols: np.ndarray, counts: np.ndarray) -> Layout:
+    def of(cls, tokens: int, symbols: np.ndarray, counts: np.ndarray, most_shares: int = SHARES) -> Layout:
         """The layout for the ``counts`` of the most frequent ``symbols``, which are small numbers."""
         buckets = bucket_count(tokens)
         further = 2 * counts * buckets // (tokens + 1)
         widths = np.ones(symbols[further > 0].max(initial=0) + 2, np.int64)
         widths[symbols[further > 0]] += further[further > 0]
-        return cls(tokens, buckets, np.minimum(widths, buckets))
+        return cls(tokens, buckets, np.minimum(widths, buckets), most_shares)
 
     @property
     def shares(self) -> int:
-        """``SHARES``, unless there are too few tokens for that to pay."""
-        return SHARES if self.tokens * _TOKEN_BYTES > PASS_BYTES else 1
+        """``most_shares``, unless there are too few tokens for that to pay."""
+        return self.most_shares if self.tokens * _TOKEN_BYTES > PASS_BYTES else 1
 
     def width(self, latest: np.ndarray) -> np.ndarray:
         """How many buckets each symbol has."""
-        return self.widths[np.minimum(latest.view(np.uint64), len(self.widths) - 1).view(np.int64)]
+        return self.widths.take(np.minimum(latest.view(np.uint64), len(self.widths) - 1).view(np.int64))
 
     def bucket(self, latest: np.ndarray, older: np.ndarray | None = None) -> np.ndarray:
         """The bucket of each context; without ``older``, the first of its range."""
         first = bucket_of(latest, self.buckets)
-        return first if older is None else (first + bucket_of(older, self.width(latest))) % self.buckets
+        if older is not None:
+            first += bucket_of(older, self.width(latest))
+            first[np.flatnonzero(first >= self.buckets)] -= self.buckets
+        return first
 
 
 def _digits(column: np.ndarray) -> list[np.ndarray]:
     """The lowest byte of every value, then the next, as far as any value needs."""
-    width = (int(column.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
-    return [column.view(np.uint8)[at::8].copy() for at in range(width)]
+    width = (int(column.view(f"u{column.itemsize}").max(initial=0)).bit_length() + 7) // 8
+    if column.itemsize < 8:
+        return [(column >> 8 * at).astype(np.uint8) for at in range(width)]
+    if width <= 4:
+        return _digits(column.astype(np.uint32))
+    low, high = column.astype(np.uint32), column.view(np.uint32)[1::2].copy()
+    return [*((low >> 8 * at).astype(np.uint8) for at in range(4)), *_digits(high)]
 
 
 def _packed(column: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -101,7 +123,7 @@ def _packed(column: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, list[
 
     Long runs are given as pairs of value and length instead, and the width is then minus their number.
     """
-    column, is_first = column.view(np.int64), np.ones(len(column) + 1, bool)
+    is_first = np.ones(len(column) + 1, bool)
     np.not_equal(column[1:], column[:-1], out=is_first[1:-1])
     is_first[bounds] = True
     if np.count_nonzero(is_first) * _LONG_RUN > len(column):
@@ -113,38 +135,74 @@ def _packed(column: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, list[
 
 
 def _unpacked(data: np.ndarray, width: int, size: int) -> np.ndarray:
-    """Undo :func:`_packed` for one block."""
+    """Undo :func:`_packed` for one block. One value may stand for all."""
+    if width == _PLAIN:
+        return data.view(np.int64)
     if width < 0:
-        return np.repeat(*data.view(np.int64).reshape(-1, 2).T)
-    column = np.zeros(size, np.uint32 if width <= 4 else np.int64)
-    for at, digit in enumerate(data.reshape(width, size)):
-        column.view(np.uint8)[at :: column.itemsize] = digit
-    return column.astype(np.int64, copy=False)
-
-
-def _blocks(buckets: np.ndarray, columns: Iterable[np.ndarray], ordered: int = 0) -> list[dict]:
-    """A block for each run of ``buckets``. The columns are taken one at a time."""
+        return data[:8].view(np.int64) if width == -1 else np.repeat(*data.view(np.int64).reshape(-1, 2).T)
+    if width <= 1:
+        return data if width else np.zeros(1, np.uint8)
+    low = 1 << (width - 1).bit_length() - 1
+    column = _unpacked(data[low * size :], width - low, size).astype(f"u{2 * low}")
+    column *= 256**low
+    column |= _unpacked(data[: low * size], low, size)
+    return column
+
+
+def _blocks(
+    buckets: np.ndarray, columns: Iterable[np.ndarray], ordered: int = 0, plain: Sequence[np.ndarray] = ()
+) -> list[dict]:
+    """A block for each run of ``buckets``. The columns are taken one at a time, and the ``plain`` ones come last."""
     starts, codec = run_starts([buckets]), pa.Codec("zstd")
     columns, bounds = iter(columns), np.append(starts, len(buckets))
     packed = list(map(lambda column: _packed(column, bounds), chain(gaps(islice(columns, ordered), starts), columns)))
-    return [
-        {
+
+    def block(start: int, end: int, parts: list[tuple[int, list[np.ndarray]]]) -> dict:
+        compressed = codec.compress(b"".join(chain.from_iterable(data for _, data in parts)), asbytes=True)
+        return {
             "bucket": buckets[start],
             "size": end - start,
             "ordered": ordered,
-            "widths": np.array([width for width, _ in parts], np.int32).tobytes(),
-            "data": codec.compress(b"".join(chain.from_iterable(data for _, data in parts)), asbytes=True),
+            "widths": np.array([width for width, _ in parts] + [_PLAIN] * len(plain), np.int32).tobytes(),
+            "data": b"".join([compressed, *(column[start:end] for column in plain)]),
         }
-        for (start, end), *parts in zip(pairwise(bounds.tolist()), *packed)
-    ]
+
+    return [block(start, end, parts) for (start, end), *parts in zip(pairwise(bounds.tolist()), *packed)]
+
+
+def _packed_columns(block: dict) -> list[tuple[np.ndarray, int]]:
+    """The bytes and the width of each column."""
+    size, widths = block["size"], np.frombuffer(block["widths"], np.int32).tolist()
+    lengths = (-16 * width if width < 0 else size * width for width in widths if width != _PLAIN)
+    bounds, stored = list(accumulate(lengths, initial=0)), np.frombuffer(block["data"], np.uint8)
+    split = len(stored) - 8 * size * widths.count(_PLAIN)
+    data = np.frombuffer(pa.decompress(stored[:split], bounds[-1], "zstd"), np.uint8)
+    compressed = (data[start:end] for start, end in pairwise(bounds))
+    return list(zip([*compressed, *stored[split:].reshape(-1, 8 * size)], widths))
 
 
-def _rows(block: dict) -> Columns:
-    size, widths, ordered = block["size"], np.frombuffer(block["widths"], np.int32).tolist(), block["ordered"]
-    bounds = list(accumulate((-16 * width if width < 0 else size * width for width in widths), initial=0))
-    data = np.frombuffer(pa.decompress(block["data"], bounds[-1], "zstd"), np.uint8)
-    columns = [_unpacked(data[start:end], width, size) for (start, end), width in zip(pairwise(bounds), widths)]
-    return [np.full(size, block["bucket"]), *from_gaps(columns[:ordered]), *columns[ordered:]]
+def _rows(blocks: Sequence[dict]) -> Columns:
+    """The rows of some blocks, unpacked straight into their places in one piece."""
+    sizes, buckets = ([block[name] for block in blocks] for name in ("size", "bucket"))
+    columns = [np.empty(sum(sizes), np.int64) for _ in np.frombuffer(blocks[0]["widths"], np.int32)]
+    for block, (start, end) in zip(blocks, pairwise(accumulate(sizes, initial=0))):
+        for column, (data, width) in zip(columns, _packed_columns(block), strict=True):
+            column[start:end] = _unpacked(data, width, end - start)
+        fill_gaps([column[start:end] for column in columns[: block["ordered"]]])
+    return [np.repeat(buckets, sizes) if len(set(buckets)) > 1 else np.broadcast_to(buckets[0], sum(sizes)), *columns]
+
+
+def _pieces(blocks: Iterable[dict], rows: int = _WAITING_ROWS) -> Iterator[Columns]:
+    """The rows of whole blocks, in pieces of so many ``rows`` or a block more."""
+    waiting, size = [], 0
+    for block in blocks:
+        waiting.append(block)
+        size += block["size"]
+        if size >= rows:
+            yield _rows(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield _rows(waiting)
 
 
 def _each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -194,20 +252,22 @@ class Output:
         return Output(self.schema, lambda pieces: self.batches(map(combine, gathered(pieces))))
 
 
-def as_blocks(grouped: int = 0, ordered: int = 0) -> Output:
-    """Blocks by bucket. Two hints make them smaller, and lose no row.
+def as_blocks(grouped: int = 0, ordered: int = 0, hashed: bool = False) -> Output:
+    """Blocks by bucket. Three hints make them smaller or faster, and lose no row.
 
-    They tell how many columns after the bucket have so few values that rows are best ``grouped`` by them, or by
-    how many the rows come ``ordered``.
+    They tell how many columns after the bucket have so few values that rows are best ``grouped`` by them, by how
+    many the rows come ``ordered``, and whether the last column is ``hashed``, so that compressing it is in vain.
     """
 
     def batch(rows: Columns) -> pa.RecordBatch:
         order, firsts, sizes = groups_of(row_codes(rows[: grouped + 1]))
+        plain = [rows.pop().take(order).astype(np.int64, copy=False)] if hashed else []
         keys = (np.repeat(column[firsts], sizes) for column in rows[: grouped + 1])
-        blocks = _blocks(next(keys), chain(keys, (column.take(order) for column in rows[grouped + 1 :])), ordered)
+        others = (column.take(order) for column in rows[grouped + 1 :])
+        blocks = _blocks(next(keys), chain(keys, others), ordered, plain)
         return pa.RecordBatch.from_struct_array(pa.array(blocks, _BLOCK_TYPE))
 
-    return Output(BLOCK, lambda pieces: map(batch, gathered(pieces)))
+    return Output(BLOCK, lambda pieces: map(batch, gathered(map(lambda rows: list(map(narrowed, rows)), pieces))))
 
 
 def as_rows(**types: str) -> Output:
@@ -223,7 +283,7 @@ def attached(rows: Columns, texts: int, shares: int = 1) -> pa.Array:
     """
     share = (rows[0] % shares).astype(np.uint8)
     order = np.argsort(share, kind="stable") if shares > 1 else slice(None)
-    blocks = _blocks(share[order], (column[order] for column in rows))
+    blocks = _blocks(share[order], (narrowed(column)[order] for column in rows))
     return pa.array([blocks, *[None] * (texts - 1)], pa.list_(_BLOCK_TYPE))
 
 
@@ -232,12 +292,12 @@ def detached(docs: DataFrame, column: str, share: Column, output: Output) -> Dat
     return from_blocks(docs.select(F.inline(column)).where(share), lambda rows: rows[1:], output)
 
 
-def materialize_blocks(rows: DataFrame) -> DataFrame:
-    """:func:`materialize_step` for rows that are mostly blocks.
+def materialize_blocks(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """:func:`materialize_step` for rows that are mostly blocks, at a new ``path`` if one is given.
 
     Those are compressed already, and Parquet's codecs would keep buffers for their large pages outside the heap.
     """
-    return save(rows, run_folder(rows.sparkSession, "step"), compression="none")
+    return save(rows, path or run_folder(rows.sparkSession, "step"), compression="none")
 
 
 def _mapped(rows: DataFrame, pieces: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], to: Output) -> DataFrame:
@@ -262,8 +322,19 @@ def from_blocks(
     blocks: DataFrame, draw: Callable[[Columns], Columns], output: Output, one_by_one: bool = False
 ) -> DataFrame:
     """The rows that are drawn from those of a few whole blocks at a time, or of large blocks ``one_by_one``."""
-    pieces = iter if one_by_one else gathered
-    return _mapped(blocks, lambda batches: map(draw, pieces(map(_rows, _each_block(batches)))), output)
+    rows = 1 if one_by_one else _WAITING_ROWS
+    return _mapped(blocks, lambda batches: map(draw, _pieces(_each_block(batches), rows)), output)
+
+
+def last_values(blocks: DataFrame) -> DataFrame:
+    """How many ``rows`` have each ``value`` in their last column, which must not be among the ordered ones."""
+
+    def values(block: dict) -> Columns:
+        column = np.broadcast_to(_unpacked(*_packed_columns(block)[-1], block["size"]), block["size"])
+        return list(np.unique(column.astype(np.int64), return_counts=True))
+
+    found = _mapped(blocks, lambda batches: map(values, _each_block(batches)), as_rows(value="long", rows="long"))
+    return found.groupBy("value").agg(F.sum("rows").alias("rows"))
 
 
 def per_bucket(
@@ -280,9 +351,9 @@ def per_bucket(
             held = [[] for _ in range(last)]
             for side, own in groupby(blocks, itemgetter("side")):
                 if side < last:
-                    held[side].append(_drained(list(map(_rows, own))))
+                    held[side].append(_rows(list(own)))
                 else:
-                    yield from function(*held, map(_rows, own))
+                    yield from function(*held, _pieces(own))
 
     tagged = stacked(side.withColumn("side", F.lit(number)) for number, side in enumerate(sides))
     return _mapped(tagged.repartition(tasks, "bucket").sortWithinPartitions("bucket", "side"), pieces, output)
@@ -300,17 +371,27 @@ def logs_by_row(
     The ``shares`` of the buckets take turns. ``questions`` gives the blocks that meet a condition on ``bucket``.
     """
 
-    def partial_sums(*pieces: Iterable[Columns]) -> Iterator[Columns]:
-        for rows, logs in answer(*pieces):
-            repeats, rows = pd.factorize(rows)
-            yield [bucket_of(rows >> 4, layout.buckets), rows, np.bincount(repeats, logs).view(np.int64)]
+    def partial_sums(pieces: Iterable[Columns]) -> Iterator[Columns]:
+        # A task's buckets answer mostly the same rows, so their sums are carried on while they are few.
+        held = []
+        for piece in gathered(pieces):
+            held = [summed_by_hash(joined([*held, piece]))]
+            del piece
+            if 2 * len(held[0][0]) > _WAITING_ROWS:
+                yield held.pop()
+        yield from held
+
+    def dealt(pieces: Iterable[Columns]) -> Iterator[pa.RecordBatch]:
+        return as_blocks().batches(
+            [bucket_of(rows >> 4, layout.buckets), rows, logs.view(np.int64)] for rows, logs in partial_sums(pieces)
+        )
 
     def sums(pieces: Iterable[Columns]) -> list[Columns]:
         return [totals([rows, logs.view(np.float64)] for _, rows, logs in pieces)]
 
     def answered(share: Column) -> DataFrame:
         sides, rows = [*(table.where(share) for table in tables), questions(share)], layout.tokens // shares // 2
-        answers = per_bucket(sides, partial_sums, rows, as_blocks())
+        answers = per_bucket(sides, answer, rows, Output(BLOCK, dealt))
         return materialize_step(per_bucket([answers], sums, rows // 2, as_rows(row="long", logs="double")))
 
     parts = stacked(answered(F.col("bucket") % shares == share) for share in range(shares))

@@ -30,6 +30,7 @@ from stridewind.llm.arrays import (
     GOLDEN,
     Columns,
     bounds_of,
+    counted_rows,
     first_places,
     joined,
     lists,
@@ -37,7 +38,6 @@ from stridewind.llm.arrays import (
     order_of,
     records,
     row_codes,
-    run_starts,
     run_sums,
     summed,
     summed_by_hash,
@@ -56,6 +56,7 @@ from stridewind.llm.buckets import (
     from_texts,
     gathered,
     in_passes,
+    last_values,
     logs_by_row,
     materialize_blocks,
     per_bucket,
@@ -77,7 +78,13 @@ from stridewind.llm.split_tables import (
 from stridewind.llm.words import Words, split_words
 from stridewind.operators.joins import stacked
 from stridewind.operators.running import number_rows
-from stridewind.storage import materialize_measured_step, materialize_step, short_lived_shuffles
+from stridewind.storage import (
+    materialize_measured_step,
+    materialize_step,
+    run_folder,
+    scratch_space,
+    short_lived_shuffles,
+)
 
 # A shape is the class of a word's first byte and that of its last.
 _BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".", "!?", ",;:", "\"'()[]")
@@ -90,6 +97,8 @@ END, _FIRST_SHAPE = 1, 2
 FIRST_WORD = _FIRST_SHAPE + _CLASSES**2
 _PASSAGE_WORDS = 5
 _SCORING_PASSES = 2
+# More shares take less disk space at a time, but each reads all texts again.
+_SHARES = 3
 _TALLY_BYTES = 16
 _KEYED = as_rows(key="long", value="double")
 
@@ -147,17 +156,33 @@ def _grams(languages: np.ndarray, symbols: np.ndarray, order: int) -> Columns:
     return [languages, *history[1:], symbols]
 
 
-def _passages(words: Words, chosen: np.ndarray) -> np.ndarray:
-    """For each chosen n-gram, a hash of the words around it and of its place among them."""
+def _grams_at(languages: np.ndarray, symbols: np.ndarray, order: int, chosen: np.ndarray) -> Columns:
+    """The :func:`_grams` that end in the chosen tokens."""
+    context, within = [], True
+    for back in range(1, order):
+        earlier = symbols.take(chosen - back, mode="wrap")
+        within = within & (earlier != END)
+        earlier[np.flatnonzero(~within)] = 0
+        context.append(earlier)
+    return [languages.take(chosen), *context, symbols.take(chosen)]
+
+
+def _passages(words: Words, chosen: np.ndarray, grams: Columns) -> np.ndarray:
+    """For each chosen n-gram, a hash of it, of the words around it and of its place among them."""
     bounds = bounds_of(words.counts + 1)
-    owners = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(chosen, bounds)))
-    places = chosen - bounds[owners]
-    spare = words.counts[owners] - _PASSAGE_WORDS
-    starts = np.clip(places - _PASSAGE_WORDS + 2, 0, np.maximum(spare, 0))
-    windows, (firsts, hashes) = np.zeros(len(words.hashes) + 1, np.uint64), words.windows(_PASSAGE_WORDS)
-    windows[firsts] = hashes
-    around = np.where(spare >= 0, windows[words.bounds[owners] + starts], run_sums(words.hashes, words.bounds)[owners])
-    return around.view(np.int64) + places - starts
+    each = partial(np.repeat, repeats=np.diff(np.searchsorted(chosen, bounds)))
+    places, spare = chosen - each(bounds[:-1]), words.counts - _PASSAGE_WORDS
+    starts = np.clip(places - (_PASSAGE_WORDS - 2), 0, each(np.maximum(spare, 0)))
+    firsts, padded = each(words.bounds[:-1]) + starts, np.append(words.hashes, np.zeros(_PASSAGE_WORDS, np.uint64))
+    hashes = padded.take(firsts)
+    for step in range(1, _PASSAGE_WORDS):
+        hashes *= GOLDEN
+        hashes += padded[step:].take(firsts)
+    np.copyto(hashes, each(run_sums(words.hashes, words.bounds)), where=each(spare < 0))
+    for column in (places - starts, *grams):
+        hashes += column.view(np.uint64)
+        hashes *= GOLDEN
+    return hashes.view(np.int64)
 
 
 def _with_uniform(grams: DataFrame, words: DataFrame) -> DataFrame:
@@ -190,13 +215,11 @@ def _codes(known: Columns, grams: Columns) -> tuple[np.ndarray, np.ndarray, int]
     return *np.split(row_codes(chain(contexts, [symbols])), [len(known[0])]), int(symbols.max()) + 1
 
 
-def _nearest(codes: np.ndarray, wanted: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of sorted ``codes`` that are ``wanted`` or else have the same context, and which wanted have one."""
-    places, contexts = np.searchsorted(codes, wanted), wanted // symbols
+def _nearest(places: np.ndarray, contexts: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move the places of n-grams among the stored ones into their ``wanted`` contexts, and tell which there are."""
     # If an n-gram's context was seen, one of the two stored n-grams that it falls between has that context.
-    at = np.clip(places - (codes.take(places, mode="clip") // symbols != contexts), 0, len(codes) - 1)
-    seen = np.flatnonzero(codes[at] // symbols == contexts)
-    return at[seen], seen
+    at = np.clip(places - (contexts.take(places, mode="clip") != wanted), 0, len(contexts) - 1)
+    return at, contexts.take(at) == wanted
 
 
 def _interpolated(stored: list[Columns], discount: list[float], grams: Columns, lower: np.ndarray) -> np.ndarray:
@@ -205,14 +228,18 @@ def _interpolated(stored: list[Columns], discount: list[float], grams: Columns,
         return lower
     _, *known, counts = joined(stored)
     codes, wanted, symbols = _codes(known, grams)
-    order, asked = np.argsort(codes, kind="stable"), order_of(wanted, exact=False)
-    codes, counts, wanted = codes[order], counts[order], wanted[asked]
-    at, seen = _nearest(codes, wanted, symbols)
-    taken, contexts = np.array([0.0, *discount])[np.minimum(counts, 3)], bounds_of(np.diff(codes // symbols) > 0)
-    total, freed = (np.bincount(contexts, amounts)[contexts[at]] for amounts in (counts, taken))
-    own = (counts[at] - taken[at]) * (codes[at] == wanted[seen])
-    asked, probabilities = asked[seen], lower.copy()
-    probabilities[asked] = (own + freed * lower[asked]) / total
+    if np.any(codes[1:] < codes[:-1]):
+        order = np.argsort(codes, kind="stable")
+        codes, counts = codes[order], counts[order]
+    asked, contexts = order_of(wanted, exact=False), codes // symbols
+    wanted, lower = wanted.take(asked), lower.take(asked)
+    at, seen = _nearest(np.searchsorted(codes, wanted), contexts, wanted // symbols)
+    taken, counts = np.array([0.0, *discount]).take(counts, mode="clip"), counts.astype(np.float64)
+    numbers = bounds_of(contexts[1:] != contexts[:-1])
+    met = numbers.take(at)
+    total, freed = (np.bincount(numbers, amounts).take(met) for amounts in (counts, taken))
+    own, probabilities = (counts.take(at) - taken.take(at)) * (codes.take(at) == wanted), np.empty_like(lower)
+    probabilities[asked] = np.where(seen, (own + freed * lower) / total, lower)
     return probabilities
 
 
@@ -336,8 +363,8 @@ class KneserNey:
 
         def asked(waiting: Columns) -> Columns:
             share, turns, *tokens, rows = waiting
-            chosen = np.flatnonzero(turns == share + 1)
-            grams = [column[chosen] for column in _grams(*tokens, order)]
+            chosen = np.flatnonzero(turns == share[0] + 1)
+            grams = _grams_at(*tokens, order, chosen)
             return [_bucket(layout, grams), *grams, rows[chosen], np.zeros_like(chosen)]
 
         def rest(rows: DataFrame, turn: Column) -> DataFrame:
@@ -389,15 +416,15 @@ def _symbol_counts(texts: DataFrame, word_count: int) -> DataFrame:
 
     def dealt(words: Columns) -> Columns:
         keys, languages, *others = summed_by_hash(words)
-        return [bucket_of(keys, buckets), languages, keys, *others]
+        return [bucket_of(keys, buckets), languages, *others, keys]
 
     def symbols(pieces: Iterable[Columns]) -> Iterator[Columns]:
-        words = ([keys, languages, *others] for _, languages, keys, *others in pieces)
+        words = ([keys, *others] for _, *others, keys in pieces)
         keys, languages, shapes, counts = totals(words, summed_by_hash)
         is_word = counts >= word_count
         yield summed([languages * is_word, keys * is_word, shapes * ~is_word, counts])
 
-    drawn = from_texts(texts, shaped, as_blocks(grouped=1).after(dealt))
+    drawn = from_texts(texts, shaped, as_blocks(grouped=1, hashed=True).after(dealt))
     counted = per_bucket([drawn], symbols, rows, as_rows(language="long", key="long", shape="long", n="long"))
     is_word = F.col("shape") == 0
     kinds = F.when(is_word, F.struct("language", "key")).alias("word"), F.when(~is_word, F.col("shape")).alias("value")
@@ -412,16 +439,16 @@ def _vocabulary(texts: DataFrame, word_count: int) -> tuple[DataFrame, Layout]:
     words = number_rows(words, [], ["rarity", "key"], "rank")
     words = materialize_step(words.select("language", "key", "n", (F.col("rank") + FIRST_WORD - 1).alias("value")))
     commonest = stacked([symbols.where("word IS NULL"), words]).where(F.col("value") < 2**16).select("value", "n")
-    return words, Layout.of(found["tokens"], *(column.to_numpy() for column in commonest.toArrow().columns))
+    return words, Layout.of(found["tokens"], *(column.to_numpy() for column in commonest.toArrow().columns), _SHARES)
 
 
 def _counted(layout: Layout, grams: Columns) -> Columns:
     """The distinct n-grams, between their buckets and their counts."""
-    *grams, counts = summed([*grams, np.ones_like(grams[0])])
+    *grams, counts = counted_rows(grams)
     return [_bucket(layout, grams), *grams, counts]
 
 
-def _stored(counted: DataFrame, layout: Layout, length: int, rows: int) -> DataFrame:
+def _stored(counted: DataFrame, layout: Layout, length: int, rows: int, path: str | None = None) -> DataFrame:
     """Add up blocks of counts, and write them. A bigram goes to every bucket that may have n-grams which end in it."""
 
     def added(pieces: Iterable[Columns]) -> Iterator[Columns]:
@@ -431,7 +458,7 @@ def _stored(counted: DataFrame, layout: Layout, length: int, rows: int) -> DataF
         for step in range(1, widths.max() if length == 2 else 1):
             yield [column[widths > step] for column in ((bucket + step) % layout.buckets, *grams, counts)]
 
-    return materialize_blocks(per_bucket([counted], added, rows, as_blocks(ordered=length + 1)))
+    return materialize_blocks(per_bucket([counted], added, rows, as_blocks(ordered=length + 1)), path)
 
 
 def _count_share(texts: DataFrame, vocabulary: HashIndex, layout: Layout, order: int, share: int) -> DataFrame:
@@ -444,7 +471,7 @@ def _count_share(texts: DataFrame, vocabulary: HashIndex, layout: Layout, order:
         buckets = _bucket(layout, grams)
         chosen = np.flatnonzero(in_share.take(buckets))
         grams = [column[chosen] for column in grams]
-        passages = _hashed([_passages(words, chosen), *grams])
+        passages = _passages(words, chosen, grams)
         buckets, firsts = _meeting_bucket(layout, grams, buckets[chosen], passages), first_places(passages)
         return [column[firsts] for column in (buckets, *grams, passages)]
 
@@ -458,8 +485,12 @@ def _count_share(texts: DataFrame, vocabulary: HashIndex, layout: Layout, order:
         del held[-1]
         return [_counted(layout, held)]
 
-    drawn = from_texts(texts, occurrences, as_blocks(grouped=2))
-    return _stored(per_bucket([drawn], once_each, rows, as_blocks()), layout, order, rows)
+    drawn = from_texts(texts, occurrences, as_blocks(grouped=2, hashed=True))
+    path = run_folder(texts.sparkSession, "step")
+    with scratch_space(texts.sparkSession):
+        # A step of its own, so that the shuffled passages leave the disk before the sums come.
+        counted = materialize_blocks(per_bucket([drawn], once_each, rows, as_blocks()))
+        return _stored(counted, layout, order, rows, path)
 
 
 def _own_rows(layout: Layout, rows: Columns) -> Columns:
@@ -479,8 +510,10 @@ def _shorter(stored: DataFrame, layout: Layout, length: int) -> DataFrame:
     return _stored(from_blocks(stored, endings, as_blocks()), layout, length, layout.tokens // 4)
 
 
-def _histogram(stored: DataFrame, layout: Layout) -> dict[int, int]:
-    """How many n-grams have each count."""
+def _histogram(stored: DataFrame, layout: Layout, length: int) -> dict[int, int]:
+    """How many n-grams have each count. Only bigrams have copies, which must be told by their symbols."""
+    if length != 2:
+        return dict(last_values(stored).collect())
 
     def sizes(rows: Columns) -> Columns:
         return list(np.unique(_own_rows(layout, rows)[-1], return_counts=True))
@@ -531,7 +564,7 @@ def fit_kneser_ney(docs: DataFrame, order: int = 3, word_count: int = 50, head_r
         counts = [stacked(_count_share(texts, index, layout, order, at) for at in range(layout.shares))]
         for length in range(order - 1, 0, -1):
             counts.insert(0, _shorter(counts[0], layout, length))
-        histograms = [_histogram(stored, layout) for stored in counts]
+        histograms = [_histogram(stored, layout, length) for length, stored in enumerate(counts, 1)]
         taken = [discounts(*(histogram.get(times, 0) for times in (1, 2, 3, 4))) for histogram in histograms]
 
         unigrams, languages = _unigrams(_listed(counts[0], layout, 1), words, taken[0])

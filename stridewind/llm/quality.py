@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridewind.llm.arrays import GOLDEN, covered, run_sums
+from stridewind.llm.arrays import GOLDEN, covered, duplicated, run_sums
 from stridewind.llm.documents import identity, without
 from stridewind.llm.kneser_ney import KneserNey, fit_kneser_ney
 from stridewind.llm.originals import leaves_of, original_keys, originals
@@ -52,8 +52,7 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
 
 def _repeated_words(words: Words, width: int) -> np.ndarray:
     firsts, hashes = words.windows(width)
-    windows = pd.Series(hashes + words.owners[firsts].view(np.uint64) * GOLDEN, copy=False)
-    repeated = firsts[windows.duplicated(keep=False).to_numpy()]
+    repeated = firsts[duplicated(hashes + words.owners[firsts].view(np.uint64) * GOLDEN, keep=False)]
     return run_sums(covered(len(words.hashes), repeated, repeated + width), words.bounds)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +39,12 @@ class Words:
     bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    owners: np.ndarray
     hashes: np.ndarray
 
+    @cached_property
+    def owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
@@ -104,5 +108,4 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: boo
     edges = np.flatnonzero(np.diff(byte_flags(data, separators), prepend=True))
     starts, ends = edges[::2].copy(), edges[1::2].copy()
     bounds = np.searchsorted(starts, text_bounds)
-    owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    return Words(data, text_bounds, bounds, starts, ends, owners, _hashes(data, starts, ends))
+    return Words(data, text_bounds, bounds, starts, ends, _hashes(data, starts, ends))

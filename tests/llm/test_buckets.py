@@ -8,9 +8,18 @@ import numpy as np
 import pytest
 
 from stridewind.llm.arrays import Columns
-from stridewind.llm.buckets import Layout, as_blocks, as_rows, from_blocks, from_rows, gathered
+from stridewind.llm.buckets import (
+    Layout,
+    as_blocks,
+    as_rows,
+    from_blocks,
+    from_rows,
+    gathered,
+    last_values,
+    logs_by_row,
+)
 from tests.comparing import assert_rows
-from tests.usage import peak_bytes
+from tests.usage import peak_bytes, recorded_stages
 
 
 @pytest.mark.parametrize("hints", [{}, {"grouped": 1}, {"ordered": 3}])
@@ -30,6 +39,30 @@ def test_blocks_keep_long_runs_of_one_value(spark, hints):
     assert_rows(from_blocks(blocks, list, as_rows(bucket="long", a="long", b="long", c="long")), rows)
 
 
+@pytest.mark.parametrize("hashed", [False, True])
+def test_blocks_keep_columns_of_every_width_and_give_their_last_one_alone(spark, hashed):
+    widths = [(256**width - 1) // 2 for width in range(9)]
+    rows = [(at % 3, *(most // (at + 1) for most in widths), -(at % 2)) for at in range(200)]
+    types = {f"c{number}": "long" for number in range(len(rows[0]))}
+    blocks = from_rows(spark.createDataFrame(rows, list(types)).coalesce(1), list, as_blocks(hashed=hashed))
+    assert_rows(from_blocks(blocks, list, as_rows(**types)), rows)
+    assert_rows(last_values(blocks), [(0, 100), (-1, 100)])
+
+
+def test_a_task_adds_up_the_answers_of_its_buckets_before_they_are_shuffled(spark):
+    def answer(pieces: Iterator[Columns]) -> Iterator[Columns]:
+        for bucket, _ in pieces:
+            noise = np.random.default_rng(bucket[0] // 2).random(2000)
+            yield [np.arange(2000), 1 + noise * (-1) ** (bucket[0] % 2)]
+
+    buckets = 32 * spark.sparkContext.defaultParallelism
+    questions = from_rows(spark.range(0, buckets, 1, 1).selectExpr("id", "id AS asked"), list, as_blocks())
+    with recorded_stages(spark) as stages:
+        logs = logs_by_row([], questions.where, answer, Layout.of(1000, np.array([7]), np.array([1])))
+    assert_rows(logs, [(row, float(buckets)) for row in range(2000)])
+    assert 0 < max(stage.shuffleWriteBytes() for stage in stages) < 2 * 2000 * buckets
+
+
 def test_the_contexts_of_a_very_frequent_word_spread_over_the_buckets():
     layout = Layout.of(10**10, np.array([7, 8]), np.array([10**9, 100]))
     older = np.arange(100_000)

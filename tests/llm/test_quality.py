@@ -115,6 +115,15 @@ def test_tokens_that_wait_for_their_scores_take_under_three_bytes_of_disk_each(s
     assert 0 < max(stage.outputBytes() for stage in stages) < 3 * 40 * 5000
 
 
+def test_fitting_in_passes_reads_the_texts_five_times_at_most(spark, tmp_path, monkeypatch):
+    rows, path = [(number, prose(number, 60), "en") for number in range(37)], str(tmp_path / "texts")
+    spark.createDataFrame(rows, TEXTS).coalesce(1).write.parquet(path)
+    monkeypatch.setattr(buckets, "PASS_BYTES", 1000)
+    with recorded_stages(spark) as stages:
+        assert fit_kneser_ney(spark.read.parquet(path), word_count=1).tables.layout.shares > 1
+    assert 0 < sum(stage.inputRecords() == len(rows) for stage in stages) <= 5
+
+
 def test_counting_words_shuffles_no_row_for_each_word(spark):
     rows = [(number, " ".join(f"w{number}x{place}" for place in range(20_000)), "en") for number in range(5)]
     with recorded_stages(spark) as stages:
